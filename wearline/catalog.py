@@ -7,9 +7,37 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wearline.plans import evaluation, features, fleet, ingest, preparation, studies
+from wearline.plans import (
+    cross_validation,
+    evaluation,
+    experiments,
+    explanation,
+    features,
+    fleet,
+    ingest,
+    preparation,
+    scoring,
+    studies,
+    training,
+)
+from wearline.streaming import live_engines, monitors, upserts
 
-JOB_MODULES = (ingest, fleet, features, preparation, evaluation, studies)
+JOB_MODULES = (
+    ingest,
+    fleet,
+    features,
+    preparation,
+    training,
+    cross_validation,
+    experiments,
+    scoring,
+    evaluation,
+    explanation,
+    studies,
+    upserts,
+    monitors,
+    live_engines,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

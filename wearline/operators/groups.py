@@ -25,7 +25,8 @@ def top_per_group(
     For `k` up to `spark.sql.optimizer.windowGroupLimitThreshold` (1,000), Spark cuts each group
     to `k` rows before the shuffle, so a hot group is never gathered in one task.
     """
-    number = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {listed(order)})"
+    grouping = f"PARTITION BY {listed(keys)} " if keys else ""
+    number = f"row_number() OVER ({grouping}ORDER BY {listed(order)})"
     return rows.selectExpr("*", f"{number} AS {place}").where(f"{place} <= {k}")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wearline.columns import CYCLE, ENGINE, SENSORS, SUBFLEET
 from wearline.functions.scalar import utc_day
 from wearline.operators import errors
+from wearline.operators.alerts import ALERT_THRESHOLD, first_crossings
 from wearline.operators.groups import join_groups, latest
 from wearline.operators.metrics import (
     HEADLINE_METRICS,
@@ -31,7 +32,6 @@ from wearline.sources.tables import (
 )
 
 MODEL = ["model_name"]
-ALERT_THRESHOLD = 30.0
 
 
 def _stored_scores(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
@@ -146,17 +146,7 @@ def alert_first_crossing(
     spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """Raise one alert per model and engine, at the first prediction below the threshold."""
-    return (
-        read_predictions(spark, data_dir)
-        .where(F.col("y_pred") < threshold)
-        .groupBy(*MODEL, *ENGINE)
-        .agg(
-            F.min("cycle_no").alias("alert_cycle"),
-            F.min_by("y_pred", "cycle_no").alias("y_pred"),
-            F.min_by("y_true", "cycle_no").alias("y_true"),
-            F.count("*").alias("cycles_below"),
-        )
-    )
+    return first_crossings(read_predictions(spark, data_dir), [*MODEL, *ENGINE], threshold)
 
 
 def degradation_series(spark: SparkSession, data_dir: str, model_name: str = "conv_a") -> DataFrame:

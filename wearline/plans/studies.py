@@ -17,7 +17,8 @@ def search_space_sampling(
 ) -> DataFrame:
     """Draw the settings of fresh trials for every study from its search space."""
     studies = read_table(spark, data_dir, "tuning_trials").select("study_id", "space_name").distinct()
-    return trials.draw_trials(studies, read_table(spark, data_dir, "search_spaces"), n_trials, seed)
+    spaces = read_table(spark, data_dir, "search_spaces")
+    return trials.draw_trials(studies, spaces, n_trials, seed).drop("kind")
 
 
 def trial_pruning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wearline.operators.groups import join_groups
+from wearline.operators.groups import join_groups, latest
 from wearline.session import concurrently, new_folder
 
 COMMIT = "commit"
+MAX_PARTS = 32
 _SNAPSHOT = "snapshot"
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_COMMITTED"
@@ -59,12 +60,23 @@ class _Files:
 
 
 class Table:
-    """A table made of its newest snapshot and the named parts appended since."""
+    """A table made of its newest snapshot and the named parts appended since.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    With `max_parts`, that many parts are folded into a new snapshot before the next is added, so
+    reads stay fast. Only the newest part can then be replaced, which is all a stream ever replays.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        max_parts: int | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self.max_parts = max_parts
         self._files = _Files(spark, self.path)
 
     def replace(self, rows: DataFrame) -> None:
@@ -75,6 +87,10 @@ class Table:
         """Add `rows`. Appending the same `part` again replaces it, so replays are harmless."""
         if part == _SNAPSHOT or not re.fullmatch(r"[\w-]+", part, re.ASCII):
             raise ValueError(f"Not a usable part name: {part!r}")
+        if self.max_parts is not None:
+            live = self._live_folders()
+            if part not in live and len(live) > self.max_parts:
+                self.replace(self.read())
         self._commit(rows, part)
 
     def exists(self, without: str | None = None) -> bool:
@@ -123,11 +139,10 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per key, updated by upserts that write only the incoming rows.
+    """A table with one row per key, where appending is an upsert that writes only the new rows.
 
-    `resolve` reduces rows that share a key to one; it may consult the column `commit`. It runs at
-    read time on the keys touched since the last snapshot, and every `max_parts` upserts its result
-    becomes the new snapshot, so reads never grow slower.
+    `resolve` reduces rows that share a key to one, by default to that written last. It runs at
+    read time, and only on the keys touched since the last snapshot.
     """
 
     def __init__(
@@ -135,21 +150,13 @@ class KeyedTable(Table):
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
-        max_parts: int = 32,
+        max_parts: int = MAX_PARTS,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, max_parts)
         self.keys = list(keys)
-        self.resolve = resolve
-        self.max_parts = max_parts
-
-    def upsert(self, rows: DataFrame, part: str) -> None:
-        live = self._live_folders()
-        # Compacting first keeps `part` out of the snapshot, so a replay can still read without it.
-        if part not in live and len(live) > self.max_parts:
-            self.replace(self.read())
-        self.append(rows, part)
+        self.resolve = resolve or (lambda rows: latest(rows, self.keys, COMMIT))
 
     def read(self, without: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with `among`, only those that match it on its (key) columns."""
@@ -185,16 +192,31 @@ class Output:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def within(self, name: str) -> Output:
+        return Output(self.spark, self.path_of(name), name)
+
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.path_of(name), partition_by)
 
+    def keyed_table(
+        self,
+        name: str,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path_of(name), keys, resolve, partition_by)
+
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table `name` and return its rows as stored."""
         table = self.table(name, partition_by)
         table.replace(rows)
         return table.read()
 
-    def save_all(self, **tables: DataFrame) -> None:
-        """Replace several independent tables side by side."""
-        writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
-        concurrently(self.spark, *writes)
+    def save_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
+        """Replace several independent tables side by side, each given as rows or as their maker."""
+
+        def write(name: str, rows: DataFrame | Callable[[], DataFrame]) -> None:
+            self.table(name).replace(rows if isinstance(rows, DataFrame) else rows())
+
+        concurrently(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
