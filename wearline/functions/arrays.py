@@ -1,4 +1,4 @@
-"""Conversions between Arrow batches and NumPy arrays, used inside tasks. Null maps to NaN."""
+"""Arrow and NumPy helpers, used inside tasks. Null maps to NaN."""
 
 from __future__ import annotations
 
@@ -31,6 +31,15 @@ def with_arrays(batch: pa.RecordBatch, columns: dict[str, np.ndarray]) -> pa.Rec
     return batch
 
 
+def ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+    """`top / bottom`, or NaN where `bottom` is zero."""
+    return top / np.where(bottom == 0, np.nan, bottom)
+
+
+def or_zero(values: np.ndarray) -> np.ndarray:
+    return np.where(np.isnan(values), 0.0, values)
+
+
 def run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The index of the first row of each run of rows with equal, non-null `keys`."""
     is_start = np.zeros(batch.num_rows, dtype=bool)

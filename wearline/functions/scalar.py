@@ -41,10 +41,6 @@ def finite(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 
 
-def or_zero(value: str) -> str:
-    return f"coalesce({value}, 0D)"
-
-
 def null_count(columns: Iterable[str]) -> str:
     return " + ".join(f"int({column} IS NULL)" for column in columns)
 

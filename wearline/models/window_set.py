@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import ENGINE, INPUTS, WINDOW_LENGTH
-from wearline.functions.arrays import run_numbers, run_starts, stack_windows, to_matrix, with_arrays
+from wearline.functions.arrays import stack_windows, with_arrays
 from wearline.functions.scalar import seeded_hash
 from wearline.operators.groups import join_groups
-from wearline.operators.series import CONTEXT, Series
+from wearline.operators.segments import SegmentBatch
+from wearline.operators.series import Series
 from wearline.session import materialize, new_folder
 
 KEY_FIELDS = "dataset_id bigint, split string, engine_id bigint, cycle_no bigint, fold int"
@@ -102,11 +103,9 @@ class WindowSet:
         A window takes its `cycle_no`, its label and the SQL expression `fold` from the row
         `label_offset` rows after its last. `opening_fold` is the fold of its first row.
         """
-        segments = fleet.segments(lookback=length - 1 + label_offset).selectExpr(
-            *fleet.segment_keys, CONTEXT, *INPUTS, "rul", f"int({fold}) AS fold"
-        )
-        packer = _Packer(fleet.segment_keys, length, label_offset, need_inputs, need_label)
-        return cls(fleet.map_segments(segments, packer.pack, _PACK_FIELDS), length)
+        packer = _Packer(length, label_offset, need_inputs, need_label)
+        columns = [*INPUTS, "rul", f"int({fold}) AS fold"]
+        return cls(fleet.map_segments(packer.pack, columns, length - 1 + label_offset), length)
 
     def materialized(self) -> WindowSet:
         """The same windows, computed once for work that passes over them repeatedly."""
@@ -206,25 +205,17 @@ class WindowSet:
 
 @dataclass(frozen=True)
 class _Packer:
-    segment_keys: list[str]
     length: int
     label_offset: int
     need_inputs: bool
     need_label: bool
 
-    def pack(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Turn whole segments into packs."""
-        inputs = to_matrix(batch, INPUTS)
-        cycles, folds, labels, is_context = (
-            batch.column(name).to_numpy(zero_copy_only=False)
-            for name in ("cycle_no", "fold", "rul", CONTEXT)
-        )
-        segment_starts = run_starts(batch, self.segment_keys)
-        segment = run_numbers(segment_starts, batch.num_rows)
-        rows_before = np.arange(batch.num_rows) - segment_starts[segment]
+    def pack(self, batch: SegmentBatch) -> pa.RecordBatch:
+        inputs, segment, rows_before = batch.matrix(INPUTS), batch.segment, batch.rows_before
+        cycles, folds, labels = map(batch.column, ("cycle_no", "fold", "rul"))
 
         reach = self.length - 1 + self.label_offset
-        labeled = np.flatnonzero(~is_context & (rows_before >= reach))
+        labeled = np.flatnonzero(batch.is_own & (rows_before >= reach))
         if self.need_label:
             labeled = labeled[~np.isnan(labels[labeled])]
         if self.need_inputs:
@@ -243,7 +234,7 @@ class _Packer:
             return pa.array([array.tobytes() for array in arrays], pa.binary())
 
         columns = {
-            **{name: batch.column(name).take(heads) for name in (*ENGINE, "cycle_no", "fold")},
+            **{name: batch.rows.column(name).take(heads) for name in (*ENGINE, "cycle_no", "fold")},
             "opening_fold": folds[heads - reach],
             "n_windows": np.array([len(pack) for pack in packs], dtype=np.int64),
             "starts": blobs(pack - pack[0] for pack in packs),

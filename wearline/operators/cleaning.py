@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wearline.columns import CHANNELS, SENSORS
-from wearline.functions.scalar import array
-from wearline.operators.features import per_channel
-from wearline.operators.running import Reach, Running
+from wearline.functions.arrays import ratio, with_arrays
+from wearline.operators.segments import SegmentBatch
 from wearline.operators.series import Series
-from wearline.operators.summaries import summarize
-from wearline.session import materialize
+from wearline.operators.summaries import Summary
 
 Z_LIMIT = 3.0
 FENCE = 1.5
 # A limit counts as passed only by more than this, so rounding noise flags nothing.
-_MARGIN = "1e-9"
+_MARGIN = 1e-9
 
 
 def flag_outliers(
@@ -28,24 +28,20 @@ def flag_outliers(
     `by_z` marks a z-score beyond `z_limit`, and `by_iqr` a value more than `fence` interquartile
     ranges outside the quartiles. Constant series have no outliers.
     """
-    row_keys = [*series.keys, series.order]
-    spread = summarize(series, sensors, ["mean", "std"], [25, 75])
-    rows = series.joined(spread).scan()
-    readings = rows.selectExpr(*row_keys, f"{array(sensors)} AS reading", "mean", "std", "p25", "p75")
-    beyond_fence = f"greatest(p25 - reading, reading - p75) - {fence}D * (p75 - p25)"
-    return (
-        per_channel(readings, row_keys, sensors)
-        .where("std > 0")
-        .selectExpr(
-            *row_keys,
-            "channel",
-            "reading",
-            "try_divide(reading - mean, std) AS z_score",
-            f"abs(z_score) - {z_limit}D > {_MARGIN} AS by_z",
-            f"{beyond_fence} > {_MARGIN} AS by_iqr",
-        )
-        .where("by_z OR by_iqr")
-    )
+    summary = Summary(series.keys, sensors, (25, 75))
+
+    def flag(batch: SegmentBatch) -> pa.RecordBatch:
+        values, statistics = batch.matrix(sensors), summary.of(batch)
+        mean, std, q1, q3 = (statistics[name][batch.segment] for name in ("mean", "std", "p25", "p75"))
+        z_scores = ratio(values - mean, std)
+        by_z = np.abs(z_scores) - z_limit > _MARGIN
+        by_iqr = np.maximum(q1 - values, values - q3) - fence * (q3 - q1) > _MARGIN
+        rows, slots = np.nonzero(by_z | by_iqr)
+        columns = {"reading": values, "z_score": z_scores, "by_z": by_z, "by_iqr": by_iqr}
+        flagged = batch.at(rows, {}).append_column("channel", pa.array(sensors).take(slots))
+        return with_arrays(flagged, {name: x[rows, slots] for name, x in columns.items()})
+
+    return series.map_segments(flag, sensors, given=[summary.of_long_series])
 
 
 def align_cycles(
@@ -55,17 +51,28 @@ def align_cycles(
 
     Longer gaps are outages and stay open. Labels are never invented.
     """
-    order = series.order
-    steps = {f"{c}_known": Running("nearest", c) for c in channels}
-    rows = series.scan({**steps, "_next": Running("min", order, Reach.AFTER)})
-    last_inserted = f"if(try_subtract(_next, {order}) <= {max_gap + 1}, _next - 1, {order})"
-    return rows.selectExpr("*", f"explode(sequence({order}, {last_inserted})) AS _slot").selectExpr(
-        *series.keys,
-        f"_slot AS {order}",
-        f"_slot != {order} AS is_inserted",
-        *(f"{c}_known AS {c}" for c in channels),
-        f"if(_slot = {order}, {label}, NULL) AS {label}",
-    )
+
+    def align(batch: SegmentBatch) -> pa.RecordBatch:
+        values, positions = batch.matrix(channels), batch.column(batch.order)
+        known_before = batch.fill_forward(batch.lag(values))
+        gaps = np.diff(positions, prepend=positions[0]) - 1
+        n_inserted = np.where((batch.rows_before > 0) & (0 < gaps) & (gaps <= max_gap), gaps, 0)
+
+        # Each row brings along those that are inserted just before it.
+        n_copies = (n_inserted + 1) * batch.is_own
+        rows = np.repeat(np.arange(len(batch)), n_copies)
+        steps_back = np.cumsum(n_copies)[rows] - 1 - np.arange(len(rows))
+        is_inserted = steps_back > 0
+        filled = np.where(is_inserted[:, None] | np.isnan(values[rows]), known_before[rows], values[rows])
+        columns = {
+            batch.order: (positions[rows] - steps_back).astype(positions.dtype),
+            "is_inserted": is_inserted,
+            **dict(zip(channels, filled.T, strict=True)),
+            label: np.where(is_inserted, np.nan, batch.column(label)[rows]),
+        }
+        return with_arrays(batch.rows.select(batch.keys).take(rows), columns)
+
+    return series.map_segments(align, [*channels, label], lookback=1)
 
 
 def repair(
@@ -80,30 +87,21 @@ def repair(
     Values are filled linearly between their nearest sound neighbors, or copied if there is one on
     one side only. `repaired` counts the channels filled in a row.
     """
-    order = series.order
-    sound = {c: c for c in channels}
-    for slot, c in enumerate(despiked):
-        z_score = f"abs(try_divide({c} - mean[{slot}], std[{slot}]))"
-        sound[c] = f"if({z_score} - {z_limit}D > {_MARGIN}, NULL, {c})"
-
-    steps = {}
-    for c, value in sound.items():
-        position = f"if({value} IS NULL, NULL, {order})"
-        steps[f"{c}_left"] = Running("nearest", value, Reach.UP_TO)
-        steps[f"{c}_left_at"] = Running("max", position, Reach.UP_TO)
-        steps[f"{c}_right"] = Running("nearest", value, Reach.FROM)
-        steps[f"{c}_right_at"] = Running("min", position, Reach.FROM)
-    spread = materialize(summarize(series, despiked, ["mean", "std"]))
-    rows = series.joined(spread).scan(steps)
-
-    def filled(c: str) -> str:
-        share = f"try_divide({order} - {c}_left_at, {c}_right_at - {c}_left_at)"
-        return f"coalesce({c}_left + ({c}_right - {c}_left) * {share}, {c}_left, {c}_right) AS {c}"
-
-    def was_filled(c: str) -> str:
-        return f"int(coalesce({c}_left_at, {c}_right_at, {order}) != {order})"
-
-    repaired = " + ".join(map(was_filled, channels))
-    return rows.selectExpr(
-        *series.keys, order, *map(filled, channels), label, f"{repaired} AS repaired"
-    )
+    summary = Summary(series.keys, channels)
+
+    def interpolate(batch: SegmentBatch) -> pa.RecordBatch:
+        sound, statistics = batch.matrix(channels), summary.of(batch)
+        z_scores = ratio(sound - statistics["mean"][batch.segment], statistics["std"][batch.segment])
+        sound[(np.abs(z_scores) - z_limit > _MARGIN) & np.isin(channels, despiked)] = np.nan
+
+        position = batch.matrix([batch.order])
+        points = np.hstack([sound, np.where(np.isnan(sound), np.nan, position)])
+        left, left_at = np.hsplit(batch.fill_forward(points), 2)
+        right, right_at = np.hsplit(batch.fill_backward(points), 2)
+        between = left + (right - left) * ratio(position - left_at, right_at - left_at)
+        filled = np.where(np.isnan(between), np.fmax(left, right), between)
+        repaired = (np.isnan(sound) & ~np.isnan(filled)).sum(axis=1, dtype=np.int32)
+        columns = dict(zip(channels, filled.T, strict=True))
+        return batch.per_row({**columns, label: batch.column(label), "repaired": repaired})
+
+    return series.map_segments(interpolate, [*channels, label], given=[summary.of_long_series])

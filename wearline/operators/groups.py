@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
@@ -36,9 +37,40 @@ def latest(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
     return top_per_group(rows, keys, newest_first, 1, "_age").drop("_age")
 
 
-def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Mark `rows` for broadcasting if their measured size allows it."""
-    return F.broadcast(rows) if size_in_bytes <= BROADCAST_BYTES.of(rows.sparkSession) else rows
+@dataclass(frozen=True)
+class Measured:
+    """Materialized `rows`, with totals over them such as `n_rows` and `n_bytes`."""
+
+    rows: DataFrame
+    totals: Mapping[str, int | None]
+
+    def __getitem__(self, name: str) -> int:
+        return self.totals.get(name) or 0
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self["n_bytes"] <= BROADCAST_BYTES.of(self.rows.sparkSession)
+
+    @property
+    def fits_one_task(self) -> bool:
+        return self["n_rows"] <= HOT_KEY_ROWS.of(self.rows.sparkSession)
+
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcasting if their size allows it."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
+    def compact(self) -> DataFrame:
+        """The rows; if they are few, in one partition, so that work on them needs no shuffles."""
+        return self.rows.coalesce(1) if self.fits_one_task else self.rows
+
+
+def measure(rows: DataFrame, **totals: str) -> Measured:
+    """Materialize `rows`, and in the same pass take their size and the SQL aggregates `totals`."""
+    row_bytes = " + ".join(map(_field_bytes, rows.schema))
+    totals = {"n_rows": "count(*)", "n_bytes": f"sum({row_bytes})", **totals}
+    observation = Observation()
+    aggregates = (F.expr(f"{total} AS {name}") for name, total in totals.items())
+    return Measured(materialize(rows.observe(observation, *aggregates)), observation.get)
 
 
 def join_groups(
@@ -49,12 +81,10 @@ def join_groups(
     `per_group` is computed once and measured. If it is small it is broadcast and `rows` are not
     shuffled at all. Otherwise the hot keys of `rows` are salted over many tasks.
     """
-    per_group = materialize(per_group)
-    row_bytes = " + ".join(map(_field_bytes, per_group.schema))
-    size = per_group.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    if size <= BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(per_group), list(keys), how)
-    return _salted_join(rows, per_group, list(keys), how)
+    measured = measure(per_group)
+    if measured.fits_broadcast:
+        return rows.join(measured.for_join(), list(keys), how)
+    return _salted_join(rows, measured.rows, list(keys), how)
 
 
 def _field_bytes(field: StructField) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import CHANNELS, ENGINE, SUBFLEET
-from wearline.functions.scalar import array, null_count
+from wearline.functions.scalar import array, name_array, null_count
 from wearline.functions.statistics import population_std, varies
 from wearline.operators.series import Series
 
@@ -87,26 +87,32 @@ def quality_totals(quality: DataFrame) -> DataFrame:
 
 
 def channel_profile(
-    rows: DataFrame, keys: Sequence[str], channels: Sequence[str] = CHANNELS, accuracy: int = 2000
+    rows: DataFrame, keys: Sequence[str], channels: Sequence[str] = CHANNELS
 ) -> DataFrame:
     """Per group and channel: exact counts and extremes, sketched percentiles and distinct values.
 
-    One scan, of which only fixed-size sketches are shuffled. A percentile is off by at most
-    1 / `accuracy` of the rows; the distinct count has a standard error under one percent.
+    One scan, of which only fixed-size sketches are shuffled. A percentile (KLL sketch) is off by
+    about a thousandth of the rows, and the distinct count (HyperLogLog) by under one percent.
     """
-    shares = array(f"{percent / 100}D" for percent in PROFILE_PERCENTS)
-    sketch = "hll_sketch_agg(if(reading IS NULL, NULL, xxhash64(reading)), 14)"
+    distinct = "hll_sketch_agg(if(reading IS NULL, NULL, xxhash64(reading)), 14)"
     profile = (
-        rows.unpivot(list(keys), list(channels), "channel", "reading")
-        .groupBy(*keys, "channel")
+        rows.selectExpr(*keys, f"posexplode({array(channels)}) AS (slot, reading)")
+        .groupBy(*keys, "slot")
         .agg(
             F.count("reading").alias("n"),
             F.expr("count_if(reading IS NULL) AS n_missing"),
             F.min("reading").alias("min_value"),
             F.max("reading").alias("max_value"),
-            F.expr(f"hll_sketch_estimate({sketch}) AS distinct_values"),
-            F.expr(f"percentile_approx(reading, {shares}, {accuracy}) AS estimates"),
+            F.expr(f"hll_sketch_estimate({distinct}) AS distinct_values"),
+            F.expr("kll_sketch_agg_double(reading, 2000) AS sketch"),
         )
     )
-    named = (f"estimates[{index}] AS p{percent}" for index, percent in enumerate(PROFILE_PERCENTS))
-    return profile.selectExpr("*", *named).drop("estimates")
+    return profile.selectExpr(
+        *keys,
+        f"{name_array(channels)}[slot] AS channel",
+        *profile.drop(*keys, "slot", "sketch").columns,
+        *(
+            f"if(n = 0, NULL, kll_sketch_get_quantile_double(sketch, {percent / 100}D)) AS p{percent}"
+            for percent in PROFILE_PERCENTS
+        ),
+    )

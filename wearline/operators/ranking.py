@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.statistics import quantile, varies
-from wearline.operators.groups import join_groups
+from wearline.operators.groups import join_groups, measure
 from wearline.operators.running import POSITION, SEGMENT, Reach, Running, carries, merge_carries
 from wearline.session import materialize
 
@@ -30,15 +30,16 @@ def scan_sorted(
     Range boundaries are sampled anew on every run of a plan, so the sort is materialized before it
     is read twice. At most two groups of a partition reach beyond it, which bounds the broadcast.
     """
-    laid_out = materialize(
-        rows.orderBy(*keys, *order).selectExpr(
-            "*", f"spark_partition_id() AS {SEGMENT}", f"monotonically_increasing_id() AS {_SERIAL}"
-        )
-    )
+    measured = measure(rows)
+    numbered = ("*", f"spark_partition_id() AS {SEGMENT}", f"monotonically_increasing_id() AS {_SERIAL}")
+    if measured.fits_one_task:
+        laid_out = measured.compact().sortWithinPartitions(*keys, *order).selectExpr(*numbered)
+    else:
+        laid_out = materialize(measured.rows.orderBy(*keys, *order).selectExpr(*numbered))
     scanned = laid_out.selectExpr(
         "*", *(f"{x.within_segment(keys, _SERIAL)} AS {name}" for name, x in aggregates.items())
     )
-    if laid_out.rdd.getNumPartitions() > 1:
+    if not measured.fits_one_task:
         carried = F.broadcast(carries(laid_out, keys, _SERIAL, aggregates))
         scanned = merge_carries(scanned, carried, keys, aggregates)
     return scanned.drop(SEGMENT, _SERIAL)

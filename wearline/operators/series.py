@@ -5,31 +5,33 @@ task. A series is cut by its counter into segments of fixed width, and a single
 serves to drop superseded rows and to compute all ordered results. Two things cross a border:
 
 * context: copies of the rows just before a segment, for lags and sliding windows;
-* carries: summaries of the other segments, for running aggregates (see `running`).
+* carries: summaries of the other segments, for running sums, fills and whole-series values.
 
-Most series fit in one segment and need neither. Those that do are found by a light pass over the
+Most series fit in one segment and need neither. The long ones are found by a light pass over the
 key columns, and only their rows take part in the extra work.
 """
 
 from __future__ import annotations
 
-import copy
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import reduce
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from wearline.functions.arrays import run_starts
 from wearline.functions.scalar import listed
-from wearline.operators.groups import broadcast_if_small, latest, top_per_group
+from wearline.operators.groups import latest, measure
 from wearline.operators.running import SEGMENT, Reach, Running, carries, merge_carries
+from wearline.operators.segments import CARRIES, CONTEXT, NOTE_FIELDS, SegmentBatch
 from wearline.session import HOT_KEY_ROWS, SEGMENT_BITS, materialize
 
-CONTEXT = "_context"
-_BITMAP_BITS = 6
+# Context normally comes from this many last positions of a segment: the bits of one bigint.
+_TAIL = 64
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,14 @@ class Lag:
     offset: int = 1
 
 
-Steps = Mapping[str, Lag | Running]
+@dataclass(frozen=True)
+class _Layout:
+    """The segments of long series, each with the later ones within `reach` rows of it."""
+
+    long_segments: DataFrame
+    reach: int
+    has_long_series: bool
+    has_hot_copies: bool
 
 
 class Series:
@@ -58,27 +67,10 @@ class Series:
         self.order = order
         self.version = version
         self.spark = rows.sparkSession
-        self.segment_keys = [*self.keys, SEGMENT]
+        self._segment_keys = [*self.keys, SEGMENT]
         self._bits = SEGMENT_BITS.of(self.spark)
-        self._layout = cache(partial(_measure_layout, self))
-        self._joined: tuple[DataFrame, ...] = ()
-
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
-        """The same series with other columns. `change` must keep every row and its position."""
-        changed = copy.copy(self)
-        changed.rows = change(self.rows)
-        return changed
-
-    def joined(self, per_series: DataFrame) -> Series:
-        """The same series, whose scans add the columns of a table with one row per series.
-
-        The table is copied to each segment and joined after the shuffle by segment. So the rows
-        move no second time, a long series is spread over many tasks, and nothing is broadcast.
-        """
-        segments = self._tagged().select(self.segment_keys).distinct()
-        changed = copy.copy(self)
-        changed._joined = (*self._joined, segments.join(per_series, self.keys))
-        return changed
+        self._known_layout: _Layout | None = None
+        self._layout_lock = Lock()
 
     def restrict(self, choose: Callable[[DataFrame], DataFrame]) -> Series:
         """Fewer series or positions. `choose` must treat all versions of a position alike."""
@@ -94,55 +86,31 @@ class Series:
             return self.rows
         return latest(self.rows, [*self.keys, self.order], self.version).drop(self.version)
 
-    def segment_sizes(self) -> DataFrame:
-        """Per segment: its distinct positions, its rows with all copies, and its first position.
+    def lengths(self) -> DataFrame:
+        """Each series with its `length`, the number of its distinct positions.
 
         Positions are gathered in 64-bit bitmaps before the shuffle, which counts each once without
         moving the rows.
         """
-        bitmap_bits = min(_BITMAP_BITS, self._bits)
-        bitmaps = self.rows.groupBy(
-            *self.keys, F.expr(f"shiftright({self.order}, {bitmap_bits}) AS _bitmap")
-        ).agg(
-            F.expr(f"bit_count(bit_or(shiftleft(1L, int({self.order} & 63)))) AS _positions"),
-            F.expr("count(*) AS _copies"),
-            F.expr(f"min({self.order}) AS _first"),
-        )
-        return bitmaps.groupBy(
-            *self.keys, F.expr(f"shiftright(_bitmap, {self._bits - bitmap_bits}) AS {SEGMENT}")
-        ).agg(
-            F.expr("sum(_positions) AS _positions"),
-            F.expr("sum(_copies) AS _copies"),
-            F.expr("min(_first) AS _first"),
+        return (
+            self.rows.groupBy(*self.keys, F.shiftright(self.order, 6))
+            .agg(F.expr(f"bit_count(bit_or({self._position_bit})) AS length"))
+            .groupBy(self.keys)
+            .agg(F.sum("length").alias("length"))
         )
 
-    def lengths(self) -> DataFrame:
-        """Each series with its `length`, the number of its distinct positions."""
-        return self.segment_sizes().groupBy(self.keys).agg(F.expr("sum(_positions) AS length"))
-
-    def head(self, k: int) -> DataFrame:
-        """The first `k` rows of each series."""
-        of_segments = top_per_group(self.segments(), self.segment_keys, [self.order], k, "_nth")
-        rows = own_rows(of_segments).drop("_nth")
-        if not self.has_long_series:
-            return rows
-        return top_per_group(rows, self.keys, [self.order], k, "_nth").drop("_nth")
-
-    def scan(self, steps: Steps | None = None) -> DataFrame:
-        """One row per position, with a column for each step. A segment's rows lie together."""
-        return own_rows(self.segments(steps))
-
-    def segments(self, steps: Steps | None = None, lookback: int = 0) -> DataFrame:
-        """Like `scan`, but each segment is preceded by at least `lookback` rows of context.
-
-        The columns `_segment` and `_context` say where a row lies and whether it is such a copy.
-        """
-        steps = steps or {}
+    def scan(self, steps: Mapping[str, Lag | Running]) -> DataFrame:
+        """One row per position, with a column for each step, computed by SQL window functions."""
         lags = {name: step for name, step in steps.items() if isinstance(step, Lag)}
         aggregates = {name: step for name, step in steps.items() if isinstance(step, Running)}
-        lookback = max([lookback, *(lag.offset for lag in lags.values())])
-        in_order = f"PARTITION BY {listed(self.segment_keys)} ORDER BY {self.order}"
-        rows = self._lay_out(self._tagged(), lookback).selectExpr(
+        lookback = max((lag.offset for lag in lags.values()), default=0)
+        in_order = f"PARTITION BY {listed(self._segment_keys)} ORDER BY {self.order}"
+        rows = self._with_context(self._tagged(), lookback)
+        if self.version:
+            repeats = f"lag({self.order}) OVER ({in_order}, {self.version} DESC) <=> {self.order}"
+            rows = rows.selectExpr("*", f"{repeats} AS _superseded").where("NOT _superseded")
+            rows = rows.drop("_superseded", self.version)
+        rows = rows.selectExpr(
             "*",
             *(f"lag({x.value}, {x.offset}) OVER ({in_order}) AS {name}" for name, x in lags.items()),
             *(
@@ -150,125 +118,180 @@ class Series:
                 for name, running in aggregates.items()
             ),
         )
-        if not (aggregates and self.has_long_series):
-            return rows
-        carried = carries(self.long_segments(), self.keys, self.order, aggregates)
-        return merge_carries(rows, self.per_segment(carried), self.keys, aggregates)
+        if aggregates and self._layout().has_long_series:
+            carried = carries(self._current_long_rows(), self.keys, self.order, aggregates)
+            rows = merge_carries(rows, carried, self.keys, aggregates)
+        return rows.where(f"NOT {CONTEXT}").drop(SEGMENT, CONTEXT)
 
-    @property
-    def has_long_series(self) -> bool:
-        """Whether any series has more than one segment."""
-        return self._layout().n_long_segments > 0
+    def map_segments(
+        self,
+        compute: Callable[[SegmentBatch], pa.RecordBatch],
+        columns: Sequence[str],
+        lookback: int = 0,
+        given: Sequence[Callable[[DataFrame], DataFrame]] = (),
+    ) -> DataFrame:
+        """Apply `compute` to batches of segments with `columns` and `lookback` rows of context.
 
-    def long_segments(self, lookback: int = 0) -> DataFrame:
-        """`segments` of the series that have more than one."""
-        return self._lay_out(self._among_long_series("left_semi"), lookback)
+        This is for work on many channels at once, where window functions need hundreds of frames
+        and generate more code than the JVM will compile.
 
-    def short_segments(self) -> DataFrame:
-        """`segments` of the series that fit in one."""
-        return self._lay_out(self._among_long_series("left_anti"), 0)
+        What `compute` cannot know of a long series from one segment, such as a percentile, comes
+        from the functions `given`. Each turns the current rows of the long series into rows of
+        their keys, a `slot`, and a number per topic, which `SegmentBatch.given` then returns.
+        """
+        layout = self._layout(lookback)
+        identity = [*self._segment_keys, self.order, *filter(None, [self.version])]
+        rows = self._tagged().selectExpr(*dict.fromkeys([*identity, *columns]))
+        with_context = self._with_context(rows, lookback)
+
+        # A dry run on one blank row tells the result's schema and whether anything is carried.
+        blank = SegmentBatch(_blank_row(with_context), self.keys, self.order)
+        schema = from_arrow_schema(compute(blank).schema).toDDL()
+
+        notes: list[DataFrame] = []
+        if layout.has_long_series:
+            notes = [self._as_notes(describe(self._current_long_rows())) for describe in given]
+            if blank.contributions:
+                notes = [materialize(reduce(DataFrame.unionByName, notes))] if notes else []
+                long_rows = self._with_context(rows, lookback, only_long=True)
+                notes.append(self._carried_notes(long_rows, notes, compute))
+        return self._run(with_context, notes, lambda batch: [compute(batch)], schema)
+
+    def _run(
+        self,
+        rows: DataFrame,
+        notes: Sequence[DataFrame],
+        compute: Callable[[SegmentBatch], Iterable[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """Shuffle rows and notes together by segment, so that the notes need no join."""
+        keys, order = self.keys, self.order
+        for table in notes:
+            rows = rows.unionByName(table, allowMissingColumns=True)
 
-    def per_segment(self, table: DataFrame, values_per_row: int | None = None) -> DataFrame:
-        """Prepare a table with a row per long segment for joining: broadcast it if it is small."""
-        row_bytes = 16 * (values_per_row or len(table.columns))
-        return broadcast_if_small(table, self._layout().n_long_segments * row_bytes)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _whole_runs(batches, [*keys, SEGMENT]):
+                yield from compute(SegmentBatch(batch, keys, order))
 
-    def map_segments(
-        self, segments: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+        newest_first = [F.desc(self.version)] if self.version else []
+        return (
+            rows.repartition(*self._segment_keys)
+            .sortWithinPartitions(*self._segment_keys, order, *newest_first)
+            .mapInArrow(run, schema)
+        )
+
+    def _carried_notes(
+        self, rows: DataFrame, notes: Sequence[DataFrame], compute: Callable[[SegmentBatch], object]
     ) -> DataFrame:
-        """Apply `compute` to Arrow batches that hold whole segments, each in order."""
-        keys = self.segment_keys
-        ordered = segments.sortWithinPartitions(*keys, self.order)
-        return ordered.mapInArrow(lambda batches: map(compute, _whole_runs(batches, keys)), schema)
+        def record(batch: SegmentBatch) -> list[pa.RecordBatch]:
+            compute(batch)
+            return batch.contributions_as_notes()
+
+        schema = f"{rows.select(self._segment_keys).schema.toDDL()}, {NOTE_FIELDS}"
+        by_kind = " ".join(
+            f"WHEN '{kind}' THEN {carry.across_segments([*self.keys, '_topic', '_slot'], '_number')}"
+            for kind, carry in CARRIES.items()
+        )
+        carried = f"CASE split_part(_topic, ':', 1) {by_kind} END AS _number"
+        contributions = self._run(rows, notes, record, schema)
+        return contributions.selectExpr(*self._segment_keys, "_topic", "_slot", carried)
+
+    def _as_notes(self, per_series: DataFrame) -> DataFrame:
+        topics = per_series.drop(*self.keys, "slot").columns
+        numbers = listed(f"'{topic}', double({topic})" for topic in topics)
+        return per_series.join(self._layout().long_segments, self.keys).selectExpr(
+            *self._segment_keys,
+            "bigint(slot) AS _slot",
+            f"stack({len(topics)}, {numbers}) AS (_topic, _number)",
+        )
 
-    def _tagged(self) -> DataFrame:
-        return self.rows.selectExpr("*", f"shiftright({self.order}, {self._bits}) AS {SEGMENT}")
+    @property
+    def _position_bit(self) -> str:
+        return f"shiftleft(1L, int({self.order} & 63))"
 
-    def _among_long_series(self, how: str) -> DataFrame:
-        long_segments = self.per_segment(self._layout().long_segments.select(self.segment_keys))
-        return self._tagged().join(long_segments, self.segment_keys, how)
+    @property
+    def _is_in_tail(self) -> str:
+        width = 1 << self._bits
+        return f"({self.order} & {width - 1}) >= {width - _TAIL}"
 
-    def _lay_out(self, rows: DataFrame, lookback: int) -> DataFrame:
-        """Add context, shuffle by segment and drop superseded rows."""
+    def _tagged(self) -> DataFrame:
+        """The rows with their segment. A flood of copies is thinned before it can be shuffled."""
+        rows = self.rows
         if self.version and self._layout().has_hot_copies:
             rows = latest(rows, [*self.keys, self.order], self.version)
-        if lookback and self.has_long_series:
-            rows = self._with_context(rows, lookback)
-        else:
-            rows = rows.selectExpr("*", f"false AS {CONTEXT}")
-        rows = rows.repartition(*self.segment_keys)
-        if self.version:
-            newest_first = (
-                f"PARTITION BY {listed(self.segment_keys)} "
-                f"ORDER BY {self.order}, {self.version} DESC"
-            )
-            repeats = f"lag({self.order}) OVER ({newest_first}) <=> {self.order} AS _superseded"
-            rows = rows.selectExpr("*", repeats).where("NOT _superseded")
-            rows = rows.drop("_superseded", self.version)
-        for table in self._joined:
-            rows = rows.join(table, self.segment_keys, "left")
-        return rows
+        return rows.selectExpr("*", f"shiftright({self.order}, {self._bits}) AS {SEGMENT}")
 
-    def _with_context(self, rows: DataFrame, lookback: int) -> DataFrame:
-        """Copy each segment's last rows to the later segments that look back on them.
+    def _current_long_rows(self) -> DataFrame:
+        rows = self._tagged().join(self._layout().long_segments, self._segment_keys, "left_semi")
+        return Series(rows, self.keys, self.order, self.version).current()
 
-        Gaps can leave segments with very few rows, so a row may be needed by several. Positions are
-        distinct, so the last k of a segment's n lie at or after its first position plus n - k.
+    def _with_context(self, rows: DataFrame, lookback: int, only_long: bool = False) -> DataFrame:
+        """Copy each segment's tail to the later segments that look back on it.
+
+        Gaps can leave a tail or a segment with too few rows. Then the whole segment is copied, and
+        rows travel across as many segments as it takes.
         """
-        later_segments = (
-            f"collect_list(struct({SEGMENT}, _offset)) OVER (PARTITION BY {listed(self.keys)} "
-            f"ORDER BY {SEGMENT} ROWS BETWEEN 1 FOLLOWING AND {lookback} FOLLOWING)"
+        layout = self._layout(lookback)
+        if not (layout.has_long_series and (lookback or only_long)):
+            return rows.selectExpr("*", f"false AS {CONTEXT}")
+        routes = layout.long_segments.selectExpr(
+            *self._segment_keys,
+            f"_tail_rows < {lookback} AS _copy_all",
+            f"array_append(filter(_later, s -> s.rows_between < {lookback}).segment, {SEGMENT})"
+            " AS _targets",
         )
-        within_reach = f"later._offset - (_offset + _positions) < {lookback}"
-        routes = (
-            self._layout()
-            .long_segments.selectExpr("*", f"{later_segments} AS _later")
-            .selectExpr(
-                *self.segment_keys,
-                f"_first + greatest(_positions - {lookback}, 0) AS _tail_from",
-                f"concat(array({SEGMENT}), filter(_later, later -> {within_reach}).{SEGMENT})"
-                " AS _targets",
-            )
-        )
-        targets = f"if({self.order} >= _tail_from, _targets, array({SEGMENT}))"
+        is_copied = f"_targets IS NOT NULL AND (_copy_all OR {self._is_in_tail})"
         return (
-            rows.join(self.per_segment(routes), self.segment_keys, "left")
-            .selectExpr("*", f"explode({targets}) AS _target")
+            rows.join(routes, self._segment_keys, "inner" if only_long else "left")
+            .selectExpr("*", f"explode_outer(if({is_copied}, _targets, array({SEGMENT}))) AS _target")
             .selectExpr(
-                *self.rows.columns, f"_target != {SEGMENT} AS {CONTEXT}", f"_target AS {SEGMENT}"
+                *rows.drop(SEGMENT).columns,
+                f"_target != {SEGMENT} AS {CONTEXT}",
+                f"_target AS {SEGMENT}",
             )
         )
 
+    def _layout(self, lookback: int = 0) -> _Layout:
+        with self._layout_lock:
+            if self._known_layout is None or self._known_layout.reach < lookback:
+                self._known_layout = self._measure_layout(max(lookback, _TAIL))
+            return self._known_layout
 
-def own_rows(segments: DataFrame) -> DataFrame:
-    """Drop the context copies and the layout columns from the result of `Series.segments`."""
-    return segments.where(f"NOT {CONTEXT}").drop(SEGMENT, CONTEXT)
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """What the light pass over the key columns found."""
-
-    long_segments: DataFrame
-    n_long_segments: int
-    has_hot_copies: bool
+    def _measure_layout(self, reach: int) -> _Layout:
+        """The light pass. Bitmaps of positions give lower bounds on row counts despite copies."""
+        segments = self.rows.groupBy(
+            *self.keys, F.expr(f"shiftright({self.order}, {self._bits}) AS {SEGMENT}")
+        ).agg(
+            F.expr(f"bit_count(bit_or({self._position_bit})) AS _rows"),
+            F.expr(f"bit_count(bit_or(if({self._is_in_tail}, {self._position_bit}, 0))) AS _tail_rows"),
+            F.expr(f"count(*) > {(1 << self._bits) + HOT_KEY_ROWS.of(self.spark)} AS _is_overfull"),
+        )
+        following = (
+            f"collect_list(struct({SEGMENT}, _through - _rows AS _offset)) OVER (PARTITION BY "
+            f"{listed(self.keys)} ORDER BY {SEGMENT} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING)"
+        )
+        distances = f"s -> struct(s.{SEGMENT} AS segment, s._offset - _through AS rows_between)"
+        notable = measure(
+            segments.selectExpr(
+                "*",
+                f"sum(_rows) {Reach.UP_TO.over(self.keys, SEGMENT)} AS _through",
+                f"count(*) {Reach.WHOLE.over(self.keys, SEGMENT)} > 1 AS _is_long",
+            )
+            .where("_is_long OR _is_overfull")
+            .selectExpr(
+                "*",
+                f"filter(transform({following}, {distances}), s -> s.rows_between < {reach}) AS _later",
+            ),
+            n_long="count_if(_is_long)",
+            n_overfull="count_if(_is_overfull)",
+        )
+        long_segments = notable.for_join().where("_is_long")
+        return _Layout(long_segments, reach, notable["n_long"] > 0, notable["n_overfull"] > 0)
 
 
-def _measure_layout(series: Series) -> _Layout:
-    """List the segments of long series, and check whether copies overfill any segment."""
-    earlier = Reach.BEFORE.over(series.keys, SEGMENT)
-    notable = materialize(
-        series.segment_sizes()
-        .selectExpr(
-            "*",
-            f"coalesce(sum(_positions) {earlier}, 0) AS _offset",
-            f"count(*) {Reach.WHOLE.over(series.keys, SEGMENT)} > 1 AS _is_long",
-            f"_copies - _positions > {HOT_KEY_ROWS.of(series.spark)} AS _is_overfull",
-        )
-        .where("_is_long OR _is_overfull")
-    )
-    n_long, n_overfull = notable.selectExpr("count_if(_is_long)", "count_if(_is_overfull)").first()
-    return _Layout(notable.where("_is_long"), n_long, n_overfull > 0)
+def _blank_row(rows: DataFrame) -> pa.RecordBatch:
+    schema = to_arrow_schema(rows.schema)
+    return pa.record_batch([pa.array([0]).cast(field.type) for field in schema], names=schema.names)
 
 
 def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:

@@ -7,72 +7,62 @@ which does not repeat each value `length` times.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wearline.columns import INPUTS, WINDOW_LENGTH
-from wearline.functions.scalar import array, listed
-from wearline.operators.running import POSITION, Reach, Running
-from wearline.operators.series import Lag, Series, Steps, own_rows
+from wearline.functions.arrays import stack_windows
+from wearline.operators.scaling import Scaler
+from wearline.operators.segments import SegmentBatch
+from wearline.operators.series import Series
+
+Scaling = Callable[[SegmentBatch, np.ndarray], np.ndarray]
+
+
+def scaled_by(scaler: Scaler) -> Scaling:
+    """Scale every series with one fitted scaler."""
+    centers, spreads = scaler.arrays()
+    return lambda batch, values: (values - centers) / spreads
+
+
+def scaled_by_own_range(batch: SegmentBatch, values: np.ndarray) -> np.ndarray:
+    """Min-max scale each series by its own least and greatest values."""
+    low, high = batch.series_min(values), batch.series_max(values)
+    return (values - low) / np.where(high > low, high - low, 1.0)
 
 
 def sliding_windows(
     series: Series,
-    values: Sequence[str] = INPUTS,
     length: int = WINDOW_LENGTH,
     stride: int = 1,
-    label: str = "rul",
-    steps: Steps | None = None,
+    scaling: Scaling | None = None,
     numbered: bool = False,
+    inputs: Sequence[str] = tuple(INPUTS),
+    label: str = "rul",
 ) -> DataFrame:
     """One row per window, keyed by the row that follows it.
 
-    `window_values` holds the SQL expressions `values` of each row, oldest row first and with nulls
-    in place; they may use the columns that `steps` add. `y_true` is the following row's label and
-    `last_label` that of the window's own last row. If `numbered`, `start_row` is where the window
-    starts in its series.
+    `window_values` holds the `inputs` of each row, oldest row first and with nulls in place.
+    `y_true` is the following row's label, and `last_label` that of the window's own last row. If
+    `numbered`, `start_row` says where in its series the window starts.
     """
     if length < 1 or stride < 1:
         raise ValueError("The window length and the stride must be at least 1")
-    steps = {**(steps or {}), "last_label": Lag(label)}
-    wanted = f"size(_rows) = {length}"
-    start_row = [f"_position - {length} AS start_row"] if numbered else []
-    if stride > 1 or numbered:
-        steps["_position"] = POSITION
-        wanted += f" AND (_position - {length}) % {stride} = 0"
 
-    frame = (
-        f"PARTITION BY {listed(series.segment_keys)} ORDER BY {series.order} "
-        f"ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
-    )
-    framed = (
-        series.segments(steps, lookback=length)
-        .selectExpr("*", f"{array(f'double({value})' for value in values)} AS _values")
-        .selectExpr("*", f"collect_list(_values) OVER ({frame}) AS _rows")
-    )
-    return (
-        own_rows(framed)
-        .where(wanted)
-        .selectExpr(
-            *series.keys,
-            series.order,
-            *start_row,
-            f"{label} AS y_true",
-            "last_label",
-            "flatten(_rows) AS window_values",
-        )
-    )
+    def cut(batch: SegmentBatch) -> pa.RecordBatch:
+        values, labels = batch.matrix(inputs), batch.column(label)
+        rows = np.flatnonzero(batch.is_own & (batch.rows_before >= length))
+        columns = {}
+        if stride > 1 or numbered:
+            counted = batch.running_sum(np.ones((len(batch), 1)))[:, 0]
+            start_rows = counted.astype(np.int64) - 1 - length
+            rows = rows[start_rows[rows] % stride == 0]
+            columns = {"start_row": start_rows[rows]} if numbered else {}
+        windows = stack_windows(scaling(batch, values) if scaling else values, rows - length, length)
+        columns |= {"y_true": labels[rows], "last_label": labels[rows - 1], "window_values": windows}
+        return batch.at(rows, columns)
 
-
-def self_scaled_windows(
-    series: Series, inputs: Sequence[str] = INPUTS, length: int = WINDOW_LENGTH
-) -> DataFrame:
-    """`sliding_windows` with each input min-max scaled over its own series alone."""
-    steps, values = {}, []
-    for name in inputs:
-        steps[f"{name}_low"] = Running("min", f"double({name})", Reach.WHOLE)
-        steps[f"{name}_high"] = Running("max", f"double({name})", Reach.WHOLE)
-        spread = f"if({name}_high = {name}_low, 1, {name}_high - {name}_low)"
-        values.append(f"({name} - {name}_low) / {spread}")
-    return sliding_windows(series, values, length, steps=steps)
+    return series.map_segments(cut, [*inputs, label], lookback=length)

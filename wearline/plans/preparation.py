@@ -13,9 +13,8 @@ from wearline.operators import splits
 from wearline.operators.features import per_channel
 from wearline.operators.groups import join_groups
 from wearline.operators.scaling import KINDS, Scaler
-from wearline.operators.series import Series
 from wearline.operators.splits import FOLDS, HOLDOUT_SHARE, SEED
-from wearline.operators.windows import self_scaled_windows, sliding_windows
+from wearline.operators.windows import scaled_by, scaled_by_own_range, sliding_windows
 from wearline.session import concurrently, materialize
 from wearline.sources.store import Output
 from wearline.sources.tables import read_fleet
@@ -87,10 +86,9 @@ def fleet_sequence_prep(
     Writes `scaler` and `windows` (returned), divided by dataset and split.
     """
     output = Output(spark, output_dir, "fleet_sequence_prep")
-    rows, scaler = _fit_on_train(spark, data_dir, scaler_kind)
+    scaler = Scaler(scaler_kind).fit(read_fleet(spark, data_dir, "train").current())
     output.save_all(scaler=scaler.to_table(spark))
-    scaled = [scaler.scaled(name) for name in INPUTS]
-    windows = sliding_windows(Series(rows, ENGINE, "cycle_no"), scaled, length)
+    windows = sliding_windows(read_fleet(spark, data_dir), length, scaling=scaled_by(scaler))
     return output.save("windows", windows.drop("last_label"), SUBFLEET)
 
 
@@ -98,14 +96,15 @@ def per_engine_sequence_prep(
     spark: SparkSession, data_dir: str, length: int = WINDOW_LENGTH
 ) -> DataFrame:
     """Cut model windows from each engine, min-max scaled by that engine alone."""
-    return self_scaled_windows(read_fleet(spark, data_dir), length=length).drop("last_label")
+    windows = sliding_windows(read_fleet(spark, data_dir), length, scaling=scaled_by_own_range)
+    return windows.drop("last_label")
 
 
 def strided_windows(
     spark: SparkSession, data_dir: str, length: int = 30, stride: int = 5
 ) -> DataFrame:
     """Cut unscaled windows of a chosen length and stride, with the last and the next label."""
-    windows = sliding_windows(read_fleet(spark, data_dir), length=length, stride=stride, numbered=True)
+    windows = sliding_windows(read_fleet(spark, data_dir), length, stride, numbered=True)
     return windows.withColumnRenamed("last_label", "last_rul")
 
 

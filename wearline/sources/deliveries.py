@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.columns import CHANNELS, CYCLE, SENSORS, SETTINGS, SUBFLEET
-from wearline.functions.scalar import array, finite, listed
+from wearline.functions.scalar import array, is_finite, listed
 from wearline.operators.groups import join_groups
 from wearline.session import materialize, small_table
 
 # The delivery format: file names, header names and the spellings of a missing value.
 FILE_NAME = "Processed_{split}_{dataset_id:03d}.csv"
-FILE_PATTERN = r"(?:^|/)Processed_(Train|Test)_([0-9]{3})\.csv\z"
+FILE_PATTERN = r"\AProcessed_(Train|Test)_([0-9]{3})\.csv\z"
 HEADERS = {
     "engine_id": "ID",
     "cycle_no": "Cycle",
@@ -33,6 +33,8 @@ _VALUE_COLUMNS = [*CHANNELS, "rul"]
 _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _PADDING = r"' \r'"
+_NAME = "substring_index(file_path, '/', -1)"
+_IS_FLEET_FILE = f"{_NAME} RLIKE r'{FILE_PATTERN}'"
 
 
 def with_file_position(text: DataFrame) -> DataFrame:
@@ -74,41 +76,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is the first of `field_count` (also when the header is absent), `bad_key` and
     `bad_number` that applies. Blank lines and files with other names are ignored.
     """
-    lines = lines.where(
-        f"file_path RLIKE r'{FILE_PATTERN}' AND btrim(line_text, {_PADDING}) != ''"
-    ).distinct()
+    lines = lines.where(f"{_IS_FLEET_FILE} AND btrim(line_text, {_PADDING}) != ''").distinct()
     body = lines.where("line_no > 1")
     matched = join_groups(body, _header_layouts(lines), ["file_path"], "left")
-    texts = matched.selectExpr("*", "split(line_text, ',') AS fields").selectExpr(
-        "file_path",
-        "line_no",
-        "line_text",
-        "size(fields) <=> n_fields AS fits_header",
-        *(
-            f"btrim(get(fields, positions[{index}]), {_PADDING}) AS {column}"
-            for index, column in enumerate(HEADERS)
-        ),
-    )
+    n_keys, n_values = len(_KEY_COLUMNS), len(_VALUE_COLUMNS)
     missing = listed(f"'{spelling}'" for spelling in MISSING)
-    n_given = " + ".join(f"int(coalesce({c}, '') NOT IN ({missing}))" for c in _VALUE_COLUMNS)
-    typed = texts.selectExpr(
+    as_key = f"if(text RLIKE r'{_WHOLE_NUMBER}', bigint(text), NULL)"
+    as_number = f"""
+        CASE WHEN text RLIKE r'{_DECIMAL}' THEN double(text)
+             WHEN text NOT IN ({missing}) THEN double('nan') END"""
+    reason = f"""
+        CASE WHEN NOT size(fields) <=> n_fields THEN 'field_count'
+             WHEN exists(ids, id -> id IS NULL) THEN 'bad_key'
+             WHEN exists(numbers, number -> NOT {is_finite("number")}) THEN 'bad_number' END"""
+    steps = {
+        "fields": "split(line_text, ',')",
+        "texts": f"transform(positions, position -> btrim(get(fields, position), {_PADDING}))",
+        "ids": f"transform(slice(texts, 1, {n_keys}), text -> {as_key})",
+        "numbers": f"transform(slice(texts, {n_keys + 1}, {n_values}), text -> {as_number})",
+    }
+    for name, step in steps.items():
+        # A one-row generator keeps later filters from copying the step into every use of it.
+        matched = matched.selectExpr("*", f"explode_outer(array({step})) AS {name}")
+    return matched.selectExpr(
         "file_path",
         "line_no",
         "line_text",
-        "fits_header",
-        f"bigint(regexp_extract(file_path, r'{FILE_PATTERN}', 2)) AS dataset_id",
-        f"translate(regexp_extract(file_path, r'{FILE_PATTERN}', 1), 'T', 't') AS split",
-        f"{n_given} AS n_given",
-        *(f"if({c} RLIKE r'{_WHOLE_NUMBER}', try_cast({c} AS bigint), NULL) AS {c}" for c in _KEY_COLUMNS),
-        *(f"if({c} RLIKE r'{_DECIMAL}', try_cast({c} AS double), NULL) AS {c}" for c in _VALUE_COLUMNS),
-    )
-    n_numbers = " + ".join(f"int({finite(c)} IS NOT NULL)" for c in _VALUE_COLUMNS)
-    reason = f"""
-        CASE WHEN NOT fits_header THEN 'field_count'
-             WHEN engine_id IS NULL OR cycle_no IS NULL THEN 'bad_key'
-             WHEN {n_numbers} < n_given THEN 'bad_number' END"""
-    return typed.selectExpr(
-        "file_path", "line_no", "line_text", *CYCLE, *_VALUE_COLUMNS, f"{reason} AS reason"
+        f"bigint(regexp_extract({_NAME}, r'{FILE_PATTERN}', 2)) AS dataset_id",
+        f"translate(regexp_extract({_NAME}, r'{FILE_PATTERN}', 1), 'T', 't') AS split",
+        *(f"ids[{index}] AS {column}" for index, column in enumerate(_KEY_COLUMNS)),
+        *(f"numbers[{index}] AS {column}" for index, column in enumerate(_VALUE_COLUMNS)),
+        f"{reason} AS reason",
     )
 
 
@@ -150,8 +148,8 @@ def absent_files(lines: DataFrame, datasets: Sequence[int]) -> DataFrame:
     delivered = (
         lines.select("file_path")
         .distinct()
-        .where(f"file_path RLIKE r'{FILE_PATTERN}'")
-        .selectExpr("substring_index(file_path, '/', -1) AS file_name", "true AS delivered")
+        .where(_IS_FLEET_FILE)
+        .selectExpr(f"{_NAME} AS file_name", "true AS delivered")
     )
     names = delivered.unionByName(expected).selectExpr(
         "collect_set(file_name) FILTER (WHERE NOT delivered) AS expected",
