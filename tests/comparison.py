@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wearline.sources.store import Table
 from wearline.sources.tables import SCHEMAS, table_path
 from wearline.sql_definitions import sql_definitions
 
 
+def stored(spark: SparkSession, path: Path) -> DataFrame:
+    """A table that a job has written."""
+    return Table(spark, str(path)).read()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import SparkSession
 
+from wearline.columns import CHANNELS, INPUTS
 from wearline.models.base import FitTask
 from wearline.models.dense import DenseModel
 from wearline.models.window_set import WindowBatch, WindowSet
@@ -147,7 +148,8 @@ class WearCurveLearner:
 
     Sensors barely move for most of an engine's life and then drift fast, which a straight line
     cannot follow. The first pass fits the index by ridge regression, the second the curve. Beyond
-    its outer knots the curve is flat, so unusual engines get no absurd predictions.
+    its outer knots the curve is flat, so unusual engines get no absurd predictions. The index
+    ignores the cycle counter, which runs on through overhauls while wear starts anew.
     """
 
     l2: float = 0.01
@@ -184,6 +186,9 @@ class WearCurveLearner:
 
     def _index(self, moments: Moments) -> tuple[Line, np.ndarray]:
         """The wear index, and knots spread evenly over three deviations to each side of its mean."""
-        line = moments.best_line(self.l2)
+        is_channel = np.resize(np.isin(INPUTS, CHANNELS), len(moments.mean) - 1)
+        slopes = np.zeros(len(is_channel))
+        slopes[is_channel] = moments.select(np.flatnonzero(is_channel)).best_line(self.l2).slopes
+        line = moments.through_mean(slopes)
         variance = line.slopes @ moments.covariance[:-1, :-1] @ line.slopes
         return line, moments.mean[-1] + np.sqrt(max(variance, 0)) * np.linspace(-3, 3, self.knots)

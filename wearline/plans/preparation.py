@@ -89,7 +89,7 @@ def fleet_sequence_prep(
     scaler = Scaler(scaler_kind).fit(read_fleet(spark, data_dir, "train").current())
     output.save_all(scaler=scaler.to_table(spark))
     windows = sliding_windows(read_fleet(spark, data_dir), length, scaling=scaled_by(scaler))
-    return output.save("windows", windows.drop("last_label"), SUBFLEET)
+    return output.save("windows", windows.drop("last_label"), SUBFLEET, dictionary=False)
 
 
 def per_engine_sequence_prep(

@@ -64,6 +64,7 @@ class Table:
 
     With `max_parts`, that many parts are folded into a new snapshot before the next is added, so
     reads stay fast. Only the newest part can then be replaced, which is all a stream ever replays.
+    Turn `dictionary` encoding off for computed values, which seldom repeat and only pay for it.
     """
 
     def __init__(
@@ -72,11 +73,13 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         max_parts: int | None = None,
+        dictionary: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
         self.max_parts = max_parts
+        self.dictionary = dictionary
         self._files = _Files(spark, self.path)
 
     def replace(self, rows: DataFrame) -> None:
@@ -125,7 +128,8 @@ class Table:
         number = max((int(folder["number"]) for folder in self._folders()), default=0) + 1
         folder = f"{COMMIT}={number:010d}-{part}"
         self._files.create(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
-        rows.write.mode("append").partitionBy(self.partition_by).parquet(f"{self.path}/{folder}")
+        writer = rows.write.mode("append").option("parquet.enable.dictionary", self.dictionary)
+        writer.partitionBy(self.partition_by).parquet(f"{self.path}/{folder}")
         self._files.create(f"{folder}/{_MARKER_FILE}")
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -153,8 +157,9 @@ class KeyedTable(Table):
         resolve: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
         max_parts: int = MAX_PARTS,
+        dictionary: bool = True,
     ):
-        super().__init__(spark, path, partition_by, max_parts)
+        super().__init__(spark, path, partition_by, max_parts, dictionary)
         self.keys = list(keys)
         self.resolve = resolve or (lambda rows: latest(rows, self.keys, COMMIT))
 
@@ -195,8 +200,8 @@ class Output:
     def within(self, name: str) -> Output:
         return Output(self.spark, self.path_of(name), name)
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path_of(name), partition_by)
+    def table(self, name: str, partition_by: Sequence[str] = (), **options) -> Table:
+        return Table(self.spark, self.path_of(name), partition_by, **options)
 
     def keyed_table(
         self,
@@ -207,9 +212,11 @@ class Output:
     ) -> KeyedTable:
         return KeyedTable(self.spark, self.path_of(name), keys, resolve, partition_by)
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options
+    ) -> DataFrame:
         """Replace the table `name` and return its rows as stored."""
-        table = self.table(name, partition_by)
+        table = self.table(name, partition_by, **options)
         table.replace(rows)
         return table.read()
 

@@ -10,7 +10,7 @@ from wearline.functions.scalar import null_count, utc_day
 from wearline.operators.groups import latest
 from wearline.operators.metrics import with_error
 from wearline.session import concurrently, materialize
-from wearline.sources.store import MAX_PARTS, Output, Table
+from wearline.sources.store import MAX_PARTS, Output
 from wearline.sources.tables import PREDICTION
 from wearline.streaming.cycle_windows import LIVE_ENGINE
 from wearline.streaming.runner import Pace, read_table_stream, run_stream
@@ -44,7 +44,7 @@ def stream_quality_monitor(
     """
     output = Output(spark, output_dir, "stream_quality_monitor")
     days = output.keyed_table("daily_quality", _ENGINE_DAY, _merge_days)
-    counted = Table(spark, output.path_of("counted_messages"), max_parts=MAX_PARTS)
+    counted = output.table("counted_messages", max_parts=MAX_PARTS)
     reason = f"""
         CASE WHEN engine_id IS NULL OR event_time IS NULL THEN 'unusable'
              WHEN arrived - unix_micros(event_time) > {max_delay_hours * 3600 * 10**6} THEN 'late' END"""

@@ -79,7 +79,7 @@ def stream_telemetry_upsert(
         concurrently(
             spark,
             lambda: fleet.append(messages, part),
-            lambda: quarantine.append(batch.where(f"NOT ({HAS_CYCLE})"), part),
+            lambda: quarantine.append(batch.where(f"NOT ({HAS_CYCLE})").distinct(), part),
         )
 
     run_stream(read_table_stream(spark, data_dir, "telemetry", pace), output, handle, pace)
