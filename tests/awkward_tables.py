@@ -269,7 +269,8 @@ def _tuning_trials(random: np.random.Generator) -> Records:
         objective = [1.0, 1.0, 2.0, 3.0, None, -inf, nan][random.integers(7)]
         params = dict(zip(_PARAMS, [[nan, 0.01][run_id % 2], 32, None, 0.2], strict=True))
         study = 1 if run_id < 28 else run_id // 2
-        rows.append((run_id, study, 99 - 3 * run_id, "basic", state, objective, params if run_id % 5 else None))
+        outcome = state, objective, params if run_id % 5 else None
+        rows.append((run_id, study, 99 - 3 * run_id, "basic", *outcome))
     return _records("tuning_trials", rows)
 
 

@@ -40,14 +40,15 @@ def test_shapley_values_match_random_orderings(spark, small_dir, tmp_path):
     labels, windows = brute_force.usable_windows(small_dir, "test")
     key, shares = next(iter(by_window))
     window = windows[(labels[["dataset_id", "engine_id", "cycle_no"]] == key).all(axis=1)][0]
-    random, gains = np.random.default_rng(0), []
+    random, background, gains = np.random.default_rng(0), windows.mean(axis=0), []
     for _ in range(3000):
         turn = random.permutation(len(INPUTS))
         present = turn < np.arange(len(INPUTS) + 1)[:, None, None]
-        worths = brute_force.saved_prediction(small_dir, "net", np.where(present, window, windows.mean(axis=0)))
+        worths = brute_force.saved_prediction(small_dir, "net", np.where(present, window, background))
         gains.append(np.diff(worths)[turn])
     assert (shares.base_value.max(), shares.y_pred.max()) == pytest.approx((worths[0], worths[-1]))
-    np.testing.assert_allclose(shares.set_index("feature").shapley_value[INPUTS], np.mean(gains, axis=0), atol=0.3)
+    exact = shares.set_index("feature").shapley_value[INPUTS]
+    np.testing.assert_allclose(exact, np.mean(gains, axis=0), atol=0.3)
     assert stored(spark, tmp_path / "shapley_importance").count() == len(INPUTS)
 
 

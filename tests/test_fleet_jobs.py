@@ -23,7 +23,8 @@ def test_ingest_can_be_rerun_and_reports_bad_lines_and_absent_files(spark, awkwa
     for _ in range(2):
         loaded = ingest.fleet_csv_ingest(spark, awkward_dir, str(tmp_path), datasets=[1])
     assert_same_rows(loaded, expected_result("fleet_csv_ingest", awkward_dir))
-    assert_same_rows(stored(spark, tmp_path / "quarantine"), expected_result("fleet_load_errors", awkward_dir))
+    quarantine = stored(spark, tmp_path / "quarantine")
+    assert_same_rows(quarantine, expected_result("fleet_load_errors", awkward_dir))
     (absent,) = stored(spark, tmp_path / "absent_files").collect()
     assert absent.absent_file == "Processed_Test_001.csv"
     assert "Processed_Train_001.csv" in absent.available_files
@@ -99,7 +100,7 @@ def test_channel_profile_of_a_dead_sensor(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("group", "column"),
-    [("statistical", "p95"), ("temporal", "diff_2"), ("rolling", "rolling_q25_5"), ("domain", "acceleration")],
+    dict(statistical="p95", temporal="diff_2", rolling="rolling_q25_5", domain="acceleration").items(),
 )
 def test_each_feature_group_can_be_switched_off(spark, tiny_dir, group, column):
     table = features.feature_table_build(spark, tiny_dir, config=FeatureConfig(**{group: False}))

@@ -46,7 +46,8 @@ class ScriptedTrainer:
 def network(request) -> Network:
     architecture = Architecture(request.param, ((5, 0.25),), length=7)
     noise = np.random.default_rng(0).uniform(0, 0.2, architecture.size())
-    return Network(architecture, architecture.initial_parameters(1) + noise, np.ones(13), np.full(13, 2.0), 50, 3)
+    parameters = architecture.initial_parameters(1) + noise
+    return Network(architecture, parameters, np.ones(13), np.full(13, 2.0), 50, 3)
 
 
 def test_network_gradients_match_finite_differences(network):
@@ -58,9 +59,10 @@ def test_network_gradients_match_finite_differences(network):
         error, gradient = changed.learn_from(values, labels, np.random.default_rng(3))
         return error / len(labels) / network.label_spread**2, gradient
 
+    _, gradient = loss_and_gradient(network.parameters)
     for nudge in random.normal(0, 1e-7, (5, len(network.parameters))):
-        rise = loss_and_gradient(network.parameters + nudge)[0] - loss_and_gradient(network.parameters - nudge)[0]
-        assert rise / 2 == pytest.approx(loss_and_gradient(network.parameters)[1] @ nudge, rel=1e-4)
+        above, below = (loss_and_gradient(network.parameters + sign * nudge)[0] for sign in (1, -1))
+        assert (above - below) / 2 == pytest.approx(gradient @ nudge, rel=1e-4)
 
     nudge = random.normal(0, 1e-6, values.shape)
     rise = network.predict(values + nudge) - network.predict(values - nudge)
@@ -72,7 +74,8 @@ def test_mixed_predictions_take_a_correct_shortcut(spark, awkward_dir):
     _, windows = brute_force.usable_windows(awkward_dir, "test")
     arguments = windows[:4], windows[-4:], np.random.default_rng(0).random((6, len(INPUTS))) < 0.5
     for model in read_saved_models(spark, awkward_dir):
-        np.testing.assert_allclose(model.predict_mixed(*arguments), ArrayModel.predict_mixed(model, *arguments))
+        the_long_way = ArrayModel.predict_mixed(model, *arguments)
+        np.testing.assert_allclose(model.predict_mixed(*arguments), the_long_way)
 
 
 def test_unknown_models_are_refused(spark, awkward_dir):
@@ -84,8 +87,8 @@ def test_unknown_models_are_refused(spark, awkward_dir):
 
 def test_moments_merged_in_a_tree_equal_those_of_all_windows(strained, tiny_dir):
     windows = WindowSet.cut(read_fleet(strained, tiny_dir, "train"), fold="engine_id % 2")
-    scattered = replace(windows, packs=windows.packs.repartition(20)).materialized()
-    moments = pool(fold_moments(scattered), [0, 1])
+    scattered = replace(windows, packs=windows.packs.repartition(50)).materialized()
+    moments = pool(fold_moments(scattered, [0, 1]), [0, 1])
     labels, values = brute_force.usable_windows(tiny_dir, "train")
     rows = np.column_stack([values.reshape(len(values), -1), labels.rul])
     assert moments.n == len(rows)

@@ -14,7 +14,7 @@ from tests.brute_force import rmse
 from tests.comparison import assert_same_rows, expected_result, stored
 from wearline.models.dense import DenseModel
 from wearline.operators.metrics import ALL_METRICS
-from wearline.plans import cross_validation, experiments, scoring, training
+from wearline.plans import cross_validation, experiments, explanation, scoring, training
 from wearline.plans.experiments import ExperimentSettings, StudySettings
 
 WINDOW = ["dataset_id", "engine_id", "cycle_no"]
@@ -39,7 +39,8 @@ def assert_median_beats_the_mean(predictions: pd.DataFrame) -> None:
 
 def test_the_linear_regressor_reaches_the_least_squared_error(spark, tiny_dir):
     predictions = training.linear_window_regressor(spark, tiny_dir).toPandas()
-    assert_scores_exactly(predictions.query("split == 'test'"), brute_force.usable_windows(tiny_dir, "test")[0])
+    tested = predictions.query("split == 'test'")
+    assert_scores_exactly(tested, brute_force.usable_windows(tiny_dir, "test")[0])
     labels, windows = brute_force.usable_windows(tiny_dir, "train")
     design = (windows - windows.mean(axis=0)).reshape(len(windows), -1)
     centered = labels.rul - labels.rul.mean()
@@ -113,6 +114,10 @@ def test_the_convolutional_network_learns(spark, small_dir, tmp_path):
     assert_beats_the_mean(predictions, small_dir, 0.6)
     assert (predictions.n_draws == 10).all() and (predictions.draw_std > 0).all()
 
+    explained = explanation.prediction_explanations(spark, small_dir, str(tmp_path / "model")).toPandas()
+    both = predictions.merge(explained, on=WINDOW, validate="1:1")
+    np.testing.assert_allclose(both.y_pred_x, both.y_pred_y, atol=1e-3)
+
 
 def test_ensemble_intervals_cover_the_truth(spark, small_dir):
     predictions = training.ensemble_prediction_intervals(spark, small_dir).toPandas()
@@ -188,7 +193,8 @@ def test_comprehensive_experiment(spark, tiny_dir, tmp_path):
     report = result.toPandas().set_index("model_name").sort_values("place")
     assert set(report.index) == {"dense_net", "wear_curve"} and report.notna().all(axis=None)
     assert report.rmse.is_monotonic_increasing and report.eval("rmse_lower < rmse < rmse_upper").all()
-    assert set(json.loads(report.tuned_params["dense_net"])) == {"learning_rate", "batch_size", "hidden_units"}
+    tuned = json.loads(report.tuned_params["dense_net"])
+    assert set(tuned) == {"learning_rate", "batch_size", "hidden_units"}
     assert len(list(tmp_path.glob("artifacts/*/*/model"))) == 2
 
 

@@ -22,14 +22,6 @@ def population_std(value: str) -> str:
     return _zero_if_constant(value, f"stddev_pop({value})", 1)
 
 
-def sample_variance(value: str) -> str:
-    return _zero_if_constant(value, f"var_samp({value})", 2)
-
-
-def sample_std(value: str) -> str:
-    return f"sqrt({sample_variance(value)})"
-
-
 def sample_skew(value: str) -> str:
     """Bias-corrected skewness: null under three values, 0 for a constant."""
     n = f"double(count({value}))"

@@ -31,6 +31,10 @@ class FitTask:
     scaler: Scaler
 
 
+def folds_of(tasks: Sequence[FitTask]) -> set[int]:
+    return {fold for task in tasks for fold in task.folds}
+
+
 class Learner(Protocol):
     """A model family with its settings."""
 
@@ -50,6 +54,11 @@ class ArrayModel:
     centers: np.ndarray
     spreads: np.ndarray
 
+    @property
+    def length(self) -> int:
+        """The number of steps in a window."""
+        raise NotImplementedError
+
     def predict(self, values: np.ndarray) -> np.ndarray:
         """One prediction per window; NaN if an input is NaN."""
         raise NotImplementedError

@@ -37,12 +37,16 @@ class DenseModel(ArrayModel):
         if self.activation not in ("relu", "identity"):
             raise ValueError(f"Model {self.model_name!r} has unknown activation {self.activation!r}")
 
+    @property
+    def length(self) -> int:
+        return len(self.weights) // (len(self.biases) * len(self.centers))
+
     def predict(self, values: np.ndarray) -> np.ndarray:
         return self._output(self._unit_inputs(values))
 
     def gradient(self, values: np.ndarray) -> np.ndarray:
         is_active = (self._unit_inputs(values) > 0) | (self.activation == "identity")
-        return np.tensordot(is_active * self.out_weights, self._kernels(values), axes=1)
+        return np.tensordot(is_active * self.out_weights, self._kernels(), axes=1)
 
     def predict_mixed(self, values: np.ndarray, others: np.ndarray, keep: np.ndarray) -> np.ndarray:
         """A unit sums over the inputs, so each input's share is computed once for all mixtures."""
@@ -62,21 +66,23 @@ class DenseModel(ArrayModel):
         fields = row.asDict().items()
         return cls(**{name: np.array(x) if isinstance(x, list) else x for name, x in fields})
 
-    def _kernels(self, values: np.ndarray) -> np.ndarray:
-        return self.weights.reshape(len(self.biases), *values.shape[1:])
+    def _kernels(self) -> np.ndarray:
+        return self.weights.reshape(len(self.biases), self.length, -1)
 
-    def _scaled(self, values: np.ndarray) -> np.ndarray:
-        steps = values.shape[1]
-        flat = values.reshape(len(values), steps * len(self.centers))
-        return ((flat - np.tile(self.centers, steps)) / np.tile(self.spreads, steps)).reshape(values.shape)
+    def _centered(self, values: np.ndarray) -> np.ndarray:
+        """One row per window. Dividing by the spreads is left to the much smaller kernels."""
+        centers = np.tile(self.centers, values.shape[1])
+        return values.reshape(len(values), len(centers)) - centers
 
     def _unit_inputs(self, values: np.ndarray) -> np.ndarray:
-        return np.tensordot(self._scaled(values), self._kernels(values), [(1, 2), (1, 2)]) + self.biases
+        kernels = (self._kernels() / self.spreads).reshape(len(self.biases), -1)
+        return self._centered(values) @ kernels.T + self.biases
 
     def _shares(self, values: np.ndarray) -> np.ndarray:
         """What each input adds to each unit, shaped (input, window, unit)."""
-        by_input = np.ascontiguousarray(self._scaled(values).transpose(2, 0, 1))
-        return by_input @ np.ascontiguousarray(self._kernels(values).T)
+        by_input = self._centered(values).reshape(values.shape).transpose(2, 0, 1)
+        kernels = (self._kernels() / self.spreads).T
+        return np.ascontiguousarray(by_input) @ np.ascontiguousarray(kernels)
 
     def _output(self, unit_inputs: np.ndarray) -> np.ndarray:
         units = np.maximum(unit_inputs, 0) if self.activation == "relu" else unit_inputs

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, ENGINE
 from wearline.functions.scalar import double, seeded_hash
 from wearline.models.base import ArrayModel, FitTask, Learner
 from wearline.models.window_set import WindowBatch, WindowSet
-from wearline.operators.ranking import percentiles
+from wearline.operators.ranking import scan_sorted
+from wearline.operators.running import Reach, Running
 from wearline.operators.scaling import Scaler
 from wearline.operators.uncertainty import with_confidence
 
@@ -42,10 +44,12 @@ class Ensemble:
         """Fit each member on its own bootstrap resample; None if there are no windows.
 
         The margin is calibrated out of bag: each window is predicted by the members that never saw
-        its engine, and `coverage_percent` of those errors lie within the margin.
+        its engine, and `coverage_percent` of those errors lie within the margin. Every group weighs
+        the same in this, so that one very long engine cannot set the margin for all others.
         """
         grouped = windows.with_fold(f"pmod({seeded_hash(seed, ENGINE)}, {_ENGINE_GROUPS})")
-        groups = sorted(row.fold for row in grouped.packs.select("fold").distinct().collect())
+        sizes = grouped.fold_sizes()
+        groups = sorted(sizes)
         if not groups:
             return None
         draws = np.random.default_rng(seed).choice(groups, (n_members, len(groups)))
@@ -53,13 +57,16 @@ class Ensemble:
         is_unseen = np.array([~(draws == group).any(axis=1) for group in range(_ENGINE_GROUPS)])
         is_judge = is_unseen | ~is_unseen.any(axis=1, keepdims=True)
 
+        weights = np.array([1 / sizes.get(group, 1) for group in range(_ENGINE_GROUPS)])
+
         def relative_error(batch: WindowBatch) -> dict[str, np.ndarray]:
-            judges = is_judge[batch.keys.column("fold").to_numpy()]
-            predicted = np.average(_predict_all(members, batch), axis=1, weights=judges)
-            return {"miss": np.abs(batch.labels - predicted) / (np.abs(predicted) + _WIDTH_FLOOR)}
+            group = batch.keys.column("fold").to_numpy()
+            predicted = np.average(_predict_all(members, batch), axis=1, weights=is_judge[group])
+            miss = np.abs(batch.labels - predicted) / (np.abs(predicted) + _WIDTH_FLOOR)
+            return {"miss": miss, "weight": weights[group]}
 
-        misses = grouped.map(relative_error, "miss double")
-        return cls(members, percentiles(misses, [], "miss", [coverage_percent]).first()[-1])
+        misses = grouped.map(relative_error, "miss double, weight double")
+        return cls(members, _covering_margin(misses, coverage_percent))
 
     def score(self, windows: WindowSet) -> DataFrame:
         """Per window: all `members`' predictions, their mean, a confidence and the interval."""
@@ -79,5 +86,15 @@ class Ensemble:
         )
 
 
+def _covering_margin(misses: DataFrame, percent: int) -> float:
+    """The least margin, in thousandths, that covers `percent` of the weight of the misses."""
+    margins = misses.groupBy(F.expr("ceil(miss * 1000) / 1000 AS margin")).agg(
+        F.sum("weight").alias("weight")
+    )
+    sums = {"covered": Running("sum", "weight"), "total": Running("sum", "weight", Reach.WHOLE)}
+    enough = scan_sorted(margins, [], ["margin"], sums).where(f"100 * covered >= {percent} * total")
+    return enough.agg(F.min("margin")).first()[0]
+
+
 def _predict_all(members: Sequence[ArrayModel], batch: WindowBatch) -> np.ndarray:
     return np.column_stack([member.predict(batch.values) for member in members])

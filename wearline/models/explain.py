@@ -23,7 +23,9 @@ from wearline.operators.groups import top_per_group
 
 INPUT_ORDER = f"array_position({name_array(INPUTS)}, feature)"
 _FEATURE = f"{name_array(INPUTS)}[slot] AS feature"
-_SHUFFLE_BLOCK_WINDOWS = 5000
+SHUFFLE_PACK_ROWS = 16
+_SHUFFLE_BLOCK_WINDOWS = 8192
+_WINDOWS_AT_ONCE = 256
 
 
 def rank_inputs(scores: DataFrame, keys: Sequence[str] = (), by: str = "importance") -> DataFrame:
@@ -90,55 +92,32 @@ def step_sensitivity(windows: WindowSet, model: ArrayModel) -> DataFrame:
     )
 
 
-def _with_values(windows: WindowSet) -> DataFrame:
-    """One row per window with its own values as bytes, for work that must part neighbors."""
-
-    def spell_out(batch: WindowBatch) -> list[pa.RecordBatch]:
-        blobs = pa.array([window.tobytes() for window in batch.values], pa.binary())
-        return [with_arrays(batch.keys, {"y_true": batch.labels}).append_column("values", blobs)]
-
-    return windows.flat_map(spell_out, f"{KEY_FIELDS}, y_true double, values binary")
-
-
-def _values_of(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    flat = np.frombuffer(b"".join(rows.column("values").to_pylist()))
-    return flat.reshape(rows.num_rows, -1, len(INPUTS))
-
-
-def shuffled_errors(
-    windows: WindowSet, model: ArrayModel, repeats: int = 10, seed: int = 42
-) -> DataFrame:
+def shuffled_errors(windows: WindowSet, model: ArrayModel, repeats: int = 10, seed: int = 42) -> DataFrame:
     """Per input: the RMSE as it is, the mean RMSE with that input shuffled, and their difference.
 
-    A shuffle moves an input's values among all window-step cells in two stages. Windows are dealt
-    at random into blocks of a few thousand, and cells are permuted within each block, so a cell is
-    equally likely to draw on any other window of the fleet. One exchange serves all inputs and all
-    repeats.
+    A shuffle moves an input's values among all window-step cells in two stages. Packs of windows are
+    dealt at random into blocks, and the cells are permuted uniformly within each block. One exchange
+    thus serves all inputs and repeats. Cut `windows` with `SHUFFLE_PACK_ROWS`: a block then mixes
+    hundreds of packs, and the RMSE is within a thousandth of that of one fleet-wide permutation.
     """
-    n_blocks = max(1, math.ceil(windows.count() / _SHUFFLE_BLOCK_WINDOWS))
     all_but_one = ~np.eye(len(INPUTS), dtype=bool)
 
-    def block_errors(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        block = block.sort_by([(column, "ascending") for column in CYCLE])
-        values, labels = _values_of(block), block.column("y_true").to_numpy()
-        cells = values.reshape(-1, len(INPUTS))
-        random = np.random.default_rng([seed, key[0].as_py()])
-        squares = np.empty((repeats, len(INPUTS)))
-        for repeat in range(repeats):
-            shuffled = cells.take(random.permutation(len(cells)), axis=0).reshape(values.shape)
-            misses = model.predict_mixed(values, shuffled, all_but_one) - labels[:, None]
-            squares[repeat] = (misses**2).sum(axis=0)
-        unshuffled = ((model.predict(values) - labels) ** 2).sum()
-        head = {"repeat": range(repeats), "n": [len(labels)] * repeats, "base": [unshuffled] * repeats}
-        return pa.table(with_arrays(pa.record_batch(head), {"squares": squares}))
-
-    cores = windows.packs.sparkSession.sparkContext.defaultParallelism
+    def block_errors(block: WindowBatch, random: np.random.Generator) -> pa.RecordBatch:
+        cell_rows = block.starts[:, None] + np.arange(block.length)
+        portions = np.array_split(np.arange(len(block)), math.ceil(len(block) / _WINDOWS_AT_ONCE))
+        squares = np.zeros((repeats, len(INPUTS)))
+        for total in squares:
+            donors = random.permuted(cell_rows)
+            for part in portions:
+                mixed = model.predict_mixed(block.values[part], block.rows[donors[part]], all_but_one)
+                total += ((mixed - block.labels[part, None]) ** 2).sum(axis=0)
+        unshuffled = ((model.predict(block.values) - block.labels) ** 2).sum()
+        head = {"repeat": range(repeats), "n": [len(block)] * repeats, "base": [unshuffled] * repeats}
+        return with_arrays(pa.record_batch(head), {"squares": squares})
+
+    schema = "repeat bigint, n bigint, base double, squares array<double>"
     return (
-        _with_values(windows)
-        .withColumn("block", F.expr(f"int(pmod({seeded_hash(seed, CYCLE)}, {n_blocks}))"))
-        .repartitionById(max(min(cores, n_blocks), n_blocks // 16), "block")
-        .groupBy("block")
-        .applyInArrow(block_errors, "repeat bigint, n bigint, base double, squares array<double>")
+        windows.map_random_blocks(block_errors, schema, _SHUFFLE_BLOCK_WINDOWS, seed)
         .selectExpr("*", "posexplode(squares) AS (slot, total)")
         .groupBy("slot", "repeat")
         .agg(F.expr("sqrt(sum(base) / sum(n)) AS base"), F.expr("sqrt(sum(total) / sum(n)) AS rmse"))
@@ -187,19 +166,20 @@ def shapley_values(windows: WindowSet, model: ArrayModel, n_windows: int, seed:
     with every input absent. All 8,192 coalitions are evaluated.
     """
     background = mean_window(windows)
+    keys = windows.flat_map(lambda batch: [batch.keys], KEY_FIELDS).select(CYCLE)
+    sample = keys.orderBy(F.expr(seeded_hash(seed, CYCLE)), *CYCLE).limit(n_windows).toArrow()
+
+    def attribute(batch: WindowBatch) -> Iterator[pa.RecordBatch]:
+        numbered = pa.table(with_arrays(batch.keys, {"index": np.arange(len(batch))}))
+        drawn = batch.take(numbered.join(sample, CYCLE, join_type="left semi")["index"].to_numpy())
+        if len(drawn):
+            coalitions, weights = _shapley_weights(len(INPUTS))
+            worths = np.vstack([model.predict_mixed(x[None], background, coalitions) for x in drawn.values])
+            named = {"y_pred": worths[:, -1], "base_value": worths[:, 0], "shares": worths @ weights}
+            yield with_arrays(drawn.keys, named)
 
-    def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coalitions, weights = _shapley_weights(len(INPUTS))
-        for batch in filter(len, batches):
-            worths = (model.predict_mixed(window[None], background, coalitions)[0] for window in _values_of(batch))
-            results = np.array([[worth[-1], worth[0], *worth @ weights] for worth in worths])
-            named = {"y_pred": results[:, 0], "base_value": results[:, 1], "shares": results[:, 2:]}
-            yield with_arrays(batch.drop_columns(["y_true", "values"]), named)
-
-    sample = _with_values(windows).orderBy(F.expr(seeded_hash(seed, CYCLE)), *CYCLE).limit(n_windows)
     return (
-        sample.repartition(math.ceil(n_windows / 25), *CYCLE)
-        .mapInArrow(attribute, f"{KEY_FIELDS}, y_pred double, base_value double, shares array<double>")
+        windows.flat_map(attribute, f"{KEY_FIELDS}, y_pred double, base_value double, shares array<double>")
         .selectExpr("*", "posexplode(shares) AS (slot, shapley_value)")
         .selectExpr(*CYCLE, _FEATURE, "y_pred", "base_value", "shapley_value")
     )

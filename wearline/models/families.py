@@ -1,4 +1,4 @@
-"""The model families that jobs can name."""
+"""The model families and stored models that jobs can name."""
 
 from __future__ import annotations
 
@@ -6,10 +6,15 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
-from wearline.models.base import Learner
+from pyspark.sql import SparkSession
+
+from wearline.models.base import ArrayModel, Learner
+from wearline.models.dense import DenseModel, read_saved_models
 from wearline.models.least_squares import LinearLearner, WearCurveLearner
+from wearline.models.network import Network
 from wearline.models.network_training import NetworkLearner
 from wearline.models.spark_ml import boosted_trees, random_forest
+from wearline.sources.store import Table
 
 DEFAULT_FAMILY = "wear_curve"
 
@@ -28,3 +33,11 @@ def make_learner(family: str, params: Mapping[str, Any] | None = None) -> Learne
     if family not in FAMILIES:
         raise ValueError(f"Unknown model family {family!r}; choose from {', '.join(FAMILIES)}")
     return FAMILIES[family](**(params or {}))
+
+
+def find_model(spark: SparkSession, data_dir: str, model: str) -> ArrayModel:
+    """The model of that name in `saved_models`, or, given a path, one that a training job wrote."""
+    if "/" not in model:
+        return read_saved_models(spark, data_dir, model)[0]
+    is_network = "architecture" in Table(spark, model).read().columns
+    return (Network if is_network else DenseModel).load(spark, model)

@@ -7,7 +7,7 @@ matrices of a fixed size.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from wearline.columns import CHANNELS, INPUTS
-from wearline.models.base import FitTask
+from wearline.models.base import FitTask, folds_of
 from wearline.models.dense import DenseModel
 from wearline.models.window_set import WindowBatch, WindowSet
 from wearline.operators.scaling import Scaler
@@ -80,9 +80,11 @@ def _merge(left: tuple, right: tuple) -> tuple:
 
 
 def fold_moments(
-    windows: WindowSet, features: Callable[[np.ndarray], np.ndarray] | None = None
+    windows: WindowSet,
+    folds: Collection[int],
+    features: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> dict[int, Moments]:
-    """The moments of each fold: of its flattened windows, or of `features` derived from those."""
+    """The moments of each of `folds`: of its flattened windows, or of `features` derived from those."""
 
     def summarize(batches: Iterator[WindowBatch]) -> Iterator[tuple[int, tuple]]:
         for batch in batches:
@@ -93,7 +95,8 @@ def fold_moments(
                 rows -= mean
                 yield fold, (len(rows), mean, rows.T @ rows / len(rows))
 
-    return {fold: Moments(*sums) for fold, sums in windows.aggregate(summarize, _merge).items()}
+    by_fold = windows.in_folds(folds).aggregate(summarize, _merge, n_keys=len(folds))
+    return {fold: Moments(*moments) for fold, moments in by_fold.items()}
 
 
 def pool(by_fold: Mapping[int, Moments], folds: Iterable[int]) -> Moments | None:
@@ -131,7 +134,7 @@ class LinearLearner:
     l2: float = 0.0
 
     def fit(self, windows: WindowSet, tasks: Sequence[FitTask]) -> list[DenseModel | None]:
-        by_fold = fold_moments(windows.in_folds(fold for task in tasks for fold in task.folds))
+        by_fold = fold_moments(windows, folds_of(tasks))
         pooled = (pool(by_fold, task.folds) for task in tasks)
         return [
             moments and linear_model(moments.best_line(self.l2), task.scaler)
@@ -156,8 +159,7 @@ class WearCurveLearner:
     knots: int = 16
 
     def fit(self, windows: WindowSet, tasks: Sequence[FitTask]) -> list[DenseModel | None]:
-        windows = windows.in_folds(fold for task in tasks for fold in task.folds)
-        by_fold = fold_moments(windows)
+        by_fold = fold_moments(windows, folds_of(tasks))
         pooled = {task: pool(by_fold, task.folds) for task in tasks}
         indexes = {task: self._index(moments) for task, moments in pooled.items() if moments}
         if not indexes:
@@ -170,7 +172,7 @@ class WearCurveLearner:
             climbed = np.clip((flat @ slopes)[:, :, None], edges[:, :-1], edges[:, 1:])
             return (climbed - edges[:, :-1]).reshape(len(flat), -1)
 
-        ramps_by_fold = fold_moments(windows, ramps)
+        ramps_by_fold = fold_moments(windows, folds_of(tasks), ramps)
         models = {}
         for position, (task, (line, knots)) in enumerate(indexes.items()):
             own_ramps = range(position * (self.knots - 1), (position + 1) * (self.knots - 1))

@@ -99,6 +99,10 @@ class Network(ArrayModel):
     label_center: float
     label_spread: float
 
+    @property
+    def length(self) -> int:
+        return self.architecture.length
+
     def predict(self, values: np.ndarray, dropout: np.random.Generator | None = None) -> np.ndarray:
         """With `dropout`, units are dropped as in training, which gives one Monte Carlo draw."""
         outputs = [self._forward(part, dropout)[0] for part in _in_parts(values)]
@@ -191,11 +195,11 @@ def _affine(x: np.ndarray, layer: Layer, gradient: Layer) -> tuple[np.ndarray, B
     rows = x.reshape(-1, x.shape[-1])
 
     def backward(dy: np.ndarray) -> np.ndarray:
-        dy = dy.reshape(len(rows), -1)
+        dy = dy.reshape(len(rows), len(layer.bias))
         gradient.weights[:], gradient.bias[:] = rows.T @ dy, _column_sums(dy)
         return (dy @ layer.weights.T).reshape(x.shape)
 
-    return (rows @ layer.weights + layer.bias).reshape(*x.shape[:-1], -1), backward
+    return (rows @ layer.weights + layer.bias).reshape(*x.shape[:-1], len(layer.bias)), backward
 
 
 def _masked(x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Backward]:
@@ -262,4 +266,4 @@ def _averaged_over_time(x: np.ndarray) -> tuple[np.ndarray, Backward]:
 
 
 def _flattened(x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    return x.reshape(len(x), -1), lambda dy: dy.reshape(x.shape)
+    return x.reshape(len(x), x.shape[1] * x.shape[2]), lambda dy: dy.reshape(x.shape)

@@ -17,18 +17,19 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from wearline.functions.arrays import stack_windows
-from wearline.models.base import FitTask
+from wearline.models.base import FitTask, folds_of
 from wearline.models.network import Architecture, Network
 from wearline.models.training import FIT, HELD_OUT, Epoch
 from wearline.models.window_set import WindowBatch, WindowSet
 from wearline.operators.scaling import Scaler
+from wearline.operators.training_logs import PLATEAU_EPOCHS, PLATEAU_FACTOR
 
 # Windows that a task trains on between two averagings. Averages of longer runs drift apart.
 _LEAST_PER_TASK, _MOST_PER_TASK = 2048, 16384
 # Adam's decay rates and its guard against division by zero.
 _BETA1, _BETA2, _EPSILON = 0.9, 0.999, 1e-7
-# After this many epochs without progress, the learning rate shrinks by a factor, down to a floor.
-_PLATEAU_EPOCHS, _PLATEAU_FACTOR, _LEAST_RATE = 10, 0.5, 1e-5
+# Plateaus shrink the learning rate down to this.
+_LEAST_RATE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class NetworkLearner:
 
     def fit(self, windows: WindowSet, tasks: Sequence[FitTask]) -> list[Network | None]:
         """Train for `epochs` epochs; see `NetworkTrainer` for training with early stopping."""
-        cluster = _Cluster(windows.in_folds(fold for task in tasks for fold in task.folds))
+        cluster = _Cluster(windows.in_folds(folds_of(tasks)))
         feasible = [task for task in tasks if cluster.has_windows(task)]
         states = [cluster.start(self, task) for task in feasible]
         for _ in range(self.epochs if states else 0):
@@ -121,9 +122,9 @@ class NetworkTrainer:
 def _adapt_rate(state: _State, val_loss: float) -> _State:
     if val_loss < state.best_val_loss:
         return replace(state, best_val_loss=val_loss, stalled_epochs=0)
-    if state.stalled_epochs + 1 < _PLATEAU_EPOCHS:
+    if state.stalled_epochs + 1 < PLATEAU_EPOCHS:
         return replace(state, stalled_epochs=state.stalled_epochs + 1)
-    slower = min(state.learning_rate, max(state.learning_rate * _PLATEAU_FACTOR, _LEAST_RATE))
+    slower = min(state.learning_rate, max(state.learning_rate * PLATEAU_FACTOR, _LEAST_RATE))
     return replace(state, learning_rate=slower, stalled_epochs=0)
 
 

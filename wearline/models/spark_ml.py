@@ -79,8 +79,11 @@ class SparkMlLearner:
         cores = windows.packs.sparkSession.sparkContext.defaultParallelism
         partitions = max(cores, math.ceil(n_windows / _WINDOWS_PER_TASK))
         packs = chosen.packs.repartition(partitions, *CYCLE).sortWithinPartitions(CYCLE)
-        rows = _feature_vectors(replace(chosen, packs=packs).materialized(), task.scaler)
-        return SparkMlModel(Pipeline(stages=[self.estimator]).fit(rows), task.scaler)
+        rows = _feature_vectors(replace(chosen, packs=packs), task.scaler).select("features", "label")
+        try:
+            return SparkMlModel(Pipeline(stages=[self.estimator]).fit(rows.persist()), task.scaler)
+        finally:
+            rows.unpersist()
 
 
 def random_forest(trees: int = 12, depth: int = 7, seed: int = 42) -> SparkMlLearner:

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.columns import ENGINE, WINDOW_LENGTH
+from wearline.columns import CYCLE, ENGINE, WINDOW_LENGTH
 from wearline.functions.scalar import listed
 from wearline.models.base import FitTask, Learner, Model
 from wearline.models.training import FIT, HELD_OUT
 from wearline.models.window_set import WindowSet
 from wearline.operators import splits
 from wearline.operators.engines import distinct_engines
-from wearline.operators.groups import join_groups
 from wearline.operators.scaling import Scaler
 from wearline.operators.series import Series
 from wearline.operators.splits import FOLDS, HOLDOUT_SHARE, SEED
@@ -32,17 +31,13 @@ class Holdout:
     scaler: Scaler
 
     def has_both_sides(self) -> bool:
-        return self.windows.packs.select("fold").distinct().count() == 2
+        return self.windows.fold_sizes().keys() == {FIT, HELD_OUT}
 
 
 def prepare(train: Series, scaler: Scaler, length: int = WINDOW_LENGTH) -> tuple[WindowSet, Scaler]:
     """The materialized windows of `train`, and `scaler` fitted on its rows."""
-    windows, fitted = concurrently(
-        train.spark,
-        lambda: WindowSet.cut(train, length).materialized(),
-        lambda: scaler.fit(train.current()),
-    )
-    return windows, fitted
+    windows = WindowSet.cut(train, length).materialized()
+    return windows, scaler.fit(windows.rows())
 
 
 def hold_out_engines(
@@ -53,27 +48,41 @@ def hold_out_engines(
     seed: int = SEED,
 ) -> Holdout:
     """Hold out `share` of the engines, and the same share of those that have a usable window."""
-    windows, scaler = prepare(train, scaler, length)
-    engines = (
-        train.rows.selectExpr(*ENGINE, "false AS has_windows")
-        .unionByName(windows.packs.selectExpr(*ENGINE, "true AS has_windows"))
-        .groupBy(ENGINE)
-        .agg(F.bool_or("has_windows").alias("has_windows"))
-    )
-    sides = splits.hold_out(engines, share, seed, also_among="has_windows")
-    folds = sides.selectExpr(*ENGINE, f"if(is_held_out, {HELD_OUT}, {FIT}) AS fold")
-    return Holdout(windows.with_engine_folds(folds).materialized(), scaler)
+    windows = WindowSet.cut(train, length).materialized()
+
+    def divide() -> WindowSet:
+        engines = windows.packs.groupBy(ENGINE).agg(F.sum("n_windows").alias("n_windows"))
+        sides = splits.hold_out(engines, share, seed, also_among="n_windows > 0")
+        folds = sides.selectExpr(*ENGINE, f"if(is_held_out, {HELD_OUT}, {FIT}) AS fold")
+        return windows.with_engine_folds(folds).materialized()
+
+    return Holdout(*concurrently(train.spark, divide, lambda: scaler.fit(windows.rows())))
+
+
+def hold_out_windows(
+    train: Series,
+    scaler: Scaler = Scaler(),
+    length: int = WINDOW_LENGTH,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+) -> Holdout:
+    """Hold out each window with chance `share`. Overlapping neighbors make the loss optimistic."""
+    fold = f"if({splits.is_drawn(CYCLE, share, seed)}, {HELD_OUT}, {FIT})"
+    windows = WindowSet.cut(train, length, fold=fold).materialized()
+    return Holdout(windows, scaler.fit(windows.rows()))
+
+
+HOLDOUTS: dict[str, Callable[..., Holdout]] = {"engine": hold_out_engines, "window": hold_out_windows}
 
 
 @dataclass(frozen=True)
 class Folds:
-    """The train `rows` and `windows`, each with its `fold`.
+    """The train `windows`, each in its fold.
 
     `fitted_on` gives, for each fold that is validated, the folds its model may learn from.
     `reports` are tables that describe the division.
     """
 
-    rows: DataFrame
     windows: WindowSet
     fitted_on: Mapping[int, tuple[int, ...]]
     reports: Mapping[str, DataFrame]
@@ -91,7 +100,6 @@ def _leave_one_out(
     every_fold = small_table(train.spark, ((fold, 0) for fold in numbers), "fold int, engines bigint")
     sizes = engines.selectExpr("fold", "1L AS engines").unionByName(every_fold).groupBy("fold")
     return Folds(
-        join_groups(train.current(), engines.select(*ENGINE, "fold"), ENGINE),
         windows.with_engine_folds(engines).materialized(),
         {fold: tuple(other for other in numbers if other != fold) for fold in numbers},
         {"engine_folds": engines, "fold_sizes": sizes.agg(F.sum("engines").alias("engines"))},
@@ -121,7 +129,7 @@ def engine_length_folds(train: Series, n_folds: int = FOLDS, length: int = WINDO
         ((index + 1, edge, edge in edges[:index]) for index, edge in enumerate(edges)),
         "fold int, upper_edge double, repeats_previous boolean",
     )
-    return Folds(folds.rows, folds.windows, folds.fitted_on, {**folds.reports, "fold_edges": edge_report})
+    return replace(folds, reports={**folds.reports, "fold_edges": edge_report})
 
 
 def expanding_time_folds(train: Series, n_folds: int = FOLDS, length: int = WINDOW_LENGTH) -> Folds:
@@ -146,7 +154,6 @@ def expanding_time_folds(train: Series, n_folds: int = FOLDS, length: int = WIND
         train.spark, (block[:3] for block in blocks), "fold int, fitting_rows bigint, test_rows bigint"
     )
     return Folds(
-        train.current().selectExpr("*", f"{fold} AS fold"),
         WindowSet.cut(train, length, fold=fold).materialized(),
         {fold: tuple(range(fold)) for fold in range(1, n_folds + 1)},
         {"fold_sizes": sizes},
@@ -171,7 +178,7 @@ class CrossValidation:
     def run(cls, folds: Folds, learner: Learner, scaler: Scaler = Scaler()) -> CrossValidation:
         """Fit a scaler and a model per fold, both on the folds it may learn from only."""
         sources = list(folds.fitted_on.values())
-        scalers = scaler.fit_each(folds.rows, [f"fold IN ({listed(map(str, s))})" for s in sources])
+        scalers = scaler.fit_each(folds.windows.rows(), [f"fold IN ({listed(map(str, s))})" for s in sources])
         models = learner.fit(folds.windows, list(map(FitTask, sources, scalers)))
         return cls(folds, dict(zip(folds.fitted_on, models, strict=True)))
 

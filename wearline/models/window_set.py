@@ -1,8 +1,8 @@
 """The windows of a fleet, in the form in which models are fitted on them and score them.
 
 Neighboring windows share all but one row, so storing or shuffling them whole would multiply the
-data by the window length. A `WindowSet` holds packs instead: up to 256 neighboring windows of one
-engine as one row, with their input rows stored once. Tasks cut the windows as they need them.
+data by the window length. A `WindowSet` holds packs instead: a run of one engine's rows, stored
+once, with the list of the windows they label. Tasks cut the windows as they need them.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.columns import ENGINE, INPUTS, WINDOW_LENGTH
+from wearline.columns import CYCLE, ENGINE, INPUTS, WINDOW_LENGTH
 from wearline.functions.arrays import stack_windows, with_arrays
-from wearline.functions.scalar import seeded_hash
+from wearline.functions.scalar import listed, seeded_hash
 from wearline.operators.groups import join_groups
 from wearline.operators.segments import SegmentBatch
 from wearline.operators.series import Series
@@ -29,14 +29,10 @@ from wearline.session import materialize, new_folder
 
 KEY_FIELDS = "dataset_id bigint, split string, engine_id bigint, cycle_no bigint, fold int"
 
-_PACK_FIELDS = (
-    f"{KEY_FIELDS}, opening_fold int, n_windows bigint, "
-    "starts binary, cycles binary, labels binary, input_rows binary"
-)
-_PACK_WINDOWS = 256
-_PACKS_PER_BATCH = 16
+_BATCH_WINDOWS = 2048
 # How many partial results one task, or finally the application, merges.
-_FAN_IN = 16
+_FAN_IN = 48
+_BLOCKS_PER_TASK = 128
 
 
 @dataclass(frozen=True)
@@ -97,13 +93,14 @@ class WindowSet:
         need_inputs: bool = True,
         need_label: bool = True,
         fold: str = "0",
+        pack_rows: int = 256,
     ) -> WindowSet:
         """All windows of `fleet`, by default only those with every input and a label.
 
         A window takes its `cycle_no`, its label and the SQL expression `fold` from the row
         `label_offset` rows after its last. `opening_fold` is the fold of its first row.
         """
-        packer = _Packer(length, label_offset, need_inputs, need_label)
+        packer = _Packer(length, label_offset, need_inputs, need_label, pack_rows)
         columns = [*INPUTS, "rul", f"int({fold}) AS fold"]
         return cls(fleet.map_segments(packer.pack, columns, length - 1 + label_offset), length)
 
@@ -131,6 +128,15 @@ class WindowSet:
     def count(self) -> int:
         return self.packs.selectExpr("coalesce(sum(n_windows), 0)").first()[0]
 
+    def fold_sizes(self) -> dict[int, int]:
+        """The number of windows in each fold that has any."""
+        return dict(self.packs.where("n_windows > 0").groupBy("fold").sum("n_windows").collect())
+
+    def rows(self) -> DataFrame:
+        """The `fold` and the inputs of every row of the fleet, in a window or not, for scalers."""
+        fields = listed(["fold int", *(f"{name} double" for name in INPUTS)])
+        return self.packs.select("fold", "n_rows", "input_rows").mapInArrow(_own_rows, fields)
+
     def map(self, compute: Callable[[WindowBatch], dict[str, np.ndarray]], fields: str) -> DataFrame:
         """One row per window: its key, `y_true`, and the `fields` that `compute` returns."""
 
@@ -148,15 +154,44 @@ class WindowSet:
             lambda packs: (rows for batch in _unpack(packs, length) for rows in compute(batch)), schema
         )
 
+    def map_random_blocks(
+        self,
+        compute: Callable[[WindowBatch, np.random.Generator], pa.RecordBatch],
+        schema: str,
+        block_windows: int,
+        seed: int,
+    ) -> DataFrame:
+        """Deal the packs at random into blocks of about `block_windows`, and apply `compute` to each.
+
+        A block's windows, their order and its random numbers are the same on every run.
+        """
+        length, n_blocks = self.length, max(1, math.ceil(self.count() / block_windows))
+
+        def run(key: tuple[pa.Scalar], packs: pa.Table) -> pa.Table:
+            ordered = packs.sort_by([(column, "ascending") for column in CYCLE])
+            block = WindowBatch.concat(list(_unpack(ordered.to_batches(), length)))
+            return pa.table(compute(block, np.random.default_rng([seed, key[0].as_py()])))
+
+        cores = self.packs.sparkSession.sparkContext.defaultParallelism
+        return (
+            self.packs.where("n_windows > 0")
+            .withColumn("block", F.expr(f"int(pmod({seeded_hash(seed, CYCLE)}, {n_blocks}))"))
+            .repartitionById(max(min(cores, n_blocks), n_blocks // _BLOCKS_PER_TASK), "block")
+            .groupBy("block")
+            .applyInArrow(run, schema)
+        )
+
     def aggregate(
         self,
         summarize: Callable[[Iterator[WindowBatch]], Iterable[tuple[Any, Any]]],
         merge: Callable[[Any, Any], Any] = np.add,
+        n_keys: int = 1,
     ) -> dict[Any, Any]:
         """Merge, key by key, the (key, value) pairs that `summarize` makes of a task's batches.
 
         This is for statistics whose size is set by the model, not by the data. They are merged in a
-        tree, so that no process receives more than sixteen partial results.
+        tree, so that no process receives more than a few dozen partial results; `n_keys` tells how
+        many large values each task gives.
         """
         length = self.length
 
@@ -168,20 +203,20 @@ class WindowSet:
 
         def encoded(pairs: Iterable[tuple[Any, Any]]) -> Iterator[pa.RecordBatch]:
             for pair in merged(pairs).items():
-                yield pa.record_batch({"pair": [pickle.dumps(pair)]})
+                yield pa.record_batch({"key": [repr(pair[0])], "pair": [pickle.dumps(pair)]})
 
         def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Any, Any]]:
             return (pickle.loads(pair.as_py()) for batch in batches for pair in batch["pair"])
 
-        partials = self.packs.mapInArrow(
-            lambda packs: encoded(summarize(_unpack(packs, length))), "pair binary"
-        )
-        width = self.packs.rdd.getNumPartitions()
-        while width > _FAN_IN:
-            width = math.ceil(width / _FAN_IN)
-            gathered = partials.withColumn("task", F.spark_partition_id()).repartitionById(width, "task")
-            partials = gathered.mapInArrow(lambda pairs: encoded(decoded(pairs)), "pair binary")
-        return merged(pickle.loads(row.pair) for row in partials.collect())
+        schema = "key string, pair binary"
+        partials = self.packs.mapInArrow(lambda packs: encoded(summarize(_unpack(packs, length))), schema)
+        copies = self.packs.rdd.getNumPartitions()
+        while copies > 1 and copies * n_keys > _FAN_IN:
+            copies = math.ceil(copies / _FAN_IN)
+            branch = F.spark_partition_id() % copies
+            gathered = partials.withColumn("branch", branch).repartition(copies * n_keys, "key", "branch")
+            partials = gathered.mapInArrow(lambda pairs: encoded(decoded(pairs)), schema)
+        return merged(decoded(partials.toArrow().to_batches()))
 
     def dealt(self, least_per_task: int, most_per_task: int) -> list[WindowSet]:
         """The windows dealt at random into as few hands as give each core at most `most_per_task`.
@@ -191,12 +226,13 @@ class WindowSet:
         spark, total = self.packs.sparkSession, self.count()
         tasks = max(1, min(spark.sparkContext.defaultParallelism, total // least_per_task))
         hands = max(1, math.ceil(total / (tasks * most_per_task)))
-        lot = f"int(pmod({seeded_hash(0, [*ENGINE, 'cycle_no'])}, {tasks * hands}))"
+        lot = f"int(pmod({seeded_hash(0, CYCLE)}, {tasks * hands}))"
         folder = new_folder(spark, "windows")
         dealt = (
-            self.packs.repartitionById(tasks * hands, F.expr(lot))
+            self.packs.where("n_windows > 0")
+            .repartitionById(tasks * hands, F.expr(lot))
             .withColumn("hand", F.expr(f"{lot} % {hands}"))
-            .sortWithinPartitions("hand", *ENGINE, "cycle_no")
+            .sortWithinPartitions("hand", *CYCLE)
         )
         dealt.write.partitionBy("hand").parquet(folder)
         stored = spark.read.schema(dealt.schema).parquet(folder)
@@ -209,62 +245,77 @@ class _Packer:
     label_offset: int
     need_inputs: bool
     need_label: bool
+    pack_rows: int
 
     def pack(self, batch: SegmentBatch) -> pa.RecordBatch:
-        inputs, segment, rows_before = batch.matrix(INPUTS), batch.segment, batch.rows_before
+        """Cut the own rows into packs, each led by the earlier rows that its windows reach."""
+        inputs = batch.matrix(INPUTS)
         cycles, folds, labels = map(batch.column, ("cycle_no", "fold", "rul"))
-
         reach = self.length - 1 + self.label_offset
-        labeled = np.flatnonzero(batch.is_own & (rows_before >= reach))
+        opening = np.arange(len(batch)) - np.minimum(batch.rows_before, reach)
+
+        has_window = batch.rows_before >= reach
         if self.need_label:
-            labeled = labeled[~np.isnan(labels[labeled])]
+            has_window &= ~np.isnan(labels)
         if self.need_inputs:
             holes_before = np.append(0, np.cumsum(np.isnan(inputs).any(axis=1)))
-            first = labeled - reach
-            labeled = labeled[holes_before[first + self.length] == holes_before[first]]
+            has_window &= holes_before.take(opening + self.length, mode="clip") == holes_before[opening]
 
-        identity = np.stack(
-            [segment[labeled], rows_before[labeled] // _PACK_WINDOWS, folds[labeled], folds[labeled - reach]]
-        )
-        borders = np.flatnonzero(np.diff(identity).any(axis=0)) + 1
-        packs = np.split(labeled, borders) if len(labeled) else []
-        heads = np.array([pack[0] for pack in packs], dtype=np.int64)
+        own = np.flatnonzero(batch.is_own)
+        identity = np.stack([batch.segment, batch.rows_before // self.pack_rows, folds, folds[opening]])
+        packs = np.split(own, np.flatnonzero(np.diff(identity[:, own]).any(axis=0)) + 1)
+        heads = np.array([pack[0] for pack in packs])
+        labeled = [pack[has_window[pack]] for pack in packs]
 
         def blobs(arrays: Iterable[np.ndarray]) -> pa.Array:
             return pa.array([array.tobytes() for array in arrays], pa.binary())
 
-        columns = {
-            **{name: batch.rows.column(name).take(heads) for name in (*ENGINE, "cycle_no", "fold")},
-            "opening_fold": folds[heads - reach],
-            "n_windows": np.array([len(pack) for pack in packs], dtype=np.int64),
-            "starts": blobs(pack - pack[0] for pack in packs),
-            "cycles": blobs(cycles[pack] for pack in packs),
-            "labels": blobs(labels[pack] for pack in packs),
-            "input_rows": blobs(inputs[p[0] - reach : p[-1] - reach + self.length] for p in packs),
-        }
-        return pa.record_batch(columns)
+        return pa.record_batch(
+            {
+                **{name: batch.rows.column(name).take(heads) for name in (*CYCLE, "fold")},
+                "opening_fold": folds[opening[heads]],
+                "n_rows": list(map(len, packs)),
+                "n_windows": list(map(len, labeled)),
+                "starts": blobs(opening[rows] - opening[head] for rows, head in zip(labeled, heads)),
+                "cycles": blobs(cycles[rows] for rows in labeled),
+                "labels": blobs(labels[rows] for rows in labeled),
+                "input_rows": blobs(inputs[opening[pack[0]] : pack[-1] + 1] for pack in packs),
+            }
+        )
 
 
 def _unpack(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[WindowBatch]:
     for batch in batches:
-        for offset in range(0, batch.num_rows, _PACKS_PER_BATCH):
-            yield _windows_of(batch.slice(offset, _PACKS_PER_BATCH), length)
+        batch = batch.filter(batch.column("n_windows").to_numpy() > 0)
+        portions = np.cumsum(batch.column("n_windows").to_numpy()) // _BATCH_WINDOWS
+        for _, first, n_packs in zip(*np.unique(portions, return_index=True, return_counts=True)):
+            yield _windows_of(batch.slice(first, n_packs), length)
+
+
+def _input_rows(packs: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(blob).reshape(-1, len(INPUTS)) for blob in packs["input_rows"].to_pylist()]
 
 
 def _windows_of(packs: pa.RecordBatch, length: int) -> WindowBatch:
     def joined(column: str, dtype: type) -> np.ndarray:
         return np.frombuffer(b"".join(packs.column(column).to_pylist()), dtype)
 
-    counts = packs.column("n_windows").to_numpy()
-    pack_of_window = np.repeat(np.arange(len(counts)), counts)
-    starts = joined("starts", np.int64)
-    rows_per_pack = starts[np.cumsum(counts) - 1] + length
-    first_rows = np.cumsum(rows_per_pack) - rows_per_pack
+    rows = _input_rows(packs)
+    first_rows = np.cumsum([0, *map(len, rows)])
+    pack_of_window = np.repeat(np.arange(packs.num_rows), packs.column("n_windows").to_numpy())
     keys = packs.select([*ENGINE, "fold"]).take(pack_of_window)
     return WindowBatch(
         keys.add_column(len(ENGINE), "cycle_no", pa.array(joined("cycles", np.int64))),
         joined("labels", np.float64),
-        starts + first_rows[pack_of_window],
-        joined("input_rows", np.float64).reshape(-1, len(INPUTS)),
+        joined("starts", np.int64) + first_rows[pack_of_window],
+        np.concatenate(rows),
         length,
     )
+
+
+def _own_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for packs in filter(len, batches):
+        sizes = packs.column("n_rows").to_numpy()
+        own = np.concatenate([rows[-size:] for rows, size in zip(_input_rows(packs), sizes, strict=True)])
+        folds = pa.record_batch({"fold": np.repeat(packs.column("fold").to_numpy(), sizes)})
+        yield with_arrays(folds, dict(zip(INPUTS, own.T, strict=True)))

@@ -1,58 +1,88 @@
-"""Choosing the features that correlate best with the label."""
+"""Choosing the features that correlate best with the label, and extracting just those.
+
+There are hundreds of candidates, so they never leave the task that computes them: each batch gives
+only its co-moments with the label, and Spark merges those.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from wearline.functions.scalar import array, name_array
 
+from wearline.functions.arrays import with_arrays
+from wearline.operators.features import FeatureConfig, Features, map_features
+from wearline.operators.groups import join_groups, measure, top_per_group
+from wearline.operators.segments import SegmentBatch
+from wearline.operators.series import Series
 
-def feature_columns(
-    features: DataFrame, columns: Sequence[str], channels: Sequence[str]
-) -> dict[str, str]:
-    """The single features within `columns`, by name, each with the SQL that extracts it.
 
-    An element of an array column is named like `sensor4_diff_1`; one of `reading` by its channel.
-    """
-    named = {}
-    for column in columns:
-        if isinstance(features.schema[column].dataType, ArrayType):
-            suffix = "" if column == "reading" else f"_{column}"
-            named |= {f"{c}{suffix}": f"{column}[{slot}]" for slot, c in enumerate(channels)}
-        else:
-            named[column] = f"double({column})"
+def _candidates(batch: SegmentBatch, features: Features, config: FeatureConfig) -> Features:
+    """Every single feature by name: the counter, each channel, and the likes of `sensor4_diff_1`."""
+    named = {batch.order: batch.column(batch.order).astype(float)}
+    for name, values in features.items():
+        if values.ndim == 2:
+            suffix = "" if name == "reading" else f"_{name}"
+            named |= {f"{c}{suffix}": column for c, column in zip(config.channels, values.T, strict=True)}
+        elif name != "rul":
+            named[name] = values
     return named
 
 
-def top_correlated(
-    features: DataFrame, columns: Sequence[str], channels: Sequence[str], target: str, k: int
-) -> DataFrame:
-    """The `k` features with the greatest absolute Pearson correlation with `target`.
+def top_correlated(fleet: Series, config: FeatureConfig, k: int) -> DataFrame:
+    """The `k` features with the greatest absolute Pearson correlation with `rul`, and their means.
 
-    Each feature uses the rows where both are present; undefined correlations are left out. All are
-    computed in one pass, of which only the co-moments are shuffled.
+    Each feature uses the rows where both are present; undefined correlations are left out.
     """
-    names = list(feature_columns(features, columns, channels))
-    parts = (
-        column if isinstance(features.schema[column].dataType, ArrayType) else array([f"double({column})"])
-        for column in columns
-    )
-    pairs = (
-        features.dropna(subset=target)
-        .selectExpr(f"{target} AS y", f"posexplode_outer(concat({', '.join(parts)})) AS (slot, x)")
-        .where("x IS NOT NULL")
+
+    def co_moments(batch: SegmentBatch, features: Features) -> pa.RecordBatch:
+        candidates = _candidates(batch, features, config)
+        labels = np.where(batch.is_own, features["rul"], np.nan)
+        moments = np.array([_co_moments(values, labels) for values in candidates.values()])
+        return with_arrays(pa.record_batch({"feature": list(candidates)}), dict(zip(_MOMENTS, moments.T)))
+
+    parts = measure(map_features(fleet, config, co_moments).where("n > 0")).compact()
+    means = parts.groupBy("feature").agg(
+        F.expr("sum(n * x_mean) / sum(n) AS mean"), F.expr("sum(n * y_mean) / sum(n) AS label_mean")
     )
-    best_first = [F.desc("abs_correlation"), "feature"]
-    best = (
-        pairs.groupBy("slot")
-        .agg(F.expr("if(min(x) < max(x) AND min(y) < max(y), regr_r2(y, x), NULL) AS r2"))
-        .where("NOT isnan(r2) AND r2 IS NOT NULL")
-        .selectExpr(f"{name_array(names)}[slot] AS feature", "sqrt(r2) AS abs_correlation")
-        .orderBy(best_first)
-        .limit(k)
+    merged = (
+        join_groups(parts, means, ["feature"])
+        .selectExpr("*", "x_mean - mean AS dx", "y_mean - label_mean AS dy")
+        .groupBy("feature", "mean")
+        .agg(
+            F.expr("sum(xy + n * dx * dy) AS xy"),
+            F.expr("sum(xx + n * dx * dx) * sum(yy + n * dy * dy) AS variation"),
+            F.expr("min(x_min) < max(x_max) AND min(y_min) < max(y_max) AS is_defined"),
+        )
+        .where("is_defined")
+        .selectExpr("feature", "abs(try_divide(xy, sqrt(variation))) AS abs_correlation", "mean")
+        .dropna()
     )
-    return best.withColumn("place", F.row_number().over(Window.orderBy(best_first)))
+    return top_per_group(merged, [], ["abs_correlation DESC", "feature"], k)
+
+
+_MOMENTS = ("n", "x_mean", "y_mean", "xx", "yy", "xy", "x_min", "x_max", "y_min", "y_max")
+
+
+def _co_moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
+    is_pair = ~np.isnan(x + y)
+    if not is_pair.any():
+        return (0.0,) * len(_MOMENTS)
+    x, y = x[is_pair], y[is_pair]
+    dx, dy = x - x.mean(), y - y.mean()
+    return len(x), x.mean(), y.mean(), dx @ dx, dy @ dy, dx @ dy, x.min(), x.max(), y.min(), y.max()
+
+
+def selected_features(fleet: Series, config: FeatureConfig, defaults: Mapping[str, float]) -> DataFrame:
+    """Each cycle's `rul` and array of `features`: the keys of `defaults`, which stand in for nulls."""
+
+    def select(batch: SegmentBatch, features: Features) -> pa.RecordBatch:
+        candidates = _candidates(batch, features, config)
+        values = np.column_stack([candidates[name] for name in defaults])
+        imputed = np.where(np.isnan(values), list(defaults.values()), values)
+        return batch.per_row({"rul": features["rul"], "features": imputed})
+
+    return map_features(fleet, config, select)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -73,6 +73,29 @@ def measure(rows: DataFrame, **totals: str) -> Measured:
     return Measured(materialize(rows.observe(observation, *aggregates)), observation.get)
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    small: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply `small` to the groups that one task can take, and `hot`, its distributed twin, to the rest."""
+    measured = measure(rows)
+    if measured.fits_one_task:
+        return small(measured.compact())
+    if not keys:
+        return hot(measured.rows)
+    sizes = measured.rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    hot_keys = measure(sizes.where(f"_size > {HOT_KEY_ROWS.of(rows.sparkSession)}"), held="sum(_size)")
+    if hot_keys["held"] in (0, measured["n_rows"]):
+        return (hot if hot_keys["held"] else small)(measured.rows)
+
+    def part(how: str) -> DataFrame:
+        return measured.rows.join(hot_keys.for_join(), list(keys), how).select(rows.columns)
+
+    return small(part("left_anti")).unionByName(hot(part("left_semi")))
+
+
 def join_groups(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ which is the dangerous side.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 from wearline.columns import CYCLE
 from wearline.functions.scalar import INFINITY, array, is_finite, listed
 from wearline.functions.statistics import correlation, normality_pvalue, population_std, varies
-from wearline.operators.ranking import percentiles, rank_correlation, scan_sorted
+from wearline.operators.groups import by_group_size
+from wearline.operators.ranking import (
+    distribution,
+    distribution_quantile,
+    hot_rank_correlation,
+    rank_in_task,
+    scan_hot,
+)
 from wearline.operators.running import POSITION, Reach, Running
-from wearline.session import concurrently, materialize
+from wearline.session import concurrently
 
 ALL_METRICS = (
     "rmse",
@@ -97,8 +104,17 @@ _ORDERED = {
     ),
 }
 
-# Formulas of the error's exact quartiles.
-_FROM_QUARTILES = {"median_error": "p50", "error_iqr": "p75 - p25"}
+# Aggregates that need each error's rank.
+_FROM_ERROR_RANKS = {
+    "median_error": distribution_quantile("error", 50),
+    "error_iqr": f"{distribution_quantile('error', 75)} - {distribution_quantile('error', 25)}",
+}
+_SPEARMAN = "spearman_correlation"
+_NEIGHBORS = {
+    "position": POSITION,
+    "previous_true": Running("nearest", "y_true", Reach.BEFORE),
+    "previous_pred": Running("nearest", "y_pred", Reach.BEFORE),
+}
 
 
 def with_error(scored: DataFrame) -> DataFrame:
@@ -119,25 +135,21 @@ def evaluate(
     """One row per group of `keys` with `n` and `metrics`; all of them exact.
 
     `scored` has non-null keys, `y_true` and `y_pred`. Sequence metrics follow the columns `order`.
-    Only the passes that the chosen metrics need are run, side by side. A metric that is undefined
-    for a group is null, unless its definition says otherwise.
+    A metric that is undefined for a group is null, unless its definition says otherwise.
     """
     unknown = set(metrics) - set(ALL_METRICS)
     if unknown:
         raise ValueError(f"Unknown metrics: {', '.join(sorted(unknown))}")
-    keys = list(keys)
-    order = [column for column in order if column not in keys] if _ORDERED.keys() & metrics else []
-    rows = scored.select(*keys, *order, "y_true", "y_pred")
-
-    passes = [partial(_aggregated, metrics=metrics, order=order)]
-    if _FROM_QUARTILES.keys() & metrics:
-        passes.append(_quartile_metrics)
-    if "spearman_correlation" in metrics:
-        passes.append(partial(rank_correlation, x="y_true", y="y_pred", name="spearman_correlation"))
-    if len(passes) > 1:
-        rows = materialize(rows)
-    parts = concurrently(rows.sparkSession, *(partial(run, rows, keys) for run in passes))
-    return reduce(lambda left, right: left.join(right, keys), parts).selectExpr(*keys, "n", *metrics)
+    if _PLAIN.keys() >= set(metrics):
+        return with_error(scored).groupBy(*keys).agg(*metric_aggregates(metrics))
+    order = [column for column in order if column not in keys]
+    options = {"keys": list(keys), "metrics": metrics, "order": order}
+    return by_group_size(
+        scored.select(*keys, *order, "y_true", "y_pred"),
+        keys,
+        partial(_evaluate_in_one_task, **options),
+        partial(_evaluate_hot, **options),
+    ).selectExpr(*keys, "n", *metrics)
 
 
 def summarize_folds(per_fold: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -158,26 +170,47 @@ def summarize_folds(per_fold: DataFrame, keys: Sequence[str], metrics: Sequence[
     return folds.unionByName(summary.selectExpr(*keys, "inline(summary)"))
 
 
-def _aggregated(
+def _chosen(formulas: Mapping[str, str], metrics: Sequence[str]) -> list[Column]:
+    return [F.expr(f"{formulas[name]} AS {name}") for name in metrics if name in formulas]
+
+
+def _evaluate_in_one_task(
     rows: DataFrame, keys: list[str], metrics: Sequence[str], order: list[str]
 ) -> DataFrame:
-    if order:
-        neighbors = {
-            "position": POSITION,
-            "previous_true": Running("nearest", "y_true", Reach.BEFORE),
-            "previous_pred": Running("nearest", "y_pred", Reach.BEFORE),
-        }
-        rows = scan_sorted(rows, keys, order, neighbors)
-    return (
-        with_error(rows)
-        .groupBy(keys)
-        .agg(
-            *metric_aggregates([name for name in metrics if name in _PLAIN]),
-            *(F.expr(f"{_ORDERED[name]} AS {name}") for name in metrics if name in _ORDERED),
-        )
+    """One shuffle. Catalyst drops the windows and sorts that the chosen metrics do not use."""
+    group = f"PARTITION BY {listed(keys)}"
+    in_order = f"OVER ({group} ORDER BY {listed(order)})"
+    ranked = with_error(rows).selectExpr(
+        "*",
+        f"row_number() {in_order} - 1 AS position",
+        f"lag(y_true) {in_order} AS previous_true",
+        f"lag(y_pred) {in_order} AS previous_pred",
+        f"count(*) {Reach.WHOLE.over(keys, listed(order))} AS n",
+        f"{rank_in_task(keys, 'error', 'lowest')} AS n_below",
+        f"{rank_in_task(keys, 'y_true', 'average')} AS true_rank",
+        f"{rank_in_task(keys, 'y_pred', 'average')} AS pred_rank",
     )
+    formulas = {**_PLAIN, **_ORDERED, **_FROM_ERROR_RANKS, _SPEARMAN: correlation("true_rank", "pred_rank")}
+    return ranked.groupBy(*keys, "n").agg(*_chosen(formulas, metrics))
 
 
-def _quartile_metrics(rows: DataFrame, keys: list[str]) -> DataFrame:
-    quartiles = percentiles(with_error(rows), keys, "error", [25, 50, 75])
-    return quartiles.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in _FROM_QUARTILES.items()))
+def _evaluate_hot(
+    rows: DataFrame, keys: list[str], metrics: Sequence[str], order: list[str]
+) -> DataFrame:
+    """One distributed sort for each order that the chosen metrics need, run side by side."""
+
+    def in_sequence() -> DataFrame:
+        linked = scan_hot(rows, keys, order, _NEIGHBORS) if _ORDERED.keys() & metrics else rows
+        formulas = _chosen({**_PLAIN, **_ORDERED}, metrics)
+        return with_error(linked).groupBy(keys).agg(F.count("*").alias("n"), *formulas)
+
+    def by_error() -> DataFrame:
+        errors = distribution(with_error(rows), keys, "error")
+        return errors.groupBy(*keys, "n").agg(*_chosen(_FROM_ERROR_RANKS, metrics)).drop("n")
+
+    passes = [in_sequence]
+    if _FROM_ERROR_RANKS.keys() & metrics:
+        passes.append(by_error)
+    if _SPEARMAN in metrics:
+        passes.append(partial(hot_rank_correlation, rows, keys, "y_true", "y_pred", _SPEARMAN))
+    return reduce(lambda left, right: left.join(right, keys), concurrently(rows.sparkSession, *passes))

@@ -1,20 +1,21 @@
 """Exact numbering, percentiles and rank correlation within groups of any size.
 
-All of them start from one range-partitioned sort, which spreads a hot group over as many tasks as
-its size calls for. Each partition of that sort is a segment in the sense of `running`.
+Groups that one task can take are ranked by plain window functions. A hot group goes through a
+range-partitioned sort instead, which spreads it over as many tasks as its size calls for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.statistics import quantile, varies
-from wearline.operators.groups import join_groups, measure
+from wearline.functions.scalar import listed
+from wearline.functions.statistics import correlation, quantile, varies
+from wearline.operators.groups import by_group_size, join_groups, measure
 from wearline.operators.running import POSITION, SEGMENT, Reach, Running, carries, merge_carries
-from wearline.session import materialize
 
 _SERIAL = "_serial"
 
@@ -25,24 +26,38 @@ def scan_sorted(
     order: Sequence[str | Column],
     aggregates: Mapping[str, Running],
 ) -> DataFrame:
-    """Add running aggregates within each group, under any sort order without ties.
+    """Add running aggregates within each group, under any sort order without ties."""
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        serial = F.row_number().over(Window.partitionBy(*keys, SEGMENT).orderBy(*order))
+        numbered = rows.withColumn(SEGMENT, F.lit(0)).withColumn(_SERIAL, serial)
+        return _within_segments(numbered, keys, aggregates).drop(SEGMENT, _SERIAL)
+
+    return by_group_size(rows, keys, in_one_task, lambda hot: scan_hot(hot, keys, order, aggregates))
+
+
+def scan_hot(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    aggregates: Mapping[str, Running],
+) -> DataFrame:
+    """`scan_sorted` for groups too large for a task; each range partition is one segment.
 
     Range boundaries are sampled anew on every run of a plan, so the sort is materialized before it
     is read twice. At most two groups of a partition reach beyond it, which bounds the broadcast.
     """
-    measured = measure(rows)
-    numbered = ("*", f"spark_partition_id() AS {SEGMENT}", f"monotonically_increasing_id() AS {_SERIAL}")
-    if measured.fits_one_task:
-        laid_out = measured.compact().sortWithinPartitions(*keys, *order).selectExpr(*numbered)
-    else:
-        laid_out = materialize(measured.rows.orderBy(*keys, *order).selectExpr(*numbered))
-    scanned = laid_out.selectExpr(
-        "*", *(f"{x.within_segment(keys, _SERIAL)} AS {name}" for name, x in aggregates.items())
-    )
-    if not measured.fits_one_task:
-        carried = F.broadcast(carries(laid_out, keys, _SERIAL, aggregates))
-        scanned = merge_carries(scanned, carried, keys, aggregates)
-    return scanned.drop(SEGMENT, _SERIAL)
+    numbered = f"spark_partition_id() AS {SEGMENT}", f"monotonically_increasing_id() AS {_SERIAL}"
+    laid_out = measure(rows.orderBy(*keys, *order).selectExpr("*", *numbered), last=f"max({SEGMENT})")
+    one_segment_each = laid_out.rows.repartitionById(laid_out["last"] + 1, SEGMENT)
+    local = _within_segments(one_segment_each, keys, aggregates)
+    carried = F.broadcast(carries(laid_out.rows, keys, _SERIAL, aggregates))
+    return merge_carries(local, carried, keys, aggregates).drop(SEGMENT, _SERIAL)
+
+
+def _within_segments(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
+    named = (f"{running.within_segment(keys, _SERIAL)} AS {name}" for name, running in aggregates.items())
+    return rows.selectExpr("*", *named)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -84,8 +99,26 @@ def percentiles(
     return distribution(rows, keys, value).groupBy(*keys, "n").agg(*named)
 
 
+def rank_in_task(keys: Sequence[str], value: str, ties: Literal["lowest", "average"]) -> str:
+    """SQL for the zero-based rank of `value` in a group that one task can take."""
+    window = f"OVER (PARTITION BY {listed(keys)} ORDER BY {value})"
+    lowest = f"(rank() {window} - 1)"
+    return lowest if ties == "lowest" else f"({lowest} + count(*) {window} - 1) / 2"
+
+
 def rank_correlation(rows: DataFrame, keys: Sequence[str], x: str, y: str, name: str) -> DataFrame:
-    """Each group's Spearman correlation of two non-null columns; null if either is constant.
+    """Each group's Spearman correlation of two non-null columns; null if either is constant."""
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        ranks = (f"{rank_in_task(keys, value, 'average')} AS {value}_rank" for value in (x, y))
+        spearman = F.expr(correlation(f"{x}_rank", f"{y}_rank")).alias(name)
+        return rows.selectExpr(*keys, *ranks).groupBy(*keys).agg(spearman)
+
+    return by_group_size(rows, keys, in_one_task, lambda hot: hot_rank_correlation(hot, keys, x, y, name))
+
+
+def hot_rank_correlation(rows: DataFrame, keys: Sequence[str], x: str, y: str, name: str) -> DataFrame:
+    """`rank_correlation` for groups too large for a task.
 
     Only the ranks of `x` are joined back to the rows, so it should be the column with fewer
     distinct values. They are then summed per value of `y`, which is all the correlation needs.

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from threading import Lock
 
 import pyarrow as pa
@@ -25,13 +25,15 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from wearline.functions.arrays import run_starts
 from wearline.functions.scalar import listed
-from wearline.operators.groups import latest, measure
+from wearline.operators.groups import Measured, join_groups, latest, measure
 from wearline.operators.running import SEGMENT, Reach, Running, carries, merge_carries
 from wearline.operators.segments import CARRIES, CONTEXT, NOTE_FIELDS, SegmentBatch
-from wearline.session import HOT_KEY_ROWS, SEGMENT_BITS, materialize
+from wearline.session import HOT_KEY_ROWS, SEGMENT_BITS, concurrently, materialize
 
 # Context normally comes from this many last positions of a segment: the bits of one bigint.
 _TAIL = 64
+# Results can be many times as wide as their input, so batches stay small whatever Spark sends.
+_BATCH_ROWS = 5000
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,26 @@ class Lag:
 
 @dataclass(frozen=True)
 class _Layout:
-    """The segments of long series, each with the later ones within `reach` rows of it."""
+    """What the light pass found: the segments of long series, and those overfull with copies.
 
-    long_segments: DataFrame
+    Each lists the later segments within `reach` rows of it.
+    """
+
+    notable: Measured
     reach: int
-    has_long_series: bool
-    has_hot_copies: bool
+
+    @property
+    def has_long_series(self) -> bool:
+        return self.notable["n_long"] > 0
+
+    @property
+    def has_hot_copies(self) -> bool:
+        return self.notable["n_overfull"] > 0
+
+    @property
+    def long_segments(self) -> DataFrame:
+        """Ready to be joined to the rows: broadcast if small, and otherwise on bounded keys."""
+        return self.notable.for_join().where("_is_long")
 
 
 class Series:
@@ -119,7 +135,7 @@ class Series:
             ),
         )
         if aggregates and self._layout().has_long_series:
-            carried = carries(self._current_long_rows(), self.keys, self.order, aggregates)
+            carried = carries(self._current_long_rows(self._tagged()), self.keys, self.order, aggregates)
             rows = merge_carries(rows, carried, self.keys, aggregates)
         return rows.where(f"NOT {CONTEXT}").drop(SEGMENT, CONTEXT)
 
@@ -150,9 +166,11 @@ class Series:
 
         notes: list[DataFrame] = []
         if layout.has_long_series:
-            notes = [self._as_notes(describe(self._current_long_rows())) for describe in given]
+            if given:
+                current = materialize(self._current_long_rows(rows))
+                hand_outs = (partial(self._hand_out, describe, current) for describe in given)
+                notes = concurrently(self.spark, *hand_outs)
             if blank.contributions:
-                notes = [materialize(reduce(DataFrame.unionByName, notes))] if notes else []
                 long_rows = self._with_context(rows, lookback, only_long=True)
                 notes.append(self._carried_notes(long_rows, notes, compute))
         return self._run(with_context, notes, lambda batch: [compute(batch)], schema)
@@ -196,10 +214,13 @@ class Series:
         contributions = self._run(rows, notes, record, schema)
         return contributions.selectExpr(*self._segment_keys, "_topic", "_slot", carried)
 
-    def _as_notes(self, per_series: DataFrame) -> DataFrame:
+    def _hand_out(self, describe: Callable[[DataFrame], DataFrame], long_rows: DataFrame) -> DataFrame:
+        """What `describe` says of each long series, as notes to all its segments."""
+        per_series = describe(long_rows)
         topics = per_series.drop(*self.keys, "slot").columns
         numbers = listed(f"'{topic}', double({topic})" for topic in topics)
-        return per_series.join(self._layout().long_segments, self.keys).selectExpr(
+        segments = self._layout().notable.rows.select(self._segment_keys).repartition(*self._segment_keys)
+        return join_groups(segments, per_series, self.keys).selectExpr(
             *self._segment_keys,
             "bigint(slot) AS _slot",
             f"stack({len(topics)}, {numbers}) AS (_topic, _number)",
@@ -221,8 +242,8 @@ class Series:
             rows = latest(rows, [*self.keys, self.order], self.version)
         return rows.selectExpr("*", f"shiftright({self.order}, {self._bits}) AS {SEGMENT}")
 
-    def _current_long_rows(self) -> DataFrame:
-        rows = self._tagged().join(self._layout().long_segments, self._segment_keys, "left_semi")
+    def _current_long_rows(self, tagged: DataFrame) -> DataFrame:
+        rows = tagged.join(self._layout().long_segments, self._segment_keys, "left_semi")
         return Series(rows, self.keys, self.order, self.version).current()
 
     def _with_context(self, rows: DataFrame, lookback: int, only_long: bool = False) -> DataFrame:
@@ -266,27 +287,23 @@ class Series:
             F.expr(f"bit_count(bit_or(if({self._is_in_tail}, {self._position_bit}, 0))) AS _tail_rows"),
             F.expr(f"count(*) > {(1 << self._bits) + HOT_KEY_ROWS.of(self.spark)} AS _is_overfull"),
         )
-        following = (
-            f"collect_list(struct({SEGMENT}, _through - _rows AS _offset)) OVER (PARTITION BY "
-            f"{listed(self.keys)} ORDER BY {SEGMENT} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING)"
+        nearby = (
+            f"collect_list(struct({SEGMENT}, _offset)) OVER (PARTITION BY {listed(self.keys)} "
+            f"ORDER BY _offset RANGE BETWEEN 1 FOLLOWING AND {_TAIL + reach} FOLLOWING)"
         )
-        distances = f"s -> struct(s.{SEGMENT} AS segment, s._offset - _through AS rows_between)"
+        distance = f"s -> struct(s.{SEGMENT} AS segment, s._offset - _offset - _rows AS rows_between)"
         notable = measure(
             segments.selectExpr(
                 "*",
-                f"sum(_rows) {Reach.UP_TO.over(self.keys, SEGMENT)} AS _through",
+                f"sum(_rows) {Reach.UP_TO.over(self.keys, SEGMENT)} - _rows AS _offset",
                 f"count(*) {Reach.WHOLE.over(self.keys, SEGMENT)} > 1 AS _is_long",
             )
             .where("_is_long OR _is_overfull")
-            .selectExpr(
-                "*",
-                f"filter(transform({following}, {distances}), s -> s.rows_between < {reach}) AS _later",
-            ),
+            .selectExpr("*", f"transform({nearby}, {distance}) AS _later"),
             n_long="count_if(_is_long)",
             n_overfull="count_if(_is_overfull)",
         )
-        long_segments = notable.for_join().where("_is_long")
-        return _Layout(long_segments, reach, notable["n_long"] > 0, notable["n_overfull"] > 0)
+        return _Layout(notable, reach)
 
 
 def _blank_row(rows: DataFrame) -> pa.RecordBatch:
@@ -297,7 +314,8 @@ def _blank_row(rows: DataFrame) -> pa.RecordBatch:
 def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
     """Regroup sorted batches so that no run of equal keys is divided between two."""
     held: pa.RecordBatch | None = None
-    for batch in filter(len, batches):
+    slices = (b.slice(first, _BATCH_ROWS) for b in batches for first in range(0, len(b), _BATCH_ROWS))
+    for batch in slices:
         if held is not None:
             batch = pa.concat_batches([held, batch])
         last_start = run_starts(batch, keys)[-1]

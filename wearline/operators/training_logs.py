@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.running import GROUP_SIZE, POSITION, Running
+from wearline.functions.scalar import INFINITY
+from wearline.operators.ranking import number_rows, scan_sorted
+from wearline.operators.running import GROUP_SIZE, POSITION, Reach, Running
 from wearline.operators.series import Lag, Series
 
+# Epochs without progress after which training stops, and after which the learning rate shrinks.
 PATIENCE = 20
+PLATEAU_EPOCHS = 10
+PLATEAU_FACTOR = 0.5
+
 _VALIDATION_PREFIX = "val_"
 
 
@@ -64,3 +70,24 @@ def stopping_points(losses: Series, patience: int = PATIENCE) -> DataFrame:
             "coalesce(stop.epochs_saved, 0) AS epochs_saved",
         )
     )
+
+
+def rate_reductions(losses: Series, patience: int = PLATEAU_EPOCHS) -> DataFrame:
+    """The epochs at which a plateau would cut each run's learning rate, numbered by `reduction_no`.
+
+    That happens whenever `patience` more rows in a row have brought no lower `metric_value`.
+    `rate_share` is what is left of the initial rate afterwards.
+    """
+    keys, epoch = losses.keys, losses.order
+    rows = losses.scan({"to_beat": Running("min", "metric_value", Reach.BEFORE), "position": POSITION})
+    improved_at = f"if(metric_value < coalesce(to_beat, {INFINITY}), position, -1)"
+    stalled = scan_sorted(
+        rows.selectExpr(*keys, epoch, "position", f"{improved_at} AS improved_at"),
+        keys,
+        [epoch],
+        {"last_improved": Running("max", "improved_at")},
+    )
+    cuts = stalled.where(f"position > last_improved AND (position - last_improved) % {patience} = 0")
+    return number_rows(cuts.select(*keys, epoch), keys, [epoch]).selectExpr(
+        *keys, epoch, "place AS reduction_no", f"pow({PLATEAU_FACTOR}D, place) AS rate_share"
+    )

@@ -9,12 +9,12 @@ from functools import reduce
 from typing import Any
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import CHANNELS, CYCLE, ENGINE, WINDOW_LENGTH
+from wearline.columns import WINDOW_LENGTH
 from wearline.models import descent, training, tuning, validation
 from wearline.models.base import FitTask, Learner, Model
 from wearline.models.families import DEFAULT_FAMILY, make_learner
@@ -24,11 +24,12 @@ from wearline.models.training import FIT, HELD_OUT
 from wearline.models.validation import CrossValidation, Holdout, hold_out_engines, score_or_null
 from wearline.models.window_set import WindowSet
 from wearline.operators.engines import first_engines
-from wearline.operators.feature_selection import feature_columns, top_correlated
-from wearline.operators.features import FeatureConfig, build_features
+from wearline.operators.feature_selection import selected_features, top_correlated
+from wearline.operators.features import FeatureConfig
 from wearline.operators.groups import top_per_group
 from wearline.operators.metrics import HEADLINE_METRICS, evaluate
 from wearline.operators.scaling import Scaler
+from wearline.operators.series import Series
 from wearline.operators.splits import FOLDS, HOLDOUT_SHARE, SEED
 from wearline.operators.uncertainty import bootstrap_intervals
 from wearline.plans.fleet import fleet_quality_report
@@ -45,13 +46,15 @@ _TEST_PREDICTION = ["dataset_id", "engine_id", "cycle_no", "y_true", "y_pred"]
 class ExperimentSettings:
     """The settings of `rul_experiment`.
 
-    `engine_quotas`, such as {"train": 100, "test": 50}, keeps only each dataset's first engines.
+    `holdout_by` is engine or window. `engine_quotas`, such as {"train": 100, "test": 50}, keeps only
+    each dataset's first engines.
     """
 
     family: str = DEFAULT_FAMILY
     params: Mapping[str, Any] = field(default_factory=dict)
     scaler_kind: str = "minmax"
     window_length: int = WINDOW_LENGTH
+    holdout_by: str = "engine"
     holdout_share: float = HOLDOUT_SHARE
     seed: int = SEED
     engine_quotas: Mapping[str, int] | None = None
@@ -78,7 +81,7 @@ def rul_experiment(
             fleet = first_engines(fleet, settings.engine_quotas)
         holdout, test = concurrently(
             spark,
-            lambda: hold_out_engines(
+            lambda: validation.HOLDOUTS[settings.holdout_by](
                 fleet.where("split = 'train'"),
                 Scaler(settings.scaler_kind),
                 length,
@@ -169,29 +172,22 @@ def engineered_feature_experiment(
     output = Output(spark, output_dir, "engineered_feature_experiment")
     fleet_quality_report(spark, data_dir, output.path)
 
-    def labeled_features(split: str) -> DataFrame:
-        features = build_features(read_fleet(spark, data_dir, split), FeatureConfig(causal=True))
-        return features.dropna(subset="rul")
-
-    train, test = concurrently(spark, lambda: labeled_features("train"), lambda: labeled_features("test"))
-    candidates = train.drop(*ENGINE, "rul").columns
-    best = output.save("selected_features", top_correlated(train, candidates, CHANNELS, "rul", n_features))
-    names = [row.feature for row in sorted(best.collect(), key=lambda row: row.place)]
-    if not names:
-        return test.selectExpr(*CYCLE, "rul AS y_true", "rul AS y_pred").limit(0).drop("split")
-
-    formulas = feature_columns(train, candidates, CHANNELS)
-    inputs = [f"x_{name}" for name in names]
-    selected = [*CYCLE, "rul AS y_true", *(f"{formulas[name]} AS x_{name}" for name in names)]
-    stages = [
-        Imputer(inputCols=inputs, outputCols=inputs),
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LinearRegression(labelCol="y_true", predictionCol="y_pred", regParam=0.01, solver="normal"),
-    ]
-    model = Pipeline(stages=stages).fit(materialize(train.selectExpr(*selected)))
+    config = FeatureConfig(causal=True)
+    train, test = (read_fleet(spark, data_dir, split) for split in ("train", "test"))
+    best = output.save("selected_features", top_correlated(train, config, n_features))
+    means = {row.feature: row.mean for row in sorted(best.collect(), key=lambda row: row.place)}
+    if not means:
+        return test.rows.selectExpr("*", "rul AS y_true", "rul AS y_pred").select(_TEST_PREDICTION).limit(0)
+
+    def examples(fleet: Series) -> DataFrame:
+        labeled = selected_features(fleet, config, means).dropna(subset="rul")
+        return labeled.withColumnRenamed("rul", "y_true").withColumn("features", array_to_vector("features"))
+
+    regression = LinearRegression(labelCol="y_true", predictionCol="y_pred", regParam=0.01, solver="normal")
+    model = Pipeline(stages=[regression]).fit(materialize(examples(train)))
 
     def score_test_engines() -> DataFrame:
-        scored = model.transform(test.selectExpr(*selected)).select(*CYCLE, "y_true", "y_pred")
+        scored = model.transform(examples(test)).drop("features")
         stored = output.save("test_predictions", scored)
         output.save_all(test_metrics=evaluate(stored, ["split"]))
         return stored
@@ -284,7 +280,8 @@ class _Study:
         if not self.learners:
             raise ValueError("No model is enabled")
         train = read_fleet(spark, data_dir, "train")
-        space = read_table(spark, data_dir, "search_spaces").where(F.col("space_name") == settings.search_space)
+        spaces = read_table(spark, data_dir, "search_spaces")
+        space = spaces.where(spaces["space_name"] == settings.search_space)
         strategy = settings.cv_strategy
         self.holdout, self.test, self.folds, self.candidates = concurrently(
             spark,

@@ -1,4 +1,7 @@
-"""Jobs that explain a stored model's predictions for the test engines."""
+"""Jobs that explain a stored model's predictions for the test engines.
+
+`model_name` is a name in the table `saved_models`, or the path of a model that a training job wrote.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,9 @@ from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE
 from wearline.models import explain
-from wearline.models.dense import read_saved_models
+from wearline.models.base import ArrayModel
+from wearline.models.dense import DenseModel, read_saved_models
+from wearline.models.families import find_model
 from wearline.models.window_set import WindowSet
 from wearline.operators import errors, importance
 from wearline.session import concurrently, materialize
@@ -15,45 +20,46 @@ from wearline.sources.store import Output
 from wearline.sources.tables import read_fleet
 
 
-def _test_windows(spark: SparkSession, data_dir: str) -> WindowSet:
-    return WindowSet.cut(read_fleet(spark, data_dir, "test"))
+def _model_and_windows(
+    spark: SparkSession, data_dir: str, model_name: str, **options
+) -> tuple[ArrayModel, WindowSet]:
+    model = find_model(spark, data_dir, model_name)
+    return model, WindowSet.cut(read_fleet(spark, data_dir, "test"), model.length, **options)
 
 
 def gradient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the inputs of each stored model by how sensitive its predictions are to them."""
     models = {model.model_name: model for model in read_saved_models(spark, data_dir)}
-    sensitivity = explain.input_sensitivity(_test_windows(spark, data_dir), models)
+    sensitivity = explain.input_sensitivity(WindowSet.cut(read_fleet(spark, data_dir, "test")), models)
     return explain.rank_inputs(sensitivity, ["model_name"])
 
 
 def timestep_importance(spark: SparkSession, data_dir: str, model_name: str = "net") -> DataFrame:
     """Show which of a window's time steps a stored model relies on, in each dataset."""
-    (model,) = read_saved_models(spark, data_dir, model_name)
-    return explain.step_sensitivity(_test_windows(spark, data_dir), model)
+    model, windows = _model_and_windows(spark, data_dir, model_name)
+    return explain.step_sensitivity(windows, model)
 
 
 def prediction_explanations(spark: SparkSession, data_dir: str, model_name: str = "net") -> DataFrame:
     """Explain every test prediction by its error and the weight of each input and time step."""
-    (model,) = read_saved_models(spark, data_dir, model_name)
-    return explain.explain_predictions(_test_windows(spark, data_dir), model).drop("split")
+    model, windows = _model_and_windows(spark, data_dir, model_name)
+    return explain.explain_predictions(windows, model).drop("split")
 
 
 def permutation_importance(
     spark: SparkSession, data_dir: str, model_name: str = "net", repeats: int = 10, seed: int = 42
 ) -> DataFrame:
     """Measure how much a stored model's error grows when each input is shuffled."""
-    (model,) = read_saved_models(spark, data_dir, model_name)
-    windows = _test_windows(spark, data_dir).materialized()
-    return explain.rank_inputs(explain.shuffled_errors(windows, model, repeats, seed))
+    model, windows = _model_and_windows(spark, data_dir, model_name, pack_rows=explain.SHUFFLE_PACK_ROWS)
+    return explain.rank_inputs(explain.shuffled_errors(windows.materialized(), model, repeats, seed))
 
 
 def shap_importance_linear(spark: SparkSession, data_dir: str, model_name: str = "linear") -> DataFrame:
     """Rank the inputs of a stored linear model by their mean absolute Shapley value."""
-    (model,) = read_saved_models(spark, data_dir, model_name)
-    if model.activation != "identity":
+    model, windows = _model_and_windows(spark, data_dir, model_name)
+    if not (isinstance(model, DenseModel) and model.activation == "identity"):
         raise ValueError(f"Model {model_name!r} is not linear; use shapley_values_sampled")
-    windows = _test_windows(spark, data_dir).materialized()
-    return explain.rank_inputs(explain.linear_shapley_importance(windows, model))
+    return explain.rank_inputs(explain.linear_shapley_importance(windows.materialized(), model))
 
 
 def shapley_values_sampled(
@@ -68,9 +74,8 @@ def shapley_values_sampled(
 
     Writes `shapley_importance`, each input's mean absolute value.
     """
-    (model,) = read_saved_models(spark, data_dir, model_name)
-    windows = _test_windows(spark, data_dir).materialized()
-    values = materialize(explain.shapley_values(windows, model, n_windows, seed))
+    model, windows = _model_and_windows(spark, data_dir, model_name)
+    values = materialize(explain.shapley_values(windows.materialized(), model, n_windows, seed))
     mean_absolute = values.groupBy("feature").agg(F.expr("avg(abs(shapley_value)) AS importance"))
     output = Output(spark, output_dir, "shapley_values_sampled")
     output.save_all(shapley_importance=explain.rank_inputs(mean_absolute))
@@ -91,8 +96,8 @@ def explanation_report(
     windows), `model_behavior`, `calibration_bins` and `failure_modes`.
     """
     output = Output(spark, output_dir, "explanation_report")
-    (model,) = read_saved_models(spark, data_dir, model_name)
-    windows = _test_windows(spark, data_dir).materialized()
+    model, windows = _model_and_windows(spark, data_dir, model_name, pack_rows=explain.SHUFFLE_PACK_ROWS)
+    windows = windows.materialized()
 
     def report_on_inputs() -> None:
         gradients = explain.input_sensitivity(windows, {model_name: model})

@@ -1,4 +1,4 @@
-"""Jobs that apply the stored models of the table `saved_models`."""
+"""Jobs that apply stored models: `model_name` is a name in `saved_models` or a trained model's path."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wearline.columns import CYCLE, ENGINE, SUBFLEET
 from wearline.functions.arrays import run_starts, with_arrays
 from wearline.models.dense import read_saved_models
+from wearline.models.families import find_model
 from wearline.models.window_set import KEY_FIELDS, WindowBatch, WindowSet
 from wearline.operators import errors
 from wearline.operators.metrics import evaluate
@@ -31,8 +32,8 @@ def batch_scoring(
 
     Writes `predictions` (returned), divided by dataset and split.
     """
-    (model,) = read_saved_models(spark, data_dir, model_name)
-    windows = WindowSet.cut(read_fleet(spark, data_dir), need_inputs=False, need_label=False)
+    model = find_model(spark, data_dir, model_name)
+    windows = WindowSet.cut(read_fleet(spark, data_dir), model.length, need_inputs=False, need_label=False)
     output = Output(spark, output_dir, "batch_scoring")
     return output.save("predictions", model.score(windows).drop("fold"), SUBFLEET)
 
@@ -42,13 +43,14 @@ def current_rul_ranking(spark: SparkSession, data_dir: str, model_name: str = "n
 
     An engine is judged by its latest window without a missing input; place 1 is the most urgent.
     """
-    (model,) = read_saved_models(spark, data_dir, model_name)
+    model = find_model(spark, data_dir, model_name)
 
     def score_latest(batch: WindowBatch) -> list[pa.RecordBatch]:
         newest = batch.take(np.append(run_starts(batch.keys, ENGINE)[1:], len(batch)) - 1)
         return [with_arrays(newest.keys, {"y_pred": model.predict(newest.values)})]
 
-    in_service = WindowSet.cut(read_fleet(spark, data_dir, "test"), label_offset=0, need_label=False)
+    fleet = read_fleet(spark, data_dir, "test")
+    in_service = WindowSet.cut(fleet, model.length, label_offset=0, need_label=False)
     latest = (
         in_service.flat_map(score_latest, f"{KEY_FIELDS}, y_pred double")
         .groupBy("dataset_id", "engine_id")

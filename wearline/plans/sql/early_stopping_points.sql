@@ -1,18 +1,7 @@
--- uses: logs
-WITH marked AS (
-    SELECT *, row_number() OVER run AS pos,
-           v IS NOT NULL AND coalesce(v < min(v) OVER (
-               run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS improves
-    FROM logs WHERE metric = 'val_loss'
-    WINDOW run AS (PARTITION BY run_id ORDER BY epoch_no)
-), stalled AS (
-    SELECT *, pos - max(if(improves, pos, 0)) OVER (PARTITION BY run_id ORDER BY epoch_no) AS stall
-    FROM marked
-), stopped AS (
-    SELECT *, min(if(stall = 20, epoch_no, NULL)) OVER (PARTITION BY run_id) AS stop_epoch FROM stalled
-)
+-- uses: stalls
 SELECT run_id, stop_epoch,
        max(epoch_no) FILTER (improves AND (epoch_no > stop_epoch) IS NOT TRUE) AS best_epoch,
        min(v) FILTER ((epoch_no > stop_epoch) IS NOT TRUE) AS best_val_loss,
        count(*) FILTER (epoch_no > stop_epoch) AS epochs_saved
-FROM stopped GROUP BY ALL
+FROM (SELECT *, min(if(stall = 20, epoch_no, NULL)) OVER (PARTITION BY run_id) AS stop_epoch FROM stalls)
+GROUP BY ALL

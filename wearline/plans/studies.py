@@ -9,7 +9,10 @@ from wearline.operators.series import Series
 from wearline.session import materialize
 from wearline.sources.tables import read_epoch_logs, read_importance_scores, read_table
 
-_IS_VALIDATION_LOSS = "metric = 'val_loss'"
+
+def _validation_losses(spark: SparkSession, data_dir: str) -> Series:
+    losses = read_table(spark, data_dir, "epoch_logs").where("metric = 'val_loss'")
+    return Series(losses, ["run_id"], "epoch_no", "log_id")
 
 
 def search_space_sampling(
@@ -23,7 +26,7 @@ def search_space_sampling(
 
 def trial_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay successive halving on logged trials to see which would have survived each budget."""
-    losses = read_epoch_logs(spark, data_dir).where(_IS_VALIDATION_LOSS)
+    losses = _validation_losses(spark, data_dir).current()
     return trials.replay_halving(read_table(spark, data_dir, "tuning_trials"), losses)
 
 
@@ -38,6 +41,11 @@ def optimization_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.best_so_far(read_table(spark, data_dir, "tuning_trials"))
 
 
+def trial_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the data behind each study's parallel-coordinates chart of settings and objective."""
+    return trials.parallel_coordinates(read_table(spark, data_dir, "tuning_trials"))
+
+
 def run_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every training run by the final and best value of each logged metric."""
     return training_logs.summarize_runs(read_epoch_logs(spark, data_dir))
@@ -52,8 +60,14 @@ def early_stopping_points(
     spark: SparkSession, data_dir: str, patience: int = training_logs.PATIENCE
 ) -> DataFrame:
     """Find where early stopping would end each logged run, and which epoch it would keep."""
-    losses = read_table(spark, data_dir, "epoch_logs").where(_IS_VALIDATION_LOSS)
-    return training_logs.stopping_points(Series(losses, ["run_id"], "epoch_no", "log_id"), patience)
+    return training_logs.stopping_points(_validation_losses(spark, data_dir), patience)
+
+
+def learning_rate_reductions(
+    spark: SparkSession, data_dir: str, patience: int = training_logs.PLATEAU_EPOCHS
+) -> DataFrame:
+    """Find the epochs at which a plateau would halve each logged run's learning rate."""
+    return training_logs.rate_reductions(_validation_losses(spark, data_dir), patience)
 
 
 def top_importances(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:

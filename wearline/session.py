@@ -31,8 +31,8 @@ class Setting:
 SEGMENT_BITS = Setting("spark.wearline.segmentBits", 12)
 # The largest measured table that is broadcast; anything larger is joined by a shuffle.
 BROADCAST_BYTES = Setting("spark.wearline.broadcastBytes", 32 << 20)
-# The most rows of one key that a shuffle sends to one task before the key counts as hot.
-HOT_KEY_ROWS = Setting("spark.wearline.hotKeyRows", 16384)
+# The most rows of one key that go to one task; a key with more is hot and is spread over many.
+HOT_KEY_ROWS = Setting("spark.wearline.hotKeyRows", 200_000)
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:

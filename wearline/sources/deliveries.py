@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.columns import CHANNELS, CYCLE, SENSORS, SETTINGS, SUBFLEET
+from wearline.columns import CHANNELS, SENSORS, SETTINGS, SUBFLEET
 from wearline.functions.scalar import array, is_finite, listed
 from wearline.operators.groups import join_groups
 from wearline.session import materialize, small_table
