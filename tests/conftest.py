@@ -15,12 +15,14 @@ from wearline.session import BROADCAST_BYTES, HOT_KEY_ROWS, SEGMENT_BITS, build_
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             # The tables are tiny, so the optimizing compiler would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # As on a cluster, the Python workers cannot import the library from the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -40,11 +42,14 @@ def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[Spa
         yield spark
     finally:
         for key, value in earlier.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-@pytest.fixture
-def strained(spark: SparkSession) -> Iterator[SparkSession]:
+@pytest.fixture(scope="session")
+def strained(spark: SparkSession) -> SparkSession:
     """A session in which small tables take the routes meant for huge, skewed ones."""
     settings = {
         SEGMENT_BITS.key: 4,
@@ -55,8 +60,10 @@ def strained(spark: SparkSession) -> Iterator[SparkSession]:
         "spark.sql.execution.arrow.maxRecordsPerBatch": 500,
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    with configured(spark, settings):
-        yield spark
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -97,7 +97,7 @@ def test_moments_merged_in_a_tree_equal_those_of_all_windows(strained, tiny_dir)
 
 def test_dealt_hands_hold_every_window_once(spark, tiny_dir):
     windows = WindowSet.cut(read_fleet(spark, tiny_dir, "train")).materialized()
-    counts = [hand.count() for hand in windows.dealt(least_per_task=50, most_per_task=200)]
+    counts = [hand.count() for hand in windows.dealt(least_per_task=400, most_per_task=200)]
     assert len(counts) > 1 and sum(counts) == windows.count()
 
 

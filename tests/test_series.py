@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows
 from tests.conftest import configured
 from wearline.operators.groups import join_groups
 from wearline.operators.ranking import number_rows, percentiles, scan_sorted
+from wearline.operators.rolling import frame_statistics
 from wearline.operators.running import Reach, Running
 from wearline.operators.series import Lag, Series
 from wearline.session import HOT_KEY_ROWS, SEGMENT_BITS, small_table
@@ -23,7 +24,7 @@ EVERY_AGGREGATE = {
 
 
 @pytest.fixture
-def rows(spark) -> DataFrame:
+def rows(strained) -> DataFrame:
     """Three series with gaps of every size, and long stretches without a value."""
     random = np.random.default_rng(1)
     records = [
@@ -31,7 +32,7 @@ def rows(spark) -> DataFrame:
         for key, n in (("long", 400), ("short", 3), ("single", 1))
         for index, position in enumerate(np.cumsum(random.choice([1, 1, 1, 1, 2, 64, 300], n)) - 200)
     ]
-    return small_table(spark, records, "name string, t bigint, x double").repartition(3)
+    return small_table(strained, records, "name string, t bigint, x double").repartition(3)
 
 
 def by_plain_windows(rows: DataFrame) -> DataFrame:
@@ -55,14 +56,14 @@ def test_running_aggregates_cross_range_partitions(strained, rows):
 
 
 @pytest.mark.parametrize(("bits", "offset"), [(2, 7), (7, 1), (7, 25), (9, 3), (9, 70), (20, 5)])
-def test_lags_reach_across_thin_segments(spark, rows, bits, offset):
+def test_lags_reach_across_thin_segments(strained, rows, bits, offset):
     expected = rows.selectExpr("*", f"lag(t, {offset}) OVER (PARTITION BY name ORDER BY t) AS earlier")
-    with configured(spark, {SEGMENT_BITS.key: bits}):
+    with configured(strained, {SEGMENT_BITS.key: bits}):
         assert_same_rows(Series(rows, ["name"], "t").scan({"earlier": Lag("t", offset)}), expected)
 
 
 def test_no_task_receives_a_long_series_or_a_flood_of_copies(spark):
-    endless = spark.range(60_000).selectExpr("1 AS name", "if(id < 40000, id, 7) AS t", "id AS version")
+    endless = spark.range(300_000).selectExpr("1 AS name", "if(id < 40000, id, 7) AS t", "id AS version")
     series = Series(endless, ["name"], "t", "version")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sizes = series.map_segments(
@@ -91,10 +92,19 @@ def test_a_hot_group_is_numbered_by_many_tasks(strained, rows):
 
 
 @pytest.mark.parametrize("hot_key_rows", [1, 10_000])
-def test_percentiles_are_exact(spark, rows, hot_key_rows):
+def test_percentiles_are_exact(strained, rows, hot_key_rows):
     percents = [0, 1, 50, 90, 100]
     expected = rows.groupBy("name").agg(
         F.count("x").alias("n"), *(F.percentile("x", p / 100).alias(f"p{p}") for p in percents)
     )
-    with configured(spark, {HOT_KEY_ROWS.key: hot_key_rows}):
+    with configured(strained, {HOT_KEY_ROWS.key: hot_key_rows}):
         assert_same_rows(percentiles(rows, ["name"], "x", percents), expected)
+
+
+@pytest.mark.parametrize("width", [2, 3, 5, 8, 13, 20, 33])
+def test_frames_of_any_width_are_described_exactly(width):
+    steps = np.random.default_rng(width).normal(1000, 1, (width, 500))
+    steps[np.arange(width), np.arange(width)] = np.nan
+    quantiles = np.percentile(steps, [0, 100, 50, 25, 75], axis=0)
+    expected = [steps.mean(axis=0), steps.std(axis=0, ddof=1), *quantiles]
+    np.testing.assert_allclose(list(frame_statistics(steps).values()), expected, rtol=1e-9)

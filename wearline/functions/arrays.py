@@ -15,9 +15,19 @@ def to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     return np.stack(vectors, axis=1, dtype=np.float64)
 
 
+def from_lists(lists: pa.ListArray, width: int) -> np.ndarray:
+    """A column of lists of equal `width`, shaped (rows, width)."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
+
+
 def to_arrow(values: np.ndarray) -> pa.Array:
     """A vector as a plain column; anything with more axes as one flattened list per row."""
-    flat = pa.array(values.ravel(), from_pandas=True)
+    numbers = values.ravel()
+    flat = pa.array(numbers)
+    if numbers.dtype.kind == "f":
+        # Several times faster than letting Arrow look for the NaNs.
+        is_valid = pa.py_buffer(np.packbits(~np.isnan(numbers), bitorder="little"))
+        flat = pa.Array.from_buffers(flat.type, len(flat), [is_valid, flat.buffers()[1]])
     if values.ndim == 1:
         return flat
     width = int(np.prod(values.shape[1:]))

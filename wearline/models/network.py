@@ -103,10 +103,13 @@ class Network(ArrayModel):
     def length(self) -> int:
         return self.architecture.length
 
-    def predict(self, values: np.ndarray, dropout: np.random.Generator | None = None) -> np.ndarray:
-        """With `dropout`, units are dropped as in training, which gives one Monte Carlo draw."""
-        outputs = [self._forward(part, dropout)[0] for part in _in_parts(values)]
-        return np.concatenate(outputs, dtype=np.float64) * self.label_spread + self.label_center
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        return self._in_cycles([self._forward(part)[0] for part in _in_parts(values)])
+
+    def draw(self, values: np.ndarray, n_draws: int, random: np.random.Generator) -> np.ndarray:
+        """Monte Carlo predictions with units dropped as in training, shaped (window, draw)."""
+        outputs = [self._forward(part, random, n_draws=n_draws)[0] for part in _in_parts(values)]
+        return self._in_cycles(outputs).reshape(len(values), n_draws)
 
     def gradient(self, values: np.ndarray) -> np.ndarray:
         passes = map(self._forward, _in_parts(values))
@@ -142,8 +145,15 @@ class Network(ArrayModel):
             row.label_spread,
         )
 
+    def _in_cycles(self, outputs: list[np.ndarray]) -> np.ndarray:
+        return np.concatenate(outputs, dtype=np.float64) * self.label_spread + self.label_center
+
     def _forward(
-        self, values: np.ndarray, random: np.random.Generator | None = None, training: bool = False
+        self,
+        values: np.ndarray,
+        random: np.random.Generator | None = None,
+        training: bool = False,
+        n_draws: int = 1,
     ) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]:
         """The outputs, and a function from their gradient to those of inputs and parameters."""
         architecture = self.architecture
@@ -168,6 +178,7 @@ class Network(ArrayModel):
             hidden_layer()
             through(_max_pooled)
         through(_averaged_over_time if architecture.convolutions else _flattened)
+        x = np.repeat(x, n_draws, axis=0)
         for _, rate in architecture.dense:
             hidden_layer()
             if random is not None and rate > 0:

@@ -101,8 +101,9 @@ class WindowSet:
         `label_offset` rows after its last. `opening_fold` is the fold of its first row.
         """
         packer = _Packer(length, label_offset, need_inputs, need_label, pack_rows)
-        columns = [*INPUTS, "rul", f"int({fold}) AS fold"]
-        return cls(fleet.map_segments(packer.pack, columns, length - 1 + label_offset), length)
+        in_folds = fleet.transform(lambda rows: rows.withColumn("fold", F.expr(fold)))
+        packs = in_folds.map_segments(packer.pack, [*INPUTS, "rul", "fold"], length - 1 + label_offset)
+        return cls(packs, length)
 
     def materialized(self) -> WindowSet:
         """The same windows, computed once for work that passes over them repeatedly."""
@@ -250,7 +251,7 @@ class _Packer:
     def pack(self, batch: SegmentBatch) -> pa.RecordBatch:
         """Cut the own rows into packs, each led by the earlier rows that its windows reach."""
         inputs = batch.matrix(INPUTS)
-        cycles, folds, labels = map(batch.column, ("cycle_no", "fold", "rul"))
+        cycles, folds, labels = batch.positions, batch.column("fold").astype(np.int32), batch.column("rul")
         reach = self.length - 1 + self.label_offset
         opening = np.arange(len(batch)) - np.minimum(batch.rows_before, reach)
 
@@ -272,7 +273,8 @@ class _Packer:
 
         return pa.record_batch(
             {
-                **{name: batch.rows.column(name).take(heads) for name in (*CYCLE, "fold")},
+                **{name: batch.rows.column(name).take(heads) for name in CYCLE},
+                "fold": folds[heads],
                 "opening_fold": folds[opening[heads]],
                 "n_rows": list(map(len, packs)),
                 "n_windows": list(map(len, labeled)),

@@ -53,7 +53,7 @@ def align_cycles(
     """
 
     def align(batch: SegmentBatch) -> pa.RecordBatch:
-        values, positions = batch.matrix(channels), batch.column(batch.order)
+        values, positions = batch.matrix(channels), batch.positions
         known_before = batch.fill_forward(batch.lag(values))
         gaps = np.diff(positions, prepend=positions[0]) - 1
         n_inserted = np.where((batch.rows_before > 0) & (0 < gaps) & (gaps <= max_gap), gaps, 0)
@@ -94,7 +94,7 @@ def repair(
         z_scores = ratio(sound - statistics["mean"][batch.segment], statistics["std"][batch.segment])
         sound[(np.abs(z_scores) - z_limit > _MARGIN) & np.isin(channels, despiked)] = np.nan
 
-        position = batch.matrix([batch.order])
+        position = batch.positions[:, None].astype(float)
         points = np.hstack([sound, np.where(np.isnan(sound), np.nan, position)])
         left, left_at = np.hsplit(batch.fill_forward(points), 2)
         right, right_at = np.hsplit(batch.fill_backward(points), 2)

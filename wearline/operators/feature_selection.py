@@ -22,7 +22,7 @@ from wearline.operators.series import Series
 
 def _candidates(batch: SegmentBatch, features: Features, config: FeatureConfig) -> Features:
     """Every single feature by name: the counter, each channel, and the likes of `sensor4_diff_1`."""
-    named = {batch.order: batch.column(batch.order).astype(float)}
+    named = {batch.order: batch.positions.astype(float)}
     for name, values in features.items():
         if values.ndim == 2:
             suffix = "" if name == "reading" else f"_{name}"

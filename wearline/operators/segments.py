@@ -15,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wearline.functions.arrays import run_numbers, run_starts, to_matrix, with_arrays
+from wearline.functions.arrays import from_lists, run_numbers, run_starts, with_arrays
 from wearline.operators.running import SEGMENT, Reach, Running
 
 CONTEXT = "_context"
+# A row's numbers travel as one array, because Spark's Arrow writer pays for each column of each row.
+VALUES = "_values"
 
-# Numbers reach a segment as extra rows without a position: (topic, slot, number).
+# Other numbers reach a segment as notes: extra rows with a topic, no position, and (slot, number).
 NOTE_FIELDS = "_topic string, _slot bigint, _number double"
 
 # How each kind of contribution combines over the segments of a series.
@@ -38,7 +40,7 @@ class SegmentBatch:
     A segment may begin with context rows, copied from before it; `is_own` tells them apart.
     """
 
-    def __init__(self, batch: pa.RecordBatch, keys: Sequence[str], order: str):
+    def __init__(self, batch: pa.RecordBatch, keys: Sequence[str], order: str, columns: Sequence[str]):
         segment = run_numbers(run_starts(batch, [*keys, SEGMENT]), batch.num_rows)
         is_note = batch.column(order).is_null().to_numpy(zero_copy_only=False)
         self._notes, self._note_segments = batch.filter(is_note), segment[is_note]
@@ -54,17 +56,21 @@ class SegmentBatch:
         self.starts = np.flatnonzero(np.diff(self.segment, prepend=-1))
         self.ends = np.append(self.starts[1:], len(current))
         self.rows_before = np.arange(len(current)) - self.starts[self.segment]
-        self.is_own = ~self.column(CONTEXT)
+        self.is_own = ~self.rows.column(CONTEXT).to_numpy(zero_copy_only=False)
+        self.positions = self.rows.column(order).to_numpy()
+        self._columns = list(columns)
+        self._values = from_lists(self.rows.column(VALUES), len(columns))
         self.contributions: dict[str, np.ndarray] = {}
 
     def __len__(self) -> int:
         return self.rows.num_rows
 
     def column(self, name: str) -> np.ndarray:
-        return self.rows.column(name).to_numpy(zero_copy_only=False)
+        return self._values[:, self._columns.index(name)]
 
     def matrix(self, columns: Sequence[str]) -> np.ndarray:
-        return to_matrix(self.rows, columns)
+        """A copy of `columns`, shaped (row, column)."""
+        return self._values.take([self._columns.index(name) for name in columns], axis=1)
 
     def own_parts(self, values: np.ndarray) -> list[np.ndarray]:
         """The own rows of each segment."""
@@ -106,11 +112,8 @@ class SegmentBatch:
         result = np.array(otherwise, dtype=np.float64, order="C")
         if self._notes.num_rows:
             on_topic = pc.equal(self._notes.column("_topic"), topic).to_numpy(zero_copy_only=False)
-            slots, numbers = (
-                self._notes.column(name).to_numpy(zero_copy_only=False)[on_topic]
-                for name in ("_slot", "_number")
-            )
-            result.reshape(len(result), -1)[self._note_segments[on_topic], slots] = numbers
+            slots, numbers = from_lists(self._notes.column(VALUES), 2)[on_topic].T
+            result.reshape(len(result), -1)[self._note_segments[on_topic], slots.astype(int)] = numbers
         return result
 
     def per_row(self, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -128,7 +131,7 @@ class SegmentBatch:
         segments = self.rows.select([*self.keys, SEGMENT]).take(self.starts)
         notes = []
         for topic, numbers in self.contributions.items():
-            segment, slot = np.indices(numbers.shape).reshape(2, -1)
+            segment, slot = np.divmod(np.arange(numbers.size), numbers[0].size)
             rows = segments.take(segment).append_column("_topic", pa.repeat(topic, len(slot)))
             notes.append(with_arrays(rows, {"_slot": slot, "_number": numbers.ravel()}))
         return notes
@@ -140,9 +143,10 @@ class SegmentBatch:
         return self.given(topic, np.full(contribution.shape, np.nan))
 
     def _fill(self, values: np.ndarray, kind: str, entries: np.ndarray, exits: np.ndarray) -> np.ndarray:
-        filled = np.array(values, dtype=np.float64, order="C")
+        """Values along a third axis, if there is one, are taken to be missing together."""
+        filled = np.atleast_3d(np.array(values, dtype=np.float64, order="C"))
         filled[~self.is_own] = np.nan
-        is_hole = np.isnan(filled)
+        is_hole = np.isnan(filled[..., 0])
         rows, columns = np.nonzero(is_hole)
         is_hole[entries] = False
         row_numbers = np.arange(len(self), dtype=np.int32)[:, None]
@@ -152,6 +156,6 @@ class SegmentBatch:
             sources = np.minimum.accumulate(np.where(is_hole, len(self), row_numbers)[::-1])[::-1]
         filled[rows, columns] = within_segment = filled[sources[rows, columns], columns]
         carried = self._carry(kind, filled[exits])
-        rows, columns = rows[np.isnan(within_segment)], columns[np.isnan(within_segment)]
-        filled[rows, columns] = carried[self.segment[rows], columns]
-        return filled
+        is_open = np.isnan(within_segment[:, 0])
+        filled[rows[is_open], columns[is_open]] = carried[self.segment[rows[is_open]], columns[is_open]]
+        return filled.reshape(values.shape)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from threading import Lock
 
 import pyarrow as pa
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from wearline.functions.arrays import run_starts
-from wearline.functions.scalar import listed
+from wearline.functions.scalar import array, listed
 from wearline.operators.groups import Measured, join_groups, latest, measure
 from wearline.operators.running import SEGMENT, Reach, Running, carries, merge_carries
-from wearline.operators.segments import CARRIES, CONTEXT, NOTE_FIELDS, SegmentBatch
+from wearline.operators.segments import CARRIES, CONTEXT, NOTE_FIELDS, VALUES, SegmentBatch
 from wearline.session import HOT_KEY_ROWS, SEGMENT_BITS, concurrently, materialize
 
 # Context normally comes from this many last positions of a segment: the bits of one bigint.
@@ -35,6 +36,8 @@ _TAIL = 64
 # Results can be many times as wide as their input, so batches stay small whatever Spark sends.
 _BATCH_ROWS = 5000
 
+_Kernel = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Lag:
@@ -88,13 +91,13 @@ class Series:
         self._known_layout: _Layout | None = None
         self._layout_lock = Lock()
 
-    def restrict(self, choose: Callable[[DataFrame], DataFrame]) -> Series:
-        """Fewer series or positions. `choose` must treat all versions of a position alike."""
-        return Series(choose(self.rows), self.keys, self.order, self.version)
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
+        """Other columns or fewer rows. `change` must keep or drop all versions of a position alike."""
+        return Series(change(self.rows), self.keys, self.order, self.version)
 
     def where(self, condition: str) -> Series:
         """The series or positions whose key columns meet a SQL condition."""
-        return self.restrict(lambda rows: rows.where(condition))
+        return self.transform(lambda rows: rows.where(condition))
 
     def current(self) -> DataFrame:
         """One row per position, in no particular layout."""
@@ -146,7 +149,7 @@ class Series:
         lookback: int = 0,
         given: Sequence[Callable[[DataFrame], DataFrame]] = (),
     ) -> DataFrame:
-        """Apply `compute` to batches of segments with `columns` and `lookback` rows of context.
+        """Apply `compute` to batches of segments with the numeric `columns` and `lookback` rows of context.
 
         This is for work on many channels at once, where window functions need hundreds of frames
         and generate more code than the JVM will compile.
@@ -157,54 +160,44 @@ class Series:
         """
         layout = self._layout(lookback)
         identity = [*self._segment_keys, self.order, *filter(None, [self.version])]
-        rows = self._tagged().selectExpr(*dict.fromkeys([*identity, *columns]))
+        named = self._tagged().selectExpr(*dict.fromkeys([*identity, *columns]))
+        rows = named.selectExpr(*identity, f"{array(f'double({c})' for c in columns)} AS {VALUES}")
+        view = partial(SegmentBatch, keys=self.keys, order=self.order, columns=columns)
         with_context = self._with_context(rows, lookback)
 
         # A dry run on one blank row tells the result's schema and whether anything is carried.
-        blank = SegmentBatch(_blank_row(with_context), self.keys, self.order)
+        blank = view(_blank_row(with_context, len(columns)))
         schema = from_arrow_schema(compute(blank).schema).toDDL()
 
+        def record(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+            segments = view(batch)
+            compute(segments)
+            return segments.contributions_as_notes()
+
         notes: list[DataFrame] = []
         if layout.has_long_series:
             if given:
-                current = materialize(self._current_long_rows(rows))
+                current = materialize(self._current_long_rows(named))
                 hand_outs = (partial(self._hand_out, describe, current) for describe in given)
                 notes = concurrently(self.spark, *hand_outs)
             if blank.contributions:
                 long_rows = self._with_context(rows, lookback, only_long=True)
-                notes.append(self._carried_notes(long_rows, notes, compute))
-        return self._run(with_context, notes, lambda batch: [compute(batch)], schema)
+                notes.append(self._carried_notes(long_rows, notes, record))
+        return self._run(with_context, notes, lambda batch: [compute(view(batch))], schema)
 
-    def _run(
-        self,
-        rows: DataFrame,
-        notes: Sequence[DataFrame],
-        compute: Callable[[SegmentBatch], Iterable[pa.RecordBatch]],
-        schema: str,
-    ) -> DataFrame:
+    def _run(self, rows: DataFrame, notes: Sequence[DataFrame], kernel: _Kernel, schema: str) -> DataFrame:
         """Shuffle rows and notes together by segment, so that the notes need no join."""
-        keys, order = self.keys, self.order
         for table in notes:
-            rows = rows.unionByName(table, allowMissingColumns=True)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _whole_runs(batches, [*keys, SEGMENT]):
-                yield from compute(SegmentBatch(batch, keys, order))
-
-        newest_first = [F.desc(self.version)] if self.version else []
+            as_rows = table.selectExpr(*self._segment_keys, "_topic", f"array(_slot, _number) AS {VALUES}")
+            rows = rows.unionByName(as_rows, allowMissingColumns=True)
+        keys, newest_first = self._segment_keys, [F.desc(self.version)] if self.version else []
         return (
-            rows.repartition(*self._segment_keys)
-            .sortWithinPartitions(*self._segment_keys, order, *newest_first)
-            .mapInArrow(run, schema)
+            rows.repartition(*keys)
+            .sortWithinPartitions(*keys, self.order, *newest_first)
+            .mapInArrow(lambda batches: chain.from_iterable(map(kernel, _whole_runs(batches, keys))), schema)
         )
 
-    def _carried_notes(
-        self, rows: DataFrame, notes: Sequence[DataFrame], compute: Callable[[SegmentBatch], object]
-    ) -> DataFrame:
-        def record(batch: SegmentBatch) -> list[pa.RecordBatch]:
-            compute(batch)
-            return batch.contributions_as_notes()
-
+    def _carried_notes(self, rows: DataFrame, notes: Sequence[DataFrame], record: _Kernel) -> DataFrame:
         schema = f"{rows.select(self._segment_keys).schema.toDDL()}, {NOTE_FIELDS}"
         by_kind = " ".join(
             f"WHEN '{kind}' THEN {carry.across_segments([*self.keys, '_topic', '_slot'], '_number')}"
@@ -306,9 +299,10 @@ class Series:
         return _Layout(notable, reach)
 
 
-def _blank_row(rows: DataFrame) -> pa.RecordBatch:
-    schema = to_arrow_schema(rows.schema)
-    return pa.record_batch([pa.array([0]).cast(field.type) for field in schema], names=schema.names)
+def _blank_row(rows: DataFrame, n_values: int) -> pa.RecordBatch:
+    fields = to_arrow_schema(rows.drop(VALUES).schema)
+    zeros = {field.name: pa.array([0]).cast(field.type) for field in fields}
+    return pa.record_batch({**zeros, VALUES: [[0.0] * n_values]})
 
 
 def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
