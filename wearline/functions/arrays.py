@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,15 @@ def or_zero(values: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(values), 0.0, values)
 
 
+def portions(batches: Iterable[pa.RecordBatch], weight: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices in which the column `weight` adds up to about `size`; weightless rows are left out."""
+    for batch in batches:
+        batch = batch.filter(batch.column(weight).to_numpy() > 0)
+        numbers = np.cumsum(batch.column(weight).to_numpy()) // size
+        _, firsts, lengths = np.unique(numbers, return_index=True, return_counts=True)
+        yield from map(batch.slice, firsts, lengths)
+
+
 def run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The index of the first row of each run of rows with equal, non-null `keys`."""
     is_start = np.zeros(batch.num_rows, dtype=bool)

@@ -67,6 +67,10 @@ class ArrayModel:
         """Each prediction's derivative by each of its scaled values, shaped like `values`."""
         raise NotImplementedError
 
+    def draw(self, values: np.ndarray, n_draws: int, random: np.random.Generator) -> np.ndarray:
+        """Repeated stochastic predictions, shaped (window, draw); all equal if nothing is random."""
+        return np.repeat(self.predict(values)[:, None], n_draws, axis=1)
+
     def predict_mixed(self, values: np.ndarray, others: np.ndarray, keep: np.ndarray) -> np.ndarray:
         """Predictions with some inputs taken from `others`, shaped (window, mixture).
 

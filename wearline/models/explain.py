@@ -20,6 +20,7 @@ from wearline.functions.scalar import name_array, seeded_hash
 from wearline.models.base import ArrayModel
 from wearline.models.window_set import KEY_FIELDS, WindowBatch, WindowSet
 from wearline.operators.groups import top_per_group
+from wearline.operators.uncertainty import with_confidence
 
 INPUT_ORDER = f"array_position({name_array(INPUTS)}, feature)"
 _FEATURE = f"{name_array(INPUTS)}[slot] AS feature"
@@ -56,6 +57,25 @@ def explain_predictions(windows: WindowSet, model: ArrayModel) -> DataFrame:
     )
 
 
+def prediction_confidence(
+    windows: WindowSet, model: ArrayModel, n_draws: int = 10, seed: int = 42
+) -> DataFrame:
+    """Each prediction with `n_draws` stochastic repeats (Monte Carlo dropout) and their confidence."""
+
+    def predict(batch: WindowBatch) -> dict[str, np.ndarray]:
+        random = np.random.default_rng([seed, len(batch)])
+        return {"y_pred": model.predict(batch.values), "draws": model.draw(batch.values, n_draws, random)}
+
+    return with_confidence(windows.map(predict, "y_pred double, draws array<double>").drop("fold"))
+
+
+def analyze_first(windows: WindowSet, model: ArrayModel, n: int) -> DataFrame:
+    """`explain_predictions` of the first `n` windows, each with its `confidence`."""
+    first = windows.leading(n).materialized()
+    confidence = prediction_confidence(first, model).select(*CYCLE, "confidence")
+    return explain_predictions(first, model).join(confidence, CYCLE).orderBy(CYCLE).limit(n)
+
+
 def _sensitivity_sums(windows: WindowSet, models: Mapping[str, ArrayModel]) -> DataFrame:
     """Per batch, model and dataset: `n` windows and their summed sensitivities by input and step."""
 

@@ -169,9 +169,10 @@ STRATEGIES: dict[str, Callable[..., Folds]] = {
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """Each validated fold's model, or None if it had no window to learn from."""
+    """Each validated fold's scaler and model; the model is None if it had no window to learn from."""
 
     folds: Folds
+    scalers: Mapping[int, Scaler]
     models: Mapping[int, Model | None]
 
     @classmethod
@@ -180,7 +181,7 @@ class CrossValidation:
         sources = list(folds.fitted_on.values())
         scalers = scaler.fit_each(folds.windows.rows(), [f"fold IN ({listed(map(str, s))})" for s in sources])
         models = learner.fit(folds.windows, list(map(FitTask, sources, scalers)))
-        return cls(folds, dict(zip(folds.fitted_on, models, strict=True)))
+        return cls(folds, *(dict(zip(folds.fitted_on, fitted, strict=True)) for fitted in (scalers, models)))
 
     def validation_scores(self) -> DataFrame:
         """Each window that lies wholly within a validated fold, as scored by that fold's model."""

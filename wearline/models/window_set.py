@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, ENGINE, INPUTS, WINDOW_LENGTH
-from wearline.functions.arrays import stack_windows, with_arrays
+from wearline.functions.arrays import portions, stack_windows, with_arrays
 from wearline.functions.scalar import listed, seeded_hash
 from wearline.operators.groups import join_groups
 from wearline.operators.segments import SegmentBatch
@@ -31,7 +31,7 @@ KEY_FIELDS = "dataset_id bigint, split string, engine_id bigint, cycle_no bigint
 
 _BATCH_WINDOWS = 2048
 # How many partial results one task, or finally the application, merges.
-_FAN_IN = 48
+_FAN_IN = 16
 _BLOCKS_PER_TASK = 128
 
 
@@ -113,6 +113,10 @@ class WindowSet:
         """The windows whose engine, `fold` and `opening_fold` meet a SQL condition."""
         return replace(self, packs=self.packs.where(condition))
 
+    def leading(self, n: int) -> WindowSet:
+        """A few packs that hold the first `n` windows in key order, and possibly more."""
+        return replace(self, packs=self.packs.where("n_windows > 0").orderBy(CYCLE).limit(n))
+
     def in_folds(self, folds: Iterable[int]) -> WindowSet:
         return replace(self, packs=self.packs.where(F.col("fold").isin(sorted(set(folds)))))
 
@@ -191,7 +195,7 @@ class WindowSet:
         """Merge, key by key, the (key, value) pairs that `summarize` makes of a task's batches.
 
         This is for statistics whose size is set by the model, not by the data. They are merged in a
-        tree, so that no process receives more than a few dozen partial results; `n_keys` tells how
+        tree, so that no process receives more than a handful of partial results; `n_keys` tells how
         many large values each task gives.
         """
         length = self.length
@@ -287,11 +291,7 @@ class _Packer:
 
 
 def _unpack(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[WindowBatch]:
-    for batch in batches:
-        batch = batch.filter(batch.column("n_windows").to_numpy() > 0)
-        portions = np.cumsum(batch.column("n_windows").to_numpy()) // _BATCH_WINDOWS
-        for _, first, n_packs in zip(*np.unique(portions, return_index=True, return_counts=True)):
-            yield _windows_of(batch.slice(first, n_packs), length)
+    return (_windows_of(packs, length) for packs in portions(batches, "n_windows", _BATCH_WINDOWS))
 
 
 def _input_rows(packs: pa.RecordBatch) -> list[np.ndarray]:

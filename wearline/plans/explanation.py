@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import CYCLE
 from wearline.models import explain
 from wearline.models.base import ArrayModel
 from wearline.models.dense import DenseModel, read_saved_models
@@ -125,7 +124,7 @@ def explanation_report(
         scored = materialize(model.score(windows).withColumn("model_name", F.lit(model_name)))
         bins = output.save("calibration_bins", errors.calibration(scored, keys))
         output.save_all(
-            sample_analyses=explain.explain_predictions(windows, model).orderBy(CYCLE).limit(n_samples),
+            sample_analyses=lambda: explain.analyze_first(windows, model, n_samples),
             model_behavior=errors.behavior(scored, keys, bins),
             failure_modes=lambda: errors.large_errors(scored, keys),
         )

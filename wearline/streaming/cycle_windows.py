@@ -18,35 +18,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wearline.columns import CHANNELS
-from wearline.functions.arrays import run_starts, stack_windows, to_matrix
+from wearline.functions.arrays import portions, run_starts, stack_windows, to_matrix, with_arrays
 from wearline.sources.tables import HAS_CYCLE
 
 LIVE_ENGINE = ["dataset_id", "engine_id"]
-
-# A message inside a task. `arrived` is its arrival time in microseconds.
-MESSAGE = np.dtype(
-    [("cycle_no", "i8"), ("arrived", "i8"), ("message_id", "i8"), ("channels", "f8", len(CHANNELS))]
-)
+# The order of arrival; `arrived` is the arrival time in microseconds.
+ARRIVAL = ["arrived", "message_id"]
 
 _BLOCK_BITS = 10
 _BLOCK = [*LIVE_ENGINE, "block"]
-
-# Takes windows of `MESSAGE`, shaped (window, step), to result columns of equal length.
-Describe = Callable[[np.ndarray], dict[str, np.ndarray | list]]
+_ENGINE_FIELDS = "dataset_id bigint, engine_id bigint"
+_WINDOW_FIELDS = f"{_ENGINE_FIELDS}, cycle_no bigint, arrived bigint, message_id bigint"
+_BATCH_WINDOWS = 2048
+_MESSAGE = np.dtype([(name, "i8") for name in ("cycle_no", *ARRIVAL)] + [("channels", "f8", len(CHANNELS))])
 
 
-def completed_windows(messages: DataFrame, length: int, describe: Describe, fields: str) -> DataFrame:
-    """The engine and the `fields` that `describe` makes of each newly completed window.
+def completed_windows(
+    messages: DataFrame, length: int, describe: Callable[[np.ndarray], dict[str, np.ndarray]], fields: str
+) -> DataFrame:
+    """One row, exactly once, for each window of `length` consecutive cycles that has fully arrived.
 
-    A window is the `length` cycles numbered up to some cycle. Each is reported exactly once.
+    It holds the engine, the last `cycle_no`, the `ARRIVAL` of the message that completed the window,
+    and the `fields` that `describe` makes of model inputs shaped (window, step, input).
     """
     if not 1 <= length <= 1 << _BLOCK_BITS:
         raise ValueError(f"The window length must lie from 1 to {1 << _BLOCK_BITS}")
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "n_windows", _BATCH_WINDOWS):
+            runs = zip(batch["messages"].to_pylist(), batch["starts"].to_pylist(), strict=True)
+            windows = np.concatenate(
+                [stack_windows(_decode(run), np.frombuffer(starts, np.int64), length) for run, starts in runs]
+            )
+            last_step = np.lexsort((windows["message_id"], windows["arrived"]))[:, -1]
+            completing = windows[np.arange(len(windows)), last_step]
+            head = {"cycle_no": windows["cycle_no"][:, -1], **{name: completing[name] for name in ARRIVAL}}
+            inputs = np.concatenate([windows["cycle_no"][..., None], windows["channels"]], axis=2)
+            engines = batch.select(LIVE_ENGINE).take(np.arange(len(batch)).repeat(batch["n_windows"]))
+            yield with_arrays(engines, head | describe(inputs))
+
     blocks = (
         f"sequence(shiftright(cycle_no, {_BLOCK_BITS}),"
         f" shiftright(coalesce(try_add(cycle_no, {length - 1}), cycle_no), {_BLOCK_BITS}))"
     )
-    engine_fields = "dataset_id bigint, engine_id bigint"
     return (
         messages.where(HAS_CYCLE)
         .selectExpr(
@@ -57,63 +71,69 @@ def completed_windows(messages: DataFrame, length: int, describe: Describe, fiel
             "message_id",
             *CHANNELS,
         )
-        .mapInArrow(_bundle, f"{engine_fields}, block bigint, messages binary")
+        .mapInArrow(_bundle, f"{_ENGINE_FIELDS}, block bigint, messages binary")
         .groupBy(_BLOCK)
         .applyInPandasWithState(
-            _BlockTracker(length, describe).update,
-            f"{engine_fields}, {fields}",
+            _BlockTracker(length).update,
+            f"{_ENGINE_FIELDS}, n_windows bigint, messages binary, starts binary",
             "seen binary, waiting binary",
             "append",
             GroupStateTimeout.NoTimeout,
         )
+        .mapInArrow(spell_out, f"{_WINDOW_FIELDS}, {fields}")
     )
 
 
-def _first_arrivals(messages: np.ndarray) -> np.ndarray:
-    """The first message of each cycle, in cycle order."""
-    ordered = messages[np.lexsort([messages[name] for name in ("message_id", "arrived", "cycle_no")])]
-    return ordered[np.unique(ordered["cycle_no"], return_index=True)[1]]
+def _decode(blob: bytes) -> np.ndarray:
+    return np.frombuffer(blob, _MESSAGE)
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block ahead of the shuffle, which also removes floods of repeated messages."""
     for batch in filter(len, batches):
-        batch = batch.sort_by([(key, "ascending") for key in _BLOCK])
-        messages = np.empty(batch.num_rows, MESSAGE)
-        for name in ("cycle_no", "arrived", "message_id"):
+        batch = batch.sort_by([(key, "ascending") for key in (*_BLOCK, "cycle_no", *ARRIVAL)])
+        batch = batch.take(run_starts(batch, [*_BLOCK, "cycle_no"]))
+        messages = np.empty(batch.num_rows, _MESSAGE)
+        for name in ("cycle_no", *ARRIVAL):
             messages[name] = batch.column(name).to_numpy()
         messages["channels"] = to_matrix(batch, CHANNELS)
         starts = run_starts(batch, _BLOCK)
-        bundles = [_first_arrivals(part).tobytes() for part in np.split(messages, starts[1:])]
+        bundles = [part.tobytes() for part in np.split(messages, starts[1:])]
         yield batch.select(_BLOCK).take(starts).append_column("messages", pa.array(bundles))
 
 
+def _first_arrivals(messages: np.ndarray) -> np.ndarray:
+    """The first message of each cycle, in cycle order."""
+    ordered = messages[np.lexsort([messages[name] for name in ("message_id", "arrived", "cycle_no")])]
+    return ordered[np.unique(ordered["cycle_no"], return_index=True)[1]]
+
+
 @dataclass(frozen=True)
 class _BlockTracker:
     """Follows the windows that end in one block, and so the cycles from `length - 1` before it."""
 
     length: int
-    describe: Describe
 
     def update(
         self, key: tuple[int, int, int], frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        dataset_id, engine_id, block = key
+        """Yield the messages at hand and where the newly completed windows start among them."""
+        *engine, block = key
         reach = self.length - 1
         first_cycle, span = (int(block) << _BLOCK_BITS) - reach, (1 << _BLOCK_BITS) + reach
         seen_bits, waiting = state.get if state.exists else (bytes(span), b"")
         was_seen = np.unpackbits(np.frombuffer(seen_bits, np.uint8), count=span).astype(bool)
 
-        known = np.frombuffer(waiting, MESSAGE)
+        known = _decode(waiting)
         for frame in frames:
-            arrivals = np.frombuffer(b"".join(frame["messages"]), MESSAGE)
+            arrivals = _decode(b"".join(frame["messages"]))
             unseen = arrivals[~was_seen[arrivals["cycle_no"] - first_cycle]]
             known = _first_arrivals(np.concatenate([known, unseen]))
         slots = known["cycle_no"] - first_cycle
         is_seen = was_seen.copy()
         is_seen[slots] = True
 
-        frame_of_ones = np.ones(self.length, dtype=int)
+        frame_of_ones = np.ones(self.length)
         was_complete, is_complete = (
             np.convolve(seen, frame_of_ones, "valid") == self.length for seen in (was_seen, is_seen)
         )
@@ -122,5 +142,7 @@ class _BlockTracker:
 
         starts = np.searchsorted(slots, np.flatnonzero(is_complete & ~was_complete))
         if len(starts):
-            results = self.describe(stack_windows(known, starts, self.length))
-            yield pd.DataFrame({"dataset_id": dataset_id, "engine_id": engine_id, **results})
+            yield pd.DataFrame(
+                [(*engine, len(starts), known.tobytes(), starts.tobytes())],
+                columns=[*LIVE_ENGINE, "n_windows", "messages", "starts"],
+            )
