@@ -69,6 +69,19 @@ def run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str], size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted batches into ones of about `size` rows that divide no run of equal keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in (whole.slice(first, size) for whole in batches for first in range(0, len(whole), size)):
+        last_start = run_starts(batch, keys)[-1]
+        if last_start > 0 or (held and held[0].select(keys)[:1] != batch.select(keys)[:1]):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def run_numbers(starts: np.ndarray, n_rows: int) -> np.ndarray:
     """For each row, which of the runs beginning at `starts` it belongs to."""
     return np.repeat(np.arange(len(starts)), np.diff(starts, append=n_rows))

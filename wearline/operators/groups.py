@@ -16,6 +16,8 @@ from wearline.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
 # hundred-thousandth of the rows and is joined unsalted, with the same result.
 _MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 4096
+# Up to here, one task finishes sooner than a shuffle to several.
+_FEW_ROWS = 20_000
 
 
 def top_per_group(
@@ -61,7 +63,7 @@ class Measured:
 
     def compact(self) -> DataFrame:
         """The rows; if they are few, in one partition, so that work on them needs no shuffles."""
-        return self.rows.coalesce(1) if self.fits_one_task else self.rows
+        return self.rows.coalesce(1) if self.fits_one_task and self["n_rows"] <= _FEW_ROWS else self.rows
 
 
 def measure(rows: DataFrame, **totals: str) -> Measured:

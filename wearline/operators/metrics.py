@@ -59,7 +59,7 @@ _LABEL_GUARD = "1e-8"
 
 _SKEWNESS = f"if({varies('error')}, skewness(error), NULL)"
 _KURTOSIS = f"if({varies('error')}, kurtosis(error), NULL)"
-_TRUE_STEP, _PRED_STEP = "(y_true - previous_true)", "(y_pred - previous_pred)"
+_TRUE_STEP, _PRED_STEP = "(y_true - y_true_previous)", "(y_pred - y_pred_previous)"
 
 # Metrics that are plain aggregates of the rows.
 _PLAIN = {
@@ -100,20 +100,18 @@ _ORDERED = {
         " / count(*)"
     ),
     "error_autocorrelation": "coalesce({}, 0D)".format(
-        correlation("(previous_true - previous_pred)", "if(position > 0, error, NULL)")
+        correlation("(y_true_previous - y_pred_previous)", "if(position > 0, error, NULL)")
     ),
 }
 
 # Aggregates that need each error's rank.
-_FROM_ERROR_RANKS = {
-    "median_error": distribution_quantile("error", 50),
-    "error_iqr": f"{distribution_quantile('error', 75)} - {distribution_quantile('error', 25)}",
-}
+_Q1, _MEDIAN, _Q3 = (distribution_quantile("error", part, 4, "error_below") for part in (1, 2, 3))
+_FROM_ERROR_RANKS = {"median_error": _MEDIAN, "error_iqr": f"{_Q3} - {_Q1}"}
 _SPEARMAN = "spearman_correlation"
 _NEIGHBORS = {
     "position": POSITION,
-    "previous_true": Running("nearest", "y_true", Reach.BEFORE),
-    "previous_pred": Running("nearest", "y_pred", Reach.BEFORE),
+    "y_true_previous": Running("nearest", "y_true", Reach.BEFORE),
+    "y_pred_previous": Running("nearest", "y_pred", Reach.BEFORE),
 }
 
 
@@ -177,21 +175,9 @@ def _chosen(formulas: Mapping[str, str], metrics: Sequence[str]) -> list[Column]
 def _evaluate_in_one_task(
     rows: DataFrame, keys: list[str], metrics: Sequence[str], order: list[str]
 ) -> DataFrame:
-    """One shuffle. Catalyst drops the windows and sorts that the chosen metrics do not use."""
-    group = f"PARTITION BY {listed(keys)}"
-    in_order = f"OVER ({group} ORDER BY {listed(order)})"
-    ranked = with_error(rows).selectExpr(
-        "*",
-        f"row_number() {in_order} - 1 AS position",
-        f"lag(y_true) {in_order} AS previous_true",
-        f"lag(y_pred) {in_order} AS previous_pred",
-        f"count(*) {Reach.WHOLE.over(keys, listed(order))} AS n",
-        f"{rank_in_task(keys, 'error', 'lowest')} AS n_below",
-        f"{rank_in_task(keys, 'y_true', 'average')} AS true_rank",
-        f"{rank_in_task(keys, 'y_pred', 'average')} AS pred_rank",
-    )
-    formulas = {**_PLAIN, **_ORDERED, **_FROM_ERROR_RANKS, _SPEARMAN: correlation("true_rank", "pred_rank")}
-    return ranked.groupBy(*keys, "n").agg(*_chosen(formulas, metrics))
+    ranked = rank_in_task(with_error(rows), keys, ["y_true", "y_pred", "error"], order)
+    spearman = {_SPEARMAN: correlation("y_true_rank", "y_pred_rank")}
+    return ranked.groupBy(*keys, "n").agg(*_chosen(_PLAIN | _ORDERED | _FROM_ERROR_RANKS | spearman, metrics))
 
 
 def _evaluate_hot(
@@ -201,11 +187,11 @@ def _evaluate_hot(
 
     def in_sequence() -> DataFrame:
         linked = scan_hot(rows, keys, order, _NEIGHBORS) if _ORDERED.keys() & metrics else rows
-        formulas = _chosen({**_PLAIN, **_ORDERED}, metrics)
+        formulas = _chosen(_PLAIN | _ORDERED, metrics)
         return with_error(linked).groupBy(keys).agg(F.count("*").alias("n"), *formulas)
 
     def by_error() -> DataFrame:
-        errors = distribution(with_error(rows), keys, "error")
+        errors = distribution(with_error(rows), keys, "error").withColumnRenamed("n_below", "error_below")
         return errors.groupBy(*keys, "n").agg(*_chosen(_FROM_ERROR_RANKS, metrics)).drop("n")
 
     passes = [in_sequence]

@@ -1,23 +1,26 @@
 """Exact numbering, percentiles and rank correlation within groups of any size.
 
-Groups that one task can take are ranked by plain window functions. A hot group goes through a
+Groups that one task can take are ranked where they lie. A hot group goes through a
 range-partitioned sort instead, which spreads it over as many tasks as its size calls for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearline.functions.arrays import run_numbers, run_starts, whole_runs, with_arrays
 from wearline.functions.scalar import listed
 from wearline.functions.statistics import correlation, quantile, varies
 from wearline.operators.groups import by_group_size, join_groups, measure
 from wearline.operators.running import POSITION, SEGMENT, Reach, Running, carries, merge_carries
 
 _SERIAL = "_serial"
+_BATCH_ROWS = 10_000
 
 
 def scan_sorted(
@@ -86,9 +89,9 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, *totals: str)
     return ranked.selectExpr(*counts.columns, "n_up_to - n_equal AS n_below", "n")
 
 
-def distribution_quantile(value: str, part: int, whole: int = 100) -> str:
+def distribution_quantile(value: str, part: int, whole: int = 100, below: str = "n_below") -> str:
     """The SQL aggregate that reads a quantile from `distribution`, grouped by its keys and `n`."""
-    return quantile(lambda rank: f"max(if(n_below <= {rank}, {value}, NULL))", "n", part, whole)
+    return quantile(lambda rank: f"max(if({below} <= {rank}, {value}, NULL))", "n", part, whole)
 
 
 def percentiles(
@@ -99,20 +102,44 @@ def percentiles(
     return distribution(rows, keys, value).groupBy(*keys, "n").agg(*named)
 
 
-def rank_in_task(keys: Sequence[str], value: str, ties: Literal["lowest", "average"]) -> str:
-    """SQL for the zero-based rank of `value` in a group that one task can take."""
-    window = f"OVER (PARTITION BY {listed(keys)} ORDER BY {value})"
-    lowest = f"(rank() {window} - 1)"
-    return lowest if ties == "lowest" else f"({lowest} + count(*) {window} - 1) / 2"
+def rank_in_task(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Rank several non-null double columns at once, in groups that one task can take.
+
+    Each row gets its group's `n`, its `position` in `order`, and for each column x of `values`:
+    `x_previous` in that order, `x_below` (how many are less) and `x_rank` (averaged over ties). Window
+    functions would sort the rows anew for each column, which takes five times as long.
+    """
+
+    def rank(batch: pa.RecordBatch) -> pa.RecordBatch:
+        starts = run_starts(batch, keys)
+        group = run_numbers(starts, len(batch))
+        position = np.arange(len(batch)) - starts[group]
+        columns = {"n": np.bincount(group)[group], "position": position}
+        for name in values:
+            x = batch.column(name).to_numpy()
+            by_group_and_value = group * len(x) + np.unique(x, return_inverse=True)[1]
+            _, tie, n_equal = np.unique(by_group_and_value, return_inverse=True, return_counts=True)
+            below = (np.cumsum(n_equal) - n_equal)[tie] - starts[group]
+            columns[f"{name}_previous"] = np.where(position > 0, np.roll(x, 1), np.nan)
+            columns[f"{name}_below"], columns[f"{name}_rank"] = below, below + (n_equal[tie] - 1) / 2
+        return with_arrays(batch, columns)
+
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order).select(*keys, *values)
+    added = (f"{x}_previous double, {x}_below bigint, {x}_rank double" for x in values)
+    return ordered.mapInArrow(
+        lambda batches: map(rank, whole_runs(batches, keys, _BATCH_ROWS)),
+        listed([ordered.schema.toDDL(), "n bigint, position bigint", *added]),
+    )
 
 
 def rank_correlation(rows: DataFrame, keys: Sequence[str], x: str, y: str, name: str) -> DataFrame:
     """Each group's Spearman correlation of two non-null columns; null if either is constant."""
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        ranks = (f"{rank_in_task(keys, value, 'average')} AS {value}_rank" for value in (x, y))
         spearman = F.expr(correlation(f"{x}_rank", f"{y}_rank")).alias(name)
-        return rows.selectExpr(*keys, *ranks).groupBy(*keys).agg(spearman)
+        return rank_in_task(rows, keys, [x, y]).groupBy(*keys).agg(spearman)
 
     return by_group_size(rows, keys, in_one_task, lambda hot: hot_rank_correlation(hot, keys, x, y, name))
 

@@ -13,7 +13,7 @@ key columns, and only their rows take part in the extra work.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from wearline.functions.arrays import run_starts
+from wearline.functions.arrays import whole_runs
 from wearline.functions.scalar import array, listed
 from wearline.operators.groups import Measured, join_groups, latest, measure
 from wearline.operators.running import SEGMENT, Reach, Running, carries, merge_carries
 from wearline.operators.segments import CARRIES, CONTEXT, NOTE_FIELDS, VALUES, SegmentBatch
-from wearline.session import HOT_KEY_ROWS, SEGMENT_BITS, concurrently, materialize
+from wearline.session import SEGMENT_BITS, concurrently, materialize
 
 # Context normally comes from this many last positions of a segment: the bits of one bigint.
 _TAIL = 64
@@ -49,7 +49,8 @@ class Lag:
 
 @dataclass(frozen=True)
 class _Layout:
-    """What the light pass found: the segments of long series, and those overfull with copies.
+    """What the light pass found: the segments of long series, and those that hold twice
+    their width in copies.
 
     Each lists the later segments within `reach` rows of it.
     """
@@ -191,10 +192,9 @@ class Series:
             as_rows = table.selectExpr(*self._segment_keys, "_topic", f"array(_slot, _number) AS {VALUES}")
             rows = rows.unionByName(as_rows, allowMissingColumns=True)
         keys, newest_first = self._segment_keys, [F.desc(self.version)] if self.version else []
-        return (
-            rows.repartition(*keys)
-            .sortWithinPartitions(*keys, self.order, *newest_first)
-            .mapInArrow(lambda batches: chain.from_iterable(map(kernel, _whole_runs(batches, keys))), schema)
+        ordered = rows.repartition(*keys).sortWithinPartitions(*keys, self.order, *newest_first)
+        return ordered.mapInArrow(
+            lambda batches: chain.from_iterable(map(kernel, whole_runs(batches, keys, _BATCH_ROWS))), schema
         )
 
     def _carried_notes(self, rows: DataFrame, notes: Sequence[DataFrame], record: _Kernel) -> DataFrame:
@@ -278,7 +278,7 @@ class Series:
         ).agg(
             F.expr(f"bit_count(bit_or({self._position_bit})) AS _rows"),
             F.expr(f"bit_count(bit_or(if({self._is_in_tail}, {self._position_bit}, 0))) AS _tail_rows"),
-            F.expr(f"count(*) > {(1 << self._bits) + HOT_KEY_ROWS.of(self.spark)} AS _is_overfull"),
+            F.expr(f"count(*) > {2 << self._bits} AS _is_overfull"),
         )
         nearby = (
             f"collect_list(struct({SEGMENT}, _offset)) OVER (PARTITION BY {listed(self.keys)} "
@@ -303,18 +303,3 @@ def _blank_row(rows: DataFrame, n_values: int) -> pa.RecordBatch:
     fields = to_arrow_schema(rows.drop(VALUES).schema)
     zeros = {field.name: pa.array([0]).cast(field.type) for field in fields}
     return pa.record_batch({**zeros, VALUES: [[0.0] * n_values]})
-
-
-def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted batches so that no run of equal keys is divided between two."""
-    held: pa.RecordBatch | None = None
-    slices = (b.slice(first, _BATCH_ROWS) for b in batches for first in range(0, len(b), _BATCH_ROWS))
-    for batch in slices:
-        if held is not None:
-            batch = pa.concat_batches([held, batch])
-        last_start = run_starts(batch, keys)[-1]
-        if last_start > 0:
-            yield batch.slice(0, last_start)
-        held = batch.slice(last_start)
-    if held is not None:
-        yield held
