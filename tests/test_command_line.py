@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import stored
@@ -15,14 +17,19 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in listing] == []
+
+
 def test_a_job_runs_with_options(spark, tiny_dir, tmp_path):
-    main(["top_importances", "--data", tiny_dir, "--output", str(tmp_path), "--options", '{"k": 2}'])
-    assert {row.place for row in stored(spark, tmp_path / "result").collect()} == {1, 2}
+    main(["top_importances", "--data", tiny_dir, "--result", str(tmp_path), "--options", '{"k": 2}'])
+    assert {row.place for row in stored(spark, tmp_path).collect()} == {1, 2}
 
 
 def test_an_object_fills_a_settings_class():
-    arguments = job_arguments(JOBS["rul_experiment"], {"settings": {"family": "linear"}}, "out")
-    assert arguments == {"output_dir": "out", "settings": ExperimentSettings(family="linear")}
+    arguments = job_arguments(JOBS["rul_experiment"], {"settings": {"family": "linear"}})
+    assert arguments == {"settings": ExperimentSettings(family="linear")}
 
 
 def test_a_misspelled_option_is_refused(capsys):

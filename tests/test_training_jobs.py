@@ -15,7 +15,8 @@ from tests.comparison import assert_same_rows, expected_result, stored
 from wearline.models.dense import DenseModel
 from wearline.operators.metrics import ALL_METRICS
 from wearline.plans import cross_validation, experiments, explanation, scoring, training
-from wearline.plans.experiments import ExperimentSettings, StudySettings
+from wearline.plans.comprehensive import StudySettings, comprehensive_experiment
+from wearline.plans.experiments import ExperimentSettings
 
 WINDOW = ["dataset_id", "engine_id", "cycle_no"]
 
@@ -65,6 +66,15 @@ def test_rul_experiment(spark, small_dir, tmp_path):
     assert min(stored(spark, tmp_path / "artifacts" / run.run_id / "losses").first()) > 0
 
 
+def test_an_experiment_follows_its_settings(spark, tiny_dir):
+    settings = ExperimentSettings(
+        "linear", {"l2": 0.1}, "robust", 10, holdout_by="window", engine_quotas={"train": 2, "test": 1}
+    )
+    predictions = experiments.rul_experiment(spark, tiny_dir, settings=settings).toPandas()
+    assert set(predictions.engine_id) == {1} and predictions.cycle_no.min() == 11
+    assert rmse(predictions.y_true - predictions.y_pred) < predictions.y_true.std()
+
+
 def test_a_failed_experiment_is_recorded(spark, tiny_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown scaler"):
         experiments.rul_experiment(spark, tiny_dir, str(tmp_path), ExperimentSettings(scaler_kind="?"))
@@ -189,7 +199,7 @@ def test_hyperparameter_search(spark, tiny_dir, tmp_path):
 def test_comprehensive_experiment(spark, tiny_dir, tmp_path):
     models = {"dense_net": {"epochs": 2}, "wear_curve": {}, "conv_net": {"enabled": False}}
     settings = StudySettings(models, n_trials=3, n_folds=2, cv_strategy="engine_wise")
-    result = experiments.comprehensive_experiment(spark, tiny_dir, str(tmp_path), settings)
+    result = comprehensive_experiment(spark, tiny_dir, str(tmp_path), settings)
     report = result.toPandas().set_index("model_name").sort_values("place")
     assert set(report.index) == {"dense_net", "wear_curve"} and report.notna().all(axis=None)
     assert report.rmse.is_monotonic_increasing and report.eval("rmse_lower < rmse < rmse_upper").all()

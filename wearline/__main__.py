@@ -12,13 +12,13 @@ from typing import Any
 
 from wearline.catalog import JOBS
 from wearline.session import build_session
-from wearline.sources.store import Output
+from wearline.sources.store import Table
 
 
-def job_arguments(job: Callable, options: dict[str, Any], output_dir: str | None) -> dict[str, Any]:
+def job_arguments(job: Callable, options: dict[str, Any]) -> dict[str, Any]:
     """The keyword arguments of `job`. An object fills the settings class of its parameter."""
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
-    arguments = {"output_dir": output_dir} if "output_dir" in parameters else {}
+    arguments = {}
     for name, value in options.items():
         if name not in parameters:
             raise ValueError(f"{job.__name__} has no option {name!r}; it has {list(parameters)}")
@@ -32,7 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wearline", description="Run a fleet analytics job.")
     parser.add_argument("job", nargs="?", choices=JOBS, metavar="JOB", help="omit to list the jobs")
     parser.add_argument("--data", help="the folder of the input tables")
-    parser.add_argument("--output", help="the folder for the job's tables and its `result`")
+    parser.add_argument("--output", help="the folder for the tables that the job writes")
+    parser.add_argument("--result", help="a table to store the returned rows in; some are always shown")
     parser.add_argument("--config", type=Path, help="a JSON file with the job's options")
     parser.add_argument("--options", default="{}", help="options as JSON; they override --config")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -47,15 +48,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = JOBS[args.job]
     options = json.loads(args.config.read_text() if args.config else "{}") | json.loads(args.options)
+    if args.output is not None:
+        options["output_dir"] = args.output
     try:
-        arguments = job_arguments(job, options, args.output)
+        arguments = job_arguments(job, options)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
 
     spark = build_session(args.master)
     result = job(spark, args.data, **arguments)
-    if args.output is not None:
-        result = Output(spark, args.output, args.job).save("result", result)
+    if args.result is not None:
+        table = Table(spark, args.result)
+        table.replace(result)
+        result = table.read()
     result.show()
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wearline.plans import (
+    comprehensive,
     cross_validation,
     evaluation,
     experiments,
@@ -30,6 +31,7 @@ JOB_MODULES = (
     training,
     cross_validation,
     experiments,
+    comprehensive,
     scoring,
     evaluation,
     explanation,

@@ -15,3 +15,6 @@ WEAR_SENSORS = ["sensor4", "sensor7", "sensor11", "sensor12", "sensor20"]
 SUBFLEET = ["dataset_id", "split"]
 ENGINE = [*SUBFLEET, "engine_id"]
 CYCLE = [*ENGINE, "cycle_no"]
+
+MODEL = ["model_name"]
+PREDICTION = [*MODEL, *CYCLE]

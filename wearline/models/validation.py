@@ -7,14 +7,14 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, ENGINE, WINDOW_LENGTH
 from wearline.functions.scalar import listed
 from wearline.models.base import FitTask, Learner, Model
 from wearline.models.training import FIT, HELD_OUT
-from wearline.models.window_set import WindowSet
+from wearline.models.window_set import KEY_FIELDS, WindowBatch, WindowSet
 from wearline.operators import splits
 from wearline.operators.engines import distinct_engines
 from wearline.operators.scaling import Scaler
@@ -192,15 +192,18 @@ class CrossValidation:
         return self._scores(lambda fold: self.folds.windows.in_folds(self.folds.fitted_on[fold]))
 
     def _scores(self, windows_of: Callable[[int], WindowSet]) -> DataFrame:
-        parts = (
-            score_or_null(model, windows_of(fold)).withColumn("fold", F.lit(fold))
-            for fold, model in self.models.items()
-        )
-        return reduce(DataFrame.unionByName, parts)
-
-
-def score_or_null(model: Model | None, windows: WindowSet) -> DataFrame:
-    """`Model.score`, with null predictions if no model could be fitted."""
-    if model is None:
-        return windows.map(lambda batch: {"y_pred": np.full(len(batch), np.nan)}, "y_pred double")
-    return model.score(windows)
+        def score(fold: int, model: Model | None) -> DataFrame:
+            windows = windows_of(fold)
+            scored = model.score(windows) if model else windows.map(_unknown, "y_pred double")
+            return scored.withColumn("fold", F.lit(fold))
+
+        return reduce(DataFrame.unionByName, (score(*entry) for entry in self.models.items()))
+
+
+def _unknown(batch: WindowBatch) -> dict[str, np.ndarray]:
+    return {"y_pred": np.full(len(batch), np.nan)}
+
+
+def no_scores(spark: SparkSession) -> DataFrame:
+    """What stands in for `Model.score` when there was nothing to fit a model on."""
+    return small_table(spark, [], f"{KEY_FIELDS}, y_true double, y_pred double")

@@ -121,11 +121,14 @@ def _field_bytes(field: StructField) -> str:
 
 
 def _salted_join(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join in which each hot key is spread in proportion to its number of rows."""
-    rows_per_salt = HOT_KEY_ROWS.of(rows.sparkSession)
+    """A shuffle join in which each hot key is spread in proportion to the rows it will produce."""
+    sizes, matches = (
+        side.groupBy(keys).agg(F.count("*").alias(name)) for side, name in ((rows, "_n"), (per_group, "_m"))
+    )
+    needed = f"ceil(double(_n) * coalesce(_m, 1) / {HOT_KEY_ROWS.of(rows.sparkSession)})"
     hot_keys = materialize(
-        rows.groupBy(keys)
-        .agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts"))
+        sizes.join(matches, keys, "left")
+        .selectExpr(*keys, f"least(_n, {needed}) AS _salts")
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
         .limit(_MAX_HOT_KEYS)

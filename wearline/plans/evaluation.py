@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import CYCLE, ENGINE, SENSORS, SUBFLEET
+from wearline.columns import CYCLE, ENGINE, MODEL, PREDICTION, SENSORS, SUBFLEET
 from wearline.functions.scalar import utc_day
 from wearline.operators import errors
 from wearline.operators.alerts import ALERT_THRESHOLD, first_crossings
@@ -24,15 +24,12 @@ from wearline.session import materialize
 from wearline.sources.store import Output
 from wearline.sources.tables import (
     IS_SCORED,
-    PREDICTION,
     read_fleet,
     read_predictions,
     read_scored,
     read_table,
 )
 
-MODEL = ["model_name"]
-
 
 def _stored_scores(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
     """The usable predictions, materialized for jobs that pass over them more than once."""

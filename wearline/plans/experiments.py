@@ -1,11 +1,12 @@
-"""Jobs that run a whole experiment, from the readings to saved models and reports."""
+"""Jobs that run a whole experiment, from the readings to saved models and reports.
+
+Test engines never affect a model. A job whose model has nothing to learn from returns no rows.
+"""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.ml import Pipeline
@@ -14,31 +15,27 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import WINDOW_LENGTH
-from wearline.models import descent, training, tuning, validation
-from wearline.models.base import FitTask, Learner, Model
+from wearline.columns import MODEL, WINDOW_LENGTH
+from wearline.models import descent, tuning
+from wearline.models.base import FitTask
 from wearline.models.families import DEFAULT_FAMILY, make_learner
-from wearline.models.network_training import NetworkLearner, NetworkTrainer
 from wearline.models.spark_ml import save_pipeline
-from wearline.models.training import FIT, HELD_OUT
-from wearline.models.validation import CrossValidation, Holdout, hold_out_engines, score_or_null
+from wearline.models.training import FIT, HELD_OUT, best_trial
+from wearline.models.validation import HOLDOUTS, hold_out_engines, no_scores
 from wearline.models.window_set import WindowSet
 from wearline.operators.engines import first_engines
 from wearline.operators.feature_selection import selected_features, top_correlated
 from wearline.operators.features import FeatureConfig
-from wearline.operators.groups import top_per_group
-from wearline.operators.metrics import HEADLINE_METRICS, evaluate
+from wearline.operators.metrics import evaluate
 from wearline.operators.scaling import Scaler
 from wearline.operators.series import Series
-from wearline.operators.splits import FOLDS, HOLDOUT_SHARE, SEED
-from wearline.operators.uncertainty import bootstrap_intervals
+from wearline.operators.splits import HOLDOUT_SHARE, SEED
 from wearline.plans.fleet import fleet_quality_report
 from wearline.plans.history import append_metrics, tracked_run
-from wearline.session import concurrently, materialize, small_table
+from wearline.session import concurrently, materialize
 from wearline.sources.store import Output
-from wearline.sources.tables import IS_SCORED, read_fleet, read_table
+from wearline.sources.tables import read_fleet
 
-MODEL = ["model_name"]
 _TEST_PREDICTION = ["dataset_id", "engine_id", "cycle_no", "y_true", "y_pred"]
 
 
@@ -81,7 +78,7 @@ def rul_experiment(
             fleet = first_engines(fleet, settings.engine_quotas)
         holdout, test = concurrently(
             spark,
-            lambda: validation.HOLDOUTS[settings.holdout_by](
+            lambda: HOLDOUTS[settings.holdout_by](
                 fleet.where("split = 'train'"),
                 Scaler(settings.scaler_kind),
                 length,
@@ -92,7 +89,7 @@ def rul_experiment(
         )
         (model,) = learner.fit(holdout.windows, [FitTask((FIT,), holdout.scaler)])
         if model is None:
-            return score_or_null(None, test).limit(0).select(_TEST_PREDICTION)
+            return no_scores(spark).select(_TEST_PREDICTION)
 
         def score_test_engines() -> DataFrame:
             model.save(spark, artifacts.path_of("model"))
@@ -138,28 +135,13 @@ def hyperparameter_search(
         lambda: hold_out_engines(read_fleet(spark, data_dir, "train"), seed=seed),
         lambda: tuning.draw_candidates(tuning.space_table(spark, space), n_trials, seed),
     )
-    best = _tune(output, learner, holdout, candidates, max_epochs, timeout)
-    if best is not None:
+    trials = tuning.tune(learner, holdout, candidates, max_epochs, timeout)
+    output.save_all(**tuning.trial_tables(spark, trials))
+    if best := best_trial(trials):
         best.best_model.save(spark, output.path_of("best_model"))
     return output.table("trials").read().drop("error")
 
 
-def _tune(
-    output: Output,
-    learner: Learner,
-    holdout: Holdout,
-    candidates: Sequence[Mapping[str, Any]],
-    max_epochs: int,
-    timeout: float,
-) -> training.Run | None:
-    trials = []
-    if holdout.has_both_sides():
-        trainer = tuning.trainer_for(learner, holdout)
-        trials = training.search(trainer, candidates, max_epochs, timeout=timeout)
-    output.save_all(**tuning.trial_tables(output.spark, trials))
-    return training.best_trial(trials)
-
-
 def engineered_feature_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_features: int = 50
 ) -> DataFrame:
@@ -177,7 +159,7 @@ def engineered_feature_experiment(
     best = output.save("selected_features", top_correlated(train, config, n_features))
     means = {row.feature: row.mean for row in sorted(best.collect(), key=lambda row: row.place)}
     if not means:
-        return test.rows.selectExpr("*", "rul AS y_true", "rul AS y_pred").select(_TEST_PREDICTION).limit(0)
+        return no_scores(spark).select(_TEST_PREDICTION)
 
     def examples(fleet: Series) -> DataFrame:
         labeled = selected_features(fleet, config, means).dropna(subset="rul")
@@ -196,129 +178,3 @@ def engineered_feature_experiment(
         spark, score_test_engines, lambda: save_pipeline(spark, model, output.path_of("model"))
     )
     return predictions.select(_TEST_PREDICTION)
-
-
-@dataclass(frozen=True)
-class StudySettings:
-    """The settings of `comprehensive_experiment`.
-
-    `models` maps each family to its parameters, among which `enabled` may switch it off. Networks
-    are tuned over the space named `search_space` in the table `search_spaces`. `n_trials` 0 skips
-    the tuning, and `cv_strategy` None the cross-validation.
-    """
-
-    models: Mapping[str, Mapping[str, Any]] = field(
-        default_factory=lambda: {
-            "conv_net": {"epochs": 4},
-            "wear_curve": {},
-            "linear": {"l2": 0.01},
-            "random_forest": {"enabled": False},
-        }
-    )
-    scaler_kind: str = "standard"
-    search_space: str = "basic"
-    n_trials: int = 6
-    tuning_epochs: int = 2
-    timeout: float = 3600
-    cv_strategy: str | None = "temporal"
-    n_folds: int = FOLDS
-    primary_metric: str = "rmse"
-    seed: int = SEED
-
-
-def comprehensive_experiment(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: StudySettings = StudySettings(),
-) -> DataFrame:
-    """Tune, cross-validate, train and evaluate every enabled model, and rank them in one report.
-
-    The run is tracked in `runs` and its test metrics are appended to `metrics_history`. Its folder
-    `artifacts/RUN_ID` gets `report` (returned), `test_predictions`, `confidence_intervals`,
-    `cv_metrics`, and per family its `model` and tuning tables.
-    """
-    output = Output(spark, output_dir, "comprehensive_experiment")
-    with tracked_run(output, asdict(settings)) as run_id:
-        study = _Study(spark, data_dir, output.within(f"artifacts/{run_id}"), settings)
-        outcomes = concurrently(spark, *(lambda name=name: study.run(name) for name in study.learners))
-        choices, cv_metrics, scored = (reduce(DataFrame.unionByName, parts) for parts in zip(*outcomes))
-
-        artifacts = study.artifacts
-        scored = artifacts.save("test_predictions", scored.where(IS_SCORED), MODEL)
-        metrics, intervals, cv_metrics = concurrently(
-            spark,
-            lambda: append_metrics(output, evaluate(scored, MODEL), run_id),
-            lambda: artifacts.save("confidence_intervals", bootstrap_intervals(scored, MODEL)),
-            lambda: artifacts.save("cv_metrics", cv_metrics),
-        )
-        parts = (
-            metrics.select(*MODEL, "n", *dict.fromkeys([*HEADLINE_METRICS, settings.primary_metric])),
-            intervals.where("metric = 'rmse'").selectExpr(
-                *MODEL, "lower_bound AS rmse_lower", "upper_bound AS rmse_upper"
-            ),
-            cv_metrics.groupBy(MODEL).agg(
-                F.avg("rmse").alias("cv_rmse_mean"), F.stddev_pop("rmse").alias("cv_rmse_std")
-            ),
-        )
-        report = reduce(lambda left, right: left.join(right, MODEL, "left"), parts, choices)
-        direction = "DESC" if settings.primary_metric == "r2" else "ASC"
-        merit = [f"{settings.primary_metric} {direction} NULLS LAST", *MODEL]
-        return artifacts.save("report", top_per_group(report, [], merit, len(study.learners)))
-
-
-class _Study:
-    """The data of a comprehensive experiment, prepared once for all its models."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, artifacts: Output, settings: StudySettings):
-        self.spark, self.artifacts, self.settings = spark, artifacts, settings
-        self.learners = {
-            family: make_learner(family, {k: v for k, v in params.items() if k != "enabled"})
-            for family, params in settings.models.items()
-            if params.get("enabled", True)
-        }
-        if not self.learners:
-            raise ValueError("No model is enabled")
-        train = read_fleet(spark, data_dir, "train")
-        spaces = read_table(spark, data_dir, "search_spaces")
-        space = spaces.where(spaces["space_name"] == settings.search_space)
-        strategy = settings.cv_strategy
-        self.holdout, self.test, self.folds, self.candidates = concurrently(
-            spark,
-            lambda: hold_out_engines(train, Scaler(settings.scaler_kind), seed=settings.seed),
-            lambda: WindowSet.cut(read_fleet(spark, data_dir, "test")).materialized(),
-            lambda: strategy and validation.STRATEGIES[strategy](train, settings.n_folds),
-            lambda: tuning.draw_candidates(space, settings.n_trials, settings.seed),
-        )
-
-    def run(self, family: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """One family's tuned settings, cross-validation metrics and test predictions."""
-        output, learner, tuned = self.artifacts.within(family), self.learners[family], {}
-        if isinstance(learner, NetworkLearner) and any(self.candidates):
-            epochs, timeout = self.settings.tuning_epochs, self.settings.timeout
-            if best := _tune(output, learner, self.holdout, self.candidates, epochs, timeout):
-                learner, tuned = replace(learner, **best.params), best.params
-        validated, model = concurrently(
-            self.spark, lambda: self._cross_validate(learner), lambda: self._train(learner)
-        )
-        if model is not None:
-            model.save(self.spark, output.path_of("model"))
-        name = {"model_name": F.lit(family)}
-        return (
-            small_table(self.spark, [(family, json.dumps(tuned))], "model_name string, tuned_params string"),
-            evaluate(validated.where(IS_SCORED), ["fold"], HEADLINE_METRICS).withColumns(name),
-            score_or_null(model, self.test).drop("fold").withColumns(name),
-        )
-
-    def _cross_validate(self, learner: Learner) -> DataFrame:
-        if not self.folds:
-            return score_or_null(None, self.test).limit(0)
-        scaler = Scaler(self.settings.scaler_kind)
-        return CrossValidation.run(self.folds, learner, scaler).validation_scores()
-
-    def _train(self, learner: Learner) -> Model | None:
-        holdout = self.holdout
-        if isinstance(learner, NetworkLearner) and holdout.has_both_sides():
-            trainer = NetworkTrainer(holdout.windows, holdout.scaler, learner)
-            return training.train(trainer, max_epochs=learner.epochs).best_model
-        return learner.fit(holdout.windows, [FitTask((FIT,), holdout.scaler)])[0]

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.columns import MODEL
 from wearline.models import explain
 from wearline.models.base import ArrayModel
 from wearline.models.dense import DenseModel, read_saved_models
@@ -120,13 +121,12 @@ def explanation_report(
         )
 
     def report_on_errors() -> None:
-        keys = ["model_name"]
         scored = materialize(model.score(windows).withColumn("model_name", F.lit(model_name)))
-        bins = output.save("calibration_bins", errors.calibration(scored, keys))
+        bins = output.save("calibration_bins", errors.calibration(scored, MODEL))
         output.save_all(
             sample_analyses=lambda: explain.analyze_first(windows, model, n_samples),
-            model_behavior=errors.behavior(scored, keys, bins),
-            failure_modes=lambda: errors.large_errors(scored, keys),
+            model_behavior=errors.behavior(scored, MODEL, bins),
+            failure_modes=lambda: errors.large_errors(scored, MODEL),
         )
 
     concurrently(spark, report_on_inputs, report_on_errors)

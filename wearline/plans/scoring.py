@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import CYCLE, ENGINE, SUBFLEET
+from wearline.columns import CYCLE, ENGINE, MODEL, SUBFLEET
 from wearline.functions.arrays import run_starts, with_arrays
 from wearline.models.dense import read_saved_models
 from wearline.models.families import find_model
@@ -22,8 +22,6 @@ from wearline.session import concurrently, small_table
 from wearline.sources.store import Output
 from wearline.sources.tables import read_fleet
 
-MODEL = ["model_name"]
-
 
 def batch_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "net"

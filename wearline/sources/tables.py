@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
-from wearline.columns import CHANNELS, CYCLE, ENGINE
+from wearline.columns import CHANNELS, CYCLE, ENGINE, PREDICTION
 from wearline.functions.scalar import all_present, finite, listed
 from wearline.operators.groups import latest
 from wearline.operators.series import Series
@@ -56,7 +56,6 @@ SCHEMAS = {
 
 HAS_CYCLE = all_present(["engine_id", "cycle_no"])
 IS_SCORED = all_present(["y_true", "y_pred"])
-PREDICTION = ["model_name", *CYCLE]
 
 
 def table_path(data_dir: str, name: str) -> str:

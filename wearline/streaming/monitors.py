@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import CHANNELS, ENGINE, SENSORS
+from wearline.columns import CHANNELS, ENGINE, PREDICTION, SENSORS
 from wearline.functions.scalar import null_count, utc_day
 from wearline.operators.groups import latest
 from wearline.operators.metrics import with_error
 from wearline.session import concurrently, materialize
 from wearline.sources.store import MAX_PARTS, Output
-from wearline.sources.tables import PREDICTION
 from wearline.streaming.cycle_windows import LIVE_ENGINE
 from wearline.streaming.runner import Pace, read_table_stream, run_stream
 
