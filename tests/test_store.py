@@ -66,6 +66,17 @@ def test_upserts_keep_one_row_per_key(spark, tmp_path):
     assert contents(table.read(among=pairs(spark, (2, "")).select("k"))) == [(2, "update 3")]
 
 
+def test_small_upserts_never_rewrite_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], max_parts=2)
+    table.replace(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    for number in range(5):
+        table.append(pairs(spark, (0, f"update {number}"), (-1 - number, "new")), f"batch-{number}")
+    assert len(list(tmp_path.glob("*snapshot"))) == 1
+    assert contents(table.read().where("k <= 0")) == [*((k, "new") for k in range(-5, 0)), (0, "update 4")]
+    assert contents(table.read(without="batch-4").where("k = 0")) == [(0, "update 3")]
+    assert table.read().count() == 20_005
+
+
 def test_a_part_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="part name"):
         Table(spark, str(tmp_path)).append(pairs(spark), "../elsewhere")

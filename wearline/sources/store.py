@@ -20,7 +20,8 @@ from wearline.session import concurrently, new_folder
 
 COMMIT = "commit"
 MAX_PARTS = 32
-_SNAPSHOT = "snapshot"
+# A snapshot supersedes everything before it, and a digest all earlier parts but the snapshot.
+_SNAPSHOT, _DIGEST = "snapshot", "digest"
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_COMMITTED"
 _FOLDER_NAME = re.compile(rf"{COMMIT}=(?P<number>\d{{10}})-(?P<part>[\w-]+)", re.ASCII)
@@ -43,6 +44,9 @@ class _Files:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(self._root, name))
 
+    def size(self, name: str) -> int:
+        return self._system.getContentSummary(self._path(self._root, name)).getLength()
+
     def create(self, name: str, text: str = "") -> None:
         """Write a new file; fails if it exists, so two writers cannot share a folder."""
         stream = self._system.create(self._path(self._root, name), False)
@@ -62,8 +66,8 @@ class _Files:
 class Table:
     """A table made of its newest snapshot and the named parts appended since.
 
-    With `max_parts`, that many parts are folded into a new snapshot before the next is added, so
-    reads stay fast. Only the newest part can then be replaced, which is all a stream ever replays.
+    With `max_parts`, that many parts are folded into one before the next is added, so reads stay
+    fast. Only the newest part can then be replaced, which is all a stream ever replays.
     Turn `dictionary` encoding off for computed values, which seldom repeat and only pay for it.
     """
 
@@ -88,12 +92,12 @@ class Table:
 
     def append(self, rows: DataFrame, part: str) -> None:
         """Add `rows`. Appending the same `part` again replaces it, so replays are harmless."""
-        if part == _SNAPSHOT or not re.fullmatch(r"[\w-]+", part, re.ASCII):
+        if part in (_SNAPSHOT, _DIGEST) or not re.fullmatch(r"[\w-]+", part, re.ASCII):
             raise ValueError(f"Not a usable part name: {part!r}")
         if self.max_parts is not None:
             live = self._live_folders()
             if part not in live and len(live) > self.max_parts:
-                self.replace(self.read())
+                self._compact(live)
         self._commit(rows, part)
 
     def exists(self, without: str | None = None) -> bool:
@@ -109,6 +113,17 @@ class Table:
         """The rows of one appended part."""
         return self._scan([self._live_folders()[part]]).drop(COMMIT)
 
+    def _compact(self, live: dict[str, str]) -> None:
+        """Fold the parts into one. The snapshot is rewritten only once they have outgrown it."""
+        parts = [folder for part, folder in live.items() if part != _SNAPSHOT]
+        if _SNAPSHOT in live and sum(map(self._files.size, parts)) < self._files.size(live[_SNAPSHOT]):
+            self._commit(self._combined(self._scan(parts)), _DIGEST)
+        else:
+            self.replace(self.read())
+
+    def _combined(self, scanned: DataFrame) -> DataFrame:
+        return scanned.drop(COMMIT)
+
     def _folders(self) -> list[re.Match[str]]:
         """All folders ever started, newest first."""
         matches = map(_FOLDER_NAME.fullmatch, sorted(self._files.children(), reverse=True))
@@ -118,9 +133,11 @@ class Table:
         """The newest committed folder of each part, back to the newest snapshot."""
         live: dict[str, str] = {}
         for folder in self._folders():
-            if folder["part"] not in live and self._files.exists(f"{folder[0]}/{_MARKER_FILE}"):
-                live[folder["part"]] = folder[0]
-                if folder["part"] == _SNAPSHOT:
+            part = folder["part"]
+            is_superseded = part in live or (_DIGEST in live and part != _SNAPSHOT)
+            if not is_superseded and self._files.exists(f"{folder[0]}/{_MARKER_FILE}"):
+                live[part] = folder[0]
+                if part == _SNAPSHOT:
                     break
         return live
 
@@ -177,14 +194,15 @@ class KeyedTable(Table):
         if snapshot_folder and not live:
             return scan([snapshot_folder]).drop(COMMIT)
         changes = scan(list(live.values()))
-        columns = changes.drop(COMMIT).columns
         if not snapshot_folder:
-            return self.resolve(changes).selectExpr(*columns)
-        snapshot = scan([snapshot_folder])
-        touched = changes.select(self.keys)
-        merged = self.resolve(snapshot.join(touched, self.keys, "left_semi").unionByName(changes))
-        untouched = snapshot.join(touched, self.keys, "left_anti")
-        return untouched.selectExpr(*columns).unionByName(merged.selectExpr(*columns))
+            return self._combined(changes)
+        snapshot, touched = scan([snapshot_folder]), changes.select(self.keys)
+        contested = changes.unionByName(snapshot.join(touched, self.keys, "left_semi"))
+        untouched = snapshot.join(touched, self.keys, "left_anti").drop(COMMIT)
+        return self._combined(contested).unionByName(untouched)
+
+    def _combined(self, scanned: DataFrame) -> DataFrame:
+        return self.resolve(scanned).selectExpr(*scanned.drop(COMMIT).columns)
 
 
 class Output:
