@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.session.timeZone": "UTC",
             "spark.driver.memory": "4g",
             # The tables are tiny, so the optimizing compiler would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

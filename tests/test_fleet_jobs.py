@@ -14,7 +14,9 @@ from tests.comparison import assert_same_rows, expected_result, stored
 from tests.conftest import configured
 from wearline.columns import CHANNELS, CYCLE
 from wearline.operators.features import FeatureConfig, build_features
+from wearline.operators.series import Series
 from wearline.plans import features, fleet, ingest
+from wearline.session import small_table
 from wearline.sources.tables import read_fleet
 from wearline.streaming.upserts import stream_csv_ingest
 
@@ -108,6 +110,15 @@ def test_each_feature_group_can_be_switched_off(spark, tiny_dir, group, column):
     assert_same_rows(table, expected_result("feature_table_build", tiny_dir).select(table.columns))
 
 
+@pytest.mark.parametrize(("keep_infinite", "from_zero"), [(False, 0.0), (True, np.inf)])
+def test_features_of_any_table_with_a_counter(spark, keep_infinite, from_zero):
+    records = [("p", 1, 0.0), ("p", 2, 0.0), ("p", 4, 2.0), ("p", 9000, 3.0)]
+    pumps = Series(small_table(spark, records, "pump string, shift int, flow double"), ["pump"], "shift")
+    config = FeatureConfig.only("temporal", channels=["flow"], keep_infinite=keep_infinite)
+    rows = build_features(pumps, config).orderBy("shift").collect()
+    assert [row.pct_change[0] for row in rows] == [0, 0, from_zero, 0.5]
+
+
 def test_causal_features_ignore_labels_and_later_cycles(spark, awkward_dir, tmp_path):
     early = [{**row, "rul": 1.0} for row in build_tables()["readings"] if (row["cycle_no"] or 0) <= 30]
     whole, cut_short = (

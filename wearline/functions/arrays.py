@@ -46,6 +46,12 @@ def ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
     return top / np.where(bottom == 0, np.nan, bottom)
 
 
+def unguarded_ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+    """`top / bottom`, which is infinite where only `bottom` is zero."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return top / bottom
+
+
 def or_zero(values: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(values), 0.0, values)
 
