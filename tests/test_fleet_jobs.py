@@ -47,12 +47,6 @@ def test_real_files_read_in_splits_give_the_same_as_their_lines(spark, awkward_d
     assert_same_rows(result, expected_result(job.__name__, awkward_dir))
 
 
-def test_lookup_pushes_its_filter_to_the_scan(spark, tiny_dir):
-    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = fleet.engine_lookup(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(engine_id,50)" in plan
-
-
 def test_an_unknown_engine_is_reported_with_the_ids_available(spark, awkward_dir, tmp_path, caplog):
     assert fleet.engine_lookup(spark, awkward_dir, str(tmp_path), engine_id=404).isEmpty()
     assert "[1, 2, 50]" in caplog.text

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.conftest import configured
 from wearline.operators.groups import join_groups
 from wearline.operators.ranking import number_rows, percentiles, scan_sorted
@@ -70,7 +70,7 @@ def test_no_task_receives_a_long_series_or_a_flood_of_copies(spark):
             lambda batch: batch.at(batch.starts, {"size": batch.ends - batch.starts}), [], lookback=25
         )
         assert max(row["size"] for row in sizes.collect()) <= 4096 + 64
-        assert "Partial" in sizes._jdf.queryExecution().executedPlan().toString()
+        assert "Partial" in physical_plan(sizes)
         assert series.scan({}).where("t = 7").count() == 1
 
 

@@ -17,8 +17,9 @@ from wearline.functions.arrays import run_numbers, run_starts, whole_runs, with_
 from wearline.functions.scalar import listed
 from wearline.functions.statistics import correlation, quantile, varies
 from wearline.operators.groups import by_group_size, join_groups, measure
-from wearline.operators.running import POSITION, SEGMENT, Reach, Running, carries, merge_carries
+from wearline.operators.running import GROUP_SIZE, POSITION, Reach, Running, merge_carries, with_windows
 
+_PARTITION = "_partition"
 _SERIAL = "_serial"
 _BATCH_ROWS = 10_000
 
@@ -32,9 +33,10 @@ def scan_sorted(
     """Add running aggregates within each group, under any sort order without ties."""
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        serial = F.row_number().over(Window.partitionBy(*keys, SEGMENT).orderBy(*order))
-        numbered = rows.withColumn(SEGMENT, F.lit(0)).withColumn(_SERIAL, serial)
-        return _within_segments(numbered, keys, aggregates).drop(SEGMENT, _SERIAL)
+        if len(order) == 1 and isinstance(order[0], str):
+            return with_windows(rows, keys, order[0], aggregates)
+        numbered = rows.withColumn(_SERIAL, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return with_windows(numbered, keys, _SERIAL, aggregates).drop(_SERIAL)
 
     return by_group_size(rows, keys, in_one_task, lambda hot: scan_hot(hot, keys, order, aggregates))
 
@@ -50,17 +52,17 @@ def scan_hot(
     Range boundaries are sampled anew on every run of a plan, so the sort is materialized before it
     is read twice. At most two groups of a partition reach beyond it, which bounds the broadcast.
     """
-    numbered = f"spark_partition_id() AS {SEGMENT}", f"monotonically_increasing_id() AS {_SERIAL}"
-    laid_out = measure(rows.orderBy(*keys, *order).selectExpr("*", *numbered), last=f"max({SEGMENT})")
-    one_segment_each = laid_out.rows.repartitionById(laid_out["last"] + 1, SEGMENT)
-    local = _within_segments(one_segment_each, keys, aggregates)
-    carried = F.broadcast(carries(laid_out.rows, keys, _SERIAL, aggregates))
-    return merge_carries(local, carried, keys, aggregates).drop(SEGMENT, _SERIAL)
+    numbered = f"spark_partition_id() AS {_PARTITION}", f"monotonically_increasing_id() AS {_SERIAL}"
+    laid_out = measure(rows.orderBy(*keys, *order).selectExpr("*", *numbered), last=f"max({_PARTITION})")
+    one_segment_each = laid_out.rows.repartitionById(laid_out["last"] + 1, _PARTITION)
+    local = with_windows(one_segment_each, [*keys, _PARTITION], _SERIAL, aggregates)
 
+    def scan_summaries(summaries: DataFrame, steps: Mapping[str, Running]) -> DataFrame:
+        scanned = with_windows(summaries, keys, _PARTITION, {**steps, "_partitions": GROUP_SIZE})
+        return F.broadcast(scanned.where("_partitions > 1"))
 
-def _within_segments(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
-    named = (f"{running.within_segment(keys, _SERIAL)} AS {name}" for name, running in aggregates.items())
-    return rows.selectExpr("*", *named)
+    merged = merge_carries(local, laid_out.rows, [*keys, _PARTITION], _SERIAL, aggregates, scan_summaries)
+    return merged.drop(_PARTITION, _SERIAL)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

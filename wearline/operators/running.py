@@ -7,7 +7,7 @@ summaries gives what the other segments carry in, and that is merged into each r
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from typing import Literal
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from wearline.functions.scalar import listed
 
-SEGMENT = "_segment"
-
 
 class Reach(Enum):
     """Which rows of its group a row aggregates: (sort direction, end of the window frame)."""
@@ -58,19 +56,22 @@ class Running:
     value: str
     reach: Reach = Reach.UP_TO
 
-    def within_segment(self, keys: Sequence[str], order: str, only_where: str | None = None) -> str:
+    def over(self, partition: Sequence[str], order: str, only_where: str | None = None) -> str:
+        """This aggregate as a plain window function."""
         value = f"if({only_where}, {self.value}, NULL)" if only_where else self.value
-        return f"{self._call(self.function, value)} {self.reach.over([*keys, SEGMENT], order)}"
+        call = f"last({value}, true)" if self.function == "nearest" else f"{self.function}({value})"
+        return f"{call} {self.reach.over(partition, order)}"
 
     def summary(self, order: str) -> str:
         if self.function != "nearest":
-            return self._call(self.function, self.value)
+            return f"{self.function}({self.value})"
         pick = "min_by" if self.reach.looks_ahead else "max_by"
         return f"{pick}({self.value}, if(({self.value}) IS NULL, NULL, {order}))"
 
-    def across_segments(self, keys: Sequence[str], summary: str) -> str:
+    def across_segments(self, summary: str) -> Running:
+        """The aggregate of the segments' column `summary` that gives what is carried into each."""
         function = "sum" if self.function == "count" else self.function
-        return f"{self._call(function, summary)} {self.reach.over_segments.over(keys, SEGMENT)}"
+        return Running(function, summary, self.reach.over_segments)
 
     def merge(self, local: str, carried: str) -> str:
         if self.reach is Reach.WHOLE:
@@ -80,44 +81,36 @@ class Running:
         combine = {"min": "least", "max": "greatest", "nearest": "coalesce"}[self.function]
         return f"{combine}({local}, {carried})"
 
-    @staticmethod
-    def _call(function: str, value: str) -> str:
-        return f"last({value}, true)" if function == "nearest" else f"{function}({value})"
-
 
 # A row's zero-based position in its group, and the size of that group.
 POSITION = Running("count", "1", Reach.BEFORE)
 GROUP_SIZE = Running("count", "1", Reach.WHOLE)
 
 
-def carries(
+def with_windows(
     rows: DataFrame, keys: Sequence[str], order: str, aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    """One row per segment of the groups with several, holding what the others carry into it."""
-    summaries = rows.groupBy(*keys, SEGMENT).agg(
-        *(F.expr(f"{running.summary(order)} AS {name}") for name, running in aggregates.items())
-    )
-    carried = summaries.selectExpr(
-        *keys,
-        SEGMENT,
-        f"count(*) {Reach.WHOLE.over(keys, SEGMENT)} AS _segments",
-        *(
-            f"{running.across_segments(keys, name)} AS _carried_{name}"
-            for name, running in aggregates.items()
-        ),
-    )
-    return carried.where("_segments > 1").drop("_segments")
+    """Add `aggregates` by plain window functions, which is for groups of a bounded size."""
+    return rows.selectExpr("*", *(f"{x.over(keys, order)} AS {name}" for name, x in aggregates.items()))
 
 
 def merge_carries(
-    local: DataFrame, carried: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]
+    local: DataFrame,
+    segmented: DataFrame,
+    segment_keys: list[str],
+    order: str,
+    aggregates: Mapping[str, Running],
+    scan_summaries: Callable[[DataFrame, Mapping[str, Running]], DataFrame],
 ) -> DataFrame:
-    """Turn results within segments into results within whole groups."""
-    return local.join(carried, [*keys, SEGMENT], "left").selectExpr(
-        *(
-            f"{aggregates[name].merge(name, f'_carried_{name}')} AS {name}"
-            if name in aggregates
-            else name
-            for name in local.columns
-        )
+    """Turn the results within segments that `local` holds into results within whole groups.
+
+    `segmented` has the rows of the groups with several segments. `scan_summaries` adds running
+    aggregates to their summaries, per group and in the order of the segments.
+    """
+    summaries = segmented.groupBy(segment_keys).agg(
+        *(F.expr(f"{running.summary(order)} AS {name}") for name, running in aggregates.items())
     )
+    steps = {f"_carried_{name}": running.across_segments(name) for name, running in aggregates.items()}
+    carried = scan_summaries(summaries, steps).drop(*aggregates)
+    merged = {name: F.expr(running.merge(name, f"_carried_{name}")) for name, running in aggregates.items()}
+    return local.join(carried, segment_keys, "left").withColumns(merged).select(local.columns)

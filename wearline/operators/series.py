@@ -27,8 +27,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from wearline.functions.arrays import whole_runs
 from wearline.functions.scalar import array, listed
 from wearline.operators.groups import Measured, join_groups, latest, measure
-from wearline.operators.running import SEGMENT, Reach, Running, carries, merge_carries
-from wearline.operators.segments import CARRIES, CONTEXT, NOTE_FIELDS, VALUES, SegmentBatch
+from wearline.operators.ranking import scan_sorted
+from wearline.operators.running import GROUP_SIZE, Running, merge_carries
+from wearline.operators.segments import CARRIES, CONTEXT, NOTE_FIELDS, SEGMENT, VALUES, SegmentBatch
 from wearline.session import SEGMENT_BITS, concurrently, materialize
 
 # Context normally comes from this many last positions of a segment: the bits of one bigint.
@@ -134,13 +135,13 @@ class Series:
             "*",
             *(f"lag({x.value}, {x.offset}) OVER ({in_order}) AS {name}" for name, x in lags.items()),
             *(
-                f"{running.within_segment(self.keys, self.order, f'NOT {CONTEXT}')} AS {name}"
+                f"{running.over(self._segment_keys, self.order, f'NOT {CONTEXT}')} AS {name}"
                 for name, running in aggregates.items()
             ),
         )
         if aggregates and self._layout().has_long_series:
-            carried = carries(self._current_long_rows(self._tagged()), self.keys, self.order, aggregates)
-            rows = merge_carries(rows, carried, self.keys, aggregates)
+            long = self._current_long_rows(self._tagged())
+            rows = merge_carries(rows, long, self._segment_keys, self.order, aggregates, self._scan_segments)
         return rows.where(f"NOT {CONTEXT}").drop(SEGMENT, CONTEXT)
 
     def map_segments(
@@ -199,13 +200,14 @@ class Series:
 
     def _carried_notes(self, rows: DataFrame, notes: Sequence[DataFrame], record: _Kernel) -> DataFrame:
         schema = f"{rows.select(self._segment_keys).schema.toDDL()}, {NOTE_FIELDS}"
-        by_kind = " ".join(
-            f"WHEN '{kind}' THEN {carry.across_segments([*self.keys, '_topic', '_slot'], '_number')}"
-            for kind, carry in CARRIES.items()
-        )
-        carried = f"CASE split_part(_topic, ':', 1) {by_kind} END AS _number"
-        contributions = self._run(rows, notes, record, schema)
-        return contributions.selectExpr(*self._segment_keys, "_topic", "_slot", carried)
+        carried = self._scan_segments(self._run(rows, notes, record, schema), CARRIES, "_topic", "_slot")
+        by_kind = " ".join(f"WHEN '{kind}' THEN {kind}" for kind in CARRIES)
+        number = f"CASE split_part(_topic, ':', 1) {by_kind} END AS _number"
+        return carried.selectExpr(*self._segment_keys, "_topic", "_slot", number)
+
+    def _scan_segments(self, per_segment: DataFrame, steps: Mapping[str, Running], *by: str) -> DataFrame:
+        """Running aggregates over a series' segments, which may themselves be too many for a task."""
+        return scan_sorted(per_segment, [*self.keys, *by], [SEGMENT], steps)
 
     def _hand_out(self, describe: Callable[[DataFrame], DataFrame], long_rows: DataFrame) -> DataFrame:
         """What `describe` says of each long series, as notes to all its segments."""
@@ -280,23 +282,28 @@ class Series:
             F.expr(f"bit_count(bit_or(if({self._is_in_tail}, {self._position_bit}, 0))) AS _tail_rows"),
             F.expr(f"count(*) > {2 << self._bits} AS _is_overfull"),
         )
+        notable = (
+            self._scan_segments(segments, {"_through": Running("sum", "_rows"), "_segments": GROUP_SIZE})
+            .selectExpr("*", "_through - _rows AS _offset", "_segments > 1 AS _is_long")
+            .where("_is_long OR _is_overfull")
+        )
+        totals = {"n_long": "count_if(_is_long)", "n_overfull": "count_if(_is_overfull)"}
+        return _Layout(measure(self._with_later_segments(notable, reach), **totals), reach)
+
+    def _with_later_segments(self, segments: DataFrame, reach: int) -> DataFrame:
+        """Add `_later`. Those within reach lie in a segment's own stretch of offsets or the next."""
+        stretch = _TAIL + reach
+        own = f"_offset div {stretch}"
         nearby = (
-            f"collect_list(struct({SEGMENT}, _offset)) OVER (PARTITION BY {listed(self.keys)} "
-            f"ORDER BY _offset RANGE BETWEEN 1 FOLLOWING AND {_TAIL + reach} FOLLOWING)"
+            f"collect_list(struct({SEGMENT}, _offset)) OVER (PARTITION BY {listed(self.keys)}, _stretch "
+            f"ORDER BY _offset RANGE BETWEEN 1 FOLLOWING AND {stretch} FOLLOWING)"
         )
-        distance = f"s -> struct(s.{SEGMENT} AS segment, s._offset - _offset - _rows AS rows_between)"
-        notable = measure(
-            segments.selectExpr(
-                "*",
-                f"sum(_rows) {Reach.UP_TO.over(self.keys, SEGMENT)} - _rows AS _offset",
-                f"count(*) {Reach.WHOLE.over(self.keys, SEGMENT)} > 1 AS _is_long",
-            )
-            .where("_is_long OR _is_overfull")
-            .selectExpr("*", f"transform({nearby}, {distance}) AS _later"),
-            n_long="count_if(_is_long)",
-            n_overfull="count_if(_is_overfull)",
+        distance = f"s -> struct(s.{SEGMENT} AS segment, s._offset - _through AS rows_between)"
+        return (
+            segments.selectExpr("*", f"explode(array({own}, {own} - 1)) AS _stretch")
+            .selectExpr("*", f"transform({nearby}, {distance}) AS _later")
+            .where(f"_stretch = {own}")
         )
-        return _Layout(notable, reach)
 
 
 def _blank_row(rows: DataFrame, n_values: int) -> pa.RecordBatch:
