@@ -49,6 +49,8 @@ class Moments(NamedTuple):
         varies = deviations > _NOISE * np.abs(self.mean[:-1])
         scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=varies)
         correlations = self.covariance[:-1, :-1] * np.outer(scales, scales)
+        if not np.isfinite(correlations).all():
+            raise ArithmeticError("Some readings are too large to square; clean the fleet first")
         return scales, correlations, self.covariance[:-1, -1] * scales
 
     def through_mean(self, slopes: np.ndarray) -> Line:
