@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +20,9 @@ from tests import brute_force
 from tests.comparison import assert_same_rows, expected_result, stored
 from wearline.catalog import JOBS
 from wearline.columns import WEAR_SENSORS
-from wearline.sources.store import Table
+from wearline.sources.store import Output, Table
 from wearline.sources.tables import table_path
+from wearline.streaming.monitors import read_daily_quality
 from wearline.streaming.runner import Pace
 
 SOURCES = {
@@ -88,6 +91,22 @@ def test_batches_a_crash_and_a_restart_change_nothing(spark, awkward_dir, tmp_pa
     assert_same_rows(result, expected_health(awkward_dir) if is_health else expected_result(job, awkward_dir))
 
 
+def test_a_running_stream_can_be_read(spark, awkward_dir, tmp_path):
+    job = "stream_quality_monitor"
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(JOBS[job], spark, awkward_dir, str(tmp_path), pace=Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            so_far = read_daily_quality(Output(spark, str(tmp_path), job))
+            assert_same_rows(so_far, expected_result(job, awkward_dir))
+            assert not running.done()
+        finally:
+            query.stop()
+
+
 def test_health_stream_with_salted_joins(strained, awkward_dir):
     expected = expected_health(awkward_dir)
     assert set(expected["hi_method"].to_pylist()) == {"mahalanobis", "euclidean"}

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -41,9 +42,12 @@ JOB_MODULES = (
     live_engines,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
-}
+
+def _jobs_of(module: ModuleType) -> Iterator[Callable[..., DataFrame]]:
+    for name, member in vars(module).items():
+        is_public = inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+        if is_public and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+            yield member
+
+
+JOBS = {job.__name__: job for module in JOB_MODULES for job in _jobs_of(module)}

@@ -11,6 +11,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE
 from wearline.functions.scalar import array
@@ -35,11 +36,8 @@ def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
 
 
 def _feature_vectors(windows: WindowSet, scaler: Scaler) -> DataFrame:
-    centers, spreads = scaler.arrays()
-    scaled = windows.map(
-        lambda batch: {"features": (batch.values - centers) / spreads}, "features array<double>"
-    )
-    return scaled.withColumns({"features": array_to_vector("features"), "label": scaled["y_true"]})
+    columns = {"features": array_to_vector("window_values"), "label": F.col("y_true")}
+    return windows.scaled(scaler).withColumns(columns)
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ from wearline.columns import CYCLE, ENGINE, INPUTS, WINDOW_LENGTH
 from wearline.functions.arrays import portions, stack_windows, with_arrays
 from wearline.functions.scalar import listed, seeded_hash
 from wearline.operators.groups import join_groups
+from wearline.operators.scaling import Scaler
 from wearline.operators.segments import SegmentBatch
 from wearline.operators.series import Series
 from wearline.session import materialize, new_folder
@@ -150,6 +151,13 @@ class WindowSet:
 
         return self.flat_map(per_window, f"{KEY_FIELDS}, y_true double, {fields}")
 
+    def scaled(self, scaler: Scaler) -> DataFrame:
+        """One row per window with its scaled `window_values`, oldest row first."""
+        centers, spreads = scaler.arrays()
+        return self.map(
+            lambda batch: {"window_values": (batch.values - centers) / spreads}, "window_values array<double>"
+        )
+
     def flat_map(
         self, compute: Callable[[WindowBatch], Iterable[pa.RecordBatch]], schema: str
     ) -> DataFrame:

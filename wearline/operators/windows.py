@@ -1,4 +1,4 @@
-"""Sliding windows as table rows, for storing or for training elsewhere.
+"""Sliding windows of any series as table rows, for storing or for training elsewhere.
 
 A window is `length` successive rows of one series, whatever the gaps in its counter, and is labeled
 by the row that follows. Fitting and scoring within this library use `models.window_set` instead,
@@ -7,7 +7,7 @@ which does not repeat each value `length` times.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +15,11 @@ from pyspark.sql import DataFrame
 
 from wearline.columns import INPUTS, WINDOW_LENGTH
 from wearline.functions.arrays import stack_windows
-from wearline.operators.scaling import Scaler
 from wearline.operators.segments import SegmentBatch
 from wearline.operators.series import Series
 
-Scaling = Callable[[SegmentBatch, np.ndarray], np.ndarray]
 
-
-def scaled_by(scaler: Scaler) -> Scaling:
-    """Scale every series with one fitted scaler."""
-    centers, spreads = scaler.arrays()
-    return lambda batch, values: (values - centers) / spreads
-
-
-def scaled_by_own_range(batch: SegmentBatch, values: np.ndarray) -> np.ndarray:
-    """Min-max scale each series by its own least and greatest values."""
+def _scaled_by_own_range(batch: SegmentBatch, values: np.ndarray) -> np.ndarray:
     low, high = batch.series_min(values), batch.series_max(values)
     return (values - low) / np.where(high > low, high - low, 1.0)
 
@@ -38,7 +28,7 @@ def sliding_windows(
     series: Series,
     length: int = WINDOW_LENGTH,
     stride: int = 1,
-    scaling: Scaling | None = None,
+    self_scaled: bool = False,
     numbered: bool = False,
     inputs: Sequence[str] = tuple(INPUTS),
     label: str = "rul",
@@ -47,7 +37,8 @@ def sliding_windows(
 
     `window_values` holds the `inputs` of each row, oldest row first and with nulls in place.
     `y_true` is the following row's label, and `last_label` that of the window's own last row. If
-    `numbered`, `start_row` says where in its series the window starts.
+    `numbered`, `start_row` says where in its series the window starts. If `self_scaled`, each input
+    is min-max scaled over its own series alone.
     """
     if length < 1 or stride < 1:
         raise ValueError("The window length and the stride must be at least 1")
@@ -61,7 +52,9 @@ def sliding_windows(
             start_rows = counted.astype(np.int64) - 1 - length
             rows = rows[start_rows[rows] % stride == 0]
             columns = {"start_row": start_rows[rows]} if numbered else {}
-        windows = stack_windows(scaling(batch, values) if scaling else values, rows - length, length)
+        if self_scaled:
+            values = _scaled_by_own_range(batch, values)
+        windows = stack_windows(values, rows - length, length)
         columns |= {"y_true": labels[rows], "last_label": labels[rows - 1], "window_values": windows}
         return batch.at(rows, columns)
 

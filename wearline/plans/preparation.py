@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.columns import CHANNELS, CYCLE, ENGINE, INPUTS, SUBFLEET, WINDOW_LENGTH
 from wearline.functions.scalar import array
+from wearline.models.window_set import WindowSet
 from wearline.operators import splits
 from wearline.operators.features import per_channel
 from wearline.operators.groups import join_groups
 from wearline.operators.scaling import KINDS, Scaler
 from wearline.operators.splits import FOLDS, HOLDOUT_SHARE, SEED
-from wearline.operators.windows import scaled_by, scaled_by_own_range, sliding_windows
+from wearline.operators.windows import sliding_windows
 from wearline.session import concurrently, materialize
 from wearline.sources.store import Output
 from wearline.sources.tables import read_fleet
@@ -86,17 +87,22 @@ def fleet_sequence_prep(
     Writes `scaler` and `windows` (returned), divided by dataset and split.
     """
     output = Output(spark, output_dir, "fleet_sequence_prep")
-    scaler = Scaler(scaler_kind).fit(read_fleet(spark, data_dir, "train").current())
-    output.save_all(scaler=scaler.to_table(spark))
-    windows = sliding_windows(read_fleet(spark, data_dir), length, scaling=scaled_by(scaler))
-    return output.save("windows", windows.drop("last_label"), SUBFLEET, dictionary=False)
+    fleet = read_fleet(spark, data_dir)
+    windows = WindowSet.cut(fleet, length, need_inputs=False, need_label=False).materialized()
+    scaler = Scaler(scaler_kind).fit(windows.where("split = 'train'").rows())
+    stored, _ = concurrently(
+        spark,
+        lambda: output.save("windows", windows.scaled(scaler).drop("fold"), SUBFLEET, dictionary=False),
+        lambda: output.save_all(scaler=scaler.to_table(spark)),
+    )
+    return stored
 
 
 def per_engine_sequence_prep(
     spark: SparkSession, data_dir: str, length: int = WINDOW_LENGTH
 ) -> DataFrame:
     """Cut model windows from each engine, min-max scaled by that engine alone."""
-    windows = sliding_windows(read_fleet(spark, data_dir), length, scaling=scaled_by_own_range)
+    windows = sliding_windows(read_fleet(spark, data_dir), length, self_scaled=True)
     return windows.drop("last_label")
 
 

@@ -10,7 +10,7 @@ from wearline.functions.scalar import null_count, utc_day
 from wearline.operators.groups import latest
 from wearline.operators.metrics import with_error
 from wearline.session import concurrently, materialize
-from wearline.sources.store import MAX_PARTS, Output
+from wearline.sources.store import MAX_PARTS, KeyedTable, Output
 from wearline.streaming.cycle_windows import LIVE_ENGINE
 from wearline.streaming.runner import Pace, read_table_stream, run_stream
 
@@ -28,6 +28,17 @@ def _merge_days(tallies: DataFrame) -> DataFrame:
     )
 
 
+def _daily_tallies(output: Output) -> KeyedTable:
+    return output.keyed_table("daily_quality", _ENGINE_DAY, _merge_days)
+
+
+def read_daily_quality(output: Output) -> DataFrame:
+    """The current rows of `stream_quality_monitor`; they can be read while the stream runs."""
+    constant = " + ".join(f"int({sensor}_min <=> {sensor}_max)" for sensor in SENSORS)
+    tallies = _daily_tallies(output).read()
+    return tallies.selectExpr(*_ENGINE_DAY, "messages", "missing_values", f"{constant} AS constant_sensors")
+
+
 def stream_quality_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -42,7 +53,7 @@ def stream_quality_monitor(
     clock runs ahead would push it past the sound messages of all others.
     """
     output = Output(spark, output_dir, "stream_quality_monitor")
-    days = output.keyed_table("daily_quality", _ENGINE_DAY, _merge_days)
+    days = _daily_tallies(output)
     counted = output.table("counted_messages", max_parts=MAX_PARTS)
     reason = f"""
         CASE WHEN engine_id IS NULL OR event_time IS NULL THEN 'unusable'
@@ -72,10 +83,7 @@ def stream_quality_monitor(
         )
 
     run_stream(read_table_stream(spark, data_dir, "telemetry", pace), output, handle, pace)
-    constant = " + ".join(f"int({sensor}_min <=> {sensor}_max)" for sensor in SENSORS)
-    return days.read().selectExpr(
-        *_ENGINE_DAY, "messages", "missing_values", f"{constant} AS constant_sensors"
-    )
+    return read_daily_quality(output)
 
 
 def stream_error_monitor(

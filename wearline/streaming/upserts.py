@@ -9,13 +9,18 @@ from wearline.columns import CHANNELS, CYCLE, SUBFLEET
 from wearline.operators.groups import latest
 from wearline.session import concurrently, materialize
 from wearline.sources import deliveries
-from wearline.sources.store import Output
+from wearline.sources.store import KeyedTable, Output
 from wearline.sources.tables import HAS_CYCLE, as_test_engines, read_fleet
 from wearline.streaming.runner import Pace, read_table_stream, run_stream
 
 _LINE = ["file_path", "line_no"]
 
 
+def delivered_fleet(output: Output) -> KeyedTable:
+    """The table that `stream_csv_ingest` keeps; it can be read while the stream runs."""
+    return output.keyed_table("fleet", CYCLE, lambda rows: latest(rows, CYCLE, *_LINE), SUBFLEET)
+
+
 def stream_csv_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -29,7 +34,7 @@ def stream_csv_ingest(
     given. Upserts into `fleet` (returned) and `quarantine`.
     """
     output = Output(spark, output_dir, "stream_csv_ingest")
-    fleet = output.keyed_table("fleet", CYCLE, lambda rows: latest(rows, CYCLE, *_LINE), SUBFLEET)
+    fleet = delivered_fleet(output)
     quarantine = output.keyed_table("quarantine", _LINE)
 
     def handle(batch: DataFrame, part: str) -> None:
@@ -58,6 +63,11 @@ def _apply_messages(rows: DataFrame) -> DataFrame:
     )
 
 
+def live_fleet(output: Output) -> KeyedTable:
+    """The table that `stream_telemetry_upsert` keeps; it can be read while the stream runs."""
+    return output.keyed_table("fleet", CYCLE, _apply_messages, SUBFLEET)
+
+
 def stream_telemetry_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -67,7 +77,7 @@ def stream_telemetry_upsert(
     leaves its label. Messages without an engine or a cycle go to `quarantine`.
     """
     output = Output(spark, output_dir, "stream_telemetry_upsert")
-    fleet = output.keyed_table("fleet", CYCLE, _apply_messages, SUBFLEET)
+    fleet = live_fleet(output)
     quarantine = output.keyed_table("quarantine", ["message_id"])
     if not fleet.exists():
         readings = read_fleet(spark, data_dir).current()
