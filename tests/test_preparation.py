@@ -63,6 +63,12 @@ def test_holdout_is_exact_and_blind_to_ids(spark):
     assert held.dataset_id.value_counts().between(50, 100).all()
 
 
+def test_the_only_usable_engine_is_not_held_out(spark):
+    engines = spark.range(4).selectExpr("1 AS dataset_id", "'train' AS split", "id AS engine_id")
+    (held,) = splits.hold_out(engines, also_among="engine_id = 2").where("is_held_out").collect()
+    assert held.engine_id != 2
+
+
 def test_the_first_folds_take_the_remainder(spark):
     engines = spark.range(13).selectExpr("1 AS dataset_id", "'train' AS split", "id AS engine_id")
     sizes = splits.deal_folds(engines).toPandas().fold.value_counts().sort_index()

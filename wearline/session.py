@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number tuning knob read from the Spark configuration. None changes a result."""
+    """A whole-number tuning knob read from the Spark configuration. None changes an exact result."""
 
     key: str
     default: int
