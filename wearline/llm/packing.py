@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wearline.llm import ragged
 from wearline.llm.dataflow import map_slices
 from wearline.llm.packing_plan import Pattern, plan_packing
-from wearline.llm.token_ids import ID_TYPE, TokenIds
+from wearline.llm.token_ids import TokenIds
 from wearline.session import materialize, small_table
 
 # Pieces of one length are numbered in buckets of about this many, and in no more than so many buckets.
@@ -39,7 +39,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: in
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int = 2048, small_share: float = 0.25, n_groups: int = 256
+    pieces: DataFrame, capacity: int = 2048, small_share: float = 1 / 3, n_groups: int = 256
 ) -> DataFrame:
     """`pieces` with a `sequence_id` and a gapless `offset` in it, replacing any such columns.
 
@@ -100,17 +100,17 @@ class _Cutter:
     """Keeps one tokenizer, with its memory of words, for the length of a task."""
 
     def __init__(self, definition, capacity: int, end_id: int):
-        self._definition, self._capacity = definition, capacity
-        self._end = np.array(end_id, ID_TYPE).tobytes()
+        self._definition, self._capacity, self._end_id = definition, capacity, end_id
         self._tokenize = None
 
     def __call__(self, batch: pa.RecordBatch) -> list[pa.Array | np.ndarray]:
         self._tokenize = self._tokenize or TokenIds(self._definition.value)
-        documents = [ids + self._end for ids in self._tokenize(ragged.as_binary(batch["text"]).to_pylist())]
-        sizes = np.array([len(ids) for ids in documents]) // ID_TYPE.itemsize
+        tokens = self._tokenize(batch["text"])
+        sizes = ragged.list_lengths(tokens) + 1
+        ended = np.insert(ragged.flat(tokens).astype("<u4"), np.cumsum(sizes - 1), self._end_id)
         counts = (sizes - 1) // self._capacity + 1
         rows, numbers = ragged.row_numbers(counts), ragged.ranges(np.zeros_like(counts), counts)
         starts = numbers * self._capacity
         lengths = np.minimum(sizes[rows] - starts, self._capacity)
-        ids = ragged.binary_array(np.frombuffer(b"".join(documents), ID_TYPE), ragged.offsets_of(lengths))
+        ids = ragged.binary_array(ended, ragged.offsets_of(lengths))
         return [batch["doc_id"].take(rows), numbers, starts, lengths, ids]

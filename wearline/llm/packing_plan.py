@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 _TOLERANCE = 1e-7
+_LEAST_PIVOT = 1e-5
 # The search for configurations ends when it is provably this close to the optimum, or after so many rounds.
 _OPTIMALITY_GAP = 1e-4
 _MAX_ROUNDS = 300
@@ -36,7 +37,7 @@ class Pattern(NamedTuple):
 
 
 def plan_packing(
-    histogram: Mapping[int, int], capacity: int, small_share: float = 0.25, n_groups: int = 256
+    histogram: Mapping[int, int], capacity: int, small_share: float = 1 / 3, n_groups: int = 256
 ) -> list[Pattern]:
     """Patterns that hold exactly the pieces counted in `histogram`, by length.
 
@@ -116,25 +117,25 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
 
     This is the revised simplex method, with the entering configurations found by a knapsack.
     """
-    basis = np.diag(capacity // sizes)
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
+    uses, prices = demands * np.diag(inverse), inverse.sum(axis=0)
     for _ in range(_MAX_ROUNDS):
-        inverse = np.linalg.inv(basis.T)
-        uses, prices = inverse @ demands, inverse.sum(axis=0)
         candidates = _dearest_configurations(sizes, prices, capacity)
-        values = candidates @ prices
+        values = (candidates * prices).sum(axis=1)
         if values.max() <= 1 + _OPTIMALITY_GAP:
             break
         for entering in candidates[np.argsort(-values)]:
-            if entering @ prices <= 1 + _TOLERANCE:
+            members = np.repeat(np.arange(len(sizes)), entering)
+            if (saving := prices[members].sum() - 1) <= _TOLERANCE:
                 continue
-            direction = inverse @ entering
-            shrinking = np.flatnonzero(direction > _TOLERANCE)
+            direction = inverse[:, members].sum(axis=1)
+            shrinking = np.flatnonzero(direction > _LEAST_PIVOT)
             leaving = shrinking[np.argmin((uses[shrinking] + _TOLERANCE) / direction[shrinking])]
             row, step = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-            inverse -= np.outer(direction, row)
-            uses -= step * direction
+            changing = np.flatnonzero(np.abs(direction) > _TOLERANCE**2)
+            inverse[changing] -= direction[changing, None] * row
+            uses, prices = uses - step * direction, prices - saving * row
             basis[leaving], inverse[leaving], uses[leaving] = entering, row, step
-            prices = inverse.sum(axis=0)
     return basis, np.floor(np.maximum(uses, 0) + _TOLERANCE).astype(np.int64)
 
 

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import os
-import string
-from itertools import batched, chain, pairwise
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-ID_TYPE = np.dtype("<u4")
+from wearline.llm import ragged
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-_MAX_KNOWN_WORDS = 700_000
+_MAX_KNOWN_WORDS = 1_000_000
 _WORDS_PER_CALL = 64
-_PUNCTUATION = string.punctuation.encode()
+_ID_LISTS = pa.list_(pa.uint32())
 # A tokenizer that keeps case or white space, or joins words with punctuation, encodes this differently.
-_PROBE = "The  Cat's\tnaïve idea:\nIt WORKS, 42 times... (really)!".encode()
+_PROBE = "The  Cat's\tnaïve idea:\nIt WORKS, 42 times... (really) at a1!"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -29,55 +31,74 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class TokenIds:
-    """Turns UTF-8 texts into their ids, as little-endian unsigned 32-bit numbers and without additions.
+    """Turns texts into their ids, without adding special tokens; null is empty.
 
     A tokenizer that marks word ends and ignores case and spacing is applied word by word through a
-    bounded memory of words. Any other tokenizer is given whole texts.
+    bounded memory of words. Any other tokenizer is given whole texts, and so is a text that spells one
+    of the tokenizer's special tokens.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.is_by_word = bool(suffix) and self._by_word([_PROBE]) == [self._encode(_PROBE).tobytes()]
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        return self._by_word(texts) if self.is_by_word else [self._encode(text).tobytes() for text in texts]
-
-    def _encode(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, dtype=ID_TYPE)
-
-    def _by_word(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        known, documents = self._known, [text.lower().split() for text in texts]
-        stems = {}
-        for word in set(chain.from_iterable(documents)).difference(known):
-            stem = word.rstrip(_PUNCTUATION)
-            if stem.decode(errors="replace").isalpha():
-                stems[word] = stem
-            else:
-                known[word] = self._encode(word).tobytes()
-        for group in batched(set(stems.values()).difference(known), _WORDS_PER_CALL):
-            known.update(zip(group, self._encode_each(group), strict=True))
-        for word, stem in stems.items():
-            if tail := word[len(stem) :]:
-                if tail not in known:
-                    known[tail] = self._encode(tail).tobytes()
-                known[word] = known[stem] + known[tail]
-        return [b"".join(map(known.__getitem__, words)) for words in documents]
-
-    def _encode_each(self, words: tuple[bytes, ...]) -> list[bytes]:
-        """Encode runs of letters in one call, and part the ids at the marked word ends."""
-        ids = self._encode(b" ".join(words))
-        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
-        if len(ends) != len(words):
-            return [self._encode(word).tobytes() for word in words]
-        data = ids.tobytes()
-        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        probe = pa.array([_PROBE])
+        self.is_by_word = bool(suffix) and self._by_word(pc.ascii_lower(probe)).equals(self._whole(probe))
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if not self.is_by_word:
+            return self._whole(texts)
+        lowered = pc.ascii_lower(texts.fill_null(""))
+        ids, is_special = self._by_word(lowered), np.zeros(len(texts), dtype=bool)
+        for token in self._special:
+            is_special |= pc.match_substring(lowered, token).to_numpy(zero_copy_only=False)
+        if not is_special.any():
+            return ids
+        rows = np.where(is_special, len(texts) + np.cumsum(is_special) - 1, np.arange(len(texts)))
+        return pa.concat_arrays([ids, self._whole(texts.filter(is_special))]).take(rows)
+
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([encode([text])[0].ids for text in ragged.strings_of(texts)], _ID_LISTS)
+
+    def _by_word(self, lowered: pa.Array) -> pa.ListArray:
+        text = ragged.Words(_punctuation_set_apart(lowered))
+        words, word_at = ragged.distinct(text.array())
+        per_word = self._recall(words).take(word_at)
+        return ragged.list_array(per_word.values, per_word.offsets.to_numpy()[text.offsets])
+
+    def _recall(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of distinct words, learning those not seen before."""
+        if len(self._known_words) > _MAX_KNOWN_WORDS:
+            self._known_words, self._known_ids = self._known_words[:0], self._known_ids[:0]
+        slots = np.full(len(words) + 1, -1)
+        slots[pc.index_in(self._known_words, words).fill_null(-1).to_numpy()] = np.arange(len(self._known_words))
+        new = np.flatnonzero(slots[:-1] < 0)
+        is_plain = pc.match_substring_regex(words.take(new).view(pa.string()), r"^\pL+ $")
+        plain, other = (new[flags.to_numpy(zero_copy_only=False)] for flags in (is_plain, pc.invert(is_plain)))
+        slots[np.concatenate([plain, other])] = len(self._known_words) + np.arange(len(new))
+        plain, other = words.take(plain), words.take(other)
+        self._known_words = pa.concat_arrays([self._known_words, plain, other])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._in_bulk(plain), self._whole(other)])
+        return self._known_ids.take(slots[:-1])
+
+    def _in_bulk(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Encode runs of letters many to a call, and part the ids at the marked word ends."""
+        data, offsets = ragged.bytes_of(words)
+        ids = self._whole(ragged.binary_array(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data)))).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        return ragged.list_array(ids, np.append(0, ends)) if len(ends) == len(words) else self._whole(words)
+
+
+def _punctuation_set_apart(lowered: pa.Array) -> pa.BinaryArray:
+    """Put a space between a letter and a mark or digit after it, so that both are remembered alone."""
+    data, offsets = ragged.bytes_of(lowered)
+    marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A")))
+    places = marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1
+    return ragged.binary_array(np.insert(data, places, ord(" ")), offsets + np.searchsorted(places, offsets))
