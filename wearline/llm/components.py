@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.groups import measure
+from wearline.operators.groups import join_groups, measure
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """`node, root` for the nodes of a two-column table of links; a root is the least node reachable.
 
     Roots themselves are not listed. A node's neighbours are reduced to their minimum before any
-    shuffle, so hubs are never gathered, and the number of rounds is polylogarithmic.
+    shuffle and the joins salt hubs, so these are never gathered. The number of rounds is polylogarithmic.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -28,14 +28,14 @@ def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least neighbour."""
-    joined = edges.join(_least_neighbours(edges, "root"), "root", "left")
+    joined = join_groups(edges, _least_neighbours(edges, "root"), ["root"], "left")
     return joined.selectExpr("node", "coalesce(least, root) AS root", "least IS NOT NULL AS moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
     return (
-        edges.join(_least_neighbours(edges, "node"), "node")
+        join_groups(edges, _least_neighbours(edges, "node"), ["node"])
         .selectExpr("if(root = least, node, root) AS node", "least AS root", "moved OR root > least AS moved")
         .groupBy("node", "root")
         .agg(F.max("moved").alias("moved"))

@@ -48,8 +48,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int
     if not 0 <= max_distance <= 6:
         raise ValueError("max_distance must be between 0 and 6")
     signatures = _signatures(fingerprints, max_distance)
-    sizes = signatures.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
     with Scratch(fingerprints.sparkSession, "simhash") as scratch:
+        # Spark splits a skewed join only between two plain inputs, so the sizes are stored first.
+        sizes = scratch.store(signatures.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1"))
         shared = scratch.store(signatures.join(sizes, "signature"))
         pairs = _verified(shared.where(F.col("size") <= max_bucket), max_distance)
         crowded = shared.where(F.col("size") > max_bucket).select("fingerprint")
