@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -103,12 +102,12 @@ def add_columns(rows: DataFrame, inputs: Mapping[str, Column], kernel: Kernel, s
     bound_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
-    def run(structs):
+    def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in slices(map(pa.RecordBatch.from_struct_array, structs)):
             yield to_batch(kernel(batch), fields).to_struct_array()
 
     # The mark keeps the optimizer from repeating the call inside a later filter.
-    function = F.arrow_udf(run, StructType.fromDDL(schema), ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    function = F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()
     result = unused_name()
     computed = rows.withColumn(result, function(F.struct(*(c.alias(n) for n, c in inputs.items()))))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)

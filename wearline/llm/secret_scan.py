@@ -78,13 +78,16 @@ class SecretScanner:
     dictionary: Set[str]
     threshold: float = 0.5
 
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        return self.forest.probabilities(features)
+
     def scan(self, texts: pa.Array, paths: pa.Array) -> list[tuple[Finding, float]]:
         """Every candidate of a batch, in order, with its probability of being a secret."""
         findings, probabilities = list(_findings(texts, paths)), []
         for first in range(0, len(findings), _ROWS_AT_ONCE):
             some = findings[first : first + _ROWS_AT_ONCE]
             rows = [describe(f.value, f.before, f.after, f.path, self.dictionary) for f in some]
-            probabilities += self.forest.probabilities(np.array(rows, dtype=np.float64)).tolist()
+            probabilities += self.probabilities(np.array(rows, dtype=np.float64)).tolist()
         return list(zip(findings, probabilities, strict=True))
 
 

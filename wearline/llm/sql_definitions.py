@@ -3,10 +3,10 @@
 REPEATED_BYTES = """
 WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits FROM documents),
 bytes AS (
-    SELECT doc_id, place, substr(ahead, 1, 2) AS byte, ahead
+    SELECT *, string_agg(byte, '') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 99 FOLLOWING) AS ahead
     FROM (
-        SELECT doc_id, unnest(range(strlen(digits) // 2)) AS place,
-               unnest([substr(digits, 2 * n + 1, 200) FOR n IN range(strlen(digits) // 2)]) AS ahead
+        SELECT doc_id, unnest(range(strlen(digits) // 2)) AS place, unnest(regexp_extract_all(digits, '..')) AS byte
         FROM texts)),
 starts AS (
     SELECT doc_id, place, byte,
