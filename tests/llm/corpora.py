@@ -65,4 +65,5 @@ def patchwork(seed: int, n_texts: int, passage_words: int) -> list[str]:
         fresh = prose(draw.getrandbits(32), draw.randrange(passage_words // 2), "cc")
         return draw.choice([fresh, passage, passage[start : start + draw.randrange(len(passage))]])
 
-    return [draw.choice([" ", "\n", "", " \t"]).join(patch() for _ in range(draw.randint(1, 4))) for _ in range(n_texts)]
+    joints = draw.choices([" ", "\n", "", " \t"], k=n_texts)
+    return [joint.join(patch() for _ in range(draw.randint(1, 4))) for joint in joints]

@@ -47,9 +47,8 @@ def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     model = sentence_pieces.PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir).read_bytes())
     encoded = sentence_pieces.encode_pieces(read_corpus_table(spark, data_dir, "documents"), model)
     decoded = sentence_pieces.decode_pieces(encoded, model, text="decoded")
-    return decoded.selectExpr(
-        "doc_id", "bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces", "piece_ids", "decoded <=> text AS round_trips"
-    )
+    n_pieces = "bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces"
+    return decoded.selectExpr("doc_id", n_pieces, "piece_ids", "decoded <=> text AS round_trips")
 
 
 def packed_pieces(
@@ -61,10 +60,9 @@ def packed_pieces(
 
 def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
     """How many bytes of each document repeat earlier text, and a digest of the rest."""
-    cleaned = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes)
-    return cleaned.selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
-    )
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    summary = "bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    return remove_repeated_bytes(docs, min_bytes).selectExpr("doc_id", "n_bytes", "n_removed", *summary)
 
 
 def archived_pages(
