@@ -56,6 +56,12 @@ def or_zero(values: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(values), 0.0, values)
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mapping of unsigned 64-bit numbers that spreads similar ones apart."""
+    values = (values ^ (values >> 32)) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> 29)
+
+
 def portions(batches: Iterable[pa.RecordBatch], weight: str, size: int) -> Iterator[pa.RecordBatch]:
     """Slices in which the column `weight` adds up to about `size`; weightless rows are left out."""
     for batch in batches:

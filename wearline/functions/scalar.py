@@ -21,9 +21,14 @@ def array(items: Iterable[str]) -> str:
     return f"array({listed(items)})"
 
 
+def quoted(name: str) -> str:
+    """A column name of any spelling as an identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def name_array(names: Iterable[str]) -> str:
     """An array literal of column names."""
-    return array(f"'{name}'" for name in names)
+    return array("'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in names)
 
 
 def double(value: float | None) -> str:

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from wearline.functions.scalar import listed
+from wearline.functions.scalar import listed, quoted
 from wearline.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
 
 # Bounds the broadcast list of hot keys. A key that is not among them holds under a
@@ -68,7 +68,7 @@ class Measured:
 
 def measure(rows: DataFrame, **totals: str) -> Measured:
     """Materialize `rows`, and in the same pass take their size and the SQL aggregates `totals`."""
-    row_bytes = " + ".join(map(_field_bytes, rows.schema))
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
     totals = {"n_rows": "count(*)", "n_bytes": f"sum({row_bytes})", **totals}
     observation = Observation()
     aggregates = (F.expr(f"{total} AS {name}") for name, total in totals.items())
@@ -112,12 +112,20 @@ def join_groups(
     return _salted_join(rows, measured.rows, list(keys), how)
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, ArrayType):
-        return f"24 + 8 * coalesce(array_size({field.name}), 0)"
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"16 + coalesce(octet_length({field.name}), 0)"
-    return "8"
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the size of `value` in Spark's row format, rounded up."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)])
+    if isinstance(kind, MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        return " + ".join(_bytes_of(f"{side}({value})", ArrayType(held)) for side, held in sides.items())
+    if not isinstance(kind, ArrayType):
+        return "8"
+    if (element := _bytes_of("_element", kind.elementType)).isdigit():
+        return f"24 + {element} * coalesce(array_size({value}), 0)"
+    return f"24 + coalesce(aggregate({value}, 0L, (_sum, _element) -> _sum + {element}), 0)"
 
 
 def _salted_join(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -139,6 +147,9 @@ def _salted_join(rows: DataFrame, per_group: DataFrame, keys: list[str], how: st
         marked = side.join(F.broadcast(hot_keys), keys, "left")
         return marked.selectExpr(*side.columns, f"{salt} AS _salt")
 
-    spread = salted(rows, f"pmod(xxhash64({listed(rows.columns)}), {salts})")
+    # The partition number parts exact copies of a row, which no hash of its own columns could.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    draws = rows.selectExpr("*", f"xxhash64(spark_partition_id(), {listed(hashable)}) AS _draw")
+    spread = salted(draws, f"pmod(_draw, {salts})").drop("_draw")
     copied = salted(per_group, f"explode(sequence(0L, {salts} - 1))")
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
