@@ -63,6 +63,14 @@ def test_daily_history_grows_without_repeats(spark, awkward_dir, tmp_path):
     assert_same_rows(history, expected_result("metrics_history", awkward_dir))
 
 
+def test_a_day_evaluated_half_way_is_completed_and_unchanged_days_are_left(spark, awkward_dir, tmp_path):
+    so_far, output_dir = write_tables(tmp_path, {"predictions": build_tables()["predictions"][::2]}), tmp_path / "out"
+    for data_dir in (so_far, awkward_dir, awkward_dir):
+        history = evaluation.metrics_history(spark, data_dir, str(output_dir))
+    assert_same_rows(history, expected_result("metrics_history", awkward_dir))
+    assert spark.read.parquet(str(max(output_dir.glob("daily_metrics/commit=*")))).isEmpty()
+
+
 def test_sketched_error_quantiles_stay_within_their_bounds(spark, small_dir):
     errors = expected_result("residual_points", small_dir).to_pandas().groupby(["model_name", "dataset_id"])
     estimates = evaluation.approx_error_quantiles(spark, small_dir).collect()

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from wearline.session import shared_folder, small_table
-from wearline.sources.store import KeyedTable, Table
+from tests.comparison import physical_plan
+from tests.conftest import configured
+from wearline.session import TABLE_BUCKETS, shared_folder, small_table
+from wearline.sources.store import GRACE_COMMITS, KeyedTable, MergeRule, Table
 
 
 def pairs(spark, *records: tuple[int, str]) -> DataFrame:
@@ -27,13 +29,41 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert contents(table.read()) == [(2, "new")]
 
 
-def test_writing_removes_nothing(spark, tmp_path):
+def test_a_writer_retires_only_its_own_superseded_folders(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
-    table = Table(spark, str(tmp_path))
-    table.replace(pairs(spark, (1, "a")))
+    Table(spark, str(tmp_path)).replace(pairs(spark, (1, "an earlier run")))
     before = set(tmp_path.rglob("*"))
-    table.replace(pairs(spark, (2, "b")))
-    assert before < set(tmp_path.rglob("*"))
+    table = Table(spark, str(tmp_path))
+    for number in range(GRACE_COMMITS + 4):
+        table.replace(pairs(spark, (number, "this run")))
+    assert before < set(tmp_path.rglob("*")) and len(list(tmp_path.glob("commit=*"))) == GRACE_COMMITS + 2
+    assert contents(table.read()) == [(GRACE_COMMITS + 3, "this run")]
+
+
+def test_reading_one_key_touches_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], bucket_by=["k"], max_parts=1)
+    with configured(spark, {TABLE_BUCKETS.key: 3}):
+        table.replace(pairs(spark, *((k, "base") for k in range(30))))
+    for number in range(5):
+        table.append(pairs(spark, (7, f"update {number}"), (number, "other")), f"batch-{number}")
+    wanted = pairs(spark, (7, "")).select("k")
+    (bucket,) = table.buckets_of(wanted)
+    others = [file for file in tmp_path.glob("*/bucket=*/*.parquet") if file.parent.name != f"bucket={bucket}"]
+    assert len({file.parent.name for file in others}) == 2
+    # The files of all other buckets are deliberately corrupted for the test.
+    for file in others:
+        file.write_text("unreadable")
+    assert contents(table.read(among=wanted)) == [(7, "update 4")]
+
+
+def test_copies_are_reduced_on_writing_and_merged_by_one_join(spark, tmp_path):
+    schema = "k bigint, version bigint, v string, n bigint"
+    table = KeyedTable(spark, str(tmp_path), ["k"], MergeRule(["version"], {"n": "sum"}))
+    table.replace(small_table(spark, [(1, None, "old", 5), (2, 9, "newest", None), (3, None, "alone", 1)], schema))
+    table.append(small_table(spark, [*[(1, 4, None, 1)] * 50, (2, 8, "stale", 2), (4, None, "new", 3)], schema), "a")
+    assert table.read_part("a").count() == 3
+    assert contents(table.read()) == [(1, 4, None, 55), (2, 9, "newest", 2), (3, None, "alone", 1), (4, None, "new", 3)]
+    assert (physical_plan(table.read()).count("Join"), physical_plan(table.read()).count("FileScan")) == (1, 2)
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):

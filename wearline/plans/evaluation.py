@@ -45,16 +45,19 @@ def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None
 def metrics_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a history with one evaluation per model and UTC scoring day, and read it back.
 
-    Evaluations already in `daily_metrics` stay as they are, so a rerun adds only the new ones.
+    `daily_metrics` keeps with each evaluation a checksum of the predictions behind it. A rerun evaluates
+    only the days that are new or whose predictions have changed, and keeps all others.
     """
-    history = Output(spark, output_dir, "metrics_history").table("daily_metrics")
     evaluation = [*MODEL, "scored_on"]
+    history = Output(spark, output_dir, "metrics_history").keyed_table("daily_metrics", evaluation)
     dated = read_table(spark, data_dir, "predictions").withColumn("scored_on", F.expr(utc_day("scored_at")))
+    due = dated.groupBy(evaluation).agg(F.expr("sum(cast(xxhash64(prediction_id) AS decimal(28))) AS checksum"))
     if history.exists():
-        dated = join_groups(dated, history.read().select(evaluation), evaluation, "left_anti")
+        due = materialize(due.join(history.read(), [*evaluation, "checksum"], "left_anti"))
+        dated = join_groups(dated, due.select(evaluation), evaluation, "left_semi")
     scored = latest(dated, [*evaluation, *CYCLE], "prediction_id").where(IS_SCORED)
-    history.append(evaluate(scored, evaluation, HEADLINE_METRICS), new_run_id())
-    return history.read()
+    history.append(due.join(evaluate(scored, evaluation, HEADLINE_METRICS), evaluation, "left"), new_run_id())
+    return history.read().where("n > 0").drop("checksum")
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,33 @@
 """Result tables in Parquet that can be rewritten safely.
 
 Every write goes to a new sub-folder and counts only once its marker file exists. A job that stops
-half-way therefore leaves the earlier table readable, and a rerun doubles nothing. Nothing is ever
-overwritten or removed; expiring superseded folders is left to the storage's retention policy.
+half-way therefore leaves the earlier table readable, and a rerun doubles nothing. A writer removes the
+folders that it wrote itself once they are well superseded, so a stream's table does not pile up. What
+earlier runs wrote is never touched; expiring that is left to the storage's retention policy.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wearline.functions.scalar import listed
 from wearline.operators.groups import join_groups, latest
-from wearline.session import concurrently, new_folder
+from wearline.session import TABLE_BUCKETS, concurrently, materialize, new_folder
+from wearline.sources.files import Folder
 
+BUCKET = "bucket"
 COMMIT = "commit"
 MAX_PARTS = 32
+# A superseded folder stays for this many more commits, so that readers who have begun can finish.
+GRACE_COMMITS = 8
 # A snapshot supersedes everything before it, and a digest all earlier parts but the snapshot.
 _SNAPSHOT, _DIGEST = "snapshot", "digest"
 _SCHEMA_FILE = "_schema.json"
@@ -27,42 +35,6 @@ _MARKER_FILE = "_COMMITTED"
 _FOLDER_NAME = re.compile(rf"{COMMIT}=(?P<number>\d{{10}})-(?P<part>[\w-]+)", re.ASCII)
 
 
-class _Files:
-    """The few file operations a table needs, on whatever file system its path names."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path(root)
-        self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def children(self) -> list[str]:
-        if not self._system.exists(self._root):
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._root)]
-
-    def exists(self, name: str) -> bool:
-        return self._system.exists(self._path(self._root, name))
-
-    def size(self, name: str) -> int:
-        return self._system.getContentSummary(self._path(self._root, name)).getLength()
-
-    def create(self, name: str, text: str = "") -> None:
-        """Write a new file; fails if it exists, so two writers cannot share a folder."""
-        stream = self._system.create(self._path(self._root, name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._path(self._root, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-
 class Table:
     """A table made of its newest snapshot and the named parts appended since.
 
@@ -84,7 +56,9 @@ class Table:
         self.partition_by = list(partition_by)
         self.max_parts = max_parts
         self.dictionary = dictionary
-        self._files = _Files(spark, self.path)
+        self._files = Folder(spark, self.path)
+        # The folders that this writer made, each with the number of the last commit at which it was live.
+        self._own_folders: dict[str, int] = {}
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -102,12 +76,11 @@ class Table:
 
     def exists(self, without: str | None = None) -> bool:
         """Whether anything but the part `without` has been committed."""
-        return any(part != without for part in self._live_folders())
+        return bool(self._live_folders(without))
 
     def read(self, without: str | None = None) -> DataFrame:
         """The committed rows, leaving out the part `without`."""
-        folders = [folder for part, folder in self._live_folders().items() if part != without]
-        return self._scan(folders).drop(COMMIT)
+        return self._current(self._live_folders(without))
 
     def read_part(self, part: str) -> DataFrame:
         """The rows of one appended part."""
@@ -119,17 +92,20 @@ class Table:
         if _SNAPSHOT in live and sum(map(self._files.size, parts)) < self._files.size(live[_SNAPSHOT]):
             self._commit(self._combined(self._scan(parts)), _DIGEST)
         else:
-            self.replace(self.read())
+            self._commit(self._current(live), _SNAPSHOT)
+
+    def _current(self, live: dict[str, str]) -> DataFrame:
+        return self._scan(list(live.values())).drop(COMMIT)
 
     def _combined(self, scanned: DataFrame) -> DataFrame:
         return scanned.drop(COMMIT)
 
     def _folders(self) -> list[re.Match[str]]:
         """All folders ever started, newest first."""
-        matches = map(_FOLDER_NAME.fullmatch, sorted(self._files.children(), reverse=True))
+        matches = map(_FOLDER_NAME.fullmatch, reversed(self._files.children()))
         return [match for match in matches if match]
 
-    def _live_folders(self) -> dict[str, str]:
+    def _live_folders(self, without: str | None = None) -> dict[str, str]:
         """The newest committed folder of each part, back to the newest snapshot."""
         live: dict[str, str] = {}
         for folder in self._folders():
@@ -139,6 +115,7 @@ class Table:
                 live[part] = folder[0]
                 if part == _SNAPSHOT:
                     break
+        live.pop(without, None)
         return live
 
     def _commit(self, rows: DataFrame, part: str) -> None:
@@ -148,22 +125,75 @@ class Table:
         writer = rows.write.mode("append").option("parquet.enable.dictionary", self.dictionary)
         writer.partitionBy(self.partition_by).parquet(f"{self.path}/{folder}")
         self._files.create(f"{folder}/{_MARKER_FILE}")
+        self._own_folders[folder] = number
+        if len(self._own_folders) > 1:
+            self._retire_own_folders(number)
+
+    def _retire_own_folders(self, newest: int) -> None:
+        live = set(self._live_folders().values())
+        for folder, last_live in list(self._own_folders.items()):
+            if folder in live:
+                self._own_folders[folder] = newest
+            elif newest - last_live > GRACE_COMMITS:
+                self._files.remove(folder)
+                del self._own_folders[folder]
+
+    def _schema(self, folder: str) -> StructType:
+        return StructType.fromJson(json.loads(self._files.read(f"{folder}/{_SCHEMA_FILE}")))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows of `folders`, with a column `commit` that sorts in the order of writing."""
         if not folders:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        schema = StructType.fromJson(json.loads(self._files.read(f"{folders[0]}/{_SCHEMA_FILE}")))
-        schema = schema.add(COMMIT, "string")
+        schema = self._schema(folders[0]).add(COMMIT, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).selectExpr(*schema.names)
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows that share a key become one.
+
+    The columns in `totals` are combined by the aggregate named: sum, min or max. All others come from
+    the row with the greatest `version` columns, by default that written last; a null version is least.
+    """
+
+    version: Sequence[str] = (COMMIT,)
+    totals: Mapping[str, str] = field(default_factory=dict)
+
+    def reduce(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per key. Each task reduces its own rows first, so copies are never gathered."""
+        if not self.totals:
+            return latest(rows, keys, *self.version)
+        newest = f"struct({listed(self.version)})"
+        merged = {
+            name: f"{self.totals[name]}({name})" if name in self.totals else f"max_by({name}, {newest})"
+            for name in rows.drop(*keys).columns
+        }
+        return rows.groupBy(*keys).agg(*(F.expr(x).alias(name) for name, x in merged.items())).select(rows.columns)
+
+    def overlay(self, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Merge two tables of one row per key, by a single join."""
+        values = old.drop(*keys).columns
+        old_version, new_version = (listed(f"{side}.{c}" for c in self.version) for side in ("_old", "_new"))
+        old_wins = f"_new IS NULL OR struct({old_version}) > struct({new_version})"
+
+        def merged(name: str) -> str:
+            a, b = f"_old.{name}", f"_new.{name}"
+            totals = {"sum": f"coalesce({a} + {b}, {a}, {b})", "min": f"least({a}, {b})", "max": f"greatest({a}, {b})"}
+            return totals.get(self.totals.get(name), f"if({old_wins}, {a}, {b})")
+
+        both = old.select(*keys, F.struct(*values).alias("_old")).join(
+            new.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"
+        )
+        return both.selectExpr(*(name if name in keys else f"{merged(name)} AS {name}" for name in old.columns))
+
+
 class KeyedTable(Table):
     """A table with one row per key, where appending is an upsert that writes only the new rows.
 
-    `resolve` reduces rows that share a key to one, by default to that written last. It runs at
-    read time, and only on the keys touched since the last snapshot.
+    Rows of one key are merged by `rule`, within a part as it is written and across parts as they are
+    read. With `bucket_by`, some of the keys, rows are stored by a column `bucket`, a hash of those.
     """
 
     def __init__(
@@ -171,38 +201,88 @@ class KeyedTable(Table):
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        rule: MergeRule = MergeRule(),
         partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
         max_parts: int = MAX_PARTS,
         dictionary: bool = True,
     ):
-        super().__init__(spark, path, partition_by, max_parts, dictionary)
-        self.keys = list(keys)
-        self.resolve = resolve or (lambda rows: latest(rows, self.keys, COMMIT))
+        super().__init__(spark, path, [*partition_by, BUCKET] if bucket_by else partition_by, max_parts, dictionary)
+        self.keys, self.rule, self.bucket_by = list(keys), rule, list(bucket_by)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, one per key, the whole table."""
+        super().replace(self._bucketed(rows))
+
+    def append(self, rows: DataFrame, part: str) -> None:
+        """Upsert `rows`. Under the default rule, which cannot choose among them, their keys must differ."""
+        if self.rule != MergeRule():
+            rows = self._combined(rows.withColumn(COMMIT, F.lit(part)))
+        super().append(self._bucketed(rows), part)
 
     def read(self, without: str | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those that match it on its (key) columns."""
-
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(folders)
-            if among is None:
-                return rows
-            return join_groups(rows, among, among.columns, "left_semi").selectExpr(*rows.columns)
-
-        live = {part: folder for part, folder in self._live_folders().items() if part != without}
-        snapshot_folder = live.pop(_SNAPSHOT, None)
-        if snapshot_folder and not live:
-            return scan([snapshot_folder]).drop(COMMIT)
-        changes = scan(list(live.values()))
-        if not snapshot_folder:
-            return self._combined(changes)
-        snapshot, touched = scan([snapshot_folder]), changes.select(self.keys)
-        contested = changes.unionByName(snapshot.join(touched, self.keys, "left_semi"))
-        untouched = snapshot.join(touched, self.keys, "left_anti").drop(COMMIT)
-        return self._combined(contested).unionByName(untouched)
+        """The current rows; with `among`, only those that match it on its (key) columns.
+
+        If these include `bucket_by`, only the buckets that can hold such rows are read.
+        """
+        live = self._live_folders(without)
+        if among is None:
+            return self._current(live).drop(BUCKET)
+        among = materialize(among)
+        is_near = F.lit(True)
+        if self.bucket_by and set(self.bucket_by) <= set(among.columns):
+            is_near = F.col(BUCKET).isin(self.buckets_of(among))
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return join_groups(rows.where(is_near), among, among.columns, "left_semi").select(rows.columns)
+
+        return self._current(live, matching).drop(BUCKET)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which the keys of `rows` lie."""
+        return [row[0] for row in rows.selectExpr(self._bucket(self._n_buckets())).distinct().collect()]
+
+    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        """The current rows of some buckets, with their `bucket`."""
+        return self._current(self._live_folders(), lambda rows: rows.where(F.col(BUCKET).isin(buckets)))
+
+    def _n_buckets(self) -> int:
+        """Chosen by the session when the table is first written, and then kept with its schema."""
+        folder = next(iter(self._live_folders().values()), None)
+        return self._schema(folder)[BUCKET].metadata["n_buckets"] if folder else TABLE_BUCKETS.of(self.spark)
+
+    def _bucket(self, n_buckets: int) -> str:
+        return f"int(pmod(xxhash64({listed(self.bucket_by)}), {n_buckets}))"
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        n_buckets = self._n_buckets()
+        return rows.select("*", F.expr(self._bucket(n_buckets)).alias(BUCKET, metadata={"n_buckets": n_buckets}))
+
+    def _commit(self, rows: DataFrame, part: str) -> None:
+        super()._commit(rows.hint("rebalance", BUCKET) if self.bucket_by else rows, part)
+
+    def _current(
+        self, live: dict[str, str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        parts = [folder for part, folder in live.items() if part != _SNAPSHOT]
+        if _SNAPSHOT not in live:
+            return self._combined(narrow(self._scan(parts)))
+        stored = self._scan([live[_SNAPSHOT]])
+        rows = narrow(stored)
+        if parts:
+            rows = self.rule.overlay(rows, self.rule.reduce(narrow(self._scan(parts)), self.keys), self.keys)
+        return _shaped_like(stored, rows)
 
     def _combined(self, scanned: DataFrame) -> DataFrame:
-        return self.resolve(scanned).selectExpr(*scanned.drop(COMMIT).columns)
+        return _shaped_like(scanned, self.rule.reduce(scanned, self.keys))
+
+
+def _shaped_like(scanned: DataFrame, rows: DataFrame) -> DataFrame:
+    """`rows` with the table's own columns and their metadata, which merging loses."""
+    columns = scanned.drop(COMMIT).schema
+    return rows.select(*(F.col(column.name).alias(column.name, metadata=column.metadata) for column in columns))
 
 
 class Output:
@@ -221,14 +301,8 @@ class Output:
     def table(self, name: str, partition_by: Sequence[str] = (), **options) -> Table:
         return Table(self.spark, self.path_of(name), partition_by, **options)
 
-    def keyed_table(
-        self,
-        name: str,
-        keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path_of(name), keys, resolve, partition_by)
+    def keyed_table(self, name: str, keys: Sequence[str], rule: MergeRule = MergeRule(), **options) -> KeyedTable:
+        return KeyedTable(self.spark, self.path_of(name), keys, rule, **options)
 
     def save(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from wearline.columns import CHANNELS, ENGINE, PREDICTION, SENSORS
 from wearline.functions.scalar import null_count, utc_day
-from wearline.operators.groups import latest
 from wearline.operators.metrics import with_error
 from wearline.session import concurrently, materialize
-from wearline.sources.store import MAX_PARTS, KeyedTable, Output
+from wearline.sources.store import BUCKET, MAX_PARTS, KeyedTable, MergeRule, Output
 from wearline.streaming.cycle_windows import LIVE_ENGINE
 from wearline.streaming.runner import Pace, read_table_stream, run_stream
 
@@ -18,18 +17,20 @@ _ENGINE_DAY = [*LIVE_ENGINE, "event_day"]
 # Error sums are kept per model, engine and stretch of 2 ** _STRETCH_BITS cycles.
 _STRETCH_BITS = 10
 _STRETCH = ["model_name", *ENGINE, "stretch"]
-
-
-def _merge_days(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(_ENGINE_DAY).agg(
-        F.sum("messages").alias("messages"),
-        F.sum("missing_values").alias("missing_values"),
-        *(F.expr(f"{end}({s}_{end}) AS {s}_{end}") for s in SENSORS for end in ("min", "max")),
-    )
+_MONITORED = ["model_name", "dataset_id"]
+_ERROR_SUMS = {
+    "n": "count(error)",
+    "squares": "sum(error * error)",
+    "magnitudes": "sum(abs(error))",
+    "errors": "sum(error)",
+    "overestimates": "count_if(error < 0)",
+}
 
 
 def _daily_tallies(output: Output) -> KeyedTable:
-    return output.keyed_table("daily_quality", _ENGINE_DAY, _merge_days)
+    extremes = {f"{sensor}_{end}": end for sensor in SENSORS for end in ("min", "max")}
+    rule = MergeRule(totals={"messages": "sum", "missing_values": "sum", **extremes})
+    return output.keyed_table("daily_quality", _ENGINE_DAY, rule)
 
 
 def read_daily_quality(output: Output) -> DataFrame:
@@ -55,6 +56,7 @@ def stream_quality_monitor(
     output = Output(spark, output_dir, "stream_quality_monitor")
     days = _daily_tallies(output)
     counted = output.table("counted_messages", max_parts=MAX_PARTS)
+    set_aside = output.table("set_aside", max_parts=MAX_PARTS)
     reason = f"""
         CASE WHEN engine_id IS NULL OR event_time IS NULL THEN 'unusable'
              WHEN arrived - unix_micros(event_time) > {max_delay_hours * 3600 * 10**6} THEN 'late' END"""
@@ -74,12 +76,11 @@ def stream_quality_monitor(
             f"{null_count(CHANNELS)} AS missing_values",
             *(f"{sensor} AS {sensor}_{end}" for sensor in SENSORS for end in ("min", "max")),
         )
-        set_aside = messages.where("reason IS NOT NULL").drop("arrived")
         concurrently(
             spark,
-            lambda: days.append(_merge_days(tallies), part),
+            lambda: days.append(tallies, part),
             lambda: counted.append(messages.select("message_id", "arrived"), part),
-            lambda: output.table("set_aside").append(set_aside, part),
+            lambda: set_aside.append(messages.where("reason IS NOT NULL").drop("arrived"), part),
         )
 
     run_stream(read_table_stream(spark, data_dir, "telemetry", pace), output, handle, pace)
@@ -93,33 +94,29 @@ def stream_error_monitor(
 
     A rescoring withdraws the prediction it replaces. Subtracting that would leave rounding residue,
     so the error sums of the stretches a batch touches are added up anew from `latest_predictions`.
-    `model_accuracy` (returned) is rebuilt from those sums after each batch.
+    Both tables are read only in the buckets of those stretches. Each bucket's sums are totalled in
+    `bucket_sums`, from which `model_accuracy` (returned) is rebuilt after each batch.
     """
     output = Output(spark, output_dir, "stream_error_monitor")
     predictions = output.keyed_table(
-        "latest_predictions", PREDICTION, lambda rows: latest(rows, PREDICTION, "prediction_id")
+        "latest_predictions", PREDICTION, MergeRule(["prediction_id"]), bucket_by=_STRETCH
     )
-    sums = output.keyed_table("error_sums", _STRETCH)
+    sums = output.keyed_table("error_sums", _STRETCH, bucket_by=_STRETCH)
+    bucket_sums = output.keyed_table("bucket_sums", [BUCKET, *_MONITORED])
     accuracy = output.table("model_accuracy")
 
     def handle(batch: DataFrame, part: str) -> None:
         stretch = f"shiftright(cycle_no, {_STRETCH_BITS}) AS stretch"
         predictions.append(with_error(batch).selectExpr(*PREDICTION, stretch, "prediction_id", "error"), part)
-        touched = predictions.read(among=predictions.read_part(part).select(_STRETCH).distinct())
-        sums.append(
-            touched.groupBy(_STRETCH).agg(
-                F.count("error").alias("n"),
-                F.expr("sum(error * error) AS squares"),
-                F.expr("sum(abs(error)) AS magnitudes"),
-                F.sum("error").alias("errors"),
-                F.expr("count_if(error < 0) AS overestimates"),
-            ),
-            part,
-        )
+        stretches = predictions.read_part(part).select(_STRETCH).distinct()
+        touched = predictions.read(among=stretches).groupBy(_STRETCH)
+        sums.append(touched.agg(*(F.expr(total).alias(name) for name, total in _ERROR_SUMS.items())), part)
+        by_bucket = sums.read_buckets(sums.buckets_of(sums.read_part(part))).groupBy(BUCKET, *_MONITORED)
+        bucket_sums.append(by_bucket.agg(*(F.sum(name).alias(name) for name in _ERROR_SUMS)), part)
         accuracy.replace(
-            sums.read()
+            bucket_sums.read()
             .where("n > 0")
-            .groupBy("model_name", "dataset_id")
+            .groupBy(_MONITORED)
             .agg(
                 F.sum("n").alias("n"),
                 F.expr("sqrt(sum(squares) / sum(n)) AS rmse"),

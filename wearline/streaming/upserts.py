@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wearline.columns import CHANNELS, CYCLE, SUBFLEET
-from wearline.operators.groups import latest
 from wearline.session import concurrently, materialize
 from wearline.sources import deliveries
-from wearline.sources.store import KeyedTable, Output
+from wearline.sources.store import KeyedTable, MergeRule, Output
 from wearline.sources.tables import HAS_CYCLE, as_test_engines, read_fleet
 from wearline.streaming.runner import Pace, read_table_stream, run_stream
 
@@ -18,7 +16,7 @@ _LINE = ["file_path", "line_no"]
 
 def delivered_fleet(output: Output) -> KeyedTable:
     """The table that `stream_csv_ingest` keeps; it can be read while the stream runs."""
-    return output.keyed_table("fleet", CYCLE, lambda rows: latest(rows, CYCLE, *_LINE), SUBFLEET)
+    return output.keyed_table("fleet", CYCLE, MergeRule(_LINE), partition_by=SUBFLEET)
 
 
 def stream_csv_ingest(
@@ -55,17 +53,12 @@ def stream_csv_ingest(
     return fleet.read().selectExpr(*CYCLE, "file_path", *CHANNELS, "rul")
 
 
-def _apply_messages(rows: DataFrame) -> DataFrame:
-    """Per cycle: the channels of its highest message, and the label that only a reading has."""
-    channels = (F.expr(f"max_by({channel}, message_id) AS {channel}") for channel in CHANNELS)
-    return rows.groupBy(CYCLE).agg(
-        F.max("message_id").alias("message_id"), *channels, F.max("rul").alias("rul")
-    )
-
-
 def live_fleet(output: Output) -> KeyedTable:
-    """The table that `stream_telemetry_upsert` keeps; it can be read while the stream runs."""
-    return output.keyed_table("fleet", CYCLE, _apply_messages, SUBFLEET)
+    """The table that `stream_telemetry_upsert` keeps; it can be read while the stream runs.
+
+    A cycle has the channels of its highest message, and the label that only a reading brings.
+    """
+    return output.keyed_table("fleet", CYCLE, MergeRule(["message_id"], {"rul": "max"}), partition_by=SUBFLEET)
 
 
 def stream_telemetry_upsert(
