@@ -5,8 +5,11 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import expected_result, stored
-from wearline.columns import INPUTS
-from wearline.models import explain
+from wearline.columns import CYCLE, ENGINE, INPUTS
+from wearline.models.dense import DenseModel
+from wearline.models.permutation import permuted, shuffled_errors
+from wearline.models.window_set import WindowSet, WindowShape
+from wearline.operators.series import Series
 from wearline.plans import explanation
 
 
@@ -19,9 +22,23 @@ def plainly_shuffled_rmse(data_dir: str, slot: int, repeats: int = 20) -> float:
     return float(np.mean(errors))
 
 
-@pytest.mark.parametrize("block_windows", [5000, 1000])
-def test_shuffling_in_blocks_matches_shuffling_all_cells(spark, small_dir, monkeypatch, block_windows):
-    monkeypatch.setattr(explain, "_SHUFFLE_BLOCK_WINDOWS", block_windows)
+@pytest.mark.parametrize("size", [1, 2, 17, 10_000])
+def test_the_cell_shuffle_is_a_bijection(size):
+    assert sorted(permuted(np.arange(size), size, [1, 2])) == list(range(size))
+
+
+def test_cells_cross_between_unlike_blocks(strained):
+    # Each engine fills one block, and its sensor and label both equal its id.
+    rows = strained.range(8 * 501).selectExpr(
+        "1L dataset_id", "'test' split", "id div 501 engine_id", "id % 501 cycle_no", "double(id div 501) x", "x rul"
+    )
+    shape, one, zero = WindowShape(1, ("x",)), np.ones(1), np.zeros(1)
+    echo = DenseModel("echo", "identity", zero, one, one, zero, one, 0.0, shape)
+    (row,) = shuffled_errors(WindowSet.cut(Series(rows, ENGINE, "cycle_no"), shape), echo, block_windows=500).collect()
+    assert row.baseline_rmse == 0 and row.permuted_rmse == pytest.approx(np.sqrt(2 * np.var(range(8))), rel=0.01)
+
+
+def test_permutation_importance_matches_shuffling_all_cells(spark, small_dir):
     result = explanation.permutation_importance(spark, small_dir).toPandas().set_index("feature")
     labels, windows = brute_force.usable_windows(small_dir, "test")
     baseline = brute_force.rmse(labels.rul - brute_force.saved_prediction(small_dir, "net", windows))
@@ -53,7 +70,15 @@ def test_shapley_values_match_random_orderings(spark, small_dir, tmp_path):
 
 
 def test_explanation_report(spark, tiny_dir, tmp_path):
-    report = explanation.explanation_report(spark, tiny_dir, str(tmp_path)).toPandas().set_index("feature")
+    chosen = [0, 3, 4, 50, 200]
+    report = explanation.explanation_report(spark, tiny_dir, str(tmp_path), sample_indices=chosen)
+    report = report.toPandas().set_index("feature")
+    labels, windows = brute_force.usable_windows(tiny_dir, "test")
+    analyzed = sorted(stored(spark, tmp_path / "sample_analyses").select(CYCLE).collect())
+    assert list(map(list, analyzed)) == labels.iloc[chosen][CYCLE].values.tolist()
+    baseline = brute_force.rmse(labels.rul - brute_force.saved_prediction(tiny_dir, "net", windows))
+    shuffled = [plainly_shuffled_rmse(tiny_dir, slot) for slot in range(len(INPUTS))]
+    np.testing.assert_allclose(baseline + report.permutation_score[INPUTS], shuffled, rtol=0.02)
     gradients = expected_result("gradient_importance", tiny_dir).to_pandas().query("model_name == 'net'")
     np.testing.assert_allclose(report.gradient_score[gradients.feature], gradients.importance)
     np.testing.assert_allclose(report.combined_score, (report.gradient_score + report.permutation_score) / 2)

@@ -7,24 +7,28 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from wearline.columns import INPUTS
-from wearline.models import training
+from tests.conftest import configured
+from wearline.columns import CYCLE, INPUTS
+from wearline.models import explain, training
 from wearline.models.base import ArrayModel, FitTask
 from wearline.models.dense import read_saved_models
-from wearline.models.families import FAMILIES, make_learner
+from wearline.models.ensemble import Ensemble, engine_copies
+from wearline.models.families import FAMILIES, load_model, make_learner
 from wearline.models.least_squares import fold_moments, pool
 from wearline.models.network import Architecture, Network
+from wearline.models.network_training import layout_for
+from wearline.models.spark_ml import SparkMlLearner
 from wearline.models.validation import prepare
-from wearline.models.window_set import WindowSet
+from wearline.models.window_set import WindowSet, WindowShape, whole_lots
 from wearline.operators.scaling import Scaler
 from wearline.sources.tables import read_fleet
 
 SMALL_SETTINGS = {
     "conv_net": {"epochs": 1},
-    "dense_net": {"epochs": 1},
     "random_forest": {"trees": 2, "depth": 2},
     "boosted_trees": {"trees": 2, "depth": 2},
 }
@@ -42,9 +46,9 @@ class ScriptedTrainer:
         return [training.Epoch(s[1:] or s, f"model at {s[0]}", 1.0, float(s[0])) for s in states]
 
 
-@pytest.fixture(params=[((4, 3), (3, 2)), ()], ids=["convolutional", "dense"])
+@pytest.fixture(params=[2, 3], ids=["even kernel", "odd kernel"])
 def network(request) -> Network:
-    architecture = Architecture(request.param, ((5, 0.25),), length=7)
+    architecture = Architecture(WindowShape(length=19), 4, request.param, 5, 0.25)
     noise = np.random.default_rng(0).uniform(0, 0.2, architecture.size())
     parameters = architecture.initial_parameters(1) + noise
     return Network(architecture, parameters, np.ones(13), np.full(13, 2.0), 50, 3)
@@ -52,15 +56,15 @@ def network(request) -> Network:
 
 def test_network_gradients_match_finite_differences(network):
     random = np.random.default_rng(2)
-    values, labels = random.normal(size=(6, 7, 13)), random.normal(50, 3, 6)
+    values, labels = random.normal(size=(6, 19, 13)), random.normal(50, 3, 6)
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         changed = replace(network, parameters=parameters.copy())
-        error, gradient = changed.learn_from(values, labels, np.random.default_rng(3))
-        return error / len(labels) / network.label_spread**2, gradient
+        errors, gradient = changed.learn_from(values, labels, np.random.default_rng(3))
+        return errors @ errors / len(labels) / network.label_spread**2, gradient
 
     _, gradient = loss_and_gradient(network.parameters)
-    for nudge in random.normal(0, 1e-7, (5, len(network.parameters))):
+    for nudge in random.normal(0, 1e-8, (5, len(network.parameters))):
         above, below = (loss_and_gradient(network.parameters + sign * nudge)[0] for sign in (1, -1))
         assert (above - below) / 2 == pytest.approx(gradient @ nudge, rel=1e-4)
 
@@ -97,13 +101,25 @@ def test_moments_merged_in_a_tree_equal_those_of_all_windows(strained, tiny_dir)
 
 def test_dealt_hands_hold_every_window_once(spark, tiny_dir):
     windows = WindowSet.cut(read_fleet(spark, tiny_dir, "train")).materialized()
-    counts = [hand.count() for hand in windows.dealt(least_per_task=400, most_per_task=200)]
-    assert len(counts) > 1 and sum(counts) == windows.count()
+    hands = windows.dealt(n_hands=2, n_shares=2, n_lots=3)
+
+    def tally(batches):
+        return ((number, np.array([1, len(lot)])) for number, lot in whole_lots(batches))
+
+    lots = [hand.aggregate(tally) for hand in hands]
+    visits, sizes = np.array([counts for hand in lots for counts in hand.values()]).T
+    assert len(sizes) > 4 and set(visits) == {1} and sizes.sum() == windows.count()
+
+
+def test_jobs_per_epoch_stay_few_and_files_large_however_many_windows():
+    n_hands, n_shares, n_lots = layout_for(10**11)
+    assert n_hands == layout_for(10**8)[0] <= 8 and 10**11 / (n_hands * n_shares) > 10**6
+    assert 10**11 / (n_hands * n_shares * n_lots) <= 16_384
 
 
 @pytest.fixture(scope="module")
 def prepared(spark, tiny_dir) -> tuple[WindowSet, Scaler]:
-    return prepare(read_fleet(spark, tiny_dir, "train"), Scaler())
+    return prepare(read_fleet(spark, tiny_dir, "train"))
 
 
 @pytest.mark.parametrize("family", FAMILIES)
@@ -113,12 +129,49 @@ def test_a_loaded_model_predicts_the_same(spark, prepared, tmp_path, family):
     model, without_windows = learner.fit(windows, [FitTask((0,), scaler), FitTask((9,), scaler)])
     assert without_windows is None
     model.save(spark, str(tmp_path))
-    assert_same_rows(learner.load(spark, str(tmp_path)).score(windows), model.score(windows))
+    assert_same_rows(load_model(spark, str(tmp_path)).score(windows), model.score(windows))
+
+
+@pytest.mark.parametrize("family", ["random_forest", "boosted_trees"])
+def test_trees_as_arrays_predict_what_spark_does(spark, prepared, tmp_path, family):
+    windows, scaler = prepared
+    learner, tasks = make_learner(family, SMALL_SETTINGS[family]), [FitTask((0,), scaler)]
+    SparkMlLearner(learner._estimator()).fit(windows, tasks)[0].save(spark, str(tmp_path))
+    assert_same_rows(learner.fit(windows, tasks)[0].score(windows), load_model(spark, str(tmp_path)).score(windows))
+
+
+def test_training_and_dropout_do_not_depend_on_partitioning(spark, prepared):
+    windows, scaler = prepared
+
+    def confidence(n_partitions: int):
+        own = replace(windows, packs=windows.packs.repartition(n_partitions))
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": n_partitions}):
+            (network,) = make_learner("conv_net", {"epochs": 1}).fit(own, [FitTask((0,), scaler)])
+            return explain.prediction_confidence(own, network).toPandas().sort_values(CYCLE)
+
+    one, other = np.stack(confidence(2).draws), np.stack(confidence(5).draws)
+    np.testing.assert_allclose(one, other, atol=1e-2)
+    assert one.std(axis=1).min() > 0
+
+
+def test_every_engine_is_resampled_on_its_own(spark):
+    engines = spark.range(5000).selectExpr("1L AS dataset_id", "'train' AS split", "id AS engine_id")
+    copies = np.stack(engines.selectExpr(f"{engine_copies(range(3), 42)} AS copies").toPandas().copies)
+    np.testing.assert_allclose(copies.mean(axis=0), 1, atol=0.05)
+    np.testing.assert_allclose(np.cov(copies.T), np.eye(3), atol=0.08)
+
+
+def test_an_ensemble_takes_forests_and_refuses_other_estimators_at_once(prepared):
+    ensemble = Ensemble.fit(*prepared, make_learner("random_forest", SMALL_SETTINGS["random_forest"]), n_members=2)
+    enclosed = ensemble.score(prepared[0]).where("lower_bound < y_pred AND y_pred < upper_bound")
+    assert enclosed.count() == prepared[0].count()
+    with pytest.raises(TypeError, match="inside tasks"):
+        Ensemble.fit(*prepared, SparkMlLearner(DecisionTreeRegressor()))
 
 
 def test_training_stops_after_its_patience_and_keeps_the_earliest_best():
     run = training.train(ScriptedTrainer(), {"losses": [5, 3, 4, 3, 3, 1]}, patience=3)
-    assert (len(run.losses), run.best_epoch, run.best_model) == (5, 2, "model at 3")
+    assert (len(run.history), run.best_epoch, run.best_model) == (5, 2, "model at 3")
 
 
 def test_search_prunes_and_outlives_failed_trials():
@@ -129,6 +182,17 @@ def test_search_prunes_and_outlives_failed_trials():
     assert training.best_trial(trials) is trials[0]
 
 
+def test_a_survivor_trains_as_long_as_it_improves():
+    (trial,) = training.search(ScriptedTrainer(), [{"losses": list(range(100, 0, -1))}])
+    assert (trial.status, trial.best_epoch, len(trial.history)) == ("COMPLETE", 100, 120)
+
+
+def test_a_search_can_maximize():
+    objective = training.Objective("val_loss", "maximize")
+    trials = training.search(ScriptedTrainer(), [{"losses": [1, 9]}, {"losses": [2, 3, 1]}], objective=objective)
+    assert training.best_trial(trials).best_model == "model at 3" and trials[0].status == "PRUNED"
+
+
 def test_no_trial_starts_after_the_timeout():
     (trial,) = training.search(ScriptedTrainer(), [{"losses": [1]}], timeout=-1)
-    assert (trial.status, trial.losses) == ("FAILED", [])
+    assert (trial.status, trial.history) == ("FAILED", [])

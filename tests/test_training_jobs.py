@@ -12,11 +12,14 @@ from tests import brute_force
 from tests.awkward_tables import build_tables, write_tables
 from tests.brute_force import rmse
 from tests.comparison import assert_same_rows, expected_result, stored
-from wearline.models.dense import DenseModel
+from wearline.models.families import load_model
+from wearline.models.training import HELD_OUT, Objective, errors_by_fold
+from wearline.models.validation import hold_out_engines
 from wearline.operators.metrics import ALL_METRICS
-from wearline.plans import cross_validation, experiments, explanation, scoring, training
+from wearline.plans import cross_validation, experiments, explanation, scoring, studies, training
 from wearline.plans.comprehensive import StudySettings, comprehensive_experiment
 from wearline.plans.experiments import ExperimentSettings
+from wearline.sources.tables import read_fleet
 
 WINDOW = ["dataset_id", "engine_id", "cycle_no"]
 
@@ -112,9 +115,12 @@ def test_early_stopping_keeps_the_model_of_the_best_epoch(spark, tiny_dir, tmp_p
     assert history.loss.iloc[-1] < history.loss.iloc[0]
 
     labels, windows = brute_force.usable_windows(tiny_dir, "train")
-    total = ((labels.rul - DenseModel.load(spark, str(tmp_path / "model")).predict(windows)) ** 2).sum()
+    total = ((labels.rul - load_model(spark, str(tmp_path / "model")).predict(windows)) ** 2).sum()
     n_held_out = (total - len(labels) * history.loss[best]) / (history.val_loss[best] - history.loss[best])
     assert 0 < n_held_out < len(labels) and n_held_out == pytest.approx(round(n_held_out), abs=1e-4)
+    summary = studies.run_metric_summary(spark, str(tmp_path)).toPandas().set_index("metric")
+    assert summary.best_value["val_loss"] == history.val_loss[best] and set(summary.epochs_run) == {len(history)}
+    assert 0 < summary.final_value["mae"] < history.loss.iloc[-1] ** 0.5
 
 
 def test_the_convolutional_network_learns(spark, small_dir, tmp_path):
@@ -129,6 +135,18 @@ def test_the_convolutional_network_learns(spark, small_dir, tmp_path):
     np.testing.assert_allclose(both.y_pred_x, both.y_pred_y, atol=1e-3)
 
 
+def test_the_network_slows_down_stops_early_and_saves_its_best_epoch(spark, tiny_dir, tmp_path):
+    params = {"plateau": 1, "learning_rate": 0.01}
+    history = training.conv_net_training(spark, tiny_dir, str(tmp_path), params, patience=3).toPandas()
+    best = history[history.is_best].iloc[0]
+    assert len(history) == best.epoch_no + 3 and best.val_loss == history.val_loss.min()
+    rates = studies.training_curves(spark, str(tmp_path)).where("metric = 'lr'").orderBy("epoch_no").toPandas()
+    assert rates.train_value.iloc[0] == 0.01 and rates.train_value.iloc[-1] == rates.train_value.iloc[-3] / 4
+    windows = hold_out_engines(read_fleet(spark, tiny_dir, "train")).windows
+    (errors,) = errors_by_fold(windows, [load_model(spark, str(tmp_path / "model"))])
+    assert errors[HELD_OUT].mse == pytest.approx(best.val_loss, rel=1e-5)
+
+
 def test_ensemble_intervals_cover_the_truth(spark, small_dir):
     predictions = training.ensemble_prediction_intervals(spark, small_dir).toPandas()
     assert_beats_the_mean(predictions, small_dir, 0.5)
@@ -153,7 +171,7 @@ def test_engine_wise_cross_validation(spark, small_dir, tmp_path):
     assert stored(spark, tmp_path / "metric_summary").where("fold_label IN ('mean', 'std')").count() == 2
 
     rig_fold = engines.query("dataset_id == 1 and engine_id == 50").fold.item()
-    model = DenseModel.load(spark, str(tmp_path / f"models/fold_{rig_fold}"))
+    model = load_model(spark, str(tmp_path / f"models/fold_{rig_fold}"))
     others = brute_force.current_fleet(small_dir).merge(engines[engines.fold != rig_fold])
     assert model.spreads[0] == np.ptp(others.cycle_no)
 
@@ -169,6 +187,10 @@ def test_temporal_cross_validation(strained, tiny_dir, tmp_path):
     assert sizes == [(fold, (rows.test_fold < fold).sum(), len(rows) // 6) for fold in range(1, 6)]
 
 
+def test_temporal_cross_validation_beats_the_mean(spark, small_dir):
+    assert_median_beats_the_mean(cross_validation.cv_temporal(spark, small_dir).toPandas())
+
+
 def test_length_cross_validation(spark, small_dir):
     predictions = cross_validation.cv_length_strata(spark, small_dir).toPandas()
     assert_scores_exactly(predictions, brute_force.usable_windows(small_dir, "train")[0])
@@ -196,16 +218,30 @@ def test_hyperparameter_search(spark, tiny_dir, tmp_path):
     assert stored(spark, tmp_path / "trial_epochs").count() > 50
 
 
-def test_comprehensive_experiment(spark, tiny_dir, tmp_path):
-    models = {"dense_net": {"epochs": 2}, "wear_curve": {}, "conv_net": {"enabled": False}}
-    settings = StudySettings(models, n_trials=3, n_folds=2, cv_strategy="engine_wise")
-    result = comprehensive_experiment(spark, tiny_dir, str(tmp_path), settings)
+def test_trees_are_tuned_toward_a_maximized_metric(spark, tiny_dir, tmp_path):
+    space, objective = [("depth", "int", 1, 4, None, None)], Objective("val_r2", "maximize")
+    trials = experiments.hyperparameter_search(
+        spark, tiny_dir, str(tmp_path), "random_forest", {"trees": 2}, space, n_trials=2, objective=objective
+    ).toPandas()
+    assert sorted(trials.trial_state) == ["COMPLETE", "PRUNED"]
+    (report,) = stored(spark, tmp_path / "tuning_report").collect()
+    steps = stored(spark, tmp_path / "trial_epochs").toPandas()
+    assert report.best_value == steps[steps.trial_no == report.best_trial].objective.max()
+    assert report.best_trial == steps[steps.epoch_no == 1].groupby("trial_no").objective.max().idxmax()
+
+
+def test_the_comprehensive_experiment_tunes_every_default_family(spark, tiny_dir, tmp_path):
+    models = {**StudySettings().models, "conv_net": {"epochs": 3}}
+    result = comprehensive_experiment(spark, tiny_dir, str(tmp_path), StudySettings(models, n_trials=4, n_folds=2))
     report = result.toPandas().set_index("model_name").sort_values("place")
-    assert set(report.index) == {"dense_net", "wear_curve"} and report.notna().all(axis=None)
+    assert report.notna().all(axis=None)
     assert report.rmse.is_monotonic_increasing and report.eval("rmse_lower < rmse < rmse_upper").all()
-    tuned = json.loads(report.tuned_params["dense_net"])
-    assert set(tuned) == {"learning_rate", "batch_size", "hidden_units"}
-    assert len(list(tmp_path.glob("artifacts/*/*/model"))) == 2
+    assert {name: set(json.loads(params)) for name, params in report.tuned_params.items()} == {
+        "conv_net": {"learning_rate", "batch_size", "hidden_units"},
+        "wear_curve": {"l2", "knots"},
+        "linear": {"l2", "age_penalty", "lookback", "inputs"},
+    }
+    assert len(list(tmp_path.glob("artifacts/*/*/model"))) == 3
 
 
 def test_saved_model_evaluation_leaves_its_records(spark, tiny_dir, tmp_path):

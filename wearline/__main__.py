@@ -6,7 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -28,9 +28,9 @@ def job_arguments(job: Callable, options: dict[str, Any]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="wearline", description="Run a fleet analytics job.")
-    parser.add_argument("job", nargs="?", choices=JOBS, metavar="JOB", help="omit to list the jobs")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    parser = argparse.ArgumentParser(prog="wearline", description="Run a job on a folder of tables.")
+    parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB", help="omit to list the jobs")
     parser.add_argument("--data", help="the folder of the input tables")
     parser.add_argument("--output", help="the folder for the tables that the job writes")
     parser.add_argument("--result", help="a table to store the returned rows in; some are always shown")
@@ -40,13 +40,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.job is None:
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
     if args.data is None:
         parser.error("--data is required to run a job")
 
-    job = JOBS[args.job]
+    job = jobs[args.job]
     options = json.loads(args.config.read_text() if args.config else "{}") | json.loads(args.options)
     if args.output is not None:
         options["output_dir"] = args.output

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from wearline.plans import (
     fleet,
     ingest,
     preparation,
+    reuse,
     scoring,
     studies,
     training,
@@ -34,6 +35,7 @@ JOB_MODULES = (
     experiments,
     comprehensive,
     scoring,
+    reuse,
     evaluation,
     explanation,
     studies,
@@ -43,11 +45,14 @@ JOB_MODULES = (
 )
 
 
-def _jobs_of(module: ModuleType) -> Iterator[Callable[..., DataFrame]]:
-    for name, member in vars(module).items():
-        is_public = inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-        if is_public and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-            yield member
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
-JOBS = {job.__name__: job for module in JOB_MODULES for job in _jobs_of(module)}
+JOBS = jobs_of(*JOB_MODULES)

@@ -3,32 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import astuple, dataclass, replace
+from typing import Any, Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from wearline.models.window_set import WindowSet
+from wearline.models.window_set import WindowSet, WindowShape
 from wearline.operators.scaling import Scaler
+from wearline.session import small_table
+from wearline.sources.store import Table
+
+_MIXTURES_AT_ONCE = 4096
 
 
 class Model(Protocol):
-    """A fitted remaining-life model together with its scaler."""
+    """A fitted model together with its scaler and the shape of the windows it takes."""
+
+    shape: WindowShape
+    scaler: Scaler
 
     def score(self, windows: WindowSet) -> DataFrame:
         """One row per window with its key, `y_true` and `y_pred`."""
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model so that its learner's `load` gives one that predicts the same."""
+        """Store the model so that `families.load_model` gives one that predicts the same."""
+
+
+def save_record(spark: SparkSession, path: str, model: Model, schema: str, *fields: Any) -> None:
+    """Store a model as a table of one row: its `kind`, its window shape, and the `fields` of `schema`."""
+    record = (type(model).__name__, *astuple(model.shape), *fields)
+    header = "kind string, length int, inputs array<string>, label string"
+    Table(spark, path).replace(small_table(spark, [record], f"{header}, {schema}"))
+
+
+def shape_in(record: Row) -> WindowShape:
+    return WindowShape(record.length, tuple(record.inputs), record.label)
 
 
 @dataclass(frozen=True)
 class FitTask:
-    """One model to fit: on the windows of which folds, and with which fitted scaler."""
+    """One model to fit: on the windows of which folds, with which fitted scaler, and with which settings
+    in place of its learner's own."""
 
     folds: tuple[int, ...]
     scaler: Scaler
+    params: tuple[tuple[str, Any], ...] = ()
+
+    def settings[L](self, learner: L) -> L:
+        return replace(learner, **dict(self.params))
 
 
 def folds_of(tasks: Sequence[FitTask]) -> set[int]:
@@ -36,28 +59,25 @@ def folds_of(tasks: Sequence[FitTask]) -> set[int]:
 
 
 class Learner(Protocol):
-    """A model family with its settings."""
+    """A model family, as a dataclass of its settings."""
 
     def fit(self, windows: WindowSet, tasks: Sequence[FitTask]) -> list[Model | None]:
         """A model per task, or None for one without windows. Tasks share passes where they can."""
 
-    def load(self, spark: SparkSession, path: str) -> Model:
-        """Read a model written by `Model.save`."""
-
 
 class ArrayModel:
-    """A model that tasks evaluate with NumPy, and that can therefore be explained.
+    """A model that tasks evaluate with NumPy, and that can therefore be explained and used in streams.
 
     `values` are unscaled windows shaped (window, step, input); the model scales them itself.
     """
 
+    shape: WindowShape
     centers: np.ndarray
     spreads: np.ndarray
 
     @property
-    def length(self) -> int:
-        """The number of steps in a window."""
-        raise NotImplementedError
+    def scaler(self) -> Scaler:
+        return Scaler.given(self.shape.inputs, self.centers, self.spreads)
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         """One prediction per window; NaN if an input is NaN."""
@@ -65,10 +85,13 @@ class ArrayModel:
 
     def gradient(self, values: np.ndarray) -> np.ndarray:
         """Each prediction's derivative by each of its scaled values, shaped like `values`."""
-        raise NotImplementedError
+        raise NotImplementedError(f"A {type(self).__name__} has no gradient; use permutation or Shapley values")
+
+    def draw(self, values: np.ndarray, n_draws: int, seeds: np.ndarray) -> np.ndarray:
+        """Repeated stochastic predictions, shaped (window, draw); all equal if nothing is random.
 
-    def draw(self, values: np.ndarray, n_draws: int, random: np.random.Generator) -> np.ndarray:
-        """Repeated stochastic predictions, shaped (window, draw); all equal if nothing is random."""
+        A window's draws depend on its own seed alone.
+        """
         return np.repeat(self.predict(values)[:, None], n_draws, axis=1)
 
     def predict_mixed(self, values: np.ndarray, others: np.ndarray, keep: np.ndarray) -> np.ndarray:
@@ -76,12 +99,13 @@ class ArrayModel:
 
         Each row of `keep` is a mixture: it tells, per input, whether `values` keeps its own.
         """
-        return np.stack(
-            [
-                self.predict(np.where(keep[:, None, :], own, other))
-                for own, other in zip(values, np.broadcast_to(others, values.shape), strict=True)
-            ]
+        others, step = np.broadcast_to(others, values.shape), max(1, _MIXTURES_AT_ONCE // len(keep))
+        mixtures = (
+            np.where(keep[:, None, :], values[first : first + step, None], others[first : first + step, None])
+            for first in range(0, len(values), step)
         )
+        predictions = [self.predict(mixed.reshape(-1, *values.shape[1:])) for mixed in mixtures]
+        return np.concatenate(predictions).reshape(len(values), len(keep))
 
     def score(self, windows: WindowSet) -> DataFrame:
         return windows.map(lambda batch: {"y_pred": self.predict(batch.values)}, "y_pred double")

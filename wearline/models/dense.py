@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, fields
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.models.base import ArrayModel
-from wearline.session import small_table
-from wearline.sources.store import Table
+from wearline.models.base import ArrayModel, save_record, shape_in
+from wearline.models.window_set import WindowShape
 from wearline.sources.tables import SCHEMAS, read_raw
 
-# Models travel to the executors inside task closures, so only this many are loaded at once.
-MAX_LOADED_MODELS = 256
-
 
 @dataclass(frozen=True)
 class DenseModel(ArrayModel):
@@ -32,15 +28,12 @@ class DenseModel(ArrayModel):
     biases: np.ndarray
     out_weights: np.ndarray
     out_bias: float
+    shape: WindowShape = WindowShape()
 
     def __post_init__(self) -> None:
         if self.activation not in ("relu", "identity"):
             raise ValueError(f"Model {self.model_name!r} has unknown activation {self.activation!r}")
 
-    @property
-    def length(self) -> int:
-        return len(self.weights) // (len(self.biases) * len(self.centers))
-
     def predict(self, values: np.ndarray) -> np.ndarray:
         return self._output(self._unit_inputs(values))
 
@@ -55,19 +48,17 @@ class DenseModel(ArrayModel):
         return self._output(mixed + self.biases).T
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Table(spark, path).replace(small_table(spark, [astuple(self)], SCHEMAS["saved_models"]))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> DenseModel:
-        return cls.from_row(Table(spark, path).read().first())
+        save_record(spark, path, self, SCHEMAS["saved_models"], *astuple(self)[:-1])
 
     @classmethod
     def from_row(cls, row: Row) -> DenseModel:
-        fields = row.asDict().items()
-        return cls(**{name: np.array(x) if isinstance(x, list) else x for name, x in fields})
+        """From a stored model, or from a row of `saved_models`, whose windows have the usual shape."""
+        values = (row[field.name] for field in fields(cls)[:-1])
+        shape = shape_in(row) if "inputs" in row else WindowShape()
+        return cls(*(np.array(x) if isinstance(x, list) else x for x in values), shape)
 
     def _kernels(self) -> np.ndarray:
-        return self.weights.reshape(len(self.biases), self.length, -1)
+        return self.weights.reshape(len(self.biases), self.shape.length, -1)
 
     def _centered(self, values: np.ndarray) -> np.ndarray:
         """One row per window. Dividing by the spreads is left to the much smaller kernels."""
@@ -89,18 +80,11 @@ class DenseModel(ArrayModel):
         return units @ self.out_weights + self.out_bias
 
 
-def load_models(table: DataFrame) -> list[DenseModel]:
-    """The models of a table shaped like `saved_models`, in order of name."""
-    rows = table.take(MAX_LOADED_MODELS + 1)
-    if len(rows) > MAX_LOADED_MODELS:
-        raise ValueError(f"More than {MAX_LOADED_MODELS} models: choose which to load")
-    return [DenseModel.from_row(row) for row in sorted(rows, key=lambda row: row.model_name)]
-
-
 def read_saved_models(spark: SparkSession, data_dir: str, *names: str) -> list[DenseModel]:
-    """The named models of the input table `saved_models`, or all of them."""
+    """The named models of the input table `saved_models`, or all of them, in order of name."""
     table = read_raw(spark, data_dir, "saved_models")
-    models = load_models(table.where(F.col("model_name").isin(*names)) if names else table)
+    rows = (table.where(F.col("model_name").isin(*names)) if names else table).collect()
+    models = [DenseModel.from_row(row) for row in sorted(rows, key=lambda row: row.model_name)]
     missing = set(names) - {model.model_name for model in models}
     if missing:
         raise LookupError(f"No saved model is named {', '.join(map(repr, sorted(missing)))}")

@@ -1,27 +1,36 @@
-"""A bagged ensemble whose predictions come with a confidence score and an interval."""
+"""A bagged ensemble whose predictions come with a confidence score and an interval.
+
+Windows of one engine are nearly copies of each other, so whole engines are resampled. Each member takes
+each engine a Poisson-distributed number of times (Oza and Russell 2001), drawn by a hash of its key.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate, count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, ENGINE
-from wearline.functions.scalar import double, seeded_hash
+from wearline.functions.scalar import array, double, uniform_draw
 from wearline.models.base import ArrayModel, FitTask, Learner
-from wearline.models.window_set import WindowBatch, WindowSet
+from wearline.models.spark_ml import SparkMlLearner
+from wearline.models.window_set import WindowSet
+from wearline.operators.groups import join_groups
 from wearline.operators.ranking import scan_sorted
 from wearline.operators.running import Reach, Running
 from wearline.operators.scaling import Scaler
 from wearline.operators.uncertainty import with_confidence
+from wearline.session import materialize
 
-# Windows of one engine are nearly copies of each other, so whole groups of engines are resampled.
-_ENGINE_GROUPS = 24
 # Errors grow with the predicted life. An interval's width follows the prediction plus this floor.
 _WIDTH_FLOOR = 20.0
+# The distribution function of a Poisson count with mean 1, as far as a double can tell it from 1.
+_POISSON_STEPS = array(map(double, accumulate(math.exp(-1) / math.factorial(k) for k in range(18))))
 
 
 @dataclass(frozen=True)
@@ -44,38 +53,31 @@ class Ensemble:
         """Fit each member on its own bootstrap resample; None if there are no windows.
 
         The margin is calibrated out of bag: each window is predicted by the members that never saw
-        its engine, and `coverage_percent` of those errors lie within the margin. Every group weighs
-        the same in this, so that one very long engine cannot set the margin for all others.
+        its engine, and `coverage_percent` of those errors lie within the margin. Every engine weighs
+        the same in this, so that a very long one cannot set the margin for all others.
         """
-        grouped = windows.with_fold(f"pmod({seeded_hash(seed, ENGINE)}, {_ENGINE_GROUPS})")
-        sizes = grouped.fold_sizes()
-        groups = sorted(sizes)
-        if not groups:
+        if isinstance(learner, SparkMlLearner):
+            raise TypeError("An ensemble needs a family whose models can be evaluated inside tasks")
+        sizes = windows.packs.groupBy(ENGINE).agg(F.sum("n_windows").alias("size"))
+        engines = materialize(sizes.where("size > 0"))
+        if engines.isEmpty():
             return None
-        draws = np.random.default_rng(seed).choice(groups, (n_members, len(groups)))
-        members = learner.fit(grouped, [FitTask(tuple(drawn), scaler) for drawn in draws.tolist()])
-        is_unseen = np.array([~(draws == group).any(axis=1) for group in range(_ENGINE_GROUPS)])
-        is_judge = is_unseen | ~is_unseen.any(axis=1, keepdims=True)
-
-        weights = np.array([1 / sizes.get(group, 1) for group in range(_ENGINE_GROUPS)])
-
-        def relative_error(batch: WindowBatch) -> dict[str, np.ndarray]:
-            group = batch.keys.column("fold").to_numpy()
-            predicted = np.average(_predict_all(members, batch), axis=1, weights=is_judge[group])
-            miss = np.abs(batch.labels - predicted) / (np.abs(predicted) + _WIDTH_FLOOR)
-            return {"miss": miss, "weight": weights[group]}
-
-        misses = grouped.map(relative_error, "miss double, weight double")
+        copies = engine_copies(_resample_numbers(engines, n_members, seed), seed)
+        folds = f"flatten(transform({copies}, (n, member) -> array_repeat(member, n)))"
+        resamples = replace(windows, packs=windows.spread().packs.withColumn("fold", F.explode(F.expr(folds))))
+        members = learner.fit(resamples, [FitTask((member,), scaler) for member in range(n_members)])
+
+        unseen = f"array_compact(zip_with(members, {copies}, (y, n) -> if(n = 0, y, NULL)))"
+        judged = join_groups(_predict_all(members, windows), engines, ENGINE).selectExpr("*", f"{unseen} AS unseen")
+        judged = with_confidence(judged.selectExpr("*", "if(size(unseen) > 0, unseen, members) AS draws"))
+        miss = f"abs(y_true - draw_mean) / (abs(draw_mean) + {double(_WIDTH_FLOOR)})"
+        misses = judged.selectExpr(f"{miss} AS miss", "1 / size AS weight")
         return cls(members, _covering_margin(misses, coverage_percent))
 
     def score(self, windows: WindowSet) -> DataFrame:
         """Per window: all `members`' predictions, their mean, a confidence and the interval."""
-        members = self.members
-        predicted = windows.map(
-            lambda batch: {"members": _predict_all(members, batch)}, "members array<double>"
-        )
         margin = f"{double(self.relative_margin)} * (abs(draw_mean) + {double(_WIDTH_FLOOR)})"
-        return with_confidence(predicted, "members").selectExpr(
+        return with_confidence(_predict_all(self.members, windows), "members").selectExpr(
             *CYCLE,
             "y_true",
             "draw_mean AS y_pred",
@@ -86,6 +88,22 @@ class Ensemble:
         )
 
 
+def engine_copies(resamples: Sequence[int], seed: int) -> str:
+    """SQL for how many times a row's engine is drawn into each of the numbered resamples."""
+    draws = array(uniform_draw(seed, [*ENGINE, str(number)]) for number in resamples)
+    return f"transform({draws}, draw -> size(filter({_POISSON_STEPS}, step -> step <= draw)))"
+
+
+def _resample_numbers(engines: DataFrame, n: int, seed: int) -> list[int]:
+    """The first `n` resamples that hold an engine; of a tiny fleet, some hold none."""
+    found: list[int] = []
+    for first in count(0, n):
+        drawn = engines.selectExpr(f"posexplode({engine_copies(range(first, first + n), seed)})").where("col > 0")
+        found += sorted(first + row.pos for row in drawn.select("pos").distinct().collect())
+        if len(found) >= n:
+            return found[:n]
+
+
 def _covering_margin(misses: DataFrame, percent: int) -> float:
     """The least margin, in thousandths, that covers `percent` of the weight of the misses."""
     margins = misses.groupBy(F.expr("ceil(miss * 1000) / 1000 AS margin")).agg(
@@ -96,5 +114,8 @@ def _covering_margin(misses: DataFrame, percent: int) -> float:
     return enough.agg(F.min("margin")).first()[0]
 
 
-def _predict_all(members: Sequence[ArrayModel], batch: WindowBatch) -> np.ndarray:
-    return np.column_stack([member.predict(batch.values) for member in members])
+def _predict_all(members: Sequence[ArrayModel], windows: WindowSet) -> DataFrame:
+    return windows.map(
+        lambda batch: {"members": np.column_stack([member.predict(batch.values) for member in members])},
+        "members array<double>",
+    )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.columns import CYCLE, INPUTS
+from wearline.columns import CYCLE
 from wearline.functions.arrays import with_arrays
 from wearline.functions.scalar import name_array, seeded_hash
 from wearline.models.base import ArrayModel
@@ -22,16 +22,22 @@ from wearline.models.window_set import KEY_FIELDS, WindowBatch, WindowSet
 from wearline.operators.groups import top_per_group
 from wearline.operators.uncertainty import with_confidence
 
-INPUT_ORDER = f"array_position({name_array(INPUTS)}, feature)"
-_FEATURE = f"{name_array(INPUTS)}[slot] AS feature"
-SHUFFLE_PACK_ROWS = 16
-_SHUFFLE_BLOCK_WINDOWS = 8192
-_WINDOWS_AT_ONCE = 256
+# Exact Shapley values take every coalition of inputs, which limits their number.
+MAX_SHAPLEY_INPUTS = 20
 
 
-def rank_inputs(scores: DataFrame, keys: Sequence[str] = (), by: str = "importance") -> DataFrame:
-    """Add each input's `place` among its group's, best first, with ties in input order."""
-    return top_per_group(scores, keys, [f"{by} DESC", INPUT_ORDER], len(INPUTS))
+def input_order(inputs: Sequence[str]) -> str:
+    """SQL that sorts the column `feature` as a model's `inputs` are."""
+    return f"array_position({name_array(inputs)}, feature)"
+
+
+def rank_inputs(scores: DataFrame, inputs: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Add each input's `place` among its group's by `importance`, best first, with ties in input order."""
+    return top_per_group(scores, keys, ["importance DESC", input_order(inputs)], len(inputs))
+
+
+def _feature(windows: WindowSet) -> str:
+    return f"{name_array(windows.shape.inputs)}[slot] AS feature"
 
 
 def explain_predictions(windows: WindowSet, model: ArrayModel) -> DataFrame:
@@ -63,17 +69,17 @@ def prediction_confidence(
     """Each prediction with `n_draws` stochastic repeats (Monte Carlo dropout) and their confidence."""
 
     def predict(batch: WindowBatch) -> dict[str, np.ndarray]:
-        random = np.random.default_rng([seed, len(batch)])
-        return {"y_pred": model.predict(batch.values), "draws": model.draw(batch.values, n_draws, random)}
+        draws = model.draw(batch.values, n_draws, batch.seeds(seed))
+        return {"y_pred": model.predict(batch.values), "draws": draws}
 
     return with_confidence(windows.map(predict, "y_pred double, draws array<double>").drop("fold"))
 
 
-def analyze_first(windows: WindowSet, model: ArrayModel, n: int) -> DataFrame:
-    """`explain_predictions` of the first `n` windows, each with its `confidence`."""
-    first = windows.leading(n).materialized()
-    confidence = prediction_confidence(first, model).select(*CYCLE, "confidence")
-    return explain_predictions(first, model).join(confidence, CYCLE).orderBy(CYCLE).limit(n)
+def analyze(windows: WindowSet, model: ArrayModel, keys: DataFrame) -> DataFrame:
+    """`explain_predictions` of the windows with the given `keys`, each with its `confidence`."""
+    chosen = windows.at(keys).materialized()
+    confidence = prediction_confidence(chosen, model).select(*CYCLE, "confidence")
+    return explain_predictions(chosen, model).join(confidence, CYCLE)
 
 
 def _sensitivity_sums(windows: WindowSet, models: Mapping[str, ArrayModel]) -> DataFrame:
@@ -97,7 +103,7 @@ def input_sensitivity(windows: WindowSet, models: Mapping[str, ArrayModel]) -> D
     return (
         _sensitivity_sums(windows, models)
         .selectExpr("model_name", "n", "posexplode(by_input) AS (slot, total)")
-        .groupBy("model_name", F.expr(_FEATURE))
+        .groupBy("model_name", F.expr(_feature(windows)))
         .agg(F.expr("sum(total) / sum(n) AS importance"))
     )
 
@@ -112,41 +118,6 @@ def step_sensitivity(windows: WindowSet, model: ArrayModel) -> DataFrame:
     )
 
 
-def shuffled_errors(windows: WindowSet, model: ArrayModel, repeats: int = 10, seed: int = 42) -> DataFrame:
-    """Per input: the RMSE as it is, the mean RMSE with that input shuffled, and their difference.
-
-    A shuffle moves an input's values among all window-step cells in two stages. Packs of windows are
-    dealt at random into blocks, and the cells are permuted uniformly within each block. One exchange
-    thus serves all inputs and repeats. Cut `windows` with `SHUFFLE_PACK_ROWS`: a block then mixes
-    hundreds of packs, and the RMSE is within a thousandth of that of one fleet-wide permutation.
-    """
-    all_but_one = ~np.eye(len(INPUTS), dtype=bool)
-
-    def block_errors(block: WindowBatch, random: np.random.Generator) -> pa.RecordBatch:
-        cell_rows = block.starts[:, None] + np.arange(block.length)
-        portions = np.array_split(np.arange(len(block)), math.ceil(len(block) / _WINDOWS_AT_ONCE))
-        squares = np.zeros((repeats, len(INPUTS)))
-        for total in squares:
-            donors = random.permuted(cell_rows)
-            for part in portions:
-                mixed = model.predict_mixed(block.values[part], block.rows[donors[part]], all_but_one)
-                total += ((mixed - block.labels[part, None]) ** 2).sum(axis=0)
-        unshuffled = ((model.predict(block.values) - block.labels) ** 2).sum()
-        head = {"repeat": range(repeats), "n": [len(block)] * repeats, "base": [unshuffled] * repeats}
-        return with_arrays(pa.record_batch(head), {"squares": squares})
-
-    schema = "repeat bigint, n bigint, base double, squares array<double>"
-    return (
-        windows.map_random_blocks(block_errors, schema, _SHUFFLE_BLOCK_WINDOWS, seed)
-        .selectExpr("*", "posexplode(squares) AS (slot, total)")
-        .groupBy("slot", "repeat")
-        .agg(F.expr("sqrt(sum(base) / sum(n)) AS base"), F.expr("sqrt(sum(total) / sum(n)) AS rmse"))
-        .groupBy(F.expr(_FEATURE))
-        .agg(F.max("base").alias("baseline_rmse"), F.avg("rmse").alias("permuted_rmse"))
-        .selectExpr("*", "permuted_rmse - baseline_rmse AS importance")
-    )
-
-
 def mean_window(windows: WindowSet) -> np.ndarray:
     """Each cell's mean over all windows, shaped (1, step, input); zeros if there are none."""
 
@@ -156,7 +127,7 @@ def mean_window(windows: WindowSet) -> np.ndarray:
             yield "n", len(batch)
 
     sums = windows.aggregate(add_up)
-    return sums["total"] / sums["n"] if sums else np.zeros((1, windows.length, len(INPUTS)))
+    return sums["total"] / sums["n"] if sums else np.zeros((1, windows.shape.length, len(windows.shape.inputs)))
 
 
 def linear_shapley_importance(windows: WindowSet, model: ArrayModel) -> DataFrame:
@@ -174,7 +145,7 @@ def linear_shapley_importance(windows: WindowSet, model: ArrayModel) -> DataFram
     return (
         windows.flat_map(add_up, "n bigint, totals array<double>")
         .selectExpr("n", "posexplode(totals) AS (slot, total)")
-        .groupBy(F.expr(_FEATURE))
+        .groupBy(F.expr(_feature(windows)))
         .agg(F.expr("sum(total) / sum(n) AS importance"))
     )
 
@@ -183,17 +154,19 @@ def shapley_values(windows: WindowSet, model: ArrayModel, n_windows: int, seed:
     """The exact Shapley value of each input in a uniform random sample of `n_windows` windows.
 
     An absent input takes its mean over all windows at each step; `base_value` is the prediction
-    with every input absent. All 8,192 coalitions are evaluated.
+    with every input absent. All coalitions are evaluated.
     """
+    if (n_inputs := len(windows.shape.inputs)) > MAX_SHAPLEY_INPUTS:
+        raise ValueError(f"Exact Shapley values need a model of at most {MAX_SHAPLEY_INPUTS} inputs")
     background = mean_window(windows)
-    keys = windows.flat_map(lambda batch: [batch.keys], KEY_FIELDS).select(CYCLE)
+    keys = windows.keys().select(CYCLE)
     sample = keys.orderBy(F.expr(seeded_hash(seed, CYCLE)), *CYCLE).limit(n_windows).toArrow()
 
     def attribute(batch: WindowBatch) -> Iterator[pa.RecordBatch]:
         numbered = pa.table(with_arrays(batch.keys, {"index": np.arange(len(batch))}))
         drawn = batch.take(numbered.join(sample, CYCLE, join_type="left semi")["index"].to_numpy())
         if len(drawn):
-            coalitions, weights = _shapley_weights(len(INPUTS))
+            coalitions, weights = _shapley_weights(n_inputs)
             worths = np.vstack([model.predict_mixed(x[None], background, coalitions) for x in drawn.values])
             named = {"y_pred": worths[:, -1], "base_value": worths[:, 0], "shares": worths @ weights}
             yield with_arrays(drawn.keys, named)
@@ -201,7 +174,7 @@ def shapley_values(windows: WindowSet, model: ArrayModel, n_windows: int, seed:
     return (
         windows.flat_map(attribute, f"{KEY_FIELDS}, y_pred double, base_value double, shares array<double>")
         .selectExpr("*", "posexplode(shares) AS (slot, shapley_value)")
-        .selectExpr(*CYCLE, _FEATURE, "y_pred", "base_value", "shapley_value")
+        .selectExpr(*CYCLE, _feature(windows), "y_pred", "base_value", "shapley_value")
     )
 
 

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from wearline.models.base import ArrayModel, Learner
+from wearline.models.base import ArrayModel, Learner, Model
 from wearline.models.dense import DenseModel, read_saved_models
 from wearline.models.least_squares import LinearLearner, WearCurveLearner
 from wearline.models.network import Network
 from wearline.models.network_training import NetworkLearner
-from wearline.models.spark_ml import boosted_trees, random_forest
+from wearline.models.spark_ml import SparkMlModel
+from wearline.models.trees import BoostedTreesLearner, ForestLearner, TreeEnsemble
 from wearline.sources.store import Table
 
 DEFAULT_FAMILY = "wear_curve"
@@ -23,10 +23,10 @@ FAMILIES: dict[str, Callable[..., Learner]] = {
     "linear": LinearLearner,
     "wear_curve": WearCurveLearner,
     "conv_net": NetworkLearner,
-    "dense_net": partial(NetworkLearner, convolutional=False),
-    "random_forest": random_forest,
-    "boosted_trees": boosted_trees,
+    "random_forest": ForestLearner,
+    "boosted_trees": BoostedTreesLearner,
 }
+_KINDS = {kind.__name__: kind for kind in (DenseModel, Network, TreeEnsemble)}
 
 
 def make_learner(family: str, params: Mapping[str, Any] | None = None) -> Learner:
@@ -35,9 +35,22 @@ def make_learner(family: str, params: Mapping[str, Any] | None = None) -> Learne
     return FAMILIES[family](**(params or {}))
 
 
-def find_model(spark: SparkSession, data_dir: str, model: str) -> ArrayModel:
+def load_model(spark: SparkSession, path: str) -> Model:
+    """A model of any family, with its scaler and window shape, from where it was saved."""
+    record = Table(spark, path).read().first()
+    if record.kind == SparkMlModel.__name__:
+        return SparkMlModel.restore(spark, path, record)
+    return _KINDS[record.kind].from_row(record)
+
+
+def find_model(spark: SparkSession, data_dir: str, model: str) -> Model:
     """The model of that name in `saved_models`, or, given a path, one that a training job wrote."""
-    if "/" not in model:
-        return read_saved_models(spark, data_dir, model)[0]
-    is_network = "architecture" in Table(spark, model).read().columns
-    return (Network if is_network else DenseModel).load(spark, model)
+    return load_model(spark, model) if "/" in model else read_saved_models(spark, data_dir, model)[0]
+
+
+def find_array_model(spark: SparkSession, data_dir: str, model: str) -> ArrayModel:
+    """`find_model` for work that evaluates the model inside tasks, as every built-in family allows."""
+    found = find_model(spark, data_dir, model)
+    if not isinstance(found, ArrayModel):
+        raise TypeError(f"The model at {model} can only score whole tables")
+    return found

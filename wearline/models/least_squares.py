@@ -1,7 +1,7 @@
 """Models fitted in closed form from the windows' means and covariances.
 
 One pass over the data gives those moments for every fold, and they can be added up. So five
-cross-validation fits or ten bootstrap fits cost the same scan as one, and nothing is shuffled but
+cross-validation fits or fifty tuning trials cost the same scan as one, and nothing is shuffled but
 matrices of a fixed size.
 """
 
@@ -13,16 +13,17 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import SparkSession
 
-from wearline.columns import CHANNELS, INPUTS
+from wearline.columns import SETTINGS
 from wearline.models.base import FitTask, folds_of
 from wearline.models.dense import DenseModel
-from wearline.models.window_set import WindowBatch, WindowSet
+from wearline.models.window_set import WindowBatch, WindowSet, WindowShape
 from wearline.operators.scaling import Scaler
 
 # Relative sizes below which a deviation or an eigenvalue is rounding noise.
 _NOISE = 1e-12
+# The inputs that each choice of a linear model leaves out.
+INPUT_CHOICES = {"all": [], "channels": ["cycle_no"], "sensors": ["cycle_no", *SETTINGS]}
 
 
 class Line(NamedTuple):
@@ -56,15 +57,22 @@ class Moments(NamedTuple):
     def through_mean(self, slopes: np.ndarray) -> Line:
         return Line(slopes, float(self.mean[-1] - self.mean[:-1] @ slopes))
 
-    def best_line(self, l2: float = 0.0) -> Line:
-        """The least-squares line, with a ridge penalty `l2` on the standardized slopes.
+    def best_line(self, l2: float | np.ndarray = 0.0) -> Line:
+        """The least-squares line, with a ridge penalty `l2` on all or on each standardized slope.
 
         Directions in which the features do not vary get no weight.
         """
         scales, correlations, targets = self.standardized()
-        variances, directions = np.linalg.eigh(correlations)
+        variances, directions = np.linalg.eigh(correlations + l2 * np.eye(len(scales)))
         directions, variances = directions[:, variances > _NOISE], variances[variances > _NOISE]
-        return self.through_mean(scales * (directions @ (targets @ directions / (variances + l2))))
+        return self.through_mean(scales * (directions @ (targets @ directions / variances)))
+
+    def best_line_of(self, is_used: np.ndarray, l2: float | np.ndarray) -> Line:
+        """`best_line` with no weight on the features that are not used."""
+        slopes = np.zeros(len(is_used))
+        penalties = np.broadcast_to(l2, len(is_used))[is_used]
+        slopes[is_used] = self.select(np.flatnonzero(is_used)).best_line(penalties).slopes
+        return self.through_mean(slopes)
 
     def squared_error(self, line: Line) -> float:
         """The mean squared error of `line` on these rows, exactly as if they were scored."""
@@ -107,9 +115,9 @@ def pool(by_fold: Mapping[int, Moments], folds: Iterable[int]) -> Moments | None
     return Moments(*reduce(_merge, parts)) if parts else None
 
 
-def linear_model(line: Line, scaler: Scaler, name: str = "linear") -> DenseModel:
+def linear_model(line: Line, scaler: Scaler, shape: WindowShape) -> DenseModel:
     """A line over unscaled windows, restated as a model over scaled ones."""
-    return _dense_model(name, "identity", line, scaler, np.zeros(1), np.ones(1), 0.0)
+    return _dense_model("linear", "identity", line, scaler, shape, np.zeros(1), np.ones(1), 0.0)
 
 
 def _dense_model(
@@ -117,6 +125,7 @@ def _dense_model(
     activation: str,
     line: Line,
     scaler: Scaler,
+    shape: WindowShape,
     thresholds: np.ndarray,
     out_weights: np.ndarray,
     out_bias: float,
@@ -126,26 +135,45 @@ def _dense_model(
     slopes = line.slopes.reshape(-1, len(centers))
     weights = np.tile((slopes * spreads).ravel(), len(thresholds))
     biases = line.intercept + (slopes * centers).sum() - thresholds
-    return DenseModel(name, activation, centers, spreads, weights, biases, out_weights, out_bias)
+    return DenseModel(name, activation, centers, spreads, weights, biases, out_weights, out_bias, shape)
 
 
 @dataclass(frozen=True)
 class LinearLearner:
-    """Remaining life as a linear function of the window. One pass over the data."""
+    """Remaining life as a linear function of the window. One pass over the data.
+
+    It uses the chosen `inputs` of the last `lookback` steps. The ridge penalty `l2` grows with a step's
+    age, to the power `age_penalty`.
+    """
 
     l2: float = 0.0
+    age_penalty: float = 0.0
+    lookback: int | None = None
+    inputs: str = "all"
+
+    def __post_init__(self) -> None:
+        if self.l2 < 0 or (self.lookback is not None and self.lookback < 1):
+            raise ValueError("l2 must not be negative and lookback must be at least 1")
+        if self.inputs not in INPUT_CHOICES:
+            raise ValueError(f"inputs must be one of {', '.join(INPUT_CHOICES)}")
+
+    def cells(self, shape: WindowShape) -> tuple[np.ndarray, np.ndarray]:
+        """Which cells of a flattened window are used, and the penalty on each."""
+        ages = np.repeat(np.arange(shape.length, 0, -1), len(shape.inputs))
+        is_chosen = np.tile([name not in INPUT_CHOICES[self.inputs] for name in shape.inputs], shape.length)
+        return is_chosen & (ages <= (self.lookback or np.inf)), self.l2 * ages ** float(self.age_penalty)
+
+    def line(self, moments: Moments, shape: WindowShape) -> Line:
+        return moments.best_line_of(*self.cells(shape))
 
     def fit(self, windows: WindowSet, tasks: Sequence[FitTask]) -> list[DenseModel | None]:
-        by_fold = fold_moments(windows, folds_of(tasks))
+        by_fold, shape = fold_moments(windows, folds_of(tasks)), windows.shape
         pooled = (pool(by_fold, task.folds) for task in tasks)
         return [
-            moments and linear_model(moments.best_line(self.l2), task.scaler)
+            moments and linear_model(task.settings(self).line(moments, shape), task.scaler, shape)
             for moments, task in zip(pooled, tasks, strict=True)
         ]
 
-    def load(self, spark: SparkSession, path: str) -> DenseModel:
-        return DenseModel.load(spark, path)
-
 
 @dataclass(frozen=True)
 class WearCurveLearner:
@@ -160,39 +188,36 @@ class WearCurveLearner:
     l2: float = 0.01
     knots: int = 16
 
+    def __post_init__(self) -> None:
+        if self.l2 < 0 or self.knots < 2:
+            raise ValueError("l2 must not be negative, and a curve needs at least two knots")
+
     def fit(self, windows: WindowSet, tasks: Sequence[FitTask]) -> list[DenseModel | None]:
-        by_fold = fold_moments(windows, folds_of(tasks))
+        by_fold, shape = fold_moments(windows, folds_of(tasks)), windows.shape
         pooled = {task: pool(by_fold, task.folds) for task in tasks}
-        indexes = {task: self._index(moments) for task, moments in pooled.items() if moments}
+        indexes = {task: task.settings(self)._index(moments, shape) for task, moments in pooled.items() if moments}
         if not indexes:
             return [None] * len(tasks)
         slopes = np.column_stack([line.slopes for line, _ in indexes.values()])
-        edges = np.stack([knots - line.intercept for line, knots in indexes.values()])
+        edges = [knots - line.intercept for line, knots in indexes.values()]
+        lows, highs = np.concatenate([own[:-1] for own in edges]), np.concatenate([own[1:] for own in edges])
+        owners = np.repeat(np.arange(len(edges)), [len(own) - 1 for own in edges])
 
         def ramps(flat: np.ndarray) -> np.ndarray:
             """Per task, how far the index has climbed between each pair of neighboring knots."""
-            climbed = np.clip((flat @ slopes)[:, :, None], edges[:, :-1], edges[:, 1:])
-            return (climbed - edges[:, :-1]).reshape(len(flat), -1)
+            return np.clip((flat @ slopes)[:, owners], lows, highs) - lows
 
         ramps_by_fold = fold_moments(windows, folds_of(tasks), ramps)
         models = {}
         for position, (task, (line, knots)) in enumerate(indexes.items()):
-            own_ramps = range(position * (self.knots - 1), (position + 1) * (self.knots - 1))
-            curve = pool(ramps_by_fold, task.folds).select(own_ramps).best_line(self.l2 / 10)
+            own_ramps = pool(ramps_by_fold, task.folds).select(np.flatnonzero(owners == position))
+            curve = own_ramps.best_line(task.settings(self).l2 / 10)
             bends = np.diff(curve.slopes, prepend=0, append=0)
-            models[task] = _dense_model(
-                "wear_curve", "relu", line, task.scaler, knots, bends, curve.intercept
-            )
+            models[task] = _dense_model("wear_curve", "relu", line, task.scaler, shape, knots, bends, curve.intercept)
         return [models.get(task) for task in tasks]
 
-    def load(self, spark: SparkSession, path: str) -> DenseModel:
-        return DenseModel.load(spark, path)
-
-    def _index(self, moments: Moments) -> tuple[Line, np.ndarray]:
+    def _index(self, moments: Moments, shape: WindowShape) -> tuple[Line, np.ndarray]:
         """The wear index, and knots spread evenly over three deviations to each side of its mean."""
-        is_channel = np.resize(np.isin(INPUTS, CHANNELS), len(moments.mean) - 1)
-        slopes = np.zeros(len(is_channel))
-        slopes[is_channel] = moments.select(np.flatnonzero(is_channel)).best_line(self.l2).slopes
-        line = moments.through_mean(slopes)
+        line = LinearLearner(self.l2, inputs="channels").line(moments, shape)
         variance = line.slopes @ moments.covariance[:-1, :-1] @ line.slopes
         return line, moments.mean[-1] + np.sqrt(max(variance, 0)) * np.linspace(-3, 3, self.knots)

@@ -1,37 +1,35 @@
-"""The convolutional remaining-life network: its layers, predictions and gradients.
+"""The convolutional remaining-life network: its predictions and gradients.
 
-Each convolution over time is followed by ReLU, batch normalization and max pooling. An average
-over time then feeds dense layers with ReLU, batch normalization and dropout, and one linear output.
-Without convolutions, the dense layers see the flattened window. `network_training` fits it.
+Each of three convolutions over time is followed by ReLU, batch normalization and max pooling. An
+average over time then feeds two dense layers with ReLU, batch normalization and dropout, and one linear
+output. `network_training` fits it.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
-from wearline.columns import INPUTS, WINDOW_LENGTH
-from wearline.models.base import ArrayModel
-from wearline.session import small_table
-from wearline.sources.store import Table
+from wearline.functions.arrays import scramble
+from wearline.models.base import ArrayModel, save_record, shape_in
+from wearline.models.window_set import WindowShape
+
+# The layers after the first of each kind: (filters, kernel size), and (units, dropout rate).
+_LATER_CONVOLUTIONS = ((32, 3), (16, 2))
+_LATER_DENSE = (50, 0.2)
 
 _NORM_EPSILON = 1e-3
 _NORM_UPDATE = 0.05
 # Windows per forward pass outside training; keeps the activations in the processor's cache.
 _WINDOWS_AT_ONCE = 256
 _SCHEMA = (
-    "architecture string, parameters array<float>, centers array<double>, spreads array<double>, "
-    "label_center double, label_spread double"
+    "filters int, kernel_size int, hidden_units int, dropout_rate double, parameters array<float>, "
+    "centers array<double>, spreads array<double>, label_center double, label_spread double"
 )
 
-# Takes the gradient of a layer's output to that of its input.
-Backward = Callable[[np.ndarray], np.ndarray]
-
 
 class Layer(NamedTuple):
     """One layer's share of a flat parameter vector: weights, and its normalization."""
@@ -44,35 +42,47 @@ class Layer(NamedTuple):
     running_variance: np.ndarray
 
 
+class _Trace(NamedTuple):
+    """What a hidden layer keeps for the way back. `passed` is the factor of its pooling or dropout."""
+
+    inputs: np.ndarray
+    is_active: np.ndarray
+    centered: np.ndarray
+    scale: np.ndarray
+    passed: np.ndarray | float = 1.0
+
+
 @dataclass(frozen=True)
 class Architecture:
-    """`convolutions` as (filters, kernel size) and `dense` layers as (units, dropout rate)."""
+    """The sizes of the first convolution and of the first dense layer, which are those that get tuned."""
 
-    convolutions: tuple[tuple[int, int], ...] = ((64, 3), (32, 3), (16, 2))
-    dense: tuple[tuple[int, float], ...] = ((100, 0.3), (50, 0.2))
-    length: int = WINDOW_LENGTH
+    shape: WindowShape = WindowShape()
+    filters: int = 64
+    kernel_size: int = 3
+    hidden_units: int = 100
+    dropout_rate: float = 0.3
 
     def __post_init__(self) -> None:
-        if min(min(shape) for shape in self.shapes()) < 1:
+        if min(self.filters, self.kernel_size, self.hidden_units) < 1:
             raise ValueError("Every layer needs at least one unit and a kernel of at least one step")
-        if not all(0 <= rate < 1 for _, rate in self.dense):
+        if not 0 <= self.dropout_rate < 1:
             raise ValueError("A dropout rate must lie from 0 to below 1")
 
-    def shapes(self) -> list[tuple[int, int]]:
-        """The (inputs, outputs) of each layer's weight matrix."""
-        shapes, width = [], len(INPUTS) * (1 if self.convolutions else self.length)
-        for outputs, taps in (*self.convolutions, *((units, 1) for units, _ in self.dense), (1, 1)):
-            shapes.append((width * taps, outputs))
-            width = outputs
-        return shapes
+    @property
+    def convolutions(self) -> tuple[tuple[int, int], ...]:
+        return (self.filters, self.kernel_size), *_LATER_CONVOLUTIONS
+
+    @property
+    def dense(self) -> tuple[tuple[int, float], ...]:
+        return (self.hidden_units, self.dropout_rate), _LATER_DENSE
 
     def size(self) -> int:
-        return sum((inputs + 5) * outputs for inputs, outputs in self.shapes())
+        return sum((inputs + 5) * outputs for inputs, outputs in self._matrix_shapes())
 
     def layers(self, vector: np.ndarray) -> list[Layer]:
         """Views into a vector of parameters, or of their gradients."""
         layers, start = [], 0
-        for inputs, outputs in self.shapes():
+        for inputs, outputs in self._matrix_shapes():
             block = vector[start : start + (inputs + 5) * outputs].reshape(-1, outputs)
             layers.append(Layer(block[:inputs], *block[inputs:]))
             start += block.size
@@ -87,6 +97,13 @@ class Architecture:
             layer.gain[:] = layer.running_variance[:] = 1
         return vector
 
+    def _matrix_shapes(self) -> list[tuple[int, int]]:
+        shapes, width = [], len(self.shape.inputs)
+        for outputs, taps in (*self.convolutions, *((units, 1) for units, _ in self.dense), (1, 1)):
+            shapes.append((width * taps, outputs))
+            width = outputs
+        return shapes
+
 
 @dataclass(frozen=True)
 class Network(ArrayModel):
@@ -100,44 +117,46 @@ class Network(ArrayModel):
     label_spread: float
 
     @property
-    def length(self) -> int:
-        return self.architecture.length
+    def shape(self) -> WindowShape:
+        return self.architecture.shape
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         return self._in_cycles([self._forward(part)[0] for part in _in_parts(values)])
 
-    def draw(self, values: np.ndarray, n_draws: int, random: np.random.Generator) -> np.ndarray:
+    def draw(self, values: np.ndarray, n_draws: int, seeds: np.ndarray) -> np.ndarray:
         """Monte Carlo predictions with units dropped as in training, shaped (window, draw)."""
-        outputs = [self._forward(part, random, n_draws=n_draws)[0] for part in _in_parts(values)]
+        places = scramble(np.arange(1, n_draws * self._n_dense_units + 1, dtype=np.uint64))
+        outputs = []
+        for part, own_seeds in zip(_in_parts(values), _in_parts(seeds), strict=True):
+            lots = scramble(scramble(own_seeds[:, None] + places)) / 2.0**64
+            outputs.append(self._forward(part, lots.reshape(-1, self._n_dense_units), n_draws=n_draws)[0])
         return self._in_cycles(outputs).reshape(len(values), n_draws)
 
     def gradient(self, values: np.ndarray) -> np.ndarray:
         passes = map(self._forward, _in_parts(values))
-        gradients = [backward(np.ones_like(output))[0] for output, backward in passes]
+        gradients = [self._backward(np.ones_like(output), *kept)[0] for output, *kept in passes]
         return np.concatenate(gradients, dtype=np.float64) * self.label_spread
 
     def learn_from(
         self, values: np.ndarray, labels: np.ndarray, random: np.random.Generator
-    ) -> tuple[float, np.ndarray]:
-        """One training pass: the sum of squared errors, and the gradient of the standardized loss.
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One training pass: the errors in cycles, and the gradient of the standardized loss.
 
         Moves the running statistics of the normalizations, in place, toward those of this batch.
         """
-        output, backward = self._forward(values, random, training=True)
+        output, *kept = self._forward(values, random.random((len(values), self._n_dense_units)), training=True)
         misses = output - ((labels - self.label_center) / self.label_spread).astype(output.dtype)
-        return float(misses @ misses) * self.label_spread**2, backward(2 * misses / len(misses))[1]
+        _, gradient = self._backward(2 * misses / len(misses), *kept, training=True)
+        return misses.astype(np.float64) * self.label_spread, gradient
 
     def save(self, spark: SparkSession, path: str) -> None:
-        architecture, *numbers = asdict(self).values()
-        Table(spark, path).replace(small_table(spark, [(json.dumps(architecture), *numbers)], _SCHEMA))
+        (_, *sizes), *numbers = astuple(self)
+        save_record(spark, path, self, _SCHEMA, *sizes, *numbers)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Network:
-        row = Table(spark, path).read().first()
-        stored = json.loads(row.architecture)
-        layers = {kind: tuple(map(tuple, stored[kind])) for kind in ("convolutions", "dense")}
+    def from_row(cls, row: Row) -> Network:
         return cls(
-            Architecture(**layers, length=stored["length"]),
+            Architecture(shape_in(row), row.filters, row.kernel_size, row.hidden_units, row.dropout_rate),
             np.array(row.parameters, np.float32),
             np.array(row.centers),
             np.array(row.spreads),
@@ -145,53 +164,56 @@ class Network(ArrayModel):
             row.label_spread,
         )
 
+    @property
+    def _n_dense_units(self) -> int:
+        return sum(units for units, _ in self.architecture.dense)
+
     def _in_cycles(self, outputs: list[np.ndarray]) -> np.ndarray:
         return np.concatenate(outputs, dtype=np.float64) * self.label_spread + self.label_center
 
     def _forward(
-        self,
-        values: np.ndarray,
-        random: np.random.Generator | None = None,
-        training: bool = False,
-        n_draws: int = 1,
-    ) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]:
-        """The outputs, and a function from their gradient to those of inputs and parameters."""
-        architecture = self.architecture
-        gradients = np.zeros_like(self.parameters)
-        layers = zip(architecture.layers(self.parameters), architecture.layers(gradients), strict=True)
-        x = ((values - self.centers) / self.spreads).astype(self.parameters.dtype)
-        way_back: list[Backward] = []
-
-        def through(step: Callable[..., tuple[np.ndarray, Backward]], *arguments) -> None:
-            nonlocal x
-            x, backward = step(x, *arguments)
-            way_back.append(backward)
-
-        def hidden_layer() -> None:
-            layer, gradient = next(layers)
-            through(_affine, layer, gradient)
-            through(_masked, x > 0)
-            through(_normalized, layer, gradient, training)
-
-        for _, kernel_size in architecture.convolutions:
-            through(_neighborhoods, kernel_size)
-            hidden_layer()
-            through(_max_pooled)
-        through(_averaged_over_time if architecture.convolutions else _flattened)
-        x = np.repeat(x, n_draws, axis=0)
-        for _, rate in architecture.dense:
-            hidden_layer()
-            if random is not None and rate > 0:
-                through(_masked, (random.random(x.shape) >= rate).astype(x.dtype) / (1 - rate))
-        through(_affine, *next(layers))
-
-        def backward(output_gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            dx = output_gradient[:, None]
-            for step in reversed(way_back):
-                dx = step(dx)
-            return dx, gradients
-
-        return x[:, 0], backward
+        self, values: np.ndarray, lots: np.ndarray | None = None, training: bool = False, n_draws: int = 1
+    ) -> tuple[np.ndarray, np.ndarray, list[_Trace]]:
+        """The outputs, the input of the output layer, and the hidden layers' traces.
+
+        A dense unit is dropped if its number in `lots` lies below its layer's rate.
+        """
+        layers, traces = iter(self.architecture.layers(self.parameters)), []
+        x = ((values - self.centers) / self.spreads).astype(self.parameters.dtype).swapaxes(0, 1)
+        for filters, taps in self.architecture.convolutions:
+            y, trace = _hidden(_neighborhoods(x, taps), next(layers), training)
+            x, is_greater = _max_pooled(y.reshape(len(x), len(values), filters))
+            traces.append(trace._replace(passed=is_greater))
+        x = np.repeat(x.mean(axis=0), n_draws, axis=0)
+        for units, rate in self.architecture.dense:
+            x, trace = _hidden(x, next(layers), training)
+            if lots is not None:
+                trace = trace._replace(passed=(lots[:, :units] >= rate).astype(x.dtype) / (1 - rate))
+                x, lots = x * trace.passed, lots[:, units:]
+            traces.append(trace)
+        output = next(layers)
+        return (x @ output.weights + output.bias)[:, 0], x, traces
+
+    def _backward(
+        self, d_output: np.ndarray, features: np.ndarray, traces: list[_Trace], training: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """From the gradient by the outputs to those by the scaled inputs and by the parameters."""
+        architecture, vector = self.architecture, np.zeros_like(self.parameters)
+        layers, gradients = architecture.layers(self.parameters), architecture.layers(vector)
+        output, gradient = layers.pop(), gradients.pop()
+        gradient.weights[:, 0], gradient.bias[:] = d_output @ features, d_output.sum()
+        dx = d_output[:, None] * output.weights.T
+        for _ in architecture.dense:
+            trace = traces.pop()
+            dx = _hidden_backward(dx * trace.passed, trace, layers.pop(), gradients.pop(), training)
+        n_averaged = (len(traces[-1].passed) + 1) // 2
+        dx = np.repeat(dx[None] / n_averaged, n_averaged, axis=0)
+        for filters, taps in reversed(architecture.convolutions):
+            trace = traces.pop()
+            dy = np.repeat(dx, 2, axis=0)[: len(trace.passed)] * trace.passed
+            by_tap = _hidden_backward(dy.reshape(-1, filters), trace, layers.pop(), gradients.pop(), training)
+            dx = _summed_over_taps(by_tap.reshape(*dy.shape[:2], taps, by_tap.shape[1] // taps))
+        return dx.swapaxes(0, 1), vector
 
 
 def _in_parts(values: np.ndarray) -> list[np.ndarray]:
@@ -202,79 +224,51 @@ def _column_sums(rows: np.ndarray) -> np.ndarray:
     return np.ones(len(rows), rows.dtype) @ rows
 
 
-def _affine(x: np.ndarray, layer: Layer, gradient: Layer) -> tuple[np.ndarray, Backward]:
-    rows = x.reshape(-1, x.shape[-1])
-
-    def backward(dy: np.ndarray) -> np.ndarray:
-        dy = dy.reshape(len(rows), len(layer.bias))
-        gradient.weights[:], gradient.bias[:] = rows.T @ dy, _column_sums(dy)
-        return (dy @ layer.weights.T).reshape(x.shape)
-
-    return (rows @ layer.weights + layer.bias).reshape(*x.shape[:-1], len(layer.bias)), backward
-
-
-def _masked(x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Backward]:
-    return x * mask, lambda dy: dy * mask
-
-
-def _normalized(
-    x: np.ndarray, layer: Layer, gradient: Layer, training: bool
-) -> tuple[np.ndarray, Backward]:
-    rows = x.reshape(-1, x.shape[-1])
-    mean = _column_sums(rows) / len(rows) if training else layer.running_mean
-    centered = rows - mean
-    variance = _column_sums(centered**2) / len(rows) if training else layer.running_variance
+def _hidden(inputs: np.ndarray, layer: Layer, training: bool) -> tuple[np.ndarray, _Trace]:
+    """Weights, ReLU and batch normalization."""
+    units = np.maximum(inputs @ layer.weights + layer.bias, 0)
+    mean = _column_sums(units) / len(units) if training else layer.running_mean
+    centered = units - mean
+    variance = _column_sums(centered**2) / len(units) if training else layer.running_variance
     if training:
         layer.running_mean[:] += _NORM_UPDATE * (mean - layer.running_mean)
         layer.running_variance[:] += _NORM_UPDATE * (variance - layer.running_variance)
     scale = 1 / np.sqrt(variance + _NORM_EPSILON)
+    return centered * (scale * layer.gain) + layer.shift, _Trace(inputs, units > 0, centered, scale)
 
-    def backward(dy: np.ndarray) -> np.ndarray:
-        dy = dy.reshape(rows.shape)
-        gradient.gain[:], gradient.shift[:] = _column_sums(dy * centered) * scale, _column_sums(dy)
-        if training:
-            dy = dy - gradient.shift / len(rows) - centered * (scale * gradient.gain / len(rows))
-        return (dy * (layer.gain * scale)).reshape(x.shape)
-
-    return (centered * (scale * layer.gain) + layer.shift).reshape(x.shape), backward
-
-
-def _neighborhoods(x: np.ndarray, size: int) -> tuple[np.ndarray, Backward]:
-    """Each step side by side with its neighbors (zeros beyond the ends), ready for `_affine`."""
-    n, steps, width = x.shape
-    own = slice((size - 1) // 2, (size - 1) // 2 + steps)
-    padded = np.zeros((n, steps + size - 1, width), x.dtype)
-    padded[:, own] = x
 
-    def backward(dy: np.ndarray) -> np.ndarray:
-        total = np.zeros_like(padded)
-        for tap in range(size):
-            total[:, tap : tap + steps] += dy[:, :, tap * width : (tap + 1) * width]
-        return total[:, own]
-
-    return np.concatenate([padded[:, tap : tap + steps] for tap in range(size)], axis=2), backward
-
-
-def _max_pooled(x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """The greater of each pair of steps; an odd last step stands alone."""
-    pooled, second = x[:, 0::2].copy(), x[:, 1::2]
-    paired = pooled[:, : second.shape[1]]
-    second_wins = second > paired
-    np.maximum(paired, second, out=paired)
-
-    def backward(dy: np.ndarray) -> np.ndarray:
-        dx = np.empty_like(x)
-        dx[:, 0::2] = dy
-        dx[:, 1::2] = dy[:, : second.shape[1]] * second_wins
-        dx[:, 0:-1:2] -= dx[:, 1::2]
-        return dx
-
-    return pooled, backward
-
-
-def _averaged_over_time(x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    return x.mean(axis=1), lambda dy: np.broadcast_to(dy[:, None] / x.shape[1], x.shape)
-
-
-def _flattened(x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    return x.reshape(len(x), x.shape[1] * x.shape[2]), lambda dy: dy.reshape(x.shape)
+def _hidden_backward(dy: np.ndarray, trace: _Trace, layer: Layer, gradient: Layer, training: bool) -> np.ndarray:
+    """Fill in the layer's `gradient`, and return that by its inputs."""
+    gradient.gain[:], gradient.shift[:] = _column_sums(dy * trace.centered) * trace.scale, _column_sums(dy)
+    if training:
+        dy = dy - gradient.shift / len(dy) - trace.centered * (trace.scale * gradient.gain / len(dy))
+    dy = dy * (layer.gain * trace.scale) * trace.is_active
+    gradient.weights[:], gradient.bias[:] = trace.inputs.T @ dy, _column_sums(dy)
+    return dy @ layer.weights.T
+
+
+def _neighborhoods(x: np.ndarray, taps: int) -> np.ndarray:
+    """A row per step and window of `x`: the step beside its neighbors, with zeros beyond the ends."""
+    padded = np.zeros((len(x) + taps - 1, *x.shape[1:]), x.dtype)
+    padded[(taps - 1) // 2 :][: len(x)] = x
+    side_by_side = np.concatenate([padded[tap : tap + len(x)] for tap in range(taps)], axis=2)
+    return side_by_side.reshape(-1, taps * x.shape[2])
+
+
+def _summed_over_taps(by_tap: np.ndarray) -> np.ndarray:
+    """The reverse of `_neighborhoods`, for gradients shaped (step, window, tap, input)."""
+    steps, n_windows, taps, width = by_tap.shape
+    padded = np.zeros((steps + taps - 1, n_windows, width), by_tap.dtype)
+    for tap in range(taps):
+        padded[tap : tap + steps] += by_tap[:, :, tap]
+    return padded[(taps - 1) // 2 :][:steps]
+
+
+def _max_pooled(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The greater of each pair of steps, and which steps those are; an odd last step stands alone."""
+    pooled, second = x[0::2].copy(), x[1::2]
+    first, is_greater = pooled[: len(second)], np.ones(x.shape, dtype=bool)
+    is_greater[1::2] = second > first
+    is_greater[0:-1:2] = ~is_greater[1::2]
+    np.maximum(first, second, out=first)
+    return pooled, is_greater

@@ -1,31 +1,37 @@
 """Data-parallel training of the network by local SGD (Zinkevich et al. 2010; Stich 2019).
 
-The windows are dealt into hands. For each hand, every task starts from the same parameters, takes
-Adam steps on its own share of the windows, and the results are averaged. An epoch is one turn
-through all hands, so it sees every window once while only parameter vectors cross the network.
-Several networks (trials or folds) train in the same passes.
+The windows are dealt into a few hands, and each hand into shares. Every share starts from the same
+parameters and takes Adam steps in a task of its own, and the results are averaged. An epoch is one turn
+through all hands, so it sees every window once while only parameter vectors cross the network. Several
+networks (trials or folds) train in the same passes. The layout follows from the data alone, so the same
+windows and seed give the same network on any cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby
 from typing import Any
 
 import numpy as np
-from pyspark.sql import SparkSession
 
 from wearline.functions.arrays import stack_windows
 from wearline.models.base import FitTask, folds_of
 from wearline.models.network import Architecture, Network
-from wearline.models.training import FIT, HELD_OUT, Epoch
-from wearline.models.window_set import WindowBatch, WindowSet
+from wearline.models.training import FIT, HELD_OUT, MAX_EPOCHS, Epoch, errors_by_fold
+from wearline.models.window_set import WindowBatch, WindowSet, whole_lots
 from wearline.operators.scaling import Scaler
 from wearline.operators.training_logs import PLATEAU_EPOCHS, PLATEAU_FACTOR
 
-# Windows that a task trains on between two averagings. Averages of longer runs drift apart.
-_LEAST_PER_TASK, _MOST_PER_TASK = 2048, 16384
+# A task holds and shuffles a lot of windows at a time. A share is one lot until there are this many hands,
+# which bounds the Spark jobs of an epoch; beyond that, shares grow to many lots and stay one file each.
+_LOT_WINDOWS = 16_384
+_MAX_HANDS = 8
+_LEAST_PER_SHARE, _MOST_PER_SHARE = 2048, 1 << 20
+_USUAL_SHARES = 8
 # Adam's decay rates and its guard against division by zero.
 _BETA1, _BETA2, _EPSILON = 0.9, 0.999, 1e-7
 # Plateaus shrink the learning rate down to this.
@@ -34,9 +40,8 @@ _LEAST_RATE = 1e-5
 
 @dataclass(frozen=True)
 class NetworkLearner:
-    """The network's settings. The layer sizes here are those of the first layer of each kind."""
+    """The network's settings. The learning rate is halved after `plateau` epochs without progress."""
 
-    convolutional: bool = True
     filters: int = 64
     kernel_size: int = 3
     hidden_units: int = 100
@@ -44,32 +49,24 @@ class NetworkLearner:
     l2: float = 0.001
     learning_rate: float = 0.001
     batch_size: int = 32
-    epochs: int = 10
+    epochs: int = MAX_EPOCHS
+    plateau: int = PLATEAU_EPOCHS
     seed: int = 42
 
     def __post_init__(self) -> None:
         if self.batch_size < 1 or self.learning_rate <= 0 or self.l2 < 0:
             raise ValueError("batch_size and learning_rate must be positive, and l2 not negative")
 
-    def architecture(self, length: int) -> Architecture:
-        usual = Architecture()
-        convolutions = ((self.filters, self.kernel_size), *usual.convolutions[1:])
-        dense = ((self.hidden_units, self.dropout_rate), *usual.dense[1:])
-        return Architecture(convolutions if self.convolutional else (), dense, length)
-
     def fit(self, windows: WindowSet, tasks: Sequence[FitTask]) -> list[Network | None]:
         """Train for `epochs` epochs; see `NetworkTrainer` for training with early stopping."""
-        cluster = _Cluster(windows.in_folds(folds_of(tasks)))
-        feasible = [task for task in tasks if cluster.has_windows(task)]
-        states = [cluster.start(self, task) for task in feasible]
+        dealt = _DealtWindows(windows.in_folds(folds_of(tasks)))
+        feasible = [task for task in tasks if dealt.has_windows(task)]
+        states = [dealt.start(task.settings(self), task) for task in feasible]
         for _ in range(self.epochs if states else 0):
-            states = cluster.run_epoch(states)
+            states = dealt.run_epoch(states)
         networks = {task: state.network for task, state in zip(feasible, states, strict=True)}
         return [networks.get(task) for task in tasks]
 
-    def load(self, spark: SparkSession, path: str) -> Network:
-        return Network.load(spark, path)
-
 
 @dataclass(frozen=True)
 class _State:
@@ -82,9 +79,17 @@ class _State:
     learning_rate: float
     steps: int = 0
     loss: float = math.nan
+    mae: float = math.nan
     best_val_loss: float = math.inf
     stalled_epochs: int = 0
 
+    def moved_to(self, vectors: np.ndarray, steps: int) -> _State:
+        """This state with new parameters and averages, given one above the other."""
+        return replace(self, network=replace(self.network, parameters=vectors[0]), averages=vectors[1:], steps=steps)
+
+    def vectors(self) -> np.ndarray:
+        return np.vstack([self.network.parameters, self.averages])
+
 
 class NetworkTrainer:
     """Trains on the windows of the fold `FIT` and validates on those of `HELD_OUT`.
@@ -93,53 +98,57 @@ class NetworkTrainer:
     """
 
     def __init__(self, windows: WindowSet, scaler: Scaler, settings: NetworkLearner):
-        self._cluster = _Cluster(windows.in_folds([FIT]))
-        self._held_out = windows.in_folds([HELD_OUT])
+        self._fitting = _DealtWindows(windows.in_folds([FIT]))
+        self._held_out = windows.in_folds([HELD_OUT]).spread().materialized()
         self._task = FitTask((FIT,), scaler)
         self._settings = settings
 
     def start(self, params: Mapping[str, Any]) -> _State:
-        return self._cluster.start(replace(self._settings, **params), self._task)
+        return self._fitting.start(replace(self._settings, **params), self._task)
 
     def advance(self, states: Sequence[_State]) -> list[Epoch]:
-        states = self._cluster.run_epoch(states)
-        networks = [state.network for state in states]
-
-        def squared_errors(batches: Iterator[WindowBatch]) -> Iterator[tuple[int, np.ndarray]]:
-            for batch in batches:
-                for index, network in enumerate(networks):
-                    misses = network.predict(batch.values) - batch.labels
-                    yield index, np.array([misses @ misses, len(batch)])
-
-        totals = self._held_out.aggregate(squared_errors)
-        val_losses = (float(totals[index][0] / totals[index][1]) for index in range(len(states)))
-        return [
-            Epoch(_adapt_rate(state, val_loss), state.network, state.loss, val_loss)
-            for state, val_loss in zip(states, val_losses, strict=True)
-        ]
+        states = self._fitting.run_epoch(states)
+        epochs = []
+        for state, errors in zip(states, errors_by_fold(self._held_out, [s.network for s in states]), strict=True):
+            val_loss, val_mae, val_r2 = errors[HELD_OUT]
+            others = {"mae": state.mae, "val_mae": val_mae, "val_r2": val_r2, "lr": state.learning_rate}
+            epochs.append(Epoch(_adapt_rate(state, val_loss), state.network, state.loss, val_loss, others))
+        return epochs
+
+
+def layout_for(n_windows: int) -> tuple[int, int, int]:
+    """The number of hands, of shares in a hand, and of lots in a share."""
+    n_shares = max(
+        1,
+        min(_USUAL_SHARES, n_windows // _LEAST_PER_SHARE),
+        math.isqrt(n_windows // (2 * _LEAST_PER_SHARE)),
+        math.ceil(n_windows / (_MAX_HANDS * _MOST_PER_SHARE)),
+    )
+    n_lots = max(1, math.ceil(n_windows / (n_shares * _LOT_WINDOWS)))
+    n_hands = min(_MAX_HANDS, n_lots)
+    return n_hands, n_shares, math.ceil(n_lots / n_hands)
 
 
 def _adapt_rate(state: _State, val_loss: float) -> _State:
     if val_loss < state.best_val_loss:
         return replace(state, best_val_loss=val_loss, stalled_epochs=0)
-    if state.stalled_epochs + 1 < PLATEAU_EPOCHS:
+    if state.stalled_epochs + 1 < state.settings.plateau:
         return replace(state, stalled_epochs=state.stalled_epochs + 1)
     slower = min(state.learning_rate, max(state.learning_rate * PLATEAU_FACTOR, _LEAST_RATE))
     return replace(state, learning_rate=slower, stalled_epochs=0)
 
 
-class _Cluster:
-    """The training windows, dealt over the cluster's cores."""
-
+class _DealtWindows:
     def __init__(self, windows: WindowSet):
         def label_sums(batches: Iterator[WindowBatch]) -> Iterator[tuple[int, np.ndarray]]:
             for batch in batches:
                 for fold, part in batch.split_by("fold"):
                     yield fold, np.array([len(part), part.labels.sum(), part.labels @ part.labels])
 
-        self._length = windows.length
+        self._shape = windows.shape
         self._label_sums = windows.aggregate(label_sums)
-        self._hands = windows.dealt(_LEAST_PER_TASK, _MOST_PER_TASK)
+        n_hands, n_shares, self._n_lots = layout_for(int(sum(n for n, *_ in self._label_sums.values())))
+        self._hands = windows.dealt(n_hands, n_shares, self._n_lots)
 
     def has_windows(self, task: FitTask) -> bool:
         return any(fold in self._label_sums for fold in task.folds)
@@ -147,68 +156,64 @@ class _Cluster:
     def start(self, settings: NetworkLearner, task: FitTask) -> _State:
         n, total, squares = map(float, sum(self._label_sums.get(fold, 0) for fold in task.folds))
         spread = math.sqrt(max(squares / n - (total / n) ** 2, 0)) or 1.0
-        architecture = settings.architecture(self._length)
+        sizes = settings.filters, settings.kernel_size, settings.hidden_units, settings.dropout_rate
+        architecture = Architecture(self._shape, *sizes)
         parameters = architecture.initial_parameters(settings.seed)
         network = Network(architecture, parameters, *task.scaler.arrays(), total / n, spread)
         averages = np.zeros((2, len(parameters)), np.float32)
         return _State(settings, task.folds, network, averages, settings.learning_rate)
 
     def run_epoch(self, states: Sequence[_State]) -> list[_State]:
-        states = list(states)
-        squared_errors, seen = np.zeros(len(states)), np.zeros(len(states))
+        states, totals = list(states), np.zeros((len(states), 3))
         for hand in self._hands:
-            sums = hand.aggregate(lambda batches: _train_share(list(batches), states), _add_fields)
-            for index, (n, squared_error, steps, vectors) in sums.items():
-                parameters, *averages = (vectors / n).astype(np.float32)
-                network = replace(states[index].network, parameters=parameters)
-                states[index] = replace(
-                    states[index], network=network, averages=np.stack(averages), steps=steps // n
-                )
-                squared_errors[index] += squared_error
-                seen[index] += n
-        losses = map(float, squared_errors / seen)
-        return [replace(state, loss=loss) for state, loss in zip(states, losses, strict=True)]
+            sums = hand.aggregate(partial(_train_shares, states=tuple(states), n_lots=self._n_lots), _add_fields)
+            for index, (errors, steps, vectors) in sums.items():
+                n = int(errors[0])
+                states[index] = states[index].moved_to((vectors / n).astype(np.float32), steps // n)
+                totals[index] += errors
+        means = (totals[:, 1:] / totals[:, :1]).tolist()
+        return [replace(state, loss=loss, mae=mae) for state, (loss, mae) in zip(states, means, strict=True)]
 
 
 def _add_fields(left: tuple, right: tuple) -> tuple:
     return tuple(a + b for a, b in zip(left, right, strict=True))
 
 
-def _train_share(batches: list[WindowBatch], states: list[_State]) -> Iterator[tuple[int, tuple]]:
-    """Each network's training on one task's windows, weighted by their number for averaging."""
-    if not batches:
-        return
-    share = WindowBatch.concat(batches)
-    folds = share.keys.column("fold").to_numpy()
-    for index, state in enumerate(states):
-        chosen = np.concatenate([np.flatnonzero(folds == fold) for fold in state.folds])
-        if n := len(chosen):
-            squared_error, steps, vectors = _adam_steps(state, share, chosen)
-            yield index, (n, squared_error, steps * n, vectors.astype(np.float64) * n)
-
-
-def _adam_steps(state: _State, share: WindowBatch, chosen: np.ndarray) -> tuple[float, int, np.ndarray]:
-    """One shuffled pass over the `chosen` windows (Kingma and Ba 2015)."""
-    settings, steps = state.settings, state.steps
-    random = np.random.default_rng([settings.seed, steps, len(chosen)])
-    vectors = np.vstack([state.network.parameters, state.averages])
+def _train_shares(batches: Iterable[WindowBatch], states: Sequence[_State], n_lots: int) -> Iterator[tuple[int, tuple]]:
+    """Each network's training on each of a task's shares, weighted by its windows for averaging."""
+    for _, lots in groupby(whole_lots(batches), key=lambda numbered: numbered[0] // n_lots):
+        trained, errors = list(states), np.zeros((len(states), 3))
+        for number, lot in lots:
+            for index, state in enumerate(trained):
+                trained[index], misses = _train_on(state, lot, number)
+                errors[index] += len(misses), misses @ misses, np.abs(misses).sum()
+        for index, state in enumerate(trained):
+            if n := int(errors[index, 0]):
+                yield index, (errors[index], state.steps * n, state.vectors().astype(np.float64) * n)
+
+
+def _train_on(state: _State, lot: WindowBatch, lot_number: int) -> tuple[_State, np.ndarray]:
+    """One shuffled pass of Adam steps (Kingma and Ba 2015) over a lot's windows of the state's folds."""
+    folds = lot.keys.column("fold").to_numpy()
+    chosen = np.concatenate([np.flatnonzero(folds == fold) for fold in state.folds])
+    if not len(chosen):
+        return state, np.empty(0)
+    settings, vectors, misses = state.settings, state.vectors(), []
+    random = np.random.default_rng([settings.seed, state.steps, lot_number])
     parameters, momentum, energy = vectors
-    network = replace(state.network, parameters=parameters)
-    decay = np.zeros_like(parameters)
+    network, decay = replace(state.network, parameters=parameters), np.zeros_like(parameters)
     for layer in network.architecture.layers(decay):
         # The penalty is meant for the loss in cycles², and the network's loss is standardized.
         layer.weights[:] = 2 * settings.l2 / network.label_spread**2
 
-    squared_error = 0.0
-    n_batches = math.ceil(len(chosen) / settings.batch_size)
-    for batch in np.array_split(random.permutation(chosen), n_batches):
-        values = stack_windows(share.rows, share.starts[batch], share.length)
-        batch_error, gradient = network.learn_from(values, share.labels[batch], random)
+    batches = np.array_split(random.permutation(chosen), math.ceil(len(chosen) / settings.batch_size))
+    for step, batch in enumerate(batches, start=state.steps + 1):
+        values = stack_windows(lot.rows, lot.starts[batch], lot.length)
+        batch_misses, gradient = network.learn_from(values, lot.labels[batch], random)
         gradient += decay * parameters
-        steps += 1
         momentum += (1 - _BETA1) * (gradient - momentum)
         energy += (1 - _BETA2) * (gradient**2 - energy)
-        rate = state.learning_rate * math.sqrt(1 - _BETA2**steps) / (1 - _BETA1**steps)
+        rate = state.learning_rate * math.sqrt(1 - _BETA2**step) / (1 - _BETA1**step)
         parameters -= rate * momentum / (np.sqrt(energy) + _EPSILON)
-        squared_error += batch_error
-    return squared_error, steps, vectors
+        misses.append(batch_misses)
+    return state.moved_to(vectors, state.steps + len(batches)), np.concatenate(misses)

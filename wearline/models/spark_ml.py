@@ -1,4 +1,4 @@
-"""Any `pyspark.ml` regressor as a remaining-life model, and the two tree ensembles built on that."""
+"""Any `pyspark.ml` regressor as a remaining-life model."""
 
 from __future__ import annotations
 
@@ -9,26 +9,31 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE
 from wearline.functions.scalar import array
-from wearline.models.base import FitTask
-from wearline.models.window_set import WindowSet
+from wearline.models.base import FitTask, save_record, shape_in
+from wearline.models.window_set import WindowSet, WindowShape
 from wearline.operators.scaling import Scaler
 from wearline.session import small_table
 from wearline.sources.store import Table
 
 _WINDOWS_PER_TASK = 200_000
+_LEAST_TASKS = 8
 
 
-def save_pipeline(spark: SparkSession, pipeline: PipelineModel, path: str) -> None:
-    """Write a pipeline to a new folder below `path`, then point the table `current` at it."""
+def _write_pipeline(spark: SparkSession, pipeline: PipelineModel, path: str) -> str:
     folder = f"pipeline-{uuid.uuid4().hex}"
     pipeline.write().session(spark).save(f"{path}/{folder}")
-    Table(spark, f"{path}/current").replace(small_table(spark, [(folder,)], "folder string"))
+    return folder
+
+
+def save_pipeline(spark: SparkSession, pipeline: PipelineModel, path: str) -> None:
+    """Write a pipeline to a new folder below `path`, then point the table `current` at it."""
+    pointer = small_table(spark, [(_write_pipeline(spark, pipeline, path),)], "folder string")
+    Table(spark, f"{path}/current").replace(pointer)
 
 
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
@@ -44,14 +49,20 @@ def _feature_vectors(windows: WindowSet, scaler: Scaler) -> DataFrame:
 class SparkMlModel:
     pipeline: PipelineModel
     scaler: Scaler
+    shape: WindowShape
 
     def score(self, windows: WindowSet) -> DataFrame:
         predicted = self.pipeline.transform(_feature_vectors(windows, self.scaler))
         return predicted.selectExpr(*CYCLE, "fold", "y_true", "prediction AS y_pred")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Table(spark, f"{path}/scaler").replace(self.scaler.to_table(spark))
-        save_pipeline(spark, self.pipeline, path)
+        schema = "folder string, centers array<double>, spreads array<double>"
+        save_record(spark, path, self, schema, _write_pipeline(spark, self.pipeline, path), *self.scaler.arrays())
+
+    @classmethod
+    def restore(cls, spark: SparkSession, path: str, record: Row) -> SparkMlModel:
+        scaler = Scaler.given(record.inputs, record.centers, record.spreads)
+        return cls(PipelineModel.load(f"{path}/{record.folder}"), scaler, shape_in(record))
 
 
 @dataclass(frozen=True)
@@ -63,10 +74,6 @@ class SparkMlLearner:
     def fit(self, windows: WindowSet, tasks: Sequence[FitTask]) -> list[SparkMlModel | None]:
         return [self._fit_one(windows, task) for task in tasks]
 
-    def load(self, spark: SparkSession, path: str) -> SparkMlModel:
-        scaler = Scaler.from_table(Table(spark, f"{path}/scaler").read())
-        return SparkMlModel(load_pipeline(spark, path), scaler)
-
     def _fit_one(self, windows: WindowSet, task: FitTask) -> SparkMlModel | None:
         copies = f"explode(filter({array(map(str, task.folds))}, chosen -> chosen = fold)) AS copy"
         chosen = replace(windows, packs=windows.packs.selectExpr("*", copies).drop("copy"))
@@ -74,24 +81,10 @@ class SparkMlLearner:
         if n_windows == 0:
             return None
         # Estimators draw their random numbers per partition, so the layout is made repeatable.
-        cores = windows.packs.sparkSession.sparkContext.defaultParallelism
-        partitions = max(cores, math.ceil(n_windows / _WINDOWS_PER_TASK))
+        partitions = max(_LEAST_TASKS, math.ceil(n_windows / _WINDOWS_PER_TASK))
         packs = chosen.packs.repartition(partitions, *CYCLE).sortWithinPartitions(CYCLE)
         rows = _feature_vectors(replace(chosen, packs=packs), task.scaler).select("features", "label")
         try:
-            return SparkMlModel(Pipeline(stages=[self.estimator]).fit(rows.persist()), task.scaler)
+            return SparkMlModel(Pipeline(stages=[self.estimator]).fit(rows.persist()), task.scaler, windows.shape)
         finally:
             rows.unpersist()
-
-
-def random_forest(trees: int = 12, depth: int = 7, seed: int = 42) -> SparkMlLearner:
-    """All trees grow in the same passes, one per level."""
-    return SparkMlLearner(
-        RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed)
-    )
-
-
-def boosted_trees(trees: int = 20, depth: int = 4, seed: int = 42) -> SparkMlLearner:
-    return SparkMlLearner(
-        GBTRegressor(maxIter=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed)
-    )

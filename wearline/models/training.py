@@ -9,12 +9,15 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import batched
 from typing import Any, NamedTuple, Protocol
 
-from wearline.models.base import Model
+import numpy as np
+
+from wearline.models.base import ArrayModel, Model
+from wearline.models.window_set import WindowBatch, WindowSet
 from wearline.operators.training_logs import PATIENCE
 from wearline.operators.trials import REDUCTION
 
@@ -26,12 +29,65 @@ FIT, HELD_OUT = 0, 1
 
 
 class Epoch(NamedTuple):
-    """Where a run stands after an epoch, with its mean squared errors on both sides."""
+    """Where a run stands after an epoch: its mean squared errors on both sides, and any `others`.
+
+    `is_last` says that the run has nothing left to do.
+    """
 
     state: Any
     model: Model
     loss: float
     val_loss: float
+    others: Mapping[str, float] = {}
+    is_last: bool = False
+
+    def metrics(self) -> dict[str, float]:
+        return {"loss": self.loss, "val_loss": self.val_loss, **self.others}
+
+
+@dataclass(frozen=True)
+class Objective:
+    """What makes one epoch or trial better than another: `val_loss`, `val_r2` or, but for the linear
+    model, `val_mae`, and whether to `minimize` or `maximize` it."""
+
+    metric: str = "val_loss"
+    direction: str = "minimize"
+
+    def __post_init__(self) -> None:
+        if self.direction not in ("minimize", "maximize"):
+            raise ValueError("The direction must be minimize or maximize")
+
+    def cost(self, metrics: Mapping[str, float]) -> float:
+        if self.metric not in metrics:
+            raise ValueError(f"The objective must be one of {', '.join(metrics)}")
+        return metrics[self.metric] * (1 if self.direction == "minimize" else -1)
+
+
+class Errors(NamedTuple):
+    mse: float
+    mae: float
+    r2: float
+
+
+def r_squared(mse: float, label_variance: float) -> float:
+    return float(1 - mse / label_variance if label_variance > 0 else mse == 0)
+
+
+def errors_by_fold(windows: WindowSet, models: Sequence[ArrayModel]) -> list[dict[int, Errors]]:
+    """For each model, its errors on each fold that has windows, all in one pass."""
+
+    def add_up(batches: Iterator[WindowBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for fold, part in batch.split_by("fold"):
+                labels, all_misses = part.labels, (model.predict(part.values) - part.labels for model in models)
+                own = len(part), labels.sum(), labels @ labels
+                yield fold, np.array([(*own, misses @ misses, np.abs(misses).sum()) for misses in all_misses])
+
+    def described(n: float, total: float, squares: float, squared: float, absolute: float) -> Errors:
+        return Errors(squared / n, absolute / n, r_squared(squared / n, squares / n - (total / n) ** 2))
+
+    by_fold = windows.aggregate(add_up)
+    return [{fold: described(*sums[n].tolist()) for fold, sums in by_fold.items()} for n in range(len(models))]
 
 
 class Trainer(Protocol):
@@ -44,27 +100,31 @@ class Trainer(Protocol):
 
 @dataclass(eq=False)
 class Run:
-    """One run or trial: its settings, its losses by epoch, and its best model so far."""
+    """One run or trial: its settings, its metrics by epoch, and its best model so far."""
 
     params: Mapping[str, Any]
     state: Any = None
     status: str = "RUNNING"
     error: str | None = None
-    losses: list[tuple[float, float]] = field(default_factory=list)
+    history: list[dict[str, float]] = field(default_factory=list)
+    models: list[Model] = field(default_factory=list)
     best_epoch: int = 0
-    best_val_loss: float = math.inf
-    best_model: Model | None = None
+    best_cost: float = math.inf
+
+    @property
+    def best_model(self) -> Model | None:
+        return self.models[self.best_epoch - 1] if self.best_epoch else None
 
-    def record(self, epoch: Epoch, patience: int) -> None:
+    def record(self, epoch: Epoch, patience: int, objective: Objective = Objective()) -> None:
         if not math.isfinite(epoch.loss + epoch.val_loss):
             self.fail("the loss is no longer finite")
             return
         self.state = epoch.state
-        self.losses.append((epoch.loss, epoch.val_loss))
-        if epoch.val_loss < self.best_val_loss:
-            self.best_epoch = len(self.losses)
-            self.best_val_loss, self.best_model = epoch.val_loss, epoch.model
-        elif len(self.losses) - self.best_epoch >= patience:
+        self.history.append(epoch.metrics())
+        self.models.append(epoch.model)
+        if (cost := objective.cost(self.history[-1])) < self.best_cost:
+            self.best_epoch, self.best_cost = len(self.history), cost
+        if epoch.is_last or len(self.history) - self.best_epoch >= patience:
             self.status = "COMPLETE"
 
     def fail(self, error: str) -> None:
@@ -80,7 +140,7 @@ def train(
 ) -> Run:
     """Train until `max_epochs`, or until `patience` epochs in a row bring no lower validation loss."""
     run = Run(params or {}, trainer.start(params or {}))
-    while run.status == "RUNNING" and len(run.losses) < max_epochs:
+    while run.status == "RUNNING" and len(run.history) < max_epochs:
         run.record(trainer.advance([run.state])[0], patience)
     if run.status == "FAILED":
         raise ArithmeticError(f"Training failed: {run.error}")
@@ -91,16 +151,17 @@ def train(
 def search(
     trainer: Trainer,
     candidates: Sequence[Mapping[str, Any]],
-    max_epochs: int = 27,
-    patience: int = 5,
+    max_epochs: int = MAX_EPOCHS,
+    patience: int = PATIENCE,
     timeout: float = 3600,
-    bracket_size: int = 25,
+    objective: Objective = Objective(),
+    bracket_size: int = 50,
 ) -> list[Run]:
     """Try each candidate's settings under successive halving (Jamieson and Talwalkar 2016).
 
     Trials start in brackets, none after `timeout` seconds. After 1, 3, 9, ... epochs only the best
-    third of a bracket goes on and the rest are PRUNED. A trial that raises, diverges or never
-    starts is FAILED, and the search continues without it.
+    third of a bracket goes on and the rest are PRUNED; survivors are trained in full, as by `train`. A
+    trial that raises, diverges or never starts is FAILED, and the search continues without it.
     """
     deadline = time.monotonic() + timeout
     trials = [Run(params) for params in candidates]
@@ -109,9 +170,9 @@ def search(
             _start(trainer, trial, deadline)
         rung = 1
         for epoch in range(1, max_epochs + 1):
-            _advance(trainer, _running(bracket), patience)
+            _advance(trainer, _running(bracket), patience, objective)
             if epoch == rung and epoch < max_epochs:
-                rivals = sorted(_running(bracket), key=lambda trial: trial.best_val_loss)
+                rivals = sorted(_running(bracket), key=lambda trial: trial.best_cost)
                 for trial in rivals[max(1, len(rivals) // REDUCTION) :]:
                     trial.status = "PRUNED"
                 rung *= REDUCTION
@@ -121,9 +182,9 @@ def search(
 
 
 def best_trial(trials: Sequence[Run]) -> Run | None:
-    """The earliest of the complete trials with the least validation loss."""
+    """The earliest of the complete trials that meet the objective best."""
     complete = (trial for trial in trials if trial.status == "COMPLETE")
-    return min(complete, key=lambda trial: trial.best_val_loss, default=None)
+    return min(complete, key=lambda trial: trial.best_cost, default=None)
 
 
 def _running(trials: Sequence[Run]) -> list[Run]:
@@ -140,7 +201,7 @@ def _start(trainer: Trainer, trial: Run, deadline: float) -> None:
         trial.fail(repr(error))
 
 
-def _advance(trainer: Trainer, trials: Sequence[Run], patience: int) -> None:
+def _advance(trainer: Trainer, trials: Sequence[Run], patience: int, objective: Objective) -> None:
     """Advance the trials together; if that fails, one by one, to find those at fault."""
     if not trials:
         return
@@ -151,7 +212,7 @@ def _advance(trainer: Trainer, trials: Sequence[Run], patience: int) -> None:
             trials[0].fail(repr(error))
         else:
             for trial in trials:
-                _advance(trainer, [trial], patience)
+                _advance(trainer, [trial], patience, objective)
         return
     for trial, epoch in zip(trials, epochs, strict=True):
-        trial.record(epoch, patience)
+        trial.record(epoch, patience, objective)

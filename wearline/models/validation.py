@@ -10,11 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import CYCLE, ENGINE, WINDOW_LENGTH
+from wearline.columns import CYCLE, ENGINE
 from wearline.functions.scalar import listed
-from wearline.models.base import FitTask, Learner, Model
+from wearline.models.base import ArrayModel, FitTask, Learner, Model
 from wearline.models.training import FIT, HELD_OUT
-from wearline.models.window_set import KEY_FIELDS, WindowBatch, WindowSet
+from wearline.models.window_set import KEY_FIELDS, WindowBatch, WindowSet, WindowShape
 from wearline.operators import splits
 from wearline.operators.engines import distinct_engines
 from wearline.operators.scaling import Scaler
@@ -34,42 +34,45 @@ class Holdout:
         return self.windows.fold_sizes().keys() == {FIT, HELD_OUT}
 
 
-def prepare(train: Series, scaler: Scaler, length: int = WINDOW_LENGTH) -> tuple[WindowSet, Scaler]:
-    """The materialized windows of `train`, and `scaler` fitted on its rows."""
-    windows = WindowSet.cut(train, length).materialized()
-    return windows, scaler.fit(windows.rows())
+def prepare(
+    train: Series, scaler_kind: str = "minmax", shape: WindowShape = WindowShape()
+) -> tuple[WindowSet, Scaler]:
+    """The materialized windows of `train`, and a scaler fitted on its rows."""
+    windows = WindowSet.cut(train, shape).materialized()
+    return windows, windows.fit_scaler(scaler_kind)
+
+
+def with_engines_held_out(windows: WindowSet, share: float = HOLDOUT_SHARE, seed: int = SEED) -> WindowSet:
+    """Hold out `share` of the engines, and the same share of those that have a usable window."""
+    engines = windows.packs.groupBy(ENGINE).agg(F.sum("n_windows").alias("n_windows"))
+    sides = splits.hold_out(engines, share, seed, also_among="n_windows > 0")
+    return windows.with_engine_folds(sides.selectExpr(*ENGINE, f"if(is_held_out, {HELD_OUT}, {FIT}) AS fold"))
 
 
 def hold_out_engines(
-    train: Series,
-    scaler: Scaler = Scaler(),
-    length: int = WINDOW_LENGTH,
+    train: Series | WindowSet,
+    scaler_kind: str = "minmax",
+    shape: WindowShape = WindowShape(),
     share: float = HOLDOUT_SHARE,
     seed: int = SEED,
 ) -> Holdout:
-    """Hold out `share` of the engines, and the same share of those that have a usable window."""
-    windows = WindowSet.cut(train, length).materialized()
-
-    def divide() -> WindowSet:
-        engines = windows.packs.groupBy(ENGINE).agg(F.sum("n_windows").alias("n_windows"))
-        sides = splits.hold_out(engines, share, seed, also_among="n_windows > 0")
-        folds = sides.selectExpr(*ENGINE, f"if(is_held_out, {HELD_OUT}, {FIT}) AS fold")
-        return windows.with_engine_folds(folds).materialized()
-
-    return Holdout(*concurrently(train.spark, divide, lambda: scaler.fit(windows.rows())))
+    """`with_engines_held_out` of the train fleet, or of its windows if they are materialized already."""
+    windows = train if isinstance(train, WindowSet) else WindowSet.cut(train, shape).materialized()
+    steps = lambda: with_engines_held_out(windows, share, seed), lambda: windows.fit_scaler(scaler_kind)
+    return Holdout(*concurrently(windows.packs.sparkSession, *steps))
 
 
 def hold_out_windows(
     train: Series,
-    scaler: Scaler = Scaler(),
-    length: int = WINDOW_LENGTH,
+    scaler_kind: str = "minmax",
+    shape: WindowShape = WindowShape(),
     share: float = HOLDOUT_SHARE,
     seed: int = SEED,
 ) -> Holdout:
     """Hold out each window with chance `share`. Overlapping neighbors make the loss optimistic."""
     fold = f"if({splits.is_drawn(CYCLE, share, seed)}, {HELD_OUT}, {FIT})"
-    windows = WindowSet.cut(train, length, fold=fold).materialized()
-    return Holdout(windows, scaler.fit(windows.rows()))
+    windows = WindowSet.cut(train, shape, fold=fold).materialized()
+    return Holdout(windows, windows.fit_scaler(scaler_kind))
 
 
 HOLDOUTS: dict[str, Callable[..., Holdout]] = {"engine": hold_out_engines, "window": hold_out_windows}
@@ -88,14 +91,8 @@ class Folds:
     reports: Mapping[str, DataFrame]
 
 
-def _leave_one_out(
-    train: Series, assign: Callable[[], DataFrame], n_folds: int, length: int
-) -> Folds:
-    windows, engines = concurrently(
-        train.spark,
-        lambda: WindowSet.cut(train, length).materialized(),
-        lambda: materialize(assign()),
-    )
+def _leave_one_out(train: Series, assign: Callable[[], DataFrame], n_folds: int, shape: WindowShape) -> Folds:
+    windows, engines = concurrently(train.spark, lambda: WindowSet.cut(train, shape), lambda: materialize(assign()))
     numbers = range(1, n_folds + 1)
     every_fold = small_table(train.spark, ((fold, 0) for fold in numbers), "fold int, engines bigint")
     sizes = engines.selectExpr("fold", "1L AS engines").unionByName(every_fold).groupBy("fold")
@@ -107,15 +104,15 @@ def _leave_one_out(
 
 
 def random_engine_folds(
-    train: Series, n_folds: int = FOLDS, length: int = WINDOW_LENGTH, seed: int = SEED
+    train: Series, n_folds: int = FOLDS, shape: WindowShape = WindowShape(), seed: int = SEED
 ) -> Folds:
     """Whole engines dealt evenly at random; each fold is validated by a model of the others."""
     return _leave_one_out(
-        train, lambda: splits.deal_folds(distinct_engines(train.rows), n_folds, seed), n_folds, length
+        train, lambda: splits.deal_folds(distinct_engines(train.rows), n_folds, seed), n_folds, shape
     )
 
 
-def engine_length_folds(train: Series, n_folds: int = FOLDS, length: int = WINDOW_LENGTH) -> Folds:
+def engine_length_folds(train: Series, n_folds: int = FOLDS, shape: WindowShape = WindowShape()) -> Folds:
     """Engines binned by their length; each bin is validated by a model of the others.
 
     The report `fold_edges` marks an edge that repeats the one before, which leaves its fold empty.
@@ -123,7 +120,7 @@ def engine_length_folds(train: Series, n_folds: int = FOLDS, length: int = WINDO
     lengths = materialize(train.lengths())
     edges = splits.quantile_edges(lengths, "length", n_folds)
     engines = lengths.selectExpr("*", f"1 + {splits.stratum('length', edges)} AS fold")
-    folds = _leave_one_out(train, lambda: engines, n_folds, length)
+    folds = _leave_one_out(train, lambda: engines, n_folds, shape)
     edge_report = small_table(
         train.spark,
         ((index + 1, edge, edge in edges[:index]) for index, edge in enumerate(edges)),
@@ -132,7 +129,7 @@ def engine_length_folds(train: Series, n_folds: int = FOLDS, length: int = WINDO
     return replace(folds, reports={**folds.reports, "fold_edges": edge_report})
 
 
-def expanding_time_folds(train: Series, n_folds: int = FOLDS, length: int = WINDOW_LENGTH) -> Folds:
+def expanding_time_folds(train: Series, n_folds: int = FOLDS, shape: WindowShape = WindowShape()) -> Folds:
     """Blocks of rows in cycle order; each is validated by a model of everything before it.
 
     A block is known by its first row, so rows find their fold by comparison, without a join.
@@ -154,7 +151,7 @@ def expanding_time_folds(train: Series, n_folds: int = FOLDS, length: int = WIND
         train.spark, (block[:3] for block in blocks), "fold int, fitting_rows bigint, test_rows bigint"
     )
     return Folds(
-        WindowSet.cut(train, length, fold=fold).materialized(),
+        WindowSet.cut(train, shape, fold=fold).materialized(),
         {fold: tuple(range(fold)) for fold in range(1, n_folds + 1)},
         {"fold_sizes": sizes},
     )
@@ -176,32 +173,46 @@ class CrossValidation:
     models: Mapping[int, Model | None]
 
     @classmethod
-    def run(cls, folds: Folds, learner: Learner, scaler: Scaler = Scaler()) -> CrossValidation:
+    def run(cls, folds: Folds, learner: Learner, scaler_kind: str = "minmax") -> CrossValidation:
         """Fit a scaler and a model per fold, both on the folds it may learn from only."""
         sources = list(folds.fitted_on.values())
-        scalers = scaler.fit_each(folds.windows.rows(), [f"fold IN ({listed(map(str, s))})" for s in sources])
+        scalers = folds.windows.fit_scalers(scaler_kind, sources)
         models = learner.fit(folds.windows, list(map(FitTask, sources, scalers)))
         return cls(folds, *(dict(zip(folds.fitted_on, fitted, strict=True)) for fitted in (scalers, models)))
 
     def validation_scores(self) -> DataFrame:
         """Each window that lies wholly within a validated fold, as scored by that fold's model."""
-        return self._scores(lambda fold: self.folds.windows.where(f"fold = {fold} AND opening_fold = {fold}"))
+        return self._scores({fold: f"fold = {fold} AND opening_fold = {fold}" for fold in self.models})
 
     def fitting_scores(self) -> DataFrame:
         """For each `fold`, the windows its model learned from, as scored by that model."""
-        return self._scores(lambda fold: self.folds.windows.in_folds(self.folds.fitted_on[fold]))
-
-    def _scores(self, windows_of: Callable[[int], WindowSet]) -> DataFrame:
-        def score(fold: int, model: Model | None) -> DataFrame:
-            windows = windows_of(fold)
-            scored = model.score(windows) if model else windows.map(_unknown, "y_pred double")
-            return scored.withColumn("fold", F.lit(fold))
-
-        return reduce(DataFrame.unionByName, (score(*entry) for entry in self.models.items()))
-
-
-def _unknown(batch: WindowBatch) -> dict[str, np.ndarray]:
-    return {"y_pred": np.full(len(batch), np.nan)}
+        sources = self.folds.fitted_on.items()
+        return self._scores({fold: f"fold IN ({listed(map(str, own))})" for fold, own in sources})
+
+    def _scores(self, conditions: Mapping[int, str]) -> DataFrame:
+        """Score the packs that meet each fold's condition with its model; in one pass if tasks can."""
+        scorers = F.array_compact(F.array(*(F.when(F.expr(met), fold) for fold, met in conditions.items())))
+        windows, models = self.folds.windows, self.models
+        windows = replace(windows, packs=windows.packs.withColumn("fold", F.explode(scorers)))
+        if not all(isinstance(model, ArrayModel | None) for model in models.values()):
+            parts = (scores_of(model, windows.in_folds([fold])) for fold, model in models.items())
+            return reduce(DataFrame.unionByName, parts)
+
+        def predict(batch: WindowBatch) -> dict[str, np.ndarray]:
+            predictions = np.full(len(batch), np.nan)
+            for fold, part in batch.split_by("fold"):
+                if models[fold]:
+                    predictions[batch.keys["fold"].to_numpy() == fold] = models[fold].predict(part.values)
+            return {"y_pred": predictions}
+
+        return windows.map(predict, "y_pred double")
+
+
+def scores_of(model: Model | None, windows: WindowSet) -> DataFrame:
+    """`Model.score`, with null predictions if there was nothing to fit the model on."""
+    if model is not None:
+        return model.score(windows)
+    return windows.map(lambda batch: {"y_pred": np.full(len(batch), np.nan)}, "y_pred double")
 
 
 def no_scores(spark: SparkSession) -> DataFrame:

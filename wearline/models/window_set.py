@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -20,20 +22,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, ENGINE, INPUTS, WINDOW_LENGTH
-from wearline.functions.arrays import portions, stack_windows, with_arrays
-from wearline.functions.scalar import listed, seeded_hash
-from wearline.operators.groups import join_groups
+from wearline.functions.arrays import portions, run_starts, scramble, stack_windows, with_arrays
+from wearline.functions.scalar import listed, quoted, seeded_hash
+from wearline.operators.groups import join_groups, latest
 from wearline.operators.scaling import Scaler
 from wearline.operators.segments import SegmentBatch
-from wearline.operators.series import Series
+from wearline.operators.series import Lag, Series
 from wearline.session import materialize, new_folder
 
 KEY_FIELDS = "dataset_id bigint, split string, engine_id bigint, cycle_no bigint, fold int"
 
+_PACK_ROWS = 256
 _BATCH_WINDOWS = 2048
 # How many partial results one task, or finally the application, merges.
 _FAN_IN = 16
-_BLOCKS_PER_TASK = 128
+# Larger than any file of dealt windows, so that each is one row group and is read by one task.
+_ROW_GROUP_BYTES = (1 << 31) - 1
+
+
+@dataclass(frozen=True)
+class WindowShape:
+    """What a model sees and predicts: the `inputs` of `length` successive rows, and a `label` column."""
+
+    length: int = WINDOW_LENGTH
+    inputs: tuple[str, ...] = tuple(INPUTS)
+    label: str = "rul"
+
+    def __post_init__(self) -> None:
+        if self.length < 1 or not self.inputs or self.label in self.inputs:
+            raise ValueError("A window needs at least one step and one input, and the label is never an input")
+
+    @property
+    def n_cells(self) -> int:
+        return self.length * len(self.inputs)
 
 
 @dataclass(frozen=True)
@@ -59,6 +80,15 @@ class WindowBatch:
             self, keys=self.keys.take(indices), labels=self.labels[indices], starts=self.starts[indices]
         )
 
+    def seeds(self, seed: int) -> np.ndarray:
+        """A random seed per window that follows from its key, wherever the window is handled."""
+        splits = self.keys.column("split").dictionary_encode()
+        split_codes = np.array([zlib.crc32(name.encode()) for name in splits.dictionary.to_pylist()], np.uint64)
+        seeds = scramble(split_codes[splits.indices.to_numpy()] + np.uint64(seed))
+        for name in ("dataset_id", "engine_id", "cycle_no"):
+            seeds = scramble(seeds + self.keys.column(name).to_numpy().view(np.uint64))
+        return seeds
+
     def split_by(self, key: str) -> Iterator[tuple[int, WindowBatch]]:
         """The windows of each value of a whole-number key column."""
         column = self.keys.column(key).to_numpy()
@@ -79,44 +109,80 @@ class WindowBatch:
 
 @dataclass(frozen=True)
 class WindowSet:
-    """Windows of `length` successive rows of an engine, each in a `fold` (0 unless assigned)."""
+    """Windows of successive rows of an engine, each in a `fold` (0 unless assigned)."""
 
     packs: DataFrame
-    length: int
+    shape: WindowShape
 
     @classmethod
     def cut(
         cls,
         fleet: Series,
-        length: int = WINDOW_LENGTH,
+        shape: WindowShape = WindowShape(),
         *,
         label_offset: int = 1,
         need_inputs: bool = True,
         need_label: bool = True,
         fold: str = "0",
-        pack_rows: int = 256,
     ) -> WindowSet:
         """All windows of `fleet`, by default only those with every input and a label.
 
         A window takes its `cycle_no`, its label and the SQL expression `fold` from the row
         `label_offset` rows after its last. `opening_fold` is the fold of its first row.
         """
-        packer = _Packer(length, label_offset, need_inputs, need_label, pack_rows)
-        in_folds = fleet.transform(lambda rows: rows.withColumn("fold", F.expr(fold)))
-        packs = in_folds.map_segments(packer.pack, [*INPUTS, "rul", "fold"], length - 1 + label_offset)
-        return cls(packs, length)
+        slots = [f"_input{slot}" for slot in range(len(shape.inputs))]
+        renamed = {
+            **{slot: F.col(quoted(name)) for slot, name in zip(slots, shape.inputs, strict=True)},
+            "_label": F.col(quoted(shape.label)),
+            "_fold": F.expr(fold),
+        }
+        packer = _Packer(slots, shape.length, label_offset, need_inputs, need_label)
+        series = fleet.transform(lambda rows: rows.withColumns(renamed))
+        return cls(series.map_segments(packer.pack, list(renamed), shape.length - 1 + label_offset), shape)
+
+    @classmethod
+    def ending_at_each_row(cls, fleet: Series, shape: WindowShape) -> WindowSet:
+        """All complete windows, known by their last cycle and labeled by the next row if there is one."""
+        names = {name: f"_value{slot}" for slot, name in enumerate([*shape.inputs, shape.label])}
+        kept = [*CYCLE, *filter(None, [fleet.version]), *(f"{quoted(name)} AS {names[name]}" for name in names)]
+        backwards = Series(fleet.rows.selectExpr(*kept, "~cycle_no AS _countdown"), ENGINE, "_countdown", fleet.version)
+        labeled = materialize(backwards.scan({"_next": Lag(names[shape.label])}))
+        own_shape = WindowShape(shape.length, tuple(map(names.get, shape.inputs)), "_next")
+        windows = cls.cut(Series(labeled, ENGINE, "cycle_no"), own_shape, label_offset=0, need_label=False)
+        return replace(windows, shape=shape)
 
     def materialized(self) -> WindowSet:
         """The same windows, computed once for work that passes over them repeatedly."""
         return replace(self, packs=materialize(self.packs))
 
+    def spread(self) -> WindowSet:
+        """The same windows over all cores. Packs are small for their work, so Spark gives them few tasks."""
+        cores = self.packs.sparkSession.sparkContext.defaultParallelism
+        if self.packs.rdd.getNumPartitions() >= cores:
+            return self
+        return replace(self, packs=self.packs.repartition(cores, *CYCLE))
+
     def where(self, condition: str) -> WindowSet:
         """The windows whose engine, `fold` and `opening_fold` meet a SQL condition."""
         return replace(self, packs=self.packs.where(condition))
 
-    def leading(self, n: int) -> WindowSet:
-        """A few packs that hold the first `n` windows in key order, and possibly more."""
-        return replace(self, packs=self.packs.where("n_windows > 0").orderBy(CYCLE).limit(n))
+    def keys(self) -> DataFrame:
+        """Each window's key, with the `pack` that holds it and its `place` there."""
+        return self.packs.selectExpr(*ENGINE, "cycle_no AS pack", "posexplode(cycles) AS (place, cycle_no)")
+
+    def at(self, keys: DataFrame) -> WindowSet:
+        """Only the windows whose key is among `keys`."""
+        found = join_groups(self.keys(), keys.select(CYCLE).distinct(), CYCLE, "left_semi")
+        return self._single(join_groups(self.packs, found.selectExpr(*ENGINE, "pack AS cycle_no", "place"), CYCLE))
+
+    def newest(self) -> WindowSet:
+        """Only each engine's last window."""
+        last_packs = latest(self.packs.where("n_windows > 0"), ENGINE, "cycle_no")
+        return self._single(last_packs.selectExpr("*", "int(n_windows - 1) AS place"))
+
+    def _single(self, packs: DataFrame) -> WindowSet:
+        one = {name: F.slice(name, F.col("place") + 1, 1) for name in ("starts", "cycles", "labels")}
+        return replace(self, packs=packs.withColumns({**one, "n_windows": F.expr("1L")}).drop("place"))
 
     def in_folds(self, folds: Iterable[int]) -> WindowSet:
         return replace(self, packs=self.packs.where(F.col("fold").isin(sorted(set(folds)))))
@@ -138,10 +204,19 @@ class WindowSet:
         """The number of windows in each fold that has any."""
         return dict(self.packs.where("n_windows > 0").groupBy("fold").sum("n_windows").collect())
 
-    def rows(self) -> DataFrame:
-        """The `fold` and the inputs of every row of the fleet, in a window or not, for scalers."""
-        fields = listed(["fold int", *(f"{name} double" for name in INPUTS)])
-        return self.packs.select("fold", "n_rows", "input_rows").mapInArrow(_own_rows, fields)
+    def _rows(self) -> DataFrame:
+        """The fold and the inputs of every row of the fleet, in a window or not."""
+        names = ["_fold", *self.shape.inputs]
+        fields = listed(["_fold int", *(f"{quoted(name)} double" for name in self.shape.inputs)])
+        return self.packs.select("fold", "n_rows", "input_rows").mapInArrow(partial(_own_rows, names=names), fields)
+
+    def fit_scalers(self, kind: str, fold_sets: Iterable[Iterable[int]]) -> list[Scaler]:
+        """One scaler of the inputs per set of folds, fitted on all rows of those folds in a single pass."""
+        conditions = [f"_fold IN ({listed(map(str, folds))})" for folds in fold_sets]
+        return Scaler(kind, self.shape.inputs).fit_each(self._rows(), conditions)
+
+    def fit_scaler(self, kind: str = "minmax") -> Scaler:
+        return Scaler(kind, self.shape.inputs).fit(self._rows())
 
     def map(self, compute: Callable[[WindowBatch], dict[str, np.ndarray]], fields: str) -> DataFrame:
         """One row per window: its key, `y_true`, and the `fields` that `compute` returns."""
@@ -162,36 +237,9 @@ class WindowSet:
         self, compute: Callable[[WindowBatch], Iterable[pa.RecordBatch]], schema: str
     ) -> DataFrame:
         """Whatever rows `compute` makes of each batch of windows."""
-        length = self.length
+        shape = self.shape
         return self.packs.mapInArrow(
-            lambda packs: (rows for batch in _unpack(packs, length) for rows in compute(batch)), schema
-        )
-
-    def map_random_blocks(
-        self,
-        compute: Callable[[WindowBatch, np.random.Generator], pa.RecordBatch],
-        schema: str,
-        block_windows: int,
-        seed: int,
-    ) -> DataFrame:
-        """Deal the packs at random into blocks of about `block_windows`, and apply `compute` to each.
-
-        A block's windows, their order and its random numbers are the same on every run.
-        """
-        length, n_blocks = self.length, max(1, math.ceil(self.count() / block_windows))
-
-        def run(key: tuple[pa.Scalar], packs: pa.Table) -> pa.Table:
-            ordered = packs.sort_by([(column, "ascending") for column in CYCLE])
-            block = WindowBatch.concat(list(_unpack(ordered.to_batches(), length)))
-            return pa.table(compute(block, np.random.default_rng([seed, key[0].as_py()])))
-
-        cores = self.packs.sparkSession.sparkContext.defaultParallelism
-        return (
-            self.packs.where("n_windows > 0")
-            .withColumn("block", F.expr(f"int(pmod({seeded_hash(seed, CYCLE)}, {n_blocks}))"))
-            .repartitionById(max(min(cores, n_blocks), n_blocks // _BLOCKS_PER_TASK), "block")
-            .groupBy("block")
-            .applyInArrow(run, schema)
+            lambda packs: (rows for batch in unpack(packs, shape) for rows in compute(batch)), schema
         )
 
     def aggregate(
@@ -206,7 +254,7 @@ class WindowSet:
         tree, so that no process receives more than a handful of partial results; `n_keys` tells how
         many large values each task gives.
         """
-        length = self.length
+        shape = self.shape
 
         def merged(pairs: Iterable[tuple[Any, Any]]) -> dict[Any, Any]:
             total: dict[Any, Any] = {}
@@ -222,7 +270,7 @@ class WindowSet:
             return (pickle.loads(pair.as_py()) for batch in batches for pair in batch["pair"])
 
         schema = "key string, pair binary"
-        partials = self.packs.mapInArrow(lambda packs: encoded(summarize(_unpack(packs, length))), schema)
+        partials = self.packs.mapInArrow(lambda packs: encoded(summarize(unpack(packs, shape))), schema)
         copies = self.packs.rdd.getNumPartitions()
         while copies > 1 and copies * n_keys > _FAN_IN:
             copies = math.ceil(copies / _FAN_IN)
@@ -231,39 +279,47 @@ class WindowSet:
             partials = gathered.mapInArrow(lambda pairs: encoded(decoded(pairs)), schema)
         return merged(decoded(partials.toArrow().to_batches()))
 
-    def dealt(self, least_per_task: int, most_per_task: int) -> list[WindowSet]:
-        """The windows dealt at random into as few hands as give each core at most `most_per_task`.
+    def dealt(self, n_hands: int, n_shares: int, n_lots: int) -> list[WindowSet]:
+        """The windows dealt at random into hands of `n_shares` shares of `n_lots` lots; see `whole_lots`.
 
-        The hands are written once to the shared folder, so that each can be read without the rest.
+        They are written once to the shared folder, a file per share, so that a hand is read without the rest.
         """
-        spark, total = self.packs.sparkSession, self.count()
-        tasks = max(1, min(spark.sparkContext.defaultParallelism, total // least_per_task))
-        hands = max(1, math.ceil(total / (tasks * most_per_task)))
-        lot = f"int(pmod({seeded_hash(0, CYCLE)}, {tasks * hands}))"
-        folder = new_folder(spark, "windows")
+        spark = self.packs.sparkSession
+        draw, folder = f"pmod({seeded_hash(0, CYCLE)}, {n_hands * n_shares * n_lots})", new_folder(spark, "windows")
         dealt = (
             self.packs.where("n_windows > 0")
-            .repartitionById(tasks * hands, F.expr(lot))
-            .withColumn("hand", F.expr(f"{lot} % {hands}"))
-            .sortWithinPartitions("hand", *CYCLE)
+            .selectExpr("*", f"int({draw} % {n_hands}) AS hand", f"{draw} div {n_hands} AS lot")
+            .repartitionById(n_hands * n_shares, F.expr(f"int(lot div {n_lots} * {n_hands} + hand)"))
+            .sortWithinPartitions("hand", "lot", *CYCLE)
         )
-        dealt.write.partitionBy("hand").parquet(folder)
+        dealt.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("hand").parquet(folder)
         stored = spark.read.schema(dealt.schema).parquet(folder)
-        return [replace(self, packs=stored.where(f"hand = {hand}").drop("hand")) for hand in range(hands)]
+        return [replace(self, packs=stored.where(f"hand = {hand}").drop("hand")) for hand in range(n_hands)]
+
+
+def whole_lots(batches: Iterable[WindowBatch]) -> Iterator[tuple[int, WindowBatch]]:
+    """Regroup a task's batches of dealt windows into its lots, each with its number in the hand."""
+
+    def parts() -> Iterator[WindowBatch]:
+        for batch in batches:
+            yield from map(batch.take, np.split(np.arange(len(batch)), run_starts(batch.keys, ["lot"])[1:]))
+
+    for number, own in groupby(parts(), key=lambda part: part.keys["lot"][0].as_py()):
+        yield number, WindowBatch.concat(list(own))
 
 
 @dataclass(frozen=True)
 class _Packer:
+    inputs: list[str]
     length: int
     label_offset: int
     need_inputs: bool
     need_label: bool
-    pack_rows: int
 
     def pack(self, batch: SegmentBatch) -> pa.RecordBatch:
         """Cut the own rows into packs, each led by the earlier rows that its windows reach."""
-        inputs = batch.matrix(INPUTS)
-        cycles, folds, labels = batch.positions, batch.column("fold").astype(np.int32), batch.column("rul")
+        inputs = batch.matrix(self.inputs)
+        cycles, folds, labels = batch.positions, batch.column("_fold").astype(np.int32), batch.column("_label")
         reach = self.length - 1 + self.label_offset
         opening = np.arange(len(batch)) - np.minimum(batch.rows_before, reach)
 
@@ -275,13 +331,14 @@ class _Packer:
             has_window &= holes_before.take(opening + self.length, mode="clip") == holes_before[opening]
 
         own = np.flatnonzero(batch.is_own)
-        identity = np.stack([batch.segment, batch.rows_before // self.pack_rows, folds, folds[opening]])
+        identity = np.stack([batch.segment, batch.rows_before // _PACK_ROWS, folds, folds[opening]])
         packs = np.split(own, np.flatnonzero(np.diff(identity[:, own]).any(axis=0)) + 1)
         heads = np.array([pack[0] for pack in packs])
-        labeled = [pack[has_window[pack]] for pack in packs]
+        labeled = own[has_window[own]]
+        bounds = np.append(np.searchsorted(labeled, heads), len(labeled))
 
-        def blobs(arrays: Iterable[np.ndarray]) -> pa.Array:
-            return pa.array([array.tobytes() for array in arrays], pa.binary())
+        def per_pack(values: np.ndarray) -> pa.ListArray:
+            return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
         return pa.record_batch(
             {
@@ -289,43 +346,42 @@ class _Packer:
                 "fold": folds[heads],
                 "opening_fold": folds[opening[heads]],
                 "n_rows": list(map(len, packs)),
-                "n_windows": list(map(len, labeled)),
-                "starts": blobs(opening[rows] - opening[head] for rows, head in zip(labeled, heads)),
-                "cycles": blobs(cycles[rows] for rows in labeled),
-                "labels": blobs(labels[rows] for rows in labeled),
-                "input_rows": blobs(inputs[opening[pack[0]] : pack[-1] + 1] for pack in packs),
+                "n_windows": np.diff(bounds),
+                "starts": per_pack(opening[labeled] - np.repeat(opening[heads], np.diff(bounds))),
+                "cycles": per_pack(cycles[labeled]),
+                "labels": per_pack(labels[labeled]),
+                "input_rows": [inputs[opening[pack[0]] : pack[-1] + 1].tobytes() for pack in packs],
             }
         )
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[WindowBatch]:
-    return (_windows_of(packs, length) for packs in portions(batches, "n_windows", _BATCH_WINDOWS))
-
+def unpack(batches: Iterable[pa.RecordBatch], shape: WindowShape) -> Iterator[WindowBatch]:
+    """The windows of batches of packs, a few thousand at a time."""
+    return (_windows_of(packs, shape) for packs in portions(batches, "n_windows", _BATCH_WINDOWS))
 
-def _input_rows(packs: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(blob).reshape(-1, len(INPUTS)) for blob in packs["input_rows"].to_pylist()]
 
+def _input_rows(packs: pa.RecordBatch, n_inputs: int) -> list[np.ndarray]:
+    return [np.frombuffer(blob).reshape(-1, n_inputs) for blob in packs["input_rows"].to_pylist()]
 
-def _windows_of(packs: pa.RecordBatch, length: int) -> WindowBatch:
-    def joined(column: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(packs.column(column).to_pylist()), dtype)
 
-    rows = _input_rows(packs)
+def _windows_of(packs: pa.RecordBatch, shape: WindowShape) -> WindowBatch:
+    rows = _input_rows(packs, len(shape.inputs))
     first_rows = np.cumsum([0, *map(len, rows)])
     pack_of_window = np.repeat(np.arange(packs.num_rows), packs.column("n_windows").to_numpy())
-    keys = packs.select([*ENGINE, "fold"]).take(pack_of_window)
+    keys = packs.select([name for name in (*ENGINE, "fold", "lot") if name in packs.schema.names])
     return WindowBatch(
-        keys.add_column(len(ENGINE), "cycle_no", pa.array(joined("cycles", np.int64))),
-        joined("labels", np.float64),
-        joined("starts", np.int64) + first_rows[pack_of_window],
+        keys.take(pack_of_window).add_column(len(ENGINE), "cycle_no", packs["cycles"].flatten()),
+        packs["labels"].flatten().to_numpy(),
+        packs["starts"].flatten().to_numpy() + first_rows[pack_of_window],
         np.concatenate(rows),
-        length,
+        shape.length,
     )
 
 
-def _own_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _own_rows(batches: Iterable[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    fold, *inputs = names
     for packs in filter(len, batches):
         sizes = packs.column("n_rows").to_numpy()
-        own = np.concatenate([rows[-size:] for rows, size in zip(_input_rows(packs), sizes, strict=True)])
-        folds = pa.record_batch({"fold": np.repeat(packs.column("fold").to_numpy(), sizes)})
-        yield with_arrays(folds, dict(zip(INPUTS, own.T, strict=True)))
+        own = [rows[-size:] for rows, size in zip(_input_rows(packs, len(inputs)), sizes, strict=True)]
+        folds = pa.record_batch({fold: np.repeat(packs.column("fold").to_numpy(), sizes)})
+        yield with_arrays(folds, dict(zip(inputs, np.concatenate(own).T, strict=True)))

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.columns import INPUTS
-from wearline.functions.scalar import array, double
+from wearline.functions.scalar import array, double, quoted
 from wearline.functions.statistics import population_std
 from wearline.operators.ranking import percentiles
 from wearline.session import small_table
+from wearline.sources.store import Table
 
 KINDS = ("minmax", "standard", "robust")
 _SCHEMA = "kind string, position int, feature string, n bigint, center double, spread double"
@@ -28,7 +29,7 @@ class Scaler:
 
     kind: str = "minmax"
     features: tuple[str, ...] = tuple(INPUTS)
-    counts: tuple[int, ...] = ()
+    counts: tuple[int | None, ...] = ()
     centers: tuple[float | None, ...] = ()
     spreads: tuple[float | None, ...] = ()
 
@@ -43,7 +44,7 @@ class Scaler:
     def fit_each(self, rows: DataFrame, conditions: Sequence[str]) -> list[Scaler]:
         """One fitted scaler per SQL condition, on the rows that meet it, all in a single pass."""
         values = rows.selectExpr(
-            f"{array(f'double({feature})' for feature in self.features)} AS values",
+            f"{array(f'double({quoted(feature)})' for feature in self.features)} AS values",
             f"posexplode({array(conditions)}) AS (subset, is_member)",
         ).where("is_member")
         values = values.selectExpr("subset", "posexplode_outer(values) AS (slot, value)")
@@ -75,7 +76,7 @@ class Scaler:
     def scaled(self, feature: str) -> str:
         """SQL for the scaled value of the column `feature`."""
         center, spread = self._parameters_of(feature)
-        return f"(({feature} - {center}) / {spread})"
+        return f"(({quoted(feature)} - {center}) / {spread})"
 
     def restored(self, feature: str, scaled: str) -> str:
         """SQL for the original value of `feature`, given SQL for its `scaled` value."""
@@ -88,7 +89,7 @@ class Scaler:
 
     def inverse_transform(self, rows: DataFrame) -> DataFrame:
         """Replace each scaled feature column by its original value."""
-        return rows.withColumns({name: F.expr(self.restored(name, name)) for name in self.features})
+        return rows.withColumns({name: F.expr(self.restored(name, quoted(name))) for name in self.features})
 
     def arrays(self) -> tuple[np.ndarray, np.ndarray]:
         """The centers and the spreads, for scaling inside a task."""
@@ -104,8 +105,21 @@ class Scaler:
     @classmethod
     def from_table(cls, table: DataFrame) -> Scaler:
         rows = sorted(table.collect(), key=lambda row: row.position)
+        if all(row.center is None for row in rows):
+            raise ValueError("The stored scaler has not been fitted on any value")
         return cls(rows[0].kind, *zip(*((r.feature, r.n, r.center, r.spread) for r in rows)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Scaler:
+        """The scaler that a job saved at `path`. One that is missing or unfitted is refused."""
+        return cls.from_table(Table(spark, path).read())
+
+    @classmethod
+    def given(cls, features: Sequence[str], centers: Sequence[float], spreads: Sequence[float]) -> Scaler:
+        """A scaler known only by its numbers, as a model carries it."""
+        numbers = (tuple(map(float, values)) for values in (centers, spreads))
+        return cls("minmax", tuple(features), (None,) * len(features), *numbers)
+
     def _parameters_of(self, feature: str) -> tuple[str, str]:
         self._require_fitted()
         slot = self.features.index(feature)

@@ -15,26 +15,25 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import MODEL, WINDOW_LENGTH
-from wearline.models import descent, tuning
+from wearline.columns import ENGINE, INPUTS, MODEL, WINDOW_LENGTH
+from wearline.models import tuning
 from wearline.models.base import FitTask
-from wearline.models.families import DEFAULT_FAMILY, make_learner
+from wearline.models.families import DEFAULT_FAMILY, load_model, make_learner
 from wearline.models.spark_ml import save_pipeline
-from wearline.models.training import FIT, HELD_OUT, best_trial
-from wearline.models.validation import HOLDOUTS, hold_out_engines, no_scores
-from wearline.models.window_set import WindowSet
+from wearline.models.training import FIT, HELD_OUT, Objective, best_trial
+from wearline.models.validation import HOLDOUTS, hold_out_engines, no_scores, scores_of
+from wearline.models.window_set import WindowSet, WindowShape
 from wearline.operators.engines import first_engines
 from wearline.operators.feature_selection import selected_features, top_correlated
 from wearline.operators.features import FeatureConfig
 from wearline.operators.metrics import evaluate
-from wearline.operators.scaling import Scaler
 from wearline.operators.series import Series
-from wearline.operators.splits import HOLDOUT_SHARE, SEED
+from wearline.operators.splits import HOLDOUT_SHARE, SEED, hold_out
 from wearline.plans.fleet import fleet_quality_report
 from wearline.plans.history import append_metrics, tracked_run
 from wearline.session import concurrently, materialize
 from wearline.sources.store import Output
-from wearline.sources.tables import read_fleet
+from wearline.sources.tables import measured_columns, read_engine_table, read_fleet
 
 _TEST_PREDICTION = ["dataset_id", "engine_id", "cycle_no", "y_true", "y_pred"]
 
@@ -55,6 +54,7 @@ class ExperimentSettings:
     holdout_share: float = HOLDOUT_SHARE
     seed: int = SEED
     engine_quotas: Mapping[str, int] | None = None
+    inputs: Sequence[str] = tuple(INPUTS)
 
 
 def rul_experiment(
@@ -72,7 +72,8 @@ def rul_experiment(
     output = Output(spark, output_dir, "rul_experiment")
     with tracked_run(output, asdict(settings)) as run_id:
         artifacts = output.within(f"artifacts/{run_id}")
-        learner, length = make_learner(settings.family, settings.params), settings.window_length
+        learner = make_learner(settings.family, settings.params)
+        shape = WindowShape(settings.window_length, tuple(settings.inputs))
         fleet = read_fleet(spark, data_dir)
         if settings.engine_quotas:
             fleet = first_engines(fleet, settings.engine_quotas)
@@ -80,12 +81,12 @@ def rul_experiment(
             spark,
             lambda: HOLDOUTS[settings.holdout_by](
                 fleet.where("split = 'train'"),
-                Scaler(settings.scaler_kind),
-                length,
+                settings.scaler_kind,
+                shape,
                 settings.holdout_share,
                 settings.seed,
             ),
-            lambda: WindowSet.cut(fleet.where("split = 'test'"), length).materialized(),
+            lambda: WindowSet.cut(fleet.where("split = 'test'"), shape).materialized(),
         )
         (model,) = learner.fit(holdout.windows, [FitTask((FIT,), holdout.scaler)])
         if model is None:
@@ -93,7 +94,7 @@ def rul_experiment(
 
         def score_test_engines() -> DataFrame:
             model.save(spark, artifacts.path_of("model"))
-            scored = learner.load(spark, artifacts.path_of("model")).score(test)
+            scored = load_model(spark, artifacts.path_of("model")).score(test)
             stored = artifacts.save("test_predictions", scored.drop("fold"))
             named = stored.withColumn("model_name", F.lit(settings.family))
             append_metrics(output, evaluate(named, MODEL), run_id)
@@ -111,32 +112,70 @@ def rul_experiment(
         return predictions.select(_TEST_PREDICTION)
 
 
+def custom_target_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "telemetry",
+    version: str | None = "message_id",
+    label: str = "sensor11",
+    inputs: Sequence[str] | None = None,
+    window_length: int = 30,
+    family: str = "random_forest",
+    params: Mapping[str, Any] | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Model any table of engine cycles, with inputs, a label and a window length of your choice.
+
+    `version` names the column whose greatest value marks a cycle's current row. The inputs default to the
+    cycle and every measured column but the label. A fifth of the engines with windows is held out, and
+    scaler and model see only the others. Writes `model`, which knows its inputs and label, `predictions`
+    (returned) for both sides, and `holdout_metrics`.
+    """
+    output = Output(spark, output_dir, "custom_target_experiment")
+    fleet = read_engine_table(spark, data_dir, table, version)
+    inputs = inputs or ["cycle_no", *(name for name in measured_columns(fleet.rows) if name != label)]
+    windows = WindowSet.cut(fleet, WindowShape(window_length, tuple(inputs), label)).materialized()
+    engines = hold_out(windows.packs.where("n_windows > 0").select(ENGINE).distinct(), seed=seed)
+    windows = windows.with_engine_folds(engines.selectExpr("*", f"if(is_held_out, {HELD_OUT}, {FIT}) AS fold"))
+    (model,) = make_learner(family, params).fit(windows, [FitTask((FIT,), windows.in_folds([FIT]).fit_scaler())])
+    if model is not None:
+        model.save(spark, output.path_of("model"))
+        model = load_model(spark, output.path_of("model"))
+    scored = scores_of(model, windows).selectExpr("*", f"if(fold = {FIT}, 'fit', 'holdout') AS side")
+    predictions = output.save("predictions", scored.drop("fold"))
+    output.save_all(holdout_metrics=evaluate(predictions.where("side = 'holdout' AND y_pred IS NOT NULL"), ["side"]))
+    return predictions.select("dataset_id", "engine_id", "cycle_no", "side", "y_true", "y_pred")
+
+
 def hyperparameter_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     family: str = "linear",
-    space: Sequence[Sequence[Any]] = descent.SEARCH_SPACE,
+    params: Mapping[str, Any] | None = None,
+    space: Sequence[Sequence[Any]] | None = None,
     n_trials: int = 50,
-    max_epochs: int = 27,
     timeout: float = 3600,
+    objective: Objective = Objective(),
     seed: int = SEED,
 ) -> DataFrame:
     """Tune a model by random search on held-out engines, pruning weak trials early.
 
-    `family` is `linear` (see `DescentSettings`) or a network (see `NetworkLearner`). `space` lists
-    its parameters as (param, kind, low, high, log_scale, choices), of kind float, int or
-    categorical. Writes `trials` (returned), `trial_epochs`, `tuning_report` and `best_model`.
+    `space` lists settings of the family's learner as (param, kind, low, high, log_scale, choices), of kind
+    float, int or categorical; each family has a default one. `params` fixes the other settings. Writes
+    `trials` (returned), `trial_epochs`, `tuning_report` and `best_model`.
     """
     output = Output(spark, output_dir, "hyperparameter_search")
-    learner = make_learner(family)
+    learner = make_learner(family, params)
+    space = tuning.space_table(spark, space or tuning.SEARCH_SPACES[family])
     holdout, candidates = concurrently(
         spark,
         lambda: hold_out_engines(read_fleet(spark, data_dir, "train"), seed=seed),
-        lambda: tuning.draw_candidates(tuning.space_table(spark, space), n_trials, seed),
+        lambda: tuning.draw_candidates(space, n_trials, seed),
     )
-    trials = tuning.tune(learner, holdout, candidates, max_epochs, timeout)
-    output.save_all(**tuning.trial_tables(spark, trials))
+    trials = tuning.tune(learner, holdout, candidates, timeout=timeout, objective=objective)
+    output.save_all(**tuning.trial_tables(spark, trials, objective))
     if best := best_trial(trials):
         best.best_model.save(spark, output.path_of("best_model"))
     return output.table("trials").read().drop("error")

@@ -5,33 +5,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import MODEL
+from wearline.columns import CYCLE, INPUTS, MODEL
 from wearline.models import explain
 from wearline.models.base import ArrayModel
 from wearline.models.dense import DenseModel, read_saved_models
-from wearline.models.families import find_model
+from wearline.models.families import find_array_model
+from wearline.models.permutation import shuffled_errors
 from wearline.models.window_set import WindowSet
 from wearline.operators import errors, importance
+from wearline.operators.ranking import number_rows
 from wearline.session import concurrently, materialize
 from wearline.sources.store import Output
 from wearline.sources.tables import read_fleet
 
 
-def _model_and_windows(
-    spark: SparkSession, data_dir: str, model_name: str, **options
-) -> tuple[ArrayModel, WindowSet]:
-    model = find_model(spark, data_dir, model_name)
-    return model, WindowSet.cut(read_fleet(spark, data_dir, "test"), model.length, **options)
+def _model_and_windows(spark: SparkSession, data_dir: str, model_name: str) -> tuple[ArrayModel, WindowSet]:
+    model = find_array_model(spark, data_dir, model_name)
+    return model, WindowSet.cut(read_fleet(spark, data_dir, "test"), model.shape)
 
 
 def gradient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the inputs of each stored model by how sensitive its predictions are to them."""
     models = {model.model_name: model for model in read_saved_models(spark, data_dir)}
     sensitivity = explain.input_sensitivity(WindowSet.cut(read_fleet(spark, data_dir, "test")), models)
-    return explain.rank_inputs(sensitivity, ["model_name"])
+    return explain.rank_inputs(sensitivity, INPUTS, MODEL)
 
 
 def timestep_importance(spark: SparkSession, data_dir: str, model_name: str = "net") -> DataFrame:
@@ -50,8 +52,8 @@ def permutation_importance(
     spark: SparkSession, data_dir: str, model_name: str = "net", repeats: int = 10, seed: int = 42
 ) -> DataFrame:
     """Measure how much a stored model's error grows when each input is shuffled."""
-    model, windows = _model_and_windows(spark, data_dir, model_name, pack_rows=explain.SHUFFLE_PACK_ROWS)
-    return explain.rank_inputs(explain.shuffled_errors(windows.materialized(), model, repeats, seed))
+    model, windows = _model_and_windows(spark, data_dir, model_name)
+    return explain.rank_inputs(shuffled_errors(windows, model, repeats, seed), model.shape.inputs)
 
 
 def shap_importance_linear(spark: SparkSession, data_dir: str, model_name: str = "linear") -> DataFrame:
@@ -59,7 +61,7 @@ def shap_importance_linear(spark: SparkSession, data_dir: str, model_name: str =
     model, windows = _model_and_windows(spark, data_dir, model_name)
     if not (isinstance(model, DenseModel) and model.activation == "identity"):
         raise ValueError(f"Model {model_name!r} is not linear; use shapley_values_sampled")
-    return explain.rank_inputs(explain.linear_shapley_importance(windows.materialized(), model))
+    return explain.rank_inputs(explain.linear_shapley_importance(windows.materialized(), model), model.shape.inputs)
 
 
 def shapley_values_sampled(
@@ -78,7 +80,7 @@ def shapley_values_sampled(
     values = materialize(explain.shapley_values(windows.materialized(), model, n_windows, seed))
     mean_absolute = values.groupBy("feature").agg(F.expr("avg(abs(shapley_value)) AS importance"))
     output = Output(spark, output_dir, "shapley_values_sampled")
-    output.save_all(shapley_importance=explain.rank_inputs(mean_absolute))
+    output.save_all(shapley_importance=explain.rank_inputs(mean_absolute, model.shape.inputs))
     return values.drop("split")
 
 
@@ -87,31 +89,29 @@ def explanation_report(
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = "net",
-    n_samples: int = 5,
+    sample_indices: Sequence[int] = range(5),
 ) -> DataFrame:
     """Produce a model's whole explanation report, and return its combined ranking of the inputs.
 
     On the inputs it writes `feature_importance` (returned), `top_features`, `feature_categories`,
-    `method_agreement` and `consistent_features`; on the errors `sample_analyses` (the first
-    windows), `model_behavior`, `calibration_bins` and `failure_modes`.
+    `method_agreement` and `consistent_features`; on the errors `model_behavior`, `calibration_bins`,
+    `failure_modes`, and `sample_analyses` of the windows at `sample_indices`, counted from 0 in key order.
     """
     output = Output(spark, output_dir, "explanation_report")
-    model, windows = _model_and_windows(spark, data_dir, model_name, pack_rows=explain.SHUFFLE_PACK_ROWS)
+    model, windows = _model_and_windows(spark, data_dir, model_name)
     windows = windows.materialized()
 
     def report_on_inputs() -> None:
         gradients = explain.input_sensitivity(windows, {model_name: model})
         both = materialize(
             gradients.selectExpr("feature", "importance AS gradient_score").join(
-                explain.shuffled_errors(windows, model).selectExpr(
-                    "feature", "importance AS permutation_score"
-                ),
+                shuffled_errors(windows, model).selectExpr("feature", "importance AS permutation_score"),
                 "feature",
             )
         )
         methods = "stack(2, 1, 'permutation', permutation_score, 2, 'gradient', gradient_score)"
         scores = both.selectExpr("0 AS run_id", "feature", f"{methods} AS (score_id, method_name, score)")
-        combined = importance.combine(scores, explain.INPUT_ORDER).drop("run_id", "n_methods")
+        combined = importance.combine(scores, explain.input_order(model.shape.inputs)).drop("run_id", "n_methods")
         output.save_all(
             feature_importance=lambda: both.join(combined.drop("is_top"), "feature"),
             top_features=lambda: combined.where("is_top").drop("is_top"),
@@ -120,11 +120,15 @@ def explanation_report(
             consistent_features=lambda: importance.consistent_features(scores).drop("run_id"),
         )
 
+    def analyze_samples() -> DataFrame:
+        numbered = number_rows(windows.keys().select(CYCLE), [], CYCLE)
+        return explain.analyze(windows, model, numbered.where((F.col("place") - 1).isin(list(sample_indices))))
+
     def report_on_errors() -> None:
         scored = materialize(model.score(windows).withColumn("model_name", F.lit(model_name)))
         bins = output.save("calibration_bins", errors.calibration(scored, MODEL))
         output.save_all(
-            sample_analyses=lambda: explain.analyze_first(windows, model, n_samples),
+            sample_analyses=analyze_samples,
             model_behavior=errors.behavior(scored, MODEL, bins),
             failure_modes=lambda: errors.large_errors(scored, MODEL),
         )

@@ -10,17 +10,10 @@ from wearline.columns import SUBFLEET
 from wearline.session import concurrently, materialize
 from wearline.sources import deliveries
 from wearline.sources.store import Output
-from wearline.sources.tables import read_table
 
 DATASETS = (1, 2, 3, 4)
 
 
-def _lines(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
-    if landing_dir is None:
-        return read_table(spark, data_dir, "csv_lines")
-    return deliveries.read_delivered_lines(spark, landing_dir)
-
-
 def fleet_csv_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -34,7 +27,7 @@ def fleet_csv_ingest(
     Writes `fleet` (returned), `quarantine`, and `absent_files` for `datasets` that lack a file.
     """
     output = Output(spark, output_dir, "fleet_csv_ingest")
-    lines = _lines(spark, data_dir, landing_dir)
+    lines = deliveries.read_lines(spark, data_dir, landing_dir)
     parsed = materialize(deliveries.parse_lines(lines))
     fleet, _ = concurrently(
         spark,
@@ -51,4 +44,4 @@ def fleet_load_errors(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
 ) -> DataFrame:
     """List every delivered line that cannot be loaded, with the reason."""
-    return deliveries.bad_lines(deliveries.parse_lines(_lines(spark, data_dir, landing_dir)))
+    return deliveries.bad_lines(deliveries.parse_lines(deliveries.read_lines(spark, data_dir, landing_dir)))

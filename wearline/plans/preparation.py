@@ -1,4 +1,7 @@
-"""Jobs that prepare model input: scaling, sliding windows, holdout splits and folds."""
+"""Jobs that prepare model input: scaling, sliding windows, holdout splits and folds.
+
+Given a `scaler_path`, a job applies the scaler that `scaler_fit` saved there instead of fitting its own.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.columns import CHANNELS, CYCLE, ENGINE, INPUTS, SUBFLEET, WINDOW_LENGTH
 from wearline.functions.scalar import array
-from wearline.models.window_set import WindowSet
+from wearline.models.window_set import WindowSet, WindowShape
 from wearline.operators import splits
 from wearline.operators.features import per_channel
 from wearline.operators.groups import join_groups
@@ -21,15 +24,16 @@ from wearline.sources.store import Output
 from wearline.sources.tables import read_fleet
 
 
-def _fit_on_train(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFrame, Scaler]:
-    """The fleet's current rows, and a scaler that has seen only those of the train engines."""
-    unfitted = Scaler(kind)
-    rows = materialize(read_fleet(spark, data_dir).current())
-    return rows, unfitted.fit(rows.where("split = 'train'"))
+def _rows_and_scaler(
+    spark: SparkSession, data_dir: str, kind: str, scaler_path: str | None
+) -> tuple[DataFrame, Scaler]:
+    """The fleet's current rows, and the saved scaler or one that has seen only the train engines."""
+    rows = read_fleet(spark, data_dir).current()
+    return rows, Scaler.load(spark, scaler_path) if scaler_path else Scaler(kind).fit(rows.where("split = 'train'"))
 
 
-def _scaled_fleet(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    rows, scaler = _fit_on_train(spark, data_dir, kind)
+def _scaled_fleet(spark: SparkSession, data_dir: str, kind: str, scaler_path: str | None) -> DataFrame:
+    rows, scaler = _rows_and_scaler(spark, data_dir, kind, scaler_path)
     return rows.selectExpr(
         *CYCLE,
         f"{scaler.scaled('cycle_no')} AS cycle_scaled",
@@ -56,19 +60,19 @@ def scaler_fit(
     return reduce(DataFrame.unionByName, saved).drop("position")
 
 
-def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_standard(spark: SparkSession, data_dir: str, scaler_path: str | None = None) -> DataFrame:
     """Standardize every model input by the train engines' mean and deviation."""
-    return _scaled_fleet(spark, data_dir, "standard")
+    return _scaled_fleet(spark, data_dir, "standard", scaler_path)
 
 
-def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_robust(spark: SparkSession, data_dir: str, scaler_path: str | None = None) -> DataFrame:
     """Scale every model input by the train engines' median and interquartile range."""
-    return _scaled_fleet(spark, data_dir, "robust")
+    return _scaled_fleet(spark, data_dir, "robust", scaler_path)
 
 
-def scale_minmax_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_minmax_round_trip(spark: SparkSession, data_dir: str, scaler_path: str | None = None) -> DataFrame:
     """Min-max scale every model input by the train engines, and restore it from the scaled value."""
-    rows, scaler = _fit_on_train(spark, data_dir, "minmax")
+    rows, scaler = _rows_and_scaler(spark, data_dir, "minmax", scaler_path)
     restored = array(scaler.restored(name, f"scaled[{slot}]") for slot, name in enumerate(INPUTS))
     scaled = rows.selectExpr(*CYCLE, f"{array(map(scaler.scaled, INPUTS))} AS scaled")
     both = scaled.selectExpr("*", f"{restored} AS restored")
@@ -81,6 +85,7 @@ def fleet_sequence_prep(
     output_dir: str | None = None,
     length: int = WINDOW_LENGTH,
     scaler_kind: str = "minmax",
+    scaler_path: str | None = None,
 ) -> DataFrame:
     """Turn the fleet into scaled model windows, with one scaler fitted on the train engines.
 
@@ -88,8 +93,12 @@ def fleet_sequence_prep(
     """
     output = Output(spark, output_dir, "fleet_sequence_prep")
     fleet = read_fleet(spark, data_dir)
-    windows = WindowSet.cut(fleet, length, need_inputs=False, need_label=False).materialized()
-    scaler = Scaler(scaler_kind).fit(windows.where("split = 'train'").rows())
+    windows = WindowSet.cut(fleet, WindowShape(length), need_inputs=False, need_label=False)
+    if scaler_path:
+        scaler = Scaler.load(spark, scaler_path)
+    else:
+        windows = windows.materialized()
+        scaler = windows.where("split = 'train'").fit_scaler(scaler_kind)
     stored, _ = concurrently(
         spark,
         lambda: output.save("windows", windows.scaled(scaler).drop("fold"), SUBFLEET, dictionary=False),

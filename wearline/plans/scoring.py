@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import CYCLE, ENGINE, MODEL, SUBFLEET
-from wearline.functions.arrays import run_starts, with_arrays
+from wearline.columns import CYCLE, MODEL, SUBFLEET
 from wearline.models.dense import read_saved_models
 from wearline.models.families import find_model
-from wearline.models.window_set import KEY_FIELDS, WindowBatch, WindowSet
+from wearline.models.window_set import WindowSet
 from wearline.operators import errors
 from wearline.operators.metrics import evaluate
 from wearline.operators.ranking import number_rows
@@ -31,7 +29,7 @@ def batch_scoring(
     Writes `predictions` (returned), divided by dataset and split.
     """
     model = find_model(spark, data_dir, model_name)
-    windows = WindowSet.cut(read_fleet(spark, data_dir), model.length, need_inputs=False, need_label=False)
+    windows = WindowSet.cut(read_fleet(spark, data_dir), model.shape, need_inputs=False, need_label=False)
     output = Output(spark, output_dir, "batch_scoring")
     return output.save("predictions", model.score(windows).drop("fold"), SUBFLEET)
 
@@ -42,17 +40,14 @@ def current_rul_ranking(spark: SparkSession, data_dir: str, model_name: str = "n
     An engine is judged by its latest window without a missing input; place 1 is the most urgent.
     """
     model = find_model(spark, data_dir, model_name)
+    in_service = WindowSet.cut(read_fleet(spark, data_dir, "test"), model.shape, label_offset=0, need_label=False)
+    return rank_engines(model.score(in_service.newest()))
 
-    def score_latest(batch: WindowBatch) -> list[pa.RecordBatch]:
-        newest = batch.take(np.append(run_starts(batch.keys, ENGINE)[1:], len(batch)) - 1)
-        return [with_arrays(newest.keys, {"y_pred": model.predict(newest.values)})]
 
-    fleet = read_fleet(spark, data_dir, "test")
-    in_service = WindowSet.cut(fleet, model.length, label_offset=0, need_label=False)
-    latest = (
-        in_service.flat_map(score_latest, f"{KEY_FIELDS}, y_pred double")
-        .groupBy("dataset_id", "engine_id")
-        .agg(F.max("cycle_no").alias("last_cycle"), F.max_by("y_pred", "cycle_no").alias("y_pred"))
+def rank_engines(scored: DataFrame) -> DataFrame:
+    """Each engine's prediction at its `last_cycle`, and its `place` in its dataset, the lowest first."""
+    latest = scored.groupBy("dataset_id", "engine_id").agg(
+        F.max("cycle_no").alias("last_cycle"), F.max_by("y_pred", "cycle_no").alias("y_pred")
     )
     return number_rows(latest, ["dataset_id"], ["y_pred", "engine_id"])
 
@@ -60,27 +55,29 @@ def current_rul_ranking(spark: SparkSession, data_dir: str, model_name: str = "n
 def saved_model_evaluation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_names: Sequence[str] = ()
 ) -> DataFrame:
-    """Score the test engines with each stored model (or those named) and record how well it does.
+    """Score the test engines with each stored model and record how well it does.
 
+    `model_names` may choose models by name or path; by default all of `saved_models` are evaluated.
     Writes `predictions`, `residuals` and `error_histogram`, and appends all 22 metrics to
     `metrics_history`. Returns the main ones.
     """
     output = Output(spark, output_dir, "saved_model_evaluation")
-    models = read_saved_models(spark, data_dir, *model_names)
-    names = [model.model_name for model in models]
-    side_by_side = WindowSet.cut(read_fleet(spark, data_dir, "test")).map(
-        lambda batch: {"y_preds": np.column_stack([m.predict(batch.values) for m in models])},
-        "y_preds array<double>",
+    models = {name: find_model(spark, data_dir, name) for name in model_names}
+    models = models or {model.model_name: model for model in read_saved_models(spark, data_dir)}
+    test = read_fleet(spark, data_dir, "test")
+    windows = {shape: WindowSet.cut(test, shape).materialized() for shape in {m.shape for m in models.values()}}
+    by_model = (
+        model.score(windows[model.shape]).select(*CYCLE, "y_true", F.lit(name).alias("model_name"), "y_pred")
+        for name, model in models.items()
     )
-    by_model = F.explode(F.map_from_arrays(F.lit(names), "y_preds")).alias("model_name", "y_pred")
-    scored = output.save("predictions", side_by_side.select(*CYCLE, "y_true", by_model))
+    scored = output.save("predictions", reduce(DataFrame.unionByName, by_model))
     metrics, *_ = concurrently(
         spark,
         lambda: append_metrics(output, evaluate(scored, MODEL)),
         lambda: output.save_all(residuals=errors.residuals(scored, MODEL)),
         lambda: output.save_all(error_histogram=errors.histogram(scored, MODEL)),
     )
-    every_model = small_table(spark, zip(names), "model_name string")
+    every_model = small_table(spark, zip(models), "model_name string")
     return every_model.join(metrics, MODEL, "left").selectExpr(
         *MODEL, "coalesce(n, 0) AS n", "rmse", "mae", "mape", "r2", "max_error", "mean_error"
     )

@@ -15,6 +15,7 @@ from wearline.columns import CHANNELS, SENSORS, SETTINGS, SUBFLEET
 from wearline.functions.scalar import array, is_finite, listed
 from wearline.operators.groups import join_groups
 from wearline.session import materialize, small_table
+from wearline.sources.tables import read_table
 
 # The delivery format: file names, header names and the spellings of a missing value.
 FILE_NAME = "Processed_{split}_{dataset_id:03d}.csv"
@@ -70,11 +71,19 @@ def read_delivered_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return number_lines(with_file_position(text))
 
 
+def read_lines(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    """The table `csv_lines`, or the lines of the files below `landing_dir` if it is given."""
+    if landing_dir is None:
+        return read_table(spark, data_dir, "csv_lines")
+    return read_delivered_lines(spark, landing_dir)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per data line of the fleet files, typed, with a `reason` if it cannot be loaded.
 
     The reason is the first of `field_count` (also when the header is absent), `bad_key` and
-    `bad_number` that applies. Blank lines and files with other names are ignored.
+    `bad_number` that applies, and only such lines keep their `line_text`. Blank lines and files with
+    other names are ignored.
     """
     lines = lines.where(f"{_IS_FLEET_FILE} AND btrim(line_text, {_PADDING}) != ''").distinct()
     body = lines.where("line_no > 1")
@@ -101,12 +110,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return matched.selectExpr(
         "file_path",
         "line_no",
-        "line_text",
         f"bigint(regexp_extract({_NAME}, r'{FILE_PATTERN}', 2)) AS dataset_id",
         f"translate(regexp_extract({_NAME}, r'{FILE_PATTERN}', 1), 'T', 't') AS split",
         *(f"ids[{index}] AS {column}" for index, column in enumerate(_KEY_COLUMNS)),
         *(f"numbers[{index}] AS {column}" for index, column in enumerate(_VALUE_COLUMNS)),
         f"{reason} AS reason",
+        "if(reason IS NULL, NULL, line_text) AS line_text",
     )
 
 

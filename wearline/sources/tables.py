@@ -7,10 +7,10 @@ id. Jobs see one row per key, with NaN and the infinities read as missing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import FractionalType
 
 from wearline.columns import CHANNELS, CYCLE, ENGINE, PREDICTION
-from wearline.functions.scalar import all_present, finite, listed
+from wearline.functions.scalar import all_present, finite, listed, quoted
 from wearline.operators.groups import latest
 from wearline.operators.series import Series
 
@@ -62,14 +62,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def measured_columns(rows: DataFrame) -> list[str]:
+    """The columns that hold measurements, known by their fractional type."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, FractionalType)]
+
+
 def nullify_non_finite(rows: DataFrame) -> DataFrame:
-    """Turn NaN and the infinities of every double column into null."""
-    return rows.selectExpr(
-        *(
-            f"{finite(field.name)} AS {field.name}" if field.dataType == DoubleType() else field.name
-            for field in rows.schema
-        )
-    )
+    """Turn NaN and the infinities of every measured column into null."""
+    measured = set(map(quoted, measured_columns(rows)))
+    return rows.selectExpr(*(f"{finite(c)} AS {c}" if c in measured else c for c in map(quoted, rows.columns)))
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,6 +96,14 @@ def as_test_engines(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("*", "'test' AS split")
 
 
+def read_engine_table(spark: SparkSession, data_dir: str, name: str, version: str | None) -> Series:
+    """Any table of engine cycles, with the columns it has. Without a `split` its engines are in service."""
+    rows = nullify_non_finite(spark.read.parquet(table_path(data_dir, name)))
+    rows = rows if "split" in rows.columns else as_test_engines(rows)
+    rows = rows.withColumns({key: rows[key].cast("bigint") for key in CYCLE if key != "split"})
+    return Series(rows.where(all_present(CYCLE)), ENGINE, "cycle_no", version)
+
+
 def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest scoring of each cycle by each model, usable or not."""
     return latest(read_table(spark, data_dir, "predictions"), PREDICTION, "prediction_id")
