@@ -22,6 +22,7 @@ from wearline.catalog import JOBS
 from wearline.columns import WEAR_SENSORS
 from wearline.sources.store import Output, Table
 from wearline.sources.tables import table_path
+from wearline.streaming.arrival_order import arrival_log
 from wearline.streaming.monitors import read_daily_quality
 from wearline.streaming.runner import Pace
 
@@ -48,7 +49,10 @@ def deliveries(data_dir: str, name: str, n: int = 3) -> list[pa.Table]:
         table = table.sort_by([("arrival_time", "ascending"), ("message_id", "ascending")])
     # The pieces overlap by a row, so that copies of a row also arrive in different batches.
     borders = np.linspace(0, len(table), n + 1, dtype=int)
-    return [table[max(start - 1, 0) : end] for start, end in zip(borders, borders[1:], strict=False)]
+    *early, last = (table[max(start - 1, 0) : end] for start, end in zip(borders, borders[1:], strict=False))
+    # The early pieces are pending together, and interleave.
+    pending = pa.concat_tables(early)
+    return [*(pending.take(np.arange(first, len(pending), n - 1)[::-1]) for first in range(n - 1)), last]
 
 
 def expected_health(data_dir: str) -> pa.Table:
@@ -60,7 +64,7 @@ def expected_health(data_dir: str) -> pa.Table:
 
 
 @pytest.mark.parametrize("job", SOURCES)
-def test_batches_a_crash_and_a_restart_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_unsorted_files_a_crash_and_an_old_backfill_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
     source = SOURCES[job]
     data_dir, output_dir = str(tmp_path / "data"), str(tmp_path / "output")
     shutil.copytree(awkward_dir, data_dir, ignore=shutil.ignore_patterns(f"{source}.*"))
@@ -68,9 +72,9 @@ def test_batches_a_crash_and_a_restart_change_nothing(spark, awkward_dir, tmp_pa
     landing.mkdir()
     pieces = deliveries(awkward_dir, source)
 
-    def land(number: int) -> None:
+    def land(number: int, day: int) -> None:
         pq.write_table(pieces[number], landing / f"{number}.parquet")
-        os.utime(landing / f"{number}.parquet", (number + 1, number + 1))
+        os.utime(landing / f"{number}.parquet", (day * 86400, day * 86400))
 
     commit = Table._commit
 
@@ -79,32 +83,51 @@ def test_batches_a_crash_and_a_restart_change_nothing(spark, awkward_dir, tmp_pa
         if part == "batch-1":
             raise ConnectionError("made-up crash")
 
-    land(0)
-    land(1)
+    land(0, day=41)
+    land(1, day=40)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         patch.setattr(Table, "_commit", crash_after_writing_the_second_batch)
         JOBS[job](spark, data_dir, output_dir, pace=Pace(max_files_per_batch=1))
-    land(2)
+    land(2, day=1)
     result = JOBS[job](spark, data_dir, output_dir)
 
     is_health = job == "stream_health_indicator"
     assert_same_rows(result, expected_health(awkward_dir) if is_health else expected_result(job, awkward_dir))
 
 
-def test_a_running_stream_can_be_read(spark, awkward_dir, tmp_path):
-    job = "stream_quality_monitor"
+@pytest.mark.parametrize(
+    ("job", "n_queries", "read"),
+    [
+        ("stream_quality_monitor", 1, read_daily_quality),
+        ("stream_rul_scoring", 2, lambda output: output.table("predictions").read()),
+    ],
+    ids=["plain", "staged"],
+)
+def test_a_running_stream_can_be_read(spark, awkward_dir, tmp_path, job, n_queries, read):
     with ThreadPoolExecutor() as pool:
         running = pool.submit(JOBS[job], spark, awkward_dir, str(tmp_path), pace=Pace(interval="1 second"))
-        while not (spark.streams.active or running.done()):
+        while not (len(spark.streams.active) == n_queries or running.done()):
             time.sleep(0.1)
-        (query,) = spark.streams.active
+        queries = spark.streams.active
         try:
-            query.processAllAvailable()
-            so_far = read_daily_quality(Output(spark, str(tmp_path), job))
-            assert_same_rows(so_far, expected_result(job, awkward_dir))
+            for query in queries * n_queries:
+                query.processAllAvailable()
+            assert_same_rows(read(Output(spark, str(tmp_path), job)), expected_result(job, awkward_dir))
             assert not running.done()
         finally:
-            query.stop()
+            for query in queries:
+                query.stop()
+
+
+def test_a_file_from_before_the_last_handled_arrival_is_reported(spark, awkward_dir, tmp_path):
+    landing = Path(table_path(str(tmp_path), "telemetry"))
+    landing.mkdir()
+    early, _, late = deliveries(awkward_dir, "telemetry")
+    for name, piece in {"late": late, "early": early}.items():
+        pq.write_table(piece, landing / f"{name}.parquet")
+        JOBS["stream_rolling_features"](spark, str(tmp_path), str(tmp_path / "output"))
+    log = arrival_log(Output(spark, str(tmp_path / "output"), "")).read().collect()
+    assert {Path(row.file_path).stem: row.is_backdated for row in log} == {"late": False, "early": True}
 
 
 def test_health_stream_with_salted_joins(strained, awkward_dir):

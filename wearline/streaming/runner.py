@@ -10,11 +10,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wearline.sources.store import Output
 from wearline.sources.tables import SCHEMAS, nullify_non_finite, table_path
 
+# Spark skips files that are this much older than the newest it has seen. A backfill may be of any age.
+_MAX_FILE_AGE = "3650000d"
+
+Handler = Callable[[DataFrame, str], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,30 +33,41 @@ class Pace:
     interval: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
         if self.max_files_per_batch is None:
-            return spark.readStream
-        return spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
+            return reader
+        return reader.option("maxFilesPerTrigger", self.max_files_per_batch)
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The rows of an input table as its files land, oldest file first; non-finite means null."""
+def read_raw_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
+    """The rows of an input table as its files land, oldest file first."""
     # As a glob, the path may name a folder of files or a single file.
-    path = table_path(data_dir, f"{{{name}}}")
-    return nullify_non_finite(pace.reader(spark).schema(SCHEMAS[name]).parquet(path))
+    return pace.reader(spark).schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def run_stream(
-    stream: DataFrame, output: Output, handle: Callable[[DataFrame, str], None], pace: Pace
-) -> None:
-    """Call `handle` with each batch and its part name, keeping progress in the output folder."""
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
+    """`read_raw_stream` with non-finite values read as null."""
+    return nullify_non_finite(read_raw_stream(spark, data_dir, name, pace))
+
+
+def start_stream(stream: DataFrame, progress_dir: str, handle: Handler, pace: Pace) -> StreamingQuery:
+    """Begin calling `handle` with each batch and its part name."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    return (
         stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-        .option("checkpointLocation", output.path_of("stream_progress"))
+        .option("checkpointLocation", progress_dir)
         .trigger(**trigger)
         .start()
     )
+
+
+def run_stream(
+    stream: DataFrame, output: Output, handle: Handler, pace: Pace, feeder: StreamingQuery | None = None
+) -> None:
+    """Run a stream to its end, keeping progress in the output folder; it also ends if its `feeder` does."""
+    query = start_stream(stream, output.path_of("stream_progress"), handle, pace)
     try:
-        query.awaitTermination()
+        while not (query.awaitTermination(1) or feeder and feeder.awaitTermination(1)):
+            pass
     finally:
         query.stop()
