@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from wearline.session import new_folder
+from wearline.sources.files import Folder
 
 # A kernel sees about this much text at a time, or one longer document.
 SLICE_BYTES = 2 << 20
@@ -128,9 +129,7 @@ class Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        context = self._spark.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(self.path)
-        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        Folder(self._spark, self.path).remove(".")
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` as Parquet, free the shuffle files that made them, and read them back."""

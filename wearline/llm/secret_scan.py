@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm import ragged
-from wearline.llm.dataflow import Scratch, add_columns, map_slices
+from wearline.llm.dataflow import add_columns, map_slices
 from wearline.llm.secret_features import (
     CONTEXT_CHARS,
     FEATURES,
@@ -32,6 +32,7 @@ from wearline.llm.secret_features import (
     describe,
     find_candidates,
 )
+from wearline.models.trees import Trees
 from wearline.session import materialize
 
 REDACTED = "<SECRET>"
@@ -50,36 +51,17 @@ class Finding(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
-class Forest:
-    """The nodes of all trees in flat arrays. A leaf is its own child on both sides."""
-
-    roots: np.ndarray
-    features: np.ndarray
-    thresholds: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    shares: np.ndarray
-
-    def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """For each row of features, the mean share of secrets in the leaves that it reaches."""
-        nodes = np.tile(self.roots, (len(rows), 1))
-        while (self.left[nodes] != nodes).any():
-            values = np.take_along_axis(rows, self.features[nodes], axis=1)
-            nodes = np.where(values <= self.thresholds[nodes], self.left[nodes], self.right[nodes])
-        return self.shares[nodes].mean(axis=1)
-
-
 @dataclass(frozen=True)
 class SecretScanner:
     """A candidate is a secret if the forest gives it a probability of at least `threshold`."""
 
-    forest: Forest
+    forest: Trees
     dictionary: Set[str]
     threshold: float = 0.5
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return self.forest.probabilities(features)
+        """For each row of features, the mean share of secrets in the leaves that it reaches."""
+        return self.forest.leaf_outputs(features).mean(axis=1)
 
     def scan(self, texts: pa.Array, paths: pa.Array) -> list[tuple[Finding, float]]:
         """Every candidate of a batch, in order, with its probability of being a secret."""
@@ -121,10 +103,8 @@ def fit_secret_scanner(
 
     classifier = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
     model = classifier.fit(described.withColumn("features", array_to_vector(F.col("features"))))
-    with Scratch(labelled.sparkSession, "forest") as scratch:
-        model.save(f"{scratch.path}/model")
-        nodes = labelled.sparkSession.read.parquet(f"{scratch.path}/model/data")
-        return SecretScanner(_forest(nodes), frozenset(dictionary))
+    share = "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
+    return SecretScanner(Trees.of(labelled.sparkSession, model, share), frozenset(dictionary))
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner, path: str | None = "source") -> DataFrame:
@@ -186,20 +166,3 @@ def _examples(batch: pa.RecordBatch, dictionary: Set[str]) -> list[pa.Array]:
     columns = (ragged.strings_of(batch[name]) for name in _FINDING_TEXTS)
     rows = np.array([describe(*texts, dictionary) for texts in zip(*columns, strict=True)], dtype=np.float64)
     return [ragged.list_array(rows.ravel(), np.arange(len(rows) + 1) * len(FEATURES)), batch["is_secret"]]
-
-
-def _forest(saved_nodes: DataFrame) -> Forest:
-    """Read the node table of a saved Spark forest, whose size the number and depth of trees bound."""
-    nodes = saved_nodes.selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "greatest(nodeData.split.featureIndex, 0) AS feature",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-        "if(nodeData.leftChild < 0, 0, nodeData.leftChild - nodeData.id) AS to_left",
-        "if(nodeData.rightChild < 0, 0, nodeData.rightChild - nodeData.id) AS to_right",
-        "nodeData.impurityStats[1] / (nodeData.impurityStats[0] + nodeData.impurityStats[1]) AS share",
-    )
-    table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-    _, ids, features, thresholds, to_left, to_right, shares = (column.to_numpy() for column in table.columns)
-    own = np.arange(len(table))
-    return Forest(own[ids == 0], features, thresholds, own + to_left, own + to_right, shares)
