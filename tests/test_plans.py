@@ -9,6 +9,7 @@ import pytest
 from tests.comparison import physical_plan
 from tests.conftest import configured
 from wearline.catalog import JOBS
+from wearline.session import SEGMENT_BITS
 
 
 @pytest.fixture
@@ -24,6 +25,17 @@ def test_work_on_series_shuffles_the_readings_once(plan_of, job):
     assert plan_of(job).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("job", ["statistical_features", "health_indicator"])
+def test_long_engines_cost_no_checkpoint_beyond_the_layout(spark, tiny_dir, monkeypatch, job):
+    frame, written = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: written.append(rows.columns) or checkpoint(rows))
+    with configured(spark, {SEGMENT_BITS.key: 6}):
+        plan = physical_plan(JOBS[job](spark, tiny_dir))
+    assert len(written) == 2 and all("_tail_rows" in columns for columns in written)
+    assert "Union" in plan and plan.count("REPARTITION_BY_COL") == 1
+
+
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [

@@ -62,6 +62,7 @@ class SegmentBatch:
         self._columns = list(columns)
         self._values = from_lists(self.rows.column(VALUES), len(columns))
         self.contributions: dict[str, np.ndarray] = {}
+        self.n_given = 0
 
     def __len__(self) -> int:
         return self.rows.num_rows
@@ -111,6 +112,7 @@ class SegmentBatch:
     def given(self, topic: str, otherwise: np.ndarray) -> np.ndarray:
         """An array with an entry per segment: the numbers handed in on `topic`, else `otherwise`."""
         result = np.array(otherwise, dtype=np.float64, order="C")
+        self.n_given += result.size
         if self._notes.num_rows:
             on_topic = pc.equal(self._notes.column("_topic"), topic).to_numpy(zero_copy_only=False)
             slots, numbers = from_lists(self._notes.column(VALUES), 2)[on_topic].T

@@ -30,7 +30,7 @@ from wearline.operators.groups import Measured, join_groups, latest, measure
 from wearline.operators.ranking import scan_sorted
 from wearline.operators.running import GROUP_SIZE, Running, merge_carries
 from wearline.operators.segments import CARRIES, CONTEXT, NOTE_FIELDS, SEGMENT, VALUES, SegmentBatch
-from wearline.session import SEGMENT_BITS, concurrently, materialize
+from wearline.session import BROADCAST_BYTES, HOT_KEY_ROWS, SEGMENT_BITS, concurrently, materialize
 
 # Context normally comes from this many last positions of a segment: the bits of one bigint.
 _TAIL = 64
@@ -48,6 +48,14 @@ class Lag:
     offset: int = 1
 
 
+@dataclass(frozen=True)
+class LongSeries:
+    """The current `rows` of the series with several segments, and whether even the longest is not hot."""
+
+    rows: DataFrame
+    each_fits_one_task: bool
+
+
 @dataclass(frozen=True)
 class _Layout:
     """What the light pass found: the segments of long series, and those that hold twice
@@ -149,7 +157,7 @@ class Series:
         compute: Callable[[SegmentBatch], pa.RecordBatch],
         columns: Sequence[str],
         lookback: int = 0,
-        given: Sequence[Callable[[DataFrame], DataFrame]] = (),
+        given: Sequence[Callable[[LongSeries], DataFrame]] = (),
     ) -> DataFrame:
         """Apply `compute` to batches of segments with the numeric `columns` and `lookback` rows of context.
 
@@ -157,8 +165,8 @@ class Series:
         and generate more code than the JVM will compile.
 
         What `compute` cannot know of a long series from one segment, such as a percentile, comes
-        from the functions `given`. Each turns the current rows of the long series into rows of
-        their keys, a `slot`, and a number per topic, which `SegmentBatch.given` then returns.
+        from the functions `given`. Each turns the long series into rows of their keys, a `slot`, and a
+        number per topic, which `SegmentBatch.given` then returns.
         """
         layout = self._layout(lookback)
         identity = [*self._segment_keys, self.order, *filter(None, [self.version])]
@@ -179,8 +187,10 @@ class Series:
         notes: list[DataFrame] = []
         if layout.has_long_series:
             if given:
-                current = materialize(self._current_long_rows(named))
-                hand_outs = (partial(self._hand_out, describe, current) for describe in given)
+                fits = layout.notable["most_segments"] << self._bits <= HOT_KEY_ROWS.of(self.spark)
+                current = self._current_long_rows(named)
+                long = LongSeries(current if fits else materialize(current), fits)
+                hand_outs = (partial(self._hand_out, describe, long, blank.n_given) for describe in given)
                 notes = concurrently(self.spark, *hand_outs)
             if blank.contributions:
                 long_rows = self._with_context(rows, lookback, only_long=True)
@@ -209,13 +219,18 @@ class Series:
         """Running aggregates over a series' segments, which may themselves be too many for a task."""
         return scan_sorted(per_segment, [*self.keys, *by], [SEGMENT], steps)
 
-    def _hand_out(self, describe: Callable[[DataFrame], DataFrame], long_rows: DataFrame) -> DataFrame:
-        """What `describe` says of each long series, as notes to all its segments."""
-        per_series = describe(long_rows)
+    def _hand_out(self, describe: Callable[[LongSeries], DataFrame], long: LongSeries, n_numbers: int) -> DataFrame:
+        """What `describe` says of each long series, at most `n_numbers`, as notes to all its segments."""
+        per_series, notable = describe(long), self._layout().notable
         topics = per_series.drop(*self.keys, "slot").columns
         numbers = listed(f"'{topic}', double({topic})" for topic in topics)
-        segments = self._layout().notable.rows.select(self._segment_keys).repartition(*self._segment_keys)
-        return join_groups(segments, per_series, self.keys).selectExpr(
+        segments = notable.rows.select(self._segment_keys)
+        # A row of the layout outweighs a number with its key, so a small layout spares measuring.
+        if notable["n_bytes"] * n_numbers <= BROADCAST_BYTES.of(self.spark):
+            joined = segments.join(F.broadcast(per_series), self.keys)
+        else:
+            joined = join_groups(segments.repartition(*self._segment_keys), per_series, self.keys)
+        return joined.selectExpr(
             *self._segment_keys,
             "bigint(slot) AS _slot",
             f"stack({len(topics)}, {numbers}) AS (_topic, _number)",
@@ -287,7 +302,11 @@ class Series:
             .selectExpr("*", "_through - _rows AS _offset", "_segments > 1 AS _is_long")
             .where("_is_long OR _is_overfull")
         )
-        totals = {"n_long": "count_if(_is_long)", "n_overfull": "count_if(_is_overfull)"}
+        totals = {
+            "n_long": "count_if(_is_long)",
+            "n_overfull": "count_if(_is_overfull)",
+            "most_segments": "max(_segments)",
+        }
         return _Layout(measure(self._with_later_segments(notable, reach), **totals), reach)
 
     def _with_later_segments(self, segments: DataFrame, reach: int) -> DataFrame:
