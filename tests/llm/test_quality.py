@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -21,6 +23,7 @@ def test_measures_match_brute_force(spark):
     for row in rows:
         expected = brute_force.quality_measures(texts[row.doc_id])
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected
+        assert row.n_echoes == sum(a == b for a, b in pairwise(brute_force.words_of(texts[row.doc_id])))
         assert row.base_failed == (expected[0] < 20 or 100 * expected[4] > 30 * expected[0])
 
 

@@ -29,7 +29,7 @@ SYMBOLS = b"#*$%&|<>"
 # Repetition is looked for in windows of this many words; a power of two.
 REPEAT_WINDOW = 8
 
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_echoes long"
 # Smaller signal values share the sketch's lowest bucket.
 _SMALLEST_VALUE = 1e-6
 _GROUP = ["lang", "source"]
@@ -53,7 +53,7 @@ SIGNALS = (
     Signal("word_length", "word_chars / n_words", 0.5, two_sided=True),
     Signal("symbol_rate", "n_symbols / n_words", 0.03),
     Signal("duplicate_line_rate", "n_dup_lines / n_words", 0.01),
-    Signal("repeat_share", "n_repeat_words / n_words", 0.07),
+    Signal("echo_rate", "n_echoes / n_words", 0.1),
 )
 
 
@@ -80,8 +80,8 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     """`docs` with counts of their `text` and the verdict of the base rules; null counts as empty.
 
     Adds or replaces `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an
-    earlier line), `n_repeat_words` (words in an 8-word window that the text holds twice) and
-    `base_failed` (under 20 words, or over 30% of them repeated).
+    earlier line), `n_repeat_words` (words in an 8-word window that the text holds twice), `n_echoes`
+    (words equal to the word before) and `base_failed` (under 20 words, or over 30% of them repeated).
     """
     measured = add_columns(docs, {"text": F.col("text")}, _measures, _MEASURES)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
@@ -183,12 +183,16 @@ def _measures(batch: pa.RecordBatch) -> list[np.ndarray | list[int]]:
     n_words, bounds = np.diff(words.offsets), words.place(words.offsets)
     continuation_bytes = ragged.count_per_row((words.data & 0xC0) == 0x80, bounds)
     is_symbol = np.isin(np.arange(256), list(SYMBOLS))
+    ids, texts = ragged.distinct(words.array())[1], ragged.row_numbers(n_words)
+    # A name for each word that is shared only within its own text.
+    names = texts * len(ids) + ids
     return [
         n_words,
         np.diff(bounds) - n_words - continuation_bytes,
         ragged.count_per_row(is_symbol[words.data], bounds),
         [_duplicate_lines(text) for text in ragged.as_binary(batch["text"]).to_pylist()],
-        _repeated_words(words),
+        _repeated_words(names, words.offsets),
+        ragged.count_per_row(np.diff(names, prepend=-1) == 0, words.offsets),
     ]
 
 
@@ -197,12 +201,10 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeated_words(words: ragged.Words) -> np.ndarray:
+def _repeated_words(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Name the windows of each text by pairing the names of their halves; unique ones drop out."""
-    _, ids = ragged.distinct(words.array())
-    size = len(ids)
-    starts, pairs = np.arange(size), ragged.row_numbers(np.diff(words.offsets)) * size + ids
-    width = 1
+    size = len(words)
+    starts, pairs, width = np.arange(size), words, 1
     while True:
         names = pd.factorize(pairs)[0]
         repeats = np.bincount(names)[names] > 1
@@ -211,9 +213,9 @@ def _repeated_words(words: ragged.Words) -> np.ndarray:
             break
         name_at = np.full(size + width, -1)
         name_at[starts] = names
-        text_ends = words.offsets[ragged.row_at(words.offsets, starts) + 1]
+        text_ends = offsets[ragged.row_at(offsets, starts) + 1]
         goes_on = (name_at[starts + width] >= 0) & (starts + width < text_ends)
         starts = starts[goes_on]
         pairs = names[goes_on] * size + name_at[starts + width]
         width *= 2
-    return ragged.count_per_row(ragged.covered(*ragged.merge_spans(starts, starts + width), size), words.offsets)
+    return ragged.count_per_row(ragged.covered(*ragged.merge_spans(starts, starts + width), size), offsets)
