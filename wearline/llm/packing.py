@@ -58,7 +58,7 @@ def place_pieces(
     rows = rows.join(F.broadcast(totals), "length").withColumn("bucket", F.expr(bucket))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
     buckets = rows.groupBy("length", "bucket").count().select("length", "bucket", earlier.alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("draw", F.to_json("row")))
+    within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("draw", F.xxhash64("row")))
     numbered = rows.withColumn("within", within).join(buckets, ["length", "bucket"])
     numbered = numbered.selectExpr("row", "length", "earlier + within - 1 AS number")
     return (

@@ -10,6 +10,8 @@ from wearline.functions.arrays import scramble
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = 0x20
+# Gathering takes an index of eight bytes for each byte, so it is done this many at a time.
+_GATHER_BYTES = 1 << 16
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -142,7 +144,10 @@ class Bytes:
         """The content of spans of units; equal sequences of units give equal bytes."""
         first = self.place(starts)
         sizes = self.place(ends) - first
-        return binary_array(self.data[ranges(first, sizes)], offsets_of(sizes))
+        offsets = offsets_of(sizes)
+        cuts = np.searchsorted(offsets, np.arange(_GATHER_BYTES, offsets[-1], _GATHER_BYTES))
+        parts = map(ranges, np.split(first, cuts), np.split(sizes, cuts))
+        return binary_array(np.concatenate([self.data.take(places) for places in parts]), offsets)
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
         """The texts, less sorted and disjoint spans of units."""
