@@ -68,6 +68,11 @@ def test_a_very_long_text_and_the_exact_threshold(spark):
     assert_matches_brute_force(spark, [*map(" ".join, texts), " ".join(words[:30]).upper()], 13)
 
 
+def test_one_word_repeated_very_often(spark):
+    rows = remove_repeated_passages(documents(spark, enumerate(["word " * 300_000, "word " * 20])))
+    assert sorted(map(tuple, rows.select("n_words", "n_removed").collect())) == [(20, 20), (300_000, 0)]
+
+
 def test_repeated_and_missing_ids_and_the_spacing_that_is_left(spark):
     rows = [(4, "b c d"), (4, "b c d"), (4, "b c d e"), (None, " a\n\nb  c\td\n z "), (7, "z\tb c d\n")]
     result = remove_repeated_passages(with_clashes(documents(spark, rows), "kept_text"), 3).collect()

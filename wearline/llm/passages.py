@@ -39,7 +39,8 @@ SPAN_SCHEMA = "doc_key long, version int, start long, end long"
 # Windows are hashed in chunks that stay in the processor's cache.
 _CHUNK = 1 << 14
 _PLACE_MASK = np.uint64((1 << 24) - 1)
-# A span travels as one number: its start, shifted by this many bits, plus its end.
+# A span travels as one number: its start, shifted by this many bits, plus its length. With the end in its
+# place the two halves would nearly cancel in the JVM's hash, and sets of spans would turn quadratic.
 _SPAN_BITS = 32
 # A shard is planned this many times smaller than what one task may take.
 _HEADROOM = 4
@@ -204,7 +205,7 @@ def suspect_stretches(docs: DataFrame, windows: Windows, max_windows: int, scrat
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
     """Gather rows of SPAN_SCHEMA into one row of packed `spans` per document."""
-    packed = F.shiftleft("start", _SPAN_BITS) + F.col("end")
+    packed = F.shiftleft("start", _SPAN_BITS) + F.col("end") - F.col("start")
     return spans.groupBy(KEY).agg(F.sort_array(F.collect_set(packed)).alias("spans"))
 
 
@@ -235,7 +236,8 @@ def _merged_spans(spans: pa.ListArray, overlap: int) -> tuple[np.ndarray, np.nda
     """The row, start and end of each run of packed spans that share at least `overlap` units."""
     mask = (1 << _SPAN_BITS) - 1
     packed, origins = ragged.flat(spans), ragged.row_numbers(ragged.list_lengths(spans)) << _SPAN_BITS
-    starts, ends = ragged.merge_spans(origins + (packed >> _SPAN_BITS), origins + (packed & mask), overlap)
+    starts = origins + (packed >> _SPAN_BITS)
+    starts, ends = ragged.merge_spans(starts, starts + (packed & mask), overlap)
     return starts >> _SPAN_BITS, starts & mask, ends & mask
 
 
