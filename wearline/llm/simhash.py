@@ -14,13 +14,13 @@ from itertools import combinations, islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm import ragged
 from wearline.llm.components import component_roots
-from wearline.llm.dataflow import KEY, Scratch, add_columns, document_key, keyed
-from wearline.operators.groups import join_groups, top_per_group
+from wearline.llm.dataflow import KEY, add_columns, document_key, keyed
+from wearline.operators.groups import join_groups, measure, top_per_group
 from wearline.session import materialize
 
 BITS = 64
@@ -48,15 +48,16 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int
     if not 0 <= max_distance <= 6:
         raise ValueError("max_distance must be between 0 and 6")
     signatures = _signatures(fingerprints, max_distance)
-    with Scratch(fingerprints.sparkSession, "simhash") as scratch:
-        # Spark splits a skewed join only between two plain inputs, so the sizes are stored first.
-        sizes = scratch.store(signatures.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1"))
-        shared = scratch.store(signatures.join(sizes, "signature"))
-        pairs = _verified(shared.where(F.col("size") <= max_bucket), max_distance)
-        crowded = shared.where(F.col("size") > max_bucket).select("fingerprint")
-        if not crowded.isEmpty():
-            pairs = pairs.union(_verified(_neighbourhoods(crowded.distinct(), max_distance), max_distance))
-        return materialize(pairs.distinct())
+    # One more than the limit is enough to tell a crowded bucket, and Spark cuts to that before the shuffle.
+    leading = top_per_group(signatures, ["signature"], ["fingerprint"], max_bucket + 1)
+    size = F.count("*").over(Window.partitionBy("signature"))
+    shared = measure(leading.withColumn("size", size).where("size > 1"), largest="max(size)")
+    pairs = _verified(shared.rows.where(F.col("size") <= max_bucket), max_distance)
+    if shared["largest"] > max_bucket:
+        full = shared.rows.where(F.col("place") > max_bucket).select("signature")
+        crowded = join_groups(signatures, full, ["signature"], "left_semi").select("fingerprint").distinct()
+        pairs = pairs.union(_verified(_neighbourhoods(crowded, max_distance), max_distance))
+    return pairs.distinct()
 
 
 def near_duplicate_groups(
