@@ -14,6 +14,8 @@ import corpus_pipeline
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
+from wearline.__main__ import main
+from wearline.catalog import jobs_of
 from wearline.llm import jobs, sql_definitions
 from wearline.llm.secret_scan import REDACTED
 from wearline.sources.tables import table_path
@@ -65,6 +67,11 @@ def test_neighbours_of_the_sample_embeddings(spark, small_dir):
     assert len({(row.query_id, row.vec_id) for row in found} & nearest) >= 0.9 * len(nearest)
 
 
+def test_the_command_line_lists_the_ten_jobs(capsys):
+    main([], jobs_of(jobs))
+    assert len(capsys.readouterr().out.splitlines()) == 10
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The credential is made up for the test.
     secret, passage = "9f3be0c71da4852e6b", prose(100, 60)
