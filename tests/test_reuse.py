@@ -98,6 +98,8 @@ def test_a_saved_scaler_is_applied_without_a_refit(spark, tiny_dir, awkward_dir,
     np.testing.assert_allclose([row[0] for row in delivered.scaled_inputs], (delivered.cycle_no - center) / spread)
     fleet = preparation.scale_standard(spark, tiny_dir, path).toPandas()
     np.testing.assert_allclose(fleet.cycle_scaled, (fleet.cycle_no - center) / spread)
+    windows = preparation.fleet_sequence_prep(spark, tiny_dir, scaler_path=path)
+    assert windows.selectExpr("min(window_values[0])").first()[0] == pytest.approx((1 - center) / spread)
 
 
 def test_missing_and_unfitted_scalers_are_refused(spark, tiny_dir, tmp_path):

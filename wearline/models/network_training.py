@@ -32,6 +32,8 @@ _LOT_WINDOWS = 16_384
 _MAX_HANDS = 8
 _LEAST_PER_SHARE, _MOST_PER_SHARE = 2048, 1 << 20
 _USUAL_SHARES = 8
+# The results of this many networks count as one large value when they are merged.
+_NETWORKS_PER_VALUE = 8
 # Adam's decay rates and its guard against division by zero.
 _BETA1, _BETA2, _EPSILON = 0.9, 0.999, 1e-7
 # Plateaus shrink the learning rate down to this.
@@ -166,7 +168,8 @@ class _DealtWindows:
     def run_epoch(self, states: Sequence[_State]) -> list[_State]:
         states, totals = list(states), np.zeros((len(states), 3))
         for hand in self._hands:
-            sums = hand.aggregate(partial(_train_shares, states=tuple(states), n_lots=self._n_lots), _add_fields)
+            train = partial(_train_shares, states=tuple(states), n_lots=self._n_lots)
+            sums = hand.aggregate(train, _add_fields, n_keys=math.ceil(len(states) / _NETWORKS_PER_VALUE))
             for index, (errors, steps, vectors) in sums.items():
                 n = int(errors[0])
                 states[index] = states[index].moved_to((vectors / n).astype(np.float32), steps // n)

@@ -27,6 +27,7 @@ from wearline.operators.ranking import scan_sorted
 from wearline.operators.running import Running
 
 BLOCK_WINDOWS = 8192
+_BLOCKS_PER_TASK = 32
 _WINDOWS_AT_ONCE = 256
 _FEISTEL_ROUNDS = 4
 _DONORS = "block bigint, source bigint, rows binary, counts binary"
@@ -42,10 +43,12 @@ def shuffled_errors(
     blocks = measure(numbered.selectExpr("*", f"explode({spanned}) AS block"), n_windows="max(through)")
     shuffle = _Shuffle(model, blocks["n_windows"], block_windows, repeats, seed)
     # Blocks are small but costly, so their number and not their size decides the number of tasks.
-    n_tasks = max(1, math.ceil(blocks["n_windows"] / BLOCK_WINDOWS))
+    n_blocks = math.ceil(blocks["n_windows"] / block_windows)
+    cores = windows.packs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(1, min(cores, n_blocks), n_blocks // _BLOCKS_PER_TASK)
 
     def by_block(rows: DataFrame):
-        return rows.repartition(2 * n_tasks - 1, "block").groupBy("block")
+        return rows.withColumn("block", F.col("block").cast("int")).repartitionById(n_tasks, "block").groupBy("block")
 
     donors = by_block(blocks.rows).applyInArrow(lambda key, packs: shuffle.send(key[0].as_py(), packs), _DONORS)
     return (

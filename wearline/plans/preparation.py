@@ -92,12 +92,12 @@ def fleet_sequence_prep(
     Writes `scaler` and `windows` (returned), divided by dataset and split.
     """
     output = Output(spark, output_dir, "fleet_sequence_prep")
-    fleet = read_fleet(spark, data_dir)
-    windows = WindowSet.cut(fleet, WindowShape(length), need_inputs=False, need_label=False)
+    cut = partial(WindowSet.cut, read_fleet(spark, data_dir), need_inputs=False, need_label=False)
     if scaler_path:
         scaler = Scaler.load(spark, scaler_path)
+        windows = cut(WindowShape(length, scaler.features))
     else:
-        windows = windows.materialized()
+        windows = cut(WindowShape(length)).materialized()
         scaler = windows.where("split = 'train'").fit_scaler(scaler_kind)
     stored, _ = concurrently(
         spark,
