@@ -47,6 +47,12 @@ def test_a_flood_of_copies_ties_to_the_smallest_ids(session):
     ]
 
 
+def test_a_remote_query_still_gets_its_neighbours(spark):
+    rows = small_table(spark, [(n, [1.0, float(n)]) for n in range(50)], SCHEMA)
+    found = nearest_neighbours(rows, small_table(spark, [(-1, [1.0, 1e6])], SCHEMA), k=2)
+    assert sorted(map(tuple, found.collect())) == [(-1, 1, 49, 1e6 - 49), (-1, 2, 48, 1e6 - 48)]
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     records = [(0, [1.0, 0.0]), (1, [1.0, 3.0]), (1, [1.0, 3.0]), (1, [1.0, 9.0]), (2, [-3e3, 0.0]), (None, [1.0, 1.0])]

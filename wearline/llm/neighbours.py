@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from wearline.llm import ragged
 from wearline.llm.dataflow import arrow_schema, map_slices, to_batch
-from wearline.operators.groups import join_groups, measure, top_per_group
-from wearline.session import HOT_KEY_ROWS, materialize
+from wearline.operators.groups import join_groups, top_per_group
+from wearline.session import HOT_KEY_ROWS, materialize, small_table
 
 _HITS = "query_id long, vec_id long, score double"
 # A slot starts this many times as wide as the usual distance to a neighbour.
@@ -124,18 +124,29 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, **tunin
 
     Both have `vec_id` and `embedding`, and a query never finds its own id. `score` is the exact distance
     and ties go to the smaller id. An id counts once, at its least distance. Rows that are not usable, or
-    not of the commonest length, take no part. `tuning` goes to `fit_hash_tables`.
+    not of the commonest length, take no part. A query so remote that its probes find fewer than `k` is
+    compared with every row. `tuning` goes to `fit_hash_tables`.
     """
     # Of equal vectors only the first k + 1 can ever be returned, so they stand for all copies.
-    vectors = measure(top_per_group(usable_vectors(rows), ["embedding"], ["vec_id"], k + 1).drop("place")).rows
+    vectors = materialize(top_per_group(usable_vectors(rows), ["embedding"], ["vec_id"], k + 1).drop("place"))
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     n_dimensions, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    if n_vectors:
-        has_length = F.size("embedding") == n_dimensions
-        vectors, queries = vectors.where(has_length), materialize(usable_vectors(queries).where(has_length))
-        hits = _candidates(vectors, n_vectors, queries, fit_hash_tables(vectors, n_vectors, k, **tuning), k)
-    else:
-        hits = rows.sparkSession.createDataFrame([], _HITS)
+    if not n_vectors:
+        return _ranked(small_table(rows.sparkSession, [], _HITS), k)
+    has_length = F.size("embedding") == n_dimensions
+    vectors, queries = vectors.where(has_length), materialize(usable_vectors(queries).where(has_length))
+    tables = fit_hash_tables(vectors, n_vectors, k, **tuning)
+    found = materialize(_ranked(_candidates(vectors, n_vectors, queries, tables, k), k))
+
+    served = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id")
+    remote = queries.join(served, "vec_id", "left_anti").select(queries.columns)
+    if remote.isEmpty():
+        return found
+    one_bucket = replace(HashTables.random(1, 1, n_dimensions, seed=0), width=math.inf)
+    return _ranked(found.drop("rank").union(_candidates(vectors, n_vectors, remote, one_bucket, k)), k)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     merged = hits.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     ranked = top_per_group(merged, ["query_id"], ["score", "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
