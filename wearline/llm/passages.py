@@ -31,7 +31,7 @@ from wearline.llm.dataflow import (
     to_batch,
     unused_name,
 )
-from wearline.operators.groups import measure
+from wearline.operators.groups import join_groups, measure
 from wearline.session import HOT_KEY_ROWS
 
 SPAN_SCHEMA = "doc_key long, version int, start long, end long"
@@ -165,7 +165,7 @@ def first_occurrences(bundles: DataFrame, windows: Windows, order: str) -> DataF
     """One row per window of `bundles`: its `start`, its owners, and the least `order` of an equal one.
 
     This is the exact way for crowded shards: a grouping by content that is reduced before the shuffle,
-    and a join whose large partitions Spark splits. The least value is named `first`.
+    and a join that spreads hot windows. The least value is named `first`.
     """
     owners = [field for field in bundles.schema if field.name not in ("shard", "content", "start", "length")]
     names = [field.name for field in owners]
@@ -186,7 +186,7 @@ def first_occurrences(bundles: DataFrame, windows: Windows, order: str) -> DataF
 
     singles = bundles.mapInArrow(unbundle, schema)
     firsts = singles.groupBy("content").agg(F.min(order).alias("first"))
-    return singles.join(firsts, "content").drop("content")
+    return join_groups(singles, firsts, ["content"]).drop("content")
 
 
 def suspect_stretches(docs: DataFrame, windows: Windows, max_windows: int, scratch: Scratch) -> DataFrame:
