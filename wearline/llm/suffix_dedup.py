@@ -55,7 +55,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, seed_bytes: int
         n_shards = passages.count_shards(stretches, seeds)
         stretches = scratch.store(_laid_out(stretches, stretch_bits, n_shards))
 
-        ranks, depth = _seed_ranks(stretches, seeds, n_shards), seeds.length
+        ranks, depth = scratch.store(_seed_ranks(stretches, seeds, n_shards)), seeds.length
         while depth < min_bytes:
             offset = min(depth, min_bytes - depth)
             pairs = scratch.store(_rank_pairs(ranks, offset, stretch_bits, n_shards))
