@@ -15,6 +15,8 @@ from wearline.llm.sentence_pieces import PieceModel, decode_pieces, encode_piece
 from wearline.llm.token_ids import tokenizer_file
 from wearline.session import small_table
 
+UNIGRAM, BPE = 1, 2
+
 
 @pytest.fixture(scope="module")
 def proto() -> bytes:
@@ -26,7 +28,12 @@ def model(proto) -> PieceModel:
     return PieceModel(proto)
 
 
-def unigram_proto(scores: dict[str, float]) -> bytes:
+@pytest.fixture(scope="module")
+def library(proto) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=proto)
+
+
+def model_proto(scores: dict[str, float], model_type: int) -> bytes:
     """A serialized model of the given pieces, without byte pieces, that folds repeated spaces."""
 
     def field(number: int, content: bytes) -> bytes:
@@ -35,22 +42,28 @@ def unigram_proto(scores: dict[str, float]) -> bytes:
     def piece(name: str, score: float, kind: int) -> bytes:
         return field(1, field(1, name.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
 
-    return piece("<unk>", 0, 2) + b"".join(piece(name, score, 1) for name, score in scores.items())
+    pieces = piece("<unk>", 0, 2) + b"".join(piece(name, score, 1) for name, score in scores.items())
+    return pieces + field(2, bytes([3 << 3, model_type]))
 
 
-def test_a_unigram_model_encodes_and_decodes_as_the_library_does():
-    draw = random.Random(0)
+@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE], ids=["unigram", "bpe"])
+def test_a_random_model_encodes_and_decodes_as_the_library_does(model_type, seed):
+    draw = random.Random(seed)
     names = {"▁", "a", "b"} | {draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=n % 4 + 2)) for n in range(60)}
-    # Whole-number scores make many segmentations tie.
-    proto = unigram_proto({name: -draw.randint(1, 9) for name in sorted(names)})
+    # Whole-number scores make many segmentations and merges tie.
+    proto = model_proto({name: -draw.randint(1, 9) for name in sorted(names)}, model_type)
     texts = ["".join(draw.choices("aaabbbcc  é", k=n % 40)) for n in range(400)]
+    texts += ["".join(draw.choices("abc", k=length)) for length in [40_000, *[100] * 20]] + ["a" * 999, "abc" * 333]
     model, library = PieceModel(proto), SentencePieceProcessor(model_proto=proto)
     assert model.encode(texts).to_pylist() == library.encode(texts)
     assert model.decode(model.encode(texts)) == [library.decode(ids) for ids in library.encode(texts)]
 
 
-def test_no_segmentation_scores_higher(proto, model):
-    library = SentencePieceProcessor(model_proto=proto)
+def test_no_segmentation_scores_higher_under_a_unigram_model(proto):
+    # A later statement of the model type overrides the file's own.
+    proto += bytes([2 << 3 | 2, 2, 3 << 3, UNIGRAM])
+    model, library = PieceModel(proto), SentencePieceProcessor(model_proto=proto)
     for text in ["The quick brown fox, internationally.", prose(0, 30, "bb"), prose(1, 30, "cc")]:
         marked, best = library.normalize(text), [0.0]
         for end in range(1, len(marked) + 1):
@@ -65,6 +78,19 @@ def test_any_text_round_trips(model, texts):
     assert model.decode(model.encode(texts)) == texts
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text(st.sampled_from("  \nthein=-<s>") | st.characters(codec="utf-8", exclude_characters="▁"))))
+def test_any_text_gets_the_ids_of_the_library(library, model, texts):
+    texts = [*texts, "The quick brown fox, internationally."]
+    assert model.encode(texts).to_pylist() == library.encode(texts)
+
+
+def test_prose_and_long_unbroken_runs_get_the_ids_of_the_library(library, model):
+    noise = "".join(random.Random(0).choices("etaoinsr", k=50_000))
+    texts = [prose(0, 5000, "bb"), prose(1, 5000, "cc"), noise, "a" * 200_001, " " * 40_003, "=-" * 9000]
+    assert model.encode(texts).to_pylist() == library.encode(texts)
+
+
 def test_odd_rows_round_trip_on_spark(spark, model):
     texts = [*ODD_TEXTS, "one", " " * 5000, "in" * 2000, prose(0, 500_000)]
     docs = with_clashes(documents(spark, [*enumerate(texts), (None, "x")]), "piece_ids")

@@ -1,13 +1,15 @@
 """Encoding text with a SentencePiece vocabulary by batched Viterbi search, and decoding it again.
 
-The encoder finds the segmentation with the highest sum of piece scores (Kudo, 2018). For a unigram
-model that is the SentencePiece library's own result. For a BPE model it is a valid segmentation over
-the same ids, but not always the one that merging in rank order gives.
+For a unigram model the encoder finds the segmentation with the highest sum of piece scores (Kudo, 2018).
+The scores of a BPE model are merge priorities instead, so there the same search bars every step between
+two pieces that merging would not leave side by side. Both give the SentencePiece library's own ids.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from wearline.llm import ragged
 from wearline.llm.dataflow import add_columns
+from wearline.llm.merge_order import MergeOrder
 
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
@@ -27,6 +30,9 @@ _PAIR_BITS = 20
 _DEAD, _EMPTY = 0, 1
 # Text that a normalizer which folds white space, widths or ligatures would change.
 _NORMALIZER_PROBE = "A  Ａ\tﬁ "
+# Long words advance together only if at least this many have the same length.
+_LONG_WORD, _FEW_WORDS = 64, 16
+_CHARACTERS_AT_ONCE = 1 << 14
 
 
 class PieceModel:
@@ -34,6 +40,7 @@ class PieceModel:
 
     Every prefix of a piece has a slot in one sorted key table. A substring's key is a hash that cannot
     collide: the slot of the substring without its last character, joined with that character.
+    The model is a unigram or BPE one; user-defined symbols count as ordinary pieces.
     """
 
     def __init__(self, proto: bytes):
@@ -57,23 +64,33 @@ class PieceModel:
                 if not processor.is_unused(piece_id):
                     pieces[name.replace(_SPACE_MARK, " ")] = piece_id
         self._surfaces = pa.array(surfaces, pa.binary())
-        self._index(pieces, np.array(processor.get_score(list(range(len(names))))))
 
-    def _index(self, pieces: dict[str, int], scores: np.ndarray) -> None:
+        slots, scores = self._index(pieces), processor.get_score(list(range(len(names))))
+        if _is_unigram(processor):
+            self._merge_order = None
+            self._scores = np.where(self._ids >= 0, np.array(scores)[self._ids], -np.inf)
+            self._unknown_score = min(scores[piece_id] for piece_id in pieces.values()) - _UNKNOWN_PENALTY
+        else:
+            self._merge_order = MergeOrder({piece: scores[piece_id] for piece, piece_id in pieces.items()}, slots)
+            self._scores = np.where(self._merge_order.is_reachable, 0.0, -np.inf)
+            self._unknown_score = 0.0
+
+    def _index(self, pieces: dict[str, int]) -> dict[str, int]:
+        """Build the key table, and return the slots of the pieces' prefixes and characters."""
         self._longest = max(map(len, pieces))
         slots, keys, ids = {"": _EMPTY}, [-2, -1], [-1, -1]
+        names = {*pieces, *"".join(pieces)}
         for length in range(1, self._longest + 1):
-            prefixes = {piece[:length] for piece in pieces if len(piece) >= length}
+            prefixes = {name[:length] for name in names if len(name) >= length}
             for key, prefix in sorted((slots[p[:-1]] << _CODE_BITS | ord(p[-1]), p) for p in prefixes):
                 slots[prefix] = len(keys)
                 keys.append(key)
                 ids.append(pieces.get(prefix, -1))
         self._keys, self._ids = np.array(keys), np.array(ids, dtype=np.int32)
-        self._scores = np.where(self._ids >= 0, scores[self._ids], -np.inf)
-        self._unknown_score = scores[list(pieces.values())].min() - _UNKNOWN_PENALTY
         codes, offsets = ragged.code_points(list(pieces))
         self._joinable = np.zeros(1 << _PAIR_BITS, dtype=bool)
         self._joinable[np.delete(_pair_slots(codes), offsets[1:-1] - 1)] = True
+        return slots
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The piece ids of each text. Each distinct word of the batch is searched once.
@@ -110,7 +127,11 @@ class PieceModel:
     def _encode_words(self, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         ending_here = np.empty(len(codes), dtype=np.int32)
         for places in _of_equal_length(offsets):
-            ending_here[places] = self._viterbi(codes[places])
+            length, n_words = places.shape
+            if length < _LONG_WORD or n_words >= _FEW_WORDS:
+                ending_here[places] = self._viterbi(codes[places])
+            else:
+                ending_here[places] = np.apply_along_axis(self._viterbi_alone, 0, codes[places])
         unknown = np.flatnonzero(ending_here == self._unknown_id)
         spelled, spelled_offsets = ragged.bytes_of(pa.array(map(chr, codes[unknown].tolist()), pa.string()))
         n_ids = (ending_here >= 0).astype(np.int64)
@@ -124,27 +145,69 @@ class PieceModel:
         length, n_words = codes.shape
         words = np.arange(n_words)
         best = np.zeros((length + 1, n_words))
-        widths, ids = np.empty(codes.shape, dtype=np.int16), np.empty(codes.shape, dtype=np.int32)
+        # The backpointers: the width and slot of the last piece on the best way to each place.
+        widths, lasts = np.zeros(best.shape, dtype=np.int16), np.full(best.shape, _DEAD, dtype=np.int32)
         # The slots of the substrings that end at the current character, longest first.
         slots = np.empty((0, n_words), dtype=np.int64)
-        for end in range(length):
+        for end in range(1, length + 1):
             while len(slots) and not slots[0].any():
                 slots = slots[1:]
-            slots = self._extended(np.vstack([slots, np.full(n_words, _EMPTY)]), codes[end])
-            scores = self._scores[slots]
-            np.maximum(scores[-1], self._unknown_score, out=scores[-1])
-            scores += best[end + 1 - len(slots) : end + 1]
+            slots = self._extended(np.vstack([slots, np.full(n_words, _EMPTY)]), codes[end - 1])
+            starts = slice(end - len(slots), end)
+            scores = self._piece_scores(slots) + best[starts]
+            if self._merge_order is not None:
+                is_open = scores > -np.inf
+                allowed = self._merge_order.which_stay_apart(lasts[starts][is_open], slots[is_open])
+                scores[is_open] += np.where(allowed, 0.0, -np.inf)
             choice = scores.argmax(axis=0)
-            best[end + 1], widths[end] = scores[choice, words], len(slots) - choice
-            ids[end] = self._ids[slots[choice, words]]
+            best[end], widths[end], lasts[end] = scores[choice, words], len(slots) - choice, slots[choice, words]
 
-        ids[ids < 0] = self._unknown_id
-        chosen, ends = np.full(codes.shape, -1, dtype=np.int32), np.full(n_words, length - 1)
+        is_end, ends = np.zeros(best.shape, dtype=bool), np.full(n_words, length)
         while len(words):
-            chosen[ends, words] = ids[ends, words]
+            is_end[ends, words] = True
             ends = ends - widths[ends, words]
-            words, ends = words[ends >= 0], ends[ends >= 0]
-        return chosen
+            words, ends = words[ends > 0], ends[ends > 0]
+        return self._ids_at(is_end, lasts)
+
+    def _viterbi_alone(self, codes: np.ndarray) -> np.ndarray:
+        """The same search for one long word, whose steps are too narrow to gain from arrays."""
+        best = array("d", [0.0]) + array("d", [-np.inf]) * len(codes)
+        widths, lasts = array("h", [0]) * len(best), array("i", [_DEAD]) * len(best)
+        stay_apart = self._merge_order and lru_cache(1 << 16)(self._merge_order.stay_apart)
+        for end, width, slot, score in self._pieces_within(codes):
+            total = best[end - width] + score
+            if total > best[end] and (stay_apart is None or stay_apart(lasts[end - width], slot)):
+                best[end], widths[end], lasts[end] = total, width, slot
+
+        is_end, end = np.zeros(len(best), dtype=bool), len(codes)
+        while end:
+            is_end[end] = True
+            end -= widths[end]
+        return self._ids_at(is_end, np.asarray(lasts))
+
+    def _pieces_within(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """The end, width, slot and score of each piece in a word, by end and then longest first."""
+        for first in range(0, len(codes), _CHARACTERS_AT_ONCE):
+            overlap = min(first, self._longest)
+            part = codes[first - overlap : first + _CHARACTERS_AT_ONCE]
+            by_width = [self._extended(np.full(len(part), _EMPTY), part)]
+            while by_width[-1].any():
+                by_width.append(self._extended(np.append(_DEAD, by_width[-1][:-1]), part))
+            slots = np.stack(by_width[::-1])[:, overlap:]
+            scores = self._piece_scores(slots)
+            places, rows = np.nonzero(scores.T > -np.inf)
+            columns = first + places + 1, len(slots) - rows, slots[rows, places], scores[rows, places]
+            yield from zip(*(column.tolist() for column in columns), strict=True)
+
+    def _piece_scores(self, slots: np.ndarray) -> np.ndarray:
+        """The scores of substrings, longest first. A single character passes even if it is unknown."""
+        scores = self._scores[slots]
+        np.maximum(scores[-1], self._unknown_score, out=scores[-1])
+        return scores
+
+    def _ids_at(self, is_end: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        ids = self._ids[lasts[1:]]
+        return np.where(is_end[1:], np.where(ids < 0, self._unknown_id, ids), -1)
 
     def _extended(self, slots: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The slots of the substrings after one more character each."""
@@ -159,7 +222,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", ids: s
     """`docs` with the piece ids of each whole `text` in the column `ids`, replacing any such column.
 
     Null stays null and an empty text has no ids. Characters outside the vocabulary are spelled in byte
-    pieces where the model has them. Of equally good segmentations, that with the longer last piece wins.
+    pieces where the model has them. So is the space mark U+2581, which the library would turn into a
+    space. Of equally good segmentations, that with the longer last piece wins.
     """
 
     def encode(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -180,6 +244,14 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "piece_ids", te
     return add_columns(rows, {"ids": F.col(ids)}, decode, f"`{text}` string")
 
 
+def _is_unigram(processor: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but it ranks segmentations for unigram models only."""
+    try:
+        return bool(processor.nbest_encode("a", nbest_size=2))
+    except RuntimeError:
+        return False
+
+
 def _null_where_null(inputs: pa.Array, results: pa.Array) -> pa.Array:
     if not inputs.null_count:
         return results
