@@ -18,6 +18,8 @@ _MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 4096
 # Up to here, one task finishes sooner than a shuffle to several.
 _FEW_ROWS = 20_000
+# A sample for finding hot keys holds about this many of the rows that one task should get.
+_SAMPLED_PER_TASK = 100
 
 
 def top_per_group(
@@ -109,7 +111,21 @@ def join_groups(
     measured = measure(per_group)
     if measured.fits_broadcast:
         return rows.join(measured.for_join(), list(keys), how)
-    return _salted_join(rows, measured.rows, list(keys), how)
+    return _salted_join(rows, measured.rows, list(keys), how, _salts_needed(rows, measured.rows, list(keys)))
+
+
+def join_to_stored(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_groups` for stored `rows`, which are cheap to scan, and a `per_group` nearly as large.
+
+    Nothing is materialized or counted key by key. A sample of `rows` shows the keys that would
+    overfill a task, and these are salted. The sample decides only the plan, never the result.
+    """
+    spark = rows.sparkSession
+    even_share = rows.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_task = max(min(even_share, HOT_KEY_ROWS.of(spark)), _SAMPLED_PER_TASK)
+    sample = rows.select(*keys).sample(_SAMPLED_PER_TASK / per_task, seed=0)
+    needs = sample.groupBy(*keys).agg(F.ceil(F.count("*") / _SAMPLED_PER_TASK).alias("_salts"))
+    return _salted_join(rows, per_group, list(keys), how, needs)
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
@@ -128,19 +144,18 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return f"24 + coalesce(aggregate({value}, 0L, (_sum, _element) -> _sum + {element}), 0)"
 
 
-def _salted_join(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join in which each hot key is spread in proportion to the rows it will produce."""
+def _salts_needed(rows: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key with a number of `_salts` in proportion to the rows that its join will produce."""
     sizes, matches = (
         side.groupBy(keys).agg(F.count("*").alias(name)) for side, name in ((rows, "_n"), (per_group, "_m"))
     )
     needed = f"ceil(double(_n) * coalesce(_m, 1) / {HOT_KEY_ROWS.of(rows.sparkSession)})"
-    hot_keys = materialize(
-        sizes.join(matches, keys, "left")
-        .selectExpr(*keys, f"least(_n, {needed}) AS _salts")
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS)
-    )
+    return sizes.join(matches, keys, "left").selectExpr(*keys, f"least(_n, {needed}) AS _salts")
+
+
+def _salted_join(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str, needs: DataFrame) -> DataFrame:
+    """A shuffle join in which each key is spread over as many tasks as it has `_salts` in `needs`."""
+    hot_keys = materialize(needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))
     salts = f"least(coalesce(_salts, 1), {_MAX_SALTS})"
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
