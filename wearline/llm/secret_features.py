@@ -19,13 +19,17 @@ _ISSUED = (
     r"|eyJ[\w-]{8,512}\.[\w-]{8,}\.[\w-]{8,}"
 )
 _CREDENTIAL_NAME = r"passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|(?:api|access|auth|private)[_-]?key"
+# The lines of a private key, which may be escaped as in JSON. A short line counts only before the
+# closing mark, so that a key which is cut off does not take the words after it along.
+_BREAK, _KEY_LINE = r"(?:(?:\s|\\[nr])++)", r"[A-Za-z0-9+/=]{16,}"
+_KEY_BODY = rf"{_KEY_LINE}(?:{_BREAK}{_KEY_LINE})*(?:{_BREAK}[A-Za-z0-9+/=]+(?={_BREAK}?-----END))?"
 # In each kind, the group is the candidate. Earlier kinds win where candidates overlap.
 KINDS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=]{16,}(?:\s+[A-Za-z0-9+/=]+)*)",
+    "private_key": rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----{_BREAK}?({_KEY_BODY})",
     "issued_key": rf"\b({_ISSUED})",
     "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{3,256})@",
     "assigned_value": rf"""(?i:{_CREDENTIAL_NAME})\w{{0,20}}["']?[ \t]{{0,3}}[:=][ \t]{{0,3}}["']?([^\s"',;]{{6,}})""",
-    "opaque_string": r"([A-Za-z0-9+/_-]{16,}=?=?)",
+    "opaque_string": r"(?!(?<=\\)[nr])([A-Za-z0-9+/_-]{16,}=?=?)",
 }
 # A test that every text with a candidate passes, cheap enough to run on the whole corpus.
 MAY_HOLD_CANDIDATE = r"[0-9:=_-]|AKIA|ASIA|AIza|eyJ"
