@@ -25,6 +25,7 @@ from wearline.functions.arrays import run_starts, whole_runs
 from wearline.llm import passages, ragged
 from wearline.llm.dataflow import KEY, Scratch, arrow_schema, to_batch
 from wearline.llm.passages import Windows
+from wearline.operators.groups import join_to_stored
 from wearline.session import materialize
 
 _RUNS = "position long, length long, rank long"
@@ -139,6 +140,7 @@ def _rerank(pairs: DataFrame, stretch_bits: int) -> DataFrame:
     """Sort the pairs, and rank each by the first position that has it. Unique pairs drop out.
 
     Equal runs are reduced to one before the sort, so a passage costs the same however often it occurs.
+    The join that hands the new ranks back spreads the runs of a very common passage over many tasks.
     """
     schema = "gap long, rank long, length long, skip long, new_length long, new_rank long"
     fields = arrow_schema(schema)
@@ -155,7 +157,7 @@ def _rerank(pairs: DataFrame, stretch_bits: int) -> DataFrame:
         .sortWithinPartitions("gap", "rank")
         .mapInArrow(rerank, schema)
     )
-    joined = pairs.join(reranked, _PAIR)
+    joined = join_to_stored(pairs, reranked, _PAIR)
     return joined.selectExpr("position + skip AS position", "new_length AS length", "new_rank AS rank")
 
 
