@@ -64,6 +64,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int = 0) -> Iterator
         numbers = (np.cumsum(sizes) - sizes) * n_slices // (sizes.sum() + 1)
         _, firsts, lengths = np.unique(numbers, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, lengths)
+    # Spark keeps idle workers alive, and with them whatever Arrow's allocator has held on to.
+    pa.default_memory_pool().release_unused()
 
 
 def to_batch(columns: Sequence[pa.Array | np.ndarray | list], schema: pa.Schema) -> pa.RecordBatch:

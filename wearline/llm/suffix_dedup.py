@@ -35,6 +35,7 @@ _PAIR = ["gap", "rank", "length"]
 # Spark's increasing ids hold the partition above this many bits.
 _ROW_BITS = 33
 _RUNS_AT_ONCE = 512
+_SEEDS_AT_ONCE = 1 << 16
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, seed_bytes: int = 25) -> DataFrame:
@@ -96,11 +97,18 @@ def _seed_ranks(stretches: DataFrame, seeds: Windows, n_shards: int) -> DataFram
 def _rank_seeds(shard: pa.Table, depth: int) -> list[np.ndarray]:
     data, lengths = ragged.bytes_of(shard["content"])[0], ragged.flat(shard["length"])
     counts = lengths - depth + 1
-    prefixes = sliding_window_view(data, depth)[ragged.ranges(ragged.offsets_of(lengths)[:-1], counts)]
-    classes, class_at = ragged.distinct(ragged.binary_array(prefixes.ravel(), np.arange(len(prefixes) + 1) * depth))
+    places = ragged.ranges(ragged.offsets_of(lengths)[:-1], counts)
     positions = ragged.ranges(ragged.flat(shard["start"]), counts)
-    ranks = ragged.smallest_per_class(positions, class_at, len(classes))[class_at]
-    tied = np.bincount(class_at)[class_at] > 1
+    # Spelled out, seeds take `depth` bytes each. Equal ones end alike, so they are ranked part by part.
+    seeds, n_parts = sliding_window_view(data, depth), min(math.ceil(len(places) / _SEEDS_AT_ONCE), 255)
+    part_at = ((seeds[:, 0] * 31 + seeds[:, -1]) % n_parts)[places]
+    ranks, tied = np.empty_like(positions), np.empty(len(positions), dtype=bool)
+    for part in range(n_parts):
+        own = np.flatnonzero(part_at == part)
+        spelled = ragged.binary_array(seeds[places[own]].ravel(), np.arange(len(own) + 1) * depth)
+        classes, class_at = ragged.distinct(spelled)
+        ranks[own] = ragged.smallest_per_class(positions[own], class_at, len(classes))[class_at]
+        tied[own] = np.bincount(class_at)[class_at] > 1
     positions, ranks = positions[tied], ranks[tied]
     firsts, lengths = _counting_runs(positions, ranks)
     return [positions[firsts], lengths, ranks[firsts]]
