@@ -44,22 +44,26 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     return passages.remove_spans(docs, spans, ragged.Words, "n_words", "kept_text string")
 
 
+def _numbered_words(texts: pa.ChunkedArray) -> np.ndarray:
+    """A 32-bit number for each word of the texts; only equal words share one."""
+    return ragged.distinct(ragged.Words(texts).array())[1].astype(np.int32)
+
+
 def _matched_intervals(shard: pa.Table, min_words: int) -> list[np.ndarray]:
     doc_keys, versions, origins, lengths = (ragged.flat(shard[name]) for name in [*KEY, "start", "length"])
     offsets, documents = ragged.offsets_of(lengths), np.unique(doc_keys, return_inverse=True)[1]
 
     # The index holds each distinct passage once, under its first document.
-    streamed = ragged.Words(shard["content"])
-    texts, text_at = ragged.distinct(ragged.binary_array(streamed.data, streamed.place(offsets)))
+    texts, text_at = ragged.distinct(ragged.binary_array(_numbered_words(shard["content"]), offsets))
     first_documents = ragged.smallest_per_class(documents, text_at, len(texts))
-    words = ragged.Words(texts)
-    symbols = ragged.distinct(words.array())[1]
-    index = FmIndex(symbols, words.offsets, first_documents)
+    data, places = ragged.bytes_of(texts)
+    symbols, bounds = data.view(np.int32), places // 4
+    index = FmIndex(symbols, bounds, first_documents)
 
     # All later documents have the same statistics for a passage, so one search serves them.
     searches, search_at = np.unique(2 * text_at + (documents > first_documents[text_at]), return_inverse=True)
     searched, is_later = np.divmod(searches, 2)
-    starts, ends = words.offsets[searched], words.offsets[searched + 1]
+    starts, ends = bounds[searched], bounds[searched + 1]
     skip = min_words - 1
     statistics = index.matching_statistics(symbols, starts, ends, first_documents[searched] + is_later, skip)
 
