@@ -82,16 +82,20 @@ def drop_near_duplicates(
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
-    """Each row's id, key and fingerprint, with the id and key of its group's first row as `keeper`."""
-    texts = docs.select("doc_id", *document_key(), "text")
+    """Each row's id, key and fingerprint, with the id and key of its group's first row as `keeper`.
+
+    A row without a duplicate keeps itself, so only shared or linked fingerprints are joined back.
+    """
+    texts, itself = docs.select("doc_id", *document_key(), "text"), F.struct(*KEY, "doc_id")
     rows = materialize(add_fingerprints(texts, shingle_words).drop("text"))
-    nodes = materialize(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
-    roots = component_roots(close_pairs(nodes, max_distance, max_bucket)).toDF("fingerprint", "root")
-    rooted = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    rooted = materialize(rooted)
+    nodes = materialize(rows.groupBy("fingerprint").agg(F.min(itself).alias("first"), F.count("*").alias("n")))
+    roots = component_roots(close_pairs(nodes, max_distance, max_bucket))
+    linked = roots.selectExpr("explode(array(node, root)) AS fingerprint", "root").distinct()
+    grouped = nodes.join(linked, "fingerprint", "left").where("n > 1 OR root IS NOT NULL")
+    rooted = materialize(grouped.selectExpr("fingerprint", "first", "coalesce(root, fingerprint) AS root"))
     keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
     groups = join_groups(rooted, keepers, ["root"]).select("fingerprint", "keeper")
-    return join_groups(rows, groups, ["fingerprint"])
+    return join_groups(rows, groups, ["fingerprint"], "left").withColumn("keeper", F.coalesce("keeper", itself))
 
 
 def _signed(bits: int) -> int:
