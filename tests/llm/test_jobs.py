@@ -67,9 +67,9 @@ def test_neighbours_of_the_sample_embeddings(spark, small_dir):
     assert len({(row.query_id, row.vec_id) for row in found} & nearest) >= 0.9 * len(nearest)
 
 
-def test_the_command_line_lists_the_ten_jobs(capsys):
+def test_the_command_line_lists_the_thirteen_jobs(capsys):
     main([], jobs_of(jobs))
-    assert len(capsys.readouterr().out.splitlines()) == 10
+    assert len(capsys.readouterr().out.splitlines()) == 13
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm import language_id, packing, quality, secret_scan, sentence_pieces, simhash, warc
+from wearline.llm import language_id, packing, personal_data, quality, secret_scan, sentence_pieces, simhash, warc
+from wearline.llm.conversations import repair_conversations, repaired_turns
 from wearline.llm.neighbours import nearest_neighbours
 from wearline.llm.secret_examples import starter_findings
+from wearline.llm.spelling import group_variants, word_occurrences
 from wearline.llm.substring_dedup import remove_repeated_passages
 from wearline.llm.suffix_dedup import remove_repeated_bytes
 from wearline.llm.tables import read_corpus_table
@@ -102,6 +104,38 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 10, query_
     return nearest_neighbours(rows, rows.where(F.col("vec_id") % query_every == 0), k)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or a term that gives some away, as `kind:start:end`.
+
+    It also counts the entities of each kind, and `base_sha256` is a digest of their spans alone.
+    """
+
+    def spelt_out(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: personal_data.Kind) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind.name)).cast("long").alias(f"n_{kind.name}")
+
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    entities = F.filter("spans", lambda span: span.kind != personal_data.TERM)
+    return personal_data.sanitise(docs).select(
+        "doc_id",
+        *map(count_of, personal_data.KINDS),
+        F.sha2(spelt_out(entities), 256).alias("base_sha256"),
+        spelt_out(F.col("spans")).alias("spans"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long, recurring word of the documents, with the commoner spelling that it is a variant of."""
+    return group_variants(word_occurrences(read_corpus_table(spark, data_dir, "documents")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make it well formed."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def load_secret_scanner(
     spark: SparkSession, labelled_path: str | None = None, tokenizer_dir: str | None = None
 ) -> secret_scan.SecretScanner:
