@@ -14,7 +14,11 @@ from wearline.operators.scaling import Scaler
 from wearline.session import small_table
 from wearline.sources.store import Table
 
+# How far a scaled value is raised and lowered for a central difference.
+NUDGE = 0.05
+
 _MIXTURES_AT_ONCE = 4096
+_COPIES_AT_ONCE = 1024
 
 
 class Model(Protocol):
@@ -84,8 +88,30 @@ class ArrayModel:
         raise NotImplementedError
 
     def gradient(self, values: np.ndarray) -> np.ndarray:
-        """Each prediction's derivative by each of its scaled values, shaped like `values`."""
-        raise NotImplementedError(f"A {type(self).__name__} has no gradient; use permutation or Shapley values")
+        """Each prediction's derivative by each of its scaled values, shaped like `values`.
+
+        A model without derivatives gives its central `differences`.
+        """
+        return self.differences(values, NUDGE)
+
+    def differences(self, values: np.ndarray, nudge: float) -> np.ndarray:
+        """Each prediction's slope between each scaled value alone lowered and raised by `nudge`.
+
+        This scores two copies of a window per value. A family that knows what a value can affect does less.
+        """
+        flat = values.reshape(len(values), self.shape.n_cells)
+        steps, slopes = np.tile(nudge * self.spreads, self.shape.length), np.zeros(flat.shape)
+        for first in range(0, flat.size, _COPIES_AT_ONCE):
+            windows, cells = np.divmod(np.arange(first, min(first + _COPIES_AT_ONCE, flat.size)), len(steps))
+            copies = flat[windows]
+            for sign in (1, -1):
+                copies[np.arange(len(copies)), cells] = flat[windows, cells] + sign * steps[cells]
+                slopes[windows, cells] += sign * self.predict(copies.reshape(-1, *values.shape[1:]))
+        return slopes.reshape(values.shape) / (2 * nudge)
+
+    def sensitivity(self, values: np.ndarray, nudge: float | None = None) -> np.ndarray:
+        """The absolute `gradient`; given a `nudge`, the absolute `differences`, which treat all families alike."""
+        return np.abs(self.gradient(values) if nudge is None else self.differences(values, nudge))
 
     def draw(self, values: np.ndarray, n_draws: int, seeds: np.ndarray) -> np.ndarray:
         """Repeated stochastic predictions, shaped (window, draw); all equal if nothing is random.

@@ -41,6 +41,16 @@ class DenseModel(ArrayModel):
         is_active = (self._unit_inputs(values) > 0) | (self.activation == "identity")
         return np.tensordot(is_active * self.out_weights, self._kernels(), axes=1)
 
+    def differences(self, values: np.ndarray, nudge: float) -> np.ndarray:
+        """A nudge moves each unit by a fixed amount, of which the part above zero comes through."""
+        if self.activation == "identity":
+            return self.gradient(values)
+        rises = np.zeros(values.shape)
+        for inputs, kernel, weight in zip(self._unit_inputs(values).T, self._kernels(), self.out_weights, strict=True):
+            swing = nudge * np.abs(kernel)
+            rises += weight * np.sign(kernel) * np.clip(inputs[:, None, None] + swing, 0, 2 * swing)
+        return rises / (2 * nudge)
+
     def predict_mixed(self, values: np.ndarray, others: np.ndarray, keep: np.ndarray) -> np.ndarray:
         """A unit sums over the inputs, so each input's share is computed once for all mixtures."""
         own, foreign = self._shares(values), self._shares(np.broadcast_to(others, values.shape))

@@ -1,7 +1,8 @@
 """Which inputs and time steps a model's predictions rest on.
 
 All methods work on any `ArrayModel`. Sensitivities are absolute derivatives of the prediction by
-scaled values, so that inputs of different units can be compared.
+scaled values, so that inputs of different units can be compared. For a model without derivatives, and
+for any model if a `nudge` is given, they are central differences; see `ArrayModel.sensitivity`.
 """
 
 from __future__ import annotations
@@ -11,19 +12,21 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE
 from wearline.functions.arrays import with_arrays
-from wearline.functions.scalar import name_array, seeded_hash
-from wearline.models.base import ArrayModel
+from wearline.functions.scalar import name_array
+from wearline.models import shapley
+from wearline.models.base import NUDGE, ArrayModel
+from wearline.models.spark_ml import SparkMlModel
 from wearline.models.window_set import KEY_FIELDS, WindowBatch, WindowSet
 from wearline.operators.groups import top_per_group
 from wearline.operators.uncertainty import with_confidence
 
-# Exact Shapley values take every coalition of inputs, which limits their number.
-MAX_SHAPLEY_INPUTS = 20
+# Up to this many inputs, evaluating every coalition costs no more than sampling orderings.
+MAX_ENUMERATED_INPUTS = 14
 
 
 def input_order(inputs: Sequence[str]) -> str:
@@ -40,19 +43,31 @@ def _feature(windows: WindowSet) -> str:
     return f"{name_array(windows.shape.inputs)}[slot] AS feature"
 
 
-def explain_predictions(windows: WindowSet, model: ArrayModel) -> DataFrame:
+def explain_predictions(windows: WindowSet, model: ArrayModel | SparkMlModel, nudge: float | None = None) -> DataFrame:
     """Each prediction with its error and its mean sensitivity to each input and to each step."""
+    length, width = windows.shape.length, len(windows.shape.inputs)
 
     def explain(batch: WindowBatch) -> dict[str, np.ndarray]:
-        sensitivity = np.abs(model.gradient(batch.values))
+        sensitivity = model.sensitivity(batch.values, nudge)
         return {
             "y_pred": model.predict(batch.values),
             "feature_contributions": sensitivity.mean(axis=1),
             "step_importance": sensitivity.mean(axis=2),
         }
 
-    fields = "y_pred double, feature_contributions array<double>, step_importance array<double>"
-    return windows.map(explain, fields).selectExpr(
+    def means(kept: str, n_kept: int, summed: str, n_summed: int) -> Column:
+        add = f"(total, {summed}) -> total + abs(slopes[step * {width} + slot])"
+        mean = f"aggregate(sequence(0, {n_summed - 1}), 0D, {add}) / {n_summed}"
+        return F.expr(f"transform(sequence(0, {n_kept - 1}), {kept} -> {mean})")
+
+    if isinstance(model, ArrayModel):
+        fields = "y_pred double, feature_contributions array<double>, step_importance array<double>"
+        explained = windows.map(explain, fields)
+    else:
+        by_input, by_step = means("slot", width, "step", length), means("step", length, "slot", width)
+        scored = model.score_with_differences(windows, nudge or NUDGE)
+        explained = scored.withColumns({"feature_contributions": by_input, "step_importance": by_step})
+    return explained.selectExpr(
         *CYCLE,
         "y_true",
         "y_pred",
@@ -75,20 +90,20 @@ def prediction_confidence(
     return with_confidence(windows.map(predict, "y_pred double, draws array<double>").drop("fold"))
 
 
-def analyze(windows: WindowSet, model: ArrayModel, keys: DataFrame) -> DataFrame:
+def analyze(windows: WindowSet, model: ArrayModel, keys: DataFrame, nudge: float | None = None) -> DataFrame:
     """`explain_predictions` of the windows with the given `keys`, each with its `confidence`."""
     chosen = windows.at(keys).materialized()
     confidence = prediction_confidence(chosen, model).select(*CYCLE, "confidence")
-    return explain_predictions(chosen, model).join(confidence, CYCLE)
+    return explain_predictions(chosen, model, nudge).join(confidence, CYCLE)
 
 
-def _sensitivity_sums(windows: WindowSet, models: Mapping[str, ArrayModel]) -> DataFrame:
+def _sensitivity_sums(windows: WindowSet, models: Mapping[str, ArrayModel], nudge: float | None = None) -> DataFrame:
     """Per batch, model and dataset: `n` windows and their summed sensitivities by input and step."""
 
     def add_up(batch: WindowBatch) -> Iterator[pa.RecordBatch]:
         for dataset_id, part in batch.split_by("dataset_id"):
             for name, model in models.items():
-                total = np.abs(model.gradient(part.values)).sum(axis=0, keepdims=True)
+                total = model.sensitivity(part.values, nudge).sum(axis=0, keepdims=True)
                 head = pa.record_batch({"model_name": [name], "dataset_id": [dataset_id], "n": [len(part)]})
                 yield with_arrays(head, {"by_input": total.mean(axis=1), "by_step": total.mean(axis=2)})
 
@@ -98,10 +113,10 @@ def _sensitivity_sums(windows: WindowSet, models: Mapping[str, ArrayModel]) -> D
     )
 
 
-def input_sensitivity(windows: WindowSet, models: Mapping[str, ArrayModel]) -> DataFrame:
+def input_sensitivity(windows: WindowSet, models: Mapping[str, ArrayModel], nudge: float | None = None) -> DataFrame:
     """Per model and input, the sensitivity averaged over all steps and windows."""
     return (
-        _sensitivity_sums(windows, models)
+        _sensitivity_sums(windows, models, nudge)
         .selectExpr("model_name", "n", "posexplode(by_input) AS (slot, total)")
         .groupBy("model_name", F.expr(_feature(windows)))
         .agg(F.expr("sum(total) / sum(n) AS importance"))
@@ -151,24 +166,26 @@ def linear_shapley_importance(windows: WindowSet, model: ArrayModel) -> DataFram
 
 
 def shapley_values(windows: WindowSet, model: ArrayModel, n_windows: int, seed: int = 42) -> DataFrame:
-    """The exact Shapley value of each input in a uniform random sample of `n_windows` windows.
+    """The Shapley value of each input in a uniform random sample of `n_windows` windows.
 
-    An absent input takes its mean over all windows at each step; `base_value` is the prediction
-    with every input absent. All coalitions are evaluated.
+    An absent input takes its mean over all windows at each step; `base_value` is the prediction with every
+    input absent. The values are exact for few inputs, and from `shapley.estimate` for any larger number.
     """
-    if (n_inputs := len(windows.shape.inputs)) > MAX_SHAPLEY_INPUTS:
-        raise ValueError(f"Exact Shapley values need a model of at most {MAX_SHAPLEY_INPUTS} inputs")
-    background = mean_window(windows)
-    keys = windows.keys().select(CYCLE)
-    sample = keys.orderBy(F.expr(seeded_hash(seed, CYCLE)), *CYCLE).limit(n_windows).toArrow()
+    n_inputs, background = len(windows.shape.inputs), mean_window(windows)
+    sample = shapley.draw_keys([windows], n_windows, seed).toArrow()
+
+    def shares_of(values: np.ndarray) -> np.ndarray:
+        if n_inputs > MAX_ENUMERATED_INPUTS:
+            return shapley.estimate(model, values, background, seed)[0]
+        coalitions, weights = _shapley_weights(n_inputs)
+        return np.vstack([model.predict_mixed(x[None], background, coalitions) for x in values]) @ weights
 
     def attribute(batch: WindowBatch) -> Iterator[pa.RecordBatch]:
         numbered = pa.table(with_arrays(batch.keys, {"index": np.arange(len(batch))}))
         drawn = batch.take(numbered.join(sample, CYCLE, join_type="left semi")["index"].to_numpy())
         if len(drawn):
-            coalitions, weights = _shapley_weights(n_inputs)
-            worths = np.vstack([model.predict_mixed(x[None], background, coalitions) for x in drawn.values])
-            named = {"y_pred": worths[:, -1], "base_value": worths[:, 0], "shares": worths @ weights}
+            base = model.predict(background).repeat(len(drawn))
+            named = {"y_pred": model.predict(drawn.values), "base_value": base, "shares": shares_of(drawn.values)}
             yield with_arrays(drawn.keys, named)
 
     return (

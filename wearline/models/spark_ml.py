@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE
-from wearline.functions.scalar import array
+from wearline.functions.scalar import array, double
 from wearline.models.base import FitTask, save_record, shape_in
 from wearline.models.window_set import WindowSet, WindowShape
 from wearline.operators.scaling import Scaler
@@ -55,6 +55,22 @@ class SparkMlModel:
         predicted = self.pipeline.transform(_feature_vectors(windows, self.scaler))
         return predicted.selectExpr(*CYCLE, "fold", "y_true", "prediction AS y_pred")
 
+    def score_with_differences(self, windows: WindowSet, nudge: float) -> DataFrame:
+        """`score` with each window's central differences as `slopes`, oldest step first.
+
+        Copy k of a window has its k-th value raised, copy -k has it lowered, and copy 0 is the window itself.
+        """
+        n, step = self.shape.n_cells, double(nudge)
+        nudged = F.expr(f"transform(window_values, (x, cell) -> if(cell + 1 = abs(copy), x + sign(copy) * {step}, x))")
+        copies = windows.scaled(self.scaler).selectExpr("*", f"explode(sequence({-n}, {n})) AS copy")
+        slopes = f"transform(sequence(1, {n}), k -> (scores[{n} + k] - scores[{n} - k]) / (2 * {step}))"
+        return (
+            self.pipeline.transform(copies.withColumn("features", array_to_vector(nudged)))
+            .groupBy(*CYCLE, "y_true")
+            .agg(F.expr("sort_array(collect_list(struct(copy, prediction))).prediction AS scores"))
+            .selectExpr(*CYCLE, "y_true", f"scores[{n}] AS y_pred", f"{slopes} AS slopes")
+        )
+
     def save(self, spark: SparkSession, path: str) -> None:
         schema = "folder string, centers array<double>, spreads array<double>"
         save_record(spark, path, self, schema, _write_pipeline(spark, self.pipeline, path), *self.scaler.arrays())

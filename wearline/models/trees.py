@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, fields, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from wearline.models.window_set import WindowSet, WindowShape
 from wearline.session import new_folder
 from wearline.sources.files import Folder
 
+_PATHS_AT_ONCE = 1 << 15
 _SCHEMA = (
     "roots array<bigint>, features array<int>, thresholds array<double>, left array<bigint>, right array<bigint>, "
     "outputs array<double>, weights array<double>, centers array<double>, spreads array<double>"
@@ -58,12 +60,43 @@ class Trees(NamedTuple):
 
     def leaf_outputs(self, rows: np.ndarray) -> np.ndarray:
         """What each tree says of each row of features, shaped (row, tree)."""
-        nodes = np.tile(self.roots, (len(rows), 1))
-        while (self.left[nodes] != nodes).any():
-            values = np.take_along_axis(rows, self.features[nodes], axis=1)
-            nodes = np.where(values <= self.thresholds[nodes], self.left[nodes], self.right[nodes])
+        return self.descend(np.tile(self.roots, (len(rows), 1)), partial(np.take_along_axis, rows, axis=1))
+
+    def descend(self, nodes: np.ndarray, values_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The outputs reached from `nodes`; `values_of` looks up the features that an array of nodes asks for."""
+        while ((left := self.left[nodes]) != nodes).any():
+            nodes = np.where(values_of(self.features[nodes]) <= self.thresholds[nodes], left, self.right[nodes])
         return self.outputs[nodes]
 
+    def changes(self, rows: np.ndarray, weights: np.ndarray, shift: float) -> np.ndarray:
+        """How the weighted sum of the trees changes when each feature alone moves by `shift`; shaped like `rows`.
+
+        A tree can only change if a split on the row's own path then turns the other way, so only those are redone.
+        """
+        nodes, n_features = np.tile(self.roots, (len(rows), 1)), rows.shape[1]
+        turned = [np.empty(0, dtype=np.int64)]
+        while (is_split := self.left[nodes] != nodes).any():
+            features, thresholds = self.features[nodes], self.thresholds[nodes]
+            values = np.take_along_axis(rows, features, axis=1)
+            paths = np.flatnonzero(is_split & ((values <= thresholds) != (values + shift <= thresholds)))
+            turned.append(paths * n_features + features.ravel()[paths])
+            nodes = np.where(values <= thresholds, self.left[nodes], self.right[nodes])
+
+        paths, moved = np.divmod(np.unique(np.concatenate(turned)), n_features)
+        row, tree = np.divmod(paths, len(self.roots))
+        detours = self.descend(self.roots[tree], lambda features: rows[row, features] + shift * (features == moved))
+        gains = weights[tree] * (detours - self.outputs[nodes.ravel()[paths]])
+        return np.bincount(row * n_features + moved, gains, rows.size).reshape(rows.shape)
+
+    def first(self, n_trees: int) -> Trees:
+        n_nodes = self.roots[n_trees] if n_trees < len(self.roots) else len(self.outputs)
+        return Trees(self.roots[:n_trees], *(per_node[:n_nodes] for per_node in self[1:]))
+
+    def followed_by(self, others: Trees) -> Trees:
+        shift = len(self.outputs)
+        moved = others._replace(roots=others.roots + shift, left=others.left + shift, right=others.right + shift)
+        return Trees(*map(np.concatenate, zip(self, moved, strict=True)))
+
 
 @dataclass(frozen=True)
 class TreeEnsemble(ArrayModel):
@@ -76,9 +109,42 @@ class TreeEnsemble(ArrayModel):
     spreads: np.ndarray
 
     def predict(self, values: np.ndarray) -> np.ndarray:
-        rows = ((values - self.centers) / self.spreads).reshape(len(values), self.shape.n_cells)
-        predictions = (self.trees.leaf_outputs(rows) * self.weights).sum(axis=1)
-        return np.where(np.isnan(rows).any(axis=1), np.nan, predictions)
+        predictions = self.contributions(values).sum(axis=1)
+        return np.where(np.isnan(values).any(axis=(1, 2)), np.nan, predictions)
+
+    def contributions(self, values: np.ndarray) -> np.ndarray:
+        """What each tree adds to each prediction, shaped (window, tree)."""
+        return self.trees.leaf_outputs(self._scaled(values)) * self.weights
+
+    def differences(self, values: np.ndarray, nudge: float) -> np.ndarray:
+        rows = self._scaled(values)
+        above, below = (self.trees.changes(rows, self.weights, shift) for shift in (nudge, -nudge))
+        return (above - below).reshape(values.shape) / (2 * nudge)
+
+    def predict_mixed(self, values: np.ndarray, others: np.ndarray, keep: np.ndarray) -> np.ndarray:
+        """Each split reads from the side that its mixture names, so no mixed window is ever built."""
+        n_cells, roots = self.shape.n_cells, self.trees.roots
+        sides = np.hstack([self._scaled(np.broadcast_to(others, values.shape)), self._scaled(values)])
+        offsets, slots = n_cells * keep, np.arange(n_cells) % keep.shape[1]
+        first_slots = np.arange(len(keep))[:, None] * keep.shape[1]
+
+        def predict(rows: np.ndarray) -> np.ndarray:
+            first_cells = np.arange(len(rows))[:, None, None] * rows.shape[1]
+            outputs = self.trees.descend(
+                np.tile(roots, (len(rows), len(keep), 1)),
+                lambda cells: rows.take(first_cells + offsets.take(first_slots + slots[cells]) + cells),
+            )
+            return outputs @ self.weights
+
+        step = max(1, _PATHS_AT_ONCE // (len(keep) * len(roots)))
+        return np.concatenate([predict(sides[first : first + step]) for first in range(0, len(sides), step)])
+
+    def first(self, n_trees: int) -> TreeEnsemble:
+        return replace(self, trees=self.trees.first(n_trees), weights=self.weights[:n_trees])
+
+    def plus(self, other: TreeEnsemble) -> TreeEnsemble:
+        """The sum of two ensembles with the same scaler."""
+        return replace(self, trees=self.trees.followed_by(other.trees), weights=np.append(self.weights, other.weights))
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_record(spark, path, self, _SCHEMA, *self.trees, self.weights, self.centers, self.spreads)
@@ -88,6 +154,9 @@ class TreeEnsemble(ArrayModel):
         trees = Trees(*(np.array(row[name]) for name in Trees._fields))
         return cls(shape_in(row), trees, *(np.array(row[field.name]) for field in fields(cls)[2:]))
 
+    def _scaled(self, values: np.ndarray) -> np.ndarray:
+        return ((values - self.centers) / self.spreads).reshape(len(values), self.shape.n_cells)
+
 
 @dataclass(frozen=True)
 class ForestLearner:
@@ -123,9 +192,16 @@ class BoostedTreesLearner(ForestLearner):
 
     trees: int = 20
     depth: int = 4
+    learning_rate: float = 0.1
 
     def _estimator(self) -> Estimator:
-        return GBTRegressor(maxIter=self.trees, maxDepth=self.depth, featureSubsetStrategy="sqrt", seed=self.seed)
+        return GBTRegressor(
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
+            featureSubsetStrategy="sqrt",
+            seed=self.seed,
+        )
 
     def _weights(self, tree_weights: np.ndarray) -> np.ndarray:
         return tree_weights

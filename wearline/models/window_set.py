@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import pickle
+import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import groupby
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, ENGINE, INPUTS, WINDOW_LENGTH
-from wearline.functions.arrays import portions, run_starts, scramble, stack_windows, with_arrays
+from wearline.functions.arrays import or_zero, portions, run_starts, scramble, stack_windows, with_arrays
 from wearline.functions.scalar import listed, quoted, seeded_hash
 from wearline.operators.groups import join_groups, latest
 from wearline.operators.scaling import Scaler
@@ -38,11 +39,20 @@ _BATCH_WINDOWS = 2048
 _FAN_IN = 16
 # Larger than any file of dealt windows, so that each is one row group and is read by one task.
 _ROW_GROUP_BYTES = (1 << 31) - 1
+_CHANGE = re.compile(r"(?P<column>.+)_diff_(?P<rows>[1-9][0-9]*)")
+
+
+def change_of(column: str, n_rows: int) -> str:
+    """The name of the input that is a column's change over some rows."""
+    return f"{column}_diff_{n_rows}" if n_rows else column
 
 
 @dataclass(frozen=True)
 class WindowShape:
-    """What a model sees and predicts: the `inputs` of `length` successive rows, and a `label` column."""
+    """What a model sees and predicts: the `inputs` of `length` successive rows, and a `label` column.
+
+    An input is a column of the fleet, or else the `change_of` one, which is 0 where it is undefined.
+    """
 
     length: int = WINDOW_LENGTH
     inputs: tuple[str, ...] = tuple(INPUTS)
@@ -56,6 +66,11 @@ class WindowShape:
     def n_cells(self) -> int:
         return self.length * len(self.inputs)
 
+    def sources(self, columns: Collection[str]) -> list[tuple[str, int]]:
+        """Per input: which of `columns` it comes from, and over how many rows it is that column's change, if any."""
+        changes = ((name, name not in columns and _CHANGE.fullmatch(name)) for name in self.inputs)
+        return [(change["column"], int(change["rows"])) if change else (name, 0) for name, change in changes]
+
 
 @dataclass(frozen=True)
 class WindowBatch:
@@ -130,24 +145,26 @@ class WindowSet:
         A window takes its `cycle_no`, its label and the SQL expression `fold` from the row
         `label_offset` rows after its last. `opening_fold` is the fold of its first row.
         """
-        slots = [f"_input{slot}" for slot in range(len(shape.inputs))]
+        columns, lags = zip(*shape.sources(fleet.rows.columns), strict=True)
+        slots = [f"_input{columns.index(name)}" for name in columns]
         renamed = {
-            **{slot: F.col(quoted(name)) for slot, name in zip(slots, shape.inputs, strict=True)},
+            **{slot: F.col(quoted(name)) for slot, name in zip(slots, columns, strict=True)},
             "_label": F.col(quoted(shape.label)),
             "_fold": F.expr(fold),
         }
-        packer = _Packer(slots, shape.length, label_offset, need_inputs, need_label)
+        packer = _Packer(slots, lags, shape.length, label_offset, need_inputs, need_label)
         series = fleet.transform(lambda rows: rows.withColumns(renamed))
-        return cls(series.map_segments(packer.pack, list(renamed), shape.length - 1 + label_offset), shape)
+        return cls(series.map_segments(packer.pack, list(renamed), shape.length - 1 + label_offset + max(lags)), shape)
 
     @classmethod
     def ending_at_each_row(cls, fleet: Series, shape: WindowShape) -> WindowSet:
         """All complete windows, known by their last cycle and labeled by the next row if there is one."""
-        names = {name: f"_value{slot}" for slot, name in enumerate([*shape.inputs, shape.label])}
+        sources = shape.sources(fleet.rows.columns)
+        names = {name: f"_value{slot}" for slot, name in enumerate([*dict(sources), shape.label])}
         kept = [*CYCLE, *filter(None, [fleet.version]), *(f"{quoted(name)} AS {names[name]}" for name in names)]
         backwards = Series(fleet.rows.selectExpr(*kept, "~cycle_no AS _countdown"), ENGINE, "_countdown", fleet.version)
         labeled = materialize(backwards.scan({"_next": Lag(names[shape.label])}))
-        own_shape = WindowShape(shape.length, tuple(map(names.get, shape.inputs)), "_next")
+        own_shape = WindowShape(shape.length, tuple(change_of(names[name], lag) for name, lag in sources), "_next")
         windows = cls.cut(Series(labeled, ENGINE, "cycle_no"), own_shape, label_offset=0, need_label=False)
         return replace(windows, shape=shape)
 
@@ -182,7 +199,8 @@ class WindowSet:
 
     def _single(self, packs: DataFrame) -> WindowSet:
         one = {name: F.slice(name, F.col("place") + 1, 1) for name in ("starts", "cycles", "labels")}
-        return replace(self, packs=packs.withColumns({**one, "n_windows": F.expr("1L")}).drop("place"))
+        own = {"cycle_no": F.expr("cycles[place]"), "n_windows": F.expr("1L")}
+        return replace(self, packs=packs.withColumns(one | own).drop("place"))
 
     def in_folds(self, folds: Iterable[int]) -> WindowSet:
         return replace(self, packs=self.packs.where(F.col("fold").isin(sorted(set(folds)))))
@@ -197,6 +215,22 @@ class WindowSet:
         joined = join_groups(self.packs.drop("fold"), engines.select(*ENGINE, "fold"), ENGINE)
         return replace(self, packs=joined).with_fold("fold")
 
+    def relabeled(self, label: Callable[[WindowBatch], np.ndarray]) -> WindowSet:
+        """The same windows with other labels, such as what a model leaves unexplained."""
+        shape = self.shape
+
+        def relabel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packs in portions(batches, "n_windows", _BATCH_WINDOWS):
+                bounds = np.append(0, np.cumsum(packs["n_windows"])).astype(np.int32)
+                labels = pa.ListArray.from_arrays(bounds, label(_windows_of(packs, shape)))
+                yield packs.set_column(packs.schema.get_field_index("labels"), "labels", labels)
+
+        return replace(self, packs=self.packs.mapInArrow(relabel, self.packs.schema))
+
+    def engines(self) -> DataFrame:
+        """The engines that have a window."""
+        return self.packs.where("n_windows > 0").select(ENGINE).distinct()
+
     def count(self) -> int:
         return self.packs.selectExpr("coalesce(sum(n_windows), 0)").first()[0]
 
@@ -311,6 +345,7 @@ def whole_lots(batches: Iterable[WindowBatch]) -> Iterator[tuple[int, WindowBatc
 @dataclass(frozen=True)
 class _Packer:
     inputs: list[str]
+    lags: tuple[int, ...]
     length: int
     label_offset: int
     need_inputs: bool
@@ -319,6 +354,8 @@ class _Packer:
     def pack(self, batch: SegmentBatch) -> pa.RecordBatch:
         """Cut the own rows into packs, each led by the earlier rows that its windows reach."""
         inputs = batch.matrix(self.inputs)
+        for slot in np.flatnonzero(self.lags):
+            inputs[:, slot] = or_zero(inputs[:, slot] - batch.lag(inputs[:, slot], self.lags[slot]))
         cycles, folds, labels = batch.positions, batch.column("_fold").astype(np.int32), batch.column("_label")
         reach = self.length - 1 + self.label_offset
         opening = np.arange(len(batch)) - np.minimum(batch.rows_before, reach)

@@ -1,39 +1,70 @@
 """Jobs that explain a stored model's predictions for the test engines.
 
-`model_name` is a name in the table `saved_models`, or the path of a model that a training job wrote.
+`model_name` is a name in the table `saved_models`, that of a registered outside model, or the path of a
+model that a training job wrote. A model without derivatives, such as a forest, is explained by central differences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import CYCLE, INPUTS, MODEL
-from wearline.models import explain
-from wearline.models.base import ArrayModel
+from wearline.columns import CYCLE, INPUTS, MODEL, SENSORS
+from wearline.functions.scalar import name_array
+from wearline.models import explain, shapley
+from wearline.models.base import NUDGE, ArrayModel, FitTask
 from wearline.models.dense import DenseModel, read_saved_models
-from wearline.models.families import find_array_model
+from wearline.models.families import find_array_model, find_model, make_learner
 from wearline.models.permutation import shuffled_errors
-from wearline.models.window_set import WindowSet
+from wearline.models.validation import prepare
+from wearline.models.window_set import WindowSet, WindowShape, change_of
 from wearline.operators import errors, importance
 from wearline.operators.ranking import number_rows
 from wearline.session import concurrently, materialize
 from wearline.sources.store import Output
 from wearline.sources.tables import read_fleet
 
+# The usual inputs, and each sensor's change over one and over two rows.
+WIDE_INPUTS = (*INPUTS, *(change_of(sensor, n_rows) for sensor in SENSORS for n_rows in (1, 2)))
+
+
+def _store_forest(output: Output, data_dir: str, name: str, shape: WindowShape) -> dict[str, str]:
+    """Fit regression trees on all train windows. Gives their location by name, or nothing without such windows."""
+    train, scaler = prepare(read_fleet(output.spark, data_dir, "train"), shape=shape)
+    (model,) = make_learner("random_forest").fit(train, [FitTask((0,), scaler)])
+    if model is None:
+        return {}
+    model.save(output.spark, output.path_of(f"{name}/model"))
+    return {name: output.path_of(f"{name}/model")}
+
+
+def _by_model(tables: Mapping[str, DataFrame]) -> DataFrame:
+    named = (rows.select(F.lit(name).alias("model_name"), "*") for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, named)
+
 
 def _model_and_windows(spark: SparkSession, data_dir: str, model_name: str) -> tuple[ArrayModel, WindowSet]:
     model = find_array_model(spark, data_dir, model_name)
     return model, WindowSet.cut(read_fleet(spark, data_dir, "test"), model.shape)
 
 
-def gradient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the inputs of each stored model by how sensitive its predictions are to them."""
-    models = {model.model_name: model for model in read_saved_models(spark, data_dir)}
-    sensitivity = explain.input_sensitivity(WindowSet.cut(read_fleet(spark, data_dir, "test")), models)
-    return explain.rank_inputs(sensitivity, INPUTS, MODEL)
+def gradient_importance(spark: SparkSession, data_dir: str, model_names: Sequence[str] = ()) -> DataFrame:
+    """Rank the inputs of each stored model by how sensitive its predictions are to them.
+
+    `model_names` may choose the models; by default all of `saved_models` are ranked.
+    """
+    models = {name: find_array_model(spark, data_dir, name) for name in model_names}
+    models = models or {model.model_name: model for model in read_saved_models(spark, data_dir)}
+    test = read_fleet(spark, data_dir, "test")
+
+    def ranked(shape: WindowShape) -> DataFrame:
+        alike = {name: model for name, model in models.items() if model.shape == shape}
+        return explain.rank_inputs(explain.input_sensitivity(WindowSet.cut(test, shape), alike), shape.inputs, MODEL)
+
+    return reduce(DataFrame.unionByName, map(ranked, {model.shape for model in models.values()} or [WindowShape()]))
 
 
 def timestep_importance(spark: SparkSession, data_dir: str, model_name: str = "net") -> DataFrame:
@@ -48,6 +79,57 @@ def prediction_explanations(spark: SparkSession, data_dir: str, model_name: str
     return explain.explain_predictions(windows, model).drop("split")
 
 
+def stored_model_sensitivity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "net", nudge: float = NUDGE
+) -> DataFrame:
+    """Explain every test prediction of a stored model of any family by central differences, fitting nothing.
+
+    A scaled value's sensitivity is the prediction's absolute slope between that value lowered and raised by
+    `nudge`. Writes `analyses` (returned), and their means as `input_sensitivity` and `step_sensitivity`.
+    """
+    output, model = Output(spark, output_dir, "stored_model_sensitivity"), find_model(spark, data_dir, model_name)
+    windows = WindowSet.cut(read_fleet(spark, data_dir, "test"), model.shape)
+    analyses = output.save("analyses", explain.explain_predictions(windows, model, nudge), dictionary=False)
+
+    def means(column: str, position: str) -> DataFrame:
+        values = analyses.selectExpr(f"posexplode({column}) AS (slot, value)")
+        return values.groupBy(F.expr(position)).agg(F.avg("value").alias("importance"))
+
+    by_input = means("feature_contributions", f"{name_array(model.shape.inputs)}[slot] AS feature")
+    output.save_all(
+        input_sensitivity=explain.rank_inputs(by_input, model.shape.inputs),
+        step_sensitivity=means("step_importance", "slot AS step_no"),
+    )
+    return analyses.drop("split")
+
+
+def trained_model_explanation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_names: Sequence[str] = ("net", "linear"),
+    nudge: float = NUDGE,
+) -> DataFrame:
+    """Train and store regression trees, then explain them and saved models by the same central differences.
+
+    Each model gets a folder with the tables of `stored_model_sensitivity`. That of `tree_ensemble`, which is
+    absent without train windows, also gets its `model` and its whole `explanation_report` as `report`.
+    """
+    output = Output(spark, output_dir, "trained_model_explanation")
+    trained = _store_forest(output, data_dir, "tree_ensemble", WindowShape())
+    stored = trained | {name: name for name in model_names}
+    explanations = (
+        partial(stored_model_sensitivity, spark, data_dir, output.path_of(name), location, nudge)
+        for name, location in stored.items()
+    )
+    reports = (
+        partial(explanation_report, spark, data_dir, output.path_of(f"{name}/report"), location, nudge=nudge)
+        for name, location in trained.items()
+    )
+    analyses = dict(zip(stored, concurrently(spark, *explanations, *reports), strict=False))
+    return _by_model(analyses).drop("residual", "absolute_error")
+
+
 def permutation_importance(
     spark: SparkSession, data_dir: str, model_name: str = "net", repeats: int = 10, seed: int = 42
 ) -> DataFrame:
@@ -72,37 +154,92 @@ def shapley_values_sampled(
     n_windows: int = 100,
     seed: int = 42,
 ) -> DataFrame:
-    """Attribute a random sample of predictions to the inputs by their exact Shapley values.
+    """Attribute a random sample of predictions to the inputs by their Shapley values.
 
     Writes `shapley_importance`, each input's mean absolute value.
     """
     model, windows = _model_and_windows(spark, data_dir, model_name)
     values = materialize(explain.shapley_values(windows.materialized(), model, n_windows, seed))
-    mean_absolute = values.groupBy("feature").agg(F.expr("avg(abs(shapley_value)) AS importance"))
     output = Output(spark, output_dir, "shapley_values_sampled")
-    output.save_all(shapley_importance=explain.rank_inputs(mean_absolute, model.shape.inputs))
+    output.save_all(shapley_importance=_shapley_importance(values, model))
     return values.drop("split")
 
 
+def _shapley_importance(values: DataFrame, model: ArrayModel) -> DataFrame:
+    mean_absolute = values.groupBy("feature").agg(F.expr("avg(abs(shapley_value)) AS importance"))
+    return explain.rank_inputs(mean_absolute, model.shape.inputs)
+
+
+def stored_model_shapley(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Mapping[str, str] | None = None,
+    n_windows: int = 100,
+    seed: int = 42,
+    tolerance: float = shapley.TOLERANCE,
+) -> DataFrame:
+    """Attribute predictions of stored models, with any number of inputs, against a background sample.
+
+    `models` maps the names to report to the models; the default is `net`. All share one random sample of test
+    windows, which is both what is explained and the background that supplies absent inputs. Writes
+    `shapley_values` (returned), each with its `standard_error`, and their mean size as `shapley_importance`.
+    """
+    output, test = Output(spark, output_dir, "stored_model_shapley"), read_fleet(spark, data_dir, "test")
+    found = {name: find_array_model(spark, data_dir, model) for name, model in (models or {"net": "net"}).items()}
+    windows = {shape: WindowSet.cut(test, shape).materialized() for shape in {model.shape for model in found.values()}}
+    keys = materialize(shapley.draw_keys(windows.values(), n_windows, seed))
+
+    def attribute(model: ArrayModel) -> DataFrame:
+        sample = windows[model.shape].at(keys).materialized()
+        return materialize(shapley.attribute(sample.spread(), model, shapley.background_of(sample), seed, tolerance))
+
+    values = dict(zip(found, concurrently(spark, *(partial(attribute, m) for m in found.values())), strict=True))
+    importances = {name: _shapley_importance(values[name], model) for name, model in found.items()}
+    output.save_all(shapley_values=_by_model(values).drop("split"), shapley_importance=_by_model(importances))
+    return output.table("shapley_values").read()
+
+
+def wide_model_shapley(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inputs: Sequence[str] = WIDE_INPUTS,
+    model_names: Sequence[str] = ("net",),
+    n_windows: int = 100,
+    seed: int = 42,
+) -> DataFrame:
+    """Train and store regression trees on 31 inputs, then attribute their and a saved model's predictions.
+
+    Writes `wide_trees/model`, which is absent without train windows, and the tables of `stored_model_shapley`.
+    """
+    output = Output(spark, output_dir, "wide_model_shapley")
+    trained = _store_forest(output, data_dir, "wide_trees", WindowShape(inputs=tuple(inputs)))
+    stored = {name: name for name in model_names} | trained
+    return stored_model_shapley(spark, data_dir, output.path, stored, n_windows, seed).drop("standard_error")
+
+
 def explanation_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = "net",
     sample_indices: Sequence[int] = range(5),
+    nudge: float | None = None,
 ) -> DataFrame:
     """Produce a model's whole explanation report, and return its combined ranking of the inputs.
 
     On the inputs it writes `feature_importance` (returned), `top_features`, `feature_categories`,
     `method_agreement` and `consistent_features`; on the errors `model_behavior`, `calibration_bins`,
     `failure_modes`, and `sample_analyses` of the windows at `sample_indices`, counted from 0 in key order.
+    With a `nudge`, central differences stand for the derivatives of any model.
     """
     output = Output(spark, output_dir, "explanation_report")
     model, windows = _model_and_windows(spark, data_dir, model_name)
     windows = windows.materialized()
 
     def report_on_inputs() -> None:
-        gradients = explain.input_sensitivity(windows, {model_name: model})
+        gradients = explain.input_sensitivity(windows, {model_name: model}, nudge)
         both = materialize(
             gradients.selectExpr("feature", "importance AS gradient_score").join(
                 shuffled_errors(windows, model).selectExpr("feature", "importance AS permutation_score"),
@@ -122,7 +259,7 @@ def explanation_report(
 
     def analyze_samples() -> DataFrame:
         numbered = number_rows(windows.keys().select(CYCLE), [], CYCLE)
-        return explain.analyze(windows, model, numbered.where((F.col("place") - 1).isin(list(sample_indices))))
+        return explain.analyze(windows, model, numbered.where((F.col("place") - 1).isin(list(sample_indices))), nudge)
 
     def report_on_errors() -> None:
         scored = materialize(model.score(windows).withColumn("model_name", F.lit(model_name)))
