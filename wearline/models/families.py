@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from wearline.models.base import ArrayModel, Learner, Model
 from wearline.models.dense import DenseModel, read_saved_models
+from wearline.models.external import REGISTERED
 from wearline.models.least_squares import LinearLearner, WearCurveLearner
 from wearline.models.network import Network
 from wearline.models.network_training import NetworkLearner
@@ -44,7 +45,9 @@ def load_model(spark: SparkSession, path: str) -> Model:
 
 
 def find_model(spark: SparkSession, data_dir: str, model: str) -> Model:
-    """The model of that name in `saved_models`, or, given a path, one that a training job wrote."""
+    """The model registered under that name or held in `saved_models`; given a path, one that a training job wrote."""
+    if model in REGISTERED:
+        return REGISTERED[model]
     return load_model(spark, model) if "/" in model else read_saved_models(spark, data_dir, model)[0]
 
 

@@ -1,15 +1,17 @@
-"""Jobs that apply stored models: `model_name` is a name in `saved_models` or a trained model's path."""
+"""Jobs that apply stored models: `model_name` is a saved or registered name, or a trained model's path."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE, MODEL, SUBFLEET
 from wearline.models.dense import read_saved_models
+from wearline.models.external import register_model, registered_model
 from wearline.models.families import find_model
 from wearline.models.window_set import WindowSet
 from wearline.operators import errors
@@ -18,7 +20,7 @@ from wearline.operators.ranking import number_rows
 from wearline.plans.history import append_metrics
 from wearline.session import concurrently, small_table
 from wearline.sources.store import Output
-from wearline.sources.tables import read_fleet
+from wearline.sources.tables import IS_SCORED, read_fleet
 
 
 def batch_scoring(
@@ -34,6 +36,33 @@ def batch_scoring(
     return output.save("predictions", model.score(windows).drop("fold"), SUBFLEET)
 
 
+def external_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = "external",
+    model_file: str | None = None,
+    loader: str | None = None,
+    scaled_like: str = "net",
+) -> DataFrame:
+    """Score and evaluate the whole fleet with a model that was made outside the library.
+
+    `model_name` was given to `external.register_model`; any other is refused. The job registers it first if it
+    gets the `model_file` and its `loader` as `module:function`, with the scaler and windows of the stored model
+    `scaled_like`. Writes `predictions` (returned), null for windows with a missing input, and appends the metrics
+    of the labeled test windows to `metrics_history`.
+    """
+    if model_file and loader:
+        twin = find_model(spark, data_dir, scaled_like)
+        register_model(spark, model_name, model_file, resolve_name(loader), twin.scaler, twin.shape)
+    model, output = registered_model(model_name), Output(spark, output_dir, "external_model_scoring")
+    windows = WindowSet.cut(read_fleet(spark, data_dir), model.shape, need_inputs=False, need_label=False)
+    scored = model.score(windows).select(F.lit(model_name).alias("model_name"), *CYCLE, "y_true", "y_pred")
+    predictions = output.save("predictions", scored, SUBFLEET)
+    append_metrics(output, evaluate(predictions.where(f"split = 'test' AND {IS_SCORED}"), MODEL))
+    return predictions
+
+
 def current_rul_ranking(spark: SparkSession, data_dir: str, model_name: str = "net") -> DataFrame:
     """Rank each dataset's engines in service by their latest predicted remaining life.
 
