@@ -5,12 +5,16 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import expected_result, stored
+from tests.conftest import configured
+from tests.work import recorded_work
 from wearline.columns import CYCLE, ENGINE, INPUTS
-from wearline.models.dense import DenseModel
+from wearline.models.dense import DenseModel, read_saved_models
 from wearline.models.permutation import permuted, shuffled_errors
 from wearline.models.window_set import WindowSet, WindowShape
 from wearline.operators.series import Series
 from wearline.plans import explanation
+from wearline.session import BROADCAST_BYTES
+from wearline.sources.tables import read_fleet
 
 
 def plainly_shuffled_rmse(data_dir: str, slot: int, repeats: int = 20) -> float:
@@ -22,9 +26,45 @@ def plainly_shuffled_rmse(data_dir: str, slot: int, repeats: int = 20) -> float:
     return float(np.mean(errors))
 
 
+def dealt_rmse(data_dir: str, slot: int, repeats: int = 10) -> float:
+    """`plainly_shuffled_rmse` with the very shuffles that the jobs draw."""
+    labels, windows = brute_force.usable_windows(data_dir, "test")
+    cells, shuffled, errors = np.sort(windows[..., slot], axis=None), windows.copy(), []
+    for repeat in range(repeats):
+        shuffled[..., slot].flat = cells[permuted(np.arange(len(cells)), len(cells), [42, repeat])]
+        errors.append(brute_force.rmse(labels.rul - brute_force.saved_prediction(data_dir, "net", shuffled)))
+    return float(np.mean(errors))
+
+
+@pytest.mark.parametrize("slot", [1, 6, 9])
+def test_the_bijection_shuffles_like_a_random_generator(tiny_dir, slot):
+    assert dealt_rmse(tiny_dir, slot, 1000) == pytest.approx(plainly_shuffled_rmse(tiny_dir, slot, 1000), rel=0.005)
+
+
 @pytest.mark.parametrize("size", [1, 2, 17, 10_000])
 def test_the_cell_shuffle_is_a_bijection(size):
-    assert sorted(permuted(np.arange(size), size, [1, 2])) == list(range(size))
+    places = permuted(np.arange(size), size, [1, 2])
+    assert sorted(places) == permuted(places, size, [1, 2], backwards=True).tolist() == list(range(size))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 25, 20_000, -1], ids=["held", "partly_held", "remote"])
+def test_rank_lookup_equals_dealing_out_all_sorted_cells(spark, tiny_dir, broadcast_bytes):
+    (net,) = read_saved_models(spark, tiny_dir, "net")
+    with configured(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+        test = WindowSet.cut(read_fleet(spark, tiny_dir, "test"))
+        found = shuffled_errors(test, net, repeats=2, block_windows=37).toPandas().set_index("feature")
+    expected = [dealt_rmse(tiny_dir, slot, repeats=2) for slot in range(len(INPUTS))]
+    np.testing.assert_allclose(found.permuted_rmse[INPUTS], expected)
+
+
+def test_five_hundred_blocks_shuffle_less_than_twice_their_rows(spark, tiny_dir, tmp_path):
+    n_rows, keys = 200 * 275, ("1L dataset_id", "'test' split", "id div 275 engine_id", "id % 275 cycle_no")
+    channels = (f"round(randn({seed}), 2) {name}" for seed, name in enumerate([*INPUTS[1:], "rul"]))
+    fleet = Series(spark.range(n_rows).selectExpr(*keys, *channels), ENGINE, "cycle_no")
+    windows, (net,) = WindowSet.cut(fleet).materialized(), read_saved_models(spark, tiny_dir, "net")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), recorded_work(spark, tmp_path) as work:
+        assert shuffled_errors(windows, net, block_windows=100).count() == len(INPUTS)
+    assert windows.count() == 500 * 100 and 0 < work.bytes_shuffled < 2 * n_rows * len(INPUTS) * 8
 
 
 def test_cells_cross_between_unlike_blocks(strained):
@@ -77,8 +117,8 @@ def test_explanation_report(spark, tiny_dir, tmp_path):
     analyzed = sorted(stored(spark, tmp_path / "sample_analyses").select(CYCLE).collect())
     assert list(map(list, analyzed)) == labels.iloc[chosen][CYCLE].values.tolist()
     baseline = brute_force.rmse(labels.rul - brute_force.saved_prediction(tiny_dir, "net", windows))
-    shuffled = [plainly_shuffled_rmse(tiny_dir, slot) for slot in range(len(INPUTS))]
-    np.testing.assert_allclose(baseline + report.permutation_score[INPUTS], shuffled, rtol=0.02)
+    shuffled = [dealt_rmse(tiny_dir, slot) for slot in range(len(INPUTS))]
+    np.testing.assert_allclose(baseline + report.permutation_score[INPUTS], shuffled)
     gradients = expected_result("gradient_importance", tiny_dir).to_pandas().query("model_name == 'net'")
     np.testing.assert_allclose(report.gradient_score[gradients.feature], gradients.importance)
     np.testing.assert_allclose(report.combined_score, (report.gradient_score + report.permutation_score) / 2)

@@ -1,20 +1,26 @@
 """Permutation importance: a model's error when one input's values are shuffled among all cells.
 
-A cell is one step of one window. The cells of the whole fleet are numbered, and each repeat sends them
-through a pseudo-random bijection of those numbers, which any task can compute for its own cells. That
-tells the block of windows each cell lands in, and the block puts its arrivals in random order. A row is
-a cell of many windows, so it travels to a block only once, with a count per repeat.
+A cell is one step of one window. The cells of the whole fleet are numbered, and each repeat sends those
+numbers through a pseudo-random bijection, which any task can compute for its own cells. The result is read
+as a rank among the input's values, and the cell looks that rank up in their exact cumulative counts. Every
+value is thus dealt exactly as often as it occurs, as in a full shuffle, but no row moves.
+
+Sensors have a finite resolution, so the counts stop growing with the fleet and are broadcast. The counts
+of an input with too many distinct values stay distributed, and send each block of windows the values at its
+ranks. That gives the same result, at the price of shuffling eight bytes per cell and repeat.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE
@@ -22,40 +28,57 @@ from wearline.functions.arrays import scramble, with_arrays
 from wearline.functions.scalar import name_array
 from wearline.models.base import ArrayModel
 from wearline.models.window_set import WindowBatch, WindowSet, unpack
-from wearline.operators.groups import measure
+from wearline.operators.groups import join_groups, measure
 from wearline.operators.ranking import scan_sorted
 from wearline.operators.running import Running
+from wearline.session import BROADCAST_BYTES, concurrently
 
-BLOCK_WINDOWS = 8192
-_BLOCKS_PER_TASK = 32
+BLOCK_WINDOWS = 4096
+_BLOCKS_PER_TASK = 64
 _WINDOWS_AT_ONCE = 256
 _FEISTEL_ROUNDS = 4
-_DONORS = "block bigint, source bigint, rows binary, counts binary"
+_BYTES_PER_COUNT = 16
+_PARCELS = "block bigint, repeat bigint, source bigint, values binary"
 _ERRORS = "repeat bigint, n bigint, base double, squares array<double>"
 
+# Per input: its distinct values in ascending order, and how many cells hold each or a smaller one.
+_Counts = dict[int, tuple[np.ndarray, np.ndarray]]
+
 
 def shuffled_errors(
     windows: WindowSet, model: ArrayModel, repeats: int = 10, seed: int = 42, block_windows: int = BLOCK_WINDOWS
 ) -> DataFrame:
     """Per input: the RMSE as it is, the mean RMSE with that input shuffled, and their difference."""
-    numbered = scan_sorted(windows.packs.where("n_windows > 0"), [], CYCLE, {"through": Running("sum", "n_windows")})
-    spanned = f"sequence((through - n_windows) div {block_windows}, (through - 1) div {block_windows})"
-    blocks = measure(numbered.selectExpr("*", f"explode({spanned}) AS block"), n_windows="max(through)")
-    shuffle = _Shuffle(model, blocks["n_windows"], block_windows, repeats, seed)
+    spark = windows.packs.sparkSession
+    packs = measure(windows.packs.where("n_windows > 0"), n_windows="sum(n_windows)")
+
+    def number() -> DataFrame:
+        sizes = packs.rows.selectExpr(*CYCLE, "n_windows AS n")
+        return join_groups(packs.rows, scan_sorted(sizes, [], CYCLE, {"through": Running("sum", "n")}), CYCLE)
+
+    numbered, (held, remote) = concurrently(spark, number, lambda: _value_counts(replace(windows, packs=packs.rows)))
+    shuffle = _Shuffle(model, spark.sparkContext.broadcast(held), packs["n_windows"], block_windows, repeats, seed)
     # Blocks are small but costly, so their number and not their size decides the number of tasks.
-    n_blocks = math.ceil(blocks["n_windows"] / block_windows)
-    cores = windows.packs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(cores, n_blocks), n_blocks // _BLOCKS_PER_TASK)
+    n_blocks = math.ceil(packs["n_windows"] / block_windows)
+    n_tasks = max(1, min(spark.sparkContext.defaultParallelism, n_blocks), n_blocks // _BLOCKS_PER_TASK)
 
-    def by_block(rows: DataFrame):
+    def by_block(rows: DataFrame) -> GroupedData:
         return rows.withColumn("block", F.col("block").cast("int")).repartitionById(n_tasks, "block").groupBy("block")
 
-    donors = by_block(blocks.rows).applyInArrow(lambda key, packs: shuffle.send(key[0].as_py(), packs), _DONORS)
+    def in_blocks(rows: DataFrame, size: int) -> GroupedData:
+        spanned = f"sequence((through - n) div {size}, (through - 1) div {size})"
+        return by_block(rows.selectExpr("*", f"explode({spanned}) AS block"))
+
+    blocks = in_blocks(numbered, block_windows)
+    if remote is None:
+        errors = blocks.applyInArrow(lambda key, own: shuffle.score(key[0].as_py(), own), _ERRORS)
+    else:
+        rank_ranges = in_blocks(remote, shuffle.block_cells)
+        parcels = rank_ranges.applyInArrow(lambda key, counts: shuffle.send(key[0].as_py(), counts), _PARCELS)
+        served = blocks.cogroup(by_block(parcels))
+        errors = served.applyInArrow(lambda key, own, arrivals: shuffle.score(key[0].as_py(), own, arrivals), _ERRORS)
     return (
-        by_block(blocks.rows)
-        .cogroup(by_block(donors))
-        .applyInArrow(lambda key, packs, arrivals: shuffle.score(key[0].as_py(), packs, arrivals), _ERRORS)
-        .selectExpr("*", "posexplode(squares) AS (slot, total)")
+        errors.selectExpr("*", "posexplode(squares) AS (slot, total)")
         .groupBy("slot", "repeat")
         .agg(F.expr("sqrt(sum(base) / sum(n)) AS base"), F.expr("sqrt(sum(total) / sum(n)) AS rmse"))
         .groupBy(F.expr(f"{name_array(model.shape.inputs)}[slot] AS feature"))
@@ -64,69 +87,122 @@ def shuffled_errors(
     )
 
 
-def permuted(numbers: np.ndarray, size: int, seed: list[int]) -> np.ndarray:
-    """Where a seeded shuffle of `range(size)` puts `numbers`: a Feistel network (Black and Rogaway 2002)."""
+def permuted(numbers: np.ndarray, size: int, seed: list[int], backwards: bool = False) -> np.ndarray:
+    """Where a seeded shuffle of `range(size)` puts `numbers`, or `backwards`, where it takes them from.
+
+    It is a Feistel network (Black and Rogaway 2002).
+    """
     side = np.uint64(math.isqrt(size - 1) + 1)
-    high, low = np.divmod(numbers.astype(np.uint64), side)
-    for key in np.random.default_rng(seed).integers(1 << 64, size=_FEISTEL_ROUNDS, dtype=np.uint64):
-        mixed = high + ((scramble(scramble(low + key)) >> 32) * side >> 32)
+    keys = np.random.default_rng(seed).integers(1 << 64, size=_FEISTEL_ROUNDS, dtype=np.uint64)
+    order = slice(None, None, -1 if backwards else 1)
+    high, low = np.divmod(numbers.astype(np.uint64), side)[order]
+    for key in keys[order]:
+        offset = (scramble(scramble(low + key)) >> 32) * side >> 32
+        mixed = high + (side - offset if backwards else offset)
         high, low = low, np.minimum(mixed, mixed - side)
+    high, low = (high, low)[order]
     places = (high * side + low).view(np.int64)
     if (is_outside := places >= size).any():
-        places[is_outside] = permuted(places[is_outside], size, seed)
+        places[is_outside] = permuted(places[is_outside], size, seed, backwards)
     return places
 
 
+def _value_counts(windows: WindowSet) -> tuple[_Counts, DataFrame | None]:
+    """The counts of as many inputs as fit a broadcast, and those of any others as `slot, value, n, through`."""
+
+    def count(batch: WindowBatch) -> Iterator[pa.RecordBatch]:
+        uses = np.convolve(np.bincount(batch.starts), np.ones(batch.length, dtype=np.int64))
+        used = np.flatnonzero(uses)
+        for slot, column in enumerate(batch.rows[used].T):
+            values, which = np.unique(column, return_inverse=True)
+            n = np.bincount(which, uses[used]).astype(np.int64)
+            yield pa.record_batch({"slot": np.full(len(values), slot), "value": values, "n": n})
+
+    slots = range(len(windows.shape.inputs))
+    per_batch = windows.flat_map(count, "slot bigint, value double, n bigint")
+    n_values = {f"slot_{slot}": f"count_if(slot = {slot})" for slot in slots}
+    counts = measure(per_batch.groupBy("slot", "value").agg(F.sum("n").alias("n")), **n_values)
+    sizes = _BYTES_PER_COUNT * np.array([counts[name] for name in n_values])
+    fitting = np.argsort(sizes)[np.cumsum(np.sort(sizes)) <= BROADCAST_BYTES.of(windows.packs.sparkSession)]
+    fits = F.col("slot").isin(fitting.tolist())
+    held = {slot: (values, np.cumsum(n)) for slot, values, n in _by_slot(counts.rows.where(fits).toArrow(), "n")}
+    if len(fitting) == len(slots):
+        return held, None
+    return held, scan_sorted(counts.rows.where(~fits), ["slot"], ["value"], {"through": Running("sum", "n")})
+
+
+def _by_slot(counts: pa.Table, column: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each input in turn, with its values and their `column` in ascending order of value."""
+    for slot in sorted(counts["slot"].unique().to_pylist()):
+        own = counts.filter(pc.equal(counts["slot"], slot)).sort_by("value")
+        yield slot, own["value"].to_numpy(), own[column].to_numpy()
+
+
+def _at_ranks(values: np.ndarray, through: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The values at ascending `ranks`."""
+    return np.repeat(values, np.diff(np.searchsorted(ranks, through), prepend=0))
+
+
 @dataclass(frozen=True)
 class _Shuffle:
     model: ArrayModel
+    held: Broadcast[_Counts]
     n_windows: int
     block_windows: int
     repeats: int
     seed: int
 
-    def send(self, block: int, packs: pa.Table) -> pa.Table:
-        """For each block that gets cells of this one: their rows, and how often each goes in each repeat."""
-        windows = self._windows(block, packs)
-        block_cells, n_rows = self.block_windows * windows.length, len(windows.rows)
-        cell_rows = (windows.starts[:, None] + np.arange(windows.length)).ravel()
-        cells = block * block_cells + np.arange(len(cell_rows))
-
-        def journeys() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for repeat in range(self.repeats):
-                targets = permuted(cells, self.n_windows * windows.length, [self.seed, repeat]) // block_cells
-                yield np.unique(targets * n_rows + cell_rows, return_counts=True)
-
-        by_repeat = list(journeys())
-        taken, _ = np.unique(np.concatenate([own for own, _ in by_repeat]), return_counts=True)
-        counts = np.zeros((len(taken), self.repeats), dtype=np.uint16)
-        for repeat, (own, n) in enumerate(by_repeat):
-            counts[np.searchsorted(taken, own), repeat] = n
-        targets, firsts = np.unique(taken // n_rows, return_index=True)
-        parcels = {
-            name: [part.tobytes() for part in np.split(values, firsts[1:])]
-            for name, values in {"rows": windows.rows[taken % n_rows], "counts": counts}.items()
-        }
-        return pa.table({"block": targets, "source": np.full(len(targets), block), **parcels})
-
-    def score(self, block: int, packs: pa.Table, arrivals: pa.Table) -> pa.Table:
-        """Per repeat, the block's squared errors as they are and with each input taken from the arrivals."""
-        windows, arrivals = self._windows(block, packs), arrivals.sort_by("source")
-        n_inputs = windows.rows.shape[1]
-        rows = np.frombuffer(b"".join(arrivals["rows"].to_pylist())).reshape(-1, n_inputs)
-        counts = np.frombuffer(b"".join(arrivals["counts"].to_pylist()), np.uint16).reshape(-1, self.repeats)
-        random, all_but_one = np.random.default_rng([self.seed, self.repeats, block]), ~np.eye(n_inputs, dtype=bool)
-        squares = np.zeros((self.repeats, n_inputs))
-        for total, own_counts in zip(squares, counts.T, strict=True):
-            donors = random.permutation(np.repeat(np.arange(len(rows)), own_counts)).reshape(len(windows), -1)
+    @property
+    def block_cells(self) -> int:
+        return self.block_windows * self.model.shape.length
+
+    def send(self, rank_range: int, counts: pa.Table) -> pa.Table:
+        """Per repeat and block: the values at those ranks of this range that its cells draw, in rank order."""
+        ranks, parcels = self._numbers(rank_range), []
+        rows = np.column_stack([_at_ranks(*own, ranks) for _, *own in _by_slot(counts, "through")])
+        for repeat in range(self.repeats):
+            targets = self._permuted(ranks, repeat, backwards=True) // self.block_cells
+            order = np.argsort(targets, kind="stable")
+            blocks, firsts = np.unique(targets[order], return_index=True)
+            parcels += [
+                {"block": block, "repeat": repeat, "source": rank_range, "values": part.tobytes()}
+                for block, part in zip(blocks.tolist(), np.split(rows[order], firsts[1:]), strict=True)
+            ]
+        return pa.Table.from_pylist(parcels)
+
+    def score(self, block: int, packs: pa.Table, arrivals: pa.Table | None = None) -> pa.Table:
+        """Per repeat, the block's squared errors as they are and with each input shuffled."""
+        windows, n_inputs = self._windows(block, packs), len(self.model.shape.inputs)
+        squares, all_but_one = np.zeros((self.repeats, n_inputs)), ~np.eye(n_inputs, dtype=bool)
+        for repeat, total in enumerate(squares):
+            ranks, draws = np.unique(self._permuted(self._numbers(block), repeat), return_inverse=True)
+            rows, draws = self._rows_at(ranks, repeat, arrivals), draws.reshape(len(windows), -1)
             for first in range(0, len(windows), _WINDOWS_AT_ONCE):
                 part = slice(first, first + _WINDOWS_AT_ONCE)
-                mixed = self.model.predict_mixed(windows.values[part], rows.take(donors[part], axis=0), all_but_one)
+                mixed = self.model.predict_mixed(windows.values[part], rows.take(draws[part], axis=0), all_but_one)
                 total += ((mixed - windows.labels[part, None]) ** 2).sum(axis=0)
         base = ((self.model.predict(windows.values) - windows.labels) ** 2).sum()
         head = {"repeat": range(self.repeats), "n": [len(windows)] * self.repeats, "base": [base] * self.repeats}
         return pa.table(with_arrays(pa.record_batch(head), {"squares": squares}))
 
+    def _rows_at(self, ranks: np.ndarray, repeat: int, arrivals: pa.Table | None) -> np.ndarray:
+        """Every input's values at a block's ascending `ranks`, shaped (rank, input)."""
+        columns = {slot: _at_ranks(*counts, ranks) for slot, counts in self.held.value.items()}
+        slots = range(len(self.model.shape.inputs))
+        if arrivals is not None:
+            parcels = arrivals.filter(pc.equal(arrivals["repeat"], repeat)).sort_by("source")["values"]
+            received = np.frombuffer(b"".join(parcels.to_pylist())).reshape(len(ranks), -1)
+            columns |= zip([slot for slot in slots if slot not in columns], received.T, strict=True)
+        return np.stack([columns[slot] for slot in slots]).T.copy()
+
+    def _numbers(self, block: int) -> np.ndarray:
+        """The cells of a block, or the ranks of a range."""
+        n_cells = self.n_windows * self.model.shape.length
+        return np.arange(block * self.block_cells, min((block + 1) * self.block_cells, n_cells))
+
+    def _permuted(self, numbers: np.ndarray, repeat: int, backwards: bool = False) -> np.ndarray:
+        return permuted(numbers, self.n_windows * self.model.shape.length, [self.seed, repeat], backwards)
+
     def _windows(self, block: int, packs: pa.Table) -> WindowBatch:
         """The block's own windows in order; its first and last pack may reach into other blocks."""
         packs = packs.sort_by("through")
