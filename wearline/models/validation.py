@@ -49,6 +49,12 @@ def with_engines_held_out(windows: WindowSet, share: float = HOLDOUT_SHARE, seed
     return windows.with_engine_folds(sides.selectExpr(*ENGINE, f"if(is_held_out, {HELD_OUT}, {FIT}) AS fold"))
 
 
+def with_usable_engines_held_out(windows: WindowSet, share: float = HOLDOUT_SHARE, seed: int = SEED) -> WindowSet:
+    """Hold out exactly `share` of the engines that have a window, rounded up; engines without one are left out."""
+    sides = splits.hold_out(windows.engines(), share, seed)
+    return windows.with_engine_folds(sides.selectExpr(*ENGINE, f"if(is_held_out, {HELD_OUT}, {FIT}) AS fold"))
+
+
 def hold_out_engines(
     train: Series | WindowSet,
     scaler_kind: str = "minmax",
