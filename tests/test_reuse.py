@@ -19,6 +19,7 @@ from wearline.operators.features import FeatureConfig, per_channel
 from wearline.operators.metrics import ALL_METRICS
 from wearline.plans import experiments, features, preparation, reuse, scoring
 from wearline.session import small_table
+from wearline.sources import deliveries
 from wearline.sources.tables import SCHEMAS, table_path
 
 ENGINE = ["dataset_id", "engine_id"]
@@ -135,3 +136,25 @@ def test_a_stored_feature_table_names_its_channels(spark, awkward_dir, tmp_path)
     features.feature_table_build(spark, awkward_dir, str(tmp_path), config)
     rows = per_channel(stored(spark, tmp_path / "features"), CYCLE).where("channel = 'opset1'").toPandas()
     np.testing.assert_array_equal(rows.sort_values(CYCLE).reading, brute_force.current_fleet(awkward_dir).opset1)
+
+
+def test_whole_numbered_measurements_are_default_inputs(spark, tmp_path):
+    keys = "id message_id", "1L dataset_id", "id div 100 engine_id", "id % 100 cycle_no"
+    rpm, wear = "int(pmod(hash(id), 1000)) rpm", "double(pmod(hash(id - 1), 1000)) wear"
+    spark.range(1000).selectExpr(*keys, rpm, wear, "'a' depot").write.parquet(table_path(tmp_path, "pumps"))
+    options = {"table": "pumps", "label": "wear", "window_length": 2, "family": "linear"}
+    rows = experiments.custom_target_experiment(spark, str(tmp_path), str(tmp_path / "out"), **options).toPandas()
+    assert load_model(spark, str(tmp_path / "out" / "model")).shape.inputs == ("cycle_no", "rpm")
+    np.testing.assert_allclose(rows.y_pred, rows.y_true, atol=1e-6)
+
+
+def test_deliveries_are_scored_as_their_newest_lines_are(spark, tiny_dir):
+    lines = deliveries.good_lines(deliveries.parse_lines(deliveries.read_lines(spark, tiny_dir, None))).toPandas()
+    newest = lines.sort_values([*CYCLE, "file_path", "line_no"]).drop_duplicates(CYCLE, keep="last")
+    padded = np.vstack([np.full((24, len(INPUTS)), np.nan), newest[INPUTS].to_numpy(float)])
+    windows = np.stack([padded[row : row + 25] for row in range(len(newest))])
+    has_window = newest.groupby(CYCLE[:3]).cumcount() >= 24
+    scored = reuse.delivery_scoring(spark, tiny_dir).toPandas().sort_values(CYCLE)
+    expected = np.where(has_window, brute_force.saved_prediction(tiny_dir, "net", windows), np.nan)
+    assert scored.y_pred.notna().any()
+    np.testing.assert_allclose(scored.y_pred, expected)

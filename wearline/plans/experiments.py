@@ -5,8 +5,10 @@ Test engines never affect a model. A job whose model has nothing to learn from r
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.ml import Pipeline
@@ -15,20 +17,20 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import ENGINE, INPUTS, MODEL, WINDOW_LENGTH
-from wearline.models import tuning
+from wearline.columns import INPUTS, MODEL, WINDOW_LENGTH
+from wearline.models import hyperband, tuning
 from wearline.models.base import FitTask
 from wearline.models.families import DEFAULT_FAMILY, load_model, make_learner
 from wearline.models.spark_ml import save_pipeline
 from wearline.models.training import FIT, HELD_OUT, Objective, best_trial
-from wearline.models.validation import HOLDOUTS, hold_out_engines, no_scores, scores_of
+from wearline.models.validation import HOLDOUTS, hold_out_engines, no_scores, scores_of, with_usable_engines_held_out
 from wearline.models.window_set import WindowSet, WindowShape
 from wearline.operators.engines import first_engines
 from wearline.operators.feature_selection import selected_features, top_correlated
 from wearline.operators.features import FeatureConfig
 from wearline.operators.metrics import evaluate
 from wearline.operators.series import Series
-from wearline.operators.splits import HOLDOUT_SHARE, SEED, hold_out
+from wearline.operators.splits import HOLDOUT_SHARE, SEED
 from wearline.plans.fleet import fleet_quality_report
 from wearline.plans.history import append_metrics, tracked_run
 from wearline.session import concurrently, materialize
@@ -128,16 +130,15 @@ def custom_target_experiment(
     """Model any table of engine cycles, with inputs, a label and a window length of your choice.
 
     `version` names the column whose greatest value marks a cycle's current row. The inputs default to the
-    cycle and every measured column but the label. A fifth of the engines with windows is held out, and
+    cycle and every numeric measurement but the label. A fifth of the engines with windows is held out, and
     scaler and model see only the others. Writes `model`, which knows its inputs and label, `predictions`
     (returned) for both sides, and `holdout_metrics`.
     """
     output = Output(spark, output_dir, "custom_target_experiment")
     fleet = read_engine_table(spark, data_dir, table, version)
-    inputs = inputs or ["cycle_no", *(name for name in measured_columns(fleet.rows) if name != label)]
+    inputs = inputs or ["cycle_no", *(name for name in measured_columns(fleet) if name != label)]
     windows = WindowSet.cut(fleet, WindowShape(window_length, tuple(inputs), label)).materialized()
-    engines = hold_out(windows.packs.where("n_windows > 0").select(ENGINE).distinct(), seed=seed)
-    windows = windows.with_engine_folds(engines.selectExpr("*", f"if(is_held_out, {HELD_OUT}, {FIT}) AS fold"))
+    windows = with_usable_engines_held_out(windows, seed=seed)
     (model,) = make_learner(family, params).fit(windows, [FitTask((FIT,), windows.in_folds([FIT]).fit_scaler())])
     if model is not None:
         model.save(spark, output.path_of("model"))
@@ -181,6 +182,41 @@ def hyperparameter_search(
     return output.table("trials").read().drop("error")
 
 
+def hyperband_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    family: str = "linear",
+    params: Mapping[str, Any] | None = None,
+    space: Sequence[Sequence[Any]] | None = None,
+    schedule: hyperband.Schedule = hyperband.Schedule(),
+    timeout: float = 3600,
+    seed: int = SEED,
+) -> DataFrame:
+    """Tune a model by Hyperband: brackets of trials compete on growing shares of the engines.
+
+    `family`, `params` and `space` are as in `hyperparameter_search`. A fifth of the train engines with windows
+    always validates. No trial starts more than `timeout` seconds after the job did, and one that fails does not
+    end the search. Writes `rung_results` (returned; a row per trial and rung reached), `trials` with their states,
+    `validation_engines`, `rung_engines`, `best_settings`, `tuning_report` and `best_model`.
+    """
+    deadline = time.monotonic() + timeout
+    output, learner = Output(spark, output_dir, "hyperband_search"), make_learner(family, params)
+    space = tuning.space_table(spark, space or tuning.SEARCH_SPACES[family])
+    rungs, candidates = concurrently(
+        spark,
+        lambda: hyperband.Rungs.of(WindowSet.cut(read_fleet(spark, data_dir, "train")), schedule, seed),
+        lambda: tuning.draw_candidates(space, schedule.n_trials, seed),
+    )
+    trials = hyperband.search(
+        candidates, partial(rungs.validate, learner), schedule, lambda: all(rungs.sizes) and time.monotonic() < deadline
+    )
+    output.save_all(**hyperband.trial_tables(spark, trials, rungs.sizes), **rungs.reports())
+    if best := hyperband.best_trial(trials):
+        best.model.save(spark, output.path_of("best_model"))
+    return output.table("rung_results").read()
+
+
 def engineered_feature_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_features: int = 50
 ) -> DataFrame:

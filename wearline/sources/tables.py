@@ -7,7 +7,7 @@ id. Jobs see one row per key, with NaN and the infinities read as missing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import FractionalType
+from pyspark.sql.types import FractionalType, NumericType
 
 from wearline.columns import CHANNELS, CYCLE, ENGINE, PREDICTION
 from wearline.functions.scalar import all_present, finite, listed, quoted
@@ -62,15 +62,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def measured_columns(rows: DataFrame) -> list[str]:
-    """The columns that hold measurements, known by their fractional type."""
-    return [field.name for field in rows.schema if isinstance(field.dataType, FractionalType)]
+def measured_columns(fleet: Series) -> list[str]:
+    """The numeric columns, whole-numbered ones included, that do not name a row or its version."""
+    naming = {*fleet.keys, fleet.order, fleet.version}
+    numeric = (field.name for field in fleet.rows.schema if isinstance(field.dataType, NumericType))
+    return [name for name in numeric if name not in naming]
 
 
 def nullify_non_finite(rows: DataFrame) -> DataFrame:
-    """Turn NaN and the infinities of every measured column into null."""
-    measured = set(map(quoted, measured_columns(rows)))
-    return rows.selectExpr(*(f"{finite(c)} AS {c}" if c in measured else c for c in map(quoted, rows.columns)))
+    """Turn NaN and the infinities of every fractional column into null."""
+    fractional = {quoted(field.name) for field in rows.schema if isinstance(field.dataType, FractionalType)}
+    return rows.selectExpr(*(f"{finite(c)} AS {c}" if c in fractional else c for c in map(quoted, rows.columns)))
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
