@@ -35,6 +35,7 @@ SOURCES = {
     "stream_health_indicator": "telemetry",
     "stream_rul_scoring": "telemetry",
     "stream_explained_alerts": "telemetry",
+    "stream_engine_sessions": "telemetry",
 }
 LIVE_CYCLE = ["dataset_id", "engine_id", "cycle_no"]
 

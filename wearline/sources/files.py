@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterable
-
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +13,11 @@ class Folder:
         self._root = self._path(root)
         self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def full_path(self) -> str:
+        """The root's absolute path, without scheme and host."""
+        return self._system.makeQualified(self._root).toUri().getPath()
+
     def children(self, name: str = ".") -> list[str]:
         """In order of name; none if the folder does not exist."""
         statuses = self._system.listStatus(self._at(name)) if self.exists(name) else []
@@ -42,14 +44,8 @@ class Folder:
         finally:
             stream.close()
 
-    def touch_in_order(self, names: Iterable[str]) -> None:
-        """Give the files strictly increasing modification times, starting now."""
-        for name in names:
-            self._system.setTimes(self._at(name), time.time_ns() // 10**6, -1)
-            time.sleep(0.001)
-
     def publish(self, draft: str, name: str) -> None:
-        """Give a finished folder its final name."""
+        """Give a finished file or folder its final name."""
         if not self._system.rename(self._at(draft), self._at(name)):
             raise OSError(f"Could not publish {self._at(name)}")
 

@@ -1,30 +1,35 @@
 """Feeding telemetry to a stream in the order of arrival, however its files divide it.
 
 Spark takes files in the order of their modification times, which says nothing about the messages in
-them. So all pending files are first sorted together into staged files of successive arrival ranges,
-and the stream takes its batches from those.
+them. So all pending files are first sorted together into files of successive arrival ranges. These are
+published one batch after another, and the stream works each batch off before it can see the next.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.operators.groups import measure
 from wearline.session import concurrently
 from wearline.sources.files import Folder
 from wearline.sources.store import MAX_PARTS, Output, Table
 from wearline.sources.tables import SCHEMAS, nullify_non_finite
-from wearline.streaming.runner import Handler, Pace, read_raw_stream, run_stream, start_stream
+from wearline.streaming.runner import Handler, Pace, read_raw_stream, run_until_one_ends, start_stream
 
 _STAGED = "staged_telemetry"
-_ORDER = ["arrival_time", "message_id"]
+_STAGED_SCHEMA = f"{SCHEMAS['telemetry']}, taken_at timestamp"
 _STAGED_FILE_BYTES = 128 << 20
+_SORTED_MARKER = "_SORTED"
+_ORDER = ["arrival_time", "message_id"]
+# How often a stream that keeps running looks for a published batch.
+_LOOKOUT = Pace(interval="1 second")
 
 
 def arrival_log(output: Output) -> Table:
@@ -37,49 +42,101 @@ def arrival_log(output: Output) -> Table:
 
 
 def run_in_arrival_order(
-    data_dir: str, output: Output, follow: Callable[[DataFrame], DataFrame], handle: Handler, pace: Pace
+    data_dir: str,
+    output: Output,
+    follow: Callable[[DataFrame], DataFrame],
+    handle: Handler,
+    pace: Pace,
+    inspect: Handler | None = None,
+    max_per_engine: int | None = None,
 ) -> None:
-    """`run_stream` on what `follow` makes of the ordered telemetry. Also appends to `arrival_log`."""
-    spark = output.spark
+    """`run_stream` on what `follow` makes of the ordered telemetry. Also appends to `arrival_log`.
+
+    Each message gains `taken_at`, which never runs backwards: its arrival, or the latest handled before its file
+    landed. `inspect` is shown the messages exactly once, ahead of the stream. With `max_per_engine`, a backlog is
+    cut into batches in which no engine has more messages than that, or than one staged file holds.
+    """
+    spark, stage = output.spark, _Stage(output, arrival_log(output), inspect)
     landed = read_raw_stream(spark, data_dir, "telemetry", replace(pace, max_files_per_batch=None))
     landed = landed.select("*", "_metadata.file_path", "_metadata.file_size")
-    stage = partial(_stage, output.path_of(_STAGED), arrival_log(output))
-    staged = pace.reader(spark).schema(SCHEMAS["telemetry"]).parquet(output.path_of(f"{_STAGED}/batch-*"))
-    stream = follow(nullify_non_finite(staged))
-    feeder = start_stream(landed, output.path_of("staging_progress"), stage, pace)
-    try:
-        if not pace.interval:
-            feeder.awaitTermination()
-        run_stream(stream, output, handle, pace, feeder if pace.interval else None)
-    finally:
-        feeder.stop()
-
-
-def _stage(path: str, log: Table, batch: DataFrame, part: str) -> None:
-    """Publish a batch as one folder of sorted files, whose modification times follow their order."""
-    folder = Folder(batch.sparkSession, path)
-    if folder.exists(part):
-        return
-    draft = f"_draft-{uuid.uuid4().hex}"
-
-    def write_sorted() -> None:
-        files = batch.select("file_path", "file_size").distinct()
-        n_files, n_bytes = files.agg(F.count("*"), F.sum("file_size")).first()
-        n_ranges = max(1, n_files, math.ceil((n_bytes or 0) / _STAGED_FILE_BYTES))
-        messages = batch.drop("file_path", "file_size").distinct()
-        messages.repartitionByRange(n_ranges, *_ORDER).write.parquet(f"{path}/{draft}")
-
-    concurrently(batch.sparkSession, write_sorted, partial(_log_files, log, batch, part))
-    folder.touch_in_order(f"{draft}/{name}" for name in folder.children(draft) if name.endswith(".parquet"))
-    folder.publish(draft, part)
-
-
-def _log_files(log: Table, batch: DataFrame, part: str) -> None:
-    arrival = F.struct(*_ORDER)
-    files = batch.groupBy("file_path").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-    is_backdated = "false"
-    if log.exists(without=part):
-        latest = "max(struct(unix_micros(last.arrival_time), last.message_id))"
-        if handled := log.read(without=part).selectExpr(latest).first()[0]:
-            is_backdated = f"(unix_micros(first.arrival_time), first.message_id) < ({handled[0]}L, {handled[1]}L)"
-    log.append(files.withColumn("is_backdated", F.expr(is_backdated)), part)
+    staged = Pace().reader(spark).schema(_STAGED_SCHEMA).parquet(output.path_of(f"{_STAGED}/batch-*"))
+    start = partial(start_stream, follow(nullify_non_finite(staged)), output.path_of("stream_progress"), handle)
+    standing = [start(_LOOKOUT)] if pace.interval else []
+    catch_up = standing[0].processAllAvailable if standing else lambda: run_until_one_ends(start(Pace()))
+
+    def take_in(batch: DataFrame, part: str) -> None:
+        draft = stage.sorted_draft(batch, part)
+        loads = stage.busiest_engines(draft) if max_per_engine else dict.fromkeys(stage.waiting(draft), 0)
+        for names in _in_batches(loads, pace.max_files_per_batch or math.inf, max_per_engine or math.inf):
+            for name in names:
+                stage.folder.publish(f"{draft}/{name}", f"{part}-{name}")
+            catch_up()
+
+    run_until_one_ends(start_stream(landed, output.path_of("staging_progress"), take_in, pace), *standing)
+
+
+def _in_batches(loads: Mapping[str, int], max_files: float, max_load: float) -> Iterator[list[str]]:
+    """The files in order, in at least one batch, since after a stop the stream may be behind on published ones."""
+    names, total = [], 0
+    for name, load in loads.items():
+        if names and (len(names) >= max_files or total + load > max_load):
+            yield names
+            names, total = [], 0
+        names.append(name)
+        total += load
+    yield names
+
+
+@dataclass(frozen=True)
+class _Stage:
+    output: Output
+    log: Table
+    inspect: Handler | None
+
+    @property
+    def folder(self) -> Folder:
+        return Folder(self.output.spark, self.output.path_of(_STAGED))
+
+    def sorted_draft(self, batch: DataFrame, part: str) -> str:
+        """The folder in which a batch's sorted files wait; a replay finds that of the first attempt."""
+        for draft in (f"drafts/{part}/{name}" for name in self.folder.children(f"drafts/{part}")):
+            if self.folder.exists(f"{draft}/{_SORTED_MARKER}"):
+                return draft
+        draft, arrival, handled = f"drafts/{part}/{uuid.uuid4().hex}", F.struct(*_ORDER), self._last_handled(part)
+        spans = batch.groupBy("file_path", "file_size").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        files = measure(spans, size="sum(file_size)")
+        n_ranges = max(1, files["n_rows"], math.ceil(files["size"] / _STAGED_FILE_BYTES))
+        messages = batch.drop("file_path", "file_size").distinct().repartitionByRange(n_ranges, *_ORDER)
+        taken = messages.withColumn("taken_at", F.greatest("arrival_time", handled["arrival_time"]))
+        entries = files.rows.drop("file_size").withColumn("is_backdated", (F.col("first") < handled).eqNullSafe(True))
+        write = partial(taken.write.parquet, self.output.path_of(f"{_STAGED}/{draft}"))
+        concurrently(batch.sparkSession, write, partial(self.log.append, entries, part))
+        if self.inspect:
+            self.inspect(self._messages(draft), part)
+        self.folder.create(f"{draft}/{_SORTED_MARKER}")
+        return draft
+
+    def waiting(self, draft: str) -> list[str]:
+        """A draft's unpublished files, in the order of their ranges."""
+        names = (name for name in self.folder.children(draft) if name.endswith(".parquet"))
+        return sorted(names, key=lambda name: int(name.split("-")[1]))
+
+    def busiest_engines(self, draft: str) -> dict[str, int]:
+        """The `waiting` files, each with the most messages that one engine has in it; a lone file needs no count."""
+        loads = dict.fromkeys(self.waiting(draft), 0)
+        if len(loads) < 2:
+            return loads
+        counts = self._messages(draft).groupBy("_metadata.file_name", "dataset_id", "engine_id").count()
+        return loads | dict(counts.groupBy("file_name").max("count").collect())
+
+    def _messages(self, draft: str) -> DataFrame:
+        return self.output.spark.read.schema(_STAGED_SCHEMA).parquet(self.output.path_of(f"{_STAGED}/{draft}"))
+
+    def _last_handled(self, part: str) -> Column:
+        """The latest arrival of all earlier batches; its fields are null before the first."""
+        latest = None
+        if self.log.exists(without=part):
+            newest = "max(struct(unix_micros(last.arrival_time), last.message_id))"
+            latest = self.log.read(without=part).selectExpr(newest).first()[0]
+        arrived, message_id = (F.lit(value).cast("long") for value in latest or (None, None))
+        return F.struct(F.timestamp_micros(arrived).alias("arrival_time"), message_id.alias("message_id"))

@@ -102,7 +102,7 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(_BLOCK).take(starts).append_column("messages", pa.array(bundles))
 
 
-def _first_arrivals(messages: np.ndarray) -> np.ndarray:
+def first_arrivals(messages: np.ndarray) -> np.ndarray:
     """The first message of each cycle, in cycle order."""
     ordered = messages[np.lexsort([messages[name] for name in ("message_id", "arrived", "cycle_no")])]
     return ordered[np.unique(ordered["cycle_no"], return_index=True)[1]]
@@ -128,7 +128,7 @@ class _BlockTracker:
         for frame in frames:
             arrivals = _decode(b"".join(frame["messages"]))
             unseen = arrivals[~was_seen[arrivals["cycle_no"] - first_cycle]]
-            known = _first_arrivals(np.concatenate([known, unseen]))
+            known = first_arrivals(np.concatenate([known, unseen]))
         slots = known["cycle_no"] - first_cycle
         is_seen = was_seen.copy()
         is_seen[slots] = True

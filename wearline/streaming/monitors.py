@@ -5,26 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.columns import CHANNELS, ENGINE, PREDICTION, SENSORS
+from wearline.columns import CHANNELS, SENSORS
 from wearline.functions.scalar import null_count, utc_day
-from wearline.operators.metrics import with_error
 from wearline.session import concurrently, materialize
-from wearline.sources.store import BUCKET, MAX_PARTS, KeyedTable, MergeRule, Output
+from wearline.sources.store import MAX_PARTS, KeyedTable, MergeRule, Output
+from wearline.streaming import error_sums
 from wearline.streaming.cycle_windows import LIVE_ENGINE
 from wearline.streaming.runner import Pace, read_table_stream, run_stream
 
 _ENGINE_DAY = [*LIVE_ENGINE, "event_day"]
-# Error sums are kept per model, engine and stretch of 2 ** _STRETCH_BITS cycles.
-_STRETCH_BITS = 10
-_STRETCH = ["model_name", *ENGINE, "stretch"]
-_MONITORED = ["model_name", "dataset_id"]
-_ERROR_SUMS = {
-    "n": "count(error)",
-    "squares": "sum(error * error)",
-    "magnitudes": "sum(abs(error))",
-    "errors": "sum(error)",
-    "overestimates": "count_if(error < 0)",
-}
 
 
 def _daily_tallies(output: Output) -> KeyedTable:
@@ -92,39 +81,17 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Keep each model's accuracy per dataset current as predictions and rescorings stream in.
 
-    A rescoring withdraws the prediction it replaces. Subtracting that would leave rounding residue,
-    so the error sums of the stretches a batch touches are added up anew from `latest_predictions`.
-    Both tables are read only in the buckets of those stretches. Each bucket's sums are totalled in
-    `bucket_sums`, from which `model_accuracy` (returned) is rebuilt after each batch.
+    A rescoring withdraws the prediction it replaces, exactly. The current scorings live in the stream's
+    state, so a batch rereads no earlier prediction. It adds its changes to `exact_sums`, a few rows per
+    model and dataset, from which `model_accuracy` (returned) is rebuilt.
     """
     output = Output(spark, output_dir, "stream_error_monitor")
-    predictions = output.keyed_table(
-        "latest_predictions", PREDICTION, MergeRule(["prediction_id"]), bucket_by=_STRETCH
-    )
-    sums = output.keyed_table("error_sums", _STRETCH, bucket_by=_STRETCH)
-    bucket_sums = output.keyed_table("bucket_sums", [BUCKET, *_MONITORED])
+    sums = output.keyed_table("exact_sums", error_sums.ADDEND, MergeRule(totals={"digits": "sum"}))
     accuracy = output.table("model_accuracy")
 
-    def handle(batch: DataFrame, part: str) -> None:
-        stretch = f"shiftright(cycle_no, {_STRETCH_BITS}) AS stretch"
-        predictions.append(with_error(batch).selectExpr(*PREDICTION, stretch, "prediction_id", "error"), part)
-        stretches = predictions.read_part(part).select(_STRETCH).distinct()
-        touched = predictions.read(among=stretches).groupBy(_STRETCH)
-        sums.append(touched.agg(*(F.expr(total).alias(name) for name, total in _ERROR_SUMS.items())), part)
-        by_bucket = sums.read_buckets(sums.buckets_of(sums.read_part(part))).groupBy(BUCKET, *_MONITORED)
-        bucket_sums.append(by_bucket.agg(*(F.sum(name).alias(name) for name in _ERROR_SUMS)), part)
-        accuracy.replace(
-            bucket_sums.read()
-            .where("n > 0")
-            .groupBy(_MONITORED)
-            .agg(
-                F.sum("n").alias("n"),
-                F.expr("sqrt(sum(squares) / sum(n)) AS rmse"),
-                F.expr("sum(magnitudes) / sum(n) AS mae"),
-                F.expr("sum(errors) / sum(n) AS mean_error"),
-                F.expr("sum(overestimates) / sum(n) AS overestimate_share"),
-            )
-        )
+    def handle(changes: DataFrame, part: str) -> None:
+        sums.append(changes, part)
+        accuracy.replace(error_sums.accuracy(sums.read()))
 
-    run_stream(read_table_stream(spark, data_dir, "predictions", pace).drop("draws"), output, handle, pace)
+    run_stream(error_sums.sum_changes(read_table_stream(spark, data_dir, "predictions", pace)), output, handle, pace)
     return accuracy.read()

@@ -61,13 +61,15 @@ def start_stream(stream: DataFrame, progress_dir: str, handle: Handler, pace: Pa
     )
 
 
-def run_stream(
-    stream: DataFrame, output: Output, handle: Handler, pace: Pace, feeder: StreamingQuery | None = None
-) -> None:
-    """Run a stream to its end, keeping progress in the output folder; it also ends if its `feeder` does."""
-    query = start_stream(stream, output.path_of("stream_progress"), handle, pace)
+def run_stream(stream: DataFrame, output: Output, handle: Handler, pace: Pace) -> None:
+    """Run a stream to its end, keeping progress in the output folder."""
+    run_until_one_ends(start_stream(stream, output.path_of("stream_progress"), handle, pace))
+
+
+def run_until_one_ends(*queries: StreamingQuery) -> None:
     try:
-        while not (query.awaitTermination(1) or feeder and feeder.awaitTermination(1)):
+        while not any(query.awaitTermination(1) for query in queries):
             pass
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
