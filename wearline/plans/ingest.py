@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.columns import SUBFLEET
 from wearline.session import concurrently, materialize
-from wearline.sources import deliveries
+from wearline.sources import deliveries, standard_csv
 from wearline.sources.store import Output
 
 DATASETS = (1, 2, 3, 4)
@@ -40,6 +40,26 @@ def fleet_csv_ingest(
     return fleet
 
 
+def quoted_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = "*.csv"
+) -> DataFrame:
+    """Load a folder of standard CSV files, whose quoted fields may hold commas, quotes and line breaks.
+
+    It reads the files at any depth below `data_dir` whose names match `pattern`, and returns a row per record,
+    with an `issue` if it cannot be loaded. Writes the good records to `fleet`, divided by dataset and split,
+    and the others to `quarantine` with their file and text.
+    """
+    output = Output(spark, output_dir, "quoted_csv_ingest")
+    records = materialize(standard_csv.parse_records(standard_csv.read_records(spark, data_dir, pattern)))
+    good, bad = records.where("issue IS NULL"), records.where("issue IS NOT NULL")
+    concurrently(
+        spark,
+        lambda: output.save("fleet", good.drop("issue", "record_text"), SUBFLEET),
+        lambda: output.save_all(quarantine=bad.select("file_path", *SUBFLEET, "issue", "record_text")),
+    )
+    return records.drop(*SUBFLEET, "record_text")
+
+
 def fleet_load_errors(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None
 ) -> DataFrame:

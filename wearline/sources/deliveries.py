@@ -86,48 +86,66 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     other names are ignored.
     """
     lines = lines.where(f"{_IS_FLEET_FILE} AND btrim(line_text, {_PADDING}) != ''").distinct()
-    body = lines.where("line_no > 1")
-    matched = join_groups(body, _header_layouts(lines), ["file_path"], "left")
+    fields = "split(line_text, ',')"
+    layouts = header_layouts(lines.where("line_no = 1"), fields)
+    typed = with_typed_fields(join_groups(lines.where("line_no > 1"), layouts, ["file_path"], "left"), fields)
+    return typed.selectExpr(
+        "file_path",
+        "line_no",
+        *subfleet_in(_NAME, FILE_PATTERN),
+        *HEADERS,
+        "reason",
+        "if(reason IS NULL, NULL, line_text) AS line_text",
+    )
+
+
+def header_layouts(headers: DataFrame, fields: str, also: Sequence[str] = ()) -> DataFrame:
+    """Per file: its number of fields, and where each known column and each of `also` first stands (-1 if absent).
+
+    `fields` is SQL that divides a row of `headers` into its fields.
+    """
+    positions = array(f"int(array_position(names, '{name}')) - 1" for name in [*HEADERS.values(), *also])
+    named = headers.selectExpr("file_path", f"transform({fields}, name -> btrim(name, {_PADDING})) AS names")
+    return named.selectExpr("file_path", "size(names) AS n_fields", f"{positions} AS positions")
+
+
+def with_typed_fields(records: DataFrame, fields: str) -> DataFrame:
+    """Add to records with their file's layout the `fields`, the typed columns, and the `reason` against loading."""
     n_keys, n_values = len(_KEY_COLUMNS), len(_VALUE_COLUMNS)
-    missing = listed(f"'{spelling}'" for spelling in MISSING)
     as_key = f"if(text RLIKE r'{_WHOLE_NUMBER}', bigint(text), NULL)"
     as_number = f"""
         CASE WHEN text RLIKE r'{_DECIMAL}' THEN double(text)
-             WHEN text NOT IN ({missing}) THEN double('nan') END"""
+             WHEN NOT {is_missing("text")} THEN double('nan') END"""
     reason = f"""
         CASE WHEN NOT size(fields) <=> n_fields THEN 'field_count'
              WHEN exists(ids, id -> id IS NULL) THEN 'bad_key'
              WHEN exists(numbers, number -> NOT {is_finite("number")}) THEN 'bad_number' END"""
     steps = {
-        "fields": "split(line_text, ',')",
+        "fields": fields,
         "texts": f"transform(positions, position -> btrim(get(fields, position), {_PADDING}))",
         "ids": f"transform(slice(texts, 1, {n_keys}), text -> {as_key})",
         "numbers": f"transform(slice(texts, {n_keys + 1}, {n_values}), text -> {as_number})",
     }
     for name, step in steps.items():
         # A one-row generator keeps later filters from copying the step into every use of it.
-        matched = matched.selectExpr("*", f"explode_outer(array({step})) AS {name}")
-    return matched.selectExpr(
-        "file_path",
-        "line_no",
-        f"bigint(regexp_extract({_NAME}, r'{FILE_PATTERN}', 2)) AS dataset_id",
-        f"translate(regexp_extract({_NAME}, r'{FILE_PATTERN}', 1), 'T', 't') AS split",
+        records = records.selectExpr("*", f"explode_outer(array({step})) AS {name}")
+    return records.selectExpr(
+        "*",
         *(f"ids[{index}] AS {column}" for index, column in enumerate(_KEY_COLUMNS)),
         *(f"numbers[{index}] AS {column}" for index, column in enumerate(_VALUE_COLUMNS)),
         f"{reason} AS reason",
-        "if(reason IS NULL, NULL, line_text) AS line_text",
     )
 
 
-def _header_layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its number of fields, and where each known column stands (-1 if absent)."""
-    names = f"transform(split(line_text, ','), name -> btrim(name, {_PADDING}))"
-    positions = array(f"int(array_position(names, '{name}')) - 1" for name in HEADERS.values())
-    return (
-        lines.where("line_no = 1")
-        .selectExpr("file_path", f"{names} AS names")
-        .selectExpr("file_path", "size(names) AS n_fields", f"{positions} AS positions")
-    )
+def is_missing(text: str) -> str:
+    spellings = listed(f"'{spelling}'" for spelling in MISSING)
+    return f"({text} IN ({spellings}))"
+
+
+def subfleet_in(name: str, pattern: str) -> list[str]:
+    """SQL for the `dataset_id` and `split` that the two groups of `pattern` find in `name`; null without a match."""
+    split, dataset = (f"nullif(regexp_extract({name}, r'{pattern}', {group}), '')" for group in (1, 2))
+    return [f"bigint({dataset}) AS dataset_id", f"translate({split}, 'T', 't') AS split"]
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
