@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from tests.comparison import physical_plan
 from tests.conftest import configured
-from wearline.session import TABLE_BUCKETS, shared_folder, small_table
+from tests.work import recorded_work
+from wearline.session import shared_folder, small_table
 from wearline.sources.store import GRACE_COMMITS, KeyedTable, MergeRule, Table
 
 
@@ -40,20 +41,16 @@ def test_a_writer_retires_only_its_own_superseded_folders(spark, tmp_path):
     assert contents(table.read()) == [(GRACE_COMMITS + 3, "this run")]
 
 
-def test_reading_one_key_touches_only_its_bucket(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], bucket_by=["k"], max_parts=1)
-    with configured(spark, {TABLE_BUCKETS.key: 3}):
-        table.replace(pairs(spark, *((k, "base") for k in range(30))))
+def test_reading_a_few_keys_skips_the_pages_of_the_others(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["k"], is_sorted=True, max_parts=1)
+    with configured(spark, {"parquet.page.row.count.limit": 100}):
+        table.replace(spark.range(30_000).selectExpr("id * 7 % 30000 AS k", "md5(string(id)) AS v"))
     for number in range(5):
         table.append(pairs(spark, (7, f"update {number}"), (number, "other")), f"batch-{number}")
-    wanted = pairs(spark, (7, "")).select("k")
-    (bucket,) = table.buckets_of(wanted)
-    others = [file for file in tmp_path.glob("*/bucket=*/*.parquet") if file.parent.name != f"bucket={bucket}"]
-    assert len({file.parent.name for file in others}) == 2
-    # The files of all other buckets are deliberately corrupted for the test.
-    for file in others:
-        file.write_text("unreadable")
-    assert contents(table.read(among=wanted)) == [(7, "update 4")]
+    with recorded_work(spark, tmp_path) as work:
+        rows = contents(table.read(among=pairs(spark, (7, ""), (29_000, ""), (40_000, "")).select("k")))
+    assert [k for k, _ in rows] == [7, 29_000] and rows[0] == (7, "update 4")
+    assert 0 < work.records_read < 500
 
 
 def test_copies_are_reduced_on_writing_and_merged_by_one_join(spark, tmp_path):

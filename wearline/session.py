@@ -33,8 +33,6 @@ SEGMENT_BITS = Setting("spark.wearline.segmentBits", 12)
 BROADCAST_BYTES = Setting("spark.wearline.broadcastBytes", 32 << 20)
 # The most rows of one key that go to one task; a key with more is hot and is spread over many.
 HOT_KEY_ROWS = Setting("spark.wearline.hotKeyRows", 200_000)
-# How many buckets a new table gets that is read a few keys at a time. Raise it with the size of the fleet.
-TABLE_BUCKETS = Setting("spark.wearline.tableBuckets", 16)
 
 # What `build_session` sets. Jobs give the same results in any session; these make them cheaper.
 SESSION_DEFAULTS = {

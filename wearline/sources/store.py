@@ -9,27 +9,29 @@ earlier runs wrote is never touched; expiring that is left to the storage's rete
 from __future__ import annotations
 
 import json
+import operator
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.functions.scalar import listed
 from wearline.operators.groups import join_groups, latest
-from wearline.session import TABLE_BUCKETS, concurrently, materialize, new_folder
+from wearline.session import concurrently, materialize, new_folder
 from wearline.sources.files import Folder
 
-BUCKET = "bucket"
 COMMIT = "commit"
 MAX_PARTS = 32
 # A superseded folder stays for this many more commits, so that readers who have begun can finish.
 GRACE_COMMITS = 8
 # A snapshot supersedes everything before it, and a digest all earlier parts but the snapshot.
 _SNAPSHOT, _DIGEST = "snapshot", "digest"
+# A read of some keys tells the scan at most this many ranges of them.
+_KEY_RANGES = 32
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_COMMITTED"
 _FOLDER_NAME = re.compile(rf"{COMMIT}=(?P<number>\d{{10}})-(?P<part>[\w-]+)", re.ASCII)
@@ -193,7 +195,7 @@ class KeyedTable(Table):
     """A table with one row per key, where appending is an upsert that writes only the new rows.
 
     Rows of one key are merged by `rule`, within a part as it is written and across parts as they are
-    read. With `bucket_by`, some of the keys, rows are stored by a column `bucket`, a hash of those.
+    read. If it `is_sorted`, each part is stored in key order, so that a read of a few keys skips most of it.
     """
 
     def __init__(
@@ -203,65 +205,41 @@ class KeyedTable(Table):
         keys: Sequence[str],
         rule: MergeRule = MergeRule(),
         partition_by: Sequence[str] = (),
-        bucket_by: Sequence[str] = (),
+        is_sorted: bool = False,
         max_parts: int = MAX_PARTS,
         dictionary: bool = True,
     ):
-        super().__init__(spark, path, [*partition_by, BUCKET] if bucket_by else partition_by, max_parts, dictionary)
-        self.keys, self.rule, self.bucket_by = list(keys), rule, list(bucket_by)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, one per key, the whole table."""
-        super().replace(self._bucketed(rows))
+        super().__init__(spark, path, partition_by, max_parts, dictionary)
+        self.keys, self.rule, self.is_sorted = list(keys), rule, is_sorted
 
     def append(self, rows: DataFrame, part: str) -> None:
         """Upsert `rows`. Under the default rule, which cannot choose among them, their keys must differ."""
         if self.rule != MergeRule():
             rows = self._combined(rows.withColumn(COMMIT, F.lit(part)))
-        super().append(self._bucketed(rows), part)
+        super().append(rows, part)
 
-    def read(self, without: str | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those that match it on its (key) columns.
+    def read(self, without: str | None = None, among: DataFrame | None = None, since: str | None = None) -> DataFrame:
+        """The current rows; with `among`, only those that match one of its rows on its (key) columns.
 
-        If these include `bucket_by`, only the buckets that can hold such rows are read.
+        In the column `since`, if named, any value from that row's on matches.
         """
         live = self._live_folders(without)
         if among is None:
-            return self._current(live).drop(BUCKET)
+            return self._current(live)
         among = materialize(among)
-        is_near = F.lit(True)
-        if self.bucket_by and set(self.bucket_by) <= set(among.columns):
-            is_near = F.col(BUCKET).isin(self.buckets_of(among))
+        equal = [name for name in self.keys if name in among.columns and name != since]
+        is_near = _within_ranges(among, equal, since)
 
         def matching(rows: DataFrame) -> DataFrame:
-            return join_groups(rows.where(is_near), among, among.columns, "left_semi").select(rows.columns)
-
-        return self._current(live, matching).drop(BUCKET)
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets in which the keys of `rows` lie."""
-        return [row[0] for row in rows.selectExpr(self._bucket(self._n_buckets())).distinct().collect()]
-
-    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
-        """The current rows of some buckets, with their `bucket`."""
-        return self._current(self._live_folders(), lambda rows: rows.where(F.col(BUCKET).isin(buckets)))
+            if since is None:
+                return join_groups(rows.where(is_near), among, equal, "left_semi").select(rows.columns)
+            bounded = join_groups(rows.where(is_near), among.groupBy(equal).agg(F.min(since).alias("_since")), equal)
+            return bounded.where(F.col(since) >= F.col("_since")).select(rows.columns)
 
-    def _n_buckets(self) -> int:
-        """Chosen by the session when the table is first written, and then kept with its schema."""
-        folder = next(iter(self._live_folders().values()), None)
-        return self._schema(folder)[BUCKET].metadata["n_buckets"] if folder else TABLE_BUCKETS.of(self.spark)
-
-    def _bucket(self, n_buckets: int) -> str:
-        return f"int(pmod(xxhash64({listed(self.bucket_by)}), {n_buckets}))"
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        if not self.bucket_by:
-            return rows
-        n_buckets = self._n_buckets()
-        return rows.select("*", F.expr(self._bucket(n_buckets)).alias(BUCKET, metadata={"n_buckets": n_buckets}))
+        return self._current(live, matching)
 
     def _commit(self, rows: DataFrame, part: str) -> None:
-        super()._commit(rows.hint("rebalance", BUCKET) if self.bucket_by else rows, part)
+        super()._commit(rows.orderBy(self.keys) if self.is_sorted else rows, part)
 
     def _current(
         self, live: dict[str, str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -279,6 +257,18 @@ class KeyedTable(Table):
         return _shaped_like(scanned, self.rule.reduce(scanned, self.keys))
 
 
+def _within_ranges(wanted: DataFrame, keys: list[str], since: str | None) -> Column:
+    """A condition of bounded size that all `wanted` keys meet, and that a scan can test on Parquet statistics."""
+    ranges = wanted.repartitionByRange(_KEY_RANGES, *keys).withColumn("_range", F.spark_partition_id())
+    lows = F.struct(*(F.min(name).alias(name) for name in [*keys, *filter(None, [since])]))
+    highs = F.struct(*(F.max(name).alias(name) for name in keys))
+    is_near = F.lit(False)
+    for _, low, high in ranges.groupBy("_range").agg(lows, highs).collect():
+        bounds = [F.col(name) >= value for name, value in low.asDict().items()]
+        is_near |= reduce(operator.and_, [*bounds, *(F.col(name) <= high[name] for name in keys)])
+    return is_near
+
+
 def _shaped_like(scanned: DataFrame, rows: DataFrame) -> DataFrame:
     """`rows` with the table's own columns and their metadata, which merging loses."""
     columns = scanned.drop(COMMIT).schema
