@@ -3,11 +3,13 @@ from __future__ import annotations
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, patchwork, prose, with_clashes
-from wearline.llm import quality
+from wearline.llm import jobs, quality
+from wearline.sources.tables import table_path
 
 
 def starred(seed: int) -> str:
@@ -42,7 +44,7 @@ def test_limits_follow_the_group_and_small_groups_borrow_them(session):
 
 
 def test_merged_sketches_give_the_quartiles_of_all_documents(spark):
-    rules = quality.QualityRules([quality.Signal("size", "n_words", 0.0, two_sided=True)], reach=0)
+    rules = quality.QualityRules([quality.Signal("size", "n_words", two_sided=True)], reach=0)
     sizes = np.random.default_rng(0).integers(20, 2000, 200).tolist()
     measured = spark.createDataFrame([("aa", "s", n, False) for n in sizes], "lang source n_words base_failed".split())
     halves = [quality.sketch_signals(measured.where(f"n_words % 2 = {n}"), rules) for n in (0, 1)]
@@ -51,6 +53,35 @@ def test_merged_sketches_give_the_quartiles_of_all_documents(spark):
     assert tuple(row.limits["size"]) == pytest.approx(exact, rel=rules.accuracy)
 
 
+def test_groups_with_one_median_and_different_spreads_get_different_limits(spark):
+    steps = {"narrow": 1, "wide": 10}
+    rows = [("aa", source, 1000, 500 + step * n, False) for source, step in steps.items() for n in range(-20, 21)]
+    rows += [("aa", source, 1000, 650, False) for source in steps]
+    measured = spark.createDataFrame(rows, "lang source n_words n_symbols base_failed".split())
+    judged = quality.judge_quality(measured, quality.QualityRules(quality.SIGNALS[1:2]))
+    assert [(row.source, row.n_symbols) for row in judged.where("NOT kept").collect()] == [("narrow", 650)]
+
+
+def test_verdicts_are_those_of_exact_quantiles_within_the_accuracy_of_the_sketch(spark, small_dir):
+    rules, docs = quality.QualityRules(), pd.read_parquet(table_path(small_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    docs[counts] = list(map(brute_force.quality_measures, docs.text))
+    docs["n_echoes"] = [sum(a == b for a, b in pairwise(brute_force.words_of(text))) for text in docs.text]
+    docs = docs.query("n_words >= 20 and 100 * n_repeat_words <= 30 * n_words").set_index("doc_id")
+    surely_in, surely_out = (pd.Series(flag, docs.index) for flag in (True, False))
+    for (lang, _), own in docs.groupby(["lang", "source"]):
+        peers = next(rows for rows in (own, docs[docs.lang == lang], docs) if len(rows) >= rules.min_documents)
+        for signal in rules.signals:
+            sketched = peers.eval(f"{signal.expression} + {signal.step}")
+            lower, upper = np.quantile(sketched, [0.25, 0.75], method="inverted_cdf")
+            values, slack = own.eval(signal.expression), (1 + 2 * rules.reach) * rules.accuracy * upper
+            excess = np.maximum(values - upper, lower - values if signal.two_sided else -np.inf)
+            surely_in[own.index] &= excess < rules.reach * (upper - lower) - slack
+            surely_out[own.index] |= excess > rules.reach * (upper - lower) + slack
+    kept = jobs.quality_verdicts(spark, small_dir).toPandas().set_index("doc_id").kept[docs.index]
+    assert kept[surely_in].all() and not kept[surely_out].any() and (surely_in | surely_out).mean() > 0.97
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_without_a_usable_document_nothing_is_kept(spark, texts):
     judged = quality.judge_quality(quality.measure_quality(documents(spark, enumerate(texts))))

@@ -3,7 +3,7 @@
 Every document is measured once. A logarithmic-bucket quantile sketch (Masson, Rim and Lee, 2019) is
 kept per signal, language and source; being plain counts, sketches merge by addition, across tasks and
 across groups alike. A document is kept if each signal lies within fences drawn around its group's
-quartiles, so a group of uniformly good documents loses none.
+quartiles, at a distance that the group's own spread sets. So a group of uniformly good documents loses next to none.
 """
 
 from __future__ import annotations
@@ -39,21 +39,22 @@ _GROUP = ["lang", "source"]
 class Signal:
     """A SQL expression over the measures that is not negative, and suspicious when unusually high.
 
-    `resolution` is the least spread assumed between the quartiles, which coincide where a signal is
-    nearly always zero. A `two_sided` signal is also suspicious when unusually low.
+    A rate of rare events is zero in most documents, and so would be its quartiles. It is therefore sketched
+    with one event added to each document, and `step` is SQL for what that adds. A `two_sided` signal is also
+    suspicious when unusually low.
     """
 
     name: str
     expression: str
-    resolution: float
+    step: str = "0"
     two_sided: bool = False
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars / n_words", 0.5, two_sided=True),
-    Signal("symbol_rate", "n_symbols / n_words", 0.03),
-    Signal("duplicate_line_rate", "n_dup_lines / n_words", 0.01),
-    Signal("echo_rate", "n_echoes / n_words", 0.1),
+    Signal("word_length", "word_chars / n_words", two_sided=True),
+    Signal("symbol_rate", "n_symbols / n_words", "1 / n_words"),
+    Signal("duplicate_line_rate", "n_dup_lines / n_words", "1 / n_words"),
+    Signal("echo_rate", "n_echoes / n_words", "1 / n_words"),
 )
 
 
@@ -80,8 +81,9 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     """`docs` with counts of their `text` and the verdict of the base rules; null counts as empty.
 
     Adds or replaces `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an
-    earlier line), `n_repeat_words` (words in an 8-word window that the text holds twice), `n_echoes`
-    (words equal to the word before) and `base_failed` (under 20 words, or over 30% of them repeated).
+    earlier line), `n_repeat_words` (words in an 8-word window that the text holds twice), `n_echoes` (words
+    equal to the word before) and `base_failed` (under 20 words, or over 30% of them repeated). An empty table
+    gives no rows. A text is held whole in one worker, however long it is.
     """
     measured = add_columns(docs, {"text": F.col("text")}, _measures, _MEASURES)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
@@ -93,7 +95,7 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
 
     The union of two such tables is the sketch of both corpora together.
     """
-    values = ", ".join(f"'{signal.name}', double({signal.expression})" for signal in rules.signals)
+    values = ", ".join(f"'{signal.name}', double(({signal.expression}) + ({signal.step}))" for signal in rules.signals)
     bucket = F.ceil(F.log(F.greatest("value", F.lit(_SMALLEST_VALUE))) / math.log(rules.growth))
     return (
         measured.where("NOT base_failed")
@@ -119,7 +121,7 @@ def fit_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     )
     fences = F.lit(None)
     for signal in rules.signals:
-        margin = rules.reach * F.greatest(chosen["upper"] - chosen["lower"], F.lit(signal.resolution))
+        margin = rules.reach * (chosen["upper"] - chosen["lower"])
         low = chosen["lower"] - margin if signal.two_sided else F.lit(0.0)
         fence = F.struct(low.alias("low"), (chosen["upper"] + margin).alias("high"))
         fences = F.when(F.col("signal") == signal.name, fence).otherwise(fences)
@@ -154,7 +156,10 @@ def judge_quality(
 
 
 def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of `docs` that are kept, unchanged. The texts are read twice and never shuffled."""
+    """The rows of `docs` that are kept, unchanged. The texts are read twice and never shuffled.
+
+    An empty table gives no rows. A text is held whole in one worker, however long it is.
+    """
     rows = docs.select("text", *_GROUP, F.struct("*").alias("original"))
     return judge_quality(measure_quality(rows), rules).where("kept").select("original.*")
 
