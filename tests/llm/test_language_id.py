@@ -1,9 +1,16 @@
 from __future__ import annotations
 
+from collections import Counter
+
+import numpy as np
+import pandas as pd
 import pytest
+import regex
 
 from tests.llm.corpora import SYLLABLES, assert_clashes_survive, documents, prose, with_clashes
-from wearline.llm.language_id import filter_languages, fit_language_model, identify_languages
+from wearline.llm import jobs
+from wearline.llm.language_id import UNSEEN_FREQUENCY, filter_languages, fit_language_model, identify_languages
+from wearline.sources.tables import table_path
 
 
 @pytest.fixture(scope="module")
@@ -38,10 +45,40 @@ def test_odd_rows(spark, model):
     assert sorted((row.doc_id, row.score) for row in kept) == [(5, "score"), (6, "score")]
 
 
-def test_the_sample_and_the_model_are_bounded(spark):
+def test_the_sample_is_bounded(spark):
     docs = documents(spark, [(n, "abcdefghij"[n] * 3, "aa") for n in range(10)])
     assert fit_language_model(docs, max_documents=4, max_order=0).table.num_rows == 4
-    assert fit_language_model(documents(spark, [(0, prose(0, 999), "aa")]), max_features=120).table.num_rows <= 120
+
+
+def test_every_word_is_kept_however_many_other_labels_there_are(spark):
+    text = prose(0, 300_000) + " rarity"
+    rows = [(0, text, "aa"), *((n, "word", f"label {n}") for n in range(1, 1200))]
+    table = fit_language_model(documents(spark, rows)).table.to_pandas()
+    assert len(table.query("lang == 'aa' and order == 0")) == len(set(text.split())) and table.lang.nunique() == 1200
+
+
+def test_the_job_scores_as_a_plain_backoff_does(spark, tiny_dir):
+    def features(word: str, order: int) -> list[str]:
+        padded = f" {word} " if order > 1 else word
+        return [padded[at : at + order] for at in range(len(padded) - order + 1)] if order else [word]
+
+    def gains(word: str) -> np.ndarray:
+        for order, table in tables.items():
+            if known := [table[feature] for feature in features(word, order) if feature in table]:
+                return np.mean(known, axis=0)
+        return np.zeros(len(languages))
+
+    docs = pd.read_parquet(table_path(tiny_dir, "documents"))
+    rows = jobs.language_predictions(spark, tiny_dir).toPandas().merge(docs)
+    rows["words"] = [regex.findall(r"[\p{L}\p{M}]+", text.lower()) for text in rows.text]
+    learned = rows[~rows.held_out].drop_duplicates(["lang", "text"]).groupby("lang").words.sum()
+    languages, tables = learned.index, {}
+    for order in (0, 5, 4, 3, 2, 1):
+        counts = pd.DataFrame({x: Counter(f for word in learned[x] for f in features(word, order)) for x in languages})
+        tables[order] = dict(zip(counts.index, np.log1p(counts.fillna(0) / counts.sum() / UNSEEN_FREQUENCY).values))
+    for row in rows[rows.held_out & rows.words.astype(bool)].itertuples():
+        odds = np.exp(np.mean([gains(word) for word in row.words], axis=0))
+        assert (row.lang_pred, row.score) == (languages[odds.argmax()], pytest.approx(odds.max() / odds.sum()))
 
 
 def test_without_training_rows_every_text_is_undetermined(spark):

@@ -18,16 +18,15 @@ from pyspark.sql import functions as F
 
 from wearline.llm import ragged
 from wearline.llm.dataflow import add_columns, map_slices
-from wearline.operators.groups import measure, top_per_group
+from wearline.operators.groups import join_groups, measure, top_per_group
 from wearline.session import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 # The order under which whole words are stored, beside the n-grams of order 1 and up.
 _WORD = 0
-# Features rarer than one in this many are never kept.
-_RAREST = 200_000
+# The frequency assumed for a feature that a language has not shown. It is added to every frequency.
+UNSEEN_FREQUENCY = 2e-6
 # Spark cuts groups to their first rows before the shuffle only up to this many.
 _STRATUM_ROWS = 1000
 _LETTER = regex.compile(r"\p{L}")
@@ -138,38 +137,33 @@ class LanguageModel:
         return np.array([text_totals(n) for n in range(len(self.languages))]) / np.maximum(n_words, 1)
 
 
-def fit_language_model(
-    labelled: DataFrame, max_documents: int = 2000, max_order: int = 5, max_features: int = 4_000_000
-) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, max_documents: int = 2000, max_order: int = 5) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have both.
 
     Each language is fitted on at most `max_documents` distinct whole texts, chosen by a hash of the
-    text. Rare features are left out, so that the model never holds more than `max_features`.
+    text. That bounds the model. It keeps all their features, so no language depends on the others.
     """
     texts = labelled.select("text", "lang", F.xxhash64("text").alias("digest")).dropna()
     n_strata = math.ceil(max_documents / _STRATUM_ROWS)
     digests = texts.select("lang", "digest", F.pmod("digest", F.lit(n_strata)).alias("stratum")).distinct()
     chosen = measure(top_per_group(digests, ["lang", "stratum"], ["digest"], max_documents // n_strata))
-    n_languages = chosen.rows.select("lang").distinct().count()
-    if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {n_languages} values; at most {MAX_LANGUAGES} languages can be learned")
 
     sample = texts.join(chosen.for_join(), ["lang", "digest"], "left_semi").select("text", "lang").distinct()
     sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     counts = map_slices(sample, partial(_count, max_order=max_order), "lang string, order int, hash long, n long")
     counts = materialize(counts.groupBy("lang", "order", "hash").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang", "order").agg(F.sum("n").alias("total"))
-    rarest = min(_RAREST, max_features // (max(n_languages, 1) * (max_order + 1)))
-    kept = counts.join(F.broadcast(totals), ["lang", "order"]).where(f"n * {rarest} >= total")
-    gain = f"float(1 + ln(n * {rarest} / total)) AS gain"
-    return LanguageModel(kept.selectExpr("lang", "order", "hash", gain).toArrow())
+    shares = join_groups(counts, totals, ["lang", "order"])
+    gain = f"float(log1p(n / total / {UNSEEN_FREQUENCY}D)) AS gain"
+    return LanguageModel(shares.selectExpr("lang", "order", "hash", gain).toArrow())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs` with `lang_pred` and its `score` from 0 to 1, replacing any such columns.
 
-    Only the whole `text` is read, so repeated rows agree. A text that is null or has no letter is `und`
-    with score 0, as is every text if no language was learned. Ties go to the first language by name.
+    Only the whole `text` is read, so repeated rows agree. A text that is null or has no letter is `und` with
+    score 0, as is every text if no language was learned. Ties go to the first language by name. An empty table
+    gives no rows. A text is held whole in one worker, however long it is.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.table)
     return add_columns(docs, {"text": F.col("text")}, _Predictor(shared), "lang_pred string, score double")
