@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, patchwork, prose, with_clashes
-from wearline.llm import ragged
+from wearline.llm import ragged, substring_dedup
 from wearline.llm.fm_index import FmIndex
 from wearline.llm.passages import Windows
 from wearline.llm.substring_dedup import remove_repeated_passages
@@ -62,6 +62,18 @@ def test_shared_passages_and_many_copies(session):
     assert_matches_brute_force(session, texts, 13)
 
 
+def test_floods_of_copies_and_of_one_phrase_go_through_the_index(crowded, monkeypatch):
+    notice = [f"{prose(n, 3)} {prose(0, 20, 'bb')} {prose(-n, 2)}" for n in range(250)]
+    # These words differ only in their last letters, so all their anchors collide.
+    alike = [" ".join(f"identifier{n % 150:03d}{k:02d}" for k in range(14)) for n in range(170)]
+    assert_matches_brute_force(crowded, notice + alike, 13)
+
+    statistics = FmIndex.matching_statistics
+    monkeypatch.setattr(substring_dedup, "FmIndex", type("Blind", (FmIndex,), {}))
+    substring_dedup.FmIndex.matching_statistics = lambda *arguments: 0 * statistics(*arguments)
+    assert remove_repeated_passages(documents(crowded, enumerate(notice))).where("n_removed > 0").isEmpty()
+
+
 def test_a_very_long_text_and_the_exact_threshold(spark):
     words = prose(0, 150_000).split()
     texts = [words, ["x", *words[50:62], "x"], ["x", *words[50:63], "x"], [*words[:70_000], "x", *words[70_001:]]]

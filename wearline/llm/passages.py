@@ -50,10 +50,11 @@ ShardKernel = Callable[[pa.Table], Sequence[pa.Array | np.ndarray]]
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of `length` units, as read by `units`, anchored by runs of two fifths of that length."""
+    """Windows of `length` units, as read by `units`, anchored by runs of some fifths of that length."""
 
     units: type[ragged.Bytes]
     length: int
+    anchor_fifths: int = 2
 
     def __post_init__(self) -> None:
         if not 1 <= self.length <= 1 << 15:
@@ -61,7 +62,7 @@ class Windows:
 
     @property
     def anchor_length(self) -> int:
-        return max(1, 2 * self.length // 5)
+        return min(max(1, self.anchor_fifths * self.length // 5), self.length)
 
     @property
     def n_choices(self) -> int:
@@ -148,17 +149,35 @@ def search_shards(
 
     A shard is crowded when very common text gives it more passages than the hot-key limit.
     """
+    sizes = bundles.groupBy("shard").agg(F.sum(F.size("start")).alias("size"))
+    crowded = measure(sizes.where(F.col("size") > HOT_KEY_ROWS.of(bundles.sparkSession)))
+    if not crowded["n_rows"]:
+        return map_shards(bundles, kernel, schema)
+    usual, rest = (bundles.join(crowded.for_join(), "shard", how) for how in ("left_anti", "left_semi"))
+    return map_shards(usual, kernel, schema).unionByName(if_crowded(rest))
+
+
+def map_shards(bundles: DataFrame, kernel: ShardKernel, schema: str) -> DataFrame:
     fields = arrow_schema(schema)
 
     def search(shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches([to_batch(kernel(shard), fields)])
 
-    sizes = bundles.groupBy("shard").agg(F.sum(F.size("start")).alias("size"))
-    crowded = measure(sizes.where(F.col("size") > HOT_KEY_ROWS.of(bundles.sparkSession)))
-    if not crowded["n_rows"]:
-        return bundles.groupBy("shard").applyInArrow(search, schema)
-    usual, rest = (bundles.join(crowded.for_join(), "shard", how) for how in ("left_anti", "left_semi"))
-    return usual.groupBy("shard").applyInArrow(search, schema).unionByName(if_crowded(rest))
+    return bundles.groupBy("shard").applyInArrow(search, schema)
+
+
+def single_passages(bundles: DataFrame, windows: Windows) -> DataFrame:
+    """One row per passage of `bundles`: its `content`, its `start` and its owners."""
+    listed = bundles.drop("shard", "content", "length").schema
+
+    def unbundle(batch: pa.RecordBatch) -> list[pa.Array | np.ndarray]:
+        bounds = ragged.offsets_of(ragged.flat(batch["length"]))
+        content = windows.units(batch["content"]).slices(bounds[:-1], bounds[1:])
+        return [content, *(ragged.flat(batch[name]) for name in listed.names)]
+
+    typed = (f"{field.name} {field.dataType.elementType.simpleString()}" for field in listed)
+    schema = ", ".join(["content binary", *typed])
+    return map_slices(bundles.select("content", "length", *listed.names), unbundle, schema)
 
 
 def first_occurrences(bundles: DataFrame, windows: Windows, order: str) -> DataFrame:

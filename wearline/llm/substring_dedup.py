@@ -7,43 +7,79 @@ their matching statistics against earlier documents, and reports the intervals t
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearline.llm import passages, ragged
 from wearline.llm.dataflow import KEY, Scratch
 from wearline.llm.fm_index import FmIndex
+from wearline.operators.groups import join_groups
 from wearline.session import materialize
 
 _STRETCH_WINDOWS = 1 << 16
+_INTERVALS = "doc_key long, version long, start long, end long"
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """Remove from each `text` the runs of at least `min_words` words that a smaller `doc_id` also has.
 
-    Words are compared unchanged, white space is ignored, and runs are judged on the input. Adds or
-    replaces `n_words`, `n_removed`, `removed_spans` (half-open word ranges) and `kept_text`, in which
-    everything else stands as written. Null text is empty. Rows that share an id take nothing from each
-    other, and rows without an id count as having the largest.
+    Words are compared unchanged, white space is ignored, and runs are judged on the input. Adds or replaces
+    `n_words`, `n_removed`, `removed_spans` (half-open word ranges) and `kept_text`, in which everything else
+    stands as written. Null text is empty. Rows that share an id take nothing from each other, and rows without
+    an id count as having the largest. An empty table gives no rows. A text is held whole in one worker, however
+    long it is.
     """
     windows = passages.Windows(ragged.Words, min_words)
-
-    def one_by_one(bundles: DataFrame) -> DataFrame:
-        repeats = passages.first_occurrences(bundles, windows, "doc_key").where("first < doc_key")
-        return repeats.selectExpr(*KEY, "start", f"start + {min_words} AS end")
-
     with Scratch(docs.sparkSession, "passages") as scratch:
         stretches = passages.suspect_stretches(docs, windows, _STRETCH_WINDOWS, scratch)
-        bundles = passages.deal_passages(stretches, windows, passages.count_shards(stretches, windows))
-        search = partial(_matched_intervals, min_words=min_words)
-        intervals = passages.search_shards(bundles, search, passages.SPAN_SCHEMA, one_by_one)
+        intervals = _repeated_intervals(stretches, windows, scratch).withColumn("version", F.col("version").cast("int"))
         spans = materialize(scratch.store(passages.spans_by_document(intervals)))
     return passages.remove_spans(docs, spans, ragged.Words, "n_words", "kept_text string")
 
 
+def _repeated_intervals(stretches: DataFrame, windows: passages.Windows, scratch: Scratch) -> DataFrame:
+    """Rows of _INTERVALS for what the stretches share with those of a smaller `doc_key`."""
+    bundles = passages.deal_passages(stretches, windows, passages.count_shards(stretches, windows))
+    search = partial(_matched_intervals, min_words=windows.length)
+    return passages.search_shards(bundles, search, _INTERVALS, partial(_in_crowded_shards, windows, scratch))
+
+
+def _in_crowded_shards(windows: passages.Windows, scratch: Scratch, bundles: DataFrame) -> DataFrame:
+    """`_repeated_intervals` for the shards that very common text overfills.
+
+    Equal passages are reduced to two stand-ins, since all documents after a passage's first fare as its last
+    does. The stand-ins are dealt to new shards by longer anchors, which part passages that only share a phrase.
+    """
+    copies = passages.single_passages(bundles, windows)
+    ends = copies.groupBy("content").agg(F.min("doc_key").alias("first"), F.max("doc_key").alias("last"))
+    distinct = scratch.store(ends.withColumn("passage", F.monotonically_increasing_id()))
+    owners = "explode(array_distinct(array(first, last))) AS doc_key", "passage AS version"
+    stand_ins = distinct.selectExpr("content", "0L AS start", *owners)
+    if windows.n_choices > 1:
+        found = _repeated_intervals(stand_ins, replace(windows, anchor_fifths=2 * windows.anchor_fifths), scratch)
+    else:
+        found = _in_shards_by_content(stand_ins, windows)
+
+    by_passage = found.groupBy(F.col("version").alias("passage"))
+    verdicts = by_passage.agg(F.expr("collect_list(struct(doc_key, start, end)) AS found")).join(distinct, "passage")
+    own = "explode(filter(found, each -> each.doc_key = if(doc_key = first, first, last))) AS own"
+    matched = join_groups(copies, verdicts, ["content"]).selectExpr(*KEY, "start", own)
+    return matched.selectExpr(*KEY, "start + own.end AS end", "start + own.start AS start")
+
+
+def _in_shards_by_content(singles: DataFrame, windows: passages.Windows) -> DataFrame:
+    """`_repeated_intervals` of single windows. Anchors see only how words begin, so whole contents are hashed."""
+    shard = F.pmod(F.xxhash64("content"), F.lit(passages.count_shards(singles, windows))).alias("shard")
+    rows = singles.withColumn("length", F.lit(windows.length))
+    bundles = rows.select("content", shard, *(F.array(name).alias(name) for name in ["start", "length", *KEY]))
+    return passages.map_shards(bundles, partial(_matched_intervals, min_words=windows.length), _INTERVALS)
+
+
 def _numbered_words(texts: pa.ChunkedArray) -> np.ndarray:
     """A 32-bit number for each word of the texts; only equal words share one."""
     return ragged.distinct(ragged.Words(texts).array())[1].astype(np.int32)
