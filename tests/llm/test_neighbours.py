@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import with_clashes
-from wearline.llm.neighbours import HashTables, nearest_neighbours
+from wearline.llm.hash_tables import HashTables
+from wearline.llm.neighbours import fit_hash_tables, nearest_neighbours
 from wearline.session import small_table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -38,6 +39,25 @@ def test_recall_against_brute_force_and_exact_scores(spark):
     assert n_hits >= 0.93 * 1000
 
 
+@pytest.mark.parametrize(("n_vectors", "most"), [(4000, 0.05), (40_000, 0.01)])
+def test_on_clustered_vectors_few_rows_are_candidates(spark, n_vectors, most):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(n_vectors // 40, 64)).repeat(40, axis=0) + 0.3 * random.normal(size=(n_vectors, 64))
+    tables = fit_hash_tables(small_table(spark, enumerate(vectors), SCHEMA).select("embedding", "vec_id"), n_vectors)
+    homes, queries = tables.buckets(vectors), vectors[:: n_vectors // 40]
+    candidates = np.array([np.isin(homes, probes).any(axis=1) for probes in tables.probes(queries)])
+    nearest = np.array([np.argsort(np.linalg.norm(vectors - query, axis=1))[1:11] for query in queries])
+    assert np.take_along_axis(candidates, nearest, axis=1).mean() >= 0.9 and candidates.mean() < most
+
+
+def test_vectors_of_a_rarer_length_get_their_neighbours(spark):
+    usual = [(n, [1.0, float(n)]) for n in range(30)]
+    rarer = [(100 + n, [1.0, 0.0, float(n * n)]) for n in range(5)]
+    rows = small_table(spark, [*usual, *rarer, (200, [7.0]), (201, [9.0])], SCHEMA)
+    found = nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), k=2).drop("rank")
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1), (0, 2, 2), (100, 101, 1), (100, 102, 4), (200, 201, 2)]
+
+
 def test_a_flood_of_copies_ties_to_the_smallest_ids(session):
     records = [(n, [1.0, 2.0]) for n in range(60)] + [(n, [1.0, 2.0 + n / 100]) for n in range(60, 80)]
     rows = small_table(session, records, SCHEMA)

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,63 +19,17 @@ from pyspark.sql import functions as F
 
 from wearline.llm import ragged
 from wearline.llm.dataflow import arrow_schema, map_slices, to_batch
-from wearline.operators.groups import join_groups, top_per_group
+from wearline.llm.hash_tables import HashTables, cheapest_tables
+from wearline.operators.groups import join_groups, measure, top_per_group
 from wearline.session import HOT_KEY_ROWS, materialize, small_table
 
 _HITS = "query_id long, vec_id long, score double"
-# A slot starts this many times as wide as the usual distance to a neighbour.
-_WIDTH_FACTOR = 2.0
-_WIDTH_GROWTH = 1.2
-_LAST_SLOT = 2.0**52
+_WIDTH_GROWTH = 1.03
 _QUERIES_AT_ONCE = 64
 # Vectors are wide rows, so a task takes this many times fewer of them than the hot-key limit allows.
 _VECTOR_WEIGHT = 10
 
 
-@dataclass(frozen=True)
-class HashTables:
-    """Projections shaped (tables, hashes, dimensions), their slot `width`, and the probes per table."""
-
-    directions: np.ndarray
-    shifts: np.ndarray
-    weights: np.ndarray
-    width: float = 1.0
-    n_probes: int = 1
-
-    @classmethod
-    def random(cls, n_tables: int, n_hashes: int, n_dimensions: int, seed: int) -> HashTables:
-        random, shape = np.random.default_rng(seed), (n_tables, n_hashes)
-        weights = random.integers(-(1 << 63), 1 << 63, (n_tables, n_hashes + 1))
-        return cls(random.normal(size=(*shape, n_dimensions)), random.random(shape), weights)
-
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Shaped (vectors, tables). A bucket is a weighted sum of its slots, modulo 2 ** 64."""
-        slots = np.floor(self._places(vectors)).astype(np.int64)
-        return (slots * self.weights[:, :-1]).sum(axis=2) + self.weights[:, -1]
-
-    def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """The buckets to visit, shaped (vectors, tables, probes), the most promising first.
-
-        A perturbation moves some slots by one. It is the likelier to hold a neighbour, the smaller the
-        sum of squared distances to the boundaries it crosses. The best are built up slot by slot.
-        """
-        within = self._places(vectors) % 1
-        buckets = self.buckets(vectors)[..., None]
-        costs = np.zeros(buckets.shape)
-        for slot in range(within.shape[2]):
-            below, step = within[..., slot, None], self.weights[:, slot, None]
-            costs = np.concatenate([costs, costs + below**2, costs + (1 - below) ** 2], axis=2)
-            buckets = np.concatenate([buckets, buckets - step, buckets + step], axis=2)
-            best = np.argsort(costs, axis=2, kind="stable")[..., : self.n_probes]
-            costs, buckets = np.take_along_axis(costs, best, 2), np.take_along_axis(buckets, best, 2)
-        return buckets
-
-    def _places(self, vectors: np.ndarray) -> np.ndarray:
-        with np.errstate(all="ignore"):
-            places = np.einsum("vd,thd->vth", vectors, self.directions) / self.width + self.shifts
-        return np.clip(np.nan_to_num(places), -_LAST_SLOT, _LAST_SLOT)
-
-
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """The distinct `embedding, vec_id` of rows with an id and a vector that is finite and not zero."""
     is_finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
@@ -87,63 +41,77 @@ def fit_hash_tables(
     vectors: DataFrame,
     n_vectors: int,
     k: int = 10,
-    target_recall: float = 0.98,
+    target_recall: float = 0.97,
     sample_size: int = 100,
-    n_tables: int = 4,
-    max_probes: int = 512,
+    max_tables: int = 8,
+    max_probes: int = 1024,
     seed: int = 0,
 ) -> HashTables:
-    """The narrowest slots, and then the fewest probes, that reach `target_recall` on a sample.
+    """The tables, hashes, width and probes that reach `target_recall` on a sample with the fewest candidates.
 
-    `vectors` are usable and of one length. The true neighbours of at most `sample_size` of them are
-    found in one pass over all. More vectors get more hashes per table, which keeps buckets small.
+    `vectors` are usable and of one length. The true neighbours of at most `sample_size` of them are found in
+    one pass over all. Their distances choose the shape, and the width is then corrected to the recall that the
+    drawn tables really have. Every table shuffles the vectors once, so `max_tables` bounds the index.
     """
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size).toArrow()
     queries = _matrix(sample["embedding"])
     nearby = map_slices(vectors, partial(_nearest_in_batch, sample=sample, k=k), f"{_HITS}, embedding array<double>")
     truth = top_per_group(nearby, ["query_id"], ["score", "vec_id"], k).toArrow()
-    n_hashes = max(2, round(0.75 * math.log2(n_vectors)))
-    tables = HashTables.random(n_tables, n_hashes, queries.shape[1], seed)
-    distances = truth["score"].to_numpy()
-    distances = distances[(distances > 0) & np.isfinite(distances)]
-    if not len(distances):
-        return tables
-
-    tables = replace(tables, width=_WIDTH_FACTOR * float(np.median(distances)), n_probes=max_probes)
-    while True:
+    with np.errstate(over="ignore"):
+        apart = np.concatenate([np.linalg.norm(queries[:row] - query, axis=1) for row, query in enumerate(queries)])
+    near, far = (own[(own > 0) & np.isfinite(own)] for own in (truth["score"].to_numpy(), apart))
+    if not len(near):
+        return HashTables.random(1, 1, queries.shape[1], seed)
+
+    def is_enough(tables: HashTables) -> bool:
         homes = tables.buckets(_matrix(truth["embedding"]))
-        hits = (tables.probes(queries)[truth["query_id"].to_numpy()] == homes[..., None]).any(axis=1)
-        recalls = np.logical_or.accumulate(hits, axis=1).mean(axis=0)
-        if recalls[-1] >= min(target_recall, 1):
-            return replace(tables, n_probes=int(np.argmax(recalls >= min(target_recall, 1))) + 1)
-        tables = replace(tables, width=tables.width * _WIDTH_GROWTH)
+        hits = tables.probes(queries)[truth["query_id"].to_numpy()] == homes[..., None]
+        return hits.any(axis=(1, 2)).mean() >= min(target_recall, 1)
+
+    tables = cheapest_tables(near, far, n_vectors, queries.shape[1], target_recall, max_tables, max_probes, seed)
+    growth = _WIDTH_GROWTH
+    while not is_enough(tables):
+        tables, growth = replace(tables, width=tables.width * growth), growth**_WIDTH_GROWTH
+    return tables
 
 
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, **tuning) -> DataFrame:
     """The `k` nearest `rows` found for each of `queries`: `query_id, rank, vec_id, score`.
 
     Both have `vec_id` and `embedding`, and a query never finds its own id. `score` is the exact distance
-    and ties go to the smaller id. An id counts once, at its least distance. Rows that are not usable, or
-    not of the commonest length, take no part. A query so remote that its probes find fewer than `k` is
-    compared with every row. `tuning` goes to `fit_hash_tables`.
+    and ties go to the smaller id. An id counts once, at its least distance. Rows that are not usable take no
+    part, and an empty table gives no rows. Vectors of different lengths have no distance, so each length has
+    an index of its own. `tuning` goes to `fit_hash_tables`.
     """
     # Of equal vectors only the first k + 1 can ever be returned, so they stand for all copies.
     vectors = materialize(top_per_group(usable_vectors(rows), ["embedding"], ["vec_id"], k + 1).drop("place"))
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    n_dimensions, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    if not n_vectors:
-        return _ranked(small_table(rows.sparkSession, [], _HITS), k)
-    has_length = F.size("embedding") == n_dimensions
-    vectors, queries = vectors.where(has_length), materialize(usable_vectors(queries).where(has_length))
-    tables = fit_hash_tables(vectors, n_vectors, k, **tuning)
-    found = materialize(_ranked(_candidates(vectors, n_vectors, queries, tables, k), k))
-
-    served = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id")
-    remote = queries.join(served, "vec_id", "left_anti").select(queries.columns)
-    if remote.isEmpty():
-        return found
-    one_bucket = replace(HashTables.random(1, 1, n_dimensions, seed=0), width=math.inf)
-    return _ranked(found.drop("rank").union(_candidates(vectors, n_vectors, remote, one_bucket, k)), k)
+    queries, length = materialize(usable_vectors(queries)), F.size("embedding")
+    sizes = vectors.groupBy(length.alias("length")).agg(F.count("*"), F.count_distinct("vec_id"))
+    found = [small_table(rows.sparkSession, [], _HITS)]
+    asked = queries.select(length.alias("length")).distinct()
+    for n_dimensions, n_vectors, n_ids in sizes.join(asked, "length").collect():
+        held, asking = (side.where(length == n_dimensions) for side in (vectors, queries))
+        if n_ids > k:
+            tables = fit_hash_tables(held, n_vectors, k, **tuning)
+        else:
+            tables = replace(HashTables.random(1, 1, n_dimensions, seed=0), width=math.inf)
+        found += _widening_search(held, n_vectors, asking, tables, k)
+    return _ranked(reduce(DataFrame.union, found), k)
+
+
+def _widening_search(
+    vectors: DataFrame, n_vectors: int, queries: DataFrame, tables: HashTables, k: int
+) -> Iterator[DataFrame]:
+    """Tables of hits. Queries in sparse regions, whose probes find fewer than `k`, try ever wider slots."""
+    growth = 2.0
+    while True:
+        found = materialize(_ranked(_candidates(vectors, n_vectors, queries, tables, k), k))
+        yield found.drop("rank")
+        served = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id")
+        wanting = measure(queries.join(served, "vec_id", "left_anti").select(queries.columns))
+        if not wanting["n_rows"] or math.isinf(tables.width):
+            return
+        queries, tables, growth = wanting.rows, replace(tables, width=tables.width * growth), growth * growth
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
