@@ -36,6 +36,9 @@ _SECRET_NAMES = ["password", "db_password", "pwd", "secret", "client_secret", "t
 _HARMLESS_NAMES = ["commit", "revision", "sha256", "md5", "checksum", "etag", "request_id", "uuid", "integrity"]
 _ASSIGNMENTS = ["=", " = ", '="', ' = "', ": ", '": "', " = '"]
 _OTHER_LEADS = ["Authorization: Bearer ", "postgres://admin:", "https://deploy:"]
+# Short forms that names in source code are made of, and the numbers that they commonly carry.
+_JARGON = ["b", "utf", "int", "x", "ipv", "v", "sha", "iso", "rfc", "ssl", "tls", "crc", "py", "cp", "af", "win", "idx"]
+_JARGON_NUMBERS = ["1", "2", "3", "4", "6", "8", "16", "32", "64", "86", "128", "256", "509", "1252", "8859"]
 _SAMPLE_PATHS = ["tests/test_login.py", "docs/setup.md", "examples/client.js", "README.md"]
 _PATHS = ["", "", "web", "forum", "src/main.py", ".env", "config/production.yaml", "deploy/run.sh", *_SAMPLE_PATHS]
 
@@ -54,7 +57,7 @@ class _FindingMaker:
     def finding(self) -> tuple[str, str, str, str, bool]:
         pick = self._random.choice
         path, is_secret = pick(_PATHS), self._random.random() < 0.5
-        lead, value = self._secret() if is_secret else self._lookalike()
+        lead, value = self._secret() if is_secret else pick([self._lookalike, self._source_code])()
         if self._random.random() < 0.1:
             # A guessable password is a leak in live material, and an illustration in sample material.
             lead, is_secret = self._secret_lead(), path not in _SAMPLE_PATHS
@@ -98,6 +101,31 @@ class _FindingMaker:
             ]
         )
 
+    def _source_code(self) -> tuple[str, str]:
+        pick = self._random.choice
+        name = pick([str.lower, str.upper, str.title])(self._code_name(pick(["_", "_", "-", ""]), 3, 6))
+        path = pick(["", "/", "//"]) + "/".join(self._code_name(pick("_-"), 1, 3) for _ in range(pick([2, 3, 5])))
+        ranges = [string.ascii_uppercase, string.ascii_lowercase, string.digits, pick(["+/", "-_", "_", "abcdef"])]
+        mask = "0x" + self._draw(pick([_HEX, "0f", "0F7"]), 14, 32)
+        number = pick([mask, self._draw(string.digits, 12, 20) + "e-08"])
+        attribute = f"{pick(['self', self._code_name('', 1, 1)])}.{self._code_name('_', 1, 3)}"
+        expression = pick([attribute, self._code_name("_", 1, 3)]) + pick(["", ")", "):", "(", f"({attribute}", "[0]"])
+        return pick(
+            [
+                (pick(["", "def ", "self.", self._code_name("_", 1, 2) + " = "]), name),
+                (pick(["", '"', "https://example."]), pick([path, path.upper()])),
+                (pick(["", "alphabet = '"]), "".join(self._random.sample(ranges, pick([2, 3, 4])))),
+                (pick(["", "limit = "]), number),
+                (pick(_SECRET_NAMES) + pick(["=", " = ", ": "]), expression),
+            ]
+        )
+
+    def _code_name(self, separator: str, fewest: int, most: int) -> str:
+        pick = self._random.choice
+        stems = (pick([pick(self._words), pick(_JARGON)]) for _ in range(self._random.randint(fewest - 1, most - 1)))
+        parts = [pick(self._words), *(stem + pick(["", pick(_JARGON_NUMBERS)]) for stem in stems)]
+        return separator.join(self._random.sample(parts, len(parts)))
+
     def _secret_lead(self) -> str:
         pick = self._random.choice
         return pick(_OTHER_LEADS) if self._random.random() < 0.15 else pick(_SECRET_NAMES) + pick(_ASSIGNMENTS)

@@ -110,8 +110,9 @@ def fit_secret_scanner(
 def scan_secrets(docs: DataFrame, scanner: SecretScanner, path: str | None = "source") -> DataFrame:
     """One row per candidate in each whole `text`, with the forest's `probability` and `is_secret`.
 
-    `start` and `end` count characters. `value, before, after, path` are there for review, and reviewed
-    rows can train the next scanner. Null or empty texts have no findings, and repeated rows repeat theirs.
+    `start` and `end` count characters. `value, before, after, path` are there for review, and reviewed rows can
+    train the next scanner. Null or empty texts have no findings, and repeated rows repeat theirs. An empty
+    table gives no rows. A text is held whole in one worker, however long it is.
     """
 
     def scan(batch: pa.RecordBatch) -> list[pa.Array | list]:
@@ -133,7 +134,8 @@ def redact_secrets(
 ) -> DataFrame:
     """`docs` with each secret in `text` replaced, and `n_secrets`, which replaces any such column.
 
-    Everything else stays as written, false positives and null texts included.
+    Everything else stays as written, false positives and null texts included. An empty table gives no rows. A
+    text is held whole in one worker, however long it is.
     """
 
     def redact(batch: pa.RecordBatch) -> list[list]:
