@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,9 +14,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
-from wearline.llm import packing
+from wearline.llm import jobs, packing, packing_plan
 from wearline.llm.packing_plan import best_fit, linear_groups, plan_packing
 from wearline.llm.token_ids import TokenIds, tokenizer_file
+from wearline.sources.tables import table_path
 
 FRAGMENTS = ["it", "'s", "'T", " ", "\n", ".", ",", "9", "É", "Σ", "́", "̸", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
@@ -48,6 +52,33 @@ def test_a_plan_holds_exactly_the_pieces(histogram, small_share, n_groups):
     assert planned == histogram
 
 
+def test_capitals_with_combining_marks_get_the_ids_of_the_library(tokenizers):
+    (own, library), texts = tokenizers, [f"{chr(c)}{chr(mark)}alil" for c in range(65, 91) for mark in range(768, 820)]
+    assert own(pa.array(texts)).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_small_plans_are_within_one_sequence_of_trying_every_order():
+    def in_this_order(lengths: tuple[int, ...]) -> int:
+        n, room = 0, 0
+        for length in lengths:
+            n, room = (n, room - length) if length <= room else (n + 1, 60 - length)
+        return n
+
+    cases = np.random.default_rng(0).integers(8, 45, (60, 7)).tolist()
+    excess = [n_sequences(plan_packing(Counter(x), 60)) - min(map(in_this_order, permutations(x))) for x in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 3
+
+
+def test_the_configurations_reach_the_optimality_gap():
+    random = np.random.default_rng(0)
+    sizes, demands = np.sort(random.choice(np.arange(200, 900), 120, False))[::-1], random.integers(10**6, 10**7, 120)
+    basis, uses = packing_plan._best_configurations(sizes, demands, 2048)
+    prices = np.linalg.solve(basis, np.ones(len(sizes)))
+    least = prices @ demands / (packing_plan._dearest_configurations(sizes, prices, 2048) @ prices).max()
+    assert (uses @ basis <= demands).all() and (demands - uses @ basis).sum() < 10 * len(sizes)
+    assert uses.sum() <= 1.0001 * least
+
+
 def test_groups_have_equal_cardinality():
     groups = linear_groups(dict.fromkeys(range(50, 62), 5), 4)
     assert list(map(list, groups)) == [[61, 60, 59], [58, 57, 56], [55, 54, 53], [52, 51, 50]]
@@ -82,5 +113,18 @@ def test_sequences_hold_every_document_once(spark, word_tokenizer):
     assert len(sizes) <= math.ceil(sum(sizes) / 64) + 1
 
 
+def test_the_job_checksums_the_ids_of_the_library_in_gapless_sequences(spark, tiny_dir, word_tokenizer):
+    library, docs = Tokenizer.from_str(word_tokenizer), pd.read_parquet(table_path(tiny_dir, "documents"))
+    expected = []
+    for doc_id, text in zip(docs.doc_id, docs.text):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        pieces = enumerate(np.split(ids, range(2048, len(ids), 2048)))
+        expected += [(doc_id, n, 2048 * n, len(piece), zlib.crc32(piece.tobytes())) for n, piece in pieces]
+    rows = jobs.packed_pieces(spark, tiny_dir).toPandas().sort_values(["sequence_id", "offset"])
+    assert sorted(map(tuple, rows[["doc_id", "piece", "start", "length", "ids_crc32"]].values)) == sorted(expected)
+    ends = rows.groupby("sequence_id").length.cumsum()
+    assert (rows.offset + rows.length == ends).all() and ends.max() <= 2048
+
+
 def test_an_empty_table_has_no_pieces(spark, word_tokenizer):
     assert packing.place_pieces(packing.cut_pieces(documents(spark, []), word_tokenizer)).collect() == []

@@ -6,6 +6,7 @@ deals the actual pieces into the patterns' slots. The whole corpus is packed as
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm import ragged
-from wearline.llm.dataflow import map_slices
+from wearline.llm.dataflow import add_columns, map_slices
 from wearline.llm.packing_plan import Pattern, plan_packing
 from wearline.llm.token_ids import TokenIds
 from wearline.session import materialize, small_table
@@ -26,14 +27,36 @@ _MAX_BUCKETS = 1 << 16
 _SLOTS = "length long, first long, last long, per_sequence long, first_sequence long, first_offset long"
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Training sequences of the documents: `sequence_id`, `input_ids`, and the `doc_ids`, `pieces` and `offsets` in it.
+
+    It chains the three steps below, with their treatment of odd rows. Ids are shuffled in two bytes if they fit.
+    """
+    definition = json.loads(tokenizer)
+    vocabulary, added = definition["model"]["vocab"], (token["id"] for token in definition.get("added_tokens", []))
+    largest = max(end_id, *added, *(vocabulary.values() if isinstance(vocabulary, dict) else [len(vocabulary)]))
+    id_type = "<u2" if largest < 1 << 16 else "<u4"
+
+    def spell_out(batch: pa.RecordBatch) -> list[pa.Array]:
+        data, offsets = ragged.bytes_of(batch["ids"])
+        ids = data.view(id_type)
+        return [ragged.list_array(ids.astype(np.int32), offsets // ids.itemsize)]
+
+    sequences = assemble_sequences(place_pieces(cut_pieces(docs, tokenizer, capacity, end_id, id_type), capacity))
+    return add_columns(sequences, {"ids": F.col("ids")}, spell_out, "input_ids array<int>").drop("ids")
+
+
+def cut_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, id_type: str = "<u4"
+) -> DataFrame:
     """Tokenize each `text`, append `end_id`, and cut only what is longer than `capacity`.
 
-    `tokenizer` is the content of a `tokenizers` JSON file. Returns `doc_id, piece, start, length` and
-    `ids` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row
-    is a document, whether its id is repeated or null.
+    `tokenizer` is the content of a `tokenizers` JSON file. Returns `doc_id, piece, start, length` and `ids`, by
+    default as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is a
+    document, whether its id is repeated or null. An empty table gives no rows. A text is held whole in one
+    worker, however long it is.
     """
-    cutter = _Cutter(docs.sparkSession.sparkContext.broadcast(tokenizer), capacity, end_id)
+    cutter = _Cutter(docs.sparkSession.sparkContext.broadcast(tokenizer), capacity, end_id, id_type)
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_slices(docs.select("text", "doc_id"), cutter, schema)
 
@@ -73,12 +96,13 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its `ids`, and the `doc_ids` and `offsets` of its pieces for attention masks."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    """Per `sequence_id`: its `ids`, and for attention masks its `pieces` with their `doc_ids` and `offsets`."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
     return placed.groupBy("sequence_id").agg(parts.alias("parts")).selectExpr(
         "sequence_id",
         "aggregate(parts.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
         "parts.doc_id AS doc_ids",
+        "parts.piece AS pieces",
         "parts.offset AS offsets",
     )
 
@@ -99,15 +123,15 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 class _Cutter:
     """Keeps one tokenizer, with its memory of words, for the length of a task."""
 
-    def __init__(self, definition, capacity: int, end_id: int):
-        self._definition, self._capacity, self._end_id = definition, capacity, end_id
+    def __init__(self, definition, capacity: int, end_id: int, id_type: str):
+        self._definition, self._capacity, self._end_id, self._id_type = definition, capacity, end_id, id_type
         self._tokenize = None
 
     def __call__(self, batch: pa.RecordBatch) -> list[pa.Array | np.ndarray]:
         self._tokenize = self._tokenize or TokenIds(self._definition.value)
         tokens = self._tokenize(batch["text"])
         sizes = ragged.list_lengths(tokens) + 1
-        ended = np.insert(ragged.flat(tokens).astype("<u4"), np.cumsum(sizes - 1), self._end_id)
+        ended = np.insert(ragged.flat(tokens).astype(self._id_type), np.cumsum(sizes - 1), self._end_id)
         counts = (sizes - 1) // self._capacity + 1
         rows, numbers = ragged.row_numbers(counts), ragged.ranges(np.zeros_like(counts), counts)
         starts = numbers * self._capacity

@@ -17,9 +17,10 @@ import numpy as np
 
 _TOLERANCE = 1e-7
 _LEAST_PIVOT = 1e-5
-# The search for configurations ends when it is provably this close to the optimum, or after so many rounds.
+# The search for configurations ends when it is provably this close to the optimum.
 _OPTIMALITY_GAP = 1e-4
-_MAX_ROUNDS = 300
+# Demands are raised by unequal amounts below this, so that no two rows tie and the method cannot cycle.
+_PERTURBATION = 1e-4
 
 
 class Pattern(NamedTuple):
@@ -118,8 +119,9 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
     This is the revised simplex method, with the entering configurations found by a knapsack.
     """
     basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
-    uses, prices = demands * np.diag(inverse), inverse.sum(axis=0)
-    for _ in range(_MAX_ROUNDS):
+    perturbed = demands + _PERTURBATION * np.random.default_rng(0).random(len(demands))
+    uses, prices = perturbed * np.diag(inverse), inverse.sum(axis=0)
+    while True:
         candidates = _dearest_configurations(sizes, prices, capacity)
         values = (candidates * prices).sum(axis=1)
         if values.max() <= 1 + _OPTIMALITY_GAP:
@@ -136,7 +138,7 @@ def _best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
             inverse[changing] -= direction[changing, None] * row
             uses, prices = uses - step * direction, prices - saving * row
             basis[leaving], inverse[leaving], uses[leaving] = entering, row, step
-    return basis, np.floor(np.maximum(uses, 0) + _TOLERANCE).astype(np.int64)
+    return basis, np.floor(np.maximum(inverse @ demands, 0) + _TOLERANCE).astype(np.int64)
 
 
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

@@ -18,7 +18,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 _MAX_KNOWN_WORDS = 1_000_000
 _WORDS_PER_CALL = 64
 _ID_LISTS = pa.list_(pa.uint32())
-# A tokenizer that keeps case or white space, or joins words with punctuation, encodes this differently.
+# A tokenizer that keeps white space, or joins words with punctuation, encodes this differently.
 _PROBE = "The  Cat's\tnaïve idea:\nIt WORKS, 42 times... (really) at a1!"
 
 
@@ -33,7 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class TokenIds:
     """Turns texts into their ids, without adding special tokens; null is empty.
 
-    A tokenizer that marks word ends and ignores case and spacing is applied word by word through a
+    A tokenizer that marks word ends and ignores spacing is applied word by word through a
     bounded memory of words. Any other tokenizer is given whole texts, and so is a text that spells one
     of the tokenizer's special tokens.
     """
@@ -49,13 +49,13 @@ class TokenIds:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         probe = pa.array([_PROBE])
-        self.is_by_word = bool(suffix) and self._by_word(pc.ascii_lower(probe)).equals(self._whole(probe))
+        self.is_by_word = bool(suffix) and self._by_word(probe).equals(self._whole(probe))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self.is_by_word:
             return self._whole(texts)
         lowered = pc.ascii_lower(texts.fill_null(""))
-        ids, is_special = self._by_word(lowered), np.zeros(len(texts), dtype=bool)
+        ids, is_special = self._by_word(texts), np.zeros(len(texts), dtype=bool)
         for token in self._special:
             is_special |= pc.match_substring(lowered, token).to_numpy(zero_copy_only=False)
         if not is_special.any():
@@ -67,8 +67,9 @@ class TokenIds:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         return pa.array([encode([text])[0].ids for text in ragged.strings_of(texts)], _ID_LISTS)
 
-    def _by_word(self, lowered: pa.Array) -> pa.ListArray:
-        text = ragged.Words(_punctuation_set_apart(lowered))
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
+        """Words stay as written: a mark that stands apart from a capital may compose with the small letter."""
+        text = ragged.Words(_punctuation_set_apart(texts))
         words, word_at = ragged.distinct(text.array())
         per_word = self._recall(words).take(word_at)
         return ragged.list_array(per_word.values, per_word.offsets.to_numpy()[text.offsets])
@@ -96,9 +97,9 @@ class TokenIds:
         return ragged.list_array(ids, np.append(0, ends)) if len(ends) == len(words) else self._whole(words)
 
 
-def _punctuation_set_apart(lowered: pa.Array) -> pa.BinaryArray:
-    """Put a space between a letter and a mark or digit after it, so that both are remembered alone."""
-    data, offsets = ragged.bytes_of(lowered)
+def _punctuation_set_apart(texts: pa.Array) -> pa.BinaryArray:
+    """Put a space between a small letter and a mark or digit after it, so that both are remembered alone."""
+    data, offsets = ragged.bytes_of(texts)
     marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A")))
     places = marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1
     return ragged.binary_array(np.insert(data, places, ord(" ")), offsets + np.searchsorted(places, offsets))
