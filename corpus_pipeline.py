@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm.dataflow import spread
-from wearline.llm.jobs import load_secret_scanner, packing_layout
+from wearline.llm.jobs import load_secret_scanner, word_tokenizer
 from wearline.llm.language_id import filter_languages, fit_language_model
+from wearline.llm.packing import pack_documents
 from wearline.llm.secret_scan import redact_secrets
 from wearline.llm.simhash import drop_near_duplicates
 from wearline.llm.substring_dedup import remove_repeated_passages
@@ -23,7 +24,8 @@ from wearline.session import new_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that fit none of them clearly.
 
-    Null texts and texts without a letter go. A null `lang` only keeps a document out of the training.
+    Null texts and texts without a letter go. A null `lang` only keeps a document out of the training. An empty
+    table gives no rows. A text is held whole in one worker, however long it is.
     """
     docs = spread(docs)
     return filter_languages(docs, fit_language_model(docs))
@@ -32,7 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of SimHash fingerprints linked within two bits.
 
-    Repeated rows are copies like any others, and all null or empty texts form one group.
+    Repeated rows are copies like any others, and all null or empty texts form one group. An empty table gives
+    no rows. A text is held whole in one worker, however long it is.
     """
     return drop_near_duplicates(spread(docs), shingle_words=3, max_distance=2)
 
@@ -40,7 +43,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 13 words that a smaller id also has; a document that loses every word goes.
 
-    Null and empty texts pass unchanged, and rows that share an id take nothing from each other.
+    Null and empty texts pass unchanged, and rows that share an id take nothing from each other. An empty table
+    gives no rows. A text is held whole in one worker, however long it is.
     """
     cut = remove_repeated_passages(_beside_original(docs, "doc_id", "text"), min_words=13)
     left = cut.where("n_removed = 0 OR n_removed < n_words")
@@ -48,14 +52,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder. Every row stays, and texts without a secret are unchanged."""
+    """Replace each secret by a placeholder. Every row stays, and texts without a secret are unchanged.
+
+    An empty table gives no rows. A text is held whole in one worker, however long it is.
+    """
     redacted = redact_secrets(_beside_original(docs, "text", "source"), load_secret_scanner(spark))
     return _rewritten(redacted, is_changed="n_secrets > 0", text="text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048; a null or empty text is its end token alone."""
-    return packing_layout(spread(docs), capacity=2048)
+    """Sequences of at most 2,048 `input_ids`, with the `doc_ids`, `pieces` and `offsets` of what they hold.
+
+    Every row is packed, repeated ones too, and a null or empty text is its end token alone. An empty table
+    gives no rows. A text is held whole in one worker, however long it is.
+    """
+    return pack_documents(spread(docs), word_tokenizer(), capacity=2048)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparison import assert_same_rows, physical_plan
@@ -72,7 +73,7 @@ def test_the_command_line_lists_the_thirteen_jobs(capsys):
     assert len(capsys.readouterr().out.splitlines()) == 13
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, word_tokenizer):
     # The credential is made up for the test.
     secret, passage = "9f3be0c71da4852e6b", prose(100, 60)
     clean = [(n, f"{prose(n, 80, language)}\n", language) for n, language in enumerate(["aa", "bb"] * 10)]
@@ -91,7 +92,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     changed = {22: planted[2][1], 23: prose(23, 200), 24: planted[4][1].replace(secret, REDACTED)}
     assert left[-1].text.to_dict() == {n: text for n, text, _ in clean} | changed
     assert (left[-1].n_chars == left[-1].text.str.len()).all()
-    assert {row.doc_id for row in packed.collect()} == set(left[-1].index)
+    pieces = [
+        (doc_id, ids.tolist())
+        for row in packed.collect()
+        for doc_id, ids in zip(row.doc_ids, np.split(np.array(row.input_ids), row.offsets[1:]), strict=True)
+    ]
+    encode = Tokenizer.from_str(word_tokenizer).encode
+    expected = [(n, [*encode(text, add_special_tokens=False).ids, 0]) for n, text in left[-1].text.items()]
+    assert sorted(pieces) == sorted(expected)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
@@ -100,8 +108,10 @@ def test_stages_take_odd_rows_and_empty_tables(spark, name, stage):
     docs = with_clashes(documents(spark, rows), "n_words", "score", "n_secrets")
     result = stage(spark, docs, "unused")
     kept = result.collect()
-    assert {50, None} <= {row.doc_id for row in kept}
-    if name != corpus_pipeline.STAGES[-1][0]:
+    if name == corpus_pipeline.STAGES[-1][0]:
+        assert {doc_id for row in kept for doc_id in row.doc_ids} == {row[0] for row in rows}
+    else:
+        assert {50, None} <= {row.doc_id for row in kept}
         assert result.dtypes == docs.dtypes
         assert_clashes_survive(kept)
     assert stage(spark, docs.limit(0), "unused").collect() == []

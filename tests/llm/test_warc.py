@@ -1,16 +1,20 @@
 from __future__ import annotations
 
+import base64
+import hashlib
 import io
 import random
 import struct
+from pathlib import Path
 
 import pytest
 import zstandard
 
 from tests.llm.corpora import prose, with_clashes
-from wearline.llm import warc, warc_format
+from wearline.llm import jobs, warc, warc_format
 from wearline.llm.tables import SCHEMAS
 from wearline.session import small_table
+from wearline.sources.tables import table_path
 
 RECORD = (
     b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2020-01-02T03:04:05Z\r\n"
@@ -63,19 +67,53 @@ def test_truncated_and_empty_archives():
     assert records_of(b"") == []
 
 
-@pytest.mark.parametrize("max_loaded_bytes", [1 << 30, 0], ids=["loaded", "streamed"])
-def test_pages_round_trip_through_several_archives(spark, tmp_path, max_loaded_bytes):
+def test_pages_round_trip_through_several_archives(spark, tmp_path):
     htmls = [*(f"<p>{prose(n, 200, 'cc')}</p>" for n in range(300)), "a\r\n\r\nWARC/1.1\r\n\r\n"]
     htmls.append(random.Random(0).randbytes(2_000_000).hex())
     pages = small_table(spark, [(n, f"http://example.com/{n}", h) for n, h in enumerate(htmls)], SCHEMAS["pages"])
     folder = tmp_path / "with space"
     listing = warc.write_archives(with_clashes(pages), str(folder), archive_bytes=100_000).collect()
     assert len(listing) > 1 and sum(row.n_records for row in listing) == len(htmls)
-    assert {file.read_bytes()[:4] for file in folder.iterdir()} == {struct.pack("<I", 0x184D2A5D)}
-    records = warc.read_archives(spark, str(folder), strict=True, max_loaded_bytes=max_loaded_bytes).collect()
+    assert {file.read_bytes()[:4] for file in folder.glob("[!.]*")} == {struct.pack("<I", 0x184D2A5D)}
+    assert all(Path(row.archive).stat().st_size == row.n_bytes for row in listing)
+    records = warc.read_archives(spark, str(folder), strict=True).collect()
     assert {row.target_uri: row.payload.decode() for row in records} == {row.url: row.html for row in pages.collect()}
 
 
+def test_a_large_archive_on_a_path_that_only_spark_can_open(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./store", tmp_path.as_uri())
+    noise = "array_join(transform(sequence(1, 1000), n -> base64(unhex(sha2(concat(id, ':', n), 512)))), '')"
+    pages = spark.range(0, 1100, numPartitions=1).selectExpr("id AS page_id", "'u' AS url", f"{noise} AS html")
+    (archive,) = warc.write_archives(pages.checkpoint(), "viewfs://far/store/crawl", archive_bytes=1 << 30).collect()
+    records = warc.read_archives(spark, "viewfs://far/store/crawl", strict=True)
+    assert archive.n_bytes > 64 << 20 and records.select("payload_digest").distinct().count() == 1100
+
+
+def test_frame_marks_inside_a_record_and_at_the_end_of_a_file(spark, tmp_path):
+    payload = warc_format.FRAME_START.join(random.Random(n).randbytes(3000) for n in range(40))
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2020"}
+    frame = zstandard.compress(warc_format.record_bytes(headers, payload))
+    (tmp_path / "nested.warc.zst").write_bytes(frame + FRAME + warc_format.FRAME_START)
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    assert frame.count(warc_format.FRAME_START) > 1 and [row.payload for row in rows] == [payload, b"hello", None]
+    assert [row.offset for row in rows] == [0, len(frame), len(frame + FRAME)]
+
+
+def test_the_job_reports_each_page_once_also_on_a_rerun(spark, tmp_path):
+    def digest(text: str) -> str:
+        return base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+
+    pages = [(5, "u", "é"), (2, "u", "é"), (3, None, None), (4, "u", "")]
+    small_table(spark, pages, SCHEMAS["pages"]).write.parquet(table_path(tmp_path, "pages"))
+    for _ in range(2):
+        assert sorted(map(tuple, jobs.archived_pages(spark, str(tmp_path), str(tmp_path / "run[1]")).collect())) == [
+            (2, 2, digest("é"), "response", None),
+            (3, 0, digest(""), "response", None),
+            (4, 0, digest(""), "revisit", 3),
+            (5, 2, digest("é"), "revisit", 2),
+        ]
+
+
 def test_equal_payloads_revisit_the_least_id(session, tmp_path):
     rows = [(3, "u", "same"), (1, None, "same"), (None, "a b\r\nX: y", "same"), (1, None, "same")]
     rows += [(4, "u", None), (5, "u", "")]
@@ -102,4 +140,4 @@ def test_strict_reading_fails_on_damage(spark, tmp_path):
 
 def test_an_empty_table_gives_an_empty_folder(spark, tmp_path):
     assert warc.write_archives(small_table(spark, [], SCHEMAS["pages"]), str(tmp_path / "new")).collect() == []
-    assert warc.read_archives(spark, str(tmp_path / "new")).collect() == []
+    assert warc.read_archives(spark, str(tmp_path / "new")).collect() == warc.read_archives(spark, []).collect() == []

@@ -57,7 +57,9 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, capacity: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum of its ids."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"), capacity, tokenizer_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = packing.cut_pieces(docs, word_tokenizer(tokenizer_dir), capacity)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
@@ -70,10 +72,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 100) ->
 def archived_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_revisit_bytes: int = 0
 ) -> DataFrame:
-    """Archive the pages in `output_dir`, and list the records that reading that folder back finds."""
+    """Archive the pages in `output_dir`, and list the records that reading the new archives back finds."""
     folder = output_dir or new_folder(spark, "archives")
-    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder, min_revisit_bytes)
-    return warc.read_archives(spark, folder, strict=True).selectExpr(
+    written = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder, min_revisit_bytes)
+    return warc.read_archives(spark, [row.archive for row in written.collect()], strict=True).selectExpr(
         f"bigint(headers['{warc.PAGE_HEADER.lower()}']) AS page_id",
         "coalesce(length(payload), bigint(http_headers['content-length'])) AS payload_bytes",
         "substring_index(payload_digest, ':', -1) AS payload_digest",
@@ -140,14 +142,13 @@ def load_secret_scanner(
     spark: SparkSession, labelled_path: str | None = None, tokenizer_dir: str | None = None
 ) -> secret_scan.SecretScanner:
     """A scanner trained on the starter findings, and on the reviewed ones in a Parquet table if given."""
-    dictionary = secret_scan.vocabulary_words(tokenizer_file(WORD_TOKENIZER, tokenizer_dir).read_text("utf-8"))
+    dictionary = secret_scan.vocabulary_words(word_tokenizer(tokenizer_dir))
     labelled = starter_findings(spark, dictionary)
     if labelled_path is not None:
         labelled = labelled.unionByName(spark.read.parquet(labelled_path).select(labelled.columns))
     return secret_scan.fit_secret_scanner(labelled, dictionary)
 
 
-def packing_layout(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack `docs`, carrying a checksum of each piece in place of its ids."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir).read_text("utf-8"), capacity)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+def word_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """The definition of the tokenizer that packing uses, and whose words the secret scanner knows."""
+    return tokenizer_file(WORD_TOKENIZER, tokenizer_dir).read_text("utf-8")

@@ -1,28 +1,31 @@
-"""Reading and writing web archives in the Zstandard WARC format (`.warc.zst`), one file per task step."""
+"""Reading and writing web archives in the Zstandard WARC format (`.warc.zst`).
+
+The bytes pass through Spark's text source and sink, so archives of any size can lie wherever Spark can read
+and write, and a task holds only a few records at a time.
+"""
 
 from __future__ import annotations
 
-import io
-import posixpath
+import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm import warc_format
 from wearline.llm.dataflow import SLICE_BYTES, arrow_schema, bound_batches
-from wearline.llm.warc_format import DamagedRecord, Record
+from wearline.llm.warc_format import EMPTY_FRAME, FRAME_START, DamagedRecord, Record
 from wearline.operators.groups import join_groups
-from wearline.session import materialize
+from wearline.session import small_table
+from wearline.sources.files import Folder
 
 SUFFIX = ".warc.zst"
 # Extension headers that tie a record, and the record it revisits, to rows of the page table.
@@ -40,34 +43,39 @@ _DICTIONARY_BYTES = 64 << 10
 _SAMPLE_BYTES = 16 << 10
 _ROW_OVERHEAD_BYTES = 1024
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
+# The text source hands over a file undecoded and unsplit, in pieces that end where a frame may begin.
+_RAW_PIECES = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    # The same setting, as the shaded Hadoop client that Spark ships spells it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+    "lineSep": FRAME_START.decode("latin-1"),
+    "encoding": "ISO-8859-1",
+}
+_PART_FILE = re.compile(r"part-(?P<task>\d+)-.*c(?P<number>\d+)\.txt")
+_GLOB_CHARACTER = re.compile(r"[*?{}\[\]\\]")
 
 
 def read_archives(
-    spark: SparkSession,
-    path: str,
-    strict: bool = False,
-    max_record_bytes: int = 1 << 30,
-    max_loaded_bytes: int = 64 << 20,
+    spark: SparkSession, path: str | Sequence[str], strict: bool = False, max_record_bytes: int = 1 << 30
 ) -> DataFrame:
-    """One row of RECORD_SCHEMA per record of the archives at or below `path`; header names are lower case.
+    """One row of RECORD_SCHEMA per record of the archives at or below `path`, or of a list of archives.
 
-    A damaged frame or record gives a row with its `error` and reading goes on, unless `strict` makes it
-    fail the job. Empty files and folders give no rows. Spark loads files of up to `max_loaded_bytes`;
-    larger ones are streamed through Arrow's file systems, so a task holds one record of them at a time.
+    Header names are lower case. A damaged frame or record gives a row with its `error` and reading goes on,
+    unless `strict` makes it fail the job. Empty files and folders give no rows. One task streams through a file.
     """
     fields = arrow_schema(RECORD_SCHEMA)
 
-    def rows_of(archive: str, content: bytes | None) -> Iterator[dict]:
-        with io.BytesIO(content) if content is not None else _open(archive) as stream:
-            for record in warc_format.read_records(stream, max_record_bytes):
-                if strict and record.error:
-                    raise DamagedRecord(f"{archive} at byte {record.offset}: {record.error}")
-                yield _row(archive, record)
+    def rows_of(archive: str, size: int, pieces: Iterable[dict]) -> Iterator[dict]:
+        for record in warc_format.read_records(_Rejoined(map(itemgetter("piece"), pieces), size), max_record_bytes):
+            if strict and record.error:
+                raise DamagedRecord(f"{archive} at byte {record.offset}: {record.error}")
+            yield _row(archive, record)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for file in _each_row(batches):
-            for row in rows_of(file["path"], file["content"]):
+        for file, pieces in groupby(_each_row(batches), itemgetter("file_path", "file_size")):
+            for row in rows_of(*file, pieces):
                 rows.append(row)
                 size += _ROW_OVERHEAD_BYTES + len(row.get("payload") or b"")
                 if size >= SLICE_BYTES:
@@ -76,10 +84,10 @@ def read_archives(
         yield pa.RecordBatch.from_pylist(rows, fields)
 
     bound_batches(spark)
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    loaded = files.where(F.col("length") <= max_loaded_bytes).select("path", "content")
-    streamed = files.where(F.col("length") > max_loaded_bytes).select("path")
-    return loaded.unionByName(streamed, allowMissingColumns=True).mapInArrow(read, RECORD_SCHEMA)
+    paths = path if isinstance(path, str) else [_GLOB_CHARACTER.sub(r"\\\g<0>", archive) for archive in path]
+    text = spark.read.options(**_RAW_PIECES).text(paths, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    pieces = text.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) AS piece")
+    return pieces.mapInArrow(read, RECORD_SCHEMA)
 
 
 def write_archives(
@@ -95,7 +103,7 @@ def write_archives(
     Of pages with the same payload of at least `min_revisit_bytes`, those with the least id are responses
     and the others revisit them; a page without an id comes last. Null html is empty and a null url is
     `about:blank`. The dictionary is trained on at most `dictionary_pages` pages, or left out if they are
-    too few. An archive appears under its name only when complete, and a retried task writes the same names.
+    too few. Archives get their names only once all are complete, and an empty table gives none.
     """
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.selectExpr("bigint(page_id) AS page_id", "url", "coalesce(binary(html), X'') AS payload")
@@ -107,41 +115,54 @@ def write_archives(
         .agg(F.min("page_id").alias("original_id"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    schema, prefix = "archive string, n_records long, n_bytes long", uuid.uuid4().hex[:12]
+    spark, run = pages.sparkSession, uuid.uuid4().hex[:12]
+    chunks_per_archive = math.ceil(archive_bytes / SLICE_BYTES)
+    schema = "chunk binary, number int, n_records long, n_bytes long, ends_archive boolean"
     fields = arrow_schema(schema)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_page_record(page, stamp) for page in _each_row(batches))
-        name = f"{prefix}-{TaskContext.get().partitionId():06d}"
-        yield pa.RecordBatch.from_pylist(list(_write_files(records, folder, name, dictionary, archive_bytes)), fields)
+        chunks = _chunks(records, dictionary, archive_bytes // chunks_per_archive, chunks_per_archive)
+        return (pa.RecordBatch.from_pylist([chunk], fields) for chunk in chunks)
 
-    folder = _created(pages.sparkSession, folder)
-    bound_batches(pages.sparkSession)
+    bound_batches(spark)
     marked = join_groups(rows, originals.drop("n"), ["identity"], "left")
-    return materialize(marked.sortWithinPartitions("page_id", "url", "identity").mapInArrow(write, schema))
+    chunks = marked.sortWithinPartitions("page_id", "url", "identity").mapInArrow(compress, schema)
+    totals, files, draft = Observation(), Folder(spark, folder), f"_draft-{run}"
+    ends = F.expr("collect_list(if(ends_archive, struct(task, number, n_records, n_bytes), NULL)) AS ends")
+    lines = chunks.withColumn("task", F.spark_partition_id()).observe(totals, ends).selectExpr("string(chunk)")
+    # The sink ends every line with a separator. An empty skippable frame is one that all readers pass over.
+    writer = lines.write.option("maxRecordsPerFile", chunks_per_archive)
+    writer.text(f"{folder}/{draft}", compression="none", lineSep=EMPTY_FRAME.decode())
+
+    sizes, listing = {tuple(end[:2]): end[2:] for end in totals.get.get("ends", [])}, []
+    for part in filter(None, map(_PART_FILE.fullmatch, files.children(draft))):
+        if (key := (int(part["task"]), int(part["number"]))) in sizes:
+            name = f"{run}-{key[0]:06d}-{key[1]:04d}{SUFFIX}"
+            files.publish(f"{draft}/{part[0]}", name)
+            listing.append((f"{folder}/{name}", *sizes[key]))
+    files.remove(draft)
+    return small_table(spark, listing, "archive string, n_records long, n_bytes long")
+
+
+class _Rejoined:
+    """A file of `size` bytes as a stream, from its pieces between the marks that begin a frame."""
+
+    def __init__(self, pieces: Iterator[bytes], size: int):
+        self._parts = filter(None, chain([next(pieces)], (FRAME_START + piece for piece in pieces)))
+        self._n_unread = size
+
+    def read(self, _: int) -> bytes:
+        # A mark at the very end of a file is followed by no piece.
+        part = next(self._parts, FRAME_START * (self._n_unread == len(FRAME_START)))
+        self._n_unread -= len(part)
+        return part
 
 
 def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _created(spark: SparkSession, folder: str) -> str:
-    """Make the folder, and return its full address."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    system.mkdirs(path)
-    return system.makeQualified(path).toUri().toASCIIString()
-
-
-def _locate(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", address).replace(" ", "%20"))
-
-
-def _open(address: str) -> pa.NativeFile:
-    system, path = _locate(address)
-    return system.open_input_stream(path, compression=None)
-
-
 def _row(archive: str, record: Record) -> dict:
     row = {"archive": archive, "offset": record.offset, "error": record.error}
     if record.error:
@@ -201,21 +222,21 @@ def _train_dictionary(sample: DataFrame, stamp: str) -> bytes | None:
         return None
 
 
-def _write_files(
-    records: Iterator[bytes], folder: str, name: str, dictionary: bytes | None, archive_bytes: int
-) -> Iterator[dict]:
-    system, path = _locate(folder)
+def _chunks(records: Iterator[bytes], dictionary: bytes | None, size: int, per_archive: int) -> Iterator[dict]:
+    """A task's archives in chunks of whole frames, each with its archive's `number` and running totals."""
     trained = dictionary and zstandard.ZstdCompressionDict(dictionary)
-    compressor = zstandard.ZstdCompressor(dict_data=trained, write_checksum=True)
-    for number in count():
-        if (first := next(records, None)) is None:
-            return
-        file, unfinished = f"{name}-{number:04d}{SUFFIX}", posixpath.join(path, f"_{uuid.uuid4().hex}.open")
-        with system.open_output_stream(unfinished, compression=None, buffer_size=SLICE_BYTES) as stream:
-            n_bytes, n_records = stream.write(warc_format.dictionary_frame(dictionary) if dictionary else b""), 0
-            for record in chain([first], records):
-                n_bytes, n_records = n_bytes + stream.write(compressor.compress(record)), n_records + 1
-                if n_bytes >= archive_bytes:
-                    break
-        system.move(unfinished, posixpath.join(path, file))
-        yield {"archive": f"{folder}/{file}", "n_records": n_records, "n_bytes": n_bytes}
+    frames = map(zstandard.ZstdCompressor(dict_data=trained, write_checksum=True).compress, records)
+    leader = warc_format.dictionary_frame(dictionary) if dictionary else b""
+    n_chunks, frame = 0, next(frames, None)
+    while frame:
+        number, place = divmod(n_chunks, per_archive)
+        if place == 0:
+            n_records = n_bytes = 0
+        chunk = bytearray()
+        while frame and len(chunk) < size:
+            chunk += frame
+            n_records, frame = n_records + 1, next(frames, None)
+        chunk = leader * (place == 0) + chunk
+        n_chunks, n_bytes = n_chunks + 1, n_bytes + len(chunk) + len(EMPTY_FRAME)
+        ends = frame is None or place == per_archive - 1
+        yield {"chunk": chunk, "number": number, "n_records": n_records, "n_bytes": n_bytes, "ends_archive": ends}

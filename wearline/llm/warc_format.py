@@ -16,7 +16,8 @@ _FRAME_MAGIC = 0xFD2FB528
 _SKIPPABLE_MAGIC = 0x184D2A50
 _DICTIONARY_MAGIC = 0x184D2A5D
 _SKIPPABLE_HEADER_BYTES = 8
-_FRAME_START = struct.pack("<I", _FRAME_MAGIC)
+FRAME_START = struct.pack("<I", _FRAME_MAGIC)
+EMPTY_FRAME = struct.pack("<II", _SKIPPABLE_MAGIC, 0)
 _MAX_DICTIONARY_BYTES = 16 << 20
 
 _VERSIONS = (b"WARC/1.0", b"WARC/1.1")
@@ -143,8 +144,8 @@ class _Source:
 
     def skip_to_next_frame(self) -> None:
         self.skip(1)
-        while (place := (ahead := self.peek(_READ_BYTES)).find(_FRAME_START)) < 0 and ahead:
-            self.skip(max(1, len(ahead) - len(_FRAME_START) + 1))
+        while (place := (ahead := self.peek(_READ_BYTES)).find(FRAME_START)) < 0 and ahead:
+            self.skip(max(1, len(ahead) - len(FRAME_START) + 1))
         self.skip(max(place, 0))
 
 
@@ -162,7 +163,7 @@ def _read_dictionary(source: _Source) -> zstandard.ZstdCompressionDict | None:
         raise DamagedRecord(f"its frame claims {size} bytes")
     source.skip(_SKIPPABLE_HEADER_BYTES)
     data = source.peek(size)
-    if data.startswith(_FRAME_START):
+    if data.startswith(FRAME_START):
         data, _ = _decode(source, zstandard.ZstdDecompressor(), _MAX_DICTIONARY_BYTES)
     source.skip(size)
     return zstandard.ZstdCompressionDict(data)
