@@ -35,7 +35,8 @@ def price(edits: str, fault: str | None) -> float:
 
 
 def best_of_all_scripts(turns: list[Turn]) -> tuple[int, str]:
-    faults, scripts = [*faults_of(turns), None], product(*[["D", "K", "R", "ID", "IK", "IR"]] * len(turns), ["", "I", "II"])
+    faults = [*faults_of(turns), None]
+    scripts = product(*[["D", "K", "R", "ID", "IK", "IR"]] * len(turns), ["", "I", "II"])
     priced = sorted((sum(map(price, script, faults)), "".join(script)) for script in scripts)
     initials = ("".join(role[:1] or "?" for role, _ in carried_out(turns, audit)) for _, audit in priced)
     return next(best for best, roles in zip(priced, initials) if re.fullmatch("(s?(ua)+)?", roles))
@@ -66,4 +67,5 @@ def report(turns: list[Turn]) -> tuple[tuple[int, ...], str, list[tuple[str, str
     gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
     illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in pairwise(turns))
     cost, audit = best_by_table(turns)
-    return (gaps, *map(faults.count, ["blank", "duplicate", "truncated"]), illegal, cost), audit, carried_out(turns, audit)
+    counts = map(faults.count, ["blank", "duplicate", "truncated"])
+    return (gaps, *counts, illegal, cost), audit, carried_out(turns, audit)

@@ -75,8 +75,8 @@ def test_short_conversations_are_shuffled_and_searched_once(spark):
 
 def test_odd_rows_long_texts_and_empty_tables(spark):
     long = "word " * 400_000 + "end."
-    conversations = {1: [(None, None, None)] * 2, 2: [(5, "assistant", long), (None, None, "Hi!")], None: [(0, "user", "?")]}
-    conversations[3] = [(0, "assistant", "Hello.")]
+    conversations = {1: [(None, None, None)] * 2, 2: [(5, "assistant", long), (None, None, "Hi!")]}
+    conversations |= {3: [(0, "assistant", "Hello.")], None: [(0, "user", "?")]}
     turns = with_clashes(table(spark, conversations), "position", "part", "turns", "cost", "count", "fault")
     assert sorted(map(tuple, repaired_turns(repair_conversations(turns)).collect())) == [
         (2, 0, "user", "Hi!", None),

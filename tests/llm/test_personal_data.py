@@ -73,7 +73,8 @@ def spans_of(text: str, risky: dict[str, float]) -> list[tuple[str, int, int]]:
     terms = [
         (TERM, *term.span())
         for term in TERMS.finditer(text)
-        if term[0].lower() in risky and not any(start <= term.start() and term.end() <= end for _, start, end in entities)
+        if term[0].lower() in risky
+        if not any(start <= term.start() and term.end() <= end for _, start, end in entities)
     ]
     return sorted(entities + terms, key=lambda span: span[1])
 

@@ -59,7 +59,8 @@ def test_a_large_alphabet_loses_no_pair(spark):
 
 
 def test_words_with_one_stem_are_spread_over_small_blocks(spark):
-    words = small_table(spark, (("counter" + "".join(end), 2) for end in product("abcdefgh", repeat=4)), "word string, n long")
+    endings = map("".join, product("abcdefgh", repeat=4))
+    words = small_table(spark, ((f"counter{ending}", 2) for ending in endings), "word string, n long")
     sizes = in_blocks(words, block_words=100).groupBy("size", "low", "high", "frame").count().toPandas()["count"]
     assert sizes.max() <= 100 and sizes.sum() <= 12 * 8**4
 
@@ -68,8 +69,8 @@ def test_odd_rows_long_words_and_empty_tables(spark):
     long = "ab" * 100_000
     rows = [*enumerate(ODD_TEXTS), *[(None, f"ÉcolierS, Écoliers7ÉCOLIER {long} {long}c b{long[1:-1]}a")] * 2]
     docs = with_clashes(documents(spark, rows), "word", "run", "n", "size")
-    found = {row.word[:8] + str(len(row.word)): (row.n, row.n_near) for row in group_variants(word_occurrences(docs)).collect()}
-    assert found == {
+    found = group_variants(word_occurrences(docs)).collect()
+    assert {row.word[:8] + str(len(row.word)): (row.n, row.n_near) for row in found} == {
         "Écoliers8": (4, 1),
         "Écolier7": (2, 1),
         "abababab200000": (2, 1),

@@ -221,9 +221,10 @@ class PieceModel:
 def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """`docs` with the piece ids of each whole `text` in the column `ids`, replacing any such column.
 
-    Null stays null and an empty text has no ids. Characters outside the vocabulary are spelled in byte
-    pieces where the model has them. So is the space mark U+2581, which the library would turn into a
-    space. Of equally good segmentations, that with the longer last piece wins.
+    Null stays null and an empty text has no ids. Characters outside the vocabulary are spelled in byte pieces
+    where the model has them. So is the space mark U+2581, which the library would turn into a space. Of equally
+    good segmentations, that with the longer last piece wins. An empty table gives no rows. A text is held whole
+    in one worker, however long it is.
     """
 
     def encode(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -235,7 +236,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", ids: s
 def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "piece_ids", text: str = "text") -> DataFrame:
     """`rows` with the decoded `ids` in the column `text`, replacing any such column. Null stays null.
 
-    This inverts `encode_pieces` exactly if the model has byte pieces and does not normalize.
+    This inverts `encode_pieces` exactly if the model has byte pieces and does not normalize. An empty table
+    gives no rows. A text is held whole in one worker, however long it is.
     """
 
     def decode(batch: pa.RecordBatch) -> list[pa.Array]:

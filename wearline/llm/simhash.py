@@ -65,8 +65,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each row of `docs`: `doc_id`, `fingerprint`, and `component_id`, the least id it is linked to.
 
-    Links are transitive. Texts without words link like any others. Repeated rows are each returned,
-    and rows without an id link but name no group, so a group of only such rows has a null id.
+    Links are transitive. Texts without words link like any others. Repeated rows are each returned, and rows
+    without an id link but name no group, so a group of only such rows has a null id. An empty table gives no
+    rows. A text is held whole in one worker, however long it is.
     """
     members = _members(docs, shingle_words, max_distance, max_bucket)
     return members.selectExpr("doc_id", "fingerprint", "keeper.doc_id AS component_id")
@@ -75,7 +76,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """Exactly one row of each group of near duplicates, unchanged: one with the least `doc_id`."""
+    """Exactly one row of each group of near duplicates, unchanged: one with the least `doc_id`.
+
+    An empty table gives no rows. A text is held whole in one worker, however long it is.
+    """
     members = _members(docs, shingle_words, max_distance, max_bucket)
     keepers = members.where("doc_key = keeper.doc_key AND version = keeper.version").select(KEY).distinct()
     return top_per_group(keyed(docs), KEY, KEY, 1).join(keepers, KEY, "left_semi").select("row.*")

@@ -44,10 +44,10 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, seed_bytes: int
     Earlier means under a smaller `doc_id` or before it in the same text; strings are judged on the
     input. The first ranks compare `seed_bytes`, which affects only the cost.
 
-    Adds or replaces `n_bytes`, `n_removed`, `removed_spans` (half-open byte ranges) and `kept_bytes`,
-    which is binary because a cut may divide a character. Null text is empty. Repeated rows are one
-    document and get the same result. Rows without an id come last, and different texts under one id
-    are ordered by a hash.
+    Adds or replaces `n_bytes`, `n_removed`, `removed_spans` (half-open byte ranges) and `kept_bytes`, which is
+    binary because a cut may divide a character. Null text is empty. Repeated rows are one document and get the
+    same result. Rows without an id come last, and different texts under one id are ordered by a hash. An empty
+    table gives no rows. A text is held whole in one worker, however long it is.
     """
     stretch_bits = max(12, (2 * min_bytes).bit_length())
     seeds = Windows(ragged.Bytes, min(seed_bytes, min_bytes))
