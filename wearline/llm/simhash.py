@@ -81,8 +81,14 @@ def drop_near_duplicates(
     An empty table gives no rows. A text is held whole in one worker, however long it is.
     """
     members = _members(docs, shingle_words, max_distance, max_bucket)
-    keepers = members.where("doc_key = keeper.doc_key AND version = keeper.version").select(KEY).distinct()
-    return top_per_group(keyed(docs), KEY, KEY, 1).join(keepers, KEY, "left_semi").select("row.*")
+    keeps = F.expr("bool_or(doc_key = keeper.doc_key AND version = keeper.version) AS keeps")
+    fates = members.groupBy(KEY).agg(keeps, F.count("*").alias("n"))
+    exceptions = measure(fates.where("n > 1 OR NOT keeps"), n_repeated="count_if(keeps)")
+    kept = join_groups(keyed(docs), exceptions.rows.select(KEY), KEY, "left_anti").select("row.*")
+    if not exceptions["n_repeated"]:
+        return kept
+    repeated = join_groups(keyed(docs), exceptions.rows.where("keeps").select(KEY), KEY, "left_semi")
+    return kept.union(top_per_group(repeated, KEY, KEY, 1).select("row.*"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
