@@ -97,8 +97,10 @@ def test_entities_are_those_of_the_plain_patterns(spark):
         assert re.sub(r"\[[A-Z]+\]", "", row.sanitised_text) == left
 
 
-def test_terms_and_their_spans_match_a_plain_count(session):
-    draw, policy = random.Random(1), Policy(reach=25, max_disclosure=0.8)
+@pytest.mark.parametrize(("setting", "min_support"), [("spark", 2), ("crowded", 1)])
+def test_terms_and_their_spans_match_a_plain_count(request, setting, min_support):
+    session, draw = request.getfixturevalue(setting), random.Random(1)
+    policy = Policy(reach=25, max_disclosure=0.8, min_support=min_support)
     people = [(f"Näme{n}", f"p{n}@example.org" if n % 2 else f"+1 555 010 {1000 + n}") for n in range(25)]
 
     def text(number: int) -> str:
@@ -127,7 +129,7 @@ def test_a_term_is_generalised_no_further_than_needed_or_else_removed(spark):
 
 
 def test_copies_are_no_evidence_and_listed_phrases_can_be_protected(spark):
-    policy = Policy([*KINDS, Kind.listed("disease", ["blue fever", "c++ pox"])])
+    policy = Policy([*KINDS, Kind.listed("disease", ["blue fever", "c++ pox"])], min_support=2)
     texts = [*["Quill 10.0.0.1"] * 50, "Blue Fever needs zorbium", "zorbium cures blue fever", "bluE feverish, C++ pox"]
     rows = sanitise(documents(spark, enumerate(texts)), policy).orderBy("doc_id").collect()
     expected = ["Quill [IP]", f"[DISEASE] needs {REMOVED}", f"{REMOVED} cures [DISEASE]", "bluE feverish, [DISEASE]"]
@@ -145,9 +147,10 @@ def test_odd_rows_long_texts_and_empty_tables(spark):
     rows = [*enumerate([*ODD_TEXTS, *long]), *[(None, "mail q@r.st")] * 2]
     docs = with_clashes(documents(spark, rows), "term", "number")
     result = sanitise(docs).collect()
-    assert sorted(len(row.spans) for row in result) == [0] * (len(ODD_TEXTS) + 3) + [1, 1, 1, 30_000]
+    assert sorted(len(row.spans) for row in result) == [0] * (len(ODD_TEXTS) + 3) + [1, 2, 2, 60_000]
+    assert [row.sanitised_text for row in result if row.doc_id is None] == [f"{REMOVED} [EMAIL]"] * 2
     assert all(row.sanitised_text == row.text for row in result if not row.spans)
-    assert "é [EMAIL] " * 30_000 in {row.sanitised_text for row in result}
+    assert f"{REMOVED} [EMAIL] " * 30_000 in {row.sanitised_text for row in result}
     assert all(row[name] == name for row in result for name in {*CLASHING_NAMES, "term", "number"} - {"spans"})
     assert sanitise(docs.limit(0)).collect() == []
     broken = spark.sql("SELECT string(X'FFE2206140622E6363') AS text")
@@ -159,7 +162,7 @@ def test_the_job_reports_what_a_plain_version_does_and_runs_no_python(spark, sma
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
     texts = pd.read_parquet(table_path(small_dir, "documents")).set_index("doc_id").text.fillna("")
     risky, rows = disclosures_of(list(texts)), result.collect()
-    assert len(rows) == len(texts)
+    assert len(rows) == len(texts) and any(TERM in row.spans for row in rows)
     for row in rows:
         spans = spans_of(texts[row.doc_id], risky)
         base = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans if kind != TERM)

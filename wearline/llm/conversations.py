@@ -3,7 +3,7 @@
 Spark orders the turns, finds their faults and rewrites them; the search in `turn_search` sees two letters per
 turn and no text. A conversation is handled in parts of a few turns, so most are a single part. The parts of a
 longer one are searched between every two states, and a tree of groupings picks the states at their borders.
-That gives the edits of one search over the whole, while no task ever holds a long conversation.
+That gives the edits of one search over the whole, and no task has to take all of a huge conversation.
 """
 
 from __future__ import annotations

@@ -96,14 +96,15 @@ class Policy:
     """What is protected, and when a term gives it away.
 
     A term occurs with an entity if it lies wholly within `reach` code points of a mention. It may reveal the
-    share `max_disclosure` of the entity's information; what fewer than `min_support` texts show is chance.
+    share `max_disclosure` of the entity's information. Even one text is evidence, since whoever has the corpus
+    can look up a term that occurs nowhere else; a higher `min_support` treats what fewer texts show as chance.
     Unless a taxonomy lists a term, it is generalised to its first `stem_lengths` code points and a star.
     """
 
     kinds: Sequence[Kind] = KINDS
     reach: int = 60
     max_disclosure: float = 0.95
-    min_support: int = 2
+    min_support: int = 1
     stem_lengths: Sequence[int] = (5, 3)
 
     def __post_init__(self) -> None:
@@ -117,7 +118,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy(), taxonomy: DataF
     Terms are runs of letters and digits in lower case. `taxonomy` has one row per `term` with an array of
     `broader` terms, the most specific first. A broader term is counted as occurring in as many texts as its
     commonest member, and beside an entity as often as all its members, which can only overstate what it reveals.
-    Null texts are empty, and an empty table has no such terms.
+    An entity is named by its kind and a digest. Null texts are empty, and an empty table has no such terms.
     """
     texts = docs.select(_text().alias("text")).withColumn("digest", _digest(F.col("text")))
     distinct = measure(
@@ -177,7 +178,7 @@ def _mentions(text: Column, policy: Policy) -> Column:
 
     def named(kind: Kind) -> Column:
         def name(match: Column) -> Column:
-            return match.withField("value", F.concat(F.lit(f"{kind.name}:"), kind.identity(match["value"])))
+            return match.withField("value", F.concat(F.lit(f"{kind.name}:"), F.md5(kind.identity(match["value"]))))
 
         return F.transform(kind.find(text), name)
 
@@ -185,7 +186,7 @@ def _mentions(text: Column, policy: Policy) -> Column:
         def describe(mention: Column) -> Column:
             # One more code point on each side shows whether the outermost terms are whole.
             around = excerpt(F.greatest(mention["start"] - policy.reach, F.lit(0)), mention["end"] + policy.reach + 2)
-            return record(entity=mention["value"], terms=_terms(around, _UNCUT_TERM))
+            return record(entity=mention["value"], terms=F.array_distinct(_terms(around, _UNCUT_TERM)))
 
         return F.transform(found, describe)
 
