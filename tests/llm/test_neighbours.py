@@ -39,11 +39,12 @@ def test_recall_against_brute_force_and_exact_scores(spark):
     assert n_hits >= 0.93 * 1000
 
 
-@pytest.mark.parametrize(("n_vectors", "most"), [(4000, 0.05), (40_000, 0.01)])
+@pytest.mark.parametrize(("n_vectors", "most"), [(4000, 0.02), (40_000, 0.005)])
 def test_on_clustered_vectors_few_rows_are_candidates(spark, n_vectors, most):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(n_vectors // 40, 64)).repeat(40, axis=0) + 0.3 * random.normal(size=(n_vectors, 64))
-    tables = fit_hash_tables(small_table(spark, enumerate(vectors), SCHEMA).select("embedding", "vec_id"), n_vectors)
+    rows = small_table(spark, enumerate(vectors), SCHEMA).select("embedding", "vec_id")
+    tables = fit_hash_tables(rows, n_vectors, n_queries=40)
     homes, queries = tables.buckets(vectors), vectors[:: n_vectors // 40]
     candidates = np.array([np.isin(homes, probes).any(axis=1) for probes in tables.probes(queries)])
     nearest = np.array([np.argsort(np.linalg.norm(vectors - query, axis=1))[1:11] for query in queries])

@@ -19,8 +19,8 @@ _WIDTHS = np.geomspace(0.5, 64, 57)
 # The distances, in slot widths, at which chances are worked out, and the number of queries they are averaged over.
 _DISTANCES = np.geomspace(2.0**-10, 2.0**8, 289)
 _MODEL_QUERIES = 8
-# What one more copy of the index costs a query, counted in candidates, as a probe is.
-_TABLE_COST = 100
+# How many candidates a query must be spared to make one more table, and one more probe, worthwhile.
+_TABLE_COST, _PROBE_COST = 10, 0.1
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def cheapest_tables(
         missed = 1 - _chances(n_hashes, max_probes).take(probes - 1, axis=0, mode="clip")
         for n_tables in range(1, max_tables + 1):
             found = 1 - missed**n_tables
-            costs = n_vectors * found @ far_shares + n_tables * (probes[:, None] + _TABLE_COST)
+            costs = n_vectors * found @ far_shares + n_tables * (_TABLE_COST + _PROBE_COST * probes[:, None])
             costs[found @ near_shares < recall] = np.inf
             row, column = np.unravel_index(costs.argmin(), costs.shape)
             options.append((costs[row, column], n_tables, n_hashes, float(widths[column]), int(probes[row])))

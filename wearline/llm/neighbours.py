@@ -24,7 +24,10 @@ from wearline.operators.groups import join_groups, measure, top_per_group
 from wearline.session import HOT_KEY_ROWS, materialize, small_table
 
 _HITS = "query_id long, vec_id long, score double"
-_WIDTH_GROWTH = 1.03
+# The correction of the width starts somewhat below the foretold one, and takes ever larger steps.
+_FIRST_WIDTH, _WIDTH_GROWTH, _GROWTH_POWER = 0.92, 1.015, 1.1
+# The standard errors by which the sample's recall must exceed what the queries are promised.
+_SAFETY = 3.5
 _QUERIES_AT_ONCE = 64
 # Vectors are wide rows, so a task takes this many times fewer of them than the hot-key limit allows.
 _VECTOR_WEIGHT = 10
@@ -40,18 +43,20 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 def fit_hash_tables(
     vectors: DataFrame,
     n_vectors: int,
+    n_queries: int,
     k: int = 10,
-    target_recall: float = 0.97,
+    recall: float = 0.9,
     sample_size: int = 100,
     max_tables: int = 8,
     max_probes: int = 1024,
     seed: int = 0,
 ) -> HashTables:
-    """The tables, hashes, width and probes that reach `target_recall` on a sample with the fewest candidates.
+    """The tables, hashes, width and probes that give `n_queries` queries a `recall` with the fewest candidates.
 
     `vectors` are usable and of one length. The true neighbours of at most `sample_size` of them are found in
-    one pass over all. Their distances choose the shape, and the width is then corrected to the recall that the
-    drawn tables really have. Every table shuffles the vectors once, so `max_tables` bounds the index.
+    one pass over all. Their distances choose the shape, and the width is then corrected until the drawn tables
+    reach the recall on that sample, with a margin for chance. Every table shuffles the vectors once, so
+    `max_tables` bounds the index.
     """
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size).toArrow()
     queries = _matrix(sample["embedding"])
@@ -66,39 +71,47 @@ def fit_hash_tables(
     def is_enough(tables: HashTables) -> bool:
         homes = tables.buckets(_matrix(truth["embedding"]))
         hits = tables.probes(queries)[truth["query_id"].to_numpy()] == homes[..., None]
-        return hits.any(axis=(1, 2)).mean() >= min(target_recall, 1)
+        return hits.any(axis=(1, 2)).mean() >= target
 
-    tables = cheapest_tables(near, far, n_vectors, queries.shape[1], target_recall, max_tables, max_probes, seed)
-    growth = _WIDTH_GROWTH
+    target = _with_margin(recall, 1 / len(truth) + 1 / (k * n_queries))
+    tables = cheapest_tables(near, far, n_vectors, queries.shape[1], target, max_tables, max_probes, seed)
+    tables, growth = replace(tables, width=tables.width * _FIRST_WIDTH), _WIDTH_GROWTH
     while not is_enough(tables):
-        tables, growth = replace(tables, width=tables.width * growth), growth**_WIDTH_GROWTH
+        tables, growth = replace(tables, width=tables.width * growth), growth**_GROWTH_POWER
     return tables
 
 
-def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, **tuning) -> DataFrame:
+def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.9, **tuning) -> DataFrame:
     """The `k` nearest `rows` found for each of `queries`: `query_id, rank, vec_id, score`.
 
     Both have `vec_id` and `embedding`, and a query never finds its own id. `score` is the exact distance
     and ties go to the smaller id. An id counts once, at its least distance. Rows that are not usable take no
     part, and an empty table gives no rows. Vectors of different lengths have no distance, so each length has
-    an index of its own. `tuning` goes to `fit_hash_tables`.
+    an index of its own, which is fitted to find at least the share `recall` of its queries' true neighbours.
+    `tuning` goes to `fit_hash_tables`.
     """
     # Of equal vectors only the first k + 1 can ever be returned, so they stand for all copies.
     vectors = materialize(top_per_group(usable_vectors(rows), ["embedding"], ["vec_id"], k + 1).drop("place"))
     queries, length = materialize(usable_vectors(queries)), F.size("embedding")
     sizes = vectors.groupBy(length.alias("length")).agg(F.count("*"), F.count_distinct("vec_id"))
     found = [small_table(rows.sparkSession, [], _HITS)]
-    asked = queries.select(length.alias("length")).distinct()
-    for n_dimensions, n_vectors, n_ids in sizes.join(asked, "length").collect():
+    asked = queries.groupBy(length.alias("length")).count()
+    for n_dimensions, n_vectors, n_ids, n_queries in sizes.join(asked, "length").collect():
         held, asking = (side.where(length == n_dimensions) for side in (vectors, queries))
         if n_ids > k:
-            tables = fit_hash_tables(held, n_vectors, k, **tuning)
+            tables = fit_hash_tables(held, n_vectors, n_queries, k, recall, **tuning)
         else:
             tables = replace(HashTables.random(1, 1, n_dimensions, seed=0), width=math.inf)
         found += _widening_search(held, n_vectors, asking, tables, k)
     return _ranked(reduce(DataFrame.union, found), k)
 
 
+def _with_margin(recall: float, inverse_size: float) -> float:
+    """The upper end of Wilson's interval: a share that samples of this size seldom undercut down to `recall`."""
+    spread = _SAFETY**2 * inverse_size
+    return min(1.0, (recall + spread / 2 + math.sqrt(spread * recall * (1 - recall) + spread**2 / 4)) / (1 + spread))
+
+
 def _widening_search(
     vectors: DataFrame, n_vectors: int, queries: DataFrame, tables: HashTables, k: int
 ) -> Iterator[DataFrame]:
