@@ -69,6 +69,7 @@ def test_sessions_merge_expire_and_stay_small_across_restarts(spark, tmp_path):
     # The second engine sends cycle 35 with a hole and a clock that runs ahead, and then forty sound cycles.
     split = [(2, 35, 17, 0.5, "sensor4"), *((2, cycle, 1, 1) for cycle in range(1, 41))]
     late = (3, 1, -23.001, 1)
+    assert after() == after() == []
     assert after(*busy, *split, late) == [(1, 1000, 1000, False), (2, 40, 40, False), (2, 1, None, False)]
     state = working_state(spark, output)
     # The first keeps one window. The second keeps the hole and cycles 10 to 40, from the last window below the hole.

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -23,6 +23,7 @@ from wearline.models.base import FitTask
 from wearline.models.families import DEFAULT_FAMILY, load_model, make_learner
 from wearline.models.spark_ml import save_pipeline
 from wearline.models.training import FIT, HELD_OUT, Objective, best_trial
+from wearline.models.trees import ForestLearner
 from wearline.models.validation import HOLDOUTS, hold_out_engines, no_scores, scores_of, with_usable_engines_held_out
 from wearline.models.window_set import WindowSet, WindowShape
 from wearline.operators.engines import first_engines
@@ -202,6 +203,9 @@ def hyperband_search(
     """
     deadline = time.monotonic() + timeout
     output, learner = Output(spark, output_dir, "hyperband_search"), make_learner(family, params)
+    if isinstance(learner, ForestLearner):
+        # Tree ensembles share no passes, so the clock can be read before every trial.
+        schedule = replace(schedule, trials_at_once=1)
     space = tuning.space_table(spark, space or tuning.SEARCH_SPACES[family])
     rungs, candidates = concurrently(
         spark,

@@ -90,7 +90,7 @@ def _update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
     units, digits = _in_digits(np.concatenate([_sums(current), _sums(earlier)]))
     signed = digits * np.repeat([1, -1], len(_MEASURES))
     owner = dict(zip(MONITORED, key, strict=False))
-    yield pd.DataFrame({**owner, "measure": _MEASURES * 2, "unit": units, "digits": signed})
+    yield pd.DataFrame({**owner, "measure": _MEASURES * 2, "unit": units, "digits": signed}, dtype=object)
 
 
 def _sums(scorings: np.ndarray) -> np.ndarray:
