@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, physical_plan
 from tests.conftest import configured
+from wearline.functions.arrays import with_arrays
 from wearline.operators.groups import join_groups
 from wearline.operators.ranking import number_rows, percentiles, scan_sorted
-from wearline.operators.rolling import frame_statistics
+from wearline.operators.rolling import frame_statistics, rolling_features
 from wearline.operators.running import Reach, Running
+from wearline.operators.segments import CONTEXT, SEGMENT, VALUES, SegmentBatch
 from wearline.operators.series import Lag, Series
 from wearline.session import HOT_KEY_ROWS, SEGMENT_BITS, small_table
 
@@ -108,3 +111,18 @@ def test_frames_of_any_width_are_described_exactly(width):
     quantiles = np.percentile(steps, [0, 100, 50, 25, 75], axis=0)
     expected = [steps.mean(axis=0), steps.std(axis=0, ddof=1), *quantiles]
     np.testing.assert_allclose(list(frame_statistics(steps).values()), expected, rtol=1e-9)
+
+
+@pytest.mark.parametrize("fault", [np.nan, -np.inf])
+def test_a_rehearsal_contributes_what_the_whole_computation_does(fault):
+    random, positions = np.random.default_rng(0), np.arange(603)
+    values = np.where(random.random((603, 4)) < [0, 0.05, 0.4, 1], fault, random.normal(size=(603, 4)))
+    rows = pa.record_batch({"t": positions, SEGMENT: positions // 100, CONTEXT: np.isin(positions, range(100, 130))})
+    contributions = []
+    for is_rehearsal in (False, True):
+        batch = SegmentBatch(with_arrays(rows, {VALUES: values}), [], "t", list("abcd"), is_rehearsal)
+        with np.errstate(invalid="ignore"):
+            rolling_features(batch, values)
+        contributions.append(batch.contributions)
+    assert len(contributions[0]) == 6
+    np.testing.assert_equal(*contributions)

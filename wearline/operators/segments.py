@@ -38,10 +38,13 @@ CARRIES = {
 class SegmentBatch:
     """Whole segments, each in order and one row per position. NaN stands for null.
 
-    A segment may begin with context rows, copied from before it; `is_own` tells them apart.
+    A segment may begin with context rows, copied from before it; `is_own` tells them apart. If the batch
+    `is_rehearsal`, only its contributions are kept, so a computation may skip whatever none of them rests on.
     """
 
-    def __init__(self, batch: pa.RecordBatch, keys: Sequence[str], order: str, columns: Sequence[str]):
+    def __init__(
+        self, batch: pa.RecordBatch, keys: Sequence[str], order: str, columns: Sequence[str], is_rehearsal: bool = False
+    ):
         segment = run_numbers(run_starts(batch, [*keys, SEGMENT]), batch.num_rows)
         is_note = batch.column(order).is_null().to_numpy(zero_copy_only=False)
         self._notes, self._note_segments = batch.filter(is_note), segment[is_note]
@@ -51,7 +54,7 @@ class SegmentBatch:
         identity = pa.record_batch({"a": segment[received], "b": batch.column(order).take(received)})
         current = received[run_starts(identity, ["a", "b"])]
 
-        self.keys, self.order = list(keys), order
+        self.keys, self.order, self.is_rehearsal = list(keys), order, is_rehearsal
         self.rows = batch.take(current)
         self.segment = segment[current]
         self.starts = np.flatnonzero(np.diff(self.segment, prepend=-1))
@@ -150,15 +153,17 @@ class SegmentBatch:
         filled = np.atleast_3d(np.array(values, dtype=np.float64, order="C"))
         filled[~self.is_own] = np.nan
         is_hole = np.isnan(filled[..., 0])
-        rows, columns = np.nonzero(is_hole)
         is_hole[entries] = False
         row_numbers = np.arange(len(self), dtype=np.int32)[:, None]
         if kind == "forward":
             sources = np.maximum.accumulate(np.where(is_hole, 0, row_numbers))
         else:
             sources = np.minimum.accumulate(np.where(is_hole, len(self), row_numbers)[::-1])[::-1]
+        carried = self._carry(kind, filled[sources[exits], np.arange(filled.shape[1])])
+        if self.is_rehearsal:
+            return filled.reshape(values.shape)
+        rows, columns = np.nonzero(np.isnan(filled[..., 0]))
         filled[rows, columns] = within_segment = filled[sources[rows, columns], columns]
-        carried = self._carry(kind, filled[exits])
         is_open = np.isnan(within_segment[:, 0])
         filled[rows[is_open], columns[is_open]] = carried[self.segment[rows[is_open]], columns[is_open]]
         return filled.reshape(values.shape)

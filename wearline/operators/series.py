@@ -180,7 +180,7 @@ class Series:
         schema = from_arrow_schema(compute(blank).schema).toDDL()
 
         def record(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-            segments = view(batch)
+            segments = view(batch, is_rehearsal=True)
             compute(segments)
             return segments.contributions_as_notes()
 
