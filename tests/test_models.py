@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -196,3 +197,18 @@ def test_a_search_can_maximize():
 def test_no_trial_starts_after_the_timeout():
     (trial,) = training.search(ScriptedTrainer(), [{"losses": [1]}], timeout=-1)
     assert (trial.status, trial.history) == ("FAILED", [])
+
+
+def test_the_timeout_ends_a_bracket_under_way(monkeypatch):
+    clock = SimpleNamespace(now=0, monotonic=lambda: clock.now)
+
+    class SlowTrainer(ScriptedTrainer):
+        def advance(self, states):
+            clock.now += 10
+            return super().advance(states)
+
+    monkeypatch.setattr(training, "time", clock)
+    scripts = [[5, 4, 0], [6, 3, 2], *[[9, 9]] * 4, [1]]
+    trials = training.search(SlowTrainer(), [{"losses": s} for s in scripts], timeout=15, bracket_size=6)
+    assert [trial.status for trial in trials] == ["PRUNED", "COMPLETE", *["PRUNED"] * 4, "FAILED"]
+    assert (clock.now, training.best_trial(trials).best_model) == (20, "model at 3")

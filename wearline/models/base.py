@@ -55,7 +55,8 @@ class FitTask:
     params: tuple[tuple[str, Any], ...] = ()
 
     def settings[L](self, learner: L) -> L:
-        return replace(learner, **dict(self.params))
+        params = dict(self.params)
+        return learner.with_settings(**params) if hasattr(learner, "with_settings") else replace(learner, **params)
 
 
 def folds_of(tasks: Sequence[FitTask]) -> set[int]:
@@ -63,7 +64,7 @@ def folds_of(tasks: Sequence[FitTask]) -> set[int]:
 
 
 class Learner(Protocol):
-    """A model family, as a dataclass of its settings."""
+    """A model family, as a dataclass of its settings. One that keeps them elsewhere offers `with_settings`."""
 
     def fit(self, windows: WindowSet, tasks: Sequence[FitTask]) -> list[Model | None]:
         """A model per task, or None for one without windows. Tasks share passes where they can."""

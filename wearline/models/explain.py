@@ -1,6 +1,6 @@
 """Which inputs and time steps a model's predictions rest on.
 
-All methods work on any `ArrayModel`. Sensitivities are absolute derivatives of the prediction by
+All methods work on any stored model. Sensitivities are absolute derivatives of the prediction by
 scaled values, so that inputs of different units can be compared. For a model without derivatives, and
 for any model if a `nudge` is given, they are central differences; see `ArrayModel.sensitivity`.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,7 @@ from wearline.columns import CYCLE
 from wearline.functions.arrays import with_arrays
 from wearline.functions.scalar import name_array
 from wearline.models import shapley
-from wearline.models.base import NUDGE, ArrayModel
-from wearline.models.spark_ml import SparkMlModel
+from wearline.models.base import NUDGE, ArrayModel, Model
 from wearline.models.window_set import KEY_FIELDS, WindowBatch, WindowSet
 from wearline.operators.groups import top_per_group
 from wearline.operators.uncertainty import with_confidence
@@ -43,7 +43,7 @@ def _feature(windows: WindowSet) -> str:
     return f"{name_array(windows.shape.inputs)}[slot] AS feature"
 
 
-def explain_predictions(windows: WindowSet, model: ArrayModel | SparkMlModel, nudge: float | None = None) -> DataFrame:
+def explain_predictions(windows: WindowSet, model: Model, nudge: float | None = None) -> DataFrame:
     """Each prediction with its error and its mean sensitivity to each input and to each step."""
     length, width = windows.shape.length, len(windows.shape.inputs)
 
@@ -78,10 +78,10 @@ def explain_predictions(windows: WindowSet, model: ArrayModel | SparkMlModel, nu
     )
 
 
-def prediction_confidence(
-    windows: WindowSet, model: ArrayModel, n_draws: int = 10, seed: int = 42
-) -> DataFrame:
+def prediction_confidence(windows: WindowSet, model: Model, n_draws: int = 10, seed: int = 42) -> DataFrame:
     """Each prediction with `n_draws` stochastic repeats (Monte Carlo dropout) and their confidence."""
+    if not isinstance(model, ArrayModel):
+        return with_confidence(model.score(windows).withColumn("draws", F.array_repeat("y_pred", n_draws)).drop("fold"))
 
     def predict(batch: WindowBatch) -> dict[str, np.ndarray]:
         draws = model.draw(batch.values, n_draws, batch.seeds(seed))
@@ -90,30 +90,37 @@ def prediction_confidence(
     return with_confidence(windows.map(predict, "y_pred double, draws array<double>").drop("fold"))
 
 
-def analyze(windows: WindowSet, model: ArrayModel, keys: DataFrame, nudge: float | None = None) -> DataFrame:
+def analyze(windows: WindowSet, model: Model, keys: DataFrame, nudge: float | None = None) -> DataFrame:
     """`explain_predictions` of the windows with the given `keys`, each with its `confidence`."""
     chosen = windows.at(keys).materialized()
     confidence = prediction_confidence(chosen, model).select(*CYCLE, "confidence")
     return explain_predictions(chosen, model, nudge).join(confidence, CYCLE)
 
 
-def _sensitivity_sums(windows: WindowSet, models: Mapping[str, ArrayModel], nudge: float | None = None) -> DataFrame:
-    """Per batch, model and dataset: `n` windows and their summed sensitivities by input and step."""
+def _sensitivity_sums(windows: WindowSet, models: Mapping[str, Model], nudge: float | None = None) -> DataFrame:
+    """Rows of a model, a dataset, and the summed sensitivities of `n` of its windows by input and step."""
+    in_tasks = {name: model for name, model in models.items() if isinstance(model, ArrayModel)}
 
     def add_up(batch: WindowBatch) -> Iterator[pa.RecordBatch]:
         for dataset_id, part in batch.split_by("dataset_id"):
-            for name, model in models.items():
+            for name, model in in_tasks.items():
                 total = model.sensitivity(part.values, nudge).sum(axis=0, keepdims=True)
                 head = pa.record_batch({"model_name": [name], "dataset_id": [dataset_id], "n": [len(part)]})
                 yield with_arrays(head, {"by_input": total.mean(axis=1), "by_step": total.mean(axis=2)})
 
-    return windows.flat_map(
-        add_up,
-        "model_name string, dataset_id bigint, n bigint, by_input array<double>, by_step array<double>",
-    )
+    def one_by_one(name: str) -> DataFrame:
+        explained = explain_predictions(windows, models[name], nudge).withColumn("model_name", F.lit(name))
+        own = "feature_contributions AS by_input", "step_importance AS by_step"
+        return explained.selectExpr("model_name", "dataset_id", "1L AS n", *own)
+
+    parts = [one_by_one(name) for name in models if name not in in_tasks]
+    if in_tasks or not parts:
+        schema = "model_name string, dataset_id bigint, n bigint, by_input array<double>, by_step array<double>"
+        parts.append(windows.flat_map(add_up, schema))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def input_sensitivity(windows: WindowSet, models: Mapping[str, ArrayModel], nudge: float | None = None) -> DataFrame:
+def input_sensitivity(windows: WindowSet, models: Mapping[str, Model], nudge: float | None = None) -> DataFrame:
     """Per model and input, the sensitivity averaged over all steps and windows."""
     return (
         _sensitivity_sums(windows, models, nudge)
@@ -123,7 +130,7 @@ def input_sensitivity(windows: WindowSet, models: Mapping[str, ArrayModel], nudg
     )
 
 
-def step_sensitivity(windows: WindowSet, model: ArrayModel) -> DataFrame:
+def step_sensitivity(windows: WindowSet, model: Model) -> DataFrame:
     """Per dataset and step, the sensitivity averaged over all inputs and windows."""
     return (
         _sensitivity_sums(windows, {"": model})
@@ -165,14 +172,18 @@ def linear_shapley_importance(windows: WindowSet, model: ArrayModel) -> DataFram
     )
 
 
-def shapley_values(windows: WindowSet, model: ArrayModel, n_windows: int, seed: int = 42) -> DataFrame:
+def shapley_values(windows: WindowSet, model: Model, n_windows: int, seed: int = 42) -> DataFrame:
     """The Shapley value of each input in a uniform random sample of `n_windows` windows.
 
     An absent input takes its mean over all windows at each step; `base_value` is the prediction with every
-    input absent. The values are exact for few inputs, and from `shapley.estimate` for any larger number.
+    input absent. The values are exact for an `ArrayModel` of few inputs, and otherwise from sampled orderings.
     """
     n_inputs, background = len(windows.shape.inputs), mean_window(windows)
-    sample = shapley.draw_keys([windows], n_windows, seed).toArrow()
+    keys = shapley.draw_keys([windows], n_windows, seed)
+    if not isinstance(model, ArrayModel):
+        chosen = windows.at(keys).materialized().spread()
+        return shapley.attribute(chosen, model, background, seed).drop("standard_error")
+    sample = keys.toArrow()
 
     def shares_of(values: np.ndarray) -> np.ndarray:
         if n_inputs > MAX_ENUMERATED_INPUTS:

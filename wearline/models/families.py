@@ -52,7 +52,7 @@ def find_model(spark: SparkSession, data_dir: str, model: str) -> Model:
 
 
 def find_array_model(spark: SparkSession, data_dir: str, model: str) -> ArrayModel:
-    """`find_model` for work that evaluates the model inside tasks, as every built-in family allows."""
+    """`find_model` for streams, which evaluate the model beside their state, as every built-in family allows."""
     found = find_model(spark, data_dir, model)
     if not isinstance(found, ArrayModel):
         raise TypeError(f"The model at {model} can only score whole tables")

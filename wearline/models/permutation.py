@@ -8,6 +8,8 @@ value is thus dealt exactly as often as it occurs, as in a full shuffle, but no
 Sensors have a finite resolution, so the counts stop growing with the fleet and are broadcast. The counts
 of an input with too many distinct values stay distributed, and send each block of windows the values at its
 ranks. That gives the same result, at the price of shuffling eight bytes per cell and repeat.
+
+A `pyspark.ml` model gets the very same shuffles as rows, which are scored and summed in the task that made them.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,9 @@ from pyspark.sql import functions as F
 from wearline.columns import CYCLE
 from wearline.functions.arrays import scramble, with_arrays
 from wearline.functions.scalar import name_array
-from wearline.models.base import ArrayModel
-from wearline.models.window_set import WindowBatch, WindowSet, unpack
+from wearline.models.base import ArrayModel, Model
+from wearline.models.spark_ml import SparkMlModel
+from wearline.models.window_set import WindowBatch, WindowSet, WindowShape, unpack
 from wearline.operators.groups import join_groups, measure
 from wearline.operators.ranking import scan_sorted
 from wearline.operators.running import Running
@@ -40,13 +44,14 @@ _FEISTEL_ROUNDS = 4
 _BYTES_PER_COUNT = 16
 _PARCELS = "block bigint, repeat bigint, source bigint, values binary"
 _ERRORS = "repeat bigint, n bigint, base double, squares array<double>"
+_DEALS = "y_true double, window_values array<double>, dealt_values array<double>"
 
 # Per input: its distinct values in ascending order, and how many cells hold each or a smaller one.
 _Counts = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def shuffled_errors(
-    windows: WindowSet, model: ArrayModel, repeats: int = 10, seed: int = 42, block_windows: int = BLOCK_WINDOWS
+    windows: WindowSet, model: Model, repeats: int = 10, seed: int = 42, block_windows: int = BLOCK_WINDOWS
 ) -> DataFrame:
     """Per input: the RMSE as it is, the mean RMSE with that input shuffled, and their difference."""
     spark = windows.packs.sparkSession
@@ -57,9 +62,15 @@ def shuffled_errors(
         return join_groups(packs.rows, scan_sorted(sizes, [], CYCLE, {"through": Running("sum", "n")}), CYCLE)
 
     numbered, (held, remote) = concurrently(spark, number, lambda: _value_counts(replace(windows, packs=packs.rows)))
-    shuffle = _Shuffle(model, spark.sparkContext.broadcast(held), packs["n_windows"], block_windows, repeats, seed)
+    counts = spark.sparkContext.broadcast(held)
+    shuffle = _Shuffle(model.shape, counts, packs["n_windows"], block_windows, repeats, seed)
+    if isinstance(model, ArrayModel):
+        work, schema = partial(shuffle.score, model), _ERRORS
+    else:
+        shuffle = replace(shuffle, block_windows=min(block_windows, _WINDOWS_AT_ONCE))
+        work, schema = shuffle.deal, _DEALS
     # Blocks are small but costly, so their number and not their size decides the number of tasks.
-    n_blocks = math.ceil(packs["n_windows"] / block_windows)
+    n_blocks = math.ceil(packs["n_windows"] / shuffle.block_windows)
     n_tasks = max(1, min(spark.sparkContext.defaultParallelism, n_blocks), n_blocks // _BLOCKS_PER_TASK)
 
     def by_block(rows: DataFrame) -> GroupedData:
@@ -69,14 +80,15 @@ def shuffled_errors(
         spanned = f"sequence((through - n) div {size}, (through - 1) div {size})"
         return by_block(rows.selectExpr("*", f"explode({spanned}) AS block"))
 
-    blocks = in_blocks(numbered, block_windows)
+    blocks = in_blocks(numbered, shuffle.block_windows)
     if remote is None:
-        errors = blocks.applyInArrow(lambda key, own: shuffle.score(key[0].as_py(), own), _ERRORS)
+        results = blocks.applyInArrow(lambda key, own: work(key[0].as_py(), own), schema)
     else:
         rank_ranges = in_blocks(remote, shuffle.block_cells)
-        parcels = rank_ranges.applyInArrow(lambda key, counts: shuffle.send(key[0].as_py(), counts), _PARCELS)
+        parcels = rank_ranges.applyInArrow(lambda key, own: shuffle.send(key[0].as_py(), own), _PARCELS)
         served = blocks.cogroup(by_block(parcels))
-        errors = served.applyInArrow(lambda key, own, arrivals: shuffle.score(key[0].as_py(), own, arrivals), _ERRORS)
+        results = served.applyInArrow(lambda key, own, arrivals: work(key[0].as_py(), own, arrivals), schema)
+    errors = results if isinstance(model, ArrayModel) else _errors_of_deals(results, model, repeats)
     return (
         errors.selectExpr("*", "posexplode(squares) AS (slot, total)")
         .groupBy("slot", "repeat")
@@ -107,6 +119,24 @@ def permuted(numbers: np.ndarray, size: int, seed: list[int], backwards: bool =
     return places
 
 
+def _errors_of_deals(deals: DataFrame, model: SparkMlModel, repeats: int) -> DataFrame:
+    """What `_Shuffle.score` gives, from the rows of `_Shuffle.deal`. The copy for slot -1 has no input shuffled."""
+    n_cells, last_slot = model.shape.n_cells, len(model.shape.inputs) - 1
+    copies = (
+        deals.selectExpr("*", f"explode(sequence(0, {repeats - 1})) AS repeat")
+        .withColumn("other_values", F.slice("dealt_values", F.col("repeat") * n_cells + 1, n_cells))
+        .selectExpr("* EXCEPT (dealt_values)", f"explode(sequence(-1, {last_slot})) AS slot")
+    )
+    return (
+        model.score_mixtures(copies, keeps="input != slot")
+        .groupBy("repeat", "slot")
+        .agg(F.count("*").alias("n"), F.expr("sum(pow(y_true - y_pred, 2)) AS total"))
+        .groupBy("repeat", "n")
+        .agg(F.expr("sort_array(collect_list(struct(slot, total))).total AS totals"))
+        .selectExpr("repeat", "n", "totals[0] AS base", f"slice(totals, 2, {last_slot + 1}) AS squares")
+    )
+
+
 def _value_counts(windows: WindowSet) -> tuple[_Counts, DataFrame | None]:
     """The counts of as many inputs as fit a broadcast, and those of any others as `slot, value, n, through`."""
 
@@ -145,7 +175,7 @@ def _at_ranks(values: np.ndarray, through: np.ndarray, ranks: np.ndarray) -> np.
 
 @dataclass(frozen=True)
 class _Shuffle:
-    model: ArrayModel
+    shape: WindowShape
     held: Broadcast[_Counts]
     n_windows: int
     block_windows: int
@@ -154,7 +184,7 @@ class _Shuffle:
 
     @property
     def block_cells(self) -> int:
-        return self.block_windows * self.model.shape.length
+        return self.block_windows * self.shape.length
 
     def send(self, rank_range: int, counts: pa.Table) -> pa.Table:
         """Per repeat and block: the values at those ranks of this range that its cells draw, in rank order."""
@@ -170,25 +200,36 @@ class _Shuffle:
             ]
         return pa.Table.from_pylist(parcels)
 
-    def score(self, block: int, packs: pa.Table, arrivals: pa.Table | None = None) -> pa.Table:
+    def score(self, model: ArrayModel, block: int, packs: pa.Table, arrivals: pa.Table | None = None) -> pa.Table:
         """Per repeat, the block's squared errors as they are and with each input shuffled."""
-        windows, n_inputs = self._windows(block, packs), len(self.model.shape.inputs)
+        windows, n_inputs = self._windows(block, packs), len(self.shape.inputs)
         squares, all_but_one = np.zeros((self.repeats, n_inputs)), ~np.eye(n_inputs, dtype=bool)
         for repeat, total in enumerate(squares):
-            ranks, draws = np.unique(self._permuted(self._numbers(block), repeat), return_inverse=True)
-            rows, draws = self._rows_at(ranks, repeat, arrivals), draws.reshape(len(windows), -1)
+            rows, draws = self._drawn(block, repeat, arrivals)
             for first in range(0, len(windows), _WINDOWS_AT_ONCE):
                 part = slice(first, first + _WINDOWS_AT_ONCE)
-                mixed = self.model.predict_mixed(windows.values[part], rows.take(draws[part], axis=0), all_but_one)
+                mixed = model.predict_mixed(windows.values[part], rows.take(draws[part], axis=0), all_but_one)
                 total += ((mixed - windows.labels[part, None]) ** 2).sum(axis=0)
-        base = ((self.model.predict(windows.values) - windows.labels) ** 2).sum()
+        base = ((model.predict(windows.values) - windows.labels) ** 2).sum()
         head = {"repeat": range(self.repeats), "n": [len(windows)] * self.repeats, "base": [base] * self.repeats}
         return pa.table(with_arrays(pa.record_batch(head), {"squares": squares}))
 
+    def deal(self, block: int, packs: pa.Table, arrivals: pa.Table | None = None) -> pa.Table:
+        """Each of the block's windows, with the values that its cells draw in one repeat after the other."""
+        windows = self._windows(block, packs)
+        drawn = (self._drawn(block, repeat, arrivals) for repeat in range(self.repeats))
+        values = {"window_values": windows.values, "dealt_values": np.hstack([rows[draws] for rows, draws in drawn])}
+        return pa.table(with_arrays(pa.record_batch({"y_true": windows.labels}), values))
+
+    def _drawn(self, block: int, repeat: int, arrivals: pa.Table | None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of all inputs' values, and which of them each of the block's cells draws, shaped (window, step)."""
+        ranks, draws = np.unique(self._permuted(self._numbers(block), repeat), return_inverse=True)
+        return self._rows_at(ranks, repeat, arrivals), draws.reshape(-1, self.shape.length)
+
     def _rows_at(self, ranks: np.ndarray, repeat: int, arrivals: pa.Table | None) -> np.ndarray:
         """Every input's values at a block's ascending `ranks`, shaped (rank, input)."""
         columns = {slot: _at_ranks(*counts, ranks) for slot, counts in self.held.value.items()}
-        slots = range(len(self.model.shape.inputs))
+        slots = range(len(self.shape.inputs))
         if arrivals is not None:
             parcels = arrivals.filter(pc.equal(arrivals["repeat"], repeat)).sort_by("source")["values"]
             received = np.frombuffer(b"".join(parcels.to_pylist())).reshape(len(ranks), -1)
@@ -197,15 +238,15 @@ class _Shuffle:
 
     def _numbers(self, block: int) -> np.ndarray:
         """The cells of a block, or the ranks of a range."""
-        n_cells = self.n_windows * self.model.shape.length
+        n_cells = self.n_windows * self.shape.length
         return np.arange(block * self.block_cells, min((block + 1) * self.block_cells, n_cells))
 
     def _permuted(self, numbers: np.ndarray, repeat: int, backwards: bool = False) -> np.ndarray:
-        return permuted(numbers, self.n_windows * self.model.shape.length, [self.seed, repeat], backwards)
+        return permuted(numbers, self.n_windows * self.shape.length, [self.seed, repeat], backwards)
 
     def _windows(self, block: int, packs: pa.Table) -> WindowBatch:
         """The block's own windows in order; its first and last pack may reach into other blocks."""
         packs = packs.sort_by("through")
-        windows = WindowBatch.concat(list(unpack(packs.to_batches(), self.model.shape)))
+        windows = WindowBatch.concat(list(unpack(packs.to_batches(), self.shape)))
         numbers = np.arange(-len(windows), 0) + packs["through"][-1].as_py()
         return windows.take(np.flatnonzero(numbers // self.block_windows == block))

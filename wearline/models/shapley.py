@@ -4,23 +4,32 @@ A set of inputs is worth the mean prediction as each window of a background supp
 ordering, the inputs of the explained window replace those of one background window in turn, and each is credited
 with the change that it brings. The credits of an ordering add up to the difference of the two predictions, and
 every background window gets equally many orderings. So the estimates add up exactly, however few there are.
+
+A `pyspark.ml` model gets the same orderings, and thus the same estimates. There each mixture is a row that Spark
+scores, the credits are sums over such rows, and each round is a job on the windows that have not yet settled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.columns import CYCLE
+from wearline.functions.arrays import with_arrays
 from wearline.functions.scalar import name_array, seeded_hash
-from wearline.models.base import ArrayModel
-from wearline.models.window_set import WindowBatch, WindowSet, unpack
+from wearline.models.base import ArrayModel, Model
+from wearline.models.spark_ml import SparkMlModel
+from wearline.models.window_set import KEY_FIELDS, WindowBatch, WindowSet, unpack
+from wearline.operators.groups import measure
+from wearline.session import materialize, small_table
 
 # The standard error at which sampling ends, as a share of the window's largest value.
 TOLERANCE = 0.02
@@ -28,6 +37,7 @@ TOLERANCE = 0.02
 _ORDERINGS_PER_ROUND = 128
 _WINDOWS_AT_ONCE = 32
 _MIXTURES_AT_ONCE = 1024
+_SIDES = "window_values array<double>, other_values array<double>"
 
 
 def draw_keys(window_sets: Iterable[WindowSet], n_windows: int, seed: int) -> DataFrame:
@@ -46,26 +56,19 @@ def background_of(sample: WindowSet) -> np.ndarray:
 
 
 def attribute(
-    windows: WindowSet, model: ArrayModel, background: np.ndarray, seed: int = 42, tolerance: float = TOLERANCE
+    windows: WindowSet, model: Model, background: np.ndarray, seed: int = 42, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """A row per window and `feature` with `y_pred`, `base_value`, `shapley_value` and its `standard_error`.
 
     The windows are explained where they lie, so they may be a sample or a whole fleet.
     """
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive")
     shared = windows.packs.sparkSession.sparkContext.broadcast(background)
-
-    def explain(batch: WindowBatch) -> dict[str, np.ndarray]:
-        parts = np.array_split(batch.values, math.ceil(len(batch) / _WINDOWS_AT_ONCE))
-        shares, errors = np.concatenate([estimate(model, part, shared.value, seed, tolerance) for part in parts], 1)
-        base = np.full(len(batch), model.predict(shared.value).mean())
-        return {"y_pred": model.predict(batch.values), "base_value": base, "shares": shares, "errors": errors}
-
+    estimated = _estimated_in_tasks if isinstance(model, ArrayModel) else _estimated_from_rows
     feature = f"{name_array(model.shape.inputs)}[slot] AS feature"
-    return (
-        windows.map(explain, "y_pred double, base_value double, shares array<double>, errors array<double>")
-        .selectExpr("*", "posexplode(shares) AS (slot, shapley_value)")
-        .selectExpr(*CYCLE, feature, "y_pred", "base_value", "shapley_value", "errors[slot] AS standard_error")
-    )
+    values = estimated(windows, model, shared, seed, tolerance)
+    return values.selectExpr(*CYCLE, feature, "y_pred", "base_value", "shapley_value", "standard_error")
 
 
 def estimate(
@@ -79,17 +82,17 @@ def estimate(
     """
     if tolerance <= 0:
         raise ValueError("The tolerance must be positive")
-    n_inputs, per_round = values.shape[2], max(2, math.ceil(_ORDERINGS_PER_ROUND / len(background)))
+    n_inputs = values.shape[2]
     sums, squares = np.zeros((2, len(values), len(background), n_inputs))
     shares, errors = np.zeros((2, len(values), n_inputs))
-    unsettled, random, n = np.arange(len(values)), np.random.default_rng(seed), 0
+    unsettled, rounds, n = np.arange(len(values)), _rounds(n_inputs, len(background), seed), 0
     while len(unsettled):
+        turns = next(rounds)
         for number, other in enumerate(background):
-            turns = random.permuted(np.tile(np.arange(n_inputs), (per_round, 1)), axis=1)
-            credits = _credits(model, values[unsettled], other, turns)
+            credits = _credits(model, values[unsettled], other, turns[number])
             sums[unsettled, number] += credits.sum(axis=1)
             squares[unsettled, number] += np.square(credits).sum(axis=1)
-        n += per_round
+        n += turns.shape[1]
         scatter = np.sqrt(np.maximum(squares[unsettled] - sums[unsettled] ** 2 / n, 0).mean(axis=1) / (n - 1))
         shares[unsettled] = sums[unsettled].mean(axis=1) / n
         errors[unsettled] = scatter / math.sqrt(n * len(background))
@@ -98,6 +101,94 @@ def estimate(
     return shares, errors
 
 
+def _rounds(n_inputs: int, n_others: int, seed: int) -> Iterator[np.ndarray]:
+    """Round after round, the turn at which each input joins, shaped (background window, ordering, input)."""
+    random, n_orderings = np.random.default_rng(seed), max(2, math.ceil(_ORDERINGS_PER_ROUND / max(n_others, 1)))
+    while True:
+        yield random.permuted(np.tile(np.arange(n_inputs), (n_others, n_orderings, 1)), axis=2)
+
+
+def _estimated_in_tasks(
+    windows: WindowSet, model: ArrayModel, background: Broadcast[np.ndarray], seed: int, tolerance: float
+) -> DataFrame:
+    def explain(batch: WindowBatch) -> dict[str, np.ndarray]:
+        parts = np.array_split(batch.values, math.ceil(len(batch) / _WINDOWS_AT_ONCE))
+        shares, errors = np.concatenate([estimate(model, part, background.value, seed, tolerance) for part in parts], 1)
+        base = np.full(len(batch), model.predict(background.value).mean())
+        return {"y_pred": model.predict(batch.values), "base_value": base, "shares": shares, "errors": errors}
+
+    return (
+        windows.map(explain, "y_pred double, base_value double, shares array<double>, errors array<double>")
+        .selectExpr("*", "posexplode(shares) AS (slot, shapley_value)")
+        .selectExpr("*", "errors[slot] AS standard_error")
+    )
+
+
+def _estimated_from_rows(
+    windows: WindowSet, model: SparkMlModel, background: Broadcast[np.ndarray], seed: int, tolerance: float
+) -> DataFrame:
+    """`estimate` as Spark jobs. The sums of credits per window, input and background window go from round to round."""
+    others, n = background.value, 0
+    unsettled, earlier, settled = windows, [], []
+    for turns in _rounds(len(model.shape.inputs), len(others), seed):
+        n += turns.shape[1]
+        credits = reduce(DataFrame.unionByName, earlier, _credit_rows(unsettled, model, background, turns))
+        totals = (F.sum(name).alias(name) for name in ("total", "squares"))
+        sums = materialize(credits.groupBy(*CYCLE, "slot", "other").agg(*totals))
+        estimates = measure(_estimates(sums, n, tolerance), n_open="count_if(is_open)")
+        settled.append(estimates.rows.where("NOT is_open"))
+        if not estimates["n_open"]:
+            break
+        open_keys = estimates.rows.where("is_open AND slot = 0").select(CYCLE)
+        unsettled, earlier = windows.at(open_keys).spread(), [sums.join(open_keys, CYCLE, "left_semi")]
+
+    sides = small_table(windows.packs.sparkSession, ([other.ravel()] * 2 for other in others), _SIDES)
+    (base,) = model.score_mixtures(sides, keeps="true").select(F.avg("y_pred")).first()
+    predictions = model.score(windows).withColumn("base_value", F.lit(base).cast("double"))
+    return reduce(DataFrame.unionByName, settled).join(predictions, CYCLE)
+
+
+def _credit_rows(
+    windows: WindowSet, model: SparkMlModel, background: Broadcast[np.ndarray], turns: np.ndarray
+) -> DataFrame:
+    """`_credits` as rows. A mixture's prediction counts for the input that joined last, and against the next one."""
+    n_inputs, both_ways = turns.shape[2], np.concatenate([turns, turns.shape[2] - 1 - turns], axis=1)
+    others, ways = np.indices(both_ways.shape[:2]).reshape(2, -1)
+
+    def pair(batch: WindowBatch) -> Iterator[pa.RecordBatch]:
+        orderings = {"other": others, "ordering": ways % turns.shape[1], "turns": both_ways[others, ways]}
+        for number in range(len(batch)):
+            copies = batch.take(np.full(len(others), number))
+            sides = {"window_values": copies.values, "other_values": background.value[others]}
+            yield with_arrays(copies.keys, orderings | sides)
+
+    pairs = windows.flat_map(pair, f"{KEY_FIELDS}, other bigint, ordering bigint, turns array<bigint>, {_SIDES}")
+    mixtures = pairs.selectExpr("*", f"explode(sequence(0, {n_inputs})) AS n_joined")
+    return (
+        model.score_mixtures(mixtures, keeps="turns[input] < n_joined")
+        .selectExpr("*", "stack(2, n_joined - 1, y_pred, n_joined, -y_pred) AS (turn, part)")
+        .where(F.col("turn").between(0, n_inputs - 1))
+        .groupBy(*CYCLE, F.expr("int(array_position(turns, turn) - 1) AS slot"), "other", "ordering")
+        .agg(F.expr("sum(part) / 2 AS total"))
+        .selectExpr(*CYCLE, "slot", "other", "total", "total * total AS squares")
+    )
+
+
+def _estimates(sums: DataFrame, n: int, tolerance: float) -> DataFrame:
+    """Each value and its error after `n` orderings per background window, and whether its window `is_open`."""
+    scatter = f"sqrt(avg(greatest(squares - total * total / {n}, 0)) / {n - 1}) AS scatter"
+    error, scale = (
+        F.max(F.expr(size)).over(Window.partitionBy(CYCLE))
+        for size in ("standard_error", "greatest(abs(shapley_value), scatter / 2)")
+    )
+    return (
+        sums.groupBy(*CYCLE, "slot")
+        .agg(F.expr(f"avg(total) / {n} AS shapley_value"), F.expr(scatter), F.count("*").alias("n_others"))
+        .selectExpr("*", f"scatter / sqrt({n} * n_others) AS standard_error")
+        .withColumn("is_open", error > tolerance * scale)
+    )
+
+
 def _credits(model: ArrayModel, values: np.ndarray, other: np.ndarray, turns: np.ndarray) -> np.ndarray:
     """What each input adds in each ordering, shaped (window, ordering, input).
 

@@ -6,6 +6,7 @@ import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
@@ -47,6 +48,8 @@ def _feature_vectors(windows: WindowSet, scaler: Scaler) -> DataFrame:
 
 @dataclass(frozen=True)
 class SparkMlModel:
+    """A fitted pipeline. It scores rows rather than arrays, so it is explained by scoring altered copies of windows."""
+
     pipeline: PipelineModel
     scaler: Scaler
     shape: WindowShape
@@ -71,6 +74,18 @@ class SparkMlModel:
             .selectExpr(*CYCLE, "y_true", f"scores[{n}] AS y_pred", f"{slopes} AS slopes")
         )
 
+    def score_mixtures(self, rows: DataFrame, keeps: str) -> DataFrame:
+        """`rows` with the `y_pred` of a mixture in place of their unscaled `window_values` and `other_values`.
+
+        The SQL condition `keeps` tells whether the input numbered `input` comes from the first of the two.
+        """
+        centers, spreads = (array(map(double, numbers)) for numbers in self.scaler.arrays())
+        inputs = f"flatten(array_repeat(sequence(0, {len(self.shape.inputs) - 1}), {self.shape.length}))"
+        scaled = f"(if({keeps}, window_values[cell], other_values[cell]) - {centers}[input]) / {spreads}[input]"
+        mixed = rows.withColumn("features", array_to_vector(F.expr(f"transform({inputs}, (input, cell) -> {scaled})")))
+        kept = rows.drop("window_values", "other_values").columns
+        return self.pipeline.transform(mixed).selectExpr(*kept, "prediction AS y_pred")
+
     def save(self, spark: SparkSession, path: str) -> None:
         schema = "folder string, centers array<double>, spreads array<double>"
         save_record(spark, path, self, schema, _write_pipeline(spark, self.pipeline, path), *self.scaler.arrays())
@@ -88,7 +103,13 @@ class SparkMlLearner:
     estimator: Estimator
 
     def fit(self, windows: WindowSet, tasks: Sequence[FitTask]) -> list[SparkMlModel | None]:
-        return [self._fit_one(windows, task) for task in tasks]
+        return [task.settings(self)._fit_one(windows, task) for task in tasks]
+
+    def with_settings(self, **params: Any) -> SparkMlLearner:
+        """A learner whose estimator has these parameters, under Spark's names such as `regParam`."""
+        if unknown := [name for name in params if not self.estimator.hasParam(name)]:
+            raise TypeError(f"{type(self.estimator).__name__} has no parameter {', '.join(unknown)}")
+        return SparkMlLearner(self.estimator.copy({self.estimator.getParam(name): params[name] for name in params}))
 
     def _fit_one(self, windows: WindowSet, task: FitTask) -> SparkMlModel | None:
         copies = f"explode(filter({array(map(str, task.folds))}, chosen -> chosen = fold)) AS copy"

@@ -15,6 +15,7 @@ from itertools import batched
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wearline.models.base import ArrayModel, Model
 from wearline.models.window_set import WindowBatch, WindowSet
@@ -73,8 +74,8 @@ def r_squared(mse: float, label_variance: float) -> float:
     return float(1 - mse / label_variance if label_variance > 0 else mse == 0)
 
 
-def errors_by_fold(windows: WindowSet, models: Sequence[ArrayModel]) -> list[dict[int, Errors]]:
-    """For each model, its errors on each fold that has windows, all in one pass."""
+def errors_by_fold(windows: WindowSet, models: Sequence[Model]) -> list[dict[int, Errors]]:
+    """For each model, its errors on each fold that has windows. Models held as arrays share one pass."""
 
     def add_up(batches: Iterator[WindowBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
@@ -86,6 +87,13 @@ def errors_by_fold(windows: WindowSet, models: Sequence[ArrayModel]) -> list[dic
     def described(n: float, total: float, squares: float, squared: float, absolute: float) -> Errors:
         return Errors(squared / n, absolute / n, r_squared(squared / n, squares / n - (total / n) ** 2))
 
+    def from_scores(model: Model) -> dict[int, Errors]:
+        terms = "1", "y_true", "y_true * y_true", "pow(y_true - y_pred, 2)", "abs(y_true - y_pred)"
+        folds = model.score(windows).groupBy("fold").agg(*(F.sum(F.expr(term)) for term in terms))
+        return {fold: described(*sums) for fold, *sums in folds.collect()}
+
+    if not all(isinstance(model, ArrayModel) for model in models):
+        return list(map(from_scores, models))
     by_fold = windows.aggregate(add_up)
     return [{fold: described(*sums[n].tolist()) for fold, sums in by_fold.items()} for n in range(len(models))]
 
@@ -162,6 +170,9 @@ def search(
     Trials start in brackets, none after `timeout` seconds. After 1, 3, 9, ... epochs only the best
     third of a bracket goes on and the rest are PRUNED; survivors are trained in full, as by `train`. A
     trial that raises, diverges or never starts is FAILED, and the search continues without it.
+
+    A bracket that outlasts the timeout ends with the epoch under way: its leader is COMPLETE with the best
+    model so far, and the others are PRUNED.
     """
     deadline = time.monotonic() + timeout
     trials = [Run(params) for params in candidates]
@@ -171,10 +182,11 @@ def search(
         rung = 1
         for epoch in range(1, max_epochs + 1):
             _advance(trainer, _running(bracket), patience, objective)
+            if time.monotonic() > deadline:
+                _prune(bracket, survivors=1)
+                break
             if epoch == rung and epoch < max_epochs:
-                rivals = sorted(_running(bracket), key=lambda trial: trial.best_cost)
-                for trial in rivals[max(1, len(rivals) // REDUCTION) :]:
-                    trial.status = "PRUNED"
+                _prune(bracket, survivors=max(1, len(_running(bracket)) // REDUCTION))
                 rung *= REDUCTION
         for trial in _running(bracket):
             trial.status = "COMPLETE"
@@ -191,6 +203,11 @@ def _running(trials: Sequence[Run]) -> list[Run]:
     return [trial for trial in trials if trial.status == "RUNNING"]
 
 
+def _prune(trials: Sequence[Run], survivors: int) -> None:
+    for trial in sorted(_running(trials), key=lambda trial: trial.best_cost)[survivors:]:
+        trial.status = "PRUNED"
+
+
 def _start(trainer: Trainer, trial: Run, deadline: float) -> None:
     if time.monotonic() > deadline:
         trial.fail("the search ran out of time before it started")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from wearline.columns import CYCLE, INPUTS, MODEL, SENSORS
 from wearline.functions.scalar import name_array
 from wearline.models import explain, shapley
-from wearline.models.base import NUDGE, ArrayModel, FitTask
+from wearline.models.base import NUDGE, FitTask, Model
 from wearline.models.dense import DenseModel, read_saved_models
-from wearline.models.families import find_array_model, find_model, make_learner
+from wearline.models.families import find_model, make_learner
 from wearline.models.permutation import shuffled_errors
 from wearline.models.validation import prepare
 from wearline.models.window_set import WindowSet, WindowShape, change_of
@@ -46,8 +46,8 @@ def _by_model(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def _model_and_windows(spark: SparkSession, data_dir: str, model_name: str) -> tuple[ArrayModel, WindowSet]:
-    model = find_array_model(spark, data_dir, model_name)
+def _model_and_windows(spark: SparkSession, data_dir: str, model_name: str) -> tuple[Model, WindowSet]:
+    model = find_model(spark, data_dir, model_name)
     return model, WindowSet.cut(read_fleet(spark, data_dir, "test"), model.shape)
 
 
@@ -56,7 +56,7 @@ def gradient_importance(spark: SparkSession, data_dir: str, model_names: Sequenc
 
     `model_names` may choose the models; by default all of `saved_models` are ranked.
     """
-    models = {name: find_array_model(spark, data_dir, name) for name in model_names}
+    models = {name: find_model(spark, data_dir, name) for name in model_names}
     models = models or {model.model_name: model for model in read_saved_models(spark, data_dir)}
     test = read_fleet(spark, data_dir, "test")
 
@@ -165,7 +165,7 @@ def shapley_values_sampled(
     return values.drop("split")
 
 
-def _shapley_importance(values: DataFrame, model: ArrayModel) -> DataFrame:
+def _shapley_importance(values: DataFrame, model: Model) -> DataFrame:
     mean_absolute = values.groupBy("feature").agg(F.expr("avg(abs(shapley_value)) AS importance"))
     return explain.rank_inputs(mean_absolute, model.shape.inputs)
 
@@ -186,11 +186,11 @@ def stored_model_shapley(
     `shapley_values` (returned), each with its `standard_error`, and their mean size as `shapley_importance`.
     """
     output, test = Output(spark, output_dir, "stored_model_shapley"), read_fleet(spark, data_dir, "test")
-    found = {name: find_array_model(spark, data_dir, model) for name, model in (models or {"net": "net"}).items()}
+    found = {name: find_model(spark, data_dir, model) for name, model in (models or {"net": "net"}).items()}
     windows = {shape: WindowSet.cut(test, shape).materialized() for shape in {model.shape for model in found.values()}}
     keys = materialize(shapley.draw_keys(windows.values(), n_windows, seed))
 
-    def attribute(model: ArrayModel) -> DataFrame:
+    def attribute(model: Model) -> DataFrame:
         sample = windows[model.shape].at(keys).materialized()
         return materialize(shapley.attribute(sample.spread(), model, shapley.background_of(sample), seed, tolerance))
 

@@ -12,7 +12,7 @@ from wearline.columns import CYCLE, ENGINE, MODEL, SUBFLEET
 from wearline.functions.scalar import array
 from wearline.models import explain
 from wearline.models.base import FitTask
-from wearline.models.families import find_array_model, find_model, make_learner
+from wearline.models.families import find_model, make_learner
 from wearline.models.permutation import shuffled_errors
 from wearline.models.validation import no_scores, prepare
 from wearline.models.window_set import WindowSet
@@ -103,7 +103,7 @@ def requested_explanations(
     add the label and error where the next row has a label, and `skipped_entries` with their reasons.
     """
     output = Output(spark, output_dir, "requested_explanations")
-    model, fleet = find_array_model(spark, data_dir, model_name), read_fleet(spark, data_dir)
+    model, fleet = find_model(spark, data_dir, model_name), read_fleet(spark, data_dir)
     if not isinstance(requests, DataFrame):
         requests = spark.read.parquet(requests) if requests else read_table(spark, data_dir, "engine_requests")
     chosen = "last_cycle" if "last_cycle" in requests.columns else "NULL"
@@ -128,7 +128,7 @@ def requested_explanations(
 
 def _put_to_use(output: Output, data_dir: str, name: str, path: str) -> DataFrame:
     """Score, rank and weigh with nothing but a model's stored copy, and return its ranked predictions."""
-    model, test = find_array_model(output.spark, data_dir, path), read_fleet(output.spark, data_dir, "test")
+    model, test = find_model(output.spark, data_dir, path), read_fleet(output.spark, data_dir, "test")
 
     def score_and_rank() -> DataFrame:
         scored = model.score(WindowSet.ending_at_each_row(test, model.shape)).drop("fold")
