@@ -70,7 +70,7 @@ def test_neighbours_of_the_sample_embeddings(spark, small_dir):
 
 def test_the_command_line_lists_the_thirteen_jobs(capsys):
     main([], jobs_of(jobs))
-    assert len(capsys.readouterr().out.splitlines()) == 13
+    assert len(capsys.readouterr().out.splitlines()) == 14
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, word_tokenizer):

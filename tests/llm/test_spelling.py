@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import product
 
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
-from wearline.llm.spelling import group_variants, in_blocks, word_occurrences
+from wearline.llm.spelling import group_variants, in_blocks, respell, word_occurrences
 from wearline.session import small_table
 
 
@@ -78,3 +79,26 @@ def test_odd_rows_long_words_and_empty_tables(spark):
         "bbababab200000": (2, 0),
     }
     assert group_variants(word_occurrences(docs.limit(0))).collect() == []
+
+
+def test_variants_are_respelt_in_their_own_case_and_nothing_else_changes(session):
+    fixes = {"Teletyo": "Teletype", "TELETYO": "TELETYPE", "Écoliars": "Écoliers"}
+    fixes |= dict.fromkeys(["teletypo", "teletypos"], "teletype")
+    mixed = "🙂 Teletyo,\tTELETYO7 Écoliars\nteletypos! Écoliars"
+    texts = [*ODD_TEXTS, "teletype " * 4000 + "Écoliers " * 40, "teletypo " * 400, mixed, mixed]
+    docs = with_clashes(documents(session, [(None, text) for text in texts]), "word", "root", "row", "corrections")
+    result = respell(docs)
+    rows = result.collect()
+    assert result.columns == [*docs.columns, "respelt_text"] and Counter(row.text for row in rows) == Counter(texts)
+    for row in rows:
+        words = [word for word in re.finditer("[A-Za-zÀ-ÿ]+", row.text or "") if word[0] in fixes]
+        assert list(map(tuple, row.corrections)) == [(*word.span(), word[0], fixes[word[0]]) for word in words]
+        expected = row.text and re.sub("[A-Za-zÀ-ÿ]+", lambda word: fixes.get(word[0], word[0]), row.text)
+        assert row.respelt_text == expected
+
+
+def test_given_variants_respell_other_documents(spark):
+    variants = small_table(spark, [("recieved", "received")], "word string, root string")
+    docs = documents(spark, [(1, "Recieved, not unrecieved.")])
+    assert respell(docs, variants).first().respelt_text == "Received, not unrecieved."
+    assert respell(docs.limit(0), variants).collect() == []

@@ -9,7 +9,7 @@ from wearline.llm import language_id, packing, personal_data, quality, secret_sc
 from wearline.llm.conversations import repair_conversations, repaired_turns
 from wearline.llm.neighbours import nearest_neighbours
 from wearline.llm.secret_examples import starter_findings
-from wearline.llm.spelling import group_variants, word_occurrences
+from wearline.llm.spelling import group_variants, respell, word_occurrences
 from wearline.llm.substring_dedup import remove_repeated_passages
 from wearline.llm.suffix_dedup import remove_repeated_bytes
 from wearline.llm.tables import read_corpus_table
@@ -133,6 +133,11 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_variants(word_occurrences(read_corpus_table(spark, data_dir, "documents")))
 
 
+def respelt_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its rare spellings replaced by the common ones, and a list of those corrections."""
+    return respell(read_corpus_table(spark, data_dir, "documents"))
+
+
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turns of every conversation after the cheapest edits that make it well formed."""
     return repaired_turns(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))

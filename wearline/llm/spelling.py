@@ -12,17 +12,19 @@ vocabulary is, and each near pair is found in exactly one.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.arrays import run_numbers, run_starts, whole_runs
 from wearline.functions.scalar import ascii_lower
 from wearline.llm import ragged
-from wearline.llm.dataflow import arrow_schema, to_batch
+from wearline.llm.dataflow import arrow_schema, to_batch, unused_name
+from wearline.llm.text_spans import let, matches, record, replaced
 from wearline.operators.groups import join_groups, measure
 from wearline.session import materialize
 
@@ -49,7 +51,7 @@ def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str
 
     Null and empty texts have none, repeated rows count each time, and a text is held whole in one task.
     """
-    runs = F.regexp_extract_all("text", F.lit(f"[{letters}]{{{min_length},}}+"), 0)
+    runs = F.regexp_extract_all("text", F.lit(_word_pattern(min_length, letters)), 0)
     return docs.select("doc_id", F.explode(runs).alias("run")).selectExpr("doc_id", f"{ascii_lower('run')} AS word")
 
 
@@ -89,6 +91,42 @@ def group_variants(
     return rooted.selectExpr("word", "form", "coalesce(root, form, word) AS root", "n", "n_near", "form_n")
 
 
+def respell(
+    docs: DataFrame, variants: DataFrame | None = None, min_length: int = MIN_LENGTH, letters: str = LATIN_LETTERS
+) -> DataFrame:
+    """`docs` with the `respelt_text`, in which each variant is its root, and its `corrections`; both replace any such.
+
+    `variants` comes from `group_variants`, by default of `docs` themselves. A rare word can be right, so filter it
+    first where that matters. A correction has a `start` and an exclusive `end` in code points, the `original`, and
+    the `replacement`, whose letters A to Z follow an original in capitals or with a capital first.
+
+    Every row is returned, repeated ones alike, and an empty table gives an empty one. A text without variants, a null
+    or empty one too, is unchanged. In any other, bytes that are not UTF-8 become U+FFFD. A text is held whole in one
+    task, however long it is.
+    """
+    if variants is None:
+        variants = group_variants(word_occurrences(docs, min_length, letters), min_length)
+    text, pattern = F.make_valid_utf8("text"), _word_pattern(min_length, letters)
+    digest, hits = unused_name(), unused_name()
+    rows = docs.withColumn(digest, F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)))
+    runs = rows.select(digest, F.posexplode(F.regexp_extract_all(text, F.lit(pattern), 0)).alias("number", "run"))
+    roots = variants.where("root != word").select("word", "root")
+    found = join_groups(runs.withColumn("word", F.expr(ascii_lower("run"))), roots, ["word"])
+    by_text = found.groupBy(digest).agg(F.sort_array(F.collect_set(F.struct("number", "root"))).alias(hits))
+
+    def corrections(words: Column) -> Column:
+        return F.transform(hits, lambda hit: _correction(words[hit["number"]], hit["root"]))
+
+    has_variants = F.col(hits).isNotNull()
+    return (
+        join_groups(rows.select(digest, F.struct("*").alias("row")), by_text, [digest], "left")
+        .select("row.*", hits)
+        .withColumn("corrections", F.when(has_variants, let(matches(text, pattern), corrections)).otherwise(F.array()))
+        .withColumn("respelt_text", F.when(has_variants, replaced(text, F.col("corrections"))).otherwise(F.col("text")))
+        .drop(digest, hits)
+    )
+
+
 def in_blocks(words: DataFrame, min_length: int = MIN_LENGTH, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Each stored row of `word` and `n` once per block that holds it, with the block's `size, low, high, frame`.
 
@@ -111,6 +149,20 @@ def in_blocks(words: DataFrame, min_length: int = MIN_LENGTH, block_words: int =
         )
 
 
+def _word_pattern(min_length: int, letters: str) -> str:
+    return f"[{letters}]{{{min_length},}}+"
+
+
+def _correction(word: Column, root: Column) -> Column:
+    original, capitals = word["value"], F.translate(root, ascii_lowercase, ascii_uppercase)
+    replacement = (
+        F.when(original.rlike("[A-Z]") & ~original.rlike("[a-z]"), capitals)
+        .when(original.rlike("^[A-Z]"), F.overlay(root, F.substring(capitals, 1, 1), 1))
+        .otherwise(root)
+    )
+    return record(start=word["start"], end=word["end"], original=original, replacement=replacement)
+
+
 def _roots_of_forms(formed: DataFrame) -> DataFrame:
     """The `root` of each `form` that has a form itself, by pointer jumping. Chains are short, as counts grow."""
     links = formed.where("form IS NOT NULL")
