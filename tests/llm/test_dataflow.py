@@ -1,0 +1,26 @@
+from __future__ import annotations
+
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from tests.conftest import configured
+from wearline.llm.dataflow import Scratch
+
+
+def test_scratch_tables_follow_the_callers_settings_and_change_none(spark, monkeypatch):
+    write, while_writing = DataFrameWriter.parquet, []
+
+    def watched(*arguments, **options) -> None:
+        while_writing.append(spark.conf.getAll)
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = spark.range(1000).repartition("id").withColumn("task", F.spark_partition_id())
+    with configured(spark, {"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.enabled": "false"}):
+        settings, active = spark.conf.getAll, SparkSession.active()._jsparkSession
+        with Scratch(spark, "test") as scratch:
+            tasks = [row.task for row in scratch.store(rows).collect()]
+        assert while_writing == [settings] == [spark.conf.getAll]
+    assert len(tasks) == 1000 and set(tasks) == set(range(7))
+    assert SparkSession.builder.getOrCreate()._jsparkSession == active
+    assert not [table for table in spark.catalog.listTables("global_temp") if table.namespace == ["global_temp"]]

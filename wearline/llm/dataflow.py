@@ -116,15 +116,25 @@ def add_columns(rows: DataFrame, inputs: Mapping[str, Column], kernel: Kernel, s
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+def _copy_of(spark: SparkSession) -> SparkSession:
+    """A new session with the settings that `spark` has now."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 class Scratch:
     """A new folder in the cluster's shared folder for an operator's large intermediate tables.
 
     They survive the loss of executors. The folder is removed when the `with` block ends, so whatever
-    leaves the block must have been materialized.
+    leaves the block must have been materialized. The tables are written by a copy of the session that frees
+    shuffle files at once, which must not happen to the caller's other queries.
     """
 
     def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
+        self._spark, self._writer = spark, _copy_of(spark)
+        self._writer.conf.set(_FREE_SHUFFLES, "true")
         self.path = new_folder(spark, label)
 
     def __enter__(self) -> Scratch:
@@ -135,11 +145,11 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` as Parquet, free the shuffle files that made them, and read them back."""
-        path, conf = f"{self.path}/{uuid.uuid4().hex}", self._spark.conf
-        earlier = conf.get(_FREE_SHUFFLES)
-        conf.set(_FREE_SHUFFLES, "true")
+        path, view = f"{self.path}/{uuid.uuid4().hex}", unused_name()
+        rows.createGlobalTempView(view)
         try:
-            rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
+            handed_over = self._writer.table(f"{self._spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+            handed_over.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
         finally:
-            conf.set(_FREE_SHUFFLES, earlier)
+            self._spark.catalog.dropGlobalTempView(view)
         return self._spark.read.schema(rows.schema).parquet(path)
