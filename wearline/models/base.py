@@ -84,6 +84,10 @@ class ArrayModel:
     def scaler(self) -> Scaler:
         return Scaler.given(self.shape.inputs, self.centers, self.spreads)
 
+    def scaled(self, values: np.ndarray) -> np.ndarray:
+        """Each window scaled and flattened, oldest step first."""
+        return ((values - self.centers) / self.spreads).reshape(len(values), self.shape.n_cells)
+
     def predict(self, values: np.ndarray) -> np.ndarray:
         """One prediction per window; NaN if an input is NaN."""
         raise NotImplementedError

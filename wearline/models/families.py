@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from wearline.models.base import ArrayModel, Learner, Model
+from wearline.models.conversion import as_arrays
 from wearline.models.dense import DenseModel, read_saved_models
 from wearline.models.external import REGISTERED
 from wearline.models.least_squares import LinearLearner, WearCurveLearner
@@ -52,8 +53,5 @@ def find_model(spark: SparkSession, data_dir: str, model: str) -> Model:
 
 
 def find_array_model(spark: SparkSession, data_dir: str, model: str) -> ArrayModel:
-    """`find_model` for streams, which evaluate the model beside their state, as every built-in family allows."""
-    found = find_model(spark, data_dir, model)
-    if not isinstance(found, ArrayModel):
-        raise TypeError(f"The model at {model} can only score whole tables")
-    return found
+    """`find_model` for jobs that evaluate the model inside their own tasks, as streams do beside their state."""
+    return as_arrays(spark, find_model(spark, data_dir, model))

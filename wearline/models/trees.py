@@ -38,11 +38,13 @@ class Trees(NamedTuple):
 
     @classmethod
     def of(cls, spark: SparkSession, ensemble: MLWritable, output: str = "prediction") -> Trees:
-        """The trees of a fitted ensemble over numeric features; `output` is SQL on Spark's node record."""
+        """A fitted tree or ensemble over numeric features; `output` is SQL on Spark's node record."""
         folder = new_folder(spark, "trees")
         try:
             ensemble.write().session(spark).save(folder)
-            nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").selectExpr(
+            saved = spark.read.parquet(f"{folder}/data")
+            columns = ["treeID", "nodeData.*"] if "treeID" in saved.columns else ["0 AS treeID", "*"]
+            nodes = saved.selectExpr(columns).selectExpr(
                 "treeID",
                 "id",
                 "greatest(split.featureIndex, 0)",
@@ -114,17 +116,17 @@ class TreeEnsemble(ArrayModel):
 
     def contributions(self, values: np.ndarray) -> np.ndarray:
         """What each tree adds to each prediction, shaped (window, tree)."""
-        return self.trees.leaf_outputs(self._scaled(values)) * self.weights
+        return self.trees.leaf_outputs(self.scaled(values)) * self.weights
 
     def differences(self, values: np.ndarray, nudge: float) -> np.ndarray:
-        rows = self._scaled(values)
+        rows = self.scaled(values)
         above, below = (self.trees.changes(rows, self.weights, shift) for shift in (nudge, -nudge))
         return (above - below).reshape(values.shape) / (2 * nudge)
 
     def predict_mixed(self, values: np.ndarray, others: np.ndarray, keep: np.ndarray) -> np.ndarray:
         """Each split reads from the side that its mixture names, so no mixed window is ever built."""
         n_cells, roots = self.shape.n_cells, self.trees.roots
-        sides = np.hstack([self._scaled(np.broadcast_to(others, values.shape)), self._scaled(values)])
+        sides = np.hstack([self.scaled(np.broadcast_to(others, values.shape)), self.scaled(values)])
         offsets, slots = n_cells * keep, np.arange(n_cells) % keep.shape[1]
         first_slots = np.arange(len(keep))[:, None] * keep.shape[1]
 
@@ -154,9 +156,6 @@ class TreeEnsemble(ArrayModel):
         trees = Trees(*(np.array(row[name]) for name in Trees._fields))
         return cls(shape_in(row), trees, *(np.array(row[field.name]) for field in fields(cls)[2:]))
 
-    def _scaled(self, values: np.ndarray) -> np.ndarray:
-        return ((values - self.centers) / self.spreads).reshape(len(values), self.shape.n_cells)
-
 
 @dataclass(frozen=True)
 class ForestLearner:
