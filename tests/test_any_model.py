@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 from dataclasses import replace
 from functools import partial
@@ -16,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 
 from tests import brute_force
 from tests.awkward_tables import build_tables, write_tables
+from tests.brute_force import exact_shapley
 from tests.comparison import stored
 from wearline.columns import CYCLE, ENGINE, INPUTS, WINDOW_LENGTH
 from wearline.models import explain, external, shapley
@@ -43,18 +43,6 @@ def plain_sensitivities(predict, windows: np.ndarray, spreads: np.ndarray) -> np
     return slopes
 
 
-def exact_shapley(predict, window: np.ndarray, background: np.ndarray, players: list[int]) -> np.ndarray:
-    """From the worth of every coalition of `players`; the other inputs must not matter."""
-    n, values = len(players), np.zeros(window.shape[1])
-    present = np.zeros((2**n, 1, window.shape[1]), dtype=bool)
-    present[:, 0, players] = (np.arange(2**n)[:, None] >> np.arange(n)) & 1
-    worths = np.mean([predict(np.where(present, window, other)) for other in background], axis=0)
-    for bit, slot in enumerate(players):
-        for others in (coalition for coalition in range(2**n) if not coalition >> bit & 1):
-            values[slot] += (worths[others | 1 << bit] - worths[others]) / n / math.comb(n - 1, others.bit_count())
-    return values
-
-
 @pytest.fixture(scope="module")
 def explained(spark, tiny_dir, tmp_path_factory) -> tuple[pd.DataFrame, Path]:
     folder = tmp_path_factory.mktemp("explained")

@@ -25,6 +25,7 @@ from wearline.models.window_set import WindowSet, WindowShape
 from wearline.plans import experiments, explanation, reuse
 from wearline.session import concurrently
 from wearline.sources.tables import read_fleet
+from wearline.streaming import live_engines
 
 SHAPE = WindowShape(3, ("cycle_no", "sensor4", "sensor7", "sensor11", "sensor12"))
 WINDOW = ["dataset_id", "engine_id", "cycle_no"]
@@ -58,6 +59,8 @@ def agreed(spark: SparkSession, twins: list[str], job: Callable[[str], DataFrame
         (explanation.timestep_importance, ["dataset_id", "step_no"]),
         (explanation.prediction_explanations, WINDOW),
         (explanation.permutation_importance, ["feature"]),
+        (explanation.tree_shapley_values, [*WINDOW, "feature"]),
+        (partial(live_engines.stream_explained_alerts, threshold=500), ["dataset_id", "engine_id"]),
         (reuse.requested_explanations, ["request_id", "dataset_id", "split", "engine_id"]),
     ],
 )

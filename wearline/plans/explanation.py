@@ -17,19 +17,26 @@ from wearline.functions.scalar import name_array
 from wearline.models import explain, shapley
 from wearline.models.base import NUDGE, FitTask, Model
 from wearline.models.dense import DenseModel, read_saved_models
-from wearline.models.families import find_model, make_learner
+from wearline.models.families import find_array_model, find_model, make_learner
 from wearline.models.permutation import shuffled_errors
+from wearline.models.tree_shapley import attribute_exactly
+from wearline.models.trees import TreeEnsemble
 from wearline.models.validation import prepare
 from wearline.models.window_set import WindowSet, WindowShape, change_of
 from wearline.operators import errors, importance
 from wearline.operators.ranking import number_rows
-from wearline.session import concurrently, materialize
+from wearline.session import concurrently, materialize, small_table
 from wearline.sources.store import Output
 from wearline.sources.tables import read_fleet
 
 # The usual inputs, and each sensor's change over one and over two rows.
 WIDE_INPUTS = (*INPUTS, *(change_of(sensor, n_rows) for sensor in SENSORS for n_rows in (1, 2)))
 
+_ATTRIBUTIONS = (
+    "dataset_id bigint, engine_id bigint, cycle_no bigint, feature string, "
+    "y_pred double, base_value double, shapley_value double"
+)
+
 
 def _store_forest(output: Output, data_dir: str, name: str, shape: WindowShape) -> dict[str, str]:
     """Fit regression trees on all train windows. Gives their location by name, or nothing without such windows."""
@@ -219,6 +226,30 @@ def wide_model_shapley(
     return stored_model_shapley(spark, data_dir, output.path, stored, n_windows, seed).drop("standard_error")
 
 
+def tree_shapley_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str | None = None
+) -> DataFrame:
+    """Attribute every test prediction of stored trees exactly, with all train windows as the background.
+
+    Nothing is sampled, so the values have no error and can be audited window by window. Without a `model_name`,
+    a forest on 31 inputs is first stored as `wide_trees/model`; without train windows there are then no rows.
+    Writes `shapley_values` (returned), and each input's mean absolute value as `shapley_importance`.
+    """
+    output = Output(spark, output_dir, "tree_shapley_values")
+    if model_name is None:
+        model_name = _store_forest(output, data_dir, "wide_trees", WindowShape(inputs=WIDE_INPUTS)).get("wide_trees")
+    if model_name is None:
+        output.save_all(shapley_importance=small_table(spark, [], "feature string, importance double, place int"))
+        return output.save("shapley_values", small_table(spark, [], _ATTRIBUTIONS))
+    model = find_array_model(spark, data_dir, model_name)
+    if not isinstance(model, TreeEnsemble):
+        raise ValueError(f"Model {model_name!r} is not made of trees; use stored_model_shapley")
+    test, train = (WindowSet.cut(read_fleet(spark, data_dir, split), model.shape) for split in ("test", "train"))
+    values = output.save("shapley_values", attribute_exactly(test, model, train).drop("split"))
+    output.save_all(shapley_importance=_shapley_importance(values, model))
+    return values
+
+
 def explanation_report(
     spark: SparkSession,
     data_dir: str,
