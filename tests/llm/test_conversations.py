@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 from itertools import groupby
 
 import pytest
@@ -11,7 +12,7 @@ from tests.comparison import physical_plan
 from tests.llm import plain_repair
 from tests.llm.corpora import with_clashes
 from wearline.llm import jobs, turn_search
-from wearline.llm.conversations import FIGURES, repair_conversations, repaired_turns
+from wearline.llm.conversations import FIGURES, edit_log, repair_conversations, repaired_turns
 from wearline.llm.tables import SCHEMAS
 from wearline.session import small_table
 
@@ -68,6 +69,24 @@ def test_conversations_of_any_length_get_the_edits_of_one_search(request, settin
     assert reports(repairs) == {conv_id: plain_repair.report(turns) for conv_id, turns in conversations.items()}
 
 
+def plain_log(turns: list[plain_repair.Turn]) -> Iterator[tuple]:
+    _, audit, repaired = plain_repair.report(turns)
+    turns = sorted(turns, key=lambda turn: (turn[0] is not None, turn[0] or 0, *turn[1:]))
+    waiting, kept = zip(turns, plain_repair.faults_of(turns)), iter(repaired)
+    for step, edit in enumerate(audit):
+        (number, role, _), fault = ((None,) * 3, None) if edit == "I" else next(waiting)
+        yield step, edit, number, fault, role, None if edit == "D" else next(kept)[0], plain_repair.price(edit, fault)
+
+
+def test_the_log_tells_each_edit_with_its_turn_and_cost_across_parts(spark):
+    conversations = {n: messy_turns(n, 1 + n % 20) for n in range(60)}
+    log = edit_log(repair_conversations(with_clashes(table(spark, conversations), "log", "fault"), part_turns=8))
+    expected = [(conv_id, *step) for conv_id, turns in conversations.items() for step in plain_log(turns)]
+    assert {step[2] for step in expected} == set("DIKR")
+    assert list(map(tuple, log.orderBy("conv_id", "step").collect())) == expected
+    assert edit_log(repair_conversations(table(spark, {}))).collect() == []
+
+
 def test_short_conversations_are_shuffled_and_searched_once(spark):
     plan = physical_plan(repair_conversations(table(spark, {1: messy_turns(0, 5)})))
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("ArrowEvalPython") == 1
@@ -92,3 +111,5 @@ def test_the_job_leaves_every_conversation_well_formed(spark, tiny_dir):
     turns = jobs.repaired_conversations(spark, tiny_dir).toPandas().sort_values(["conv_id", "turn"])
     assert len(turns) and (turns.turn == turns.groupby("conv_id").cumcount()).all()
     assert turns.role.str[0].groupby(turns.conv_id).sum().str.fullmatch("s?(ua)+").all()
+    edits = jobs.conversation_edits(spark, tiny_dir).toPandas().sort_values(["conv_id", "step"])
+    assert edits.role_after.dropna().tolist() == turns.role.tolist()

@@ -68,9 +68,9 @@ def test_neighbours_of_the_sample_embeddings(spark, small_dir):
     assert len({(row.query_id, row.vec_id) for row in found} & nearest) >= 0.9 * len(nearest)
 
 
-def test_the_command_line_lists_the_thirteen_jobs(capsys):
+def test_the_command_line_lists_the_corpus_jobs(capsys):
     main([], jobs_of(jobs))
-    assert len(capsys.readouterr().out.splitlines()) == 14
+    assert len(capsys.readouterr().out.splitlines()) == 16
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, word_tokenizer):

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 import regex
 
-from tests.comparison import physical_plan
+from tests.comparison import physical_plan, stored
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, prose, with_clashes
 from wearline.llm import jobs
 from wearline.llm.personal_data import KINDS, REMOVED, TERM, Kind, Policy, disclosing_terms, sanitise
@@ -169,3 +169,21 @@ def test_the_job_reports_what_a_plain_version_does_and_runs_no_python(spark, sma
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PATTERNS)
+
+
+def test_the_release_holds_no_original_text_and_its_terms_are_stored_apart(spark, tmp_path):
+    filler = [f"{prose(n, 5)} in town with a cough" for n in range(50)]
+    texts = ["Zyx in Oakford with Blue Fever, ann@example.org", None, "", *filler]
+    docs, taxonomy = documents(spark, enumerate(texts)), str(tmp_path / "taxonomy")
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    towns = [("oakford", ["a town"]), ("town", ["a town"])]
+    small_table(spark, towns, "term string, broader array<string>").write.parquet(taxonomy)
+
+    options = {"protected": {"disease": ["blue fever"]}, "taxonomy_path": taxonomy}
+    released = jobs.sanitised_documents(spark, str(tmp_path), str(tmp_path / "out"), **options)
+    rows = released.orderBy("doc_id").collect()
+    assert released.dtypes == [*docs.dtypes, ("n_hidden", "int")]
+    assert [row.text for row in rows] == [f"{REMOVED} in a town with [DISEASE], [EMAIL]", *texts[1:]]
+    assert [(row.n_chars, row.n_hidden) for row in rows[:3]] == [(len(rows[0].text), 4), (None, 0), (0, 0)]
+    terms = {row.term: row.replacement for row in stored(spark, tmp_path / "out" / "disclosing_terms").collect()}
+    assert (terms["zyx"], terms["oakford"]) == (REMOVED, "a town") and "with" not in terms

@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 
 from wearline.llm import turn_search
 from wearline.llm.text_spans import record
-from wearline.llm.turn_search import DELETE, EMPTY, FINISHED, LEGAL_PAIRS, Costs, Route
+from wearline.llm.turn_search import DELETE, EMPTY, FINISHED, INSERT, LEGAL_PAIRS, REROLE, Costs, Route
 from wearline.operators.groups import join_groups, measure
 from wearline.operators.ranking import scan_sorted
 from wearline.operators.running import GROUP_SIZE, POSITION, Reach, Running
@@ -46,9 +46,9 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_turns: i
     Other turns may also be Kept or Reroled, and empty ones Inserted. The `audit` spells the cheapest edits by their
     initials; of equally cheap ones it is the alphabetically first.
 
-    There is a row per `conv_id` and `part`, from 0, with `is_last`, the `audit`, the repaired `turns`, and the
-    FIGURES: skipped turn numbers, faults, `illegal` successions of roles, and the `cost`. An empty table gives no
-    rows. A part's texts, at most `part_turns`, are held whole in one task, however long they are.
+    There is a row per `conv_id` and `part`, from 0, with `is_last`, the `audit`, the repaired `turns`, the `log` of
+    edits, and the FIGURES: skipped turn numbers, faults, `illegal` successions of roles, and the `cost`. An empty
+    table gives no rows. A part's texts, at most `part_turns`, are held whole in one task, however long they are.
     """
     if min(costs) < 0 or costs.insert == 0 or not 2 <= part_turns <= 128:
         raise ValueError("Costs must not be negative, inserting cannot be free, and a part has 2 to 128 turns")
@@ -75,11 +75,26 @@ def repaired_turns(repairs: DataFrame) -> DataFrame:
 
     `original_turn` is the number that a turn came with, and null for an inserted one.
     """
-    earlier = {"n_earlier": Running("sum", "size(turns)", Reach.BEFORE)}
-    numbered = scan_sorted(repairs.select("conv_id", "part", "turns"), ["conv_id"], ["part"], earlier)
-    return numbered.selectExpr("conv_id", "n_earlier", "posexplode(turns) AS (place, own)").selectExpr(
-        "conv_id", "coalesce(n_earlier, 0) + place AS turn", "own.role", "own.text", "own.turn AS original_turn"
-    )
+    numbered = _numbered(repairs, "turns")
+    return numbered.selectExpr("conv_id", "number AS turn", "own.role", "own.text", "own.turn AS original_turn")
+
+
+def edit_log(repairs: DataFrame) -> DataFrame:
+    """The result of `repair_conversations` as a row per `conv_id` and `step`, from 0, that tells what was done and why.
+
+    `edit` is that letter of the audit, and `cost` its share of the total, with the surcharge of a truncated turn.
+    `original_turn`, `fault` and `role_before` are null for an Insert, and `role_after` is null for a Delete.
+    The log holds no text, so it can be kept and shared where the transcripts cannot.
+    """
+    return _numbered(repairs, "log").selectExpr("conv_id", "number AS step", "own.*")
+
+
+def _numbered(repairs: DataFrame, column: str) -> DataFrame:
+    """Each element of the parts' array `column` as `own`, with its `number` in the whole conversation."""
+    earlier = {"n_earlier": Running("sum", f"size({column})", Reach.BEFORE)}
+    counted = scan_sorted(repairs.select("conv_id", "part", column), ["conv_id"], ["part"], earlier)
+    elements = counted.selectExpr("conv_id", "n_earlier", f"posexplode({column}) AS (place, own)")
+    return elements.selectExpr("conv_id", "coalesce(n_earlier, 0) + place AS number", "own")
 
 
 def _in_context(rows: DataFrame) -> DataFrame:
@@ -123,7 +138,7 @@ def _parts(rows: DataFrame, part_turns: int) -> DataFrame:
         .otherwise(turn_search.USELESS)
     )
     letter = F.when(initial.isin(*"sua"), initial).otherwise("?")
-    described = F.struct("position", *_ORDER, letter.alias("letter"), condition.alias("condition"))
+    described = F.struct("position", *_ORDER, "fault", letter.alias("letter"), condition.alias("condition"))
     return (
         rows.withColumn("fault", fault)
         .groupBy("conv_id", F.expr(f"position div {part_turns} AS part"))
@@ -181,6 +196,19 @@ def _repaired(parts: DataFrame, costs: Costs) -> DataFrame:
         role, text = F.coalesce(edit["role"], source["role"]), F.coalesce(source["text"], F.lit(""))
         return record(turn=source["turn"], role=role, text=text)
 
+    def logged(edit: Column) -> Column:
+        source, initial = F.get("turns", edit["place"]), edit["initial"]
+        price = F.when(initial == INSERT, costs.insert).when(initial == REROLE, costs.rerole).otherwise(0)
+        surcharge = F.when(source["fault"] == "truncated", costs.truncated).otherwise(0)
+        return record(
+            edit=initial,
+            original_turn=source["turn"],
+            fault=source["fault"],
+            role_before=source["role"],
+            role_after=F.when(initial != DELETE, F.coalesce(edit["role"], source["role"])),
+            cost=F.when(initial == DELETE, costs.delete).otherwise(price + surcharge).cast("long"),
+        )
+
     search = _searching(lambda *part: turn_search.cheapest_edits(*part[:2], costs, *part[2:]), _REPAIR)
     searched = parts.withColumn("repair", search("roles", "conditions", "start", "goal")).select("*", "repair.*")
     return searched.select(
@@ -189,5 +217,6 @@ def _repaired(parts: DataFrame, costs: Costs) -> DataFrame:
         "is_last",
         *FIGURES,
         F.array_join("edits.initial", "").alias("audit"),
+        F.transform("edits", logged).alias("log"),
         F.transform(F.filter("edits", lambda edit: edit["initial"] != DELETE), edited).alias("turns"),
     )

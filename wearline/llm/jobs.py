@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm import language_id, packing, personal_data, quality, secret_scan, sentence_pieces, simhash, warc
-from wearline.llm.conversations import repair_conversations, repaired_turns
+from wearline.llm.conversations import edit_log, repair_conversations, repaired_turns
 from wearline.llm.neighbours import nearest_neighbours
 from wearline.llm.secret_examples import starter_findings
 from wearline.llm.spelling import group_variants, respell, word_occurrences
@@ -15,6 +18,7 @@ from wearline.llm.suffix_dedup import remove_repeated_bytes
 from wearline.llm.tables import read_corpus_table
 from wearline.llm.token_ids import WORD_TOKENIZER, tokenizer_file
 from wearline.session import materialize, new_folder
+from wearline.sources.store import Output
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -128,6 +132,30 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sanitised_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: personal_data.Policy = personal_data.Policy(),
+    protected: Mapping[str, Sequence[str]] | None = None,
+    taxonomy_path: str | None = None,
+) -> DataFrame:
+    """Write the documents for release, without personal data and the terms that give it away.
+
+    `protected` maps further kinds of entity to their phrases, and `taxonomy_path` is a Parquet table of `term` and
+    `broader`. Writes `documents` (returned), with a new `text` and `n_chars` and the number of spans as `n_hidden`;
+    other columns are not searched. Also writes `disclosing_terms`, which spells the hidden terms and must stay private.
+    """
+    output, docs = Output(spark, output_dir, "sanitised_documents"), read_corpus_table(spark, data_dir, "documents")
+    listed = (personal_data.Kind.listed(name, phrases) for name, phrases in (protected or {}).items())
+    policy = replace(policy, kinds=(*policy.kinds, *listed))
+    taxonomy = None if taxonomy_path is None else spark.read.parquet(taxonomy_path)
+    terms = output.save("disclosing_terms", personal_data.disclosing_terms(docs, policy, taxonomy))
+    released = {"text": F.col("sanitised_text"), "n_chars": F.length("sanitised_text").cast("long")}
+    rows = personal_data.sanitise(docs, policy, terms).withColumns(released | {"n_hidden": F.size("spans")})
+    return output.save("documents", rows.drop("sanitised_text", "spans"))
+
+
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each long, recurring word of the documents, with the commoner spelling that it is a variant of."""
     return group_variants(word_occurrences(read_corpus_table(spark, data_dir, "documents")))
@@ -143,6 +171,11 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired_turns(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
 
 
+def conversation_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edit of every conversation's repair, with the turn and fault that it concerns and its cost."""
+    return edit_log(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def load_secret_scanner(
     spark: SparkSession, labelled_path: str | None = None, tokenizer_dir: str | None = None
 ) -> secret_scan.SecretScanner:
