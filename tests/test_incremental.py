@@ -190,3 +190,17 @@ def test_a_day_reads_as_little_after_ten_times_the_history(spark, tmp_path):
 
     (short, _), (long, size) = day_after(300), day_after(3000)
     assert 0 < long < 2 * short and long < 0.05 * size
+
+
+def test_the_features_are_never_shuffled_to_be_stored_or_read(spark, tmp_path):
+    store, history = FeatureStore(spark, str(tmp_path / "features")), readings(spark, range(10), "sequence(1, 3000)")
+    with recorded_work(spark, tmp_path) as one_shuffle:
+        history.repartition(*ENGINE).write.format("noop").mode("append").save()
+    with recorded_work(spark, tmp_path) as building:
+        store.build(Series(history, ENGINE, "cycle_no"))
+    store.merge(readings(spark, range(5, 12), "sequence(2990, 3010)", 1))
+    with recorded_work(spark, tmp_path) as reading:
+        store.read().write.format("noop").mode("append").save()
+    assert building.bytes_shuffled < 1.5 * one_shuffle.bytes_shuffled
+    assert reading.bytes_shuffled < 0.01 * one_shuffle.bytes_shuffled
+    assert store.table.read().count() == 10 * 3000 + 5 * 10 + 2 * 21
