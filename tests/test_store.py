@@ -113,3 +113,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_computed_values_take_less_room_than_with_the_default_codec(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("transform(sequence(1, 12), i -> pmod(hash(id, i), 900) / 7D) AS v")
+    rows.write.option("parquet.enable.dictionary", False).parquet(str(tmp_path / "default"))
+    Table(spark, str(tmp_path / "table"), dictionary=False).replace(rows)
+    size, default = (sum(f.stat().st_size for f in (tmp_path / own).rglob("*.parquet")) for own in ("table", "default"))
+    assert size < 0.8 * default
