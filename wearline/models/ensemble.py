@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate, count
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from wearline.columns import CYCLE, ENGINE
 from wearline.functions.scalar import array, double, uniform_draw
 from wearline.models.base import ArrayModel, FitTask, Learner
+from wearline.models.least_squares import resample_moments
 from wearline.models.spark_ml import SparkMlLearner
 from wearline.models.window_set import WindowSet
 from wearline.operators.groups import join_groups
@@ -63,9 +65,13 @@ class Ensemble:
         if engines.isEmpty():
             return None
         copies = engine_copies(_resample_numbers(engines, n_members, seed), seed)
-        folds = f"flatten(transform({copies}, (n, member) -> array_repeat(member, n)))"
-        resamples = replace(windows, packs=windows.spread().packs.withColumn("fold", F.explode(F.expr(folds))))
-        members = learner.fit(resamples, [FitTask((member,), scaler) for member in range(n_members)])
+        tasks = [FitTask((member,), scaler) for member in range(n_members)]
+        if hasattr(learner, "fit_moments"):
+            source = partial(resample_moments, windows.spread(), copies, n_members)
+            members = learner.fit_moments(source, windows.shape, tasks)
+        else:
+            folds = F.explode(F.expr(f"flatten(transform({copies}, (n, member) -> array_repeat(member, n)))"))
+            members = learner.fit(replace(windows, packs=windows.spread().packs.withColumn("fold", folds)), tasks)
 
         unseen = f"array_compact(zip_with(members, {copies}, (y, n) -> if(n = 0, y, NULL)))"
         judged = join_groups(_predict_all(members, windows), engines, ENGINE).selectExpr("*", f"{unseen} AS unseen")
