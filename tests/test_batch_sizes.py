@@ -8,7 +8,9 @@ from tests.test_incremental import readings
 from wearline.columns import ENGINE
 from wearline.models.window_set import WindowSet
 from wearline.operators.series import Series
-from wearline.session import limit_arrow_batches
+from wearline.session import ARROW_BATCH_BYTES, limit_arrow_batches
+from wearline.streaming.cycle_windows import completed_windows
+from wearline.streaming.runner import Pace, read_table_stream
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -26,3 +28,10 @@ def test_a_smaller_batch_size_is_kept(spark):
     session.conf.set(BATCH_BYTES, "1m")
     limit_arrow_batches(session)
     assert session.conf.get(BATCH_BYTES) == "1m"
+
+
+def test_a_stream_of_bundled_messages_limits_its_batches(spark, tiny_dir):
+    session = spark.newSession()
+    messages = read_table_stream(session, tiny_dir, "telemetry", Pace())
+    completed_windows(messages, 1, lambda inputs: {"cycle": inputs[:, 0, 0]}, "cycle double")
+    assert session.conf.get(BATCH_BYTES) == str(ARROW_BATCH_BYTES.default)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wearline.columns import CHANNELS
 from wearline.functions.arrays import portions, run_starts, stack_windows, to_matrix, with_arrays
+from wearline.session import limit_arrow_batches
 from wearline.sources.tables import HAS_CYCLE
 
 LIVE_ENGINE = ["dataset_id", "engine_id"]
@@ -43,6 +44,7 @@ def completed_windows(
     """
     if not 1 <= length <= 1 << _BLOCK_BITS:
         raise ValueError(f"The window length must lie from 1 to {1 << _BLOCK_BITS}")
+    limit_arrow_batches(messages.sparkSession)
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "n_windows", _BATCH_WINDOWS):
