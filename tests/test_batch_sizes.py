@@ -6,8 +6,9 @@ import pyarrow as pa
 
 from tests.test_incremental import readings
 from wearline.columns import ENGINE
-from wearline.models.window_set import WindowSet
+from wearline.models.window_set import WindowSet, WindowShape, unpack
 from wearline.operators.series import Series
+from wearline.plans.explanation import WIDE_INPUTS
 from wearline.session import ARROW_BATCH_BYTES, limit_arrow_batches
 from wearline.streaming.cycle_windows import completed_windows
 from wearline.streaming.runner import Pace, read_table_stream
@@ -35,3 +36,11 @@ def test_a_stream_of_bundled_messages_limits_its_batches(spark, tiny_dir):
     messages = read_table_stream(session, tiny_dir, "telemetry", Pace())
     completed_windows(messages, 1, lambda inputs: {"cycle": inputs[:, 0, 0]}, "cycle double")
     assert session.conf.get(BATCH_BYTES) == str(ARROW_BATCH_BYTES.default)
+
+
+def test_wide_windows_are_spelled_out_in_batches_no_larger_than_usual(spark):
+    rows = readings(spark, range(20), "sequence(1, 250)").selectExpr("*", "1D AS rul")
+    windows = WindowSet.cut(Series(rows, ENGINE, "cycle_no"), WindowShape(inputs=WIDE_INPUTS), need_inputs=False)
+    batches = list(unpack(windows.packs.toArrow().combine_chunks().to_batches(), windows.shape))
+    assert sum(map(len, batches)) == windows.count() > 4000
+    assert max(batch.values.nbytes for batch in batches) < 7e6
