@@ -23,3 +23,15 @@ def test_swapping_one_input_walks_only_the_paths_that_it_turns(monkeypatch):
     monkeypatch.setattr(Trees, "descend", lambda *given: walked.append(given[1].size) or descend(*given))
     np.testing.assert_allclose(model.predict_mixed(values, others, keep), expected, atol=1e-12)
     assert sum(walked) < 0.2 * 3 * expected.size
+
+
+def test_a_nudge_redoes_only_what_lies_below_the_split_that_it_turns(monkeypatch):
+    # With so few cells, a path often asks for the same one again.
+    random, shape = np.random.default_rng(1), WindowShape(2, ("a", "b"))
+    splits = [Node(0.0, random.integers(shape.n_cells), random.normal(), 2 * n + 1) for n in range(100)]
+    trees = Trees.from_nodes([splits + list(map(Node, random.normal(size=101))), [Node(1.0)]])
+    model, values = TreeEnsemble(shape, trees, np.ones(2), np.zeros(2), np.ones(2)), random.normal(size=(600, 2, 2))
+    expected, starts, descend = ArrayModel.differences(model, values, 0.8), [], Trees.descend
+    monkeypatch.setattr(Trees, "descend", lambda *given: starts.extend(given[1]) or descend(*given))
+    np.testing.assert_allclose(model.differences(values, 0.8), expected, atol=1e-12)
+    assert starts and not np.isin(starts, trees.roots).any()

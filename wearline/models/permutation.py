@@ -169,7 +169,9 @@ def _by_slot(counts: pa.Table, column: str) -> Iterator[tuple[int, np.ndarray, n
 
 
 def _at_ranks(values: np.ndarray, through: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The values at ascending `ranks`."""
+    """The values at ascending `ranks`. The shorter list is sought in the longer, so the fleet's size costs little."""
+    if len(through) > len(ranks):
+        return values.take(through.searchsorted(ranks, side="right"))
     return np.repeat(values, np.diff(np.searchsorted(ranks, through), prepend=0))
 
 
