@@ -57,6 +57,12 @@ def test_unused_columns_are_not_read(plan_of, job, unread):
     assert schemas and not any(unread in schema for schema in schemas)
 
 
+@pytest.mark.parametrize("job", ["rolling_features", "temporal_features"])
+def test_features_of_channels_neither_read_nor_shuffle_the_label(plan_of, job):
+    schemas = re.findall(r"ReadSchema: (.*)", plan_of(job))
+    assert schemas and not any("rul" in schema for schema in schemas)
+
+
 @pytest.mark.parametrize("job", ["top_importances", "alert_first_crossing"])
 def test_groups_are_cut_down_before_their_shuffle(plan_of, job):
     plan = plan_of(job)
