@@ -6,7 +6,8 @@ only its co-moments with the label, and Spark merges those.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.arrays import with_arrays
-from wearline.operators.features import FeatureConfig, Features, map_features
+from wearline.operators.features import OF_SEVERAL_CHANNELS, FeatureConfig, Features, map_features
 from wearline.operators.groups import join_groups, measure, top_per_group
 from wearline.operators.segments import SegmentBatch
 from wearline.operators.series import Series
@@ -43,7 +44,7 @@ def top_correlated(fleet: Series, config: FeatureConfig, k: int) -> DataFrame:
     def co_moments(batch: SegmentBatch, features: Features) -> pa.RecordBatch:
         candidates = _candidates(batch, features, config)
         labels = np.where(batch.is_own, features["rul"], np.nan)
-        moments = np.array([_co_moments(values, labels) for values in candidates.values()])
+        moments = np.array(list(_co_moments(candidates.values(), labels)))
         return with_arrays(pa.record_batch({"feature": list(candidates)}), dict(zip(_MOMENTS, moments.T)))
 
     parts = measure(map_features(fleet, config, co_moments).where("n > 0")).compact()
@@ -66,17 +67,36 @@ def top_correlated(fleet: Series, config: FeatureConfig, k: int) -> DataFrame:
     return top_per_group(merged, [], ["abs_correlation DESC", "feature"], k)
 
 
-def _co_moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-    is_pair = ~np.isnan(x + y)
-    if not is_pair.any():
-        return (0.0,) * len(_MOMENTS)
-    x, y = x[is_pair], y[is_pair]
-    dx, dy = x - x.mean(), y - y.mean()
-    return len(x), x.mean(), y.mean(), dx @ dx, dy @ dy, dx @ dy, x.min(), x.max(), y.min(), y.max()
+def _co_moments(candidates: Iterable[np.ndarray], labels: np.ndarray) -> Iterator[tuple[float, ...]]:
+    """The `_MOMENTS` of each candidate. Those that lack the same rows share the label's part."""
+    of_labels = {}
+    for x in map(np.ascontiguousarray, candidates):
+        is_pair = ~np.isnan(x + labels)
+        if not is_pair.any():
+            yield (0.0,) * len(_MOMENTS)
+            continue
+        if (pairs := np.packbits(is_pair).tobytes()) not in of_labels:
+            of_labels[pairs] = _described(labels[is_pair])
+        (dx, x_mean, xx, *x_range), (dy, y_mean, yy, *y_range) = _described(x[is_pair]), of_labels[pairs]
+        yield len(dx), x_mean, y_mean, xx, yy, dx @ dy, *x_range, *y_range
+
+
+def _described(values: np.ndarray) -> tuple[np.ndarray, float, float, float, float]:
+    """The deviations from the mean, the mean, their sum of squares, and the least and the greatest value."""
+    mean = values.sum() / len(values)
+    deviations = values - mean
+    return deviations, mean, deviations @ deviations, values.min(), values.max()
+
+
+def _narrowed(config: FeatureConfig, names: Collection[str]) -> FeatureConfig:
+    """`config` without the channels that none of the named features rests on."""
+    channels = [c for c in config.channels if any(f"{name}_".startswith(f"{c}_") for name in names)]
+    return replace(config, channels=channels) if channels and OF_SEVERAL_CHANNELS.isdisjoint(names) else config
 
 
 def selected_features(fleet: Series, config: FeatureConfig, defaults: Mapping[str, float]) -> DataFrame:
     """Each cycle's `rul` and array of `features`: the keys of `defaults`, which stand in for nulls."""
+    config = _narrowed(config, defaults)
 
     def select(batch: SegmentBatch, features: Features) -> pa.RecordBatch:
         candidates = _candidates(batch, features, config)
