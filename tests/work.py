@@ -19,6 +19,7 @@ class Work:
     records_read: int = 0
     bytes_read: int = 0
     bytes_shuffled: int = 0
+    bytes_held: int = 0
 
 
 @contextmanager
@@ -46,3 +47,4 @@ def recorded_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
         work.records_read += task["Input Metrics"]["Records Read"]
         work.bytes_read += task["Input Metrics"]["Bytes Read"]
         work.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        work.bytes_held += task["Peak Execution Memory"]

@@ -92,7 +92,7 @@ def fleet_sequence_prep(
     Writes `scaler` and `windows` (returned), divided by dataset and split.
     """
     output = Output(spark, output_dir, "fleet_sequence_prep")
-    cut = partial(WindowSet.cut, read_fleet(spark, data_dir), need_inputs=False, need_label=False)
+    cut = partial(WindowSet.cut, read_fleet(spark, data_dir), need_inputs=False, need_label=False, in_key_order=True)
     if scaler_path:
         scaler = Scaler.load(spark, scaler_path)
         windows = cut(WindowShape(length, scaler.features))
