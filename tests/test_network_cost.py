@@ -16,7 +16,7 @@ def test_the_weights_of_a_stuck_sensor_decay_to_zero_and_not_to_subnormal_number
     keys = "1L AS dataset_id", "'train' AS split", "id div 100 AS engine_id", "id % 100 AS cycle_no"
     rows = spark.range(4000).selectExpr(*keys, "sqrt(id % 100) AS wear", "90D AS stuck", "100D - id % 100 AS rul")
     windows, scaler = prepare(Series(rows, ENGINE, "cycle_no"), "minmax", WindowShape(4, ("wear", "stuck")))
-    learner = NetworkLearner(filters=4, hidden_units=4, batch_size=4, epochs=3)
+    learner = NetworkLearner(filters=4, hidden_units=4, learning_rate=0.01, batch_size=4, epochs=3)
     (network,) = learner.fit(windows, [FitTask((0,), scaler)])
 
     sizes = np.abs(network.parameters)
