@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pytest
 
 from wearline.columns import ENGINE
 from wearline.models.base import FitTask
+from wearline.models.network import Architecture, Network
 from wearline.models.network_training import NetworkLearner
 from wearline.models.validation import prepare
 from wearline.models.window_set import WindowShape
@@ -23,3 +27,33 @@ def test_the_weights_of_a_stuck_sensor_decay_to_zero_and_not_to_subnormal_number
     assert sizes[sizes > 0].min() >= np.finfo(np.float32).smallest_normal
     by_input = network.architecture.layers(network.parameters)[0].weights.reshape(3, 2, 4)
     assert by_input[:, 0].any() and not by_input[:, 1].any()
+
+
+@pytest.fixture
+def untrained() -> Network:
+    architecture = Architecture()
+    return Network(architecture, architecture.initial_parameters(1), np.zeros(13), np.ones(13), 50, 3)
+
+
+def test_learning_leaves_out_the_gradient_by_the_inputs(untrained, monkeypatch):
+    widths = []
+
+    def summed_over_taps(by_tap: np.ndarray) -> np.ndarray:
+        widths.append(by_tap.shape[-1])
+        return by_tap.sum(axis=2)
+
+    monkeypatch.setattr("wearline.models.network._summed_over_taps", summed_over_taps)
+    random = np.random.default_rng(0)
+    untrained.learn_from(random.normal(size=(8, 25, 13)), random.normal(50, 3, 8), random)
+    assert widths == [32, 64]
+
+
+def test_predicting_keeps_nothing_for_the_way_back(untrained):
+    values = np.random.default_rng(0).normal(size=(256, 25, 13))
+    tracemalloc.start()
+    try:
+        untrained.predict(values)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 11 * values.nbytes
