@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wearline.columns import ENGINE
 from wearline.models.base import FitTask
 from wearline.models.network import Architecture, Network
-from wearline.models.network_training import NetworkLearner
+from wearline.models.network_training import NetworkLearner, _State, _train_on
 from wearline.models.validation import prepare
-from wearline.models.window_set import WindowShape
+from wearline.models.window_set import WindowBatch, WindowShape
 from wearline.operators.series import Series
 
 
@@ -57,3 +59,22 @@ def test_predicting_keeps_nothing_for_the_way_back(untrained):
     finally:
         tracemalloc.stop()
     assert peak < 11 * values.nbytes
+
+
+def test_a_pass_scales_each_row_once_and_not_in_each_of_its_windows(untrained):
+    n_scaled = []
+
+    class Centers:
+        __array_ufunc__ = None
+
+        def __rsub__(self, values: np.ndarray) -> np.ndarray:
+            n_scaled.append(values.size)
+            return values
+
+    random, keys = np.random.default_rng(0), pa.record_batch({"fold": [0] * 96})
+    lot = WindowBatch(keys, random.normal(50, 3, 96), np.arange(96), random.normal(size=(120, 13)), 25)
+    averages = np.zeros((2, len(untrained.parameters)), np.float32)
+    state = _State(NetworkLearner(), (0,), replace(untrained, centers=Centers()), averages, 0.001)
+    trained, misses = _train_on(state, lot, 0)
+    assert (trained.steps, len(misses)) == (3, 96)
+    assert sum(n_scaled) == lot.rows.size
